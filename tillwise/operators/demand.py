@@ -5,7 +5,6 @@ The large tables are reduced to one row per day first, so the calendar bounds ev
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -146,18 +145,19 @@ def fit_demand_factors(
         if row.orders == 0:
             design = design.where(F.col(row.term) == 0)
     supported = {row.term for row in activity if row.orders > 0}
-    factors = _poisson_factors(design, [term for term in terms if term in supported - {_BASE}]) if supported else {}
+    fitted = [term for term in terms if term in supported and term != _BASE]
+    coefficients = _poisson_coefficients(design, fitted) if supported else {}
     return listed(demand.sparkSession, "term", terms).select(
         "term",
         lookup("term", {row.term: row.days for row in activity}, 0).cast("int").alias("active_days"),
-        lookup("term", factors).cast("double").alias("factor"),
+        F.exp(lookup("term", coefficients)).alias("factor"),
     )
 
 
-def _poisson_factors(design: DataFrame, terms: Sequence[str]) -> dict[str, float]:
+def _poisson_coefficients(design: DataFrame, terms: Sequence[str]) -> dict[str, float]:
     if not terms:
-        return {_BASE: design.agg(F.avg("orders")).first()[0]}
-    examples = design.select(F.col("orders").cast("double").alias("label"), array_to_vector(F.array(*terms)).alias("features"))
-    model = GeneralizedLinearRegression(family="poisson", link="log", maxIter=100, tol=1e-8).fit(examples)
-    coefficients = {_BASE: model.intercept, **dict(zip(terms, model.coefficients))}
-    return {term: math.exp(coefficient) for term, coefficient in coefficients.items()}
+        return {_BASE: design.agg(F.log(F.avg("orders"))).first()[0]}
+    examples = design.select("orders", array_to_vector(F.array(*terms)).alias("features"))
+    regression = GeneralizedLinearRegression(family="poisson", link="log", labelCol="orders", maxIter=100, tol=1e-8)
+    model = regression.fit(examples)
+    return {_BASE: model.intercept, **dict(zip(terms, model.coefficients.toArray().tolist()))}

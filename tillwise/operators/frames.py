@@ -7,18 +7,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def empty(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer knows to be empty and so removes from joins and unions."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def listed(spark: SparkSession, column: str, values: Iterable[object]) -> DataFrame:
     """A one-column table of constants, for reports that have a row even where the data has none."""
     return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(column))

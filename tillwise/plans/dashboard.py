@@ -17,9 +17,8 @@ from tillwise.operators.sales import filter_sales, order_totals, product_totals,
 from tillwise.plans.publishing import fresh_metrics
 from tillwise.plans.risk import write_anomaly_report
 from tillwise.session import run_together
-from tillwise.sources.files import read_shop
 from tillwise.sources.scratch import materialize
-from tillwise.sources.warehouse import Snapshot, Warehouse
+from tillwise.sources.warehouse import Snapshot, Warehouse, load_shop
 
 _USED_COLUMNS = (
     *("item_id", "order_id", "product_id", "customer_id", "order_date", "channel", "product_name"),
@@ -80,10 +79,10 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Replace all ``DATASETS`` and the anomaly report in the warehouse at ``output``, and return control totals.
 
-    The stored tables in folder ``source`` are joined once, and the datasets are then written side by side. The catalog
+    The stored tables at ``source`` are joined once, and the datasets are then written side by side. The catalog
     views, the leaderboard and the live panel show all sales; the others only those within the dates and regions.
     """
-    shop = read_shop(spark, source)
+    shop = load_shop(spark, source)
     all_sales = materialize(sales_fact(shop).select(*_USED_COLUMNS))
     sales = filter_sales(all_sales, start, end, regions)
     all_sold_products, sold_orders = run_together(

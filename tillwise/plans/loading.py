@@ -9,14 +9,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.frames import empty
 from tillwise.operators.intake import Admission, admit, fingerprint
 from tillwise.operators.sales import sales_fact
 from tillwise.operators.validation import apply_defaults
 from tillwise.plans.publishing import METRICS, fresh_metrics
 from tillwise.schema import CUSTOMERS, SCHEMAS, SHOP_TABLES, Delivery, Shop
 from tillwise.session import run_together
-from tillwise.sources.files import read_delivery
+from tillwise.sources.files import empty_table, read_delivery
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,7 +66,7 @@ def full_refresh(
     every delivered row.
     """
     delivery = read_delivery(spark, source, file_format)
-    nothing = Shop(*(empty(spark, SCHEMAS[table]) for table in SHOP_TABLES))
+    nothing = Shop(*(empty_table(spark, SCHEMAS[table]) for table in SHOP_TABLES))
     with Warehouse(spark, target).transaction() as change:
         admission, delivery_id = run_together(spark, [lambda: admit(delivery, nothing), lambda: fingerprint(delivery)])
         change.replace_all({**admission.accepted().by_name(), **_paper_trail(admission, "loaded", delivery_id)})

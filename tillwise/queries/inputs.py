@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators.sales import sales_by_order, sales_fact
 from tillwise.schema import DEFAULTS, Delivery, Shop
 from tillwise.session import tune
-from tillwise.sources.files import read_delivery, read_shop, read_table, read_tables
+from tillwise.sources.files import read_delivery, read_tables
 from tillwise.sources.scratch import unused_path
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import Warehouse, load_shop, load_tables
 
 # The reporting calendar and the dashboard's standard selection. Each can be overridden per call.
 TODAY = date(2025, 6, 18)
@@ -27,11 +27,11 @@ def nightly_run(day: date) -> datetime:
 
 
 def open_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table(tune(spark), data_dir, table)
+    return open_tables(spark, data_dir, table)[0]
 
 
 def open_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    return read_tables(tune(spark), data_dir, tables)
+    return load_tables(tune(spark), data_dir, tables)
 
 
 def open_intake(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
@@ -43,7 +43,7 @@ def open_delivery(spark: SparkSession, data_dir: str) -> Delivery:
 
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
-    return read_shop(tune(spark), data_dir)
+    return load_shop(tune(spark), data_dir)
 
 
 def open_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.schema import DEFAULTS, INTAKE_TABLES, SCHEMAS, SHOP_TABLES, Delivery, Shop
 from tillwise.session import run_together
+from tillwise.sources.filesystem import FileSystem
 
 FORMATS = ("parquet", "csv", "json")
 
@@ -56,10 +57,24 @@ def table_path(folder: str, table: str, file_format: str = "parquet") -> str:
     return f"{str(folder).rstrip('/')}/{table}.{file_format}"
 
 
+def existing_table_path(spark: SparkSession, folder: str, table: str, file_format: str = "parquet") -> str:
+    path = table_path(folder, table, file_format)
+    if not FileSystem(spark, path).exists(path):
+        raise TableError(f"Table {table} is missing: there is nothing at {path}.")
+    return path
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty and so removes from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_files(
     spark: SparkSession, paths: list[str], schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Read ``paths`` with ``schema``. A malformed record fails the job that meets it."""
+    if not paths:
+        return empty_table(spark, schema)
     return spark.read.load(paths, file_format, schema, **_read_options(file_format), **options)
 
 
@@ -76,7 +91,7 @@ def read_table(
     A missing column is an error too, unless it is in ``may_lack`` and so reads as null. Parquet files are checked at
     once; text files have no schema to check, so they fail while they are read.
     """
-    schema, path = SCHEMAS[table], table_path(folder, table, file_format)
+    schema, path = SCHEMAS[table], existing_table_path(spark, folder, table, file_format)
     try:
         frame = read_files(spark, [path], schema, file_format)
         present = spark.read.parquet(path).columns if file_format == "parquet" else schema.names

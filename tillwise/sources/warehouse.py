@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
@@ -21,9 +21,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwise.schema import SHOP_TABLES, Shop
+from tillwise.schema import SCHEMAS, SHOP_TABLES, Shop
 from tillwise.session import run_together
-from tillwise.sources.files import WRITE_OPTIONS, TableError, read_files
+from tillwise.sources.files import WRITE_OPTIONS, TableError, read_files, read_tables
 from tillwise.sources.filesystem import FileSystem
 
 
@@ -170,3 +170,16 @@ class Warehouse:
             else:
                 step //= 2
         return newest
+
+
+def load_tables(spark: SparkSession, location: str, tables: Sequence[str]) -> list[DataFrame]:
+    """Declared tables from the warehouse at ``location``, or else from the Parquet files in that folder."""
+    snapshot = Warehouse(spark, location).snapshot()
+    in_files = [table for table in tables if table not in snapshot]
+    frames = dict(zip(in_files, read_tables(spark, location, in_files)))
+    return [frames[table] if table in frames else snapshot.read(table).select(SCHEMAS[table].names) for table in tables]
+
+
+def load_shop(spark: SparkSession, location: str) -> Shop:
+    """The four stored tables from a warehouse or from a folder of Parquet files."""
+    return Shop(*load_tables(spark, location, SHOP_TABLES))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.functions.dates import utc_day
 from tillwise.functions.measures import line_revenue
 from tillwise.schema import SCHEMAS
-from tillwise.sources.files import TableError, table_path
+from tillwise.sources.files import existing_table_path
 from tillwise.sources.filesystem import FileSystem
 
 
@@ -17,11 +17,8 @@ def read_stream(
     spark: SparkSession, folder: str, table: str, max_files: int | None = None, max_bytes: int | None = None
 ) -> DataFrame:
     """Follow a table's Parquet files as they arrive. ``max_files`` or ``max_bytes`` bounds one micro-batch."""
-    path = table_path(folder, table)
-    files = FileSystem(spark, path)
-    if not files.exists(path):
-        raise TableError(f"Table {table} cannot be read from {path}: there is no such path.")
-    if files.is_file(path):
+    path = existing_table_path(spark, folder, table)
+    if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
         path = f"{path[:-1]}[{path[-1]}]"
     limits = {"maxFilesPerTrigger": max_files, "maxBytesPerTrigger": max_bytes}

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.measures import sums
-from tillwise.operators.frames import empty, latest_per_key
+from tillwise.operators.frames import latest_per_key
+from tillwise.sources.files import empty_table
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -45,7 +46,7 @@ class StreamJob:
         """Process all input that has arrived, stop, and return the result."""
         self.start().awaitTermination()
         if self.name not in self.warehouse.snapshot().marks:
-            self._publish_batch(empty(self.warehouse.spark, self.changes.schema), batch_id=-1)
+            self._publish_batch(empty_table(self.warehouse.spark, self.changes.schema), batch_id=-1)
         return self.result(self.warehouse.snapshot())
 
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
