@@ -1,17 +1,20 @@
-"""Helpers for comparing Spark results with SQL, and for building small tables."""
+"""Helpers for comparing Spark results with SQL, reading plans, and stopping jobs midway."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.schema import SCHEMAS
+from tillwise.sources.warehouse import Transaction, Warehouse
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -21,7 +24,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
@@ -64,3 +67,32 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    tables = warehouse.snapshot()
+    return {table: rows(tables.read(table)) for table in tables.tables()}
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stopping_after(last_table: str) -> Iterator[None]:
+    """Make a job stop as soon as it has written the files of ``last_table``."""
+    write = Transaction._write
+
+    def write_then_stop(change: Transaction, table: str, *arguments: object) -> None:
+        write(change, table, *arguments)
+        if table == last_table:
+            raise Stopped(table)
+
+    with mock.patch.object(Transaction, "_write", write_then_stop):
+        yield
