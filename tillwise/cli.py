@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators.sales import sales_by_order, sales_fact
 from tillwise.plans import dashboard, loading, maintenance, publishing, risk
 from tillwise.queries.index import all_queries
-from tillwise.schema import CUSTOMERS, DEFAULTS, DELETE_REQUESTS, INTAKE_PRODUCTS, LINE_FEED, ORDER_UPDATES, PRODUCTS
+from tillwise.schema import DEFAULTS, DELETE_REQUESTS, INTAKE_PRODUCTS, LINE_FEED, ORDER_UPDATES, Shop
 from tillwise.session import build_session
 from tillwise.sources.files import FORMATS, TableError, export_table, read_delivery, read_shop, read_table
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import Warehouse, load_shop
 from tillwise.streaming import counters, ingest, pairs, revisions, scoring
 from tillwise.streaming.feeds import read_stream
+from tillwise.streaming.job import StreamJob
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 # What `publish` can write, given a warehouse, its stored tables and today's date.
 _PUBLICATIONS = {
-    "fact": lambda warehouse, shop, today: publishing.publish_sales_fact(warehouse, shop),
+    "fact": lambda warehouse, shop, today: publishing.publish_sales_fact(warehouse),
     "mart": lambda warehouse, shop, today: publishing.publish_mart(warehouse, shop),
     "metrics": lambda warehouse, shop, today: publishing.publish_metrics(warehouse, sales_fact(shop), today),
     "audit": lambda warehouse, shop, today: publishing.publish_audit(warehouse, shop),
@@ -36,19 +38,28 @@ _PUBLICATIONS = {
     "churn": lambda warehouse, shop, today: risk.publish_churn_predictions(warehouse, sales_by_order(shop), today),
 }
 
-# What `stream` can run: the job, its feed, and the stored data that it takes after the feed.
+
+class _Stream(NamedTuple):
+    """A job that `stream` can run. ``stored`` picks its arguments from the stored tables, if it needs any."""
+
+    job: Callable[..., StreamJob]
+    stored: Callable[[Shop], list] | None = None
+    feed: str = LINE_FEED
+    remembers_lines: bool = True
+
+
 _STREAMS = {
-    "daily-revenue": (counters.daily_revenue_job, LINE_FEED, lambda tables: []),
-    "daily-distinct": (counters.daily_distinct_job, LINE_FEED, lambda tables: []),
-    "customer-rfm": (counters.customer_rfm_job, LINE_FEED, lambda tables: []),
-    "leaderboard": (counters.leaderboard_job, LINE_FEED, lambda tables: [tables.read(PRODUCTS)]),
-    "region-revenue": (counters.region_revenue_job, LINE_FEED, lambda tables: [tables.read(CUSTOMERS)]),
-    "metrics": (counters.metrics_job, LINE_FEED, lambda tables: [tables.read(PRODUCTS), tables.read(CUSTOMERS)]),
-    "ingest": (ingest.ingest_job, LINE_FEED, lambda tables: [tables.read(PRODUCTS), tables.read(CUSTOMERS)]),
-    "late-lines": (ingest.late_lines_job, LINE_FEED, lambda tables: []),
-    "product-pairs": (pairs.product_pairs_job, LINE_FEED, lambda tables: [tables.read(PRODUCTS)]),
-    "anomalies": (scoring.scoring_job, LINE_FEED, lambda tables: [sales_fact(tables.shop())]),
-    "revised-revenue": (revisions.revised_revenue_job, ORDER_UPDATES, lambda tables: [tables.shop()]),
+    "daily-revenue": _Stream(counters.daily_revenue_job),
+    "daily-distinct": _Stream(counters.daily_distinct_job),
+    "customer-rfm": _Stream(counters.customer_rfm_job),
+    "leaderboard": _Stream(counters.leaderboard_job, lambda shop: [shop.products]),
+    "region-revenue": _Stream(counters.region_revenue_job, lambda shop: [shop.customers]),
+    "metrics": _Stream(counters.metrics_job, lambda shop: [shop.products, shop.customers]),
+    "ingest": _Stream(ingest.ingest_job, lambda shop: [shop.products, shop.customers]),
+    "late-lines": _Stream(ingest.late_lines_job),
+    "anomalies": _Stream(scoring.scoring_job, lambda shop: [sales_fact(shop)]),
+    "product-pairs": _Stream(pairs.product_pairs_job, lambda shop: [shop.products], remembers_lines=False),
+    "revised-revenue": _Stream(revisions.revised_revenue_job, lambda shop: [shop], ORDER_UPDATES, False),
 }
 
 
@@ -63,7 +74,8 @@ def _bootstrap(spark: SparkSession, given: Arguments) -> None:
 
 def _refresh(spark: SparkSession, given: Arguments) -> DataFrame:
     """Replace the stored tables and their metrics with a raw delivery."""
-    return _outcome_counts(loading.full_refresh(spark, given.source, given.warehouse, given.today, file_format=given.format))
+    outcomes = loading.full_refresh(spark, given.source, given.warehouse, given.today, file_format=given.format)
+    return _outcome_counts(outcomes)
 
 
 def _append(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -87,7 +99,8 @@ def _upsert_catalog(spark: SparkSession, given: Arguments) -> DataFrame:
 def _delete(spark: SparkSession, given: Arguments) -> DataFrame:
     """Carry out delete requests, along with every dependent row."""
     requests = read_table(spark, given.source, DELETE_REQUESTS, given.format)
-    return maintenance.cascade_delete(Warehouse(spark, given.warehouse), requests).groupBy("table_name", "cause").count()
+    removed = maintenance.cascade_delete(Warehouse(spark, given.warehouse), requests)
+    return removed.groupBy("table_name", "cause").count()
 
 
 def _publish(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -98,16 +111,17 @@ def _publish(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def _dashboard(spark: SparkSession, given: Arguments) -> DataFrame:
     """Write the datasets behind the dashboard."""
-    return dashboard.refresh_dashboard(spark, given.source, given.warehouse, given.today, given.start, given.end, given.regions)
+    selection = {"start": given.start, "end": given.end, "regions": given.regions}
+    return dashboard.refresh_dashboard(spark, given.source, given.warehouse, given.today, **selection)
 
 
 def _stream(spark: SparkSession, given: Arguments) -> DataFrame | None:
     """Start or resume a streaming job."""
-    warehouse = Warehouse(spark, given.warehouse)
-    build_job, feed_table, stored_inputs = _STREAMS[given.job]
-    feed = read_stream(spark, given.source, feed_table, max_bytes=given.max_bytes)
-    forgets = "horizon" in inspect.signature(build_job).parameters
-    job = build_job(warehouse, feed, *stored_inputs(warehouse.snapshot()), **({"horizon": given.horizon} if forgets else {}))
+    stream = _STREAMS[given.job]
+    feed = read_stream(spark, given.source, stream.feed, max_bytes=given.max_bytes)
+    stored = stream.stored(load_shop(spark, given.stored or given.warehouse)) if stream.stored else []
+    options = {"horizon": given.horizon} if stream.remembers_lines else {}
+    job = stream.job(Warehouse(spark, given.warehouse), feed, *stored, **options)
     return job.start(given.every).awaitTermination() if given.every else job.catch_up()
 
 
@@ -155,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run, output=None)
         return command
 
-    load = ("source", "warehouse", "--format")
+    load, export = ("source", "warehouse", "--format"), ("--output", "--output-format")
     add("bootstrap", _bootstrap, *load)
     add("refresh", _refresh, *load, "--today")
     add("append", _append, *load).add_argument("--delivery-id", help="by default a delivery is known by its content")
@@ -170,16 +184,17 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--regions", nargs="*")
 
     command = add("stream", _stream, "source", "warehouse", job={"choices": _STREAMS})
+    command.add_argument("--stored", help="where the stored tables are, if not in the warehouse written to")
     command.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     command.add_argument("--horizon", help="forget line ids after this long, such as '60 days'")
     command.add_argument("--max-bytes", type=int, help="the most input that one batch takes")
 
     queries = all_queries()
-    command = add("query", _query, "source", "--output", "--output-format", name={"choices": queries, "metavar": "NAME"})
+    command = add("query", _query, "source", *export, name={"choices": queries, "metavar": "NAME"})
     summaries = (f"  {name:28}{inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
     command.epilog = "\n".join(["reports:", *summaries])
 
-    add("sql", _sql, "warehouse", "--output", "--output-format").add_argument("statement")
+    add("sql", _sql, "warehouse", *export).add_argument("statement")
     add("folders", _folders, "warehouse").add_argument("--unused", action="store_true")
     return parser
 

@@ -1,4 +1,4 @@
-"""Strict conversion of raw text. Spark's casts forgive too much: they trim, round, and accept ``1e3``."""
+"""Strict conversion of raw text. Spark's casts forgive too much: they trim spaces, cut decimals and accept ``1e3``."""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ from tillwise.functions.measures import line_revenue
 from tillwise.functions.rules import first_match
 from tillwise.operators.isolation import FittedForests, IsolationForest
 from tillwise.operators.thresholds import LINE_MEASURES, line_limits, price_points
+from tillwise.sources.scratch import materialize
 
 BULK_QUANTITY = 20
 ERROR_PRICE = 2
@@ -55,10 +56,14 @@ def price_errors(order_items: DataFrame, max_price: float = ERROR_PRICE) -> Data
 
 def explain_flagged_lines(sales: DataFrame) -> DataFrame:
     """The sales that the bulk, price or delivery rule flags, explained against the limits of all sales."""
-    flagged = sales.where(
-        (F.col("quantity") >= BULK_QUANTITY) | (F.col("unit_price") <= ERROR_PRICE) | (_delivery_days() > LATE_AFTER_DAYS)
+    is_flagged = (
+        (F.col("quantity") >= BULK_QUANTITY)
+        | (F.col("unit_price") <= ERROR_PRICE)
+        | (_delivery_days() > LATE_AFTER_DAYS)
     )
-    explained = explain_anomalies(flagged, line_limits(price_points(sales)))
+    lines = materialize(sales.select("item_id", "order_id", "product_id", *_POINT_KEY, is_flagged.alias("is_flagged")))
+    flagged = lines.where("is_flagged").withColumn("revenue", line_revenue())
+    explained = explain_anomalies(flagged, line_limits(price_points(lines)))
     return explained.select("item_id", "order_id", "product_id", "anomaly_type", "observed", "threshold")
 
 
@@ -66,9 +71,8 @@ def explain_anomalies(flagged: DataFrame, limits: Mapping[str, float]) -> DataFr
     """Add ``anomaly_type``, ``observed``, ``threshold`` and ``reason``, after the first measure above its limit."""
 
     def explanation(kind: str, observed: Column, threshold: Column, reason: Column) -> Column:
-        return F.struct(
-            F.lit(kind).alias("anomaly_type"), observed.alias("observed"), threshold.alias("threshold"), reason.alias("reason")
-        )
+        fields = {"anomaly_type": F.lit(kind), "observed": observed, "threshold": threshold, "reason": reason}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     rules = []
     for measure, kind in ANOMALY_TYPES.items():
@@ -77,7 +81,7 @@ def explain_anomalies(flagged: DataFrame, limits: Mapping[str, float]) -> DataFr
         reason = F.format_string(wording, F.col(measure).cast("string"), F.format_number(limit, 2))
         rules.append((value > limit, explanation(kind, value, limit, reason)))
     nothing = F.lit(None).cast("double")
-    unexplained = explanation(UNEXPLAINED_TYPE, nothing, nothing, F.lit("No measure is high, but the combination is rare"))
+    unexplained = explanation(UNEXPLAINED_TYPE, nothing, nothing, F.lit("The combination of measures is rare"))
     return flagged.withColumn("_why", first_match(rules, unexplained)).select(*flagged.columns, "_why.*")
 
 
@@ -102,7 +106,7 @@ def anomaly_scores(sales: DataFrame, by: str | None = None, forest: IsolationFor
     Groups that are too small for a forest give no rows.
     """
     group = [by] if by else []
-    features = anomaly_features(sales, *group)
+    features = materialize(anomaly_features(sales, *group))
     fitted = fit_anomaly_model(features, by, forest)
     scores = fitted.scored.select("model", *(F.col("model").alias(name) for name in group), *_POINT_KEY, "score")
     judged = features.join(scores, [*group, *_POINT_KEY]).join(fitted.thresholds, "model")
@@ -110,7 +114,10 @@ def anomaly_scores(sales: DataFrame, by: str | None = None, forest: IsolationFor
 
 
 def anomaly_report(sales: DataFrame, forest: IsolationForest = SALES_FOREST) -> DataFrame:
-    """The sales that the forest labels as anomalies, each with its explanation, by revenue descending."""
+    """The sales that the forest labels as anomalies, each with its explanation, by revenue descending.
+
+    ``sales`` is read twice, so it should be a written table.
+    """
     features = anomaly_features(sales).drop("customer_id")
     fitted = fit_anomaly_model(features, forest=forest)
     unusual = fitted.scored.where(F.col("score") > fitted.thresholds.select("threshold").scalar())

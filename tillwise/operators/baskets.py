@@ -11,6 +11,9 @@ from tillwise.operators.frames import union_all
 from tillwise.operators.pairs import Baskets, count_pairs
 from tillwise.operators.ranking import top_k
 from tillwise.operators.skew import with_group_totals
+from tillwise.sources.scratch import materialize
+
+_POPULAR_NAMES_PER_PAIR = 10
 
 
 def product_pairs(sales: DataFrame) -> DataFrame:
@@ -23,13 +26,17 @@ def top_pairs(sales: DataFrame, k: int = 8) -> DataFrame:
     """The ``k`` most frequent rows of ``product_pairs``, without counting all of them.
 
     The k-th best pair among the most popular names is a floor for the true k-th best. A name in fewer baskets than
-    that floor cannot be part of a winning pair, which rules out nearly the whole catalog.
+    that floor cannot be part of a winning pair, which rules out nearly the whole catalog. Usually it rules out all
+    but the popular names, and their pairs are the answer.
     """
     baskets = Baskets(sales, "product_name")
-    popular = F.broadcast(baskets.items.orderBy(F.desc("baskets"), "item").limit(2 * k))
-    trial = count_pairs(baskets.members.join(popular, "item", "left_semi")).orderBy(F.desc("orders")).take(k)
-    floor = trial[-1].orders if trial and len(trial) == k else 1
-    return top_k(baskets.frequent_pairs(floor), k, F.desc("orders"), "item_a", "item_b").select(
+    popular = baskets.items.orderBy(F.desc("baskets"), "item").take(_POPULAR_NAMES_PER_PAIR * k)
+    pairs = materialize(count_pairs(baskets.members.where(F.col("item").isin([row.item for row in popular]))))
+    best = pairs.orderBy(F.desc("orders")).take(k)
+    floor = best[-1].orders if best and len(best) == k else 1
+    if popular and popular[-1].baskets >= floor:
+        pairs = baskets.frequent_pairs(floor)
+    return top_k(pairs, k, F.desc("orders"), "item_a", "item_b").select(
         F.col("item_a").alias("name_a"),
         F.col("item_b").alias("name_b"),
         "place",
@@ -60,8 +67,8 @@ def frequent_bundles(sales: DataFrame, min_orders: int = 10, max_size: int = 4)
     """Every set of 2 to ``max_size`` product ids that at least ``min_orders`` baskets hold, with its exact count."""
     levels = Baskets(sales, "product_id").frequent_sets(min_orders, max_size)
     return union_all(
-        level.select(F.concat_ws(",", *level.columns[:size]).alias("bundle"), F.lit(size).alias("bundle_size"), "orders")
-        for size, level in enumerate(levels, start=2)
+        sets.select(F.concat_ws(",", *sets.columns[:size]).alias("bundle"), F.lit(size).alias("bundle_size"), "orders")
+        for size, sets in enumerate(levels, start=2)
     )
 
 

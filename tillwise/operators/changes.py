@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.frames import latest_per_key, union_all
-from tillwise.operators.skew import with_match_flag
+from tillwise.operators.frames import latest_per_key, union_named
+from tillwise.operators.skew import splittable, with_match_flag
 from tillwise.schema import DEFAULTS, ORDERS, PRODUCTS, SCHEMAS, Shop
 from tillwise.session import run_together
 from tillwise.sources.scratch import materialize
@@ -17,13 +15,18 @@ from tillwise.sources.scratch import materialize
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
-def _side_by_side(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per ``id``, the structs ``old`` and ``new``, either of which may be null."""
-    return stored.select("id", F.struct("*").alias("old")).join(incoming.select("id", F.struct("*").alias("new")), "id", "full")
+def _beside_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each incoming row the stored row of its ``id`` as the struct ``old``, which is null for a new id.
+
+    The stored rows are narrowed to those ids first, so that a few changes do not cause a shuffle of the whole table.
+    """
+    affected = stored.join(incoming.select("id"), "id", "left_semi")
+    return incoming.join(affected.select("id", F.struct("*").alias("old")), "id", "left")
 
 
-def _action(columns: Sequence[str]) -> Column:
-    """How the row's final ``columns`` compare with ``old``."""
+def _action(table: str) -> Column:
+    """How the row's columns of ``table`` compare with ``old``."""
+    columns = SCHEMAS[table].names
     same = F.struct(*columns).eqNullSafe(F.struct(*(f"old.{column}" for column in columns)))
     return F.when(F.isnull("old"), INSERTED).when(same, UNCHANGED).otherwise(UPDATED).alias("action")
 
@@ -33,32 +36,38 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(updates, ["order_id"], "update_id")
 
 
-def merge_order_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """The orders with their latest updates applied, with ``last_update_id`` and the ``action`` taken.
+def order_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The new row of every updated order, with its ``last_update_id``, the ``action`` and its ``previous_date``.
 
-    If ``orders`` comes from an earlier merge, its ``last_update_id`` keeps a replayed log from undoing newer changes.
+    If ``orders`` has a ``last_update_id`` from an earlier merge, updates that are not newer than it are left out.
     """
-    if "last_update_id" not in orders.columns:
-        orders = orders.withColumn("last_update_id", F.lit(None).cast("long"))
     incoming = latest_updates(updates).withColumnsRenamed({"order_id": "id", "update_id": "last_update_id"})
-    columns = SCHEMAS[ORDERS].names[1:]
-    is_newer = F.coalesce(F.col("new.last_update_id") > F.col("old.last_update_id"), F.isnotnull("new"))
-    final = {
-        column: F.when(is_newer, F.col(f"new.{column}")).otherwise(F.col(f"old.{column}"))
-        for column in [*columns, "last_update_id"]
-    }
-    return _side_by_side(orders, incoming).withColumns(final).select("id", *final, _action(columns))
+    compared = _beside_stored(incoming, orders)
+    if "last_update_id" in orders.columns:
+        compared = compared.where("old.last_update_id IS NULL OR old.last_update_id < last_update_id")
+    previous_date = F.col("old.order_date").alias("previous_date")
+    return compared.select(*SCHEMAS[ORDERS].names, "last_update_id", _action(ORDERS), previous_date)
 
 
-def upsert_products(products: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The catalog with ``incoming`` products, one per id, replacing or joining it, and the ``action`` taken.
+def product_changes(products: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The new row of every ``incoming`` product, of which there is one per id, with the ``action``.
 
     An incoming product without a lifecycle keeps the stored one, or gets the default if it is new.
     """
-    columns = SCHEMAS[PRODUCTS].names[1:]
-    final = {column: F.coalesce(f"new.{column}", f"old.{column}") for column in columns}
-    final["lifecycle"] = F.coalesce(final["lifecycle"], F.lit(DEFAULTS["lifecycle"]))
-    return _side_by_side(products, incoming).withColumns(final).select("id", *columns, _action(columns))
+    lifecycle = F.coalesce("lifecycle", "old.lifecycle", F.lit(DEFAULTS["lifecycle"]))
+    completed = _beside_stored(incoming, products).withColumn("lifecycle", lifecycle)
+    return completed.select(*SCHEMAS[PRODUCTS].names, _action(PRODUCTS))
+
+
+def apply_changes(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """``stored`` with the rows of ``order_changes`` or ``product_changes`` in place of those with their ids."""
+    untouched = stored.join(changed.select("id"), "id", "left_anti")
+    return untouched.unionByName(changed.drop("action", "previous_date"), allowMissingColumns=True)
+
+
+def with_actions(merged: DataFrame, changed: DataFrame) -> DataFrame:
+    """Add to every row of a table the ``action`` that ``apply_changes`` took on it."""
+    return merged.join(changed.select("id", "action"), "id", "left").fillna({"action": UNCHANGED})
 
 
 def _requested_ids(requests: DataFrame, column: str) -> DataFrame:
@@ -67,10 +76,14 @@ def _requested_ids(requests: DataFrame, column: str) -> DataFrame:
 
 def without_requested(shop: Shop, requests: DataFrame) -> Shop:
     """Drop only the rows that ``requests`` name. Sales need all their parents, so for them that equals a cascade."""
+
+    def remaining(table: DataFrame, column: str) -> DataFrame:
+        return table.join(_requested_ids(requests, column), "id", "left_anti")
+
     return shop._replace(
-        customers=shop.customers.join(_requested_ids(requests, "customer_id"), "id", "left_anti"),
-        products=shop.products.join(_requested_ids(requests, "product_id"), "id", "left_anti"),
-        orders=shop.orders.join(_requested_ids(requests, "order_id"), "id", "left_anti"),
+        customers=splittable(remaining(shop.customers, "customer_id")),
+        products=splittable(remaining(shop.products, "product_id")),
+        orders=remaining(shop.orders, "order_id"),
     )
 
 
@@ -82,7 +95,8 @@ def find_removals(shop: Shop, requests: DataFrame) -> Shop:
     """
 
     def requested_rows(table: DataFrame, column: str) -> DataFrame:
-        return materialize(table.join(_requested_ids(requests, column), "id", "left_semi").selectExpr("id", "true AS requested"))
+        named = table.join(_requested_ids(requests, column), "id", "left_semi")
+        return materialize(named.selectExpr("id", "true AS requested"))
 
     customers, products = run_together(
         requests.sparkSession,
@@ -114,4 +128,4 @@ def survivors(shop: Shop, removals: Shop) -> Shop:
 def removal_report(removals: Shop) -> DataFrame:
     """``(table_name, id, cause)`` for the rows of ``find_removals``."""
     cause = F.when(F.col("requested"), "requested").otherwise("cascade").alias("cause")
-    return union_all(rows.select(F.lit(table).alias("table_name"), "id", cause) for table, rows in removals.by_name().items())
+    return union_named({table: rows.select("id", cause) for table, rows in removals.by_name().items()})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tillwise.functions.measures import ratio
 from tillwise.operators.rfm import SegmentRules
 from tillwise.sources.scratch import materialize
 
+_KNOWN = ("recency", "tenure", "orders", "orders_last_year")
 _UNINFORMED_PROBABILITY = 0.5
 _AUC_STEPS = 100_000
 
@@ -28,17 +29,23 @@ def predict_churn(
     earlier cutoffs there is nothing to learn from, and every probability is one half.
     """
     cutoffs = [cutoff - timedelta(days=horizon_days * period) for period in range(past_periods + 1)]
-    histories = materialize(_histories(sold_orders, cutoffs, horizon_days)).withColumn("features", _features())
-    examples = histories.where(F.col("cutoff") < cutoff).select("features", F.col("churned").cast("double").alias("label"))
-    current = histories.where(F.col("cutoff") == cutoff)
-    if examples.isEmpty():
+    histories = materialize(_histories(sold_orders, cutoffs, horizon_days))
+    past, current = histories.where(F.col("cutoff") < cutoff), histories.where(F.col("cutoff") == cutoff)
+    if past.isEmpty():
         probability = F.lit(_UNINFORMED_PROBABILITY)
     else:
-        model = LogisticRegression(family="binomial", regParam=0.001, maxIter=50, tol=1e-4).fit(examples)
-        current, probability = model.transform(current), vector_to_array(F.col("probability"))[1]
+        current = _learn(past).transform(current.withColumn("features", _features()))
+        probability = vector_to_array(F.col("probability"))[1]
     return current.select("customer_id", "recency", "churned", probability.alias("churn_probability"))
 
 
+def _learn(past: DataFrame) -> LogisticRegressionModel:
+    """Equal histories become one weighted example, so the solver's passes hardly grow with the number of buyers."""
+    distinct = past.groupBy(*_KNOWN, F.col("churned").cast("double").alias("label")).count()
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.001, maxIter=50, tol=1e-4)
+    return regression.fit(distinct.withColumn("features", _features()))
+
+
 def _histories(sold_orders: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
     """Per cutoff and buyer: what was known of them on that day, and whether they then stayed away."""
     dated = sold_orders.select("customer_id", "order_date", F.explode(F.lit(list(cutoffs))).alias("cutoff"))
@@ -59,8 +66,7 @@ def _histories(sold_orders: DataFrame, cutoffs: Sequence[date], horizon_days: in
 
 def _features() -> Column:
     recency = F.col("recency")
-    logarithms = [F.log1p(column) for column in ("recency", "tenure", "orders", "orders_last_year")]
-    return array_to_vector(F.array(*logarithms, recency / 365, recency / (F.col("tenure") + 1)))
+    return array_to_vector(F.array(*map(F.log1p, _KNOWN), recency / 365, recency / (F.col("tenure") + 1)))
 
 
 def churn_quality(predictions: DataFrame) -> DataFrame:

@@ -11,35 +11,45 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.draws import DEFAULT_SEED
 from tillwise.session import run_together
+from tillwise.sources.scratch import materialize
 
+_CELLS_PER_DEVIATION = 20
+_MIN_CELLS_PER_CLUSTER = 50
 
-def rfm_clusters(buyers: DataFrame, k: int = 5, restarts: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
+
+def rfm_clusters(buyers: DataFrame, k: int = 5, restarts: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a ``cluster_id`` below ``k`` to ``rfm_metrics``.
 
     Frequency and spending are heavy-tailed, so they enter as logarithms; then all three axes are standardised. k-means
     can settle in a poor optimum, so the tightest of several ``restarts`` wins.
+
+    The hundred or so passes that this takes do not read the buyers. All buyers are first added up into the cells of a
+    fine grid, whose number hardly grows with theirs, and each cell weighs in at its buyers' mean. Every buyer then
+    goes to the centre nearest to their own position.
     """
-    position = _standardised_position(buyers)
-    if position is None:
+    axes = _standardised_axes(buyers)
+    if not axes:
         return buyers.withColumn("cluster_id", F.lit(0))
-    points = buyers.withColumn("features", position)
-    searches = [
-        KMeans(k=k, seed=seed + restart, initSteps=3, maxIter=100, tol=0.01, predictionCol="cluster_id")
-        for restart in range(restarts)
-    ]
-    models = run_together(buyers.sparkSession, [partial(search.fit, points) for search in searches])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    cells = _weighted_means(buyers, axes, [F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes])
+    if cells.count() < _MIN_CELLS_PER_CLUSTER * k:
+        cells = _weighted_means(buyers, axes, axes)
+    search = partial(KMeans, k=k, initSteps=3, maxIter=100, tol=0.01, weightCol="buyers", predictionCol="cluster_id")
+    fits = [partial(search(seed=seed + restart).fit, cells) for restart in range(restarts)]
+    tightest = min(run_together(buyers.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    return tightest.transform(buyers.withColumn("features", array_to_vector(F.array(*axes)))).drop("features")
+
+
+def _weighted_means(buyers: DataFrame, axes: list[Column], cell: list[Column]) -> DataFrame:
+    means = buyers.groupBy(*cell).agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("buyers"))
+    return materialize(means.select("mean", "buyers")).withColumn("features", array_to_vector(F.col("mean")))
 
 
-def _standardised_position(buyers: DataFrame) -> Column | None:
-    """A buyer's vector over the axes on which buyers differ, or None if they differ on none."""
+def _standardised_axes(buyers: DataFrame) -> list[Column]:
+    """A buyer's position on each axis on which buyers differ."""
     axes = [
         F.col("recency").cast("double"),
         F.log1p("frequency"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))),
     ]
-    spreads = buyers.agg(
-        *(F.struct(F.avg(axis), F.stddev_pop(axis), F.max(axis) > F.min(axis)) for axis in axes)
-    ).first()
-    scaled = [(axis - mean) / deviation for axis, (mean, deviation, varies) in zip(axes, spreads) if varies]
-    return array_to_vector(F.array(*scaled)) if scaled else None
+    spreads = buyers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.max(axis) > F.min(axis)) for axis in axes))
+    return [(axis - mean) / deviation for axis, (mean, deviation, varies) in zip(axes, spreads.first()) if varies]

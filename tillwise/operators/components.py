@@ -34,9 +34,8 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours over to the lowest node around it."""
-    around = with_group_totals(
-        _both_ways(edges), "node", F.min("neighbour").alias("lowest"), spread_by="neighbour", having=F.expr("lowest < node")
-    )
+    lowest, is_lower = F.min("neighbour").alias("lowest"), F.expr("lowest < node")
+    around = with_group_totals(_both_ways(edges), "node", lowest, spread_by="neighbour", having=is_lower)
     return around.where("neighbour > node").selectExpr("neighbour AS high", "coalesce(lowest, node) AS low")
 
 

@@ -74,7 +74,8 @@ def event_impact(daily: DataFrame, events: DataFrame, measure: str = "revenue")
     days = materialize(fill_gaps(daily, "order_date", measure))
     covered = _event_days(events, days)
     mean = ratio(F.sum(measure), F.count("*"))
-    during = covered.join(days, "order_date").groupBy("event_id").agg(F.count("*").alias("days"), mean.alias("event_mean"))
+    by_event = covered.join(days, "order_date").groupBy("event_id")
+    during = by_event.agg(F.count("*").alias("days"), mean.alias("event_mean"))
     compared = events.join(during, "event_id", "left").select(
         "event_id",
         "kind",

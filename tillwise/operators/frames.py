@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_named(frames: Mapping[str, DataFrame], column: str = "table_name") -> DataFrame:
+    """All rows of ``frames``, each led by the name of the one it came from."""
+    return union_all(frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
+
+
 def listed(spark: SparkSession, column: str, values: Iterable[object]) -> DataFrame:
     """A one-column table of constants, for reports that have a row even where the data has none."""
     return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(column))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.rules import first_match
-from tillwise.operators.frames import union_all
+from tillwise.operators.frames import union_all, union_named
 from tillwise.operators.ranking import with_row_numbers
 from tillwise.operators.skew import distinct_keys, with_match_flag
 from tillwise.operators.validation import apply_defaults, to_stored, with_problems
@@ -50,17 +50,14 @@ class Admission:
 
     def outcomes(self, accepted_as: str) -> DataFrame:
         """``(table_name, row_id, outcome, id, order_id)`` for every delivered row."""
-        is_accepted = F.isnull("rejection")
-        return union_all(
-            rows.select(
-                F.lit(table).alias("table_name"),
-                "row_id",
-                F.coalesce("rejection", F.lit(accepted_as)).alias("outcome"),
-                F.when(is_accepted, F.col("id")).alias("id"),
-                (F.when(is_accepted, F.col("order_id")) if "order_id" in rows.columns else F.lit(None)).alias("order_id"),
-            )
-            for table, rows in self.rows.by_name().items()
-        )
+        is_accepted, outcome = F.isnull("rejection"), F.coalesce("rejection", F.lit(accepted_as)).alias("outcome")
+
+        def report(rows: DataFrame) -> DataFrame:
+            order_id = F.col("order_id") if "order_id" in rows.columns else F.lit(None).cast("long")
+            ids = [F.when(is_accepted, F.col("id")).alias("id"), F.when(is_accepted, order_id).alias("order_id")]
+            return rows.select("row_id", outcome, *ids)
+
+        return union_named({table: report(rows) for table, rows in self.rows.by_name().items()})
 
     def quarantine(self) -> DataFrame:
         return union_all(quarantined(rows, table) for table, rows in self.rows.by_name().items())

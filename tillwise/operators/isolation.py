@@ -73,7 +73,7 @@ class IsolationForest:
         inputs, columns = self._input_names(), points.columns
         shard = F.pmod(F.xxhash64(*self.features), "_shards").alias("_shard")
         sharded = points.join(sizes, "model").select(*columns, *self._feature_columns(), shard)
-        shards = sizes.select(F.col("model").alias("_model"), F.explode(F.expr("sequence(0, _shards - 1)")).alias("_shard"))
+        shards = sizes.selectExpr("model AS _model", "explode(sequence(0, _shards - 1)) AS _shard")
         copies = forests.join(shards, F.expr("model = _model")).select("_model", "_shard", *_TREE_ARRAYS)
 
         def score_shard(rows: pa.Table, forest: pa.Table) -> pa.Table:
@@ -82,7 +82,8 @@ class IsolationForest:
             return rows.select(columns).append_column("score", pa.array(scores))
 
         schema = StructType([*points.schema, StructField("score", DoubleType())])
-        return sharded.groupBy("model", "_shard").cogroup(copies.groupBy("_model", "_shard")).applyInArrow(score_shard, schema)
+        shards_with_forest = sharded.groupBy("model", "_shard").cogroup(copies.groupBy("_model", "_shard"))
+        return shards_with_forest.applyInArrow(score_shard, schema)
 
     def score_with(self, forest: Row) -> Column:
         """The score of each row under one collected forest (under 0.5 MB by default). It also works on streams."""

@@ -49,7 +49,8 @@ def grow(pool: np.ndarray, trees: int, sample_size: int, seed: int) -> dict[str,
         features.append(feature.astype(np.int8))
         cuts.append(cut)
     depth += expected_depth(np.bincount(slot, minlength=len(depth)))
-    return {"feature": np.concatenate(features), "cut": np.concatenate(cuts), "share": depth / trees / expected_depth(size)}
+    share = depth / trees / expected_depth(size)
+    return {"feature": np.concatenate(features), "cut": np.concatenate(cuts), "share": share}
 
 
 def score(points: np.ndarray, feature: np.ndarray, cut: np.ndarray, share: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.frames import union_all
+from tillwise.operators.frames import union_named
 from tillwise.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Shop
 
 
@@ -22,6 +22,4 @@ def display_labels(shop: Shop) -> DataFrame:
         (ORDERS, shop.orders, _order_label("id", "status")),
         (ORDER_ITEMS, lines, _order_label("order_id", "name")),
     ]
-    return union_all(
-        rows.select(F.lit(table).alias("table_name"), "id", label.alias("label")) for table, rows, label in labelled
-    )
+    return union_named({table: rows.select("id", label.alias("label")) for table, rows, label in labelled})

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
 from tillwise.functions.measures import sums
+from tillwise.functions.rules import lookup
 from tillwise.operators.sales import sales_fact
 from tillwise.schema import Shop
 
 DIMENSIONS = ("order_month", "category", "region", "state", "channel")
 _AMOUNTS = ("revenue", "gross_profit")
 
+Subset = tuple[str, ...]
+
+# The dimensions in which the lines of one order, and of one customer, can differ. Over the others, counts simply add.
+_WITHIN_ORDER = ("category",)
+_WITHIN_CUSTOMER = ("order_month", "category", "channel")
+
 
 def mart_lines(shop: Shop, statuses: Collection[str] | None = None) -> DataFrame:
     """The lines behind the mart, with its ``DIMENSIONS`` and amounts. By default no status is left out."""
@@ -40,33 +47,54 @@ def monthly_sales_mart(lines: DataFrame) -> DataFrame:
 def bi_subtotals(lines: DataFrame) -> DataFrame:
     """The mart's amounts with exact distinct orders and customers, for all 32 subsets of ``DIMENSIONS``.
 
-    A plain cube with two distinct counts would copy every line 96 times. But month and channel belong to the order,
-    and region and state to the customer. So each dimension is rolled up at its own grain, and the distinct counts
-    become row counts of the step before.
+    A plain cube with two distinct counts would copy every line 96 times. Instead, one row is marked to stand for its
+    order or customer under each subset, so that distinct counts become sums of marks. The marks are summed to the
+    mart's grain, and only that small table is cubed.
     """
-    orders = _roll_up(
-        lines,
-        fixed=["order_id", "customer_id", "order_month", "channel", "region", "state"],
-        optional=["category"],
-        totals=sums(*_AMOUNTS),
-    )
-    customers = _roll_up(
-        orders,
-        fixed=["customer_id", "region", "state", "category", "by_category"],
-        optional=["order_month", "channel"],
-        totals=[*sums(*_AMOUNTS), F.count("*").alias("orders")],
-    )
-    settled = ["category", "by_category", "order_month", "by_order_month", "channel", "by_channel"]
-    places = customers.groupBy(*settled, "region", "state").agg(
-        *sums(*_AMOUNTS, "orders"), F.count("*").alias("customers")
+    order_marks, customer_marks = _mark_names("orders", _WITHIN_ORDER), _mark_names("customers", _WITHIN_CUSTOMER)
+    orders = lines.groupBy("order_id", "customer_id", *DIMENSIONS).agg(*sums(*_AMOUNTS))
+    orders = _with_marks(orders, "order_id", _WITHIN_ORDER, order_marks)
+    customers = orders.groupBy("customer_id", *DIMENSIONS).agg(*sums(*_AMOUNTS, *order_marks.values()))
+    customers = _with_marks(customers, "customer_id", _WITHIN_CUSTOMER, customer_marks)
+
+    totals = sums(*_AMOUNTS, *order_marks.values(), *customer_marks.values())
+    in_subset = [(F.grouping(dimension) == 0).alias(f"by_{dimension}") for dimension in DIMENSIONS]
+    subtotals = customers.groupBy(*DIMENSIONS).agg(*totals).cube(*DIMENSIONS).agg(*in_subset, *totals)
+    return subtotals.select(
+        _grouped_by(DIMENSIONS).alias("grouped_by"),
+        *DIMENSIONS,
+        *_AMOUNTS,
+        _distinct_count(_WITHIN_ORDER, order_marks).alias("orders"),
+        _distinct_count(_WITHIN_CUSTOMER, customer_marks).alias("customers"),
     )
-    subtotals = _roll_up(places, settled, ["region", "state"], sums(*_AMOUNTS, "orders", "customers"))
-    grouped_by = F.concat_ws(",", *(F.when(F.col(f"by_{dimension}"), dimension) for dimension in DIMENSIONS))
-    return subtotals.select(grouped_by.alias("grouped_by"), *DIMENSIONS, *_AMOUNTS, "orders", "customers")
 
 
-def _roll_up(frame: DataFrame, fixed: Sequence[str], optional: Sequence[str], totals: Sequence[Column]) -> DataFrame:
-    """Group by ``fixed`` and each subset of ``optional``. ``by_<column>`` tells whether a row's subset has it."""
-    subsets = [[*fixed, *subset] for size in range(len(optional) + 1) for subset in combinations(optional, size)]
-    in_subset = [(F.grouping(column) == 0).alias(f"by_{column}") for column in optional]
-    return frame.groupingSets(subsets, *fixed, *optional).agg(*in_subset, *totals)
+def _mark_names(counted: str, varying: Subset) -> dict[Subset, str]:
+    subsets = (subset for size in range(len(varying) + 1) for subset in combinations(varying, size))
+    return {subset: "_per_".join([counted, *subset]) for subset in subsets}
+
+
+def _with_marks(rows: DataFrame, key: str, varying: Subset, names: Mapping[Subset, str]) -> DataFrame:
+    """For each subset of ``varying``, add a column that is 1 in one row per ``key`` and values of the subset, else 0.
+
+    ``rows`` has one row per key and values of ``varying``, so no key has more rows than the mart. One sort serves all
+    subsets that lead its order, and for up to three columns their rotations lead with every subset.
+    """
+    rotations = [varying[shift:] + varying[:shift] for shift in range(len(varying))]
+    marks = {}
+    for subset, name in names.items():
+        order = next(rotation for rotation in rotations if set(rotation[: len(subset)]) == set(subset))
+        in_order = Window.partitionBy(key).orderBy(*order)
+        repeats = F.lag(key).over(in_order).isNotNull()
+        for column in subset:
+            repeats &= F.lag(column).over(in_order).eqNullSafe(F.col(column))
+        marks[name] = F.lit(1) if subset == varying else (~repeats).cast("int")
+    return rows.withColumns(marks)
+
+
+def _grouped_by(dimensions: Subset) -> Column:
+    return F.concat_ws(",", *(F.when(F.col(f"by_{dimension}"), dimension) for dimension in dimensions))
+
+
+def _distinct_count(varying: Subset, names: Mapping[Subset, str]) -> Column:
+    return lookup(_grouped_by(varying), {",".join(subset): F.col(name) for subset, name in names.items()})

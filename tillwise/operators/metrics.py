@@ -5,7 +5,7 @@ A row is ``(metric, metric_key, metric_value, expires_at)``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +31,9 @@ LIFETIME = timedelta(hours=24)
 def entry(metric: Column | str, key: Column | str, value: Column | str) -> Column:
     """An amount to add to one metric and key. ``add_up`` ignores it if the key is null."""
     return F.struct(
-        F.lit(metric).alias("metric"), as_column(key).cast("string").alias("metric_key"), money(value).alias("metric_value")
+        F.lit(metric).alias("metric"),
+        as_column(key).cast("string").alias("metric_key"),
+        money(value).alias("metric_value"),
     )
 
 
@@ -85,7 +87,8 @@ def _unexpired(metrics: DataFrame, read_at: datetime) -> DataFrame:
 
 def daily_requests(spark: SparkSession, first: date, last: date, read_times: Iterable[datetime]) -> DataFrame:
     """Requests for ``lookup_metrics``: every daily metric on every day of a range, at each of ``read_times``."""
-    days = spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("metric_day"))
+    offsets = spark.range((last - first).days + 1)
+    days = offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("metric_day"))
     asked = days.withColumn("metric", F.explode(F.lit(list(DAILY_METRICS))))
     return asked.select(F.explode(F.lit(list(read_times))).alias("read_at"), "metric", "metric_day")
 
@@ -136,20 +139,20 @@ def live_panel(metrics: DataFrame, today: date, read_at: datetime, label_length:
 
 
 def daily_counters(lines: DataFrame, day: str) -> DataFrame:
-    """``(metric, metric_day, value)`` of the three daily metrics, from rows with order, customer and revenue."""
+    """``(metric_day, metric, metric_value)`` of the daily metrics, from rows with order, customer and revenue."""
     orders = lines.groupBy(F.col(day).alias("metric_day"), "order_id", "customer_id").agg(*sums("revenue"))
     days = orders.groupBy("metric_day").agg(
         money(F.sum("revenue")).alias(REVENUE),
         money(F.count_distinct("order_id")).alias(ORDER_COUNT),
         money(F.count_distinct("customer_id")).alias(ACTIVE_CUSTOMERS),
     )
-    return days.unpivot("metric_day", list(DAILY_METRICS), "metric", "value")
+    return days.unpivot("metric_day", list(DAILY_METRICS), "metric", "metric_value")
 
 
-def reconcile(published: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """The rows on which two tables of ``daily_counters`` disagree. A missing side is null and counts as 0."""
-    sides = published.withColumnRenamed("value", "published").join(
-        recomputed.withColumnRenamed("value", "recomputed"), ["metric", "metric_day"], "full"
+def reconcile(published: DataFrame, recomputed: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """The keys on whose ``metric_value`` two tables disagree. A missing side is null, and 0 in the difference."""
+    sides = published.selectExpr(*key, "metric_value AS published").join(
+        recomputed.selectExpr(*key, "metric_value AS recomputed"), list(key), "full"
     )
     difference = money(money_or_zero("published") - money_or_zero("recomputed"))
     return sides.where(~F.col("published").eqNullSafe(F.col("recomputed"))).withColumn("difference", difference)
@@ -160,4 +163,4 @@ def reconcile_feed(feed_lines: DataFrame, order_items: DataFrame, orders: DataFr
     recent = completed_orders(orders).where(F.col("order_date") >= since).withColumnRenamed("id", "order_id")
     stored_lines = order_items.withColumn("revenue", line_revenue()).join(recent, "order_id")
     published = daily_counters(feed_lines.where(F.col("sale_day") >= since), "sale_day")
-    return reconcile(published, daily_counters(stored_lines, "order_date"))
+    return reconcile(published, daily_counters(stored_lines, "order_date"), key=("metric", "metric_day"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.rules import first_match
 from tillwise.operators.ranking import top_k_per_group
+from tillwise.operators.skew import shuffle_partitions
 from tillwise.sources.scratch import materialize
 
 TILE_WIDTH = 256
@@ -43,10 +44,9 @@ def pairs_within(members: DataFrame, group: Sequence[str] = ("order_id",)) -> Da
         {"tile_row": F.least("block", "other"), "tile_column": F.greatest("block", "other")}
     )
     # Tiles are small but their output is not, so the partition count is stated to keep Spark from merging by size.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [*group, "tile_row", "tile_column"]
     tiles = (
-        sides.repartition(partitions, *tile)
+        sides.repartition(shuffle_partitions(members), *tile)
         .groupBy(*tile)
         .agg(F.min_by("items", "block").alias("left"), F.max_by("items", "block").alias("right"))
     )
@@ -133,7 +133,8 @@ class _Giants:
         self.other_members = members
         if self.ids:
             order_id = F.col("order_id")
-            self._members, self.other_members = members.where(order_id.isin(self.ids)), members.where(~order_id.isin(self.ids))
+            self._members = members.where(order_id.isin(self.ids))
+            self.other_members = members.where(~order_id.isin(self.ids))
             bit = first_match((order_id == giant, 1 << index) for index, giant in enumerate(self.ids))
             self._bits = materialize(self._members.groupBy("item").agg(F.bit_or(bit).alias("bits")))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.skew import salt_of
+from tillwise.operators.skew import salt_of, shuffle_partitions
 from tillwise.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in the lowest 33 bits.
@@ -19,19 +19,22 @@ def top_k(frame: DataFrame, k: int, *order: Column | str) -> DataFrame:
     return frame.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_k_per_group(frame: DataFrame, by: Sequence[str], k: int, *order: Column | str) -> DataFrame:
+def top_k_per_group(
+    frame: DataFrame, by: Sequence[str], k: int, *order: Column | str, salted: bool = False
+) -> DataFrame:
     """The first ``k`` rows of each group in a total ``order``, with their ``place`` from 1.
 
-    Spark trims every group to ``k`` rows per task before the shuffle, so a hot group never meets in full. It does so
-    only up to a configured ``k``; beyond that a salted first pass does the trimming.
+    Spark trims every group to ``k`` rows per task before the shuffle, so a hot group never meets in full. Where it
+    does not, a salted first pass does the trimming: for a ``k`` beyond its configured limit, and if ``salted``, which
+    is needed when ``frame`` comes straight from a join on ``by``.
     """
 
     def first_k(rows: DataFrame, *group: Column | str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn("place", place).where(F.col("place") <= k)
 
-    if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        frame = first_k(frame, *by, salt_of(*frame.columns))
+    if salted or k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        frame = first_k(frame, *by, salt_of(*frame.columns, salts=shuffle_partitions(frame)))
     return first_k(frame, *by)
 
 
@@ -60,6 +63,6 @@ def _in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def _carry_across_ranges(ranges: DataFrame, name: str, range_total: Column) -> DataFrame:
     """Add to column ``name`` the totals of all earlier ranges, of which there is one per shuffle partition at most."""
     totals = ranges.groupBy("_range").agg(range_total.alias("_total"))
-    carried = totals.select("_range", (F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")).alias("_carry"))
-    joined = ranges.join(F.broadcast(carried), "_range")
+    carry = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
+    joined = ranges.join(F.broadcast(totals.select("_range", carry.alias("_carry"))), "_range")
     return joined.withColumn(name, F.col(name) + F.col("_carry")).drop("_range", "_carry")

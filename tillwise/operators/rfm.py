@@ -40,7 +40,11 @@ class SegmentRules:
 
 
 def _purchase_totals() -> list[Column]:
-    return [F.max("order_date").alias("last_sale_day"), F.count("*").alias("frequency"), F.sum("revenue").alias("monetary")]
+    return [
+        F.max("order_date").alias("last_sale_day"),
+        F.count("*").alias("frequency"),
+        F.sum("revenue").alias("monetary"),
+    ]
 
 
 def with_recency(buyers: DataFrame) -> DataFrame:
@@ -74,8 +78,9 @@ def segment_moves(sold_orders: DataFrame, rules: SegmentRules = SegmentRules())
     standings = materialize(_standings(sold_orders))
     final_month = overall(standings, F.max("month"))
     snapshots = _every_month(standings, final_month)
-    latest_sales = snapshots.groupBy("snapshot_month").agg(F.max("last_sale_day").alias("latest_sale_day"))
+    latest_sales = _every_month(_latest_sales(standings), final_month).select("snapshot_month", "latest_sale_day")
     vip_limits = exact_quantile(snapshots, "monetary", rules.vip_quantile, by=["snapshot_month"], few_groups=True)
+    month_by_month = Window.partitionBy("customer_id").orderBy("snapshot_month")
 
     # Customers are brought together before their rows multiply by months. Both broadcasts have one row per month.
     segmented = (
@@ -84,7 +89,7 @@ def segment_moves(sold_orders: DataFrame, rules: SegmentRules = SegmentRules())
         .join(F.broadcast(vip_limits), "snapshot_month")
         .withColumn("recency", F.datediff("latest_sale_day", "last_sale_day"))
         .withColumn("to_segment", rules.segment(F.col("quantile")))
-        .withColumn("from_segment", F.lag("to_segment").over(Window.partitionBy("customer_id").orderBy("snapshot_month")))
+        .withColumn("from_segment", F.lag("to_segment").over(month_by_month))
     )
     return segmented.groupBy("snapshot_month", "from_segment", "to_segment").agg(F.count("*").alias("customers"))
 
@@ -102,8 +107,14 @@ def _standings(sold_orders: DataFrame) -> DataFrame:
     )
 
 
+def _latest_sales(standings: DataFrame) -> DataFrame:
+    """Each month with a sale, the day of its last one, and the next such month."""
+    months = standings.groupBy("month").agg(F.max("last_sale_day").alias("latest_sale_day"))
+    return months.withColumn("next_month", F.lead("month").over(Window.orderBy("month")))
+
+
 def _every_month(standings: DataFrame, final_month: Column) -> DataFrame:
-    """Repeat each standing for every ``snapshot_month`` in which it holds."""
+    """Repeat each row for every ``snapshot_month`` from its ``month`` until its ``next_month``."""
     last_month = F.coalesce(F.add_months("next_month", -1), final_month)
     return (
         standings.withColumn("months_held", calendar_months("month", last_month))

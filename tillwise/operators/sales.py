@@ -52,10 +52,6 @@ def with_derived_region(
     return renamed.withColumn("region", F.coalesce(region_of_state("state", states_by_region), "stored_region"))
 
 
-def _lines(shop: Shop) -> DataFrame:
-    return with_line_measures(shop.order_items).withColumnRenamed("id", "item_id")
-
-
 def _products(shop: Shop) -> DataFrame:
     return shop.products.selectExpr("id AS product_id", "name AS product_name", "category", "brand", "lifecycle")
 
@@ -78,14 +74,14 @@ def _line_totals() -> list[Column]:
 
 def sales_fact(shop: Shop, statuses: Collection[str] | None = (COMPLETED,)) -> DataFrame:
     """One row per sale, with ``FACT_COLUMNS``. With ``statuses`` None, orders of every status count."""
-    lines = _lines(shop).join(_products(shop), "product_id")
-    return lines.join(_orders_with_customers(shop, statuses), "order_id").select(*FACT_COLUMNS)
+    lines = shop.order_items.withColumnRenamed("id", "item_id").join(_products(shop), "product_id")
+    return with_line_measures(lines.join(_orders_with_customers(shop, statuses), "order_id")).select(*FACT_COLUMNS)
 
 
 def order_values(shop: Shop) -> DataFrame:
     """Per ``order_id``, the totals of the lines whose product exists, whatever became of the order itself."""
-    lines = _lines(shop).join(_products(shop), "product_id", "left_semi")
-    return lines.groupBy("order_id").agg(*_line_totals())
+    lines = shop.order_items.join(_products(shop), "product_id", "left_semi")
+    return with_line_measures(lines).groupBy("order_id").agg(*_line_totals())
 
 
 def sales_by_order(shop: Shop) -> DataFrame:
@@ -95,8 +91,8 @@ def sales_by_order(shop: Shop) -> DataFrame:
 
 def sales_by_product(shop: Shop) -> DataFrame:
     """One row per product with a sale: its name and the totals of its sales."""
-    lines = _lines(shop).join(_orders_with_customers(shop), "order_id", "left_semi")
-    totals = lines.groupBy("product_id").agg(*_line_totals())
+    lines = shop.order_items.join(_orders_with_customers(shop), "order_id", "left_semi")
+    totals = with_line_measures(lines).groupBy("product_id").agg(*_line_totals())
     return _products(shop).select(*_PRODUCT_COLUMNS).join(totals, "product_id")
 
 

@@ -48,7 +48,8 @@ def weighted_assign(
     total, count = entered.agg(F.sum("_tickets"), F.count("*")).first()
     total, bucket_width = (total, total // count) if count else (1, 1)
 
-    owners = runs.withColumn("_bucket", F.explode(F.expr(f"sequence(_start div {bucket_width}, (_end - 1) div {bucket_width})")))
+    buckets_of_run = F.expr(f"sequence(_start div {bucket_width}, (_end - 1) div {bucket_width})")
+    owners = runs.withColumn("_bucket", F.explode(buckets_of_run))
     drawn = rows.withColumn("_ticket", F.pmod(random_bits(seed, "assign", key), F.lit(total)))
     return (
         drawn.withColumn("_bucket", F.expr(f"_ticket div {bucket_width}"))
@@ -68,7 +69,8 @@ def weighted_split(
     groups = [group for group, share in shares.items() if share > 0]
     bounds = accumulate(shares[group] / total for group in groups[:-1])
     draw = uniform(seed, "split", key)
-    return rows.withColumn(name, first_match(((draw < bound, group) for bound, group in zip(bounds, groups)), groups[-1]))
+    below_bound = [(draw < bound, group) for bound, group in zip(bounds, groups)]
+    return rows.withColumn(name, first_match(below_bound, groups[-1]))
 
 
 def campaign_audience(segmented: DataFrame, k: int, by: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -90,10 +92,10 @@ def product_offers(customers: DataFrame, products: DataFrame, seed: int = DEFAUL
 
 
 def cap_purchases(orders: DataFrame, customers: DataFrame, cap: int) -> DataFrame:
-    """Each customer's first ``cap`` orders since signing up, so that a few huge accounts do not dominate an analysis."""
+    """Each customer's first ``cap`` orders since signing up, so that huge accounts do not dominate an analysis."""
     since_signup = orders.join(customers.selectExpr("id AS customer_id", "created_at"), "customer_id").where(
         "order_date >= created_at"
     )
     purchases = since_signup.selectExpr("id AS order_id", "customer_id", "order_date")
-    first = top_k_per_group(purchases, ["customer_id"], cap, "order_date", "order_id")
+    first = top_k_per_group(purchases, ["customer_id"], cap, "order_date", "order_id", salted=True)
     return first.withColumnRenamed("place", "purchase_number")

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 SALTS = 64
 
 
-def salt_of(*columns: str) -> Column:
-    """A number below ``SALTS`` that is the same whenever a task is run again."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("byte")
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salt_of(*columns: str, salts: int = SALTS) -> Column:
+    """A number below ``salts`` that is the same whenever a task is run again."""
+    return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
 
 
 def with_group_totals(
@@ -23,8 +27,8 @@ def with_group_totals(
     """Add aggregates over each row's group, as a window would, without bringing any group into one task.
 
     The totals are aggregated map-side, copied once for each salt that the group's rows use, and joined back on key
-    and salt. ``spread_by`` is a column that varies within a group. Rows with a null key, and rows of groups that fail
-    ``having``, get nulls. ``rows`` is read twice.
+    and salt, a join that adaptive execution can split further. ``spread_by`` is a column that varies within a group.
+    Rows with a null key, and rows of groups that fail ``having``, get nulls. ``rows`` is read twice.
     """
     salted = rows.withColumn("_salt", salt_of(spread_by))
     groups = salted.groupBy(key).agg(*totals, F.collect_set("_salt").alias("_salt"))
@@ -33,9 +37,14 @@ def with_group_totals(
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"], "left").drop("_salt")
 
 
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Redistribute a table that was just grouped or joined by its key, so that a join to it can split hot keys."""
+    return lookup.hint("rebalance")
+
+
 def distinct_keys(keys: DataFrame) -> DataFrame:
-    """The distinct values of a one-column table, redistributed so that a join to them can still split hot keys."""
-    return keys.dropna().distinct().hint("rebalance")
+    """The distinct non-null values of a one-column table, ready to be joined to."""
+    return splittable(keys.dropna().distinct())
 
 
 def with_match_flag(rows: DataFrame, column: str, unique_keys: DataFrame, flag: str) -> DataFrame:

@@ -42,7 +42,8 @@ def line_limits(points: DataFrame, q: float = LIMIT_QUANTILE) -> dict[str, float
 
 def _points_and_buyers(sales: DataFrame) -> DataFrame:
     """The values of all four ``MEASURES`` with their weights, from a single pass over the sales."""
-    totals = sales.groupingSets([["quantity", "unit_price"], ["customer_id"]], "quantity", "unit_price", "customer_id").agg(
+    point, buyer = ["quantity", "unit_price"], ["customer_id"]
+    totals = sales.groupingSets([point, buyer], *point, *buyer).agg(
         F.count("*").alias("lines"), F.sum("revenue").alias("total")
     )
     is_buyer = F.col("customer_id").isNotNull()

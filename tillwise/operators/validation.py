@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import is_parsed_type, parse
 from tillwise.functions.rules import all_matches
-from tillwise.operators.frames import union_all
+from tillwise.operators.frames import union_all, union_named
 from tillwise.operators.skew import distinct_keys, with_group_totals
 from tillwise.schema import (
     CHOICES,
@@ -76,15 +76,11 @@ def _breaches(raw: DataFrame, rules: Iterable[Rule], describe: Callable[[Rule],
     return raw.select("row_id", F.inline(all_matches((rule.broken, F.struct(*describe(rule))) for rule in rules)))
 
 
-def _named(table: str, findings: DataFrame) -> DataFrame:
-    return findings.select(F.lit(table).alias("table_name"), "*")
-
-
 def _check_each(tables: Mapping[str, DataFrame], rules_of: Callable[[str], list[Rule]]) -> DataFrame:
     def describe(rule: Rule) -> list[Column]:
         return [F.lit(rule.column).alias("column_name"), F.lit(rule.name).alias("rule")]
 
-    return union_all(_named(table, _breaches(raw, rules_of(table), describe)) for table, raw in tables.items())
+    return union_named({table: _breaches(raw, rules_of(table), describe) for table, raw in tables.items()})
 
 
 def check_required(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -150,7 +146,7 @@ def with_problems(raw: DataFrame, table: str) -> DataFrame:
         checked = _with_first_holder(checked, key, f"first_with_{key}")
         rules.append(Rule(key, "unique", F.col(f"first_with_{key}") < F.col("row_id")))
     problems = F.concat_ws("; ", *(F.when(rule.broken, f"{rule.column}: {rule.name}") for rule in rules))
-    return checked.withColumn("problems", problems).select(*raw.columns, F.nullif("problems", F.lit("")).alias("problems"))
+    return checked.select(*raw.columns, F.nullif(problems, F.lit("")).alias("problems"))
 
 
 def apply_defaults(records: DataFrame, table: str) -> DataFrame:
@@ -164,20 +160,16 @@ def apply_defaults(records: DataFrame, table: str) -> DataFrame:
 
 
 def default_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each raw row with a defaultable column: what ``apply_defaults`` leaves there, and if that is the default."""
-    return union_all(
-        raw.select(
-            F.lit(table).alias("table_name"),
-            "row_id",
-            F.coalesce(column, F.lit(default)).alias("filled_value"),
-            F.isnull(column).alias("defaulted"),
-        )
-        for table, raw in tables.items()
-        for column, default in DEFAULTS.items()
-        if column in raw.columns
-    )
+    """For raw products and lines: the value that ``apply_defaults`` leaves, and whether it is the default."""
+    reports = {}
+    for table, raw in tables.items():
+        (column,) = DEFAULTS.keys() & SCHEMAS[table].names
+        filled = apply_defaults(raw.withColumn("defaulted", F.isnull(column)), table)
+        reports[table] = filled.select("row_id", F.col(column).alias("filled_value"), "defaulted")
+    return union_named(reports)
 
 
 def to_stored(valid: DataFrame, table: str) -> DataFrame:
     """Convert raw rows without problems to the columns and types of the stored ``table``."""
-    return valid.select([F.col(field.name).try_cast(field.dataType.simpleString()).alias(field.name) for field in SCHEMAS[table]])
+    typed = {field.name: F.col(field.name).try_cast(field.dataType.simpleString()) for field in SCHEMAS[table]}
+    return valid.withColumns(typed).select(*typed)

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import baskets, catalog, cohorts, finance, forecast, geography, metrics, rfm
-from tillwise.operators.frames import listed, union_all
+from tillwise.operators.frames import listed, union_named
 from tillwise.operators.sales import filter_sales, order_totals, product_totals, sales_fact
-from tillwise.plans.publishing import fresh_metrics
+from tillwise.plans.publishing import current_sales_fact, fresh_metrics
 from tillwise.plans.risk import write_anomaly_report
 from tillwise.session import run_together
 from tillwise.sources.scratch import materialize
@@ -79,11 +79,13 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Replace all ``DATASETS`` and the anomaly report in the warehouse at ``output``, and return control totals.
 
-    The stored tables at ``source`` are joined once, and the datasets are then written side by side. The catalog
-    views, the leaderboard and the live panel show all sales; the others only those within the dates and regions.
+    The stored tables at ``source`` are joined once, or not at all if their fact table is current, and the datasets are
+    then written side by side. The catalog views, the leaderboard and the live panel show all sales; the others only
+    those within the dates and regions.
     """
-    shop = load_shop(spark, source)
-    all_sales = materialize(sales_fact(shop).select(*_USED_COLUMNS))
+    shop, all_sales = load_shop(spark, source), current_sales_fact(Warehouse(spark, source))
+    if all_sales is None:
+        all_sales = materialize(sales_fact(shop).select(*_USED_COLUMNS))
     sales = filter_sales(all_sales, start, end, regions)
     all_sold_products, sold_orders = run_together(
         spark, [partial(materialize, product_totals(all_sales)), partial(materialize, order_totals(sales))]
@@ -94,15 +96,20 @@ def refresh_dashboard(
         def write(name: str) -> None:
             change.replace(name, DATASETS[name].build(given))
 
-        run_together(spark, [partial(write_anomaly_report, change, sales), *(partial(write, name) for name in DATASETS)])
+        datasets = [partial(write, name) for name in DATASETS]
+        run_together(spark, [partial(write_anomaly_report, change, sales), *datasets])
     return control_totals(change)
 
 
 def control_totals(dashboard: Snapshot) -> DataFrame:
     """Each written dataset's row count and the sum of its main column, for comparing one refresh with the next."""
-    values = union_all(
-        dashboard.read(name).select(F.lit(name).alias("dataset"), F.col(dataset.control_column).cast("decimal(38,9)").alias("value"))
+    values = {
+        name: dashboard.read(name).select(F.col(dataset.control_column).cast("decimal(38,9)").alias("value"))
         for name, dataset in DATASETS.items()
+    }
+    totals = (
+        union_named(values, "dataset")
+        .groupBy("dataset")
+        .agg(F.count("*").alias("row_count"), F.sum("value").cast("double").alias("control_total"))
     )
-    totals = values.groupBy("dataset").agg(F.count("*").alias("row_count"), F.sum("value").cast("double").alias("control_total"))
     return listed(dashboard.spark, "dataset", DATASETS).join(totals, "dataset", "left").fillna(0)

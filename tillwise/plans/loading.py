@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def _create_missing_tables(change: Transaction) -> None:
         change.create(table, SCHEMAS[table])
 
 
+def _append_shop(change: Transaction, additions: Shop) -> None:
+    for table, rows in additions.by_name().items():
+        change.append(table, rows)
+
+
 def _paper_trail(admission: Admission, accepted_as: str, delivery_id: str) -> dict[str, DataFrame]:
     trail = {LOAD_LOG: admission.outcomes(accepted_as), QUARANTINE: admission.quarantine()}
     return {table: rows.withColumn("delivery_id", F.lit(delivery_id)) for table, rows in trail.items()}
@@ -77,8 +83,8 @@ def full_refresh(
 def append_delivery(warehouse: Warehouse, delivery: Delivery, delivery_id: str | None = None) -> DataFrame:
     """Add a raw delivery to the stored tables, whole and once only, and return the outcome of each of its rows.
 
-    Stored files are not rewritten. Parents and children appear at the same instant, so no reader sees a line without
-    its order or an order without its lines. A delivery that the load log already holds, by ``delivery_id`` or else
+    Stored files are not rewritten. Parents are written before their children and all appear at the same instant, so
+    no reader sees an order without its lines. A delivery that the load log already holds, by ``delivery_id`` or else
     by content, is not applied again; its earlier outcomes are returned.
     """
     delivery_id = delivery_id or fingerprint(delivery)
@@ -88,7 +94,9 @@ def append_delivery(warehouse: Warehouse, delivery: Delivery, delivery_id: str |
         else:
             _create_missing_tables(change)
             admission = admit(delivery, change.shop())
-            change.append_all({**admission.accepted().by_name(), **_paper_trail(admission, "appended", delivery_id)})
+            trail = _paper_trail(admission, "appended", delivery_id)
+            writes = [partial(_append_shop, change, admission.accepted()), partial(change.append_all, trail)]
+            run_together(warehouse.spark, writes)
     return _logged_outcomes(change, delivery_id)
 
 

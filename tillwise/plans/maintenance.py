@@ -1,6 +1,6 @@
 """Jobs that change stored rows: merging order updates, upserting the catalog and deleting on request.
 
-A merged table keeps an ``action`` column, which tells what the latest merge did to each row.
+Each job also replaces a table that records what its latest run did.
 """
 
 from __future__ import annotations
@@ -15,32 +15,40 @@ from tillwise.schema import INTAKE_PRODUCTS, ORDERS, PRODUCTS
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
 
+ORDER_CHANGES = "order_changes"
+CATALOG_CHANGES = "catalog_changes"
 CATALOG_QUARANTINE = "catalog_quarantine"
 REMOVALS = "removals"
 
 
 def merge_order_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Merge a log of order changes into the stored orders and return them.
+    """Merge a log of order changes into the stored orders, and return all orders with the ``action`` taken.
 
     Each order remembers its last update, so any part of the log can be replayed. If the warehouse holds the monthly
-    mart, the months that the log touches are refreshed in the same step.
+    mart, the months that the changes touch are refreshed in the same step.
     """
     with warehouse.transaction() as change:
-        before = change.read(ORDERS)
-        merged = change.replace(ORDERS, changes.merge_order_updates(before, updates))
+        changed = change.replace(ORDER_CHANGES, changes.order_changes(change.read(ORDERS), updates))
+        orders = change.replace(ORDERS, changes.apply_changes(change.read(ORDERS), changed))
         if MART in change:
-            refresh_mart_months(change, change.shop(), touched_months(before, updates))
-    return merged
+            refresh_mart_months(change, change.shop(), touched_months(changed))
+    return changes.with_actions(orders, changed)
 
 
 def upsert_catalog(warehouse: Warehouse, raw_products: DataFrame) -> DataFrame:
-    """Upsert the valid rows of a raw product delivery and return the catalog. The rest go to a quarantine table."""
+    """Upsert the valid rows of a raw product delivery, quarantine the rest, and return the catalog with actions."""
     judged = materialize(judge_rows(with_problems(raw_products, INTAKE_PRODUCTS)))
     accepted = to_stored(judged.where("rejection IS NULL"), PRODUCTS)
     with warehouse.transaction() as change:
-        catalog = changes.upsert_products(change.read(PRODUCTS), accepted)
-        change.replace_all({PRODUCTS: catalog, CATALOG_QUARANTINE: quarantined(judged, INTAKE_PRODUCTS)})
-    return change.read(PRODUCTS)
+        change.replace_all(
+            {
+                CATALOG_CHANGES: changes.product_changes(change.read(PRODUCTS), accepted),
+                CATALOG_QUARANTINE: quarantined(judged, INTAKE_PRODUCTS),
+            }
+        )
+        changed = change.read(CATALOG_CHANGES)
+        catalog = change.replace(PRODUCTS, changes.apply_changes(change.read(PRODUCTS), changed))
+    return changes.with_actions(catalog, changed)
 
 
 def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
 from tillwise.operators.audit import audit_scorecard, find_violations
-from tillwise.operators.changes import latest_updates, merge_order_updates
+from tillwise.operators.changes import apply_changes, order_changes
 from tillwise.operators.mart import mart_lines, monthly_sales_mart
 from tillwise.operators.metrics import PRODUCT_UNITS, compute_metrics, upsert_metrics, with_expiry
 from tillwise.operators.sales import sales_fact
 from tillwise.operators.sketches import daily_sketches
-from tillwise.schema import Shop
+from tillwise.schema import SHOP_TABLES, Shop
+from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Transaction, Warehouse
 
 METRICS = "metrics"
@@ -49,41 +50,58 @@ def _gathered_by_month(frame: DataFrame) -> DataFrame:
     return frame.hint("rebalance", "order_month")
 
 
-def publish_sales_fact(warehouse: Warehouse, shop: Shop) -> DataFrame:
-    """Replace the fact table and return it. It is partitioned by an added ``order_month``, for ``filter_sales``."""
-    fact = sales_fact(shop).withColumn("order_month", month_start("order_date"))
+def publish_sales_fact(warehouse: Warehouse, shop: Shop | None = None) -> DataFrame:
+    """Replace the fact table and return it. It is partitioned by an added ``order_month``, for ``filter_sales``.
+
+    By default it is built from the warehouse's own stored tables. Reports and the dashboard then read it instead of
+    joining those tables again, until one of them changes.
+    """
     with warehouse.transaction() as change:
+        change.marks[SALES_FACT] = change.version if shop is None else 0
+        fact = sales_fact(shop or change.shop()).withColumn("order_month", month_start("order_date"))
         return change.replace(SALES_FACT, _gathered_by_month(fact), partition_by="order_month")
 
 
+def current_sales_fact(warehouse: Warehouse) -> DataFrame | None:
+    """The fact table, if it was built from the warehouse's stored tables as they are now."""
+    tables = warehouse.snapshot()
+    built_in = tables.marks.get(SALES_FACT, 0)
+    return tables.read(SALES_FACT) if built_in and built_in > max(map(tables.written_in, SHOP_TABLES)) else None
+
+
+def _mart_rows(shop: Shop) -> DataFrame:
+    return _gathered_by_month(monthly_sales_mart(mart_lines(shop)))
+
+
 def publish_mart(warehouse: Warehouse, shop: Shop) -> DataFrame:
     """Replace the monthly sales mart, partitioned by month, and return it."""
     with warehouse.transaction() as change:
-        return change.replace(MART, _gathered_by_month(monthly_sales_mart(mart_lines(shop))), partition_by="order_month")
+        return change.replace(MART, _mart_rows(shop), partition_by="order_month")
 
 
-def touched_months(orders_before: DataFrame, updates: DataFrame) -> list[date]:
-    """The months that updated orders lay in before or lie in now. The calendar bounds the list."""
-    left = orders_before.join(latest_updates(updates).selectExpr("order_id AS id"), "id", "left_semi")
-    days = left.select("order_date").union(latest_updates(updates).select("order_date"))
-    return sorted(row.month for row in days.select(month_start("order_date").alias("month")).distinct().collect())
+def touched_months(changed_orders: DataFrame) -> list[date]:
+    """The months that the orders of ``order_changes`` lay in before or lie in now. The calendar bounds the list."""
+    days = changed_orders.select(F.explode(F.array("previous_date", "order_date")).alias("day")).dropna()
+    return sorted(month for (month,) in days.select(month_start("day")).distinct().collect())
 
 
 def refresh_mart_months(change: Transaction, shop: Shop, months: Collection[date]) -> None:
     """Recompute ``months`` of the written mart from ``shop``. The files of all other months stay as they are."""
-    if months:
-        # The plain range lets the scan skip files; the months then pick from within it.
-        in_range = (F.col("order_date") >= min(months)) & (F.col("order_date") < F.add_months(F.lit(max(months)), 1))
-        orders = shop.orders.where(in_range & month_start("order_date").isin(*months))
-        rows = monthly_sales_mart(mart_lines(shop._replace(orders=orders)))
-        change.replace_partitions(MART, _gathered_by_month(rows), months)
+    if not months:
+        return
+    # The two ranges change no result. They let the scans skip the files of other months' orders and lines.
+    in_range = (F.col("order_date") >= min(months)) & (F.col("order_date") < F.add_months(F.lit(max(months)), 1))
+    orders = shop.orders.where(in_range & month_start("order_date").isin(*months))
+    lines = shop.order_items.where(F.col("order_id").between(*orders.agg(F.min("id"), F.max("id")).first()))
+    change.replace_partitions(MART, _mart_rows(shop._replace(orders=orders, order_items=lines)), months)
 
 
 def refresh_mart(warehouse: Warehouse, shop: Shop, updates: DataFrame) -> list[date]:
     """Bring the mart that was built from ``shop`` up to date with a log of order changes. Returns the months redone."""
-    months = touched_months(shop.orders, updates)
+    changed = materialize(order_changes(shop.orders, updates))
+    months = touched_months(changed)
     with warehouse.transaction() as change:
-        refresh_mart_months(change, shop._replace(orders=merge_order_updates(shop.orders, updates)), months)
+        refresh_mart_months(change, shop._replace(orders=apply_changes(shop.orders, changed)), months)
     return months
 
 

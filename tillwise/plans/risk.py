@@ -7,8 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillwise.operators.anomalies import anomaly_report
+from tillwise.operators.anomalies import anomaly_features, anomaly_report
 from tillwise.operators.churn import churn_quality, predict_churn
+from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ def write_anomaly_report(change: Transaction, sales: DataFrame) -> DataFrame:
 def export_anomaly_report(warehouse: Warehouse, sales: DataFrame) -> tuple[DataFrame, int]:
     """Publish the anomaly report, and return it with the number of anomalies."""
     with warehouse.transaction() as change:
-        report = write_anomaly_report(change, sales)
+        report = write_anomaly_report(change, materialize(anomaly_features(sales)))
     anomalies = report.count()
     log.info("Found %d anomalies; the report is in %s.", anomalies, *change.folders(ANOMALY_REPORT))
     return report, anomalies

@@ -40,6 +40,11 @@ def explain_flagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.explain_flagged_lines(open_sales(spark, data_dir))
 
 
+def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale's ids with the three measures that the anomaly model sees."""
+    return anomalies.anomaly_features(open_sales(spark, data_dir))
+
+
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's Isolation Forest score, with the most isolated 1% labelled -1."""
     return anomalies.anomaly_scores(open_sales(spark, data_dir))
@@ -47,7 +52,8 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_scores_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's score and label under a forest of its own region."""
-    return anomalies.anomaly_scores(open_sales(spark, data_dir), by="region").drop("order_id", "customer_id", "product_id")
+    scored = anomalies.anomaly_scores(open_sales(spark, data_dir), by="region")
+    return scored.drop("order_id", "customer_id", "product_id")
 
 
 def anomaly_report_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH sorted AS (
-    SELECT measure, count(value) AS value_count, list(value ORDER BY value) AS ascending, 95 * (count(value) - 1) AS hundredths
+    SELECT measure, count(value) AS value_count, list(value ORDER BY value) AS ascending,
+           95 * (count(value) - 1) AS hundredths
     FROM (VALUES ('quantity'), ('unit_price'), ('revenue'), ('customer_revenue')) measures(measure)
     LEFT JOIN $measure_values USING (measure)
     GROUP BY measure

@@ -1,6 +1,7 @@
 WITH totals AS (SELECT state, week_end, sum(revenue) AS revenue FROM $sales_by_week GROUP BY ALL),
 weeks AS (
-    SELECT state, unnest((SELECT generate_series(min(week_end), max(week_end), INTERVAL 7 DAY) FROM totals))::DATE AS week_end
+    SELECT state,
+           unnest((SELECT generate_series(min(week_end), max(week_end), INTERVAL 7 DAY) FROM totals))::DATE AS week_end
     FROM (SELECT DISTINCT state FROM totals)
 ),
 history AS (

@@ -2,7 +2,8 @@
 WITH named AS (
     SELECT *,
            CASE WHEN strftime(order_date, '%m-%d') BETWEEN '11-20' AND '11-30' THEN 'black_friday'
-                WHEN strftime(order_date, '%m-%d') BETWEEN '12-01' AND '12-07' AND isodow(order_date) = 1 THEN 'cyber_monday'
+                WHEN strftime(order_date, '%m-%d') BETWEEN '12-01' AND '12-07' AND isodow(order_date) = 1
+                    THEN 'cyber_monday'
                 WHEN strftime(order_date, '%m-%d') BETWEEN '12-10' AND '12-24' THEN 'christmas'
                 WHEN strftime(order_date, '%m-%d') >= '12-25' THEN 'after_christmas'
                 WHEN month(order_date) = 1 THEN 'january'

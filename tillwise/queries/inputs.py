@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.sales import sales_by_order, sales_fact
+from tillwise.operators.sales import order_totals, product_totals, sales_by_order, sales_by_product, sales_fact
+from tillwise.plans.publishing import current_sales_fact
 from tillwise.schema import DEFAULTS, Delivery, Shop
 from tillwise.session import tune
 from tillwise.sources.files import read_delivery, read_tables
@@ -16,6 +17,7 @@ from tillwise.sources.warehouse import Warehouse, load_shop, load_tables
 
 # The reporting calendar and the dashboard's standard selection. Each can be overridden per call.
 TODAY = date(2025, 6, 18)
+HISTORY_START = date(2023, 1, 1)
 FEED_START = date(2024, 11, 1)
 PERIOD_START, PERIOD_END = date(2024, 1, 1), date(2025, 5, 31)
 SELECTED_REGIONS = ("Sudeste", "Sul", "Nordeste")
@@ -46,12 +48,26 @@ def open_shop(spark: SparkSession, data_dir: str) -> Shop:
     return load_shop(tune(spark), data_dir)
 
 
+def _open_grain(
+    spark: SparkSession,
+    data_dir: str,
+    from_tables: Callable[[Shop], DataFrame],
+    from_fact: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    fact = current_sales_fact(Warehouse(tune(spark), data_dir))
+    return from_tables(load_shop(spark, data_dir)) if fact is None else from_fact(fact)
+
+
 def open_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_fact(open_shop(spark, data_dir))
+    return _open_grain(spark, data_dir, sales_fact, lambda fact: fact)
 
 
 def open_sold_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_by_order(open_shop(spark, data_dir))
+    return _open_grain(spark, data_dir, sales_by_order, order_totals)
+
+
+def open_sold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _open_grain(spark, data_dir, sales_by_product, product_totals)
 
 
 def new_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame] | None = None) -> Warehouse:

@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.frames import union_all
+from tillwise.operators.frames import union_named
 from tillwise.operators.profiles import profile_tables
 from tillwise.operators.validation import default_report
 from tillwise.plans import loading, maintenance, publishing, transfer
 from tillwise.queries.inputs import (
     TODAY,
     new_warehouse,
+    nightly_run,
     open_delivery,
     open_intake,
     open_shop,
@@ -29,7 +30,7 @@ from tillwise.sources.scratch import unused_path
 
 def full_refresh_load(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Load the raw delivery as the whole content of the stored tables, and tell what became of each row."""
-    return loading.full_refresh(spark, data_dir, new_warehouse(spark).root, today)
+    return loading.full_refresh(spark, data_dir, new_warehouse(spark).root, today, nightly_run(today))
 
 
 def append_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +76,11 @@ def read_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored tables as CSV and as JSON, load both exports, and return their control totals."""
     shop, folder = open_shop(spark, data_dir), unused_path(spark, "export")
     totals = ("row_count", "null_cells", "empty_cells", "text_length", "money_total", "last_date")
-    profiles = []
+    profiles = {}
     for file_format in ("csv", "json"):
         export_shop(shop, folder, file_format)
-        loaded = read_shop(spark, folder, file_format).by_name()
-        profiles.append(profile_tables(loaded, *totals).select(F.lit(file_format).alias("file_format"), "*"))
-    return union_all(profiles)
+        profiles[file_format] = profile_tables(read_shop(spark, folder, file_format).by_name(), *totals)
+    return union_named(profiles, "file_format")
 
 
 def database_extract(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

@@ -22,7 +22,8 @@ judged_orders AS (
     FROM intake_orders
 ),
 new_orders AS (
-    SELECT *, (SELECT coalesce(max(id), 0) FROM stored_orders) + row_number() OVER (PARTITION BY rejection ORDER BY row_id) AS id
+    SELECT *, (SELECT coalesce(max(id), 0) FROM stored_orders)
+              + row_number() OVER (PARTITION BY rejection ORDER BY row_id) AS id
     FROM judged_orders
 ),
 judged_lines AS (
@@ -35,10 +36,12 @@ judged_lines AS (
     LEFT JOIN new_orders o ON o.order_ref = i.order_ref AND o.rejection IS NULL
 ),
 new_lines AS (
-    SELECT *, (SELECT coalesce(max(id), 0) FROM stored_lines) + row_number() OVER (PARTITION BY rejection ORDER BY row_id) AS id
+    SELECT *, (SELECT coalesce(max(id), 0) FROM stored_lines)
+              + row_number() OVER (PARTITION BY rejection ORDER BY row_id) AS id
     FROM judged_lines
 )
-SELECT table_name, row_id, rejection, if(rejection IS NULL, id, NULL) AS id, if(rejection IS NULL, order_id, NULL) AS order_id
+SELECT table_name, row_id, rejection,
+       if(rejection IS NULL, id, NULL) AS id, if(rejection IS NULL, order_id, NULL) AS order_id
 FROM (
     SELECT 'intake_customers' AS table_name, * FROM new_customers
     UNION ALL BY NAME SELECT 'intake_products' AS table_name, * FROM new_products

@@ -11,6 +11,7 @@ from tillwise.operators.sales import sales_fact
 from tillwise.plans import publishing
 from tillwise.queries.inputs import (
     FEED_START,
+    HISTORY_START,
     TODAY,
     new_warehouse,
     nightly_run,
@@ -19,7 +20,7 @@ from tillwise.queries.inputs import (
     open_table,
     open_tables,
 )
-from tillwise.schema import DELETE_REQUESTS, LINE_FEED, ORDER_ITEMS, ORDERS
+from tillwise.schema import DELETE_REQUESTS, LINE_FEED, ORDER_ITEMS, ORDER_UPDATES, ORDERS
 from tillwise.streaming.counters import PRICED_AND_DATED
 from tillwise.streaming.feeds import counted_lines
 
@@ -54,7 +55,7 @@ def published_leaderboard(spark: SparkSession, data_dir: str, k: int = 10, today
     return catalog.leaderboard(units, k)
 
 
-def lookup_metrics(spark: SparkSession, data_dir: str, since: date = date(2023, 1, 1), today: date = TODAY) -> DataFrame:
+def lookup_metrics(spark: SparkSession, data_dir: str, since: date = HISTORY_START, today: date = TODAY) -> DataFrame:
     """Read each day's metrics in the last second before they expire, and again as they do."""
     expiry = nightly_run(today) + metrics.LIFETIME
     requests = metrics.daily_requests(spark, since, expiry.date(), [expiry - timedelta(seconds=1), expiry])
@@ -65,3 +66,11 @@ def reconcile_metrics(spark: SparkSession, data_dir: str, since: date = FEED_STA
     """The daily counters on which the feed of order lines and the stored tables disagree."""
     feed, order_items, orders = open_tables(spark, data_dir, LINE_FEED, ORDER_ITEMS, ORDERS)
     return metrics.reconcile_feed(counted_lines(feed, PRICED_AND_DATED), order_items, orders, since)
+
+
+def stale_metrics(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The published metrics that the order changes since then have made wrong, and by how much."""
+    shop, updates = open_shop(spark, data_dir), open_table(spark, data_dir, ORDER_UPDATES)
+    published = publishing.publish_metrics(new_warehouse(spark), sales_fact(shop), today, nightly_run(today))
+    orders = changes.apply_changes(shop.orders, changes.order_changes(shop.orders, updates))
+    return metrics.reconcile(published, metrics.compute_metrics(sales_fact(shop._replace(orders=orders)), today))

@@ -1,7 +1,11 @@
 WITH lines AS (
-    SELECT 'feed' AS side, sale_day AS metric_day, order_id, customer_id, revenue FROM $feed_lines WHERE revenue IS NOT NULL
+    SELECT 'feed' AS side, sale_day AS metric_day, order_id, customer_id, revenue
+    FROM $feed_lines
+    WHERE revenue IS NOT NULL
     UNION ALL
-    SELECT 'stored', order_date, order_id, customer_id, revenue FROM $line_measures JOIN $completed_orders o ON o.id = order_id
+    SELECT 'stored', order_date, order_id, customer_id, revenue
+    FROM $line_measures
+    JOIN $completed_orders o ON o.id = order_id
 ),
 counters AS (
     SELECT side, metric_day,

@@ -7,7 +7,9 @@ WITH counted_sales AS (
 second_run AS (
     FROM $metric_values
     UNION ALL
-    SELECT 'clientes_ativos', '2025-06-19', count(DISTINCT customer_id) FROM counted_sales WHERE order_date = '2025-06-19'
+    SELECT 'clientes_ativos', '2025-06-19', count(DISTINCT customer_id)
+    FROM counted_sales
+    WHERE order_date = '2025-06-19'
 )
 SELECT *, TIMESTAMPTZ '2025-06-20 11:00:00+00' AS expires_at FROM second_run
 UNION ALL

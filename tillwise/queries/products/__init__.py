@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import baskets, catalog, sketches
-from tillwise.operators.sales import sales_by_product, sales_fact
-from tillwise.queries.inputs import open_sales, open_shop, open_table
+from tillwise.queries.inputs import open_sales, open_sold_products, open_table
 from tillwise.schema import PRODUCTS
 
 
@@ -20,32 +19,37 @@ def lifecycle_stage_catalog(spark: SparkSession, data_dir: str, stage: str | Non
     return catalog.stage_catalog(open_table(spark, data_dir, PRODUCTS), stage)
 
 
+def product_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time units of every product name that has sold."""
+    return catalog.product_units(open_sold_products(spark, data_dir))
+
+
 def product_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time units, prices and revenue of every product name that has sold."""
-    return catalog.product_sales_stats(sales_by_product(open_shop(spark, data_dir)))
+    return catalog.product_sales_stats(open_sold_products(spark, data_dir))
 
 
 def catalog_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog product, sold or not, beside the sales figures of its name."""
-    shop = open_shop(spark, data_dir)
-    return catalog.catalog_with_sales(shop.products, sales_by_product(shop)).drop("category", "lifecycle")
+    products, sold = open_table(spark, data_dir, PRODUCTS), open_sold_products(spark, data_dir)
+    return catalog.catalog_with_sales(products, sold).drop("category", "lifecycle")
 
 
 def lifecycle_reasons(spark: SparkSession, data_dir: str, stage: str | None = None) -> DataFrame:
     """An explanation of each product's lifecycle stage from its sales."""
-    shop = open_shop(spark, data_dir)
-    return catalog.lifecycle_reasons(shop.products, sales_by_product(shop), stage)
+    products, sold = open_table(spark, data_dir, PRODUCTS), open_sold_products(spark, data_dir)
+    return catalog.lifecycle_reasons(products, sold, stage)
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The all-time leaderboard of product names by units, with each one's lifecycle stage."""
-    shop = open_shop(spark, data_dir)
-    return catalog.top_products(shop.products, sales_by_product(shop), k)
+    products, sold = open_table(spark, data_dir, PRODUCTS), open_sold_products(spark, data_dir)
+    return catalog.top_products(products, sold, k)
 
 
 def top_volume(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The product names for the dashboard's volume chart."""
-    return catalog.top_volume(sales_by_product(open_shop(spark, data_dir)), k)
+    return catalog.top_volume(open_sold_products(spark, data_dir), k)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +79,4 @@ def frequent_bundles(spark: SparkSession, data_dir: str, min_orders: int = 10) -
 
 def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog split into groups of products that joint purchases link."""
-    shop = open_shop(spark, data_dir)
-    return baskets.product_groups(shop.products, sales_fact(shop))
+    return baskets.product_groups(open_table(spark, data_dir, PRODUCTS), open_sales(spark, data_dir))

@@ -8,7 +8,8 @@ SELECT table_name, row_id, column_name,
               OR column_name IN ('city', 'category', 'brand') AND length(value) > 50
               OR column_name IN ('state', 'region') AND length(value) > 30 THEN 'length'
             WHEN column_name IN ('created_at', 'order_date', 'delivery_date')
-             AND (value NOT SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}' OR value < '0001' OR try_cast(value AS DATE) IS NULL)
+             AND (value NOT SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}'
+                  OR value < '0001' OR try_cast(value AS DATE) IS NULL)
                 THEN 'date'
             WHEN column_name = 'quantity' AND value NOT SIMILAR TO '-?[0-9]{1,9}' THEN 'integer'
             WHEN column_name IN ('cost', 'suggested_price', 'unit_price', 'unit_cost')

@@ -3,7 +3,8 @@ WITH verdicts(rule, table_name, id, broken) AS (
     UNION ALL
     SELECT 'unknown_state', 'shop_customers', id, state NOT IN (SELECT state FROM $state_regions) FROM shop_customers
     UNION ALL
-    SELECT 'unlisted_lifecycle', 'shop_products', id, lifecycle NOT IN ('Stable', 'Viral', 'Obsolete') FROM shop_products
+    SELECT 'unlisted_lifecycle', 'shop_products', id, lifecycle NOT IN ('Stable', 'Viral', 'Obsolete')
+    FROM shop_products
     UNION ALL
     SELECT 'unlisted_status', 'shop_orders', id, status NOT IN ('Completed', 'Pending', 'Cancelled', 'Returned')
     FROM shop_orders
@@ -22,7 +23,8 @@ WITH verdicts(rule, table_name, id, broken) AS (
 SELECT rule, table_name, count(id) AS checked, count(id) FILTER (broken) AS violations,
        violations / nullif(checked, 0) AS share, min(id) FILTER (broken) AS first_id
 FROM (VALUES
-    ('shop_customers', 'unlisted_segment'), ('shop_customers', 'unknown_state'), ('shop_products', 'unlisted_lifecycle'),
+    ('shop_customers', 'unlisted_segment'), ('shop_customers', 'unknown_state'),
+    ('shop_products', 'unlisted_lifecycle'),
     ('shop_orders', 'unlisted_status'), ('shop_orders', 'unlisted_channel'), ('shop_orders', 'missing_customer'),
     ('shop_orders', 'no_lines'), ('shop_order_items', 'missing_order'), ('shop_order_items', 'missing_product')
 ) rules(table_name, rule)

@@ -7,6 +7,9 @@ SELECT concat_ws(',',
        order_month, category, region, state, channel,
        sum(revenue) AS revenue, sum(profit) AS gross_profit,
        count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers
-FROM (SELECT * REPLACE (stored_region AS region), date_trunc('month', order_date)::DATE AS order_month FROM $joined_lines)
+FROM (
+    SELECT * REPLACE (stored_region AS region), date_trunc('month', order_date)::DATE AS order_month
+    FROM $joined_lines
+)
 GROUP BY CUBE (order_month, category, region, state, channel)
 HAVING count(*) > 0

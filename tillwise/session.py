@@ -14,6 +14,8 @@ T = TypeVar("T")
 RECOMMENDED_SETTINGS = {
     # Split the join partition of a hot customer, order or product even when the next step groups by the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams remember every line id they have seen, which is too much for the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,12 +23,32 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# What a new session gets besides. A running one is left alone in these respects.
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The dashboard and the streams use more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column costs several more calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply each of ``RECOMMENDED_SETTINGS`` that the session does not set itself."""
-    for key, value in RECOMMENDED_SETTINGS.items():
+    """Apply each of ``RECOMMENDED_SETTINGS`` that the session does not set itself.
+
+    On one machine, shuffles also get a partition per core, since most of the default 200 would be empty.
+    """
+    settings = dict(RECOMMENDED_SETTINGS)
+    if runs_on_one_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -34,9 +56,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session. Without ``master``, whatever ``spark-submit`` was given decides where it runs."""
-    builder = SparkSession.builder.appName("tillwise").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("tillwise").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return tune(builder.getOrCreate())

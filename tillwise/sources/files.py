@@ -72,10 +72,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def read_files(
     spark: SparkSession, paths: list[str], schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Read ``paths`` with ``schema``. A malformed record fails the job that meets it."""
+    """Read ``paths`` with ``schema``. A malformed record or a lost file fails the job that meets it."""
     if not paths:
         return empty_table(spark, schema)
-    return spark.read.load(paths, file_format, schema, **_read_options(file_format), **options)
+    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, **_read_options(file_format))
+    return reader.load(paths, file_format, schema, **options)
 
 
 def _not_null(table: str, column: str) -> Column:
@@ -107,7 +108,11 @@ def read_table(
 
 
 def read_tables(
-    spark: SparkSession, folder: str, tables: Iterable[str], file_format: str = "parquet", may_lack: Collection[str] = ()
+    spark: SparkSession,
+    folder: str,
+    tables: Iterable[str],
+    file_format: str = "parquet",
+    may_lack: Collection[str] = (),
 ) -> list[DataFrame]:
     """Read several declared tables, listing and checking their files side by side."""
     return run_together(spark, [partial(read_table, spark, folder, table, file_format, may_lack) for table in tables])

@@ -10,6 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.session import runs_on_one_machine
 from tillwise.sources.filesystem import FileSystem, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if runs_on_one_machine(spark):
         return _single_machine_folder()
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write.")
 

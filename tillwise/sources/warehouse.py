@@ -32,6 +32,7 @@ class _Table(NamedTuple):
     folders: list[str]
     file_format: str = "parquet"
     partition_by: str | None = None
+    written_in: int = 0
 
 
 class Snapshot:
@@ -52,10 +53,14 @@ class Snapshot:
         """The folders that hold the rows of ``table``, for tools that read files directly."""
         return [f"{self.root}/{table}/{folder}" for folder in self._entry(table).folders]
 
+    def written_in(self, table: str) -> int:
+        """The version that last wrote to ``table``."""
+        return self._entry(table).written_in
+
     def read(self, table: str) -> DataFrame:
         entry = self._entry(table)
         schema = StructType.fromJson(entry.schema)
-        options = {"basePath": f"{self.root}/{table}"} if entry.partition_by and entry.folders else {}
+        options = {"basePath": f"{self.root}/{table}"} if entry.partition_by else {}
         return read_files(self.spark, self.folders(table), schema, entry.file_format, **options).select(schema.names)
 
     def shop(self) -> Shop:
@@ -114,7 +119,7 @@ class Transaction(Snapshot):
         written = [folder]
         if entry.partition_by:
             written = [f"{folder}/{partition}" for partition in FileSystem(self.spark, path).subfolders(path)]
-        self._tables[table] = entry._replace(folders=entry.folders + written)
+        self._tables[table] = entry._replace(folders=entry.folders + written, written_in=self.version)
 
 
 class Warehouse:

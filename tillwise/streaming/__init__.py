@@ -2,4 +2,5 @@
 
 Each function named ``*_job`` returns a ``StreamJob``. Its result equals the batch computation over the same rows,
 however late or often a row comes, however the stream is cut into batches, and wherever the job was stopped.
+Stored tables that a job looks things up in stay as they were given; restart the job to give it newer ones.
 """

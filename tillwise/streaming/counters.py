@@ -76,7 +76,11 @@ def customer_totals(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     return (
         lines.unionByName(new_orders, allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(F.max("sale_day").alias("last_sale_day"), F.count("order_id").alias("frequency"), F.sum("revenue").alias("monetary"))
+        .agg(
+            F.max("sale_day").alias("last_sale_day"),
+            F.count("order_id").alias("frequency"),
+            F.sum("revenue").alias("monetary"),
+        )
     )
 
 
@@ -144,11 +148,12 @@ def region_revenue_job(
 
 def _metric_increments(batch: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     lines, newcomers = batch.where(F.isnull("metric")), batch.where(F.isnotnull("metric"))
+    names, regions = _units_by_name(lines, products), _revenue_by_stored_region(lines, customers)
     entries = [
         metrics.entries_of(lines, metrics.entry(metrics.REVENUE, "sale_day", "revenue")),
         metrics.entries_of(newcomers, metrics.entry(F.col("metric"), "sale_day", F.lit(1))),
-        metrics.entries_of(_units_by_name(lines, products), metrics.entry(metrics.PRODUCT_UNITS, "product_name", "units")),
-        metrics.entries_of(_revenue_by_stored_region(lines, customers), metrics.region_entry("region", "revenue")),
+        metrics.entries_of(names, metrics.entry(metrics.PRODUCT_UNITS, "product_name", "units")),
+        metrics.entries_of(regions, metrics.region_entry("region", "revenue")),
     ]
     return metrics.add_up(union_all(entries))
 

@@ -46,7 +46,8 @@ def ingest_job(
     def apply(change: Transaction, lines: DataFrame) -> None:
         is_accepted = F.col("outcome") == "accepted"
         with materialized(change.spark, with_outcome(lines, products, customers)) as judged:
-            change.append_all({ACCEPTED_LINES: judged.where(is_accepted), QUARANTINED_LINES: judged.where(~is_accepted)})
+            accepted, rejected = judged.where(is_accepted), judged.where(~is_accepted)
+            change.append_all({ACCEPTED_LINES: accepted, QUARANTINED_LINES: rejected})
 
     def result(tables: Snapshot) -> DataFrame:
         return tables.read(ACCEPTED_LINES).unionByName(tables.read(QUARANTINED_LINES))

@@ -50,4 +50,5 @@ def product_pairs_job(warehouse: Warehouse, feed: DataFrame, products: DataFrame
             change.append(BASKET_MEMBERS, baskets.where(~F.col("was_known")).drop("was_known"))
             PAIR_COUNTS.update(change, _new_pairs(baskets))
 
-    return StreamJob(warehouse, PAIR_COUNTS.name, feed.select("order_id", "product_id").dropna(), apply, PAIR_COUNTS.read)
+    changes = feed.select("order_id", "product_id").dropna()
+    return StreamJob(warehouse, PAIR_COUNTS.name, changes, apply, PAIR_COUNTS.read)
