@@ -13,9 +13,10 @@ from tests import builders as build
 from tillwise import schema
 
 TEXTS = (
-    *("", " ", "NULL", "null", "Ana", "ana", "Ana ", " Ana", "Café", "Café", "\U0001f600 smile", "～ wave"),
-    *('say "hi"', '"', '""', "a,b", "back\\slash", "\\", '\\"', "\\N", "two\nlines", "cr\rlf\r\n", "\n", "\ttab", "# hash"),
-    *("it's", "50% $off", "﻿mark", "nul\x00byte", "\U0001f600" * 100),
+    *("", " ", "NULL", "null", "Ana", "ana", "Ana ", " Ana", "Caf\xe9", "Cafe\N{COMBINING ACUTE ACCENT}"),
+    *("\U0001f600 smile", "\N{FULLWIDTH TILDE} wave", 'say "hi"', '"', '""', "a,b", "back\\slash", "\\", '\\"', "\\N"),
+    *("two\nlines", "cr\rlf\r\n", "\n", "\ttab", "# hash", "it's", "50% $off", "\N{BYTE ORDER MARK}mark"),
+    *("nul\x00byte", "\U0001f600" * 100),
 )
 STATES = ("SP", "SP", "RJ", "RS", "BA", "AM", "DF", "sp", " RJ", "XX", "")
 REGIONS = ("Sudeste", "Sul", "Nordeste", "Norte", "sudeste", "Exterior", "", " ", None)
@@ -182,13 +183,14 @@ def _feeds(rng: random.Random, stored: dict[str, list[build.Record]]) -> dict[st
             if rng.random() < 0.02:
                 row["customer_id"] = rng.choice(customer_ids)
             feed += [{**row, "published_at": sold_at + delay}] * rng.choice((0, *[1] * 20, 2, 3))
-    updates = [
-        build.update(key, _pick(rng, [*range(1, 705, 3)][::-1]), **_order_columns(rng, customer_ids)) for key in range(-3, 200)
-    ]
+    changing = list(range(703, 0, -3))
+    updates = [build.update(key, _pick(rng, changing), **_order_columns(rng, customer_ids)) for key in range(-3, 200)]
     updates += [{**build.update(500, 2), **orders[2]}, *rng.sample(updates, 30)]
     targets = ("customer_id", "order_id", "product_id")
     requests = [
-        build.delete_request(key, **{column: rng.choice((777_777, 701, *range(2, 40))) for column in rng.sample(targets, key % 3)})
+        build.delete_request(
+            key, **{column: rng.choice((777_777, 701, *range(2, 40))) for column in rng.sample(targets, key % 3)}
+        )
         for key in range(60)
     ]
     events = [

@@ -71,7 +71,9 @@ def feed_line(item_id: int, **changes: object) -> Record:
 
 
 def update(update_id: int, order_id: int, **changes: object) -> Record:
-    return {"update_id": update_id, "changed_at": "2025-06-19 08:00", "order_id": order_id, **order(order_id, **changes)}
+    return {
+        "update_id": update_id, "changed_at": "2025-06-19 08:00", "order_id": order_id, **order(order_id, **changes)
+    }
 
 
 def delete_request(request_id: int, **targets: int | None) -> Record:

@@ -17,14 +17,17 @@ from tillwise.functions.rules import all_matches, first_match, lookup
 @pytest.fixture
 def evaluate(spark):
     def on_column_x(expression, dtype: str, values) -> list:
-        return [row[0] for row in spark.createDataFrame([(value,) for value in values], f"x {dtype}").select(expression).collect()]
+        table = spark.createDataFrame([(value,) for value in values], f"x {dtype}")
+        return [result for (result,) in table.select(expression).collect()]
 
     return on_column_x
 
 
 def test_only_exact_state_codes_have_a_region(evaluate):
     assert len({state for states in STATES_BY_REGION.values() for state in states}) == 27
-    assert evaluate(region_of_state("x"), "string", ["SP", "DF", "sp", " RJ", "", None]) == ["Sudeste", "Centro-Oeste", *[None] * 4]
+    assert evaluate(region_of_state("x"), "string", ["SP", "DF", "sp", " RJ", "", None]) == [
+        "Sudeste", "Centro-Oeste", *[None] * 4
+    ]
 
 
 def test_a_week_ends_on_its_sunday(evaluate):
@@ -41,7 +44,9 @@ def test_calendar_months_count_boundaries_not_days(evaluate):
 def test_utc_day_ignores_the_session_time_zone(spark, evaluate, zone):
     moments = map(instant, ["2024-03-01 23:59:59.999999", "2024-03-02 00:00", "1969-12-31 23:59:59.999999"])
     with settings(spark, {"spark.sql.session.timeZone": zone}):
-        assert evaluate(dates.utc_day("x"), "timestamp", moments) == [day("2024-03-01"), day("2024-03-02"), day("1969-12-31")]
+        assert evaluate(dates.utc_day("x"), "timestamp", moments) == [
+            day("2024-03-01"), day("2024-03-02"), day("1969-12-31")
+        ]
 
 
 def test_seasons_include_both_ends_and_the_floor_comes_after_the_weekend(evaluate):
@@ -69,10 +74,18 @@ def test_growth_compounds_from_the_start(evaluate):
 @pytest.mark.parametrize(
     ("dtype", "well_formed", "malformed"),
     [
-        (schema.QUANTITY, {"007": 7, "-1": -1, "999999999": 999999999}, ["", "+1", "1.0", " 1", "1\n", "1e3", "1234567890", "٣"]),
+        (
+            schema.QUANTITY,
+            {"007": 7, "-1": -1, "999999999": 999999999},
+            ["", "+1", "1.0", " 1", "1\n", "1e3", "1234567890", "٣"],
+        ),
         (schema.PRICE, {"-0.00": 0, "1.5": Decimal("1.5")}, ["1.", ".5", "1.505", "12,90", "NaN", "123456789"]),
         (schema.DISCOUNT, {"999.99": Decimal("999.99")}, ["1000"]),
-        (schema.DAY, {"2024-02-29": day("2024-02-29")}, ["2023-02-29", "2024-1-01", "2024-01-01 ", "2024", "0000-01-01"]),
+        (
+            schema.DAY,
+            {"2024-02-29": day("2024-02-29")},
+            ["2023-02-29", "2024-1-01", "2024-01-01 ", "2024", "0000-01-01"],
+        ),
     ],
 )
 def test_parsing_takes_the_whole_text_or_nothing(evaluate, dtype, well_formed, malformed):

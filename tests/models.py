@@ -52,8 +52,8 @@ def kmeans_cost(points: np.ndarray, k: int, seed: int) -> float:
 
 def area_under_curve(scores: np.ndarray, outcomes: np.ndarray) -> float:
     """The chance that a true outcome scores above a false one, with ties counting half."""
-    negatives = np.sort(scores[~outcomes])
-    beaten = np.searchsorted(negatives, scores[outcomes], "left") + np.searchsorted(negatives, scores[outcomes], "right")
+    negatives, positives = np.sort(scores[~outcomes]), scores[outcomes]
+    beaten = np.searchsorted(negatives, positives, "left") + np.searchsorted(negatives, positives, "right")
     return beaten.mean() / 2 / len(negatives)
 
 

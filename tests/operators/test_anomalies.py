@@ -21,23 +21,33 @@ def sales_of(spark, lines):
 
 
 def test_fixed_rules_at_their_boundaries(spark):
-    orders = [order(1, delivery_date="2024-01-21"), order(2, delivery_date="2024-01-22"), order(3, delivery_date="2023-01-01")]
-    lines = build.frame(spark, ORDER_ITEMS, [line(1, quantity=19, unit_price="2.00"), line(2, quantity=20, unit_price="2.01")])
+    orders = [
+        order(1, delivery_date="2024-01-21"), order(2, delivery_date="2024-01-22"), order(3, delivery_date="2023-01-01")
+    ]
+    lines = build.frame(
+        spark, ORDER_ITEMS, [line(1, quantity=19, unit_price="2.00"), line(2, quantity=20, unit_price="2.01")]
+    )
     assert rows(anomalies.late_deliveries(build.frame(spark, ORDERS, orders)), "order_id", "delivery_days") == [(2, 21)]
     assert rows(anomalies.bulk_purchases(lines), "item_id") == [(2,)]
     assert rows(anomalies.price_errors(lines), "item_id") == [(1,)]
 
 
 def test_the_first_measure_strictly_over_its_limit_explains(spark):
-    lines = [line(key, quantity=quantity, unit_price=price) for key, (quantity, price) in enumerate([(6, 500), (5, 101), (5, 100), (4, 100)])]
-    explained = anomalies.explain_anomalies(sales_of(spark, lines), {"quantity": 5.0, "unit_price": 100.0, "revenue": 400.0})
+    lines = [
+        line(key, quantity=quantity, unit_price=price)
+        for key, (quantity, price) in enumerate([(6, 500), (5, 101), (5, 100), (4, 100)])
+    ]
+    explained = anomalies.explain_anomalies(
+        sales_of(spark, lines), {"quantity": 5.0, "unit_price": 100.0, "revenue": 400.0}
+    )
     assert rows(explained, "item_id", "anomaly_type", "observed", "threshold") == [
         (0, "Compra em Excesso", 6, 5),
         (1, "Preço Anormal", 101, 100),
         (2, "Valor Total Alto", 500, 400),
         (3, "Combinação Suspeita", None, None),
     ]
-    assert explained.where("item_id = 1").first().reason == "The unit price of 101.00 is above the usual limit of 100.00"
+    overpriced = explained.where("item_id = 1").first()
+    assert overpriced.reason == "The unit price of 101.00 is above the usual limit of 100.00"
 
 
 def test_thresholds_interpolate(spark):
@@ -81,4 +91,6 @@ def test_a_collected_forest_scores_like_the_distributed_one(spark):
 
 
 def test_expected_depth_of_small_and_usual_samples():
-    assert isolation_trees.expected_depth(np.array([0, 1, 2, 3, 256])) == pytest.approx([0, 0, 1, 1.20739, 10.24477], abs=1e-5)
+    assert isolation_trees.expected_depth(np.array([0, 1, 2, 3, 256])) == pytest.approx(
+        [0, 0, 1, 1.20739, 10.24477], abs=1e-5
+    )

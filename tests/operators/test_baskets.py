@@ -84,7 +84,9 @@ def test_bundles_are_exact_with_any_number_of_wide_baskets(spark, tiny_tiles, wi
 def test_a_basket_with_five_billion_pairs_counts_without_being_paired(spark):
     everything = spark.range(100_000).selectExpr("-1L AS order_id", "id AS product_id", "format_string('%03d', id)")
     sales = sales_of(spark, [[5, 6, 7]] * 9).union(everything)
-    assert rows(baskets.frequent_bundles(sales), "bundle", "orders") == [("5,6", 10), ("5,6,7", 10), ("5,7", 10), ("6,7", 10)]
+    assert rows(baskets.frequent_bundles(sales), "bundle", "orders") == [
+        ("5,6", 10), ("5,6,7", 10), ("5,7", 10), ("6,7", 10)
+    ]
     suggestions = baskets.cross_sell_suggestions(sales).groupBy("product_name").agg(
         F.sort_array(F.collect_list("suggested_name")).alias("names")
     )
@@ -95,7 +97,9 @@ def test_a_basket_with_five_billion_pairs_counts_without_being_paired(spark):
     }
 
 
-@pytest.mark.parametrize(("other_baskets", "expected"), [(10, [(1, 1, 3), (2, 1, 3), (3, 1, 3)]), (9, [(1, 1, 1), (2, 2, 1), (3, 3, 1)])])
+@pytest.mark.parametrize(
+    ("other_baskets", "expected"), [(10, [(1, 1, 3), (2, 1, 3), (3, 1, 3)]), (9, [(1, 1, 1), (2, 2, 1), (3, 3, 1)])]
+)
 def test_groups_chain_through_links_with_a_lift_of_two_or_more(spark, other_baskets, expected):
     sales = sales_of(spark, [[1, 2]] * 5 + [[2, 3]] * 5 + [[4]] * other_baskets)
     assert rows(baskets.product_groups(spark.range(1, 6), sales)) == [*expected, (4, 4, 1), (5, 5, 1)]

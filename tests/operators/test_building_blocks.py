@@ -36,7 +36,9 @@ def test_row_numbers_have_no_gaps_across_partitions(spark):
 
 def test_running_total_carries_across_partitions(spark):
     amounts = [random.Random(key).randrange(-5, 100) for key in range(2000)]
-    summed = with_running_total(spark.createDataFrame(enumerate(amounts), "key int, amount long"), "total", "amount", "key")
+    summed = with_running_total(
+        spark.createDataFrame(enumerate(amounts), "key int, amount long"), "total", "amount", "key"
+    )
     assert rows(summed, "key", "total") == list(enumerate(accumulate(amounts)))
 
 
@@ -92,13 +94,16 @@ def test_match_flag_is_never_null_and_multiplies_nothing(spark):
 
 
 def test_latest_per_key_keeps_a_null_of_the_latest_row(spark):
-    versions = spark.createDataFrame([(1, 1, "old"), (1, 2, None), (1, 2, None), (2, 1, "only")], "k int, v int, x string")
+    versions = spark.createDataFrame(
+        [(1, 1, "old"), (1, 2, None), (1, 2, None), (2, 1, "only")], "k int, v int, x string"
+    )
     assert rows(latest_per_key(versions, ["k"], "v")) == [(1, 2, None), (2, 1, "only")]
 
 
 def test_gaps_are_filled_within_and_around_each_series(spark):
     totals = spark.createDataFrame(
-        [("a", day("2024-01-02"), 5), ("a", day("2024-01-04"), 7), ("b", day("2024-01-01"), 1)], "g string, d date, n long"
+        [("a", day("2024-01-02"), 5), ("a", day("2024-01-04"), 7), ("b", day("2024-01-01"), 1)],
+        "g string, d date, n long",
     )
     assert [n for *_, n in rows(fill_gaps(totals, "d", "n", by=["g"]))] == [5, 0, 7, 1]
     padded = fill_gaps(totals, "d", "n", by=["g"], first=F.lit(day("2024-01-01")), last=F.lit(day("2024-01-05")))
@@ -123,4 +128,5 @@ def test_components_of_chains_hubs_loops_and_random_links(spark):
         *((rng.randrange(5000, 5400), rng.randrange(5000, 5400)) for _ in range(250)),
         *[(7000, 7000), (7001, 7002), (7002, 7001)],
     ]
-    assert rows(connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")) == lowest_reachable(links)
+    components = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
+    assert rows(components) == lowest_reachable(links)

@@ -41,7 +41,8 @@ def test_every_lifecycle_reason_at_its_boundary(spark):
 
 def test_choosing_a_stage_still_counts_namesakes_in_other_stages(spark):
     shop = shop_of(spark, products=[product(1, name="Lamp"), product(2, name="Lamp", lifecycle="Viral")])
-    assert rows(catalog.lifecycle_reasons(shop.products, sales_by_product(shop), "Viral"), "product_id", "units") == [(2, 1)]
+    viral = catalog.lifecycle_reasons(shop.products, sales_by_product(shop), "Viral")
+    assert rows(viral, "product_id", "units") == [(2, 1)]
 
 
 def test_the_leaderboard_and_the_volume_chart_break_ties_in_opposite_ways(spark):
@@ -58,7 +59,9 @@ def test_a_name_that_left_the_catalog_has_an_unknown_lifecycle(spark):
 
 def test_unlisted_stages_count_only_in_the_denominator(spark):
     products = build.frame(spark, PRODUCTS, [product(1), product(2, lifecycle="viral")])
-    assert rows(catalog.lifecycle_distribution(products)) == [("Obsolete", 0, 0.0), ("Stable", 1, 50.0), ("Viral", 0, 0.0)]
+    assert rows(catalog.lifecycle_distribution(products)) == [
+        ("Obsolete", 0, 0.0), ("Stable", 1, 50.0), ("Viral", 0, 0.0)
+    ]
 
 
 def test_the_whole_catalog_is_listed_in_code_point_order(spark):

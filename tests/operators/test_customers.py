@@ -27,15 +27,18 @@ def test_a_month_without_buyers_is_absent_and_null_in_the_matrix(spark):
 
 def test_cohorts_follow_the_filter(spark):
     orders = sold_orders(spark, [(1, "2024-01-31", 1), (1, "2024-02-01", 1)])
-    assert rows(cohorts.purchase_cohorts(orders), "cohort", "period_number") == [(day("2024-01-01"), 0), (day("2024-01-01"), 1)]
+    assert rows(cohorts.purchase_cohorts(orders), "cohort", "period_number") == [
+        (day("2024-01-01"), 0), (day("2024-01-01"), 1)
+    ]
     narrowed = cohorts.purchase_cohorts(filter_sales(orders, start=day("2024-02-01")))
     assert rows(narrowed, "cohort", "period_number") == [(day("2024-02-01"), 0)]
 
 
 def test_segment_boundaries(spark):
     cases = [(30, 2, "Leal"), (30, 1, "Novo"), (31, 2, "Comum"), (90, 1, "Comum"), (91, 1, "Risco/Churn")]
-    buyers = spark.createDataFrame(cases, "recency int, frequency long, expected string").withColumn("monetary", F.lit(10))
-    assert all(row.segment == row.expected for row in rfm.rfm_segments(buyers).collect())
+    buyers = spark.createDataFrame(cases, "recency int, frequency long, expected string")
+    segmented = rfm.rfm_segments(buyers.withColumn("monetary", F.lit(10)))
+    assert rows(segmented, "recency", "frequency", "segment") == sorted(cases)
 
 
 def test_a_buyer_exactly_at_the_percentile_is_no_vip(spark):
@@ -62,7 +65,9 @@ def test_segments_stand_still_in_months_without_any_sale(spark):
 @pytest.mark.parametrize("kinds", [1, 3, 5, 6])
 def test_clusters_are_fewer_only_with_fewer_kinds_of_buyer(spark, kinds):
     spending = [1] * 200 + [10**kind for kind in range(kinds)]
-    clustered = rfm_clusters(rfm.rfm_metrics(sold_orders(spark, [(key, "2024-01-01", x) for key, x in enumerate(spending)])))
+    clustered = rfm_clusters(
+        rfm.rfm_metrics(sold_orders(spark, [(key, "2024-01-01", x) for key, x in enumerate(spending)]))
+    )
     assert rows(clustered.select("cluster_id").distinct()) == [(cluster,) for cluster in range(min(kinds, 5))]
     assert clustered.select("monetary", "cluster_id").distinct().count() == kinds
 
@@ -91,6 +96,10 @@ def test_churn_quality_equals_the_textbook_measures(spark):
     rng = np.random.default_rng(5)
     probability = rng.integers(0, 33, 500) / 32
     churned = rng.random(500) < probability
-    predictions = spark.createDataFrame(zip(probability.tolist(), churned.tolist()), "churn_probability double, churned boolean")
+    predictions = spark.createDataFrame(
+        zip(probability.tolist(), churned.tolist()), "churn_probability double, churned boolean"
+    )
     auc, brier = models.area_under_curve(probability, churned), ((probability - churned) ** 2).mean()
-    assert list(churn.churn_quality(predictions).first()) == pytest.approx([500, churned.mean(), auc, brier, churned.var()])
+    assert list(churn.churn_quality(predictions).first()) == pytest.approx(
+        [500, churned.mean(), auc, brier, churned.var()]
+    )

@@ -38,14 +38,21 @@ def test_without_a_quiet_day_there_is_no_baseline(spark):
 
 
 def test_the_earliest_event_governs_a_day_and_then_the_lowest_id(spark):
-    events = [event(key, kind, start, "2024-03-07") for key, kind, start in [(1, "marketing", "2024-03-06"), (3, "site_down", "2024-03-05"), (2, "viral", "2024-03-05")]]
+    events = [
+        event(key, kind, start, "2024-03-07")
+        for key, kind, start in [
+            (1, "marketing", "2024-03-06"), (3, "site_down", "2024-03-05"), (2, "viral", "2024-03-05")
+        ]
+    ]
     days = demand_of(spark, {"2024-03-04": 2, "2024-03-06": 8}, events)
     compared = demand.demand_vs_baseline(days, base=2.0, rate=0.0)
     assert [row[1:] for row in rows(compared)] == [(2, None, 2.0, 0.0), (0, 2, 4.0, -2.0), (8, 2, 4.0, 2.0)]
 
 
 def test_the_fit_recovers_planted_factors_and_sets_aside_an_outage(spark):
-    counts = {f"2024-03-{number:02d}": 6 if day(f"2024-03-{number:02d}").weekday() >= 5 else 4 for number in range(1, 29)}
+    counts = {
+        f"2024-03-{number:02d}": 6 if day(f"2024-03-{number:02d}").weekday() >= 5 else 4 for number in range(1, 29)
+    }
     counts.update({"2024-03-12": 12, "2024-03-20": 0})
     events = [event(1, "viral", "2024-03-12", "2024-03-13"), event(2, "site_down", "2024-03-20", "2024-03-21")]
     fitted = {term: rest for term, *rest in rows(demand.fit_demand_factors(demand_of(spark, counts, events)))}

@@ -28,14 +28,17 @@ def extrapolate(history, steps: int = 8) -> np.ndarray:
 
 
 def test_weeks_end_on_sunday_and_empty_ones_are_zero(spark):
-    weeks = forecast.weekly_revenue(sold_orders(spark, [(1, "2024-01-07", 10), (1, "2024-01-08", 20), (1, "2024-01-22", 30)]))
+    weeks = forecast.weekly_revenue(
+        sold_orders(spark, [(1, "2024-01-07", 10), (1, "2024-01-08", 20), (1, "2024-01-22", 30)])
+    )
     assert [(sunday.day, *rest) for sunday, *rest in rows(weeks)] == [(7, 0, 10), (14, 1, 20), (21, 2, 0), (28, 3, 30)]
 
 
 def test_a_cubic_history_is_continued_exactly(spark):
     result = rows(forecast.revenue_forecast(weekly_sales(spark, [0, 1, 8, 27, 64])))
     assert [row[:3] for row in result] == [
-        (FIRST_SUNDAY + timedelta(weeks=week), *(("Real", week) if week < 5 else ("Previsto", None))) for week in range(13)
+        (FIRST_SUNDAY + timedelta(weeks=week), *(("Real", week) if week < 5 else ("Previsto", None)))
+        for week in range(13)
     ]
     assert [row[3:] for row in result] == [pytest.approx((week**3, week**3), abs=1e-9) for week in range(13)]
 
@@ -55,7 +58,9 @@ def test_each_series_runs_from_its_own_start_to_the_common_end(spark):
     sales = weekly_sales(spark, [3, None, 9, 4, 1, 20, 50], [None, None, 5, 70], [None, None, None, 8])
     result = rows(forecast.forecast_each(sales, by=["customer_id"]))
     sundays = [FIRST_SUNDAY + timedelta(weeks=week) for week in range(7, 15)]
-    assert [row[:3] for row in result] == [(key, sunday, weeks) for key, weeks in ((0, 7), (1, 5)) for sunday in sundays]
+    assert [row[:3] for row in result] == [
+        (key, sunday, weeks) for key, weeks in ((0, 7), (1, 5)) for sunday in sundays
+    ]
     expected = [*extrapolate([3, 0, 9, 4, 1, 20, 50]), *extrapolate([5, 70, 0, 0, 0])]
     assert [row[3] for row in result] == pytest.approx(expected)
 

@@ -27,9 +27,13 @@ def test_the_coarser_grains_agree_with_the_fact(spark, awkward_dir):
 
 
 def test_the_state_corrects_the_region_where_it_is_known(spark):
-    customers = [customer(1, region="Norte"), customer(2, state="XX", region="Sul"), customer(3, state="sp", region=None)]
+    customers = [
+        customer(1, region="Norte"), customer(2, state="XX", region="Sul"), customer(3, state="sp", region=None)
+    ]
     derived = sales.with_derived_region(build.frame(spark, CUSTOMERS, customers))
-    assert rows(derived, "id", "stored_region", "region") == [(1, "Norte", "Sudeste"), (2, "Sul", "Sul"), (3, None, None)]
+    assert rows(derived, "id", "stored_region", "region") == [
+        (1, "Norte", "Sudeste"), (2, "Sul", "Sul"), (3, None, None)
+    ]
 
 
 @pytest.mark.parametrize(

@@ -60,5 +60,11 @@ def test_impossible_shares_are_refused(spark, shares):
 
 def test_orders_before_signup_use_up_nothing_of_the_cap(spark):
     days = {1: "2024-01-09", 2: "2024-01-12", 4: "2024-01-10", 3: "2024-01-10"}
-    shop = shop_of(spark, [customer(1, created_at="2024-01-10")], orders=[order(key, order_date=text) for key, text in days.items()])
-    assert rows(sampling.cap_purchases(shop.orders, shop.customers, 2), "order_id", "purchase_number") == [(3, 1), (4, 2)]
+    shop = shop_of(
+        spark,
+        [customer(1, created_at="2024-01-10")],
+        orders=[order(key, order_date=text) for key, text in days.items()],
+    )
+    assert rows(sampling.cap_purchases(shop.orders, shop.customers, 2), "order_id", "purchase_number") == [
+        (3, 1), (4, 2)
+    ]

@@ -7,7 +7,9 @@ from tillwise.operators import sketches
 
 def test_any_date_range_is_estimated_from_small_daily_sketches(spark):
     sales = spark.range(400_000).selectExpr(
-        "date_add(DATE '2024-01-01', int(id div 100000)) AS order_date", "id % 70000 AS customer_id", "id div 2 AS order_id"
+        "date_add(DATE '2024-01-01', int(id div 100000)) AS order_date",
+        "id % 70000 AS customer_id",
+        "id div 2 AS order_id",
     )
     daily = sketches.daily_sketches(sales)
     assert all(len(row.customers) + len(row.orders) < 40_000 for row in daily.collect())

@@ -8,7 +8,9 @@ from tillwise.schema import INTAKE_CUSTOMERS, ORDER_ITEMS, PRODUCTS
 
 
 def test_a_valid_delivery_has_no_findings(spark):
-    delivery = delivery_of(spark, [raw_customer(1, name="")], [raw_product(1, lifecycle=None, cost="-1")], [raw_order(1)], [raw_line(1)])
+    delivery = delivery_of(
+        spark, [raw_customer(1, name="")], [raw_product(1, lifecycle=None, cost="-1")], [raw_order(1)], [raw_line(1)]
+    )
     for check in (validation.check_required, validation.check_domains, validation.check_unique):
         assert check(delivery.by_name()).isEmpty()
     assert validation.check_ranges(delivery.order_items).isEmpty()
@@ -27,8 +29,8 @@ def test_a_row_without_values_misses_all_but_the_defaulted_columns(spark):
 def test_only_well_formed_numbers_can_be_out_of_range(spark):
     faults = [{"quantity": "0"}, {"unit_price": "-1"}, {"unit_cost": "-0.01"}, {"discount_applied": "-5"}]
     passing = [{"unit_price": "-0.00"}, {"quantity": "-1.0"}, {"discount_applied": "-1000"}]
-    lines = delivery_of(spark, lines=[raw_line(key, **change) for key, change in enumerate(faults + passing)]).order_items
-    assert rows(validation.check_ranges(lines)) == [
+    delivery = delivery_of(spark, lines=[raw_line(key, **change) for key, change in enumerate(faults + passing)])
+    assert rows(validation.check_ranges(delivery.order_items)) == [
         (0, "quantity_gt_0", "0"),
         (1, "unit_price_gte_0", "-1"),
         (2, "unit_cost_gte_0", "-0.01"),
@@ -42,7 +44,13 @@ def test_length_is_counted_in_code_points(spark):
 
 
 def test_an_invalid_row_still_takes_its_keys_and_nulls_never_clash(spark):
-    raw = [raw_customer(1, id=7, segment="gold"), raw_customer(2, id=7), raw_customer(3, id=None), raw_customer(4, id=None), raw_customer(5)]
+    raw = [
+        raw_customer(1, id=7, segment="gold"),
+        raw_customer(2, id=7),
+        raw_customer(3, id=None),
+        raw_customer(4, id=None),
+        raw_customer(5),
+    ]
     checked = validation.with_problems(delivery_of(spark, raw).customers, INTAKE_CUSTOMERS)
     assert rows(checked, "row_id", "problems") == [
         (1, "segment: choice"),
@@ -55,7 +63,9 @@ def test_an_invalid_row_still_takes_its_keys_and_nulls_never_clash(spark):
 
 def test_a_parent_may_be_stored_or_delivered_even_if_invalid(spark):
     orders = [raw_order(key, customer_id=parent) for key, parent in enumerate([1, 2, 3, None])]
-    delivery = delivery_of(spark, [raw_customer(2, name=None)], orders=orders, lines=[raw_line(9, order_ref="REF-1", product_id=5)])
+    delivery = delivery_of(
+        spark, [raw_customer(2, name=None)], orders=orders, lines=[raw_line(9, order_ref="REF-1", product_id=5)]
+    )
     assert rows(validation.check_foreign_keys(delivery, *shop_of(spark)[:2]), "row_id", "column_name") == [
         (2, "customer_id"),
         (9, "order_ref"),

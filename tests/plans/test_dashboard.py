@@ -1,25 +1,46 @@
+import pytest
+
 from tests import builders as build
 from tests.builders import day
 from tests.support import assert_same_rows, rows, run_sql
 from tillwise import schema
 from tillwise.plans.dashboard import DATASETS, refresh_dashboard
+from tillwise.plans.loading import bootstrap_if_empty
+from tillwise.plans.publishing import publish_sales_fact
 from tillwise.plans.risk import ANOMALY_REPORT
 from tillwise.queries.statements import statement
+from tillwise.sources.files import read_shop
+from tillwise.sources.warehouse import Warehouse
 
 TODAY = day("2025-06-18")
 UNFILTERED = ("lifecycle_distribution", "lifecycle_reasons", "top_products", "live_panel")
 
 
-def test_every_dataset_equals_its_own_report_under_the_filter(spark, warehouse, awkward_dir):
-    totals = refresh_dashboard(spark, awkward_dir, warehouse.root, TODAY, day("2024-01-01"), day("2025-05-31"), ["Sul", "Sudeste"])
+@pytest.fixture(params=["files", "published fact"])
+def source(request, spark, awkward_dir, tmp_path) -> str:
+    if request.param == "files":
+        return awkward_dir
+    stored = Warehouse(spark, tmp_path / "stored")
+    bootstrap_if_empty(stored, read_shop(spark, awkward_dir))
+    publish_sales_fact(stored)
+    return stored.root
+
+
+def test_every_dataset_equals_its_own_report_under_the_filter(spark, warehouse, source, awkward_dir):
+    totals = refresh_dashboard(
+        spark, source, warehouse.root, TODAY, day("2024-01-01"), day("2025-05-31"), ["Sul", "Sudeste"]
+    )
     kept = f"""FROM ({statement("sales")})
-               WHERE order_date BETWEEN '2024-01-01' AND '2025-05-31' AND coalesce(region IN ('Sul', 'Sudeste'), true)"""
+               WHERE order_date BETWEEN '2024-01-01' AND '2025-05-31'
+                 AND coalesce(region IN ('Sul', 'Sudeste'), true)"""
     expected_totals = []
     for name, dataset in DATASETS.items():
         sql = statement(name) if name in UNFILTERED else statement(name, sales=kept)
         assert_same_rows(warehouse.read(name), run_sql(sql, awkward_dir))
         total = f"coalesce(sum({dataset.control_column}), 0)::DOUBLE"
-        expected_totals.append(f"SELECT '{name}' AS dataset, count(*) AS row_count, {total} AS control_total FROM ({sql})")
+        expected_totals.append(
+            f"SELECT '{name}' AS dataset, count(*) AS row_count, {total} AS control_total FROM ({sql})"
+        )
     assert len(expected_totals) == 13
     assert_same_rows(totals, run_sql(" UNION ALL ".join(expected_totals), awkward_dir))
     reported = {item for (item,) in rows(warehouse.read(ANOMALY_REPORT), "item_id")}

@@ -16,7 +16,9 @@ TODAY = day("2024-01-01")
 
 # A made-up delivery in which one row of each table is faulty on purpose.
 DELIVERY = {
-    schema.INTAKE_CUSTOMERS: [raw_customer(1, id=50, email="new@example.com"), raw_customer(2, id=51, created_at="2025-02-30")],
+    schema.INTAKE_CUSTOMERS: [
+        raw_customer(1, id=50, email="new@example.com"), raw_customer(2, id=51, created_at="2025-02-30")
+    ],
     schema.INTAKE_PRODUCTS: [raw_product(1, id=60, lifecycle=None, cost="1.5"), raw_product(2, id=60)],
     schema.INTAKE_ORDERS: [raw_order(9, customer_id=50), raw_order(5, customer_id=51), raw_order(3, customer_id=50)],
     schema.INTAKE_ORDER_ITEMS: [
@@ -34,7 +36,9 @@ def source(tmp_path) -> str:
 
 @pytest.fixture
 def stocked(spark, warehouse):
-    loading.bootstrap_if_empty(warehouse, build.shop_of(spark, orders=[build.order(700)], lines=[build.line(80, order_id=700)]))
+    loading.bootstrap_if_empty(
+        warehouse, build.shop_of(spark, orders=[build.order(700)], lines=[build.line(80, order_id=700)])
+    )
     return warehouse
 
 
@@ -113,7 +117,9 @@ def test_a_delivery_is_appended_once_despite_stops_and_reruns(spark, source, sto
 
 def test_known_ids_and_taken_emails_are_turned_away_but_stored_parents_count(spark, stocked):
     customers = [raw_customer(1, email="other@example.com"), raw_customer(2, email="user1@example.com")]
-    delivery = build.delivery_of(spark, customers, [raw_product(1)], [raw_order(1), raw_order(2, customer_id=2)], [raw_line(1)])
+    delivery = build.delivery_of(
+        spark, customers, [raw_product(1)], [raw_order(1), raw_order(2, customer_id=2)], [raw_line(1)]
+    )
     assert [row[2:] for row in rows(loading.append_delivery(stocked, delivery))] == [
         ("known", None, None),
         ("email_taken", None, None),
@@ -127,7 +133,9 @@ def test_known_ids_and_taken_emails_are_turned_away_but_stored_parents_count(spa
 def test_different_deliveries_follow_each_other_into_a_new_warehouse(spark, warehouse):
     for quantity in ("1", "2"):
         lines = [raw_line(1, quantity=quantity)]
-        loading.append_delivery(warehouse, build.delivery_of(spark, [raw_customer(1)], [raw_product(1)], [raw_order(1)], lines))
+        loading.append_delivery(
+            warehouse, build.delivery_of(spark, [raw_customer(1)], [raw_product(1)], [raw_order(1)], lines)
+        )
     assert rows(warehouse.read(schema.ORDER_ITEMS), "id", "order_id", "quantity") == [(1, 1, 1), (2, 2, 2)]
 
 

@@ -29,7 +29,9 @@ def test_the_highest_update_wins_and_older_ones_cannot_undo_it(spark, warehouse)
 
 def test_a_merge_refreshes_the_touched_months_of_the_mart_in_the_same_step(spark, warehouse):
     orders = [order(month, order_date=f"2024-0{month}-15") for month in (1, 2, 3)]
-    loading.bootstrap_if_empty(warehouse, build.shop_of(spark, orders=orders, lines=[line(key, order_id=key) for key in (1, 2, 3)]))
+    loading.bootstrap_if_empty(
+        warehouse, build.shop_of(spark, orders=orders, lines=[line(key, order_id=key) for key in (1, 2, 3)])
+    )
     publishing.publish_mart(warehouse, warehouse.snapshot().shop())
     before, (january, february, _) = contents(warehouse), warehouse.snapshot().folders(publishing.MART)
     with pytest.raises(Stopped), stopping_after(publishing.MART):
@@ -50,9 +52,13 @@ def test_deliveries_can_be_appended_to_merged_orders(spark, warehouse):
 
 
 def test_an_upsert_keeps_lifecycles_quarantines_and_can_be_repeated(spark, warehouse):
-    loading.bootstrap_if_empty(warehouse, build.shop_of(spark, products=[product(key, lifecycle="Viral") for key in (1, 2, 3)]))
+    loading.bootstrap_if_empty(
+        warehouse, build.shop_of(spark, products=[product(key, lifecycle="Viral") for key in (1, 2, 3)])
+    )
     changes = [(1, "100.0"), (2, "90"), (3, "12,90"), (4, "100")]
-    raw = build.frame(spark, schema.INTAKE_PRODUCTS, [raw_product(key, cost=cost, lifecycle=None) for key, cost in changes])
+    raw = build.frame(
+        spark, schema.INTAKE_PRODUCTS, [raw_product(key, cost=cost, lifecycle=None) for key, cost in changes]
+    )
     catalog = maintenance.upsert_catalog(warehouse, raw)
     assert rows(catalog, "id", "cost", "lifecycle", "action") == [
         (1, 100, "Viral", "unchanged"),

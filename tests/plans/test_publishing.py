@@ -2,12 +2,17 @@ import csv
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from tests import builders as build
 from tests.builders import day, instant, line, order, product
 from tests.support import physical_plan, rows, settings
 from tillwise.operators import metrics
 from tillwise.operators.sales import filter_sales, sales_by_order, sales_fact
 from tillwise.plans import publishing, risk
+from tillwise.plans.loading import bootstrap_if_empty
+from tillwise.queries.sales import financial_kpis
+from tillwise.schema import ORDER_ITEMS
 from tillwise.sources.files import read_shop
 
 TODAY, TONIGHT, EXPIRY = day("2024-01-02"), instant("2024-01-02 23:00"), instant("2024-01-03 23:00")
@@ -24,7 +29,9 @@ def two_day_shop(spark):
 
 
 def table_of(published) -> dict:
-    return {(metric, key): (value, expiry) for metric, key, value, expiry in zip(*published.toArrow().to_pydict().values())}
+    return {
+        (metric, key): (value, expiry) for metric, key, value, expiry in zip(*published.toArrow().to_pydict().values())
+    }
 
 
 def test_metrics_expire_after_a_day_and_publishing_again_changes_nothing(spark, warehouse):
@@ -44,7 +51,9 @@ def test_metrics_expire_after_a_day_and_publishing_again_changes_nothing(spark,
 def test_republishing_replaces_the_leaderboard_and_lets_other_keys_run_out(spark, warehouse):
     sales = sales_fact(two_day_shop(spark))
     first = table_of(publishing.publish_metrics(warehouse, sales, TODAY, TONIGHT))
-    second = table_of(publishing.publish_metrics(warehouse, sales.limit(0), day("2024-01-03"), instant("2024-01-03 11:00")))
+    second = table_of(
+        publishing.publish_metrics(warehouse, sales.limit(0), day("2024-01-03"), instant("2024-01-03 11:00"))
+    )
     left_to_expire = {key: entry for key, entry in first.items() if key[0] != "top_produtos"}
     assert second == {**left_to_expire, ("clientes_ativos", "2024-01-03"): (0, instant("2024-01-04 11:00"))}
 
@@ -55,7 +64,9 @@ def test_readers_see_metrics_until_the_moment_they_expire(spark, warehouse):
         (TODAY, Decimal("2500.75"), 1, 1, 2500.75, "A very long product name indeed", "A very long product ...")
     ]
     assert rows(metrics.live_panel(published, TODAY, EXPIRY)) == [(TODAY, 0, 0, 0, None, None, None)]
-    assert rows(metrics.published_region_revenue(published, TONIGHT, ["Norte", "Sul"])) == [("Norte", Decimal("3501.25")), ("Sul", 0)]
+    assert rows(metrics.published_region_revenue(published, TONIGHT, ["Norte", "Sul"])) == [
+        ("Norte", Decimal("3501.25")), ("Sul", 0)
+    ]
     assert rows(metrics.published_region_revenue(published, EXPIRY, ["Norte"])) == [("Norte", 0)]
     assert metrics.published_product_units(published, EXPIRY).isEmpty()
 
@@ -69,8 +80,35 @@ def test_the_fact_replaces_its_predecessor_and_is_pruned_by_month(spark, warehou
     assert ">= 2024-01-01" in physical_plan(january).partition("PartitionFilters:")[2].splitlines()[0]
 
 
+def test_reports_use_the_fact_only_while_it_matches_the_stored_tables(spark, warehouse):
+    def reported() -> tuple[Decimal, bool]:
+        kpis = financial_kpis(spark, warehouse.root)
+        return kpis.first().revenue, "Join" in physical_plan(kpis)
+
+    bootstrap_if_empty(warehouse, build.shop_of(spark))
+    assert reported() == (200, True)
+    publishing.publish_sales_fact(warehouse)
+    assert reported() == (200, False)
+    with warehouse.transaction() as change:
+        change.append(ORDER_ITEMS, build.frame(spark, ORDER_ITEMS, [line(2)]))
+    assert reported() == (400, True)
+    publishing.publish_sales_fact(warehouse, two_day_shop(spark))
+    assert reported() == (400, True)
+
+
+def test_an_unreadable_metrics_table_is_an_error_and_not_zeros(spark, warehouse):
+    publishing.publish_metrics(warehouse, sales_fact(two_day_shop(spark)), TODAY, TONIGHT)
+    for file in Path(*warehouse.snapshot().folders(publishing.METRICS)).glob("*.parquet"):
+        file.write_bytes(b"damaged on purpose for this test")
+    requests = metrics.daily_requests(spark, TODAY, TODAY, [TONIGHT])
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}), pytest.raises(Exception, match="FAILED_READ"):
+        metrics.lookup_metrics(warehouse.read(publishing.METRICS), requests).collect()
+
+
 def test_the_audit_writes_every_offending_row(spark, warehouse):
-    shop = build.shop_of(spark, orders=[order(1), order(2, customer_id=9, status="completed")], lines=[line(5, product_id=9)])
+    shop = build.shop_of(
+        spark, orders=[order(1), order(2, customer_id=9, status="completed")], lines=[line(5, product_id=9)]
+    )
     assert publishing.publish_audit(warehouse, shop).count() == 9
     assert rows(warehouse.read(publishing.VIOLATIONS)) == [
         ("shop_order_items", 5, "missing_product"),
@@ -92,7 +130,9 @@ def test_the_anomaly_report_is_ordered_csv_that_other_tools_can_read(spark, ware
 
 
 def test_churn_predictions_come_with_their_rating(spark, warehouse, small_dir):
-    predictions = risk.publish_churn_predictions(warehouse, sales_by_order(read_shop(spark, small_dir)), day("2025-03-20"))
+    predictions = risk.publish_churn_predictions(
+        warehouse, sales_by_order(read_shop(spark, small_dir)), day("2025-03-20")
+    )
     (quality,) = warehouse.read(risk.CHURN_QUALITY).collect()
     assert quality.customers == predictions.count()
     assert quality.auc > 0.7 and quality.brier < quality.baseline_brier

@@ -1,3 +1,5 @@
+import json
+
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,7 +11,7 @@ from tillwise.schema import INTAKE_PRODUCTS, ORDERS, PRODUCTS, SCHEMAS
 from tillwise.sources.files import TableError, export_table, read_shop, read_table, register_views, table_path
 
 HEADER = "id,customer_id,order_date,delivery_date,status,channel\n"
-JSON_ORDER = '"id": 1, "customer_id": 1, "order_date": "2024-01-01", "delivery_date": "2024-01-02", "status": "Completed"'
+JSON_ORDER = json.dumps(build.order(1))
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -36,8 +38,9 @@ def test_csv_from_other_tools_may_end_lines_with_carriage_returns(spark, tmp_pat
         ("csv", HEADER + "1,1,2024-01-01,2024-01-02,Completed,App,extra\n"),
         ("csv", HEADER + "1,1,2024-01-01,2024-01-02,,App\n"),
         ("csv", HEADER.replace("id,customer_id", "customer_id,id") + "1,2,2024-01-01,2024-01-02,Completed,App\n"),
-        ("json", "{" + JSON_ORDER + "}\n"),
-        ("json", "{" + JSON_ORDER + ', "channel": "App"\n'),
+        ("json", JSON_ORDER.replace("channel", "chanel")),
+        ("json", JSON_ORDER.replace("2024-01-02", "2024-02-30")),
+        ("json", JSON_ORDER[:-1]),
     ],
 )
 def test_a_malformed_record_fails_the_load(spark, tmp_path, file_format, content):

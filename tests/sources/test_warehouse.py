@@ -74,7 +74,9 @@ def test_replacing_partitions_leaves_the_others_and_drops_emptied_ones(spark, tm
     warehouse = Warehouse(spark, tmp_path / "with space" / "key=value")
     january, february, march = day("2024-01-01"), day("2024-02-01"), day("2024-03-01")
     with warehouse.transaction() as change:
-        change.replace("a", spark.createDataFrame([(january, 1), (february, 2), (march, 3)], "month date, n int"), "month")
+        change.replace(
+            "a", spark.createDataFrame([(january, 1), (february, 2), (march, 3)], "month date, n int"), "month"
+        )
     before = warehouse.snapshot().folders("a")
     with warehouse.transaction() as change:
         change.replace_partitions("a", spark.createDataFrame([(february, 20)], "month date, n int"), [february, march])

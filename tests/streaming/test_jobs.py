@@ -24,10 +24,16 @@ JOBS = {
     "stream_daily_revenue": lambda warehouse, feed, shop: counters.daily_revenue_job(warehouse, feed),
     "stream_daily_distinct": lambda warehouse, feed, shop: counters.daily_distinct_job(warehouse, feed),
     "stream_customer_rfm": lambda warehouse, feed, shop: counters.customer_rfm_job(warehouse, feed),
-    "stream_product_leaderboard": lambda warehouse, feed, shop: counters.leaderboard_job(warehouse, feed, shop.products),
+    "stream_product_leaderboard": lambda warehouse,
+    feed,
+    shop: counters.leaderboard_job(warehouse, feed, shop.products),
     "stream_region_revenue": lambda warehouse, feed, shop: counters.region_revenue_job(warehouse, feed, shop.customers),
-    "streamed_metric_values": lambda warehouse, feed, shop: counters.metrics_job(warehouse, feed, shop.products, shop.customers),
-    "stream_ingest_lines": lambda warehouse, feed, shop: ingest.ingest_job(warehouse, feed, shop.products, shop.customers),
+    "streamed_metric_values": lambda warehouse,
+    feed,
+    shop: counters.metrics_job(warehouse, feed, shop.products, shop.customers),
+    "stream_ingest_lines": lambda warehouse,
+    feed,
+    shop: ingest.ingest_job(warehouse, feed, shop.products, shop.customers),
     "stream_late_lines": lambda warehouse, feed, shop: ingest.late_lines_job(warehouse, feed),
     "stream_product_pairs": lambda warehouse, feed, shop: pairs.product_pairs_job(warehouse, feed, shop.products),
     "stream_revised_revenue": revisions.revised_revenue_job,
@@ -75,7 +81,9 @@ def stop_between_publishing_and_checkpointing(job: StreamJob, monkeypatch) -> No
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_shuffled_cut_stopped_and_replayed_stream_ends_like_the_batch(spark, warehouse, awkward_dir, tmp_path, monkeypatch, name):
+def test_a_shuffled_cut_stopped_and_replayed_stream_ends_like_the_batch(
+    spark, warehouse, awkward_dir, tmp_path, monkeypatch, name
+):
     inbox = Inbox(spark, tmp_path / "inbox", ORDER_UPDATES if name == "stream_revised_revenue" else LINE_FEED)
     records = pq.read_table(f"{awkward_dir}/{inbox.table}.parquet").to_pylist()
     random.Random(name).shuffle(records)
@@ -142,7 +150,9 @@ def test_the_metrics_stream_overwrites_and_renews_only_the_keys_it_changes(spark
 
 def test_revised_revenue_follows_an_order_through_its_life(spark, warehouse, tmp_path):
     inbox, shop = Inbox(spark, tmp_path / "inbox", ORDER_UPDATES), build.shop_of(spark)
-    assert rows(revisions.revised_revenue_job(warehouse, inbox.stream(), shop).catch_up()) == [(day("2024-01-01"), 200, 1)]
+    assert rows(revisions.revised_revenue_job(warehouse, inbox.stream(), shop).catch_up()) == [
+        (day("2024-01-01"), 200, 1)
+    ]
     moved = [(day("2024-02-01"), 200, 1)]
     for change, expected in [
         (update(5, 1, order_date="2024-02-01"), moved),

@@ -45,7 +45,9 @@ def test_stream(run, warehouse, single_row_dir, job):
 
 
 def test_dashboard(run, single_row_dir, tmp_path):
-    assert "financial_kpis" in run("dashboard", single_row_dir, tmp_path, "--start", "2024-01-01", "--regions", "Sudeste")
+    assert "financial_kpis" in run(
+        "dashboard", single_row_dir, tmp_path, "--start", "2024-01-01", "--regions", "Sudeste"
+    )
 
 
 def test_a_report_can_be_exported(run, single_row_dir, tmp_path):
