@@ -4,7 +4,7 @@ import pytest
 
 from tests import builders as build
 from tests.builders import customer, day, line, order, shop_of
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, settings
 from tillwise.operators import finance, geography, mart, sales
 from tillwise.operators.labels import display_labels
 from tillwise.schema import CUSTOMERS
@@ -20,10 +20,14 @@ def test_a_sale_needs_its_product_order_customer_and_the_exact_status(spark):
     assert rows(sales.completed_lines(shop.order_items, shop.orders), "id") == [(1,), (4,), (6,), (7,)]
 
 
-def test_the_coarser_grains_agree_with_the_fact(spark, awkward_dir):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_leaner_forms_agree_with_the_fact(spark, awkward_dir, broadcast_limit):
     shop = read_shop(spark, awkward_dir)
-    assert_same_rows(sales.sales_by_order(shop), sales.order_totals(sales.sales_fact(shop)))
-    assert_same_rows(sales.sales_by_product(shop), sales.product_totals(sales.sales_fact(shop)))
+    fact = sales.sales_fact(shop)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_same_rows(sales.sales_by_line(shop), fact.drop("product_name", "category", "brand", "lifecycle"))
+        assert_same_rows(sales.sales_by_order(shop), sales.order_totals(fact))
+        assert_same_rows(sales.sales_by_product(shop), sales.product_totals(fact))
 
 
 def test_the_state_corrects_the_region_where_it_is_known(spark):

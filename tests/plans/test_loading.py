@@ -9,7 +9,7 @@ from tests.builders import day, raw_customer, raw_line, raw_order, raw_product
 from tests.support import Stopped, contents, rows, stopping_after
 from tillwise import schema
 from tillwise.plans import loading
-from tillwise.plans.publishing import METRICS
+from tillwise.plans.publishing import MART, METRICS, publish_mart
 from tillwise.sources.files import read_delivery
 
 TODAY = day("2024-01-01")
@@ -73,6 +73,14 @@ def test_a_full_refresh_converts_numbers_links_and_publishes(spark, source, stoc
     assert dict(rows(stocked.read(METRICS), "metric", "metric_value"))["faturamento"] == Decimal("400.10")
 
 
+def test_no_table_from_before_a_full_refresh_stays_in_use(spark, source, stocked):
+    publish_mart(stocked, stocked.snapshot().shop())
+    earlier_writes = sorted(map(str, Path(stocked.root).glob("*/write=*")))
+    loading.full_refresh(spark, source, stocked.root, TODAY)
+    assert MART not in stocked.snapshot()
+    assert sorted(stocked.unused_folders()) == earlier_writes
+
+
 def test_rejected_rows_are_quarantined_whole_with_their_reason(spark, source, warehouse):
     loading.full_refresh(spark, source, warehouse.root, TODAY)
     quarantine = rows(warehouse.read(loading.QUARANTINE), "table_name", "row_id", "outcome", "reason", "record")

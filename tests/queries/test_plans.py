@@ -39,10 +39,18 @@ def test_status_and_dates_reach_the_scan_and_unused_columns_stay_on_disk(spark,
     read = scans(sales.filtered_sales(spark, small_dir))
     for pushed in ("EqualTo(status,Completed)", "GreaterThanOrEqual(order_date,2024-01-01)", "LessThanOrEqual("):
         assert pushed in read["shop_orders"][0]
-    assert read["shop_products"][1] == ["id"]
+    assert read["shop_order_items"][1] == ["id", "order_id", "product_id", "quantity", "unit_price", "unit_cost"]
     assert read["shop_customers"][1] == ["id", "state", "region"]
 
 
+@pytest.mark.parametrize(("broadcast_limit", "catalog_columns"), [("10m", ["id"]), ("1500", None)])
+def test_lines_are_not_shuffled_just_to_find_their_product(spark, sample_dir, broadcast_limit, catalog_columns):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        report = sales.monthly_trend(spark, sample_dir)
+        assert "hashpartitioning(product_id" not in physical_plan(report)
+        assert scans(report).get("shop_products", (None, None))[1] == catalog_columns
+
+
 def test_fixed_rules_reach_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(quantity,20)" in scans(anomalies.bulk_purchases(spark, small_dir))["shop_order_items"][0]
     assert "LessThanOrEqual(unit_price,2.00)" in scans(anomalies.price_errors(spark, small_dir))["shop_order_items"][0]

@@ -113,6 +113,16 @@ def test_a_batch_that_stops_between_its_two_tables_leaves_no_trace(warehouse, in
     assert rows(warehouse.read(ingest.LATE_LINES), "item_id") == [(1,)]
 
 
+def test_a_stream_whose_tables_were_replaced_refuses_to_resume(warehouse, inbox):
+    inbox.deliver([feed_line(1)])
+    counters.daily_revenue_job(warehouse, inbox.stream()).catch_up()
+    with warehouse.transaction() as change:
+        change.clear()
+    inbox.deliver([feed_line(2)])
+    with pytest.raises(StreamingQueryException, match="start the stream in a new warehouse"):
+        counters.daily_revenue_job(warehouse, inbox.stream()).catch_up()
+
+
 def test_a_running_stream_shows_the_open_day_after_every_batch(warehouse, inbox):
     running = counters.daily_revenue_job(warehouse, inbox.stream()).start(every="100 milliseconds")
     try:

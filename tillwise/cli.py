@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.sales import sales_by_order, sales_fact
+from tillwise.operators.sales import sales_by_line, sales_by_order, sales_fact
 from tillwise.plans import dashboard, loading, maintenance, publishing, risk
 from tillwise.queries.index import all_queries
 from tillwise.schema import DEFAULTS, DELETE_REQUESTS, INTAKE_PRODUCTS, LINE_FEED, ORDER_UPDATES, Shop
@@ -33,8 +33,8 @@ _PUBLICATIONS = {
     "mart": lambda warehouse, shop, today: publishing.publish_mart(warehouse, shop),
     "metrics": lambda warehouse, shop, today: publishing.publish_metrics(warehouse, sales_fact(shop), today),
     "audit": lambda warehouse, shop, today: publishing.publish_audit(warehouse, shop),
-    "sketches": lambda warehouse, shop, today: publishing.publish_daily_sketches(warehouse, sales_fact(shop)),
-    "anomalies": lambda warehouse, shop, today: risk.export_anomaly_report(warehouse, sales_fact(shop))[0],
+    "sketches": lambda warehouse, shop, today: publishing.publish_daily_sketches(warehouse, sales_by_line(shop)),
+    "anomalies": lambda warehouse, shop, today: risk.export_anomaly_report(warehouse, sales_by_line(shop))[0],
     "churn": lambda warehouse, shop, today: risk.publish_churn_predictions(warehouse, sales_by_order(shop), today),
 }
 
@@ -57,7 +57,7 @@ _STREAMS = {
     "metrics": _Stream(counters.metrics_job, lambda shop: [shop.products, shop.customers]),
     "ingest": _Stream(ingest.ingest_job, lambda shop: [shop.products, shop.customers]),
     "late-lines": _Stream(ingest.late_lines_job),
-    "anomalies": _Stream(scoring.scoring_job, lambda shop: [sales_fact(shop)]),
+    "anomalies": _Stream(scoring.scoring_job, lambda shop: [sales_by_line(shop)]),
     "product-pairs": _Stream(pairs.product_pairs_job, lambda shop: [shop.products], remembers_lines=False),
     "revised-revenue": _Stream(revisions.revised_revenue_job, lambda shop: [shop], ORDER_UPDATES, False),
 }

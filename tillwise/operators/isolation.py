@@ -42,7 +42,7 @@ class IsolationForest:
             F.sum("weight").alias("_rows"), F.ceil(F.count("*") / _POINTS_PER_SHARD).alias("_shards")
         )
         sizes = materialize(sizes.where(F.col("_rows") >= max(self.min_rows, 2)))
-        forests = self._grow(points.join(sizes, "model"))
+        forests = materialize(self._grow(points.join(sizes, "model")))
         scored = materialize(self._score(points, forests, sizes))
         limits = exact_quantile(scored, "score", round(1 - self.contamination, 12), by=["model"], weight="weight")
         return FittedForests(forests, scored, materialize(limits.select("model", F.col("quantile").alias("threshold"))))

@@ -1,0 +1,26 @@
+"""Checking that rows have a parent, without shuffling them when the parents are too many to broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillwise.sources.scratch import materialize
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
+def without_orphans(rows: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
+    """The rows whose ``column``, which is never null, occurs in a one-column table.
+
+    If the parents are many, the missing ones are usually few. Those are then found first, from ``column`` alone, and
+    written down, so that Spark can broadcast them if they are small and fall back on a shuffle if not.
+    """
+    parents = parent_ids.toDF(column)
+    if fits_broadcast(parents):
+        return rows.join(parents, column, "left_semi")
+    missing = materialize(rows.select(column).distinct().join(parents, column, "left_anti"))
+    return rows if missing.isEmpty() else rows.join(missing, column, "left_anti")

@@ -1,8 +1,9 @@
 """Sales: the order lines whose product, order and customer exist, and whose order is completed.
 
-They come at three grains, so that a report shuffles no more than it needs. ``sales_fact`` has a row per line.
-``sales_by_order`` and ``sales_by_product`` add the lines up before the joins that only describe them. When a fact
-table is already at hand, ``order_totals`` and ``product_totals`` give the same two grains from it.
+They come in four forms, so that a report shuffles no more than it needs. ``sales_fact`` has a row per line with all
+that describes it. ``sales_by_line`` leaves out what only the catalog knows, which spares the lines a shuffle by
+product. ``sales_by_order`` and ``sales_by_product`` add the lines up before the joins that only describe them. When a
+fact table is already at hand, ``order_totals`` and ``product_totals`` give those last two from it.
 """
 
 from __future__ import annotations
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import line_profit, line_revenue, money, sums
 from tillwise.functions.regions import STATES_BY_REGION, region_of_state
+from tillwise.operators.joins import without_orphans
 from tillwise.schema import Shop
 
 COMPLETED = "Completed"
 
+_CATALOG_COLUMNS = ("product_name", "category", "brand", "lifecycle")
 FACT_COLUMNS = (
     *("item_id", "order_id", "product_id", "customer_id", "order_date", "delivery_date", "channel"),
-    *("product_name", "category", "brand", "lifecycle"),
+    *_CATALOG_COLUMNS,
     *("customer_name", "segment", "city", "state", "stored_region", "region"),
     *("quantity", "unit_price", "unit_cost", "discount_applied", "revenue", "profit"),
 )
@@ -56,6 +59,10 @@ def _products(shop: Shop) -> DataFrame:
     return shop.products.selectExpr("id AS product_id", "name AS product_name", "category", "brand", "lifecycle")
 
 
+def _lines_of_known_products(shop: Shop) -> DataFrame:
+    return without_orphans(shop.order_items, "product_id", shop.products.select("id"))
+
+
 def _orders_with_customers(shop: Shop, statuses: Collection[str] | None = (COMPLETED,)) -> DataFrame:
     """Orders meet their customers before they meet their lines, which spares the lines a shuffle by customer."""
     orders = shop.orders if statuses is None else shop.orders.where(F.col("status").isin(*statuses))
@@ -78,10 +85,16 @@ def sales_fact(shop: Shop, statuses: Collection[str] | None = (COMPLETED,)) -> D
     return with_line_measures(lines.join(_orders_with_customers(shop, statuses), "order_id")).select(*FACT_COLUMNS)
 
 
+def sales_by_line(shop: Shop) -> DataFrame:
+    """The rows of ``sales_fact`` without the product's name, category, brand and lifecycle."""
+    lines = _lines_of_known_products(shop).withColumnRenamed("id", "item_id")
+    columns = [column for column in FACT_COLUMNS if column not in _CATALOG_COLUMNS]
+    return with_line_measures(lines.join(_orders_with_customers(shop), "order_id")).select(columns)
+
+
 def order_values(shop: Shop) -> DataFrame:
     """Per ``order_id``, the totals of the lines whose product exists, whatever became of the order itself."""
-    lines = shop.order_items.join(_products(shop), "product_id", "left_semi")
-    return with_line_measures(lines).groupBy("order_id").agg(*_line_totals())
+    return with_line_measures(_lines_of_known_products(shop)).groupBy("order_id").agg(*_line_totals())
 
 
 def sales_by_order(shop: Shop) -> DataFrame:

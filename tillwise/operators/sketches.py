@@ -70,14 +70,14 @@ def notable_products(sales: DataFrame, share: float = 0.001, error: float = 0.00
             summary = pa.record_batch([merged["product_name"].combine_chunks(), units], batch.schema).filter(units > 0)
         if summary is not None:
             yield summary
-            # What the counters gave up goes under no name, so that the rows still add up to the exact total.
-            yield pa.record_batch([[None], [seen - int(summary["units"].to_numpy().sum())]], summary.schema)
+            # The exact total travels under no name.
+            yield pa.record_batch([[None], [seen]], summary.schema)
 
     sold = sales.where(F.col("quantity") > 0).select("product_name", F.col("quantity").cast("long").alias("units"))
     summaries = sold.mapInArrow(summarise, "product_name string, units long")
     estimates = materialize(summaries.groupBy("product_name").agg(*sums("units")))
     return (
         estimates.select("product_name", F.col("units").alias("estimated_units"))
-        .withColumn("total_units", overall(estimates, F.sum("units")))
+        .withColumn("total_units", overall(estimates.where(F.isnull("product_name")), F.sum("units")))
         .where(F.col("product_name").isNotNull() & (F.col("estimated_units") >= (share - error) * F.col("total_units")))
     )

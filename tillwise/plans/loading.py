@@ -68,12 +68,13 @@ def full_refresh(
 ) -> DataFrame:
     """Make the raw delivery in folder ``source`` the whole content of the warehouse at ``target``.
 
-    The four tables, their metrics, the quarantine and the load log are all replaced at once. Returns the outcome of
-    every delivered row.
+    The four tables, their metrics, the quarantine and the load log take the place of all earlier tables at once.
+    Returns the outcome of every delivered row.
     """
     delivery = read_delivery(spark, source, file_format)
     nothing = Shop(*(empty_table(spark, SCHEMAS[table]) for table in SHOP_TABLES))
     with Warehouse(spark, target).transaction() as change:
+        change.clear()
         admission, delivery_id = run_together(spark, [lambda: admit(delivery, nothing), lambda: fingerprint(delivery)])
         change.replace_all({**admission.accepted().by_name(), **_paper_trail(admission, "loaded", delivery_id)})
         change.replace(METRICS, fresh_metrics(sales_fact(change.shop()), today, published_at))

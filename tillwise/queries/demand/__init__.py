@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import demand, forecast
 from tillwise.operators.finance import daily_revenue
-from tillwise.queries.inputs import open_sales, open_sold_orders, open_table, open_tables
+from tillwise.queries.inputs import open_sold_lines, open_sold_orders, open_table, open_tables
 from tillwise.schema import MARKET_EVENTS, ORDERS
 
 
@@ -27,7 +27,7 @@ def revenue_trend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next eight weeks of revenue for every product."""
-    return forecast.forecast_each(open_sales(spark, data_dir), by=["product_id"])
+    return forecast.forecast_each(open_sold_lines(spark, data_dir), by=["product_id"])
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

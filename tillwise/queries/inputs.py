@@ -7,7 +7,7 @@ from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.sales import order_totals, product_totals, sales_by_order, sales_by_product, sales_fact
+from tillwise.operators import sales
 from tillwise.plans.publishing import current_sales_fact
 from tillwise.schema import DEFAULTS, Delivery, Shop
 from tillwise.session import tune
@@ -59,15 +59,20 @@ def _open_grain(
 
 
 def open_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _open_grain(spark, data_dir, sales_fact, lambda fact: fact)
+    return _open_grain(spark, data_dir, sales.sales_fact, lambda fact: fact)
+
+
+def open_sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``open_sales`` for reports that need nothing from the catalog."""
+    return _open_grain(spark, data_dir, sales.sales_by_line, lambda fact: fact)
 
 
 def open_sold_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _open_grain(spark, data_dir, sales_by_order, order_totals)
+    return _open_grain(spark, data_dir, sales.sales_by_order, sales.order_totals)
 
 
 def open_sold_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _open_grain(spark, data_dir, sales_by_product, product_totals)
+    return _open_grain(spark, data_dir, sales.sales_by_product, sales.product_totals)
 
 
 def new_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame] | None = None) -> Warehouse:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import baskets, catalog, sketches
-from tillwise.queries.inputs import open_sales, open_sold_products, open_table
+from tillwise.queries.inputs import open_sales, open_sold_lines, open_sold_products, open_table
 from tillwise.schema import PRODUCTS
 
 
@@ -74,9 +74,9 @@ def cross_sell_suggestions(spark: SparkSession, data_dir: str, k: int = 3) -> Da
 
 def frequent_bundles(spark: SparkSession, data_dir: str, min_orders: int = 10) -> DataFrame:
     """All sets of two to four products that are often bought together."""
-    return baskets.frequent_bundles(open_sales(spark, data_dir), min_orders)
+    return baskets.frequent_bundles(open_sold_lines(spark, data_dir), min_orders)
 
 
 def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog split into groups of products that joint purchases link."""
-    return baskets.product_groups(open_table(spark, data_dir, PRODUCTS), open_sales(spark, data_dir))
+    return baskets.product_groups(open_table(spark, data_dir, PRODUCTS), open_sold_lines(spark, data_dir))

@@ -16,8 +16,8 @@ from tillwise.queries.inputs import (
     SELECTED_REGIONS,
     TODAY,
     new_warehouse,
-    open_sales,
     open_shop,
+    open_sold_lines,
     open_sold_orders,
     open_table,
     open_tables,
@@ -65,7 +65,7 @@ def filtered_sales(
     regions: Collection[str] | None = SELECTED_REGIONS,
 ) -> DataFrame:
     """The sales within the dashboard's selection of dates and regions. None lifts a restriction."""
-    selected = sales.filter_sales(open_sales(spark, data_dir), start, end, regions)
+    selected = sales.filter_sales(open_sold_lines(spark, data_dir), start, end, regions)
     return selected.select("item_id", "order_id", "customer_id", "order_date", "region", "revenue", "profit")
 
 
@@ -96,7 +96,7 @@ def active_customers(spark: SparkSession, data_dir: str, today: date = TODAY) ->
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sketch per day, and estimate from those the distinct buyers and orders of days, weeks and months."""
-    daily = publishing.publish_daily_sketches(new_warehouse(spark), open_sales(spark, data_dir))
+    daily = publishing.publish_daily_sketches(new_warehouse(spark), open_sold_lines(spark, data_dir))
     return sketches.estimate_periods(daily)
 
 

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.sales import filter_sales
-from tillwise.queries.inputs import FEED_START, new_warehouse, open_sales, open_shop, open_table, open_tables
+from tillwise.queries.inputs import FEED_START, new_warehouse, open_shop, open_sold_lines, open_table, open_tables
 from tillwise.schema import CUSTOMERS, LINE_FEED, ORDER_UPDATES, PRODUCTS
 from tillwise.streaming import counters, ingest, pairs, revisions, scoring
 from tillwise.streaming.feeds import read_stream
@@ -72,5 +72,5 @@ def stream_revised_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_anomaly_scoring(spark: SparkSession, data_dir: str, feed_start: date = FEED_START) -> DataFrame:
     """Every streamed line's anomaly score, under a model of the sales from before the feed began."""
-    history = filter_sales(open_sales(spark, data_dir), end=feed_start - timedelta(days=1))
+    history = filter_sales(open_sold_lines(spark, data_dir), end=feed_start - timedelta(days=1))
     return scoring.scoring_job(new_warehouse(spark), read_stream(spark, data_dir, LINE_FEED), history).catch_up()

@@ -14,6 +14,8 @@ T = TypeVar("T")
 RECOMMENDED_SETTINGS = {
     # Split the join partition of a hot customer, order or product even when the next step groups by the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Dropping a join whose one side turns out to be empty would leave the other side's hot partition unsplit.
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
     # Join by hashing instead of sorting wherever every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams remember every line id they have seen, which is too much for the executors' heaps.

@@ -26,6 +26,8 @@ from tillwise.session import run_together
 from tillwise.sources.files import WRITE_OPTIONS, TableError, read_files, read_tables
 from tillwise.sources.filesystem import FileSystem
 
+_WRITE_PREFIX = "write=v"
+
 
 class _Table(NamedTuple):
     schema: dict
@@ -76,6 +78,11 @@ class Snapshot:
 class Transaction(Snapshot):
     """The next version while a job builds it. It reads its own writes; ``marks`` are published with them."""
 
+    def clear(self) -> None:
+        """Start over without any table or mark."""
+        self._tables.clear()
+        self.marks.clear()
+
     def create(self, table: str, schema: StructType) -> None:
         """Add an empty table, unless there is one of that name."""
         self._tables.setdefault(table, _Table(schema.jsonValue(), []))
@@ -113,7 +120,7 @@ class Transaction(Snapshot):
         declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(entry.schema)}
         if unknown := sorted(set(frame.dtypes) - declared):
             raise TableError(f"Table {table} has no columns {unknown}.")
-        folder = f"write=v{self.version}-{uuid.uuid4().hex}"
+        folder = f"{_WRITE_PREFIX}{self.version}-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{folder}"
         frame.write.save(path, entry.file_format, partitionBy=entry.partition_by, **WRITE_OPTIONS[entry.file_format])
         written = [folder]
@@ -155,13 +162,16 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped jobs. They can be expired once no job or reader is running."""
         current = self.snapshot()
-        unused = []
-        for table in current.tables():
-            folders = [f"{self.root}/{table}"] if self._files.exists(f"{self.root}/{table}") else []
-            for _ in range(2 if current._entry(table).partition_by else 1):
-                folders = [f"{parent}/{name}" for parent in folders for name in self._files.subfolders(parent)]
-            unused += sorted(set(folders) - set(current.folders(table)))
-        return unused
+        in_use = {folder for table in current.tables() for folder in current.folders(table)}
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+
+        def below(parent: str, prefix: str = "") -> list[str]:
+            return [f"{parent}/{name}" for name in self._files.subfolders(parent) if name.startswith(prefix)]
+
+        tables = below(self.root) if self._files.exists(self.root) else []
+        writes = [write for table in tables for write in below(table, _WRITE_PREFIX)]
+        folders = [folder for write in writes for folder in (below(write) if write in partly_in_use else [write])]
+        return [folder for folder in folders if folder not in in_use]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:012d}.json"

@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.measures import sums
 from tillwise.operators.frames import latest_per_key
-from tillwise.sources.files import empty_table
+from tillwise.sources.files import TableError, empty_table
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 
+_BEFORE_FIRST_BATCH = -1
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -45,17 +47,26 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the result."""
         self.start().awaitTermination()
-        if self.name not in self.warehouse.snapshot().marks:
-            self._publish_batch(empty_table(self.warehouse.spark, self.changes.schema), batch_id=-1)
-        return self.result(self.warehouse.snapshot())
+        with self.warehouse.transaction() as change:
+            if self.name not in change.marks:
+                # Without any input there was no batch, but the result's tables should exist.
+                self.apply(change, empty_table(self.warehouse.spark, self.changes.schema))
+                change.marks[self.name] = _BEFORE_FIRST_BATCH
+        return self.result(change)
 
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch down runs its stateful steps exactly once, replay or not. It also hands the rows to the
         # warehouse's session, where adaptive execution is on and can split hot keys.
         with materialized(self.warehouse.spark, batch) as rows, self.warehouse.transaction() as change:
-            if self.name not in change.marks or change.marks[self.name] < batch_id:
+            published = change.marks.get(self.name, _BEFORE_FIRST_BATCH)
+            if batch_id == published + 1:
                 self.apply(change, rows)
                 change.marks[self.name] = batch_id
+            elif batch_id != published:
+                raise TableError(
+                    f"The checkpoint of {self.name} is at batch {batch_id}, but its tables are at batch {published}. "
+                    "One of them was replaced; start the stream in a new warehouse."
+                )
 
 
 @dataclass(frozen=True)
@@ -84,7 +95,7 @@ class RunningTable:
         """The current rows, or just those whose key is in ``only``."""
         rows = tables.read(self.name)
         if only is not None:
-            rows = rows.join(only, list(self.key), "left_semi")
+            rows = rows.join(only.select(*self.key).distinct(), list(self.key), "left_semi")
         return (self._merge(rows) if len(tables.folders(self.name)) > 1 else rows).drop("version")
 
     def _merge(self, rows: DataFrame) -> DataFrame:

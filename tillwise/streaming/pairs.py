@@ -22,7 +22,7 @@ def _touched_baskets(tables: Snapshot, lines: DataFrame, products: DataFrame) ->
         # Order ids grow over time, so their range lets the scan skip most of the older files.
         lowest, highest = lines.agg(F.min("order_id"), F.max("order_id")).first()
         recent = tables.read(BASKET_MEMBERS).where(F.col("order_id").between(lowest, highest))
-        known = recent.join(lines, "order_id", "left_semi")
+        known = recent.join(lines.select("order_id").distinct(), "order_id", "left_semi")
         members = members.unionByName(known.withColumn("was_known", F.lit(True)))
     return members.groupBy("order_id", "name").agg(F.max("was_known").alias("was_known"))
 
