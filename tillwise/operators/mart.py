@@ -22,6 +22,7 @@ Subset = tuple[str, ...]
 # The dimensions in which the lines of one order, and of one customer, can differ. Over the others, counts simply add.
 _WITHIN_ORDER = ("category",)
 _WITHIN_CUSTOMER = ("order_month", "category", "channel")
+_PLACE = ("region", "state")
 
 
 def mart_lines(shop: Shop, statuses: Collection[str] | None = None) -> DataFrame:
@@ -58,20 +59,35 @@ def bi_subtotals(lines: DataFrame) -> DataFrame:
     customers = _with_marks(customers, "customer_id", _WITHIN_CUSTOMER, customer_marks)
 
     totals = sums(*_AMOUNTS, *order_marks.values(), *customer_marks.values())
-    in_subset = [(F.grouping(dimension) == 0).alias(f"by_{dimension}") for dimension in DIMENSIONS]
-    subtotals = customers.groupBy(*DIMENSIONS).agg(*totals).cube(*DIMENSIONS).agg(*in_subset, *totals)
-    return subtotals.select(
-        _grouped_by(DIMENSIONS).alias("grouped_by"),
-        *DIMENSIONS,
-        *_AMOUNTS,
-        _distinct_count(_WITHIN_ORDER, order_marks).alias("orders"),
-        _distinct_count(_WITHIN_CUSTOMER, customer_marks).alias("customers"),
+    cells = customers.groupBy(*DIMENSIONS).agg(*totals)
+    by_place = _cube(cells, _WITHIN_CUSTOMER, fixed=_PLACE, totals=totals).withColumns(
+        {
+            "orders": _distinct_count(_WITHIN_ORDER, order_marks),
+            "customers": _distinct_count(_WITHIN_CUSTOMER, customer_marks),
+        }
     )
+    cubed, measures = (*_WITHIN_CUSTOMER, *map(_flag, _WITHIN_CUSTOMER)), (*_AMOUNTS, "orders", "customers")
+    subtotals = _cube(by_place, _PLACE, fixed=cubed, totals=sums(*measures))
+    return subtotals.select(_grouped_by(DIMENSIONS).alias("grouped_by"), *DIMENSIONS, *measures)
+
+
+def _subsets(dimensions: Subset) -> list[Subset]:
+    return [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+
+
+def _flag(dimension: str) -> str:
+    return f"by_{dimension}"
+
+
+def _cube(rows: DataFrame, dimensions: Subset, fixed: Subset, totals: list[Column]) -> DataFrame:
+    """Group by ``fixed`` and each subset of ``dimensions``, with a flag per dimension for being in the subset."""
+    flags = [(F.grouping(dimension) == 0).alias(_flag(dimension)) for dimension in dimensions]
+    groupings = [[*fixed, *subset] for subset in _subsets(dimensions)]
+    return rows.groupingSets(groupings, *fixed, *dimensions).agg(*flags, *totals)
 
 
 def _mark_names(counted: str, varying: Subset) -> dict[Subset, str]:
-    subsets = (subset for size in range(len(varying) + 1) for subset in combinations(varying, size))
-    return {subset: "_per_".join([counted, *subset]) for subset in subsets}
+    return {subset: "_per_".join([counted, *subset]) for subset in _subsets(varying)}
 
 
 def _with_marks(rows: DataFrame, key: str, varying: Subset, names: Mapping[Subset, str]) -> DataFrame:
@@ -93,7 +109,7 @@ def _with_marks(rows: DataFrame, key: str, varying: Subset, names: Mapping[Subse
 
 
 def _grouped_by(dimensions: Subset) -> Column:
-    return F.concat_ws(",", *(F.when(F.col(f"by_{dimension}"), dimension) for dimension in dimensions))
+    return F.concat_ws(",", *(F.when(F.col(_flag(dimension)), dimension) for dimension in dimensions))
 
 
 def _distinct_count(varying: Subset, names: Mapping[Subset, str]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import baskets, catalog, cohorts, finance, forecast, geography, metrics, rfm
 from tillwise.operators.frames import listed, union_named
 from tillwise.operators.sales import filter_sales, order_totals, product_totals, sales_fact
-from tillwise.plans.publishing import current_sales_fact, fresh_metrics
+from tillwise.plans.publishing import current_sales_fact
 from tillwise.plans.risk import write_anomaly_report
 from tillwise.session import run_together
 from tillwise.sources.scratch import materialize
@@ -44,8 +44,12 @@ class _Dataset(NamedTuple):
 
 
 def _live_panel(given: _Inputs) -> DataFrame:
+    """The panel from just the metrics that it shows: today's counters and the all-time units."""
+    todays = metrics.compute_metrics(filter_sales(given.all_sales, given.today, given.today), given.today)
+    units = metrics.entries_of(given.all_sold_products, metrics.entry(metrics.PRODUCT_UNITS, "product_name", "units"))
+    shown = todays.where(F.col("metric").isin(*metrics.DAILY_METRICS)).union(metrics.add_up(units))
     now = datetime.now(timezone.utc)
-    return metrics.live_panel(fresh_metrics(given.all_sales, given.today, now), given.today, now)
+    return metrics.live_panel(metrics.with_expiry(shown, now), given.today, now)
 
 
 # Those that take most steps come first, so that they start first.
