@@ -158,6 +158,14 @@ def test_the_metrics_stream_overwrites_and_renews_only_the_keys_it_changes(spark
         assert second[untouched] == first[untouched]
 
 
+def test_a_day_with_only_anonymous_lines_has_zero_active_customers(spark, warehouse, inbox):
+    shop = build.shop_of(spark)
+    inbox.deliver([feed_line(1, customer_id=None, product_id=None)])
+    published = counters.metrics_job(warehouse, inbox.stream(), shop.products, shop.customers).catch_up()
+    values = dict(rows(published, "metric", "metric_value"))
+    assert values == {"faturamento": 200, "pedidos_count": 1, "clientes_ativos": 0}
+
+
 def test_revised_revenue_follows_an_order_through_its_life(spark, warehouse, tmp_path):
     inbox, shop = Inbox(spark, tmp_path / "inbox", ORDER_UPDATES), build.shop_of(spark)
     assert rows(revisions.revised_revenue_job(warehouse, inbox.stream(), shop).catch_up()) == [

@@ -149,8 +149,10 @@ def region_revenue_job(
 def _metric_increments(batch: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     lines, newcomers = batch.where(F.isnull("metric")), batch.where(F.isnotnull("metric"))
     names, regions = _units_by_name(lines, products), _revenue_by_stored_region(lines, customers)
+    even_without_customers = metrics.entry(metrics.ACTIVE_CUSTOMERS, "sale_day", F.lit(0))
+    days = lines.groupBy("sale_day").agg(*sums("revenue"))
     entries = [
-        metrics.entries_of(lines, metrics.entry(metrics.REVENUE, "sale_day", "revenue")),
+        metrics.entries_of(days, metrics.entry(metrics.REVENUE, "sale_day", "revenue"), even_without_customers),
         metrics.entries_of(newcomers, metrics.entry(F.col("metric"), "sale_day", F.lit(1))),
         metrics.entries_of(names, metrics.entry(metrics.PRODUCT_UNITS, "product_name", "units")),
         metrics.entries_of(regions, metrics.region_entry("region", "revenue")),
