@@ -50,9 +50,13 @@ def test_top_pairs_equal_the_head_of_all_pairs(spark, tiny_tiles, wide, k):
     assert rows(baskets.top_pairs(sales_of(spark, contents), k), "place", "label", "orders") == expected
 
 
-def test_the_top_pair_need_not_hold_popular_products(spark):
-    contents = [[1]] * 20 + [[2]] * 20 + [[1, 2]] * 2 + [[8, 9]] * 3
-    assert rows(baskets.top_pairs(sales_of(spark, contents), k=1), "label", "orders") == [("008 + 009", 3)]
+@pytest.mark.parametrize(
+    ("popular_orders", "expected"), [(0, ("008 + 009", 3)), (3, ("008 + 009", 3)), (4, ("100 + 101", 4))]
+)
+def test_the_top_pair_need_not_hold_popular_products(spark, tiny_tiles, popular_orders, expected):
+    sold_alone = [[item] for item in range(100, 130)] * 6
+    contents = sold_alone + [[100, 101]] * popular_orders + [[8, 9], [8, 9], list(range(20))]
+    assert rows(baskets.top_pairs(sales_of(spark, contents), k=1), "label", "orders") == [expected]
 
 
 @pytest.mark.parametrize("wide", [0, 1, 3, 7])

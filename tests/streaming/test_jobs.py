@@ -113,6 +113,15 @@ def test_a_batch_that_stops_between_its_two_tables_leaves_no_trace(warehouse, in
     assert rows(warehouse.read(ingest.LATE_LINES), "item_id") == [(1,)]
 
 
+def test_an_appending_stream_keeps_its_folders_few_and_its_rows_whole(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr("tillwise.streaming.job.FOLDERS_PER_COMPACTION", 2)
+    for key in range(5):
+        inbox.deliver([feed_line(key, published_at="2025-01-01")])
+    ingest.late_lines_job(warehouse, inbox.stream()).catch_up()
+    assert len(warehouse.snapshot().folders(ingest.LATE_LINES)) == 2
+    assert rows(warehouse.read(ingest.LATE_LINES), "item_id") == [(key,) for key in range(5)]
+
+
 def test_a_stream_whose_tables_were_replaced_refuses_to_resume(warehouse, inbox):
     inbox.deliver([feed_line(1)])
     counters.daily_revenue_job(warehouse, inbox.stream()).catch_up()

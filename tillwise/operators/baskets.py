@@ -30,11 +30,12 @@ def top_pairs(sales: DataFrame, k: int = 8) -> DataFrame:
     but the popular names, and their pairs are the answer.
     """
     baskets = Baskets(sales, "product_name")
-    popular = baskets.items.orderBy(F.desc("baskets"), "item").take(_POPULAR_NAMES_PER_PAIR * k)
-    pairs = materialize(count_pairs(baskets.members.where(F.col("item").isin([row.item for row in popular]))))
+    popular = _POPULAR_NAMES_PER_PAIR * k
+    names = baskets.items.orderBy(F.desc("baskets"), "item").take(popular + 1)
+    pairs = materialize(count_pairs(baskets.members.where(F.col("item").isin([name.item for name in names[:popular]]))))
     best = pairs.orderBy(F.desc("orders")).take(k)
     floor = best[-1].orders if best and len(best) == k else 1
-    if popular and popular[-1].baskets >= floor:
+    if len(names) > popular and names[popular].baskets >= floor:
         pairs = baskets.frequent_pairs(floor)
     return top_k(pairs, k, F.desc("orders"), "item_a", "item_b").select(
         F.col("item_a").alias("name_a"),

@@ -25,7 +25,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# What a new session gets besides. A running one is left alone in these respects.
+# What ``build_session`` sets besides. No result depends on these, so ``tune`` leaves them alone.
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

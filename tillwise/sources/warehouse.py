@@ -38,7 +38,7 @@ class _Table(NamedTuple):
 
 
 class Snapshot:
-    """The tables of a warehouse as they stood at one version."""
+    """The tables of a warehouse as they stood at one version, and the ``marks`` that jobs keep of their progress."""
 
     def __init__(self, spark: SparkSession, root: str, version: int, tables: dict[str, _Table], marks: dict[str, int]):
         self.spark, self.root, self.version = spark, root, version
@@ -53,17 +53,14 @@ class Snapshot:
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the rows of ``table``, for tools that read files directly."""
-        return [f"{self.root}/{table}/{folder}" for folder in self._entry(table).folders]
+        return self._paths(table, self._entry(table))
 
     def written_in(self, table: str) -> int:
         """The version that last wrote to ``table``."""
         return self._entry(table).written_in
 
     def read(self, table: str) -> DataFrame:
-        entry = self._entry(table)
-        schema = StructType.fromJson(entry.schema)
-        options = {"basePath": f"{self.root}/{table}"} if entry.partition_by else {}
-        return read_files(self.spark, self.folders(table), schema, entry.file_format, **options).select(schema.names)
+        return self._open(table, self._entry(table))
 
     def shop(self) -> Shop:
         """The four stored tables, all from this one version."""
@@ -74,6 +71,14 @@ class Snapshot:
             raise TableError(f"The warehouse at {self.root} has no table {table}.")
         return self._tables[table]
 
+    def _paths(self, table: str, entry: _Table) -> list[str]:
+        return [f"{self.root}/{table}/{folder}" for folder in entry.folders]
+
+    def _open(self, table: str, entry: _Table) -> DataFrame:
+        schema, paths = StructType.fromJson(entry.schema), self._paths(table, entry)
+        options = {"basePath": f"{self.root}/{table}"} if entry.partition_by else {}
+        return read_files(self.spark, paths, schema, entry.file_format, **options).select(schema.names)
+
 
 class Transaction(Snapshot):
     """The next version while a job builds it. It reads its own writes; ``marks`` are published with them."""
@@ -109,6 +114,12 @@ class Transaction(Snapshot):
         kept = [folder for folder in entry.folders if not folder.endswith(replaced)]
         self._write(table, entry._replace(folders=kept), frame)
 
+    def compact(self, table: str, newest: int) -> None:
+        """Rewrite the ``newest`` folders of ``table`` as one. Its rows stay the same."""
+        entry = self._entry(table)
+        rows = self._open(table, entry._replace(folders=entry.folders[-newest:]))
+        self._write(table, entry._replace(folders=entry.folders[:-newest]), rows)
+
     def replace_all(self, frames: Mapping[str, DataFrame]) -> None:
         run_together(self.spark, [partial(self.replace, table, frame) for table, frame in frames.items()])
 

@@ -52,7 +52,8 @@ def ingest_job(
     def result(tables: Snapshot) -> DataFrame:
         return tables.read(ACCEPTED_LINES).unionByName(tables.read(QUARANTINED_LINES))
 
-    return StreamJob(warehouse, ACCEPTED_LINES, counted_lines(feed, (), horizon).drop("revenue"), apply, result)
+    changes = counted_lines(feed, (), horizon).drop("revenue")
+    return StreamJob(warehouse, ACCEPTED_LINES, changes, apply, result, appends_to=(ACCEPTED_LINES, QUARANTINED_LINES))
 
 
 def late_lines_job(
@@ -73,4 +74,4 @@ def late_lines_job(
         DAILY_PUNCTUALITY.update(change, lines.groupBy("sale_day").agg(*totals))
 
     changes = counted_lines(feed, PRICED_AND_DATED, horizon)
-    return StreamJob(warehouse, DAILY_PUNCTUALITY.name, changes, apply, DAILY_PUNCTUALITY.read)
+    return StreamJob(warehouse, LATE_LINES, changes, apply, DAILY_PUNCTUALITY.read, appends_to=(LATE_LINES,))

@@ -15,6 +15,8 @@ from tillwise.sources.files import TableError, empty_table
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 
+FOLDERS_PER_COMPACTION = 32
+
 _BEFORE_FIRST_BATCH = -1
 
 
@@ -23,7 +25,8 @@ class StreamJob:
     """A stream of ``changes``, how to ``apply`` a batch of them to the warehouse, and how to read the ``result``.
 
     A batch's writes are published together with its number, so a batch that Spark replays after a stop is recognised
-    and not applied twice. The checkpoint lies in the warehouse too, under the job's ``name``.
+    and not applied twice. The checkpoint lies in the warehouse too, under the job's ``name``. ``appends_to`` names the
+    tables that gain a folder with every batch and so need compacting.
     """
 
     warehouse: Warehouse
@@ -32,6 +35,7 @@ class StreamJob:
     apply: Callable[[Transaction, DataFrame], None]
     result: Callable[[Snapshot], DataFrame]
     output_mode: str = "append"
+    appends_to: tuple[str, ...] = ()
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. Take a batch at the interval ``every``, or without it stop once the input is used up."""
@@ -61,6 +65,7 @@ class StreamJob:
             published = change.marks.get(self.name, _BEFORE_FIRST_BATCH)
             if batch_id == published + 1:
                 self.apply(change, rows)
+                self._compact(change, batches=batch_id + 1)
                 change.marks[self.name] = batch_id
             elif batch_id != published:
                 raise TableError(
@@ -68,6 +73,13 @@ class StreamJob:
                     "One of them was replaced; start the stream in a new warehouse."
                 )
 
+    def _compact(self, change: Transaction, batches: int) -> None:
+        """Merge folders the way a counter carries digits, so that folders and rewrites both grow like a logarithm."""
+        while batches % FOLDERS_PER_COMPACTION == 0:
+            batches //= FOLDERS_PER_COMPACTION
+            for table in self.appends_to:
+                change.compact(table, FOLDERS_PER_COMPACTION)
+
 
 @dataclass(frozen=True)
 class RunningTable:

@@ -51,4 +51,4 @@ def product_pairs_job(warehouse: Warehouse, feed: DataFrame, products: DataFrame
             PAIR_COUNTS.update(change, _new_pairs(baskets))
 
     changes = feed.select("order_id", "product_id").dropna()
-    return StreamJob(warehouse, PAIR_COUNTS.name, changes, apply, PAIR_COUNTS.read)
+    return StreamJob(warehouse, PAIR_COUNTS.name, changes, apply, PAIR_COUNTS.read, appends_to=(BASKET_MEMBERS,))

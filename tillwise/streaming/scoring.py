@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.anomalies import SALES_FOREST, anomaly_features, anomaly_label, fit_anomaly_model
 from tillwise.operators.isolation import IsolationForest
-from tillwise.sources.warehouse import Transaction, Warehouse
+from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillwise.streaming.counters import PRICED
 from tillwise.streaming.feeds import counted_lines
 from tillwise.streaming.job import StreamJob
@@ -43,5 +43,8 @@ def scoring_job(
         scored = (lines if model else lines.limit(0)).withColumns(verdict)
         change.append(SCORED_LINES, scored.withColumn("label", anomaly_label()))
 
+    def result(tables: Snapshot) -> DataFrame:
+        return tables.read(SCORED_LINES)
+
     changes = counted_lines(feed, PRICED, horizon).select("item_id", *forest.features)
-    return StreamJob(warehouse, SCORED_LINES, changes, apply, lambda tables: tables.read(SCORED_LINES))
+    return StreamJob(warehouse, SCORED_LINES, changes, apply, result, appends_to=(SCORED_LINES,))
