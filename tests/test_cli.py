@@ -1,6 +1,11 @@
+import json
+
 import pytest
 
+from tests.support import assert_same_rows
 from tillwise.cli import main
+from tillwise.sources.database import embedded_database
+from tillwise.sources.files import read_shop
 
 
 @pytest.fixture
@@ -24,6 +29,18 @@ def test_a_warehouse_from_first_load_to_deletion(run, single_row_dir, tmp_path):
     assert set(run("folders", tmp_path).split()).isdisjoint(run("folders", tmp_path, "--unused").split())
 
 
+def test_a_database_with_its_own_table_names_is_imported_whole(spark, run, warehouse, awkward_dir, tmp_path):
+    tables = read_shop(spark, awkward_dir).by_name()
+    names = {table: table.replace("shop", "sales") for table in tables}
+    with embedded_database(spark) as database:
+        for table, stored in tables.items():
+            database.insert(stored, names[table])
+        (tmp_path / "database.json").write_text(json.dumps({"url": database.url, "table_names": names}))
+        run("import-database", tmp_path / "database.json", warehouse.root)
+    for table, stored in tables.items():
+        assert_same_rows(warehouse.read(table), stored)
+
+
 @pytest.mark.parametrize("table", ["fact", "mart", "metrics", "audit", "sketches", "anomalies", "churn"])
 def test_publish(run, warehouse, single_row_dir, table):
     run("bootstrap", single_row_dir, warehouse.root)

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.sales import sales_by_line, sales_by_order, sales_fact
-from tillwise.plans import dashboard, loading, maintenance, publishing, risk
+from tillwise.plans import dashboard, loading, maintenance, publishing, risk, transfer
 from tillwise.queries.index import all_queries
 from tillwise.schema import DEFAULTS, DELETE_REQUESTS, INTAKE_PRODUCTS, LINE_FEED, ORDER_UPDATES, Shop
 from tillwise.session import build_session
+from tillwise.sources.database import Database
 from tillwise.sources.files import FORMATS, TableError, export_table, read_delivery, read_shop, read_table
 from tillwise.sources.warehouse import Warehouse, load_shop
 from tillwise.streaming import counters, ingest, pairs, revisions, scoring
@@ -72,6 +75,12 @@ def _bootstrap(spark: SparkSession, given: Arguments) -> None:
     loading.bootstrap_if_empty(Warehouse(spark, given.warehouse), read_shop(spark, given.source, given.format))
 
 
+def _import_database(spark: SparkSession, given: Arguments) -> None:
+    """Fill a warehouse that has no customers yet from a SQL database."""
+    database = Database(**json.loads(given.settings.read_text(encoding="utf-8")))
+    loading.bootstrap_if_empty(Warehouse(spark, given.warehouse), transfer.read_database_shop(spark, database))
+
+
 def _refresh(spark: SparkSession, given: Arguments) -> DataFrame:
     """Replace the stored tables and their metrics with a raw delivery."""
     outcomes = loading.full_refresh(spark, given.source, given.warehouse, given.today, file_format=given.format)
@@ -153,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     shared = {
         "source": {"help": "folder with the input tables"},
+        "settings": {"type": Path, "help": "JSON file with the JDBC url, and any properties and table_names"},
         "warehouse": {"help": "folder of the warehouse"},
         "--format": {"choices": FORMATS, "default": "parquet", "help": "format of the input files"},
         "--today": {"type": date.fromisoformat, "default": datetime.now(timezone.utc).date(), "metavar": "YYYY-MM-DD"},
@@ -171,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load, export = ("source", "warehouse", "--format"), ("--output", "--output-format")
     add("bootstrap", _bootstrap, *load)
+    add("import-database", _import_database, "settings", "warehouse")
     add("refresh", _refresh, *load, "--today")
     add("append", _append, *load).add_argument("--delivery-id", help="by default a delivery is known by its content")
     add("merge-orders", _merge_orders, *load)

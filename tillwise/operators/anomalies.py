@@ -11,6 +11,7 @@ from tillwise.functions.measures import line_revenue
 from tillwise.functions.rules import first_match
 from tillwise.operators.isolation import FittedForests, IsolationForest
 from tillwise.operators.thresholds import LINE_MEASURES, line_limits, price_points
+from tillwise.session import run_together
 from tillwise.sources.scratch import materialize
 
 BULK_QUANTITY = 20
@@ -119,7 +120,8 @@ def anomaly_report(sales: DataFrame, forest: IsolationForest = SALES_FOREST) ->
     ``sales`` is read twice, so it should be a written table.
     """
     features = anomaly_features(sales).drop("customer_id")
-    fitted = fit_anomaly_model(features, forest=forest)
+    points = price_points(features)
+    fitted, limits = run_together(sales.sparkSession, [lambda: forest.fit(points), lambda: line_limits(points)])
     unusual = fitted.scored.where(F.col("score") > fitted.thresholds.select("threshold").scalar())
     flagged = features.join(unusual, _POINT_KEY, "left_semi").select(features.columns)
-    return explain_anomalies(flagged, line_limits(fitted.scored)).orderBy(F.desc("revenue"), "item_id")
+    return explain_anomalies(flagged, limits).orderBy(F.desc("revenue"), "item_id")
