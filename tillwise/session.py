@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,13 +14,16 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-RECOMMENDED_SETTINGS = {
+JOIN_SETTINGS = {
     # Split the join partition of a hot customer, order or product even when the next step groups by the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Dropping a join whose one side turns out to be empty would leave the other side's hot partition unsplit.
     "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
     # Join by hashing instead of sorting wherever every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+STREAM_SETTINGS = {
     # Streams remember every line id they have seen, which is too much for the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,17 +43,20 @@ STARTUP_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = threading.Lock()
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply each of ``RECOMMENDED_SETTINGS`` that the session does not set itself.
+    """Apply each of ``JOIN_SETTINGS`` and ``STREAM_SETTINGS`` that the session does not set itself.
 
     On one machine, shuffles also get a partition per core, since most of the default 200 would be empty.
     """
-    settings = dict(RECOMMENDED_SETTINGS)
+    settings = {**JOIN_SETTINGS, **STREAM_SETTINGS}
     if runs_on_one_machine(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in settings.items():
@@ -56,6 +65,25 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def borrowing(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply each setting that the session does not set itself, until the last block that uses it has ended."""
+    with _borrowers_lock:
+        keys = [key for key in settings if (spark, key) in _borrowers or spark.conf.get(key, None) is None]
+        for key in keys:
+            _borrowers[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _borrowers_lock:
+            for key in keys:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session. Without ``master``, whatever ``spark-submit`` was given decides where it runs."""
     builder = SparkSession.builder.appName("tillwise").config(map={**STARTUP_SETTINGS, **(settings or {})})

@@ -25,6 +25,15 @@ class FileSystem:
         entries = self._files.listStatus(self._path(path))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def files(self, path: str) -> list[str]:
+        """The names of the files directly under ``path``, sorted."""
+        entries = self._files.listStatus(self._path(path))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._files.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Could not rename {path} to {new_path}")
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

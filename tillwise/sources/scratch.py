@@ -10,11 +10,14 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.session import runs_on_one_machine
+from tillwise.session import JOIN_SETTINGS, borrowing, runs_on_one_machine
 from tillwise.sources.filesystem import FileSystem, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffle files behind a written table again, so their disk space is given back at once.
+_WRITE_SETTINGS = {**JOIN_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -36,14 +39,25 @@ def unused_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillwise-{label}-{uuid.uuid4().hex}"
 
 
-def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
     return FileSystem(spark, parent).make_temporary_folder(parent)
 
 
-def _write_and_reopen(spark: SparkSession, frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    frame.write.mode("append").parquet(folder.path)
-    return spark.read.schema(frame.schema).parquet(folder.path)
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty folder in the shared folder that lasts for the ``with`` block."""
+    folder = _new_folder(spark)
+    try:
+        yield folder.path
+    finally:
+        folder.release()
+
+
+def _write_and_reopen(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
+    with borrowing(frame.sparkSession, _WRITE_SETTINGS):
+        frame.write.mode("append").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -52,14 +66,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     Use it for results that several later steps read, and to cut the lineage of loops. Unlike a checkpoint, the table
     can be read by column and has a measured size, so Spark broadcasts it exactly when it is small enough.
     """
-    return _write_and_reopen(frame.sparkSession, frame, _temporary_folder(frame.sparkSession))
+    return _write_and_reopen(frame.sparkSession, frame, _new_folder(frame.sparkSession).path)
 
 
 @contextmanager
 def materialized(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is opened in ``spark`` and lasts only for the ``with`` block."""
-    folder = _temporary_folder(spark)
-    try:
-        yield _write_and_reopen(spark, frame, folder)
-    finally:
-        folder.release()
+    with temporary_folder(spark) as path:
+        yield _write_and_reopen(spark, frame, path)
