@@ -12,6 +12,8 @@ with its words for each hash bucket.
 from __future__ import annotations
 
 import base64
+import re
+import sys
 import zlib
 from array import array
 from collections import defaultdict
@@ -45,6 +47,30 @@ _NEVER_IN_UTF8 = b"\xff"
 _DECODED_ROWS = 512
 
 
+class _Splitter:
+    """Finds the matches of a split pattern as tiktoken does.
+
+    The regex package may know a later version of Unicode than tiktoken. Characters that are too new for tiktoken are
+    neither letters nor digits there, so a noncharacter stands in for them while matching.
+    """
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+        if self._pattern.groups:
+            raise ValueError("pattern must have no capturing group")
+        single_bytes = {bytes([byte]): byte for byte in range(256)}
+        probe = tiktoken.Encoding("unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={})
+        everything = np.r_[:0xD800, 0xE000 : sys.maxunicode].astype("<u4").tobytes().decode("utf-32-le")
+        too_new = probe.decode(probe.encode_ordinary(regex.sub(r"[\p{Cn}\p{Co}]+", "", everything)))
+        self._stand_ins = str.maketrans(dict.fromkeys(too_new, "\uffff"))
+        self._in_doubt = re.compile(f"[{min(too_new, default=chr(sys.maxunicode))}-{chr(sys.maxunicode)}]")
+
+    def split(self, text: str) -> list[str]:
+        if text.isascii() or not self._in_doubt.search(text) or (masked := text.translate(self._stand_ins)) == text:
+            return self._pattern.findall(text, concurrent=False)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary in a ``.tiktoken`` file: a token in base64 and its rank, which is also its id, on each line."""
     lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
@@ -66,12 +92,11 @@ def encode(
 
     A null text counts as empty and has no tokens. Every row is returned, whether its id is null or repeats.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("pattern must have no capturing group")
-    buckets, vocabulary = shuffle_partitions(docs), docs.sparkSession.sparkContext.broadcast(ranks)
+    splitter, buckets = _Splitter(pattern), shuffle_partitions(docs)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
     # Sorted, so that a task that is run again cuts the same blocks even if its rows arrive in another order.
     texts = texts_of(docs, id_col, text_col).sortWithinPartitions("id", "text")
-    asked = texts.mapInArrow(lambda batches: _explode(slices(batches, block_bytes, 2**20), pattern, buckets), _PARCELS)
+    asked = texts.mapInArrow(lambda batches: _explode(slices(batches, block_bytes, 2**20), splitter, buckets), _PARCELS)
     answered = _by(asked, "route").mapInArrow(lambda batches: _encode_words(batches, vocabulary.value), _PARCELS)
     encoded = _by(answered, "block").mapInArrow(
         lambda batches: map(_reassemble, groups(batches, "block")), "id long, token_ids array<int>"
@@ -118,9 +143,9 @@ def _parcels(rows: list[tuple[int, int, list[bytes]]]) -> pa.RecordBatch:
     return pa.record_batch(list(map(list, zip(*rows))), schema=_PARCEL_SCHEMA)
 
 
-def _explode(blocks: Iterable[pa.RecordBatch], pattern: str, buckets: int) -> Iterator[pa.RecordBatch]:
+def _explode(blocks: Iterable[pa.RecordBatch], splitter: _Splitter, buckets: int) -> Iterator[pa.RecordBatch]:
     for block, rows in enumerate(blocks, TaskContext.get().partitionId() << 32):
-        words, positions, sizes = _number_words(rows["text"], regex.compile(pattern))
+        words, positions, sizes = _number_words(rows["text"], splitter)
         routes = np.fromiter(map(zlib.crc32, words), np.int64) % buckets
         ids = pa.record_batch({"id": rows["id"]}).serialize().to_pybytes()
         parcels = [(~block, block, [ids, _pack(sizes), _pack(positions), _pack(routes)])]
@@ -131,11 +156,11 @@ def _explode(blocks: Iterable[pa.RecordBatch], pattern: str, buckets: int) -> It
         yield _parcels(parcels)
 
 
-def _number_words(texts: pa.Array, pattern: regex.Pattern) -> tuple[list[bytes], np.ndarray, list[int]]:
+def _number_words(texts: pa.Array, splitter: _Splitter) -> tuple[list[bytes], np.ndarray, list[int]]:
     """The distinct words, the most frequent first; the number of the word at each position; the words per text."""
     numbers, positions, sizes = defaultdict(count().__next__), array("i"), []
     for text in texts:
-        found = pattern.findall(text.as_py(), concurrent=False)
+        found = splitter.split(text.as_py())
         positions.extend(map(numbers.__getitem__, found))
         sizes.append(len(found))
     words, positions = list(map(str.encode, numbers)), np.asarray(positions)
