@@ -64,8 +64,8 @@ def train_toxicity(
 
     1. More word lists are induced from at most ``max_examples`` labelled texts.
     2. All voters vote on all texts, and the label model is fitted to the counts of their votes.
-    3. The classifier is fitted to the label model's probabilities for at most ``max_examples`` texts. Its features are
-       the voters' terms and at most ``max_terms`` others.
+    3. The classifier is fitted to the label model's probabilities for at most ``max_examples`` texts; a known label
+       is its own probability. The features are the voters' terms and at most ``max_terms`` others.
 
     Copies of a text count once. A null text counts as empty. Null labels, labels of unknown ids and rows without an id
     are ignored, and labels that disagree about a text are averaged. With nothing to learn from, every score is low.
@@ -77,12 +77,14 @@ def train_toxicity(
     copies = texts.select("id", "version").join(labels.dropna().distinct(), "id").groupBy("version")
     labelled = materialize(copies.agg(F.min("id").alias("id"), F.avg("label").alias("toxicity")))
 
-    examples = collect_examples(texts, bounded_sample(labelled, "version", max_examples), max_terms)
-    voters = (*voters, *induce_lexicons(examples))
-    ballots = materialize(_ballots(texts, voters))
-    label_model, posteriors = _fit_to_ballots(ballots.join(labelled.drop("id"), "version", "left"), voters)
+    suspected = vocabulary_of([voter for voter in voters if voter.toxic])
+    examples = collect_examples(texts, bounded_sample(labelled, "version", max_examples), max_terms, suspected)
+    voters = (*voters, *induce_lexicons(examples, suspected))
+    ballots = materialize(_ballots(texts, voters).join(labelled.drop("id"), "version", "left"))
+    label_model, posteriors = _fit_to_ballots(ballots, voters)
 
     targets = bounded_sample(ballots, "version", max_examples).join(F.broadcast(posteriors), "votes")
+    targets = targets.select("id", "version", F.coalesce("toxicity", "posterior").alias("toxicity"))
     examples = collect_examples(texts, targets, max_terms, vocabulary_of(voters))
     features = _features(voters, examples.vocabulary, examples.present)
     return ToxicityModel(voters, label_model, examples.vocabulary, *_fit_logistic(features, examples.toxic, examples.clean))
@@ -126,14 +128,14 @@ def _ballots(texts: DataFrame, voters: Sequence[Voter]) -> DataFrame:
 
 
 def _fit_to_ballots(ballots: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
-    """The label model, and its ``toxicity`` for each distinct value of ``votes``."""
+    """The label model, and its ``posterior`` for each distinct value of ``votes``."""
     counted = ballots.groupBy("votes").agg(
         F.count_if(F.isnull("toxicity")), F.sum("toxicity"), F.sum(1 - F.col("toxicity"))
     )
     bits, *counts = (values.fill_null(0).to_numpy() for values in counted.toArrow().sort_by("votes").columns)
     votes = (bits[:, None] >> np.arange(len(voters))) & 1 == 1
     model = fit_label_model(votes, np.array([voter.toxic for voter in voters]), *counts)
-    return model, ballots.sparkSession.createDataFrame(pa.table({"votes": bits, "toxicity": model.posterior(votes)}))
+    return model, ballots.sparkSession.createDataFrame(pa.table({"votes": bits, "posterior": model.posterior(votes)}))
 
 
 def _fit_logistic(features: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, float]:

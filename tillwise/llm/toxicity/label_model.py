@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_PASSES = 50
+_PASSES = 200
 _FLOOR = 1e-9
 
 
@@ -53,10 +53,9 @@ def fit_label_model(
         unlabelled = unlabelled * min(1.0, (toxic.sum() + clean.sum()) / max(unlabelled.sum(), 1))
     lead = votes[:, sides].sum(axis=1) - votes[:, ~sides].sum(axis=1)
     belief = (toxic + sigmoid(4.0 * lead - 4)) / (toxic + clean + 1)
-    for done in range(_PASSES):
+    for _ in range(_PASSES):
         weights = np.stack([clean + unlabelled * (1 - belief), toxic + unlabelled * belief])
-        # The label gets the first chance to explain agreement. Dependencies then take up what is left.
-        model = _maximize(votes, sides, weights, with_tree=done >= _PASSES // 10)
+        model = _maximize(votes, sides, weights)
         belief = model.posterior(votes)
     return model
 
@@ -65,12 +64,12 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return votes[:, parents] & (parents != np.arange(len(parents)))
 
 
-def _maximize(votes: np.ndarray, sides: np.ndarray, weights: np.ndarray, with_tree: bool) -> LabelModel:
+def _maximize(votes: np.ndarray, sides: np.ndarray, weights: np.ndarray) -> LabelModel:
     """The likeliest model for rows of votes with a clean and a toxic weight. Each rate is shrunk to a coarser one."""
     voters, totals, cast = np.arange(votes.shape[1]), weights.sum(axis=1), weights @ votes
     by_label = (cast + cast.sum(axis=0) / (totals.sum() + 1)) / (totals[:, None] + 1)
     together = np.stack([(votes.T * weight) @ votes for weight in weights])
-    parents = _spanning_tree(_information(together, cast, totals)) if with_tree else voters
+    parents = _spanning_tree(_information(together, cast, totals))
 
     parent_voted = _parent_votes(votes, parents)
     rates = [(weights @ (votes & given) + by_label) / (weights @ given + 1) for given in (~parent_voted, parent_voted)]

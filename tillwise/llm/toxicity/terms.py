@@ -1,4 +1,4 @@
-"""The features of a text: its words, and their stems, which are written like ``idio*``."""
+"""The features of a text: its words and their stems. The stem ``idio*`` stands for all longer words that start so."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from tillwise.llm.arrays import owners, run_starts, slices
 from tillwise.llm.words import Words
 from tillwise.sources.scratch import materialized
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 
 # Standard deviations by which a term's share of toxic texts is discounted for being measured on few texts.
 _DOUBT = 2.5
@@ -31,7 +31,7 @@ class Terms:
         self._forms = [encoded.dictionary]
         for length in STEM_LENGTHS:
             stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(encoded.dictionary, 0, length), "*", "")
-            self._forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(encoded.dictionary), length), stems, None))
+            self._forms.append(pc.if_else(pc.greater(pc.utf8_length(encoded.dictionary), length), stems, None))
 
     def presence(self, vocabulary: Sequence[str]) -> np.ndarray:
         """Whether each text holds each term of a vocabulary that lists none twice."""

@@ -28,10 +28,10 @@ def _lexicon(name: str, terms: str, toxic: bool = True) -> Voter:
 
 # Common abuse and common courtesies in English, French, German and Spanish.
 STANDARD_VOTERS = (
-    _lexicon("insults", "idiot* moron* imbecile cretin dumbass fool jerk loser losers clown freak creep"),
-    _lexicon("contempt", "stupid* dumb pathetic worthless useless disgusting repulsive ugly brainless"),
+    _lexicon("insults", "idiot idiot* moron moron* imbecile cretin dumbass fool jerk loser losers clown freak creep"),
+    _lexicon("contempt", "stupid stupid* dumb pathetic worthless useless disgusting repulsive ugly brainless"),
     _lexicon("dehumanizing", "scum scumbag trash garbage filth vermin parasite parasites subhuman"),
-    _lexicon("profanity", "fuck* shit shitty bullshit bitch* bastard asshole assholes"),
+    _lexicon("profanity", "fuck fuck* shit shitty bullshit bitch bitch* bastard asshole assholes"),
     _lexicon("french_abuse", "connard connasse salaud salope abruti crétin imbécile ordure merde putain"),
     _lexicon("german_abuse", "arschloch dummkopf trottel vollidiot abschaum miststück scheiße wichser"),
     _lexicon("spanish_abuse", "idiota imbécil estúpido gilipollas pendejo cabrón escoria mierda"),
@@ -68,26 +68,30 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
     return votes
 
 
-def induce_lexicons(examples: Examples, count: int = 4, min_texts: int = 3, min_precision: float = 0.8) -> list[Voter]:
-    """Up to ``count`` word lists that explain the toxic examples, for abuse that the standard lists do not know.
+def induce_lexicons(
+    examples: Examples, suspected: Sequence[str], precisions: Sequence[float] = (0.98, 0.9, 0.75)
+) -> list[Voter]:
+    """Word lists, from strict to lenient, that explain the toxic examples. There are none without such examples.
 
-    Each list is a greedy cover, from terms that earlier lists have not taken. A term has to be right about
-    ``min_texts`` texts that its list has not yet explained, so words that merely stand next to abuse are not taken.
+    A list starts with the ``suspected`` terms that the examples do not refute, and gains terms for what those miss.
     """
-    rows, terms = np.nonzero(examples.present)
-    free, lexicons = np.ones(len(examples.vocabulary), bool), []
-    for number in range(1, count + 1):
-        open_rows, open_terms, chosen = rows, terms, []
-        while len(open_rows):
-            toxic, clean = (np.bincount(open_terms, side[open_rows], len(free)) for side in (examples.toxic, examples.clean))
-            eligible = free & (toxic >= min_texts) & (toxic >= min_precision * (toxic + clean))
-            if not eligible.any():
-                break
-            best = np.where(eligible, toxic - clean / (1 - min_precision), -np.inf).argmax()
-            free[best] = False
-            chosen.append(examples.vocabulary[best])
-            unexplained = ~examples.present[open_rows, best]
-            open_rows, open_terms = open_rows[unexplained], open_terms[unexplained]
-        if chosen:
-            lexicons.append(Voter(f"induced_{number}", tuple(chosen)))
-    return lexicons
+    if not examples.toxic.any():
+        return []
+    return [Voter(f"induced_{precision:.0%}", _greedy_cover(examples, suspected, precision)) for precision in precisions]
+
+
+def _greedy_cover(examples: Examples, suspected: Sequence[str], precision: float, min_texts: int = 3) -> tuple[str, ...]:
+    """New terms are judged on the texts not yet explained, so words that merely stand next to abuse are not taken."""
+    surplus = examples.toxic - precision * (examples.toxic + examples.clean)
+    holders = dict(zip(examples.vocabulary, examples.present.T))
+    chosen = [term for term in suspected if surplus[holders[term]].sum() >= 0]
+    explained = examples.present[:, np.isin(examples.vocabulary, chosen)].any(axis=1)
+    rows, terms = np.nonzero(examples.present & ~explained[:, None])
+    while len(rows):
+        gain = np.where(np.bincount(terms, examples.toxic[rows]) >= min_texts, np.bincount(terms, surplus[rows]), 0)
+        if gain.max() <= 0:
+            break
+        chosen.append(examples.vocabulary[gain.argmax()])
+        unexplained = ~examples.present[rows, gain.argmax()]
+        rows, terms = rows[unexplained], terms[unexplained]
+    return tuple(chosen)
