@@ -16,15 +16,26 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.sales import sales_by_line, sales_by_order, sales_fact
-from tillwise.plans import dashboard, loading, maintenance, publishing, risk, transfer
+from tillwise.plans import dashboard, loading, maintenance, publishing, risk, sync, transfer
 from tillwise.queries.index import all_queries
-from tillwise.schema import DEFAULTS, DELETE_REQUESTS, INTAKE_PRODUCTS, LINE_FEED, ORDER_UPDATES, Shop
+from tillwise.queries.inputs import TODAY
+from tillwise.schema import (
+    CUSTOMERS,
+    DEFAULTS,
+    DELETE_REQUESTS,
+    INTAKE_PRODUCTS,
+    LINE_FEED,
+    ORDER_UPDATES,
+    ORDERS,
+    PRODUCTS,
+    Shop,
+)
 from tillwise.session import build_session
 from tillwise.sources.database import Database
-from tillwise.sources.files import FORMATS, TableError, export_table, read_delivery, read_shop, read_table
+from tillwise.sources.files import FORMATS, TableError, export_table, read_delivery, read_shop, read_table, read_tables
 from tillwise.sources.warehouse import Warehouse, load_shop
 from tillwise.streaming import counters, ingest, pairs, revisions, scoring
-from tillwise.streaming.feeds import read_stream
+from tillwise.streaming.feeds import following, read_stream
 from tillwise.streaming.job import StreamJob
 
 Arguments = argparse.Namespace
@@ -43,28 +54,31 @@ _PUBLICATIONS = {
 
 
 class _Stream(NamedTuple):
-    """A job that `stream` can run. ``stored`` picks its arguments from the stored tables, if it needs any."""
+    """A job that `stream` can run. It looks things up in the tables it ``follows``, or ``starts_from`` the shop."""
 
     job: Callable[..., StreamJob]
-    stored: Callable[[Shop], list] | None = None
+    follows: tuple[str, ...] = ()
+    starts_from: Callable[[Shop], object] | None = None
     feed: str = LINE_FEED
-    remembers_lines: bool = True
 
 
 _STREAMS = {
     "daily-revenue": _Stream(counters.daily_revenue_job),
     "daily-distinct": _Stream(counters.daily_distinct_job),
     "customer-rfm": _Stream(counters.customer_rfm_job),
-    "leaderboard": _Stream(counters.leaderboard_job, lambda shop: [shop.products]),
-    "region-revenue": _Stream(counters.region_revenue_job, lambda shop: [shop.customers]),
-    "metrics": _Stream(counters.metrics_job, lambda shop: [shop.products, shop.customers]),
-    "ingest": _Stream(ingest.ingest_job, lambda shop: [shop.products, shop.customers]),
+    "leaderboard": _Stream(counters.leaderboard_job, (PRODUCTS,)),
+    "region-revenue": _Stream(counters.region_revenue_job, (CUSTOMERS,)),
+    "metrics": _Stream(counters.metrics_job, (PRODUCTS, CUSTOMERS)),
+    "ingest": _Stream(ingest.ingest_job, (PRODUCTS, CUSTOMERS)),
     "late-lines": _Stream(ingest.late_lines_job),
-    "anomalies": _Stream(scoring.scoring_job, lambda shop: [sales_by_line(shop)]),
-    "product-pairs": _Stream(pairs.product_pairs_job, lambda shop: [shop.products], remembers_lines=False),
-    "revised-revenue": _Stream(revisions.revised_revenue_job, lambda shop: [shop], ORDER_UPDATES, False),
+    "anomalies": _Stream(scoring.scoring_job, starts_from=sales_by_line),
+    "product-pairs": _Stream(pairs.product_pairs_job, (PRODUCTS,)),
+    "revised-revenue": _Stream(revisions.revised_revenue_job, starts_from=lambda shop: shop, feed=ORDER_UPDATES),
 }
 
+_SELECTION = ("start", "end", "regions")
+_REPORT_OPTIONS = (*_SELECTION, "today", "k", "stage", "read_at")
+
 
 def _outcome_counts(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome")
@@ -90,25 +104,42 @@ def _refresh(spark: SparkSession, given: Arguments) -> DataFrame:
 def _append(spark: SparkSession, given: Arguments) -> DataFrame:
     """Add a raw delivery to the stored tables, once."""
     delivery = read_delivery(spark, given.source, given.format)
-    return _outcome_counts(loading.append_delivery(Warehouse(spark, given.warehouse), delivery, given.delivery_id))
+    warehouse = Warehouse(spark, given.warehouse)
+    return _outcome_counts(loading.append_delivery(warehouse, delivery, given.delivery_id, given.today))
 
 
 def _merge_orders(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Merge a log of order changes into the stored orders and the mart."""
-    updates = read_table(spark, given.source, ORDER_UPDATES, given.format)
-    return maintenance.merge_order_updates(Warehouse(spark, given.warehouse), updates).groupBy("action").count()
+    """Merge a log of order changes into the stored orders."""
+    warehouse, updates = Warehouse(spark, given.warehouse), read_table(spark, given.source, ORDER_UPDATES, given.format)
+    return maintenance.merge_order_updates(warehouse, updates, given.today).groupBy("action").count()
+
+
+def _history(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Merge a log of order changes into the orders' history. Run it before the log's first merge-orders."""
+    warehouse, updates = Warehouse(spark, given.warehouse), read_table(spark, given.source, ORDER_UPDATES, given.format)
+    maintenance.start_order_history(warehouse, warehouse.read(ORDERS))
+    return maintenance.extend_order_history(warehouse, updates).groupBy("is_current").count()
+
+
+def _sync(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Apply order changes, a raw delivery and delete requests, with the fact, mart and metrics following."""
+    updates, requests = read_tables(spark, given.source, [ORDER_UPDATES, DELETE_REQUESTS], given.format)
+    delivery = read_delivery(spark, given.source, given.format)
+    totals = sync.nightly_sync(Warehouse(spark, given.warehouse), updates, delivery, requests, given.today)
+    return totals.where("stage = 'deleted'").drop("stage")
 
 
 def _upsert_catalog(spark: SparkSession, given: Arguments) -> DataFrame:
     """Upsert a raw product delivery into the stored catalog."""
     raw_products = read_table(spark, given.source, INTAKE_PRODUCTS, given.format, may_lack=DEFAULTS)
-    return maintenance.upsert_catalog(Warehouse(spark, given.warehouse), raw_products).groupBy("action").count()
+    catalog = maintenance.upsert_catalog(Warehouse(spark, given.warehouse), raw_products, given.today)
+    return catalog.groupBy("action").count()
 
 
 def _delete(spark: SparkSession, given: Arguments) -> DataFrame:
     """Carry out delete requests, along with every dependent row."""
     requests = read_table(spark, given.source, DELETE_REQUESTS, given.format)
-    removed = maintenance.cascade_delete(Warehouse(spark, given.warehouse), requests)
+    removed = maintenance.cascade_delete(Warehouse(spark, given.warehouse), requests, given.today)
     return removed.groupBy("table_name", "cause").count()
 
 
@@ -128,15 +159,27 @@ def _stream(spark: SparkSession, given: Arguments) -> DataFrame | None:
     """Start or resume a streaming job."""
     stream = _STREAMS[given.job]
     feed = read_stream(spark, given.source, stream.feed, max_bytes=given.max_bytes)
-    stored = stream.stored(load_shop(spark, given.stored or given.warehouse)) if stream.stored else []
-    options = {"horizon": given.horizon} if stream.remembers_lines else {}
-    job = stream.job(Warehouse(spark, given.warehouse), feed, *stored, **options)
+    location = given.stored or given.warehouse
+    stored = [following(spark, location, table) for table in stream.follows]
+    if stream.starts_from:
+        stored.append(stream.starts_from(load_shop(spark, location)))
+    job = stream.job(Warehouse(spark, given.warehouse), feed, *stored)
     return job.start(given.every).awaitTermination() if given.every else job.catch_up()
 
 
 def _query(spark: SparkSession, given: Arguments) -> DataFrame:
     """Run a ready-made report."""
-    return all_queries()[given.name](spark, given.source)
+    query = all_queries()[given.name]
+    taken = set(inspect.signature(query).parameters)
+    options = {name: value for name in _REPORT_OPTIONS if (value := getattr(given, name)) is not None}
+    if "selection" in taken:
+        taken.update(_SELECTION)
+    elif given.name in dashboard.DATASETS:
+        # These views show all sales, as they do in the dashboard.
+        options = {name: value for name, value in options.items() if name not in _SELECTION}
+    if unknown := sorted(options.keys() - taken):
+        raise ValueError(f"{given.name} does not take {', '.join(unknown)}.")
+    return query(spark, given.source, **options)
 
 
 def _sql(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -156,16 +199,31 @@ def _folders(spark: SparkSession, given: Arguments) -> None:
         print(folder)
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def _length(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description=__doc__)
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     shared = {
         "source": {"help": "folder with the input tables"},
         "settings": {"type": Path, "help": "JSON file with the JDBC url, and any properties and table_names"},
         "warehouse": {"help": "folder of the warehouse"},
         "--format": {"choices": FORMATS, "default": "parquet", "help": "format of the input files"},
-        "--today": {"type": date.fromisoformat, "default": datetime.now(timezone.utc).date(), "metavar": "YYYY-MM-DD"},
+        "--today": {**day, "default": datetime.now(timezone.utc).date()},
+        "--start": {**day, "help": "first day of the sales to report on"},
+        "--end": {**day, "help": "last day of the sales to report on"},
+        "--regions": {"nargs": "*", "help": "regions of the sales to report on"},
         "--output": {"help": "write the whole result to this new folder instead of showing its first rows"},
         "--output-format": {"choices": FORMATS, "default": "parquet"},
     }
@@ -180,28 +238,30 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     load, export = ("source", "warehouse", "--format"), ("--output", "--output-format")
+    change, selection = (*load, "--today"), ("--start", "--end", "--regions")
     add("bootstrap", _bootstrap, *load)
     add("import-database", _import_database, "settings", "warehouse")
-    add("refresh", _refresh, *load, "--today")
-    add("append", _append, *load).add_argument("--delivery-id", help="by default a delivery is known by its content")
-    add("merge-orders", _merge_orders, *load)
-    add("upsert-catalog", _upsert_catalog, *load)
-    add("delete", _delete, *load)
+    add("refresh", _refresh, *change)
+    add("append", _append, *change).add_argument("--delivery-id", help="by default a delivery is known by its content")
+    add("merge-orders", _merge_orders, *change)
+    add("history", _history, *load)
+    add("upsert-catalog", _upsert_catalog, *change)
+    add("delete", _delete, *change)
+    add("sync", _sync, *change)
     add("publish", _publish, "warehouse", "--today", table={"choices": _PUBLICATIONS})
-
-    command = add("dashboard", _dashboard, "source", "warehouse", "--today")
-    command.add_argument("--start", type=date.fromisoformat, metavar="YYYY-MM-DD")
-    command.add_argument("--end", type=date.fromisoformat, metavar="YYYY-MM-DD")
-    command.add_argument("--regions", nargs="*")
+    add("dashboard", _dashboard, "source", "warehouse", "--today", *selection)
 
     command = add("stream", _stream, "source", "warehouse", job={"choices": _STREAMS})
     command.add_argument("--stored", help="where the stored tables are, if not in the warehouse written to")
     command.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
-    command.add_argument("--horizon", help="forget line ids after this long, such as '60 days'")
     command.add_argument("--max-bytes", type=int, help="the most input that one batch takes")
 
     queries = all_queries()
-    command = add("query", _query, "source", *export, name={"choices": queries, "metavar": "NAME"})
+    command = add("query", _query, "source", *selection, *export, name={"choices": queries, "metavar": "NAME"})
+    command.add_argument("--today", **day, help=f"the day that the report is for; {TODAY} by default")
+    command.add_argument("--k", type=_length, help="the length of a ranking")
+    command.add_argument("--stage", help="a lifecycle stage, such as Viral")
+    command.add_argument("--read-at", type=_instant, help="when published metrics are read; UTC unless it says")
     summaries = (f"  {name:28}{inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
     command.epilog = "\n".join(["reports:", *summaries])
 
@@ -220,7 +280,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             export_table(result, given.output, given.output_format)
         elif result is not None:
             result.show(truncate=40)
-    except (TableError, AnalysisException) as error:
+    except (TableError, AnalysisException, ValueError) as error:
         print(f"tillwise: {error}", file=sys.stderr)
         return 1
     return 0

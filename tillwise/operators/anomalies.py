@@ -121,7 +121,6 @@ def anomaly_report(sales: DataFrame, forest: IsolationForest = SALES_FOREST) ->
     """
     features = anomaly_features(sales).drop("customer_id")
     points = price_points(features)
-    fitted, limits = run_together(sales.sparkSession, [lambda: forest.fit(points), lambda: line_limits(points)])
-    unusual = fitted.scored.where(F.col("score") > fitted.thresholds.select("threshold").scalar())
+    unusual, limits = run_together(sales.sparkSession, [lambda: forest.outliers(points), lambda: line_limits(points)])
     flagged = features.join(unusual, _POINT_KEY, "left_semi").select(features.columns)
     return explain_anomalies(flagged, limits).orderBy(F.desc("revenue"), "item_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import ratio
 from tillwise.operators.components import connected_components
 from tillwise.operators.frames import union_all
-from tillwise.operators.pairs import Baskets, count_pairs
+from tillwise.operators.pairs import Baskets
 from tillwise.operators.ranking import top_k
 from tillwise.operators.skew import with_group_totals
 from tillwise.sources.scratch import materialize
@@ -18,8 +18,8 @@ _POPULAR_NAMES_PER_PAIR = 10
 
 def product_pairs(sales: DataFrame) -> DataFrame:
     """For every two product names that share a basket, the number of ``orders`` that hold both."""
-    members = sales.select("order_id", F.col("product_name").alias("item")).distinct()
-    return count_pairs(members).toDF("name_a", "name_b", "orders")
+    baskets = Baskets(sales, "product_name")
+    return baskets.count_pairs(baskets.members).toDF("name_a", "name_b", "orders")
 
 
 def top_pairs(sales: DataFrame, k: int = 8) -> DataFrame:
@@ -32,11 +32,12 @@ def top_pairs(sales: DataFrame, k: int = 8) -> DataFrame:
     baskets = Baskets(sales, "product_name")
     popular = _POPULAR_NAMES_PER_PAIR * k
     names = baskets.items.orderBy(F.desc("baskets"), "item").take(popular + 1)
-    pairs = materialize(count_pairs(baskets.members.where(F.col("item").isin([name.item for name in names[:popular]]))))
+    is_popular = F.col("item").isin([name.item for name in names[:popular]])
+    pairs = materialize(baskets.count_pairs(baskets.members.where(is_popular)))
     best = pairs.orderBy(F.desc("orders")).take(k)
     floor = best[-1].orders if best and len(best) == k else 1
     if len(names) > popular and names[popular].baskets >= floor:
-        pairs = baskets.frequent_pairs(floor)
+        pairs = baskets.contenders(k, floor).where("item < partner").toDF(*pairs.columns)
     return top_k(pairs, k, F.desc("orders"), "item_a", "item_b").select(
         F.col("item_a").alias("name_a"),
         F.col("item_b").alias("name_b"),

@@ -8,13 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import money_or_zero, ratio, sums
-from tillwise.functions.rules import first_match
+from tillwise.functions.dates import week_start
+from tillwise.functions.measures import money, money_or_zero, ratio, sums
+from tillwise.functions.rules import first_match, lookup
+from tillwise.operators.frames import overall
 from tillwise.operators.ranking import top_k, with_row_numbers
-from tillwise.operators.skew import with_group_totals
+from tillwise.operators.sales import product_totals, with_line_measures
+from tillwise.operators.skew import splittable, with_group_totals
 from tillwise.schema import CHOICES
+from tillwise.sources.scratch import materialize
 
 UNKNOWN_LIFECYCLE = "Desconhecido"
+RISING, DECLINING = "Tendência crescente", "Vendas em declínio"
+EVIDENCE = ("observed", "threshold")
 
 _FIGURES = ("units", "price_sum", "line_count", "revenue")
 
@@ -73,21 +79,58 @@ def catalog_with_sales(products: DataFrame, sold_products: DataFrame, key: str =
 
 
 def lifecycle_reasons(products: DataFrame, sold_products: DataFrame, stage: str | None = None) -> DataFrame:
-    """Explain each product's stored lifecycle stage by the sales of its name. The stage is never inferred."""
+    """Explain each product's stored lifecycle stage by the sales of its name. The stage is never inferred.
+
+    ``observed`` is the figure that decided the ``reason`` and ``threshold`` its limit. Both are null where none did.
+    """
+
+    def explanation(reason: str, observed: Column | None = None, threshold: int | None = None) -> Column:
+        figures = (money(F.lit(value)).alias(name) for name, value in zip(EVIDENCE, (observed, threshold)))
+        return F.struct(F.lit(reason).alias("reason"), *figures)
+
+    def above(in_stage: Column, observed: Column, threshold: int, reason: str) -> tuple[Column, Column]:
+        return in_stage & (observed > threshold), explanation(reason, observed, threshold)
+
     viral, stable = F.col("lifecycle") == "Viral", F.col("lifecycle") == "Stable"
     units, price_sum = F.col("units"), F.col("price_sum")
     # The explanations that the dashboard shows, with the limits from which they apply.
     reasons = [
-        (viral & (units > 1000), "Alto volume"),
-        (viral & (price_sum > 50000), "Alto faturamento"),
-        (viral, "Tendência crescente"),
-        (stable & (units > 500), "Volume consistente"),
-        (stable & (price_sum > 20000), "Faturamento estável"),
-        (stable, "Desempenho previsível"),
-        (units < 100, "Baixo volume"),
+        above(viral, units, 1000, "Alto volume"),
+        above(viral, price_sum, 50000, "Alto faturamento"),
+        (viral, explanation(RISING)),
+        above(stable, units, 500, "Volume consistente"),
+        above(stable, price_sum, 20000, "Faturamento estável"),
+        (stable, explanation("Desempenho previsível")),
+        (units < 100, explanation("Baixo volume", units, 100)),
     ]
     catalog = _in_stage(catalog_with_sales(products, sold_products), stage).drop("mean_price", "revenue")
-    return catalog.withColumn("reason", first_match(reasons, "Vendas em declínio"))
+    explained = catalog.withColumn("_why", first_match(reasons, explanation(DECLINING, units, 100)))
+    return explained.select(*catalog.columns, "_why.*")
+
+
+def weekly_slopes(sales: DataFrame, min_weeks: int = 5) -> DataFrame:
+    """The least-squares ``slope`` of each name's weekly units, from its first week to the last week with any sale.
+
+    Weeks without sales count as 0 and add nothing to the sums, so they need no rows. The sums are exact, and so is the
+    slope's sign. Names with fewer than ``min_weeks`` weeks are left out. ``sales`` is read twice.
+    """
+    week = F.floor(F.unix_date(week_start("order_date")) / 7).cast("decimal(9,0)")
+    names = sales.groupBy("product_name").agg(
+        F.min(week).alias("first"), *sums("quantity"), F.sum(week * F.col("quantity")).alias("moment")
+    )
+    first, last = F.col("first"), F.col("last")
+    weeks, rise = (last - first + 1).cast("double"), 2 * F.col("moment") - (first + last) * F.col("quantity")
+    long_enough = names.withColumn("last", overall(sales, F.max(week))).where(weeks >= min_weeks)
+    return long_enough.select("product_name", ratio(6 * rise, weeks**3 - weeks).alias("slope"))
+
+
+def lifecycle_evidence(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """``lifecycle_reasons`` with the name's weekly ``slope``, and whether a claimed rise or decline is ``supported``."""
+    sales = materialize(sales.select("product_id", "product_name", "order_date", "quantity", "unit_price", "unit_cost"))
+    reasons = lifecycle_reasons(products, product_totals(with_line_measures(sales)))
+    supported = lookup("reason", {RISING: F.col("slope") > 0, DECLINING: F.col("slope") < 0}).alias("supported")
+    trended = reasons.join(splittable(weekly_slopes(sales)), "product_name", "left")
+    return trended.select("product_id", "lifecycle", "reason", *EVIDENCE, "slope", supported)
 
 
 def leaderboard(units_by_name: DataFrame, k: int = 100) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import ratio
+from tillwise.operators.frames import listed
 from tillwise.operators.rfm import SegmentRules
 from tillwise.sources.scratch import materialize
 
 _KNOWN = ("recency", "tenure", "orders", "orders_last_year")
-_UNINFORMED_PROBABILITY = 0.5
 _AUC_STEPS = 100_000
 
 
@@ -25,25 +25,31 @@ def predict_churn(
     """For everyone who bought by ``cutoff``, the chance of no purchase in the ``horizon_days`` after it.
 
     The model learns from ``past_periods`` earlier cutoffs whose outcomes were known by ``cutoff``; four periods of 90
-    days even out the seasons. Later sales only fill in ``churned``, what really happened. If nobody had bought by the
-    earlier cutoffs there is nothing to learn from, and every probability is one half.
+    days even out the seasons. A period is as long as the horizon, but no longer than half of the history. The odds of a
+    purchase are taken to grow in proportion to the time allowed, which carries the model over to the whole horizon.
+    Later sales only fill in ``churned``, what really happened.
     """
-    cutoffs = [cutoff - timedelta(days=horizon_days * period) for period in range(past_periods + 1)]
-    histories = materialize(_histories(sold_orders, cutoffs, horizon_days))
-    past, current = histories.where(F.col("cutoff") < cutoff), histories.where(F.col("cutoff") == cutoff)
-    if past.isEmpty():
-        probability = F.lit(_UNINFORMED_PROBABILITY)
-    else:
-        current = _learn(past).transform(current.withColumn("features", _features()))
-        probability = vector_to_array(F.col("probability"))[1]
+    purchases = materialize(sold_orders.select("customer_id", "order_date"))
+    first_sale = purchases.agg(F.min("order_date")).first()[0] or cutoff
+    period_days = min(horizon_days, max((cutoff - first_sale).days // 2, 1))
+    cutoffs = [cutoff - timedelta(days=period_days * period) for period in range(1, past_periods + 1)]
+    model = _learn(_histories(purchases, cutoffs, period_days))
+
+    current = model.transform(_histories(purchases, [cutoff], horizon_days).withColumn("features", _features()))
+    away = vector_to_array(F.col("probability"))[1]
+    probability = away / (away + (1 - away) * horizon_days / period_days)
     return current.select("customer_id", "recency", "churned", probability.alias("churn_probability"))
 
 
 def _learn(past: DataFrame) -> LogisticRegressionModel:
-    """Equal histories become one weighted example, so the solver's passes hardly grow with the number of buyers."""
+    """Equal histories become one weighted example, so the solver's passes hardly grow with the number of buyers.
+
+    As in Laplace's rule of succession, one new buyer is added for each outcome. So there is a model for any history.
+    """
     distinct = past.groupBy(*_KNOWN, F.col("churned").cast("double").alias("label")).count()
+    prior = listed(past.sparkSession, "label", [0.0, 1.0]).selectExpr("0", "0", "1", "1", "label", "1")
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.001, maxIter=50, tol=1e-4)
-    return regression.fit(distinct.withColumn("features", _features()))
+    return regression.fit(distinct.union(prior).withColumn("features", _features()))
 
 
 def _histories(sold_orders: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:

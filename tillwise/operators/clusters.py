@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -14,7 +15,10 @@ from tillwise.session import run_together
 from tillwise.sources.scratch import materialize
 
 _CELLS_PER_DEVIATION = 20
-_MIN_CELLS_PER_CLUSTER = 50
+_TOLERANCE = 0.01
+_MAX_PASSES = 100
+
+Point = list[float]
 
 
 def rfm_clusters(buyers: DataFrame, k: int = 5, restarts: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -24,24 +28,46 @@ def rfm_clusters(buyers: DataFrame, k: int = 5, restarts: int = 3, seed: int = D
     can settle in a poor optimum, so the tightest of several ``restarts`` wins.
 
     The hundred or so passes that this takes do not read the buyers. All buyers are first added up into the cells of a
-    fine grid, whose number hardly grows with theirs, and each cell weighs in at its buyers' mean. Every buyer then
-    goes to the centre nearest to their own position.
+    fine grid, whose number hardly grows with theirs, and each cell weighs in at its buyers' mean. Passes over the
+    buyers themselves then move the centres until they are at rest.
     """
     axes = _standardised_axes(buyers)
     if not axes:
         return buyers.withColumn("cluster_id", F.lit(0))
-    cells = _weighted_means(buyers, axes, [F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes])
-    if cells.count() < _MIN_CELLS_PER_CLUSTER * k:
-        cells = _weighted_means(buyers, axes, axes)
-    search = partial(KMeans, k=k, initSteps=3, maxIter=100, tol=0.01, weightCol="buyers", predictionCol="cluster_id")
+    located = buyers.withColumn("_point", F.array(*axes))
+    cells = buyers.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes))
+    cells = cells.agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("buyers"))
+    cells = materialize(cells.select("mean", "buyers")).withColumn("features", array_to_vector(F.col("mean")))
+    search = partial(KMeans, k=k, initSteps=3, maxIter=_MAX_PASSES, tol=_TOLERANCE, weightCol="buyers")
     fits = [partial(search(seed=seed + restart).fit, cells) for restart in range(restarts)]
     tightest = min(run_together(buyers.sparkSession, fits), key=lambda model: model.summary.trainingCost)
-    return tightest.transform(buyers.withColumn("features", array_to_vector(F.array(*axes)))).drop("features")
+    centres = _refine(located, [centre.tolist() for centre in tightest.clusterCenters()], k)
+    return located.withColumn("cluster_id", _nearest(centres)["cluster_id"]).drop("_point")
+
+
+def _nearest(centres: list[Point]) -> Column:
+    """The squared ``distance`` from a row's point to the nearest centre, and that centre's ``cluster_id``."""
+
+    def option(cluster: int, centre: Point) -> Column:
+        distance = sum(F.pow(F.col("_point")[axis] - value, 2) for axis, value in enumerate(centre))
+        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster_id"))
+
+    return F.array_min(F.array(*(option(*numbered) for numbered in enumerate(centres))))
 
 
-def _weighted_means(buyers: DataFrame, axes: list[Column], cell: list[Column]) -> DataFrame:
-    means = buyers.groupBy(*cell).agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("buyers"))
-    return materialize(means.select("mean", "buyers")).withColumn("features", array_to_vector(F.col("mean")))
+def _refine(located: DataFrame, centres: list[Point], k: int) -> list[Point]:
+    """Lloyd's passes. While there are fewer than ``k`` clusters, the point farthest from its centre starts another."""
+    mean = F.array(*(F.avg(F.col("_point")[axis]) for axis in range(len(centres[0]))))
+    farthest = F.when(F.min("_point") < F.max("_point"), F.max(F.struct("distance", "_point")))
+    for _ in range(_MAX_PASSES + k):
+        assigned = located.select("_point", _nearest(centres).alias("nearest")).select("_point", "nearest.*")
+        clusters = sorted(assigned.groupBy("cluster_id").agg(mean, farthest).collect())
+        outliers = sorted(outlier for _, _, outlier in clusters if outlier) if len(clusters) < k else []
+        moved = [middle for _, middle, _ in clusters] + [point for _, point in outliers[-1:]]
+        if not outliers and len(moved) == len(centres) and max(map(math.dist, moved, centres)) <= _TOLERANCE:
+            break
+        centres = moved
+    return centres
 
 
 def _standardised_axes(buyers: DataFrame) -> list[Column]:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import sums
 from tillwise.operators.finance import order_summary
-from tillwise.operators.ranking import top_k
+from tillwise.operators.ranking import top_k, with_row_numbers
 
 
 def revenue_by_region(sold_orders: DataFrame) -> DataFrame:
     """The derived regions ranked by revenue. Sales without a region are left out."""
     regions = sold_orders.where(F.col("region").isNotNull()).groupBy("region").agg(*sums("revenue"))
-    return regions.withColumn("place", F.row_number().over(Window.orderBy(F.desc("revenue"), "region")))
+    ranked = with_row_numbers(regions, "place", F.desc("revenue"), "region")
+    return ranked.withColumn("place", F.col("place").cast("int"))
 
 
 def state_summary(sold_orders: DataFrame) -> DataFrame:

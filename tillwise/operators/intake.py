@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -151,11 +151,14 @@ def _with_new_ids(judged: DataFrame, last_id: int) -> DataFrame:
     return numbered.withColumn("id", F.when(F.isnull("rejection"), F.col("id") + last_id))
 
 
-def fingerprint(delivery: Delivery) -> str:
-    """A name for a delivery's content, the same wherever its files lie and however its rows are spread over them."""
-    hashes = union_all(
-        raw.select(F.xxhash64(F.lit(table), F.to_json(F.struct(*SCHEMAS[table].names))).alias("hash"))
-        for table, raw in delivery.by_name().items()
-    )
-    rows, digest = hashes.agg(F.count("*"), F.zeroifnull(F.bit_xor("hash"))).first()
-    return f"{rows}-{digest % 2**64:016x}"
+def fingerprint(tables: Mapping[str, DataFrame]) -> str:
+    """A name for the content of declared tables, the same wherever their files lie and however the rows are spread."""
+
+    def row_hash(table: str) -> Column:
+        # The hash skips nulls, so it is told where they are.
+        columns = SCHEMAS[table].names
+        return F.xxhash64(F.lit(table), *columns, *map(F.isnull, columns)).alias("hash")
+
+    hashes = union_all(rows.select(row_hash(table)) for table, rows in tables.items())
+    rows, digest = hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38,0)"))).first()
+    return f"{rows}-{int(digest or 0) % 2**64:016x}"

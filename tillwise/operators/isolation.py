@@ -7,6 +7,7 @@ not depend on how that table is stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,23 +43,40 @@ class IsolationForest:
             F.sum("weight").alias("_rows"), F.ceil(F.count("*") / _POINTS_PER_SHARD).alias("_shards")
         )
         sizes = materialize(sizes.where(F.col("_rows") >= max(self.min_rows, 2)))
-        forests = materialize(self._grow(points.join(sizes, "model")))
+        pools = self._pool(points.join(sizes, "model")).groupBy("model")
+        forests = materialize(pools.applyInArrow(self._grower(), _FOREST_SCHEMA))
         scored = materialize(self._score(points, forests, sizes))
         limits = exact_quantile(scored, "score", round(1 - self.contamination, 12), by=["model"], weight="weight")
         return FittedForests(forests, scored, materialize(limits.select("model", F.col("quantile").alias("threshold"))))
 
+    def outliers(self, points: DataFrame) -> DataFrame:
+        """The points that ``fit`` would score above the threshold, if all belong to one model.
+
+        That model's size, sample, forest and threshold are small, so they are kept as values instead of tables.
+        """
+        rows = points.agg(F.sum("weight")).first()[0] or 0
+        if rows < max(self.min_rows, 2):
+            return points.limit(0)
+        forest = self._grower()(self._pool(points.withColumn("_rows", F.lit(rows))).toArrow()).to_pylist()[0]
+        scored = materialize(points.withColumn("score", self.score_with(forest)))
+        limit = exact_quantile(scored, "score", round(1 - self.contamination, 12), weight="weight").first().quantile
+        return scored.where(F.col("score") > limit).drop("score")
+
     def _feature_columns(self) -> list[Column]:
         return [F.col(feature).cast("double").alias(name) for feature, name in zip(self.features, self._input_names())]
 
     def _input_names(self) -> list[str]:
         return [f"_x{index}" for index in range(len(self.features))]
 
-    def _grow(self, sized: DataFrame) -> DataFrame:
-        """Thin each model's rows to about as many as its trees sample in all, and grow the trees on that pool."""
+    def _pool(self, sized: DataFrame) -> DataFrame:
+        """Thin each model's rows to about as many as its trees sample in all."""
+        rate = F.least(self.trees * self.sample_size / F.col("_rows"), F.lit(1.0))
+        copies = F.floor(F.col("weight") * rate + uniform(self.seed, "forest", *self._feature_columns()))
+        return sized.select("model", *self._feature_columns(), copies.alias("copies")).where("copies > 0")
+
+    def _grower(self) -> Callable[[pa.Table], pa.Table]:
+        """A function from one model's pool to its forest, which can be sent to executors."""
         inputs, trees, sample_size, seed = self._input_names(), self.trees, self.sample_size, self.seed
-        rate = F.least(trees * sample_size / F.col("_rows"), F.lit(1.0))
-        copies = F.floor(F.col("weight") * rate + uniform(seed, "forest", *self._feature_columns()))
-        pool = sized.select("model", *self._feature_columns(), copies.alias("copies")).where("copies > 0")
 
         def grow_forest(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by([(name, "ascending") for name in inputs])
@@ -66,7 +84,7 @@ class IsolationForest:
             arrays = grow(np.repeat(distinct, rows["copies"].to_numpy(), axis=0), trees, sample_size, seed)
             return pa.table({"model": rows["model"][:1], **{name: [array] for name, array in arrays.items()}})
 
-        return pool.groupBy("model").applyInArrow(grow_forest, _FOREST_SCHEMA)
+        return grow_forest
 
     def _score(self, points: DataFrame, forests: DataFrame, sizes: DataFrame) -> DataFrame:
         """Cut each model's points into shards and send its forest to each, so any number of models can be served."""
@@ -85,7 +103,7 @@ class IsolationForest:
         shards_with_forest = sharded.groupBy("model", "_shard").cogroup(copies.groupBy("_model", "_shard"))
         return shards_with_forest.applyInArrow(score_shard, schema)
 
-    def score_with(self, forest: Row) -> Column:
+    def score_with(self, forest: Row | dict) -> Column:
         """The score of each row under one collected forest (under 0.5 MB by default). It also works on streams."""
         arrays = [np.array(forest[name]) for name in _TREE_ARRAYS]
 

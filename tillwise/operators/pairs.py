@@ -1,77 +1,50 @@
 """Exact counts of the items that share baskets, however large a basket is.
 
-``members`` is a table of distinct ``(order_id, item)``. Three things keep the work on it in hand:
+Three things keep the work in hand:
 
-* A wide basket is cut into tiles, so that no task holds it whole or produces all of its pairs.
+* A basket is paired in ``tiles``, so that no task holds a large one whole.
 * Where only frequent sets matter, items and subsets that are too rare are dropped before any pairing.
-* The few widest baskets, the *giants*, are not paired at all where that can be avoided. Each item carries one bit
-  per giant that holds it, and the bits that a set's items share are added to the set's count afterwards.
+* ``wide_baskets`` are not paired at all, unless all pairs are asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.rules import first_match
 from tillwise.operators.ranking import top_k_per_group
-from tillwise.operators.skew import shuffle_partitions
+from tillwise.operators.tiles import block_counts, pairs_within
+from tillwise.operators.wide_baskets import WideBaskets, find_wide
+from tillwise.session import run_together
 from tillwise.sources.scratch import materialize
 
-TILE_WIDTH = 256
-MAX_GIANTS = 4
+# What names one of ``Baskets.partner_lists``.
+LIST_KEY = ["item", "of_kind"]
 
 
-def pairs_within(members: DataFrame, group: Sequence[str] = ("order_id",)) -> DataFrame:
-    """The ``group`` columns with each two distinct items of the group, as ``item_a < item_b``.
+class Baskets:
+    """The baskets of some sales, written down once as distinct ``(order_id, item)`` for the passes that counting takes.
 
-    A group's items are dealt into blocks of ``TILE_WIDTH``, and each two blocks meet as a tile of their own, which
-    yields ``TILE_WIDTH`` squared pairs at most. An ordinary basket is a single tile.
+    ``keep`` names columns of the order that ``members`` should have too.
     """
-    whole_group = Window.partitionBy(*group)
-    numbered = members.withColumns(
-        {"position": F.row_number().over(whole_group.orderBy("item")), "size": F.count("*").over(whole_group)}
-    )
-    blocks = (
-        numbered.where("size > 1")
-        .groupBy(*group, _block_of("position").alias("block"), _block_of("size").alias("last_block"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    sides = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), "last_block"))).withColumns(
-        {"tile_row": F.least("block", "other"), "tile_column": F.greatest("block", "other")}
-    )
-    # Tiles are small but their output is not, so the partition count is stated to keep Spark from merging by size.
-    tile = [*group, "tile_row", "tile_column"]
-    tiles = (
-        sides.repartition(shuffle_partitions(members), *tile)
-        .groupBy(*tile)
-        .agg(F.min_by("items", "block").alias("left"), F.max_by("items", "block").alias("right"))
-    )
-    return (
-        tiles.select(*group, F.explode("left").alias("item_a"), "right")
-        .select(*group, "item_a", F.explode("right").alias("item_b"))
-        .where("item_a < item_b")
-    )
-
-
-def _block_of(position: str) -> Column:
-    return F.floor((F.col(position) - 1) / TILE_WIDTH).cast("int")
-
-
-def count_pairs(members: DataFrame) -> DataFrame:
-    """``(item_a, item_b, orders)`` for every two items that share a basket."""
-    return pairs_within(members).groupBy("item_a", "item_b").agg(F.count("*").alias("orders"))
-
 
-class Baskets:
-    """The baskets of some sales, written down once for the several passes that counting takes."""
+    def __init__(self, sales: DataFrame, item: str, keep: Sequence[str] = ()):
+        self.members = materialize(sales.select("order_id", F.col(item).alias("item"), *keep).distinct())
+        counted = self.members.groupBy("item").agg(F.count("*").alias("baskets"))
+        self.items, self._blocks = run_together(
+            sales.sparkSession, [lambda: materialize(counted), lambda: materialize(block_counts(self.members))]
+        )
 
-    def __init__(self, sales: DataFrame, item: str):
-        self.members = materialize(sales.select("order_id", F.col(item).alias("item")).distinct())
-        self.items = materialize(self.members.groupBy("item").agg(F.count("*").alias("baskets")))
+    @cached_property
+    def _by_width(self) -> tuple[DataFrame, WideBaskets | None]:
+        """The members of the ordinary baskets, and the wide baskets if there are any."""
+        members, wide = self.members.select("order_id", "item"), find_wide(self._blocks)
+        if wide is None:
+            return members, None
+        return members.join(wide, "order_id", "left_anti"), WideBaskets(members.join(wide, "order_id", "left_semi"))
 
     def total(self) -> Column:
         """The number of baskets, as a value for use in expressions."""
@@ -83,25 +56,29 @@ class Baskets:
             frame = frame.join(self.items.toDF(column, f"{column}_baskets"), column)
         return frame
 
+    def count_pairs(self, members: DataFrame) -> DataFrame:
+        """``(item_a, item_b, orders)`` for every two items that share a basket among these of ``self.members``."""
+        return pairs_within(members, self._blocks).groupBy("item_a", "item_b").agg(F.count("*").alias("orders"))
+
     def frequent_sets(self, min_orders: int, max_size: int) -> list[DataFrame]:
         """For each size from 2 to ``max_size``, the item sets that at least ``min_orders`` baskets hold.
 
         The table for size n has ``item_1 < ... < item_n`` and ``orders``. Sets grow level by level, as in Agrawal and
-        Srikant's AprioriTid (VLDB 1994): within a basket, two frequent sets that differ only in their last item
-        propose their union. With fewer than ``min_orders`` giants, each frequent set is proposed by another basket.
+        Srikant's AprioriTid (VLDB 1994): within an ordinary basket, two frequent sets that differ only in their last
+        item propose their union. A frequent set that no such basket proposes is frequent in the wide ones alone.
         """
-        giants = _Giants(self.members, min(MAX_GIANTS, min_orders - 1))
-        occurrences, frequent = giants.other_members, self.items.where(F.col("baskets") >= min_orders)
+        occurrences, wide = self._by_width
+        frequent, in_wide = self.items.where(F.col("baskets") >= min_orders), wide and wide.frequent_sets(min_orders)
         prefix, levels = [], []
         for size in range(2, max_size + 1):
             kept = occurrences.join(frequent, [*prefix, "item"], "left_semi")
-            occurrences = pairs_within(kept, ["order_id", *prefix])
+            occurrences = pairs_within(kept, self._blocks, ["order_id", *prefix])
             prefix.append(f"item_{size - 1}")
             occurrences = occurrences.toDF("order_id", *prefix, "item")
             is_read_again = size < max_size
             occurrences = materialize(occurrences) if is_read_again else occurrences
             counts = occurrences.groupBy(*prefix, "item").agg(F.count("*").alias("orders"))
-            counts = giants.add_to(counts.where(F.col("orders") >= min_orders - len(giants.ids)), [*prefix, "item"])
+            counts = _completed(counts, next(in_wide), wide) if wide else counts
             frequent = counts.where(F.col("orders") >= min_orders)
             frequent = materialize(frequent) if is_read_again else frequent
             levels.append(frequent.withColumnRenamed("item", f"item_{size}"))
@@ -111,48 +88,57 @@ class Baskets:
         """The rows of ``count_pairs`` with at least ``min_orders``."""
         return self.frequent_sets(min_orders, max_size=2)[0].toDF("item_a", "item_b", "orders")
 
+    def contenders(self, k: int, min_orders: int = 1) -> DataFrame:
+        """``(item, partner, orders)`` with at least ``min_orders``, among which are each item's ``k`` best, ties by item."""
+        members, wide = self._by_width
+        if min_orders > 1:
+            members = members.join(self.items.where(F.col("baskets") >= min_orders), "item", "left_semi")
+        counts = _both_ways(self.count_pairs(members))
+        if wide:
+            proposed = wide.items.join(wide.partners(k + 1), "kind").where("item != partner")
+            counts = _completed(counts, proposed.select("item", "partner"), wide)
+        return counts.where(F.col("orders") >= min_orders)
+
     def closest_partners(self, k: int) -> DataFrame:
         """``(item, partner, orders, place)``: the ``k`` items that share most baskets with each, ties by item."""
-        giants = _Giants(self.members, MAX_GIANTS)
-        candidates = count_pairs(giants.other_members).selectExpr(
-            "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)", "orders"
-        )
-        if giants.ids:
-            proposed = candidates.unionByName(giants.contenders(k).withColumn("orders", F.lit(0)))
-            merged = proposed.groupBy("item", "partner").agg(F.sum("orders").alias("orders"))
-            candidates = giants.add_to(merged, ["item", "partner"])
-        return top_k_per_group(candidates, ["item"], k, F.desc("orders"), "partner")
-
-
-class _Giants:
-    """Up to ``limit`` of the widest baskets that exceed one tile, kept as one bit each on their items."""
-
-    def __init__(self, members: DataFrame, limit: int):
-        wide = members.groupBy("order_id").count().where(F.col("count") > TILE_WIDTH)
-        self.ids = [row.order_id for row in wide.orderBy(F.desc("count"), "order_id").take(limit)]
-        self.other_members = members
-        if self.ids:
-            order_id = F.col("order_id")
-            self._members = members.where(order_id.isin(self.ids))
-            self.other_members = members.where(~order_id.isin(self.ids))
-            bit = first_match((order_id == giant, 1 << index) for index, giant in enumerate(self.ids))
-            self._bits = materialize(self._members.groupBy("item").agg(F.bit_or(bit).alias("bits")))
-
-    def add_to(self, counts: DataFrame, items: Sequence[str]) -> DataFrame:
-        """Raise each row's ``orders`` by the number of giants that hold all the items in the columns ``items``."""
-        if not self.ids:
-            return counts
-        for item in items:
-            counts = counts.join(self._bits.toDF(item, f"{item}_bits"), item, "left")
-        shared = reduce(lambda left, right: left.bitwiseAND(right), (F.zeroifnull(f"{item}_bits") for item in items))
-        return counts.select(*items, (F.col("orders") + F.bit_count(shared)).alias("orders"))
-
-    def contenders(self, k: int) -> DataFrame:
-        """The ``(item, partner)`` that could reach an item's top ``k`` by sharing giants and nothing else.
-
-        Partners with the same bits tie on that count, and ties go to the lowest. So only the ``k`` lowest of each bit
-        pattern can matter, and one more in case the item is itself among them: a few hundred rows at most.
+        return top_k_per_group(self.contenders(k), ["item"], k, F.desc("orders"), "partner")
+
+    @cached_property
+    def _ordinary_partners(self) -> DataFrame:
+        members, wide = self._by_width
+        counts = self.count_pairs(members)
+        return _both_ways(materialize(wide.add_to(counts, ["item_a", "item_b"]) if wide else counts))
+
+    def lists_for(self, holdings: DataFrame, holder: str) -> DataFrame:
+        """For distinct ``(holder, item)``, the lists that cover the items' partners, and the item that is the ``source``.
+
+        An item's own list has its partners from ordinary baskets. Those from wide baskets are in the list of its kind,
+        which a holder needs only once.
+        """
+        own, wide = holdings.selectExpr(holder, "item", "false AS of_kind", "item AS source"), self._by_width[1]
+        if not wide:
+            return own
+        kinds = holdings.join(wide.items, "item").groupBy(holder, "kind").agg(F.lit(True), F.min("item"))
+        return own.union(kinds)
+
+    def partner_lists(self, wanted: DataFrame, depth: int) -> DataFrame:
+        """The first ``depth`` of ``(partner, orders, place)`` for each distinct ``LIST_KEY`` in ``wanted``.
+
+        A kind's list counts wide baskets only, so where two lists name a partner the higher count is the true one.
         """
-        lowest = F.broadcast(top_k_per_group(self._bits, ["bits"], k + 1, "item"))
-        partners = self._members.join(lowest, "item", "left_semi").withColumnRenamed("item", "partner")
-        return self._members.join(F.broadcast(partners), "order_id").where("item != partner").select("item", "partner")
+        own = self._ordinary_partners.join(wanted.where("NOT of_kind"), "item", "left_semi")
+        lists = top_k_per_group(own, ["item"], depth, F.desc("orders"), "partner", salted=True)
+        lists, wide = lists.withColumn("of_kind", F.lit(False)), self._by_width[1]
+        if not wide:
+            return lists
+        return lists.union(wide.partners(depth, wanted.where("of_kind").select("item")).withColumn("of_kind", F.lit(True)))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item, partner)", "orders")
+
+
+def _completed(counts: DataFrame, proposed: DataFrame, wide: WideBaskets) -> DataFrame:
+    """The full counts of the sets that ordinary baskets were counted for, and of the ``proposed`` ones."""
+    both = counts.unionByName(proposed.withColumn("orders", F.lit(0)))
+    return wide.add_to(both.groupBy(proposed.columns).agg(F.sum("orders").alias("orders")), proposed.columns)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillwise.operators.skew import salt_of, shuffle_partitions
 from tillwise.sources.scratch import materialize
@@ -62,7 +64,8 @@ def _in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _carry_across_ranges(ranges: DataFrame, name: str, range_total: Column) -> DataFrame:
     """Add to column ``name`` the totals of all earlier ranges, of which there is one per shuffle partition at most."""
-    totals = ranges.groupBy("_range").agg(range_total.alias("_total"))
-    carry = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
-    joined = ranges.join(F.broadcast(totals.select("_range", carry.alias("_carry"))), "_range")
-    return joined.withColumn(name, F.col(name) + F.col("_carry")).drop("_range", "_carry")
+    totals = dict(ranges.groupBy("_range").agg(range_total).collect())
+    carries = accumulate((totals.get(earlier) or 0 for earlier in range(max(totals, default=0))), initial=0)
+    # One text constant reaches the JVM much faster than a list of thousands.
+    listed = F.split(F.lit(" ".join(map(str, carries))), " ").cast(ArrayType(ranges.schema[name].dataType))
+    return ranges.withColumn(name, F.col(name) + listed[F.col("_range")]).drop("_range")

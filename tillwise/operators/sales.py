@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import line_profit, line_revenue, money, sums
 from tillwise.functions.regions import STATES_BY_REGION, region_of_state
-from tillwise.operators.joins import without_orphans
+from tillwise.operators.frames import overall
+from tillwise.operators.ranking import with_row_numbers
 from tillwise.schema import Shop
 
 COMPLETED = "Completed"
@@ -60,7 +61,7 @@ def _products(shop: Shop) -> DataFrame:
 
 
 def _lines_of_known_products(shop: Shop) -> DataFrame:
-    return without_orphans(shop.order_items, "product_id", shop.products.select("id"))
+    return shop.order_items.join(shop.products.selectExpr("id AS product_id"), "product_id", "left_semi")
 
 
 def _orders_with_customers(shop: Shop, statuses: Collection[str] | None = (COMPLETED,)) -> DataFrame:
@@ -119,6 +120,34 @@ def product_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*_PRODUCT_COLUMNS).agg(*_line_totals())
 
 
+def with_orders(shop: Shop, condition: Column) -> Shop:
+    """The shop with only the orders that meet ``condition`` and their lines, so that no other line is added up.
+
+    Ids grow over time, so the range of those orders' ids is looked up at once: it lets the scan skip most other lines.
+    """
+    orders = shop.orders.where(condition)
+    in_range = shop.order_items.where(F.col("order_id").between(*orders.agg(F.min("id"), F.max("id")).first()))
+    lines = in_range.join(orders.selectExpr("id AS order_id"), "order_id", "left_semi")
+    return shop._replace(orders=orders, order_items=lines)
+
+
+def within_dates(shop: Shop, start: date | None = None, end: date | None = None) -> Shop:
+    """``with_orders`` from ``start`` to ``end``, both included. None restricts nothing."""
+    return with_orders(shop, selection_of(start, end)) if start or end else shop
+
+
+def selection_of(start: date | None = None, end: date | None = None, regions: Collection[str] | None = None) -> Column:
+    """Whether ``filter_sales`` keeps a row."""
+    selected = F.lit(True)
+    if start is not None:
+        selected &= F.col("order_date") >= start
+    if end is not None:
+        selected &= F.col("order_date") <= end
+    if regions is not None:
+        selected &= F.col("region").isNull() | F.col("region").isin(*regions)
+    return selected
+
+
 def filter_sales(
     sales: DataFrame, start: date | None = None, end: date | None = None, regions: Collection[str] | None = None
 ) -> DataFrame:
@@ -127,25 +156,19 @@ def filter_sales(
     Rows without a region pass any selection, even an empty one: no choice in the dashboard could bring them back.
     A table partitioned by ``order_month`` is also pruned to the months in range.
     """
-    by_month = "order_month" in sales.columns
-    if start is not None:
-        sales = sales.where(F.col("order_date") >= start)
-        sales = sales.where(F.col("order_month") >= start.replace(day=1)) if by_month else sales
-    if end is not None:
-        sales = sales.where(F.col("order_date") <= end)
-        sales = sales.where(F.col("order_month") <= end) if by_month else sales
-    if regions is not None:
-        sales = sales.where(F.col("region").isNull() | F.col("region").isin(*regions))
-    return sales
+    if "order_month" in sales.columns:
+        sales = sales.where(F.col("order_month") >= start.replace(day=1)) if start else sales
+        sales = sales.where(F.col("order_month") <= end) if end else sales
+    return sales.where(selection_of(start, end, regions))
 
 
 def filter_domain(sales: DataFrame) -> DataFrame:
     """The choices that ``filter_sales`` can offer: each region with its ``place``, beside the dates of all sales."""
     regions = sales.groupBy("region").agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
-    all_regions = Window.partitionBy()
-    return regions.select(
+    numbered = with_row_numbers(regions, "place", F.asc_nulls_last("region"))
+    return numbered.where(F.col("region").isNotNull()).select(
         "region",
-        F.row_number().over(all_regions.orderBy(F.asc_nulls_last("region"))).alias("place"),
-        F.min("first").over(all_regions).alias("first_date"),
-        F.max("last").over(all_regions).alias("last_date"),
-    ).where(F.col("region").isNotNull())
+        F.col("place").cast("int"),
+        overall(numbered, F.min("first")).alias("first_date"),
+        overall(numbered, F.max("last")).alias("last_date"),
+    )

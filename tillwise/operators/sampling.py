@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.draws import DEFAULT_SEED, random_bits, uniform
+from tillwise.functions.draws import DEFAULT_SEED, uniform
 from tillwise.functions.measures import as_column
 from tillwise.functions.rules import first_match, lookup
 from tillwise.operators.ranking import top_k_per_group, with_running_total
@@ -18,7 +18,7 @@ from tillwise.operators.rfm import LOYAL, VIP
 SEGMENT_WEIGHTS = {VIP: 15, LOYAL: 5}
 LIFECYCLE_WEIGHTS = {"Viral": 5.0, "Stable": 1.0, "Obsolete": 0.1}
 
-_TICKETS_PER_UNIT_WEIGHT = 1_000_000
+_MAX_TICKETS = 2**52
 
 
 def weighted_sample(
@@ -37,20 +37,23 @@ def weighted_sample(
 def weighted_assign(
     rows: DataFrame, key: str, choices: DataFrame, choice_key: str, weight: Column | str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Give each row the columns of one of ``choices``, drawn with replacement by ``weight`` (to six decimals).
+    """Give each row the columns of one of ``choices``, drawn with replacement in proportion to ``weight``.
 
-    Each choice owns a run of lottery tickets and each row draws a ticket. Tickets are grouped into as many buckets as
-    there are choices, so the owner is found by an ordinary join and neither side needs to be small.
+    Each choice with a positive weight owns a run of lottery tickets, at least one, and each row draws a ticket. Tickets
+    are grouped into as many buckets as there are choices, so the owner is found by an ordinary join and neither side
+    needs to be small.
     """
-    tickets = F.round(as_column(weight).cast("double") * _TICKETS_PER_UNIT_WEIGHT).cast("long")
-    entered = choices.withColumn("_tickets", tickets).where(F.col("_tickets") > 0)
+    entered = choices.withColumn("_weight", as_column(weight).cast("double")).where("_weight > 0")
+    heaviest, count = entered.agg(F.max("_weight"), F.count("*")).first()
+    tickets = F.round(F.col("_weight") / heaviest * (_MAX_TICKETS // max(count, 1))).cast("long")
+    entered = entered.withColumn("_tickets", F.greatest(tickets, F.lit(1)))
     runs = with_running_total(entered, "_end", "_tickets", choice_key).withColumn("_start", F.expr("_end - _tickets"))
-    total, count = entered.agg(F.sum("_tickets"), F.count("*")).first()
-    total, bucket_width = (total, total // count) if count else (1, 1)
+    total = runs.agg(F.max("_end")).first()[0] or 1
+    bucket_width = total // max(count, 1)
 
     buckets_of_run = F.expr(f"sequence(_start div {bucket_width}, (_end - 1) div {bucket_width})")
     owners = runs.withColumn("_bucket", F.explode(buckets_of_run))
-    drawn = rows.withColumn("_ticket", F.pmod(random_bits(seed, "assign", key), F.lit(total)))
+    drawn = rows.withColumn("_ticket", F.least(F.floor(uniform(seed, "assign", key) * total), F.lit(total - 1)))
     return (
         drawn.withColumn("_bucket", F.expr(f"_ticket div {bucket_width}"))
         .join(owners, "_bucket")

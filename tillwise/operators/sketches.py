@@ -54,7 +54,7 @@ def notable_products(sales: DataFrame, share: float = 0.001, error: float = 0.00
 
     Each task keeps a weighted Misra-Gries summary of ``1 / error`` counters (Agarwal et al., "Mergeable Summaries",
     PODS 2012), so memory and shuffle do not grow with the catalog. ``estimated_units`` is never too high, and too low
-    by at most ``error`` times ``total_units``.
+    by at most ``error`` times ``total_units``. Rows may be single sales or, much faster, sums of them per product.
     """
     counters = math.ceil(1 / error)
 

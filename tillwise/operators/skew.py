@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.session import SHUFFLE_PARTITIONS, recommended_settings
+
 SALTS = 64
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = frame.sparkSession
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS, None) or recommended_settings(spark).get(SHUFFLE_PARTITIONS)
+    return int(chosen or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def salt_of(*columns: str, salts: int = SALTS) -> Column:

@@ -40,9 +40,9 @@ def line_limits(points: DataFrame, q: float = LIMIT_QUANTILE) -> dict[str, float
     return {row.measure: row.quantile for row in _exact_limits(_weighted_values(points, LINE_MEASURES), q).collect()}
 
 
-def _points_and_buyers(sales: DataFrame) -> DataFrame:
+def _points_and_buyers(sales: DataFrame, *apart_by: str) -> DataFrame:
     """The values of all four ``MEASURES`` with their weights, from a single pass over the sales."""
-    point, buyer = ["quantity", "unit_price"], ["customer_id"]
+    point, buyer = ["quantity", "unit_price", *apart_by], ["customer_id"]
     totals = sales.groupingSets([point, buyer], *point, *buyer).agg(
         F.count("*").alias("lines"), F.sum("revenue").alias("total")
     )
@@ -69,21 +69,13 @@ def quantile_thresholds(sales: DataFrame, q: float = LIMIT_QUANTILE) -> DataFram
 
 
 def approx_thresholds(sales: DataFrame, q: float = LIMIT_QUANTILE, rank_error: float = 0.0005) -> DataFrame:
-    """Like ``quantile_thresholds``, from mergeable summaries: nothing is written down and no line value is shuffled.
+    """Like ``quantile_thresholds``, from mergeable summaries, in one pass and without writing anything down.
 
-    The rank of each estimate is off by at most ``rank_error`` times the number of values.
+    The rank of each estimate is off by at most ``rank_error`` times the number of values. Each task's counts of price
+    points travel with the buyers' totals, and are unfolded into the summaries on arrival. They stay apart by task, so
+    that a very common price point is not unfolded in one place.
     """
-
-    def estimates(frame: DataFrame, measures: tuple[str, ...]) -> DataFrame:
-        rows = [
-            F.struct(
-                F.lit(measure).alias("measure"),
-                F.count(measure).alias("value_count"),
-                F.percentile_approx(F.col(measure).cast("double"), q, round(1 / rank_error)).alias("quantile"),
-            )
-            for measure in measures
-        ]
-        return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-    buyers = sales.groupBy("customer_id").agg(F.sum("revenue").alias("customer_revenue"))
-    return _for_every_measure(estimates(sales, LINE_MEASURES).union(estimates(buyers, ("customer_revenue",))), q)
+    values = _points_and_buyers(sales.withColumn("task", F.spark_partition_id()), "task")
+    unfolded = values.select("measure", F.explode(F.array_repeat("value", F.col("weight").cast("int"))).alias("value"))
+    estimate = F.percentile_approx("value", q, round(1 / rank_error)).alias("quantile")
+    return _for_every_measure(unfolded.groupBy("measure").agg(F.count("*").alias("value_count"), estimate), q)

@@ -1,4 +1,4 @@
-"""The job that writes the dataset behind every tab of the dashboard."""
+"""The datasets behind the dashboard's tabs: all of them in one refresh, or one on request."""
 
 from __future__ import annotations
 
@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import baskets, catalog, cohorts, finance, forecast, geography, metrics, rfm
 from tillwise.operators.frames import listed, union_named
-from tillwise.operators.sales import filter_sales, order_totals, product_totals, sales_fact
+from tillwise.operators.sales import (
+    filter_sales,
+    order_totals,
+    product_totals,
+    sales_by_order,
+    sales_by_product,
+    sales_fact,
+    selection_of,
+    within_dates,
+)
 from tillwise.plans.publishing import current_sales_fact
 from tillwise.plans.risk import write_anomaly_report
 from tillwise.session import run_together
@@ -27,15 +36,51 @@ _USED_COLUMNS = (
 
 
 @dataclass(frozen=True)
-class _Inputs:
-    """What the datasets share. The filter has been applied to ``sales`` and ``sold_orders`` only."""
+class Request:
+    """What a user of the dashboard can choose. None selects everything, or gives a ranking its usual length.
+
+    The catalog views, the leaderboard and the live panel show all sales whatever the dates and regions. ``k`` is the
+    length of a ranking, and ``stage`` the lifecycle whose products are explained.
+    """
 
     today: date
+    start: date | None = None
+    end: date | None = None
+    regions: Collection[str] | None = None
+    k: int | None = None
+    stage: str | None = None
+
+    def __post_init__(self) -> None:
+        regions = () if self.regions is None else self.regions
+        is_list = isinstance(regions, Collection) and not isinstance(regions, str)
+        demands = [
+            ("today", "a date", type(self.today) is date),
+            ("start", "a date", self.start is None or type(self.start) is date),
+            ("end", "a date", self.end is None or type(self.end) is date),
+            ("regions", "a list of names", is_list and all(isinstance(region, str) for region in regions)),
+            ("k", "a positive whole number", self.k is None or (type(self.k) is int and self.k > 0)),
+            ("stage", "text", self.stage is None or isinstance(self.stage, str)),
+        ]
+        for name, wanted, is_met in demands:
+            if not is_met:
+                raise ValueError(f"{name} must be {wanted}, not {getattr(self, name)!r}.")
+
+
+@dataclass(frozen=True)
+class _Inputs:
+    """What the datasets share. The request's filter has been applied to the last three only."""
+
+    request: Request
     products: DataFrame
-    all_sales: DataFrame
+    todays_sales: DataFrame
     all_sold_products: DataFrame
     sales: DataFrame
     sold_orders: DataFrame
+    sold_products: DataFrame
+
+    @property
+    def length(self) -> dict[str, int]:
+        return {"k": self.request.k} if self.request.k else {}
 
 
 class _Dataset(NamedTuple):
@@ -45,33 +90,74 @@ class _Dataset(NamedTuple):
 
 def _live_panel(given: _Inputs) -> DataFrame:
     """The panel from just the metrics that it shows: today's counters and the all-time units."""
-    todays = metrics.compute_metrics(filter_sales(given.all_sales, given.today, given.today), given.today)
+    todays = metrics.compute_metrics(given.todays_sales, given.request.today)
     units = metrics.entries_of(given.all_sold_products, metrics.entry(metrics.PRODUCT_UNITS, "product_name", "units"))
     shown = todays.where(F.col("metric").isin(*metrics.DAILY_METRICS)).union(metrics.add_up(units))
     now = datetime.now(timezone.utc)
-    return metrics.live_panel(metrics.with_expiry(shown, now), given.today, now)
+    return metrics.live_panel(metrics.with_expiry(shown, now), given.request.today, now)
+
+
+def _lifecycle_reasons(given: _Inputs) -> DataFrame:
+    reasons = catalog.lifecycle_reasons(given.products, given.all_sold_products, given.request.stage)
+    return reasons.drop(*catalog.EVIDENCE)
 
 
 # Those that take most steps come first, so that they start first.
 DATASETS = {
-    "top_pairs": _Dataset("orders", lambda given: baskets.top_pairs(given.sales)),
+    "top_pairs": _Dataset("orders", lambda given: baskets.top_pairs(given.sales, **given.length)),
     "rfm_segments": _Dataset("monetary", lambda given: rfm.rfm_segments(rfm.rfm_metrics(given.sold_orders))),
     "live_panel": _Dataset("revenue", _live_panel),
     "financial_kpis": _Dataset("revenue", lambda given: finance.financial_kpis(given.sold_orders)),
     "monthly_trend": _Dataset("revenue", lambda given: finance.monthly_trend(given.sold_orders)),
     "cohort_retention": _Dataset("customers", lambda given: cohorts.cohort_retention(given.sold_orders)),
-    "top_volume": _Dataset("units", lambda given: catalog.top_volume(product_totals(given.sales))),
+    "top_volume": _Dataset("units", lambda given: catalog.top_volume(given.sold_products, **given.length)),
     "revenue_by_region": _Dataset("revenue", lambda given: geography.revenue_by_region(given.sold_orders)),
     "state_summary": _Dataset("revenue", lambda given: geography.state_summary(given.sold_orders)),
     "revenue_forecast": _Dataset("revenue", lambda given: forecast.revenue_forecast(given.sold_orders)),
     "lifecycle_distribution": _Dataset("products", lambda given: catalog.lifecycle_distribution(given.products)),
-    "lifecycle_reasons": _Dataset(
-        "units", lambda given: catalog.lifecycle_reasons(given.products, given.all_sold_products)
+    "lifecycle_reasons": _Dataset("units", _lifecycle_reasons),
+    "top_products": _Dataset(
+        "units", lambda given: catalog.top_products(given.products, given.all_sold_products, **given.length)
     ),
-    "top_products": _Dataset("units", lambda given: catalog.top_products(given.products, given.all_sold_products)),
 }
 
 
+def answer(spark: SparkSession, source: str, name: str, request: Request) -> DataFrame:
+    """One of ``DATASETS`` from the stored tables at ``source``, or from their fact table if it is current."""
+    if name not in DATASETS:
+        raise ValueError(f"There is no report {name!r}; choose one of {', '.join(sorted(DATASETS))}.")
+    shop, fact = load_shop(spark, source), current_sales_fact(Warehouse(spark, source))
+    select = partial(filter_sales, start=request.start, end=request.end, regions=request.regions)
+    if fact is None:
+        in_period = within_dates(shop, request.start, request.end)
+        todays, all_sold = sales_fact(within_dates(shop, request.today, request.today)), sales_by_product(shop)
+        sales, sold_orders = select(sales_fact(in_period)), select(sales_by_order(in_period))
+    else:
+        todays, all_sold = filter_sales(fact, request.today, request.today), product_totals(fact)
+        sales, sold_orders = select(fact), order_totals(select(fact))
+    given = _Inputs(request, shop.products, todays, all_sold, sales, sold_orders, product_totals(sales))
+    return DATASETS[name].build(given)
+
+
+def _shared_inputs(spark: SparkSession, source: str, request: Request) -> _Inputs:
+    """The inputs of all datasets as written tables, from which each reads only the files that it needs."""
+    shop, all_sales = load_shop(spark, source), current_sales_fact(Warehouse(spark, source))
+    if all_sales is None:
+        parts = {
+            "selected": selection_of(request.start, request.end, request.regions).cast("int"),
+            "of_today": selection_of(request.today, request.today).cast("int"),
+        }
+        all_sales = materialize(sales_fact(shop).select(*_USED_COLUMNS).withColumns(parts), partition_by=list(parts))
+        sales, todays = (all_sales.where(F.col(part) == 1) for part in parts)
+    else:
+        sales = filter_sales(all_sales, request.start, request.end, request.regions)
+        todays = filter_sales(all_sales, request.today, request.today)
+    all_sold, sold_orders = run_together(
+        spark, [partial(materialize, product_totals(all_sales)), partial(materialize, order_totals(sales))]
+    )
+    return _Inputs(request, shop.products, todays, all_sold, sales, sold_orders, product_totals(sales))
+
+
 def refresh_dashboard(
     spark: SparkSession,
     source: str,
@@ -84,24 +170,16 @@ def refresh_dashboard(
     """Replace all ``DATASETS`` and the anomaly report in the warehouse at ``output``, and return control totals.
 
     The stored tables at ``source`` are joined once, or not at all if their fact table is current, and the datasets are
-    then written side by side. The catalog views, the leaderboard and the live panel show all sales; the others only
-    those within the dates and regions.
+    then written side by side. ``Request`` tells which of them follow the dates and regions.
     """
-    shop, all_sales = load_shop(spark, source), current_sales_fact(Warehouse(spark, source))
-    if all_sales is None:
-        all_sales = materialize(sales_fact(shop).select(*_USED_COLUMNS))
-    sales = filter_sales(all_sales, start, end, regions)
-    all_sold_products, sold_orders = run_together(
-        spark, [partial(materialize, product_totals(all_sales)), partial(materialize, order_totals(sales))]
-    )
-    given = _Inputs(today, shop.products, all_sales, all_sold_products, sales, sold_orders)
+    given = _shared_inputs(spark, source, Request(today, start, end, regions))
     with Warehouse(spark, output).transaction() as change:
 
         def write(name: str) -> None:
             change.replace(name, DATASETS[name].build(given))
 
         datasets = [partial(write, name) for name in DATASETS]
-        run_together(spark, [partial(write_anomaly_report, change, sales), *datasets])
+        run_together(spark, [partial(write_anomaly_report, change, given.sales), *datasets])
     return control_totals(change)
 
 

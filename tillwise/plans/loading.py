@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.intake import Admission, admit, fingerprint
-from tillwise.operators.sales import sales_fact
 from tillwise.operators.validation import apply_defaults
-from tillwise.plans.publishing import METRICS, fresh_metrics
+from tillwise.plans.publishing import months_involving, rebuild_metrics, refresh_derived
 from tillwise.schema import CUSTOMERS, SCHEMAS, SHOP_TABLES, Delivery, Shop
 from tillwise.session import run_together
 from tillwise.sources.files import empty_table, read_delivery
@@ -54,6 +53,7 @@ def bootstrap_if_empty(warehouse: Warehouse, seed: Shop) -> bool:
         is_empty = change.read(CUSTOMERS).isEmpty()
         if is_empty:
             change.replace_all(seed.by_name())
+            refresh_derived(change, months=None)
     log.info("%s the start-up load of %s.", "Finished" if is_empty else "Skipped", warehouse.root)
     return is_empty
 
@@ -75,32 +75,41 @@ def full_refresh(
     nothing = Shop(*(empty_table(spark, SCHEMAS[table]) for table in SHOP_TABLES))
     with Warehouse(spark, target).transaction() as change:
         change.clear()
-        admission, delivery_id = run_together(spark, [lambda: admit(delivery, nothing), lambda: fingerprint(delivery)])
+        admission, delivery_id = run_together(
+            spark, [partial(admit, delivery, nothing), partial(fingerprint, delivery.by_name())]
+        )
         change.replace_all({**admission.accepted().by_name(), **_paper_trail(admission, "loaded", delivery_id)})
-        change.replace(METRICS, fresh_metrics(sales_fact(change.shop()), today, published_at))
+        rebuild_metrics(change, today, published_at)
     return _logged_outcomes(change, delivery_id)
 
 
-def append_delivery(warehouse: Warehouse, delivery: Delivery, delivery_id: str | None = None) -> DataFrame:
+def append_delivery(
+    warehouse: Warehouse, delivery: Delivery, delivery_id: str | None = None, today: date | None = None
+) -> DataFrame:
     """Add a raw delivery to the stored tables, whole and once only, and return the outcome of each of its rows.
 
     Stored files are not rewritten. Parents are written before their children and all appear at the same instant, so
     no reader sees an order without its lines. A delivery that the load log already holds, by ``delivery_id`` or else
     by content, is not applied again; its earlier outcomes are returned.
     """
-    delivery_id = delivery_id or fingerprint(delivery)
+    delivery_id = delivery_id or fingerprint(delivery.by_name())
     with warehouse.transaction() as change:
-        if LOAD_LOG in change and not _logged_outcomes(change, delivery_id).isEmpty():
-            log.info("Delivery %s is already in %s.", delivery_id, warehouse.root)
-        else:
-            _create_missing_tables(change)
-            admission = admit(delivery, change.shop())
-            trail = _paper_trail(admission, "appended", delivery_id)
-            writes = [partial(_append_shop, change, admission.accepted()), partial(change.append_all, trail)]
-            run_together(warehouse.spark, writes)
+        append_into(change, delivery, delivery_id, today)
     return _logged_outcomes(change, delivery_id)
 
 
+def append_into(change: Transaction, delivery: Delivery, delivery_id: str, today: date | None = None) -> None:
+    """``append_delivery`` as part of a larger change."""
+    if LOAD_LOG in change and not _logged_outcomes(change, delivery_id).isEmpty():
+        log.info("Delivery %s is already in %s.", delivery_id, change.root)
+        return
+    _create_missing_tables(change)
+    admission = admit(delivery, change.shop())
+    accepted, trail = admission.accepted(), _paper_trail(admission, "appended", delivery_id)
+    run_together(change.spark, [partial(_append_shop, change, accepted), partial(change.append_all, trail)])
+    refresh_derived(change, lambda: months_involving(change.shop(), accepted), today)
+
+
 def migrate_defaults(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
     """Write stored or intake tables, given by name, with their default values filled in."""
     with warehouse.transaction() as change:

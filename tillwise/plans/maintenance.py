@@ -1,41 +1,73 @@
 """Jobs that change stored rows: merging order updates, upserting the catalog and deleting on request.
 
-Each job also replaces a table that records what its latest run did.
+Each job also replaces a table that records what its latest run did, and refreshes the derived tables in the same step.
+``today`` is the day that refreshed metrics are for; see ``tillwise.plans.publishing.refresh_derived``.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from tillwise.operators import changes
+from tillwise.operators import changes, history
 from tillwise.operators.intake import judge_rows, quarantined
+from tillwise.operators.skew import distinct_keys
 from tillwise.operators.validation import to_stored, with_problems
-from tillwise.plans.publishing import MART, refresh_mart_months, touched_months
-from tillwise.schema import INTAKE_PRODUCTS, ORDERS, PRODUCTS
+from tillwise.plans.publishing import months_involving, refresh_derived, touched_months
+from tillwise.schema import INTAKE_PRODUCTS, ORDER_UPDATES, ORDERS, PRODUCTS, SCHEMAS, Shop
 from tillwise.sources.scratch import materialize
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import Transaction, Warehouse
 
 ORDER_CHANGES = "order_changes"
 CATALOG_CHANGES = "catalog_changes"
 CATALOG_QUARANTINE = "catalog_quarantine"
 REMOVALS = "removals"
+ORDER_HISTORY = "order_history"
+SEEN_UPDATES = "order_history_updates"
 
 
-def merge_order_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+def merge_order_updates(warehouse: Warehouse, updates: DataFrame, today: date | None = None) -> DataFrame:
     """Merge a log of order changes into the stored orders, and return all orders with the ``action`` taken.
 
-    Each order remembers its last update, so any part of the log can be replayed. If the warehouse holds the monthly
-    mart, the months that the changes touch are refreshed in the same step.
+    Each order remembers its last update, so any part of the log can be replayed.
     """
     with warehouse.transaction() as change:
-        changed = change.replace(ORDER_CHANGES, changes.order_changes(change.read(ORDERS), updates))
-        orders = change.replace(ORDERS, changes.apply_changes(change.read(ORDERS), changed))
-        if MART in change:
-            refresh_mart_months(change, change.shop(), touched_months(changed))
-    return changes.with_actions(orders, changed)
+        merge_into(change, updates, today)
+    return changes.with_actions(change.read(ORDERS), change.read(ORDER_CHANGES))
+
+
+def merge_into(change: Transaction, updates: DataFrame, today: date | None = None) -> None:
+    """``merge_order_updates`` as part of a larger change."""
+    changed = change.replace(ORDER_CHANGES, changes.order_changes(change.read(ORDERS), updates))
+    change.replace(ORDERS, changes.apply_changes(change.read(ORDERS), changed))
+    refresh_derived(change, lambda: touched_months(changed), today)
+
+
+def start_order_history(warehouse: Warehouse, orders: DataFrame) -> None:
+    """Write the first version of every order, unless the warehouse has a history already."""
+    with warehouse.transaction() as change:
+        if ORDER_HISTORY not in change:
+            change.replace(ORDER_HISTORY, history.opening_history(orders))
+            change.create(SEEN_UPDATES, SCHEMAS[ORDER_UPDATES])
+
 
+def extend_order_history(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+    """Merge a log of order changes into the written history, and return the history.
 
-def upsert_catalog(warehouse: Warehouse, raw_products: DataFrame) -> DataFrame:
+    The log may come in pieces, out of order or twice. A late piece can turn an update that changed nothing into a
+    version, so all updates are kept, and the orders that a piece has news about are replayed from them.
+    """
+    with warehouse.transaction() as change:
+        news = materialize(updates.distinct().join(change.read(SEEN_UPDATES), "update_id", "left_anti"))
+        change.append(SEEN_UPDATES, news)
+        written, touched = change.read(ORDER_HISTORY), distinct_keys(news.select("order_id"))
+        affected = (table.join(touched, "order_id", "left_semi") for table in (written, change.read(SEEN_UPDATES)))
+        untouched = written.join(touched, "order_id", "left_anti")
+        return change.replace(ORDER_HISTORY, untouched.unionByName(history.replay(*affected)))
+
+
+def upsert_catalog(warehouse: Warehouse, raw_products: DataFrame, today: date | None = None) -> DataFrame:
     """Upsert the valid rows of a raw product delivery, quarantine the rest, and return the catalog with actions."""
     judged = materialize(judge_rows(with_problems(raw_products, INTAKE_PRODUCTS)))
     accepted = to_stored(judged.where("rejection IS NULL"), PRODUCTS)
@@ -48,16 +80,25 @@ def upsert_catalog(warehouse: Warehouse, raw_products: DataFrame) -> DataFrame:
         )
         changed = change.read(CATALOG_CHANGES)
         catalog = change.replace(PRODUCTS, changes.apply_changes(change.read(PRODUCTS), changed))
+        nothing = changed.limit(0)
+        news = Shop(nothing, changed.where(changed.action != changes.UNCHANGED), nothing, nothing)
+        refresh_derived(change, lambda: months_involving(change.shop(), news), today)
     return changes.with_actions(catalog, changed)
 
 
-def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def cascade_delete(warehouse: Warehouse, requests: DataFrame, today: date | None = None) -> DataFrame:
     """Remove the requested rows and all that depend on them from the four tables, and return what was removed.
 
     The files of earlier versions still hold those rows until ``Warehouse.unused_folders`` are expired.
     """
     with warehouse.transaction() as change:
-        shop = change.shop()
-        removals = changes.find_removals(shop, requests)
-        change.replace_all({**changes.survivors(shop, removals).by_name(), REMOVALS: changes.removal_report(removals)})
+        delete_from(change, requests, today)
     return change.read(REMOVALS)
+
+
+def delete_from(change: Transaction, requests: DataFrame, today: date | None = None) -> None:
+    """``cascade_delete`` as part of a larger change."""
+    shop = change.shop()
+    removals = changes.find_removals(shop, requests)
+    change.replace_all({**changes.survivors(shop, removals).by_name(), REMOVALS: changes.removal_report(removals)})
+    refresh_derived(change, lambda: months_involving(shop, removals), today)

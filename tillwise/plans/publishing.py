@@ -1,9 +1,14 @@
-"""Jobs that publish what others read: the metrics table, the sales fact, the BI mart and the audit."""
+"""Jobs that publish what others read: the metrics table, the sales fact, the BI mart and the audit.
+
+Once the first three are in a warehouse, every job that changes its stored tables calls ``refresh_derived``, so that
+they change in the same step.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +18,12 @@ from tillwise.operators.audit import audit_scorecard, find_violations
 from tillwise.operators.changes import apply_changes, order_changes
 from tillwise.operators.mart import mart_lines, monthly_sales_mart
 from tillwise.operators.metrics import PRODUCT_UNITS, compute_metrics, upsert_metrics, with_expiry
-from tillwise.operators.sales import sales_fact
+from tillwise.operators.sales import sales_fact, with_orders
 from tillwise.operators.sketches import daily_sketches
 from tillwise.schema import SHOP_TABLES, Shop
+from tillwise.session import run_together
 from tillwise.sources.scratch import materialize
-from tillwise.sources.warehouse import Transaction, Warehouse
+from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 
 METRICS = "metrics"
 SALES_FACT = "sales_fact"
@@ -42,58 +48,126 @@ def publish_metrics(
     with warehouse.transaction() as change:
         if METRICS in change:
             metrics = upsert_metrics(change.read(METRICS), metrics, replace_whole=[PRODUCT_UNITS])
+        change.marks[METRICS] = today.isoformat()
         return change.replace(METRICS, metrics)
 
 
+def rebuild_metrics(change: Transaction, today: date, published_at: datetime | None = None) -> None:
+    """Replace the whole metrics table with the metrics of the warehouse's own sales."""
+    sales = change.read(SALES_FACT) if _is_current(change, SALES_FACT) else sales_fact(change.shop())
+    change.replace(METRICS, fresh_metrics(sales, today, published_at))
+    change.marks[METRICS] = today.isoformat()
+
+
 def _gathered_by_month(frame: DataFrame) -> DataFrame:
     """Few and even files per month: small months share a task, and a large one is split over many."""
     return frame.hint("rebalance", "order_month")
 
 
+def _fact_rows(shop: Shop) -> DataFrame:
+    return _gathered_by_month(sales_fact(shop).withColumn("order_month", month_start("order_date")))
+
+
+def _mart_rows(shop: Shop) -> DataFrame:
+    return _gathered_by_month(monthly_sales_mart(mart_lines(shop)))
+
+
+_MONTHLY_TABLES = {SALES_FACT: _fact_rows, MART: _mart_rows}
+
+
+def _rebuild(change: Transaction, table: str, shop: Shop) -> DataFrame:
+    change.marks[table] = change.version
+    return change.replace(table, _MONTHLY_TABLES[table](shop), partition_by="order_month")
+
+
+def _is_current(tables: Snapshot, table: str) -> bool:
+    """Whether no stored table was written since the version that the derived ``table`` is marked with."""
+    built_in = tables.marks.get(table, 0)
+    return built_in > 0 and all(stored in tables and tables.written_in(stored) <= built_in for stored in SHOP_TABLES)
+
+
 def publish_sales_fact(warehouse: Warehouse, shop: Shop | None = None) -> DataFrame:
     """Replace the fact table and return it. It is partitioned by an added ``order_month``, for ``filter_sales``.
 
     By default it is built from the warehouse's own stored tables. Reports and the dashboard then read it instead of
-    joining those tables again, until one of them changes.
+    joining those tables again.
     """
     with warehouse.transaction() as change:
-        change.marks[SALES_FACT] = change.version if shop is None else 0
-        fact = sales_fact(shop or change.shop()).withColumn("order_month", month_start("order_date"))
-        return change.replace(SALES_FACT, _gathered_by_month(fact), partition_by="order_month")
+        fact = _rebuild(change, SALES_FACT, shop or change.shop())
+        if shop is not None:
+            del change.marks[SALES_FACT]
+        return fact
 
 
 def current_sales_fact(warehouse: Warehouse) -> DataFrame | None:
     """The fact table, if it was built from the warehouse's stored tables as they are now."""
     tables = warehouse.snapshot()
-    built_in = tables.marks.get(SALES_FACT, 0)
-    return tables.read(SALES_FACT) if built_in and built_in > max(map(tables.written_in, SHOP_TABLES)) else None
-
-
-def _mart_rows(shop: Shop) -> DataFrame:
-    return _gathered_by_month(monthly_sales_mart(mart_lines(shop)))
+    return tables.read(SALES_FACT) if _is_current(tables, SALES_FACT) else None
 
 
 def publish_mart(warehouse: Warehouse, shop: Shop) -> DataFrame:
     """Replace the monthly sales mart, partitioned by month, and return it."""
     with warehouse.transaction() as change:
-        return change.replace(MART, _mart_rows(shop), partition_by="order_month")
+        return _rebuild(change, MART, shop)
+
+
+def _months(days: DataFrame) -> list[date]:
+    """The months of a one-column table of days. The calendar bounds the list."""
+    return sorted(month for (month,) in days.toDF("day").dropna().select(month_start("day")).distinct().collect())
 
 
 def touched_months(changed_orders: DataFrame) -> list[date]:
-    """The months that the orders of ``order_changes`` lay in before or lie in now. The calendar bounds the list."""
-    days = changed_orders.select(F.explode(F.array("previous_date", "order_date")).alias("day")).dropna()
-    return sorted(month for (month,) in days.select(month_start("day")).distinct().collect())
+    """The months that the orders of ``order_changes`` lay in before or lie in now."""
+    return _months(changed_orders.select(F.explode(F.array("previous_date", "order_date"))))
 
 
-def refresh_mart_months(change: Transaction, shop: Shop, months: Collection[date]) -> None:
-    """Recompute ``months`` of the written mart from ``shop``. The files of all other months stay as they are."""
-    if not months:
-        return
-    # The two ranges change no result. They let the scans skip the files of other months' orders and lines.
+def months_involving(shop: Shop, rows: Shop) -> list[date]:
+    """The months of the orders in ``shop`` that have to do with any of ``rows``, of which only the ids matter."""
+
+    def among(table: DataFrame, column: str, named: DataFrame) -> DataFrame:
+        return table.join(named.select(F.col("id").alias(column)), column, "left_semi")
+
+    with_product = among(shop.order_items, "product_id", rows.products).selectExpr("order_id AS id").distinct()
+    orders = among(shop.orders, "id", with_product.union(rows.orders.select("id"))).select("order_date")
+    return _months(orders.union(among(shop.orders, "customer_id", rows.customers).select("order_date")))
+
+
+def _within_months(shop: Shop, months: Collection[date]) -> Shop:
+    # The range changes no result. It lets the scan skip the files of other months.
     in_range = (F.col("order_date") >= min(months)) & (F.col("order_date") < F.add_months(F.lit(max(months)), 1))
-    orders = shop.orders.where(in_range & month_start("order_date").isin(*months))
-    lines = shop.order_items.where(F.col("order_id").between(*orders.agg(F.min("id"), F.max("id")).first()))
-    change.replace_partitions(MART, _mart_rows(shop._replace(orders=orders, order_items=lines)), months)
+    return with_orders(shop, in_range & month_start("order_date").isin(*months))
+
+
+def _refresh_months(change: Transaction, table: str, shop: Shop, months: Collection[date]) -> None:
+    """Recompute ``months`` of a written table from ``shop``. The files of all other months stay as they are."""
+    change.marks[table] = change.version
+    if months:
+        change.replace_partitions(table, _MONTHLY_TABLES[table](_within_months(shop, months)), months)
+
+
+def refresh_derived(change: Transaction, months: Callable[[], list[date]] | None, today: date | None = None) -> None:
+    """Make whichever of the fact, the mart and the metrics the warehouse holds agree with its changed stored tables.
+
+    ``months`` finds the months that the change touches. Only those are redone, unless it is None or a table was already
+    out of date. The metrics are for ``today``, by default the day they were last published for.
+    """
+    if not all(table in change for table in SHOP_TABLES):
+        return
+    held = [table for table in _MONTHLY_TABLES if table in change]
+    in_part = [table for table in held if months and _is_current(change.base, table)]
+    touched = months() if in_part else []
+    refreshes = [partial(_refresh_months, change, table, change.shop(), touched) for table in in_part]
+    rebuilds = [partial(_rebuild, change, table, change.shop()) for table in held if table not in in_part]
+    run_together(change.spark, refreshes + rebuilds)
+    if METRICS in change.marks:
+        rebuild_metrics(change, today or date.fromisoformat(change.marks[METRICS]))
+
+
+def build_derived(change: Transaction, today: date) -> None:
+    """Build the fact and the mart if they are missing or out of date, and the metrics for ``today``."""
+    outdated = [table for table in _MONTHLY_TABLES if not _is_current(change, table)]
+    run_together(change.spark, [partial(_rebuild, change, table, change.shop()) for table in outdated])
+    rebuild_metrics(change, today)
 
 
 def refresh_mart(warehouse: Warehouse, shop: Shop, updates: DataFrame) -> list[date]:
@@ -101,7 +175,7 @@ def refresh_mart(warehouse: Warehouse, shop: Shop, updates: DataFrame) -> list[d
     changed = materialize(order_changes(shop.orders, updates))
     months = touched_months(changed)
     with warehouse.transaction() as change:
-        refresh_mart_months(change, shop._replace(orders=apply_changes(shop.orders, changed)), months)
+        _refresh_months(change, MART, shop._replace(orders=apply_changes(shop.orders, changed)), months)
     return months
 
 

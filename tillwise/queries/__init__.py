@@ -1,8 +1,10 @@
 """Ready-made reports and job runs, by subject. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` is a warehouse or a folder of Parquet tables, and is only read. A query that writes tables does so in a new
-warehouse in the cluster's shared folder; to choose the place, run the job from ``tillwise.plans`` or
-``tillwise.streaming`` instead.
+warehouse in the cluster's shared folder, which lasts as long as the application; to keep the tables, run the job from
+``tillwise.plans`` or ``tillwise.streaming`` instead.
+
+Reports on sales also take the dashboard's ``start``, ``end`` and ``regions``.
 
 A ``.sql`` file beside a query states its result in plain SQL; see ``tillwise.queries.statements``.
 """

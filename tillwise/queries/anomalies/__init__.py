@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import anomalies, thresholds
 from tillwise.plans.risk import export_anomaly_report
-from tillwise.queries.inputs import new_warehouse, open_sold_lines, open_table
+from tillwise.queries.inputs import Selection, new_warehouse, open_sold_lines, open_table
 from tillwise.schema import ORDER_ITEMS, ORDERS
 
 
@@ -25,38 +25,38 @@ def price_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.price_errors(open_table(spark, data_dir, ORDER_ITEMS))
 
 
-def quantile_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def quantile_thresholds(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """The exact 95th percentiles behind the anomaly limits and the VIP limit."""
-    return thresholds.quantile_thresholds(open_sold_lines(spark, data_dir))
+    return thresholds.quantile_thresholds(open_sold_lines(spark, data_dir, **selection))
 
 
-def approx_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_thresholds(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """The same percentiles, estimated to within 0.05% in rank."""
-    return thresholds.approx_thresholds(open_sold_lines(spark, data_dir))
+    return thresholds.approx_thresholds(open_sold_lines(spark, data_dir, **selection))
 
 
-def explain_flagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_flagged_lines(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """The sales that the bulk, price or delivery rule flags, each with the limit it exceeds."""
-    return anomalies.explain_flagged_lines(open_sold_lines(spark, data_dir))
+    return anomalies.explain_flagged_lines(open_sold_lines(spark, data_dir, **selection))
 
 
-def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_features(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Every sale's ids with the three measures that the anomaly model sees."""
-    return anomalies.anomaly_features(open_sold_lines(spark, data_dir))
+    return anomalies.anomaly_features(open_sold_lines(spark, data_dir, **selection))
 
 
-def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_scores(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Every sale's Isolation Forest score, with the most isolated 1% labelled -1."""
-    return anomalies.anomaly_scores(open_sold_lines(spark, data_dir))
+    return anomalies.anomaly_scores(open_sold_lines(spark, data_dir, **selection))
 
 
-def anomaly_scores_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_scores_by_region(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Every sale's score and label under a forest of its own region."""
-    scored = anomalies.anomaly_scores(open_sold_lines(spark, data_dir), by="region")
+    scored = anomalies.anomaly_scores(open_sold_lines(spark, data_dir, **selection), by="region")
     return scored.drop("order_id", "customer_id", "product_id")
 
 
-def anomaly_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_report_export(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Export the most isolated 1% of sales with their explanations as CSV, and return the file's rows."""
-    report, _ = export_anomaly_report(new_warehouse(spark), open_sold_lines(spark, data_dir))
+    report, _ = export_anomaly_report(new_warehouse(spark), open_sold_lines(spark, data_dir, **selection))
     return report

@@ -8,42 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import clusters, cohorts, rfm
 from tillwise.plans.risk import publish_churn_predictions
-from tillwise.queries.inputs import TODAY, new_warehouse, open_sold_orders
+from tillwise.queries.inputs import TODAY, Selection, new_warehouse, open_sold_orders
 
 
-def purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_cohorts(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Every purchase with the month in which its customer first bought."""
-    return cohorts.purchase_cohorts(open_sold_orders(spark, data_dir))
+    return cohorts.purchase_cohorts(open_sold_orders(spark, data_dir, **selection))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """The share of each monthly cohort that buys again in each later month."""
-    return cohorts.cohort_retention(open_sold_orders(spark, data_dir))
+    return cohorts.cohort_retention(open_sold_orders(spark, data_dir, **selection))
 
 
-def cohort_matrix(spark: SparkSession, data_dir: str, periods: int = 30) -> DataFrame:
+def cohort_matrix(spark: SparkSession, data_dir: str, periods: int = 30, **selection: Selection) -> DataFrame:
     """Cohort retention laid out for a heat map, with a column per month since the first purchase."""
-    return cohorts.cohort_matrix(cohort_retention(spark, data_dir), periods)
+    return cohorts.cohort_matrix(cohort_retention(spark, data_dir, **selection), periods)
 
 
-def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segments(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Every buyer's recency, frequency, monetary value and segment."""
-    return rfm.rfm_segments(rfm.rfm_metrics(open_sold_orders(spark, data_dir)))
+    return rfm.rfm_segments(rfm.rfm_metrics(open_sold_orders(spark, data_dir, **selection)))
 
 
-def rfm_segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segment_shares(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """How the buyers divide over the segments."""
-    return rfm.segment_shares(rfm_segments(spark, data_dir))
+    return rfm.segment_shares(rfm_segments(spark, data_dir, **selection))
 
 
-def rfm_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segment_moves(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """How many buyers went from each segment to each other, month by month."""
-    return rfm.segment_moves(open_sold_orders(spark, data_dir))
+    return rfm.segment_moves(open_sold_orders(spark, data_dir, **selection))
 
 
-def rfm_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def rfm_clusters(spark: SparkSession, data_dir: str, k: int = 5, **selection: Selection) -> DataFrame:
     """Every buyer's k-means cluster by recency, frequency and monetary value."""
-    return clusters.rfm_clusters(rfm.rfm_metrics(open_sold_orders(spark, data_dir)), k)
+    return clusters.rfm_clusters(rfm.rfm_metrics(open_sold_orders(spark, data_dir, **selection)), k)
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

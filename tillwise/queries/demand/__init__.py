@@ -6,49 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import demand, forecast
 from tillwise.operators.finance import daily_revenue
-from tillwise.queries.inputs import open_sold_lines, open_sold_orders, open_table, open_tables
+from tillwise.queries.inputs import Selection, open_sold_lines, open_sold_orders, open_table, open_tables
 from tillwise.schema import MARKET_EVENTS, ORDERS
 
 
-def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_revenue(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Revenue week by week, without gaps."""
-    return forecast.weekly_revenue(open_sold_orders(spark, data_dir))
+    return forecast.weekly_revenue(open_sold_orders(spark, data_dir, **selection))
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forecast(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Weekly revenue with its cubic trend, continued for eight weeks."""
-    return forecast.revenue_forecast(open_sold_orders(spark, data_dir))
+    return forecast.revenue_forecast(open_sold_orders(spark, data_dir, **selection))
 
 
-def revenue_trend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_trend_by_channel(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Each sales channel's weekly revenue with its own cubic trend."""
-    return forecast.revenue_trend(open_sold_orders(spark, data_dir), by=["channel"])
+    return forecast.revenue_trend(open_sold_orders(spark, data_dir, **selection), by=["channel"])
 
 
-def forecast_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_by_product(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """The next eight weeks of revenue for every product."""
-    return forecast.forecast_each(open_sold_lines(spark, data_dir), by=["product_id"])
+    return forecast.forecast_each(open_sold_lines(spark, data_dir, **selection), by=["product_id"])
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Per state, how far the forecast would have missed in the past, beside simply repeating the last week."""
-    return forecast.forecast_backtest(open_sold_orders(spark, data_dir), by=["state"])
+    return forecast.forecast_backtest(open_sold_orders(spark, data_dir, **selection), by=["state"])
 
 
-def seasonal_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_adjust(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Daily revenue with the expected effect of seasons and weekends taken out."""
-    return demand.seasonal_adjust(daily_revenue(open_sold_orders(spark, data_dir)))
+    return demand.seasonal_adjust(daily_revenue(open_sold_orders(spark, data_dir, **selection)))
 
 
-def growth_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_adjust(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Daily revenue with yearly growth taken out, so that years compare like for like."""
-    return demand.growth_adjust(daily_revenue(open_sold_orders(spark, data_dir)))
+    return demand.growth_adjust(daily_revenue(open_sold_orders(spark, data_dir, **selection)))
 
 
-def event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_impact(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Daily revenue during each campaign or outage, against that of days without one."""
     events = open_table(spark, data_dir, MARKET_EVENTS)
-    return demand.event_impact(daily_revenue(open_sold_orders(spark, data_dir)), events)
+    return demand.event_impact(daily_revenue(open_sold_orders(spark, data_dir, **selection)), events)
 
 
 def demand_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ SUBJECTS = (sales, customers, products, demand, anomalies, campaigns, quality, l
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions that the modules in ``SUBJECTS`` define, by name."""
+    """The public functions that the modules in ``SUBJECTS`` define, by name."""
     return {
         name: function
         for subject in SUBJECTS
         for name, function in vars(subject).items()
-        if inspect.isfunction(function) and function.__module__ == subject.__name__
+        if inspect.isfunction(function) and function.__module__ == subject.__name__ and not name.startswith("_")
     }

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators import sales
 from tillwise.plans.publishing import current_sales_fact
 from tillwise.schema import DEFAULTS, Delivery, Shop
-from tillwise.session import tune
 from tillwise.sources.files import read_delivery, read_tables
 from tillwise.sources.scratch import unused_path
 from tillwise.sources.warehouse import Warehouse, load_shop, load_tables
@@ -22,6 +22,9 @@ FEED_START = date(2024, 11, 1)
 PERIOD_START, PERIOD_END = date(2024, 1, 1), date(2025, 5, 31)
 SELECTED_REGIONS = ("Sudeste", "Sul", "Nordeste")
 
+# The values of ``start``, ``end`` and ``regions``, which a report that takes ``**selection`` gives to ``filter_sales``.
+Selection = date | Collection[str] | None
+
 
 def nightly_run(day: date) -> datetime:
     """When a day's metrics are published."""
@@ -33,51 +36,68 @@ def open_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def open_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    return load_tables(tune(spark), data_dir, tables)
+    return load_tables(spark, data_dir, tables)
 
 
 def open_intake(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
-    return dict(zip(tables, read_tables(tune(spark), data_dir, tables, may_lack=DEFAULTS)))
+    return dict(zip(tables, read_tables(spark, data_dir, tables, may_lack=DEFAULTS)))
 
 
 def open_delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    return read_delivery(tune(spark), data_dir)
+    return read_delivery(spark, data_dir)
 
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
-    return load_shop(tune(spark), data_dir)
+    return load_shop(spark, data_dir)
 
 
 def _open_grain(
     spark: SparkSession,
     data_dir: str,
     from_tables: Callable[[Shop], DataFrame],
-    from_fact: Callable[[DataFrame], DataFrame],
+    from_fact: Callable[[DataFrame], DataFrame] = lambda fact: fact,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    regions: Collection[str] | None = None,
 ) -> DataFrame:
-    fact = current_sales_fact(Warehouse(tune(spark), data_dir))
-    return from_tables(load_shop(spark, data_dir)) if fact is None else from_fact(fact)
+    fact = current_sales_fact(Warehouse(spark, data_dir))
+    if fact is not None:
+        return from_fact(sales.filter_sales(fact, start, end, regions))
+    return sales.filter_sales(from_tables(sales.within_dates(load_shop(spark, data_dir), start, end)), regions=regions)
 
 
-def open_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _open_grain(spark, data_dir, sales.sales_fact, lambda fact: fact)
+def open_sales(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
+    return _open_grain(spark, data_dir, sales.sales_fact, **selection)
 
 
-def open_sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_sold_lines(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """``open_sales`` for reports that need nothing from the catalog."""
-    return _open_grain(spark, data_dir, sales.sales_by_line, lambda fact: fact)
+    return _open_grain(spark, data_dir, sales.sales_by_line, **selection)
+
+
+def open_sold_orders(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
+    return _open_grain(spark, data_dir, sales.sales_by_order, sales.order_totals, **selection)
+
 
+def open_sold_products(spark: SparkSession, data_dir: str, lines: Column | None = None, **selection: Selection) -> DataFrame:
+    """The totals by product, of all sales or of those whose line meets the condition ``lines``."""
+    lines = F.lit(True) if lines is None else lines
 
-def open_sold_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _open_grain(spark, data_dir, sales.sales_by_order, sales.order_totals)
+    def from_tables(shop: Shop) -> DataFrame:
+        return sales.sales_by_product(shop._replace(order_items=shop.order_items.where(lines)))
 
+    def from_fact(fact: DataFrame) -> DataFrame:
+        return sales.product_totals(fact.where(lines))
 
-def open_sold_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _open_grain(spark, data_dir, sales.sales_by_product, sales.product_totals)
+    if selection:
+        return from_fact(open_sales(spark, data_dir, **selection))
+    return _open_grain(spark, data_dir, from_tables, from_fact)
 
 
 def new_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame] | None = None) -> Warehouse:
     """A warehouse of this run's own in the shared folder, holding a copy of ``tables``."""
-    warehouse = Warehouse(tune(spark), unused_path(spark, "warehouse"))
+    warehouse = Warehouse(spark, unused_path(spark, "warehouse"))
     with warehouse.transaction() as change:
         change.replace_all(tables or {})
     return warehouse

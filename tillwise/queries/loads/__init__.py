@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.frames import union_named
 from tillwise.operators.profiles import profile_tables
 from tillwise.operators.validation import default_report
-from tillwise.plans import loading, maintenance, publishing, transfer
+from tillwise.plans import loading, maintenance, publishing, sync, transfer
 from tillwise.queries.inputs import (
     TODAY,
     new_warehouse,
@@ -52,6 +52,13 @@ def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.merge_order_updates(new_warehouse(spark, {ORDERS: orders}), updates)
 
 
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each order with the time during which it held."""
+    warehouse, (orders, updates) = new_warehouse(spark), open_tables(spark, data_dir, ORDERS, ORDER_UPDATES)
+    maintenance.start_order_history(warehouse, orders)
+    return maintenance.extend_order_history(warehouse, updates)
+
+
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after upserting the valid delivered products."""
     warehouse = new_warehouse(spark, {PRODUCTS: open_table(spark, data_dir, PRODUCTS)})
@@ -64,6 +71,13 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.cascade_delete(warehouse, open_table(spark, data_dir, DELETE_REQUESTS))
 
 
+def nightly_sync(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Merge, append and delete with the fact, mart and metrics following, and give each stage's control totals."""
+    warehouse = new_warehouse(spark, open_shop(spark, data_dir).by_name())
+    updates, requests = open_tables(spark, data_dir, ORDER_UPDATES, DELETE_REQUESTS)
+    return sync.nightly_sync(warehouse, updates, open_delivery(spark, data_dir), requests, today)
+
+
 def monthly_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mart, redo the months that the order changes touch, and return it with those months marked."""
     shop, warehouse = open_shop(spark, data_dir), new_warehouse(spark)

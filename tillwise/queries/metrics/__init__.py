@@ -1,8 +1,12 @@
-"""Publishing the metrics table, and the answers that come from it alone."""
+"""Publishing the metrics table, and the answers that come from it alone.
+
+The readers take the ``metrics`` table of the warehouse at ``data_dir``, and publish one first only if there is none.
+They see what has not expired at ``read_at``, by default the time of ``today``'s nightly run.
+"""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +25,7 @@ from tillwise.queries.inputs import (
     open_tables,
 )
 from tillwise.schema import DELETE_REQUESTS, LINE_FEED, ORDER_ITEMS, ORDER_UPDATES, ORDERS
+from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.counters import PRICED_AND_DATED
 from tillwise.streaming.feeds import counted_lines
 
@@ -39,27 +44,43 @@ def republish_metrics(spark: SparkSession, data_dir: str, today: date = TODAY) -
     return publishing.publish_metrics(warehouse, sales_fact(remaining), later.date(), later)
 
 
-def live_panel(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def _published(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
+    tables = Warehouse(spark, data_dir).snapshot()
+    return tables.read(publishing.METRICS) if publishing.METRICS in tables else publish_metrics(spark, data_dir, today)
+
+
+def live_panel(spark: SparkSession, data_dir: str, today: date = TODAY, read_at: datetime | None = None) -> DataFrame:
     """Today's revenue, orders, active customers and average order value, with the all-time top product."""
-    return metrics.live_panel(publish_metrics(spark, data_dir, today), today, read_at=nightly_run(today))
+    return metrics.live_panel(_published(spark, data_dir, today), today, read_at or nightly_run(today))
 
 
-def revenue_by_stored_region(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def revenue_by_stored_region(
+    spark: SparkSession, data_dir: str, today: date = TODAY, read_at: datetime | None = None
+) -> DataFrame:
     """All-time revenue of the five regions as the metrics table books it."""
-    return metrics.published_region_revenue(publish_metrics(spark, data_dir, today), read_at=nightly_run(today))
+    return metrics.published_region_revenue(_published(spark, data_dir, today), read_at or nightly_run(today))
 
 
-def published_leaderboard(spark: SparkSession, data_dir: str, k: int = 10, today: date = TODAY) -> DataFrame:
+def published_leaderboard(
+    spark: SparkSession, data_dir: str, k: int = 10, today: date = TODAY, read_at: datetime | None = None
+) -> DataFrame:
     """The best-selling product names as the metrics table books them."""
-    units = metrics.published_product_units(publish_metrics(spark, data_dir, today), read_at=nightly_run(today))
+    units = metrics.published_product_units(_published(spark, data_dir, today), read_at or nightly_run(today))
     return catalog.leaderboard(units, k)
 
 
-def lookup_metrics(spark: SparkSession, data_dir: str, since: date = HISTORY_START, today: date = TODAY) -> DataFrame:
-    """Read each day's metrics in the last second before they expire, and again as they do."""
+def lookup_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    since: date = HISTORY_START,
+    today: date = TODAY,
+    read_at: datetime | None = None,
+) -> DataFrame:
+    """Read each day's metrics; by default in the last second before tonight's expire, and again as they do."""
     expiry = nightly_run(today) + metrics.LIFETIME
-    requests = metrics.daily_requests(spark, since, expiry.date(), [expiry - timedelta(seconds=1), expiry])
-    return metrics.lookup_metrics(publish_metrics(spark, data_dir, today), requests)
+    times = [read_at] if read_at else [expiry - timedelta(seconds=1), expiry]
+    requests = metrics.daily_requests(spark, since, expiry.date(), times)
+    return metrics.lookup_metrics(_published(spark, data_dir, today), requests)
 
 
 def reconcile_metrics(spark: SparkSession, data_dir: str, since: date = FEED_START) -> DataFrame:

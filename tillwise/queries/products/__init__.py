@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.operators import baskets, catalog, sketches
-from tillwise.queries.inputs import open_sales, open_sold_lines, open_sold_products, open_table
+from tillwise.operators import baskets, catalog, recommendations, sketches
+from tillwise.queries.inputs import Selection, open_sales, open_sold_lines, open_sold_products, open_table
 from tillwise.schema import PRODUCTS
 
 
@@ -38,7 +39,12 @@ def catalog_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifecycle_reasons(spark: SparkSession, data_dir: str, stage: str | None = None) -> DataFrame:
     """An explanation of each product's lifecycle stage from its sales."""
     products, sold = open_table(spark, data_dir, PRODUCTS), open_sold_products(spark, data_dir)
-    return catalog.lifecycle_reasons(products, sold, stage)
+    return catalog.lifecycle_reasons(products, sold, stage).drop(*catalog.EVIDENCE)
+
+
+def lifecycle_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figure and limit behind each product's lifecycle reason, and whether its weekly sales bear the reason out."""
+    return catalog.lifecycle_evidence(open_table(spark, data_dir, PRODUCTS), open_sales(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -47,36 +53,42 @@ def top_products(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return catalog.top_products(products, sold, k)
 
 
-def top_volume(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_volume(spark: SparkSession, data_dir: str, k: int = 10, **selection: Selection) -> DataFrame:
     """The product names for the dashboard's volume chart."""
-    return catalog.top_volume(open_sold_products(spark, data_dir), k)
+    return catalog.top_volume(open_sold_products(spark, data_dir, **selection), k)
 
 
-def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_products(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """The names with a thousandth or more of all units sold, found with a fixed number of counters."""
-    return sketches.notable_products(open_sales(spark, data_dir))
+    sold = open_sold_products(spark, data_dir, lines=F.col("quantity") > 0, **selection)
+    return sketches.notable_products(sold.selectExpr("product_name", "units AS quantity"))
 
 
-def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_pairs(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """For every two product names, the number of orders that hold both."""
-    return baskets.product_pairs(open_sales(spark, data_dir))
+    return baskets.product_pairs(open_sales(spark, data_dir, **selection))
 
 
-def top_pairs(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+def top_pairs(spark: SparkSession, data_dir: str, k: int = 8, **selection: Selection) -> DataFrame:
     """The pairs of product names most often bought together."""
-    return baskets.top_pairs(open_sales(spark, data_dir), k)
+    return baskets.top_pairs(open_sales(spark, data_dir, **selection), k)
 
 
-def cross_sell_suggestions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def cross_sell_suggestions(spark: SparkSession, data_dir: str, k: int = 3, **selection: Selection) -> DataFrame:
     """For every product name, the names most often bought with it, with confidence and lift."""
-    return baskets.cross_sell_suggestions(open_sales(spark, data_dir), k)
+    return baskets.cross_sell_suggestions(open_sales(spark, data_dir, **selection), k)
+
+
+def customer_recommendations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For every buyer, products they have not bought yet, each with the purchase that prompts it."""
+    return recommendations.recommend(open_sales(spark, data_dir), k)
 
 
-def frequent_bundles(spark: SparkSession, data_dir: str, min_orders: int = 10) -> DataFrame:
+def frequent_bundles(spark: SparkSession, data_dir: str, min_orders: int = 10, **selection: Selection) -> DataFrame:
     """All sets of two to four products that are often bought together."""
-    return baskets.frequent_bundles(open_sold_lines(spark, data_dir), min_orders)
+    return baskets.frequent_bundles(open_sold_lines(spark, data_dir, **selection), min_orders)
 
 
-def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_groups(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """The catalog split into groups of products that joint purchases link."""
-    return baskets.product_groups(open_table(spark, data_dir, PRODUCTS), open_sold_lines(spark, data_dir))
+    return baskets.product_groups(open_table(spark, data_dir, PRODUCTS), open_sold_lines(spark, data_dir, **selection))

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import finance, geography, labels, mart, sales, sketches
+from tillwise.operators import finance, fulfilment, geography, labels, mart, sales, sketches
+from tillwise.operators.frames import union_named
 from tillwise.plans import dashboard, publishing
 from tillwise.queries.inputs import (
     PERIOD_END,
     PERIOD_START,
     SELECTED_REGIONS,
     TODAY,
+    Selection,
     new_warehouse,
     open_shop,
     open_sold_lines,
@@ -22,7 +25,9 @@ from tillwise.queries.inputs import (
     open_table,
     open_tables,
 )
+from tillwise.queries.requests import report
 from tillwise.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
+from tillwise.session import run_together
 from tillwise.sources.files import register_views
 
 
@@ -74,50 +79,55 @@ def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.filter_domain(open_sold_orders(spark, data_dir))
 
 
-def financial_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def financial_kpis(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Revenue, profit, margin, orders, average order value and line count of all sales."""
-    return finance.financial_kpis(open_sold_orders(spark, data_dir))
+    return finance.financial_kpis(open_sold_orders(spark, data_dir, **selection))
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Revenue and profit month by month."""
-    return finance.monthly_trend(open_sold_orders(spark, data_dir))
+    return finance.monthly_trend(open_sold_orders(spark, data_dir, **selection))
 
 
-def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_metrics(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Revenue, orders, active customers and average order value day by day."""
-    return finance.daily_metrics(open_sold_orders(spark, data_dir))
+    return finance.daily_metrics(open_sold_orders(spark, data_dir, **selection))
 
 
 def active_customers(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The number of different customers who bought today."""
-    return finance.active_customers(open_sold_orders(spark, data_dir), today)
+    return finance.active_customers(open_sold_orders(spark, data_dir, start=today, end=today), today)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Write a sketch per day, and estimate from those the distinct buyers and orders of days, weeks and months."""
-    daily = publishing.publish_daily_sketches(new_warehouse(spark), open_sold_lines(spark, data_dir))
+    daily = publishing.publish_daily_sketches(new_warehouse(spark), open_sold_lines(spark, data_dir, **selection))
     return sketches.estimate_periods(daily)
 
 
-def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_region(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """The regions, as derived from the customers' states, ranked by revenue."""
-    return geography.revenue_by_region(open_sold_orders(spark, data_dir))
+    return geography.revenue_by_region(open_sold_orders(spark, data_dir, **selection))
 
 
-def region_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_mismatch(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """How much revenue falls under one region by the stored value and under another by the state."""
-    return geography.region_mismatch(open_sold_orders(spark, data_dir))
+    return geography.region_mismatch(open_sold_orders(spark, data_dir, **selection))
 
 
-def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_summary(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
     """Each state's revenue, orders, customers and average order value."""
-    return geography.state_summary(open_sold_orders(spark, data_dir))
+    return geography.state_summary(open_sold_orders(spark, data_dir, **selection))
 
 
-def top_states(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+def top_states(spark: SparkSession, data_dir: str, k: int = 15, **selection: Selection) -> DataFrame:
     """The states with the highest revenue."""
-    return geography.top_states(open_sold_orders(spark, data_dir), k)
+    return geography.top_states(open_sold_orders(spark, data_dir, **selection), k)
+
+
+def fulfilment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations, returns, the revenue they cost and delivery times, by month, region and channel."""
+    return fulfilment.fulfilment_report(*open_tables(spark, data_dir, ORDERS, ORDER_ITEMS, CUSTOMERS))
 
 
 def monthly_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +152,26 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Write every dataset of the dashboard, and return each one's row count and control total."""
     return dashboard.refresh_dashboard(spark, data_dir, new_warehouse(spark).root, today, start, end, regions)
+
+
+def reports_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer eight typical requests for single reports, and give the key and the main figure of each answer's rows."""
+    south_and_north = {"start": date(2024, 3, 15), "end": date(2024, 12, 31), "regions": ["Sul", "Norte"]}
+    black_friday = date(2024, 11, 29)
+    requests = {
+        "cohort_retention": (south_and_north, ["cohort", "period_number"], "retention"),
+        "rfm_segments": (south_and_north, ["customer_id"], "recency"),
+        "top_volume": ({"regions": ["Sudeste"]}, ["product_name"], "units"),
+        "state_summary": ({"start": black_friday, "end": black_friday}, ["state"], "revenue"),
+        "monthly_trend": ({"regions": []}, ["year_month"], "revenue"),
+        "top_products": ({**south_and_north, "k": 25}, ["product_name"], "units"),
+        "lifecycle_reasons": ({**south_and_north, "stage": "Obsolete"}, ["product_id"], "units"),
+        "live_panel": ({**south_and_north, "today": date(2025, 1, 31)}, ["as_of"], "revenue"),
+    }
+
+    def figures(name: str, parameters: dict, key: list[str], figure: str) -> DataFrame:
+        row_key = F.concat_ws("|", *(F.col(column).cast("string") for column in key)).alias("row_key")
+        return report(spark, data_dir, name, **parameters).select(row_key, F.col(figure).cast("double").alias("figure"))
+
+    answers = run_together(spark, [partial(figures, name, *request) for name, request in requests.items()])
+    return union_named(dict(zip(requests, answers)), "report")

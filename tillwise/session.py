@@ -6,7 +6,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 JOIN_SETTINGS = {
     # Split the join partition of a hot customer, order or product even when the next step groups by the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -51,15 +53,21 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def recommended_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, shuffles also get a partition per core, since most of the default 200 would be empty."""
+    settings = {**JOIN_SETTINGS, **STREAM_SETTINGS}
+    if runs_on_one_machine(spark):
+        settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply each of ``JOIN_SETTINGS`` and ``STREAM_SETTINGS`` that the session does not set itself.
+    """Apply each of the ``recommended_settings`` that the session does not set itself, for good.
 
-    On one machine, shuffles also get a partition per core, since most of the default 200 would be empty.
+    Jobs never do this. They borrow the settings while they write or start a stream, and leave the session as it was.
+    Tuning extends them to the actions that you run on a returned DataFrame.
     """
-    settings = {**JOIN_SETTINGS, **STREAM_SETTINGS}
-    if runs_on_one_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in settings.items():
+    for key, value in recommended_settings(spark).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -84,6 +92,12 @@ def borrowing(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                     spark.conf.unset(key)
 
 
+def writing(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings for a block that writes a table. Nothing reads its shuffle files again, so they go at once."""
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    return borrowing(spark, {**recommended_settings(spark), **cleanup})
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session. Without ``master``, whatever ``spark-submit`` was given decides where it runs."""
     builder = SparkSession.builder.appName("tillwise").config(map={**STARTUP_SETTINGS, **(settings or {})})

@@ -6,16 +6,18 @@ A table lives at ``<folder>/<table name>.<format>``, which may be one file or a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from tillwise.schema import DEFAULTS, INTAKE_TABLES, SCHEMAS, SHOP_TABLES, Delivery, Shop
-from tillwise.session import run_together
+from tillwise.session import run_together, writing
 from tillwise.sources.filesystem import FileSystem
 
 FORMATS = ("parquet", "csv", "json")
@@ -31,6 +33,14 @@ WRITE_OPTIONS = {
     "json": {**_KEEP_MICROSECONDS, "ignoreNullFields": False},
 }
 
+_UNLIKELY_VALUES = {
+    "long": -(2**63),
+    "integer": -(2**31),
+    "string": chr(0x10FFFF),
+    "date": "9999-12-30",
+    "timestamp": "9999-12-30 00:00:00Z",
+}
+
 
 class TableError(Exception):
     """A table is missing, unreadable or lacks a declared column."""
@@ -84,27 +94,54 @@ def _not_null(table: str, column: str) -> Column:
     return F.coalesce(column, F.raise_error(complaint))
 
 
+def _unlikely_value(dtype: DataType) -> str:
+    """A SQL constant at the edge of a type's range."""
+    if isinstance(dtype, DecimalType):
+        text = f"-{'9' * (dtype.precision - dtype.scale)}.{'9' * dtype.scale}"
+    else:
+        text = _UNLIKELY_VALUES[dtype.typeName()]
+    return f"CAST('{text}' AS {dtype.simpleString()})"
+
+
+def _files_that_may_lack(spark: SparkSession, path: str, fields: list[StructField]) -> Iterator[str]:
+    """All Parquet files with rows that lack one of ``fields``, and hardly any other.
+
+    The reader is told to fill in a missing column with an unlikely value, and is asked for rows that hold one. Their
+    statistics rule out the complete files, so only footers are read.
+    """
+    marks = {field.name: _unlikely_value(field.dataType) for field in fields}
+    marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": marks[field.name]}) for field in fields]
+    suspect = " OR ".join(f"{name} = {mark}" for name, mark in marks.items())
+    files = read_files(spark, [path], StructType(marked)).where(suspect).select("_metadata.file_path").distinct()
+    return (unquote(file) for (file,) in files.toLocalIterator())
+
+
+def _require_columns(spark: SparkSession, table: str, path: str, fields: list[StructField]) -> None:
+    suspects = () if FileSystem(spark, path).is_file(path) else _files_that_may_lack(spark, path, fields)
+    for location in chain(suspects, [path]):
+        present = spark.read.parquet(location).columns
+        if missing := [field.name for field in fields if field.name not in present]:
+            raise TableError(f"Table {table} at {location} lacks the columns {', '.join(missing)}.")
+
+
 def read_table(
     spark: SparkSession, folder: str, table: str, file_format: str = "parquet", may_lack: Collection[str] = ()
 ) -> DataFrame:
     """Read one declared table, raising ``TableError`` if it is missing.
 
-    A missing column is an error too, unless it is in ``may_lack`` and so reads as null. Parquet files are checked at
-    once; text files have no schema to check, so they fail while they are read.
+    A column that any of its files lacks is an error too, unless it is in ``may_lack`` and so reads as null. Parquet
+    files are checked at once; text files have no schema to check, so they fail while they are read.
     """
     schema, path = SCHEMAS[table], existing_table_path(spark, folder, table, file_format)
+    needed = [field for field in schema if field.name not in may_lack]
     try:
         frame = read_files(spark, [path], schema, file_format)
-        present = spark.read.parquet(path).columns if file_format == "parquet" else schema.names
+        if file_format == "parquet":
+            _require_columns(spark, table, path, needed)
+            return frame
     except AnalysisException as error:
         raise TableError(f"Table {table} cannot be read from {path}: {error.getMessage()}") from error
-    missing = [name for name in schema.names if name not in present and name not in may_lack]
-    if missing:
-        raise TableError(f"Table {table} at {path} lacks the columns {', '.join(missing)}.")
-    if file_format == "parquet":
-        return frame
-    required = [field.name for field in schema if not field.nullable and field.name not in may_lack]
-    return frame.withColumns({name: _not_null(table, name) for name in required})
+    return frame.withColumns({field.name: _not_null(table, field.name) for field in needed if not field.nullable})
 
 
 def read_tables(
@@ -130,7 +167,8 @@ def read_delivery(spark: SparkSession, folder: str, file_format: str = "parquet"
 
 def export_table(frame: DataFrame, path: str, file_format: str = "csv") -> None:
     """Write ``frame`` to a new folder, in a form that ``read_files`` reads back unchanged."""
-    frame.write.save(path, file_format, **WRITE_OPTIONS[file_format])
+    with writing(frame.sparkSession):
+        frame.write.save(path, file_format, **WRITE_OPTIONS[file_format])
 
 
 def export_shop(shop: Shop, folder: str, file_format: str) -> None:

@@ -4,20 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.session import JOIN_SETTINGS, borrowing, runs_on_one_machine
+from tillwise.session import runs_on_one_machine, writing
 from tillwise.sources.filesystem import FileSystem, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Nothing reads the shuffle files behind a written table again, so their disk space is given back at once.
-_WRITE_SETTINGS = {**JOIN_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 @cache
 def _single_machine_folder() -> str:
@@ -35,8 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def unused_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run has used."""
-    return f"{shared_folder(spark)}/tillwise-{label}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. What is written there lasts as long as the application."""
+    return f"{_new_folder(spark).path}/{label}"
 
 
 def _new_folder(spark: SparkSession) -> TemporaryFolder:
@@ -54,19 +51,19 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         folder.release()
 
 
-def _write_and_reopen(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    with borrowing(frame.sparkSession, _WRITE_SETTINGS):
-        frame.write.mode("append").parquet(path)
+def _write_and_reopen(spark: SparkSession, frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    with writing(frame.sparkSession):
+        frame.write.parquet(path, "append", list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` now and return it as a written table that lasts as long as the application.
 
     Use it for results that several later steps read, and to cut the lineage of loops. Unlike a checkpoint, the table
     can be read by column and has a measured size, so Spark broadcasts it exactly when it is small enough.
     """
-    return _write_and_reopen(frame.sparkSession, frame, _new_folder(frame.sparkSession).path)
+    return _write_and_reopen(frame.sparkSession, frame, _new_folder(frame.sparkSession).path, partition_by)
 
 
 @contextmanager

@@ -1,8 +1,9 @@
 """A folder of tables in which a job's writes become visible together or not at all.
 
 Spark commits one folder at a time, but a load must swap four tables at once. So every write goes to a new folder,
-``<root>/<table>/write=<id>``, and a job ends by adding one small file, ``<root>/_versions/<number>.json``, that names
-the folders of each table. Readers follow the newest such file. A job that stops earlier has changed nothing for them.
+``<root>/<table>/_writes/write=<id>``, and a job ends by adding one small file, ``<root>/_versions/<number>.json``, that
+names the folders of each table. Readers follow the newest such file. A job that stops earlier has changed nothing for
+them. Other tools skip folders that start with an underscore, so they cannot add versions together by mistake.
 
 Only one job should write to a warehouse at a time; one that finds itself overtaken fails with ``FileExistsError``.
 Nothing is ever deleted, so running readers stay valid. ``Warehouse.unused_folders`` tells what can be expired.
@@ -15,18 +16,19 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.schema import SCHEMAS, SHOP_TABLES, Shop
-from tillwise.session import run_together
+from tillwise.session import run_together, writing
 from tillwise.sources.files import WRITE_OPTIONS, TableError, read_files, read_tables
 from tillwise.sources.filesystem import FileSystem
 
-_WRITE_PREFIX = "write=v"
+_WRITES = "_writes"
 
 
 class _Table(NamedTuple):
@@ -35,12 +37,14 @@ class _Table(NamedTuple):
     file_format: str = "parquet"
     partition_by: str | None = None
     written_in: int = 0
+    key: list[str] | None = None
+    additive: bool = False
 
 
 class Snapshot:
     """The tables of a warehouse as they stood at one version, and the ``marks`` that jobs keep of their progress."""
 
-    def __init__(self, spark: SparkSession, root: str, version: int, tables: dict[str, _Table], marks: dict[str, int]):
+    def __init__(self, spark: SparkSession, root: str, version: int, tables: dict[str, _Table], marks: dict[str, Any]):
         self.spark, self.root, self.version = spark, root, version
         self._tables = tables
         self.marks = marks
@@ -59,8 +63,10 @@ class Snapshot:
         """The version that last wrote to ``table``."""
         return self._entry(table).written_in
 
-    def read(self, table: str) -> DataFrame:
-        return self._open(table, self._entry(table))
+    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
+        """The rows of ``table``. Of a table that is kept by ``upsert``, ``only`` can name the keys that are wanted."""
+        entry = self._entry(table)
+        return _merge(self._layers(table), entry, only) if entry.key else self._open(table, entry)
 
     def shop(self) -> Shop:
         """The four stored tables, all from this one version."""
@@ -79,10 +85,30 @@ class Snapshot:
         options = {"basePath": f"{self.root}/{table}"} if entry.partition_by else {}
         return read_files(self.spark, paths, schema, entry.file_format, **options).select(schema.names)
 
+    def _layers(self, table: str) -> list[DataFrame]:
+        entry = self._entry(table)
+        return [self._open(table, entry._replace(folders=[folder])) for folder in entry.folders]
+
+
+def _merge(layers: list[DataFrame], entry: _Table, only: DataFrame | None = None) -> DataFrame:
+    """One row per key from layers of changes, of which the last is the newest."""
+    rows = reduce(DataFrame.unionByName, (layer.withColumn("_layer", F.lit(at)) for at, layer in enumerate(layers)))
+    if only is not None:
+        rows = rows.join(only.select(entry.key).distinct(), entry.key, "left_semi")
+    if len(layers) > 1:
+        values = [column for column in layers[0].columns if column not in entry.key]
+        merged = [(F.sum(column) if entry.additive else F.max_by(column, "_layer")).alias(column) for column in values]
+        rows = rows.groupBy(entry.key).agg(*merged)
+    return rows.select(layers[0].columns)
+
 
 class Transaction(Snapshot):
     """The next version while a job builds it. It reads its own writes; ``marks`` are published with them."""
 
+    def __init__(self, base: Snapshot):
+        super().__init__(base.spark, base.root, base.version + 1, dict(base._tables), dict(base.marks))
+        self.base = base
+
     def clear(self) -> None:
         """Start over without any table or mark."""
         self._tables.clear()
@@ -104,6 +130,20 @@ class Transaction(Snapshot):
         self.create(table, frame.schema)
         self._write(table, self._entry(table), frame)
 
+    def upsert(
+        self, table: str, changes: DataFrame, key: Sequence[str], additive: bool = False, max_pending: int = 0
+    ) -> None:
+        """Give some keys new values, or if ``additive`` add to their values. ``changes`` must hold no key twice.
+
+        Up to ``max_pending`` times in a row, only the changes are written and ``read`` merges them.
+        """
+        merged = _Table(changes.schema.jsonValue(), [], key=list(key), additive=additive)
+        pending = self._entry(table).folders if table in self else []
+        if len(pending) > max_pending:
+            self._write(table, merged, _merge([*self._layers(table), changes], merged))
+        else:
+            self._write(table, merged._replace(folders=pending), changes)
+
     def replace_partitions(self, table: str, frame: DataFrame, days: Collection[date]) -> None:
         """In a table partitioned by a date, swap the partitions ``days`` for the rows of ``frame``.
 
@@ -131,9 +171,11 @@ class Transaction(Snapshot):
         declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(entry.schema)}
         if unknown := sorted(set(frame.dtypes) - declared):
             raise TableError(f"Table {table} has no columns {unknown}.")
-        folder = f"{_WRITE_PREFIX}{self.version}-{uuid.uuid4().hex}"
+        folder = f"{_WRITES}/write=v{self.version}-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{folder}"
-        frame.write.save(path, entry.file_format, partitionBy=entry.partition_by, **WRITE_OPTIONS[entry.file_format])
+        with writing(frame.sparkSession):
+            writer = frame.write.options(**WRITE_OPTIONS[entry.file_format])
+            writer.save(path, entry.file_format, partitionBy=entry.partition_by)
         written = [folder]
         if entry.partition_by:
             written = [f"{folder}/{partition}" for partition in FileSystem(self.spark, path).subfolders(path)]
@@ -163,7 +205,7 @@ class Warehouse:
     def transaction(self) -> Iterator[Transaction]:
         """Publish the writes of a ``with`` block when it ends. After an error, or without writes, publish nothing."""
         base = self.snapshot()
-        change = Transaction(self.spark, self.root, base.version + 1, dict(base._tables), dict(base.marks))
+        change = Transaction(base)
         yield change
         if (change._tables, change.marks) != (base._tables, base.marks):
             tables = {table: entry._asdict() for table, entry in change._tables.items()}
@@ -176,11 +218,10 @@ class Warehouse:
         in_use = {folder for table in current.tables() for folder in current.folders(table)}
         partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
 
-        def below(parent: str, prefix: str = "") -> list[str]:
-            return [f"{parent}/{name}" for name in self._files.subfolders(parent) if name.startswith(prefix)]
+        def below(parent: str) -> list[str]:
+            return [f"{parent}/{name}" for name in self._files.subfolders(parent)] if self._files.exists(parent) else []
 
-        tables = below(self.root) if self._files.exists(self.root) else []
-        writes = [write for table in tables for write in below(table, _WRITE_PREFIX)]
+        writes = [write for table in below(self.root) for write in below(f"{table}/{_WRITES}")]
         folders = [folder for write in writes for folder in (below(write) if write in partly_in_use else [write])]
         return [folder for folder in folders if folder not in in_use]
 

@@ -1,7 +1,7 @@
 """Running totals over the feed of completed order lines: by day, customer, product and region.
 
-``horizon`` is explained in ``tillwise.streaming.feeds.first_of``. Totals that need the catalog or the customers are
-added up per id first and joined inside each batch, so a hot product or customer is a single row in that join.
+Totals that need the catalog or the customers are added up per id first and joined inside each batch, so a hot product
+or customer is a single row in that join.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tillwise.operators.rfm import with_recency
 from tillwise.plans.publishing import METRICS
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
-from tillwise.streaming.feeds import counted_lines, first_of
+from tillwise.streaming.feeds import Lookup, counted_lines, current
 from tillwise.streaming.job import RunningTable, StreamJob
 
 PRICED = ("quantity", "unit_price")
@@ -29,19 +29,20 @@ PRICED_AND_DATED = (*PRICED, "sold_at")
 DAILY_REVENUE = RunningTable("live_daily_revenue", ("sale_day",))
 DAILY_DISTINCT = RunningTable("live_daily_distinct", ("sale_day",))
 CUSTOMER_TOTALS = RunningTable("live_customer_totals", ("customer_id",), max_pending=16)
-PRODUCT_UNITS = RunningTable("live_product_units", ("product_name",), additive=True)
+PRODUCT_UNITS = RunningTable("live_product_units", ("product_name",), additive=True, max_pending=16)
 REGION_REVENUE = RunningTable("live_region_revenue", ("region",), additive=True)
 METRIC_TOTALS = RunningTable("live_metric_totals", metrics.KEY, additive=True, max_pending=16)
+PUBLISHED_METRICS = RunningTable(METRICS, metrics.KEY, max_pending=16)
 LEADERBOARD = "live_leaderboard"
 
 
-def daily_revenue(feed: DataFrame, horizon: str | None = None) -> DataFrame:
+def daily_revenue(feed: DataFrame) -> DataFrame:
     """Revenue and line count per UTC day of sale."""
-    lines = counted_lines(feed, PRICED_AND_DATED, horizon)
+    lines = counted_lines(feed, PRICED_AND_DATED)
     return lines.groupBy("sale_day").agg(*sums("revenue"), F.count("*").alias("line_count"))
 
 
-def _daily_newcomers(feed: DataFrame, horizon: str | None) -> DataFrame:
+def _daily_newcomers(feed: DataFrame) -> DataFrame:
     """A ``(sale_day, metric)`` row the first time that an order or a customer shows up on a day."""
     members = feed.dropna(subset="sold_at").select(
         "published_at",
@@ -50,13 +51,13 @@ def _daily_newcomers(feed: DataFrame, horizon: str | None) -> DataFrame:
         F.col("customer_id").alias(metrics.ACTIVE_CUSTOMERS),
     )
     sightings = members.unpivot(["published_at", "sale_day"], None, "metric", "member").dropna(subset="member")
-    return first_of(sightings, ["sale_day", "metric", "member"], horizon).select("sale_day", "metric")
+    return sightings.dropDuplicates(["sale_day", "metric", "member"]).select("sale_day", "metric")
 
 
-def daily_distinct(feed: DataFrame, horizon: str | None = None) -> DataFrame:
+def daily_distinct(feed: DataFrame) -> DataFrame:
     """The exact numbers of distinct orders and customers per UTC day of sale."""
     return (
-        _daily_newcomers(feed, horizon)
+        _daily_newcomers(feed)
         .groupBy("sale_day")
         .agg(
             F.count_if(F.col("metric") == metrics.ORDER_COUNT).alias("orders"),
@@ -65,14 +66,14 @@ def daily_distinct(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     )
 
 
-def customer_totals(feed: DataFrame, horizon: str | None = None) -> DataFrame:
+def customer_totals(feed: DataFrame) -> DataFrame:
     """Each customer's last day of sale, distinct orders and revenue.
 
     Orders are told apart in a state of their own, so no customer's state grows with the number of their orders.
     """
     usable = feed.dropna(subset=["customer_id", *PRICED_AND_DATED])
-    lines = counted_lines(usable, (), horizon).select("customer_id", "sale_day", "revenue")
-    new_orders = first_of(usable, ["customer_id", "order_id"], horizon).select("customer_id", "order_id")
+    lines = counted_lines(usable).select("customer_id", "sale_day", "revenue")
+    new_orders = usable.dropDuplicates(["customer_id", "order_id"]).select("customer_id", "order_id")
     return (
         lines.unionByName(new_orders, allowMissingColumns=True)
         .groupBy("customer_id")
@@ -100,49 +101,54 @@ def _keep_current(warehouse: Warehouse, table: RunningTable, totals: DataFrame)
     return StreamJob(warehouse, table.name, totals, table.update, table.read, output_mode="update")
 
 
-def daily_revenue_job(warehouse: Warehouse, feed: DataFrame, horizon: str | None = None) -> StreamJob:
+def daily_revenue_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Keep ``daily_revenue`` current, the days that are still open included."""
-    return _keep_current(warehouse, DAILY_REVENUE, daily_revenue(feed, horizon))
+    return _keep_current(warehouse, DAILY_REVENUE, daily_revenue(feed))
 
 
-def daily_distinct_job(warehouse: Warehouse, feed: DataFrame, horizon: str | None = None) -> StreamJob:
+def daily_distinct_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Keep ``daily_distinct`` current."""
-    return _keep_current(warehouse, DAILY_DISTINCT, daily_distinct(feed, horizon))
+    return _keep_current(warehouse, DAILY_DISTINCT, daily_distinct(feed))
 
 
-def customer_rfm_job(warehouse: Warehouse, feed: DataFrame, horizon: str | None = None) -> StreamJob:
+def customer_rfm_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Keep ``customer_totals`` current. Recency changes for everyone each day, so it is worked out on reading."""
 
     def result(tables: Snapshot) -> DataFrame:
         buyers = with_recency(CUSTOMER_TOTALS.read(tables))
         return buyers.select("customer_id", "last_sale_day", "recency", "frequency", "monetary")
 
-    totals = customer_totals(feed, horizon)
+    totals = customer_totals(feed)
     return StreamJob(warehouse, CUSTOMER_TOTALS.name, totals, CUSTOMER_TOTALS.update, result, output_mode="update")
 
 
-def leaderboard_job(
-    warehouse: Warehouse, feed: DataFrame, products: DataFrame, k: int = 100, horizon: str | None = None
-) -> StreamJob:
+def _contenders(tables: Snapshot, sold: DataFrame, k: int) -> DataFrame | None:
+    """The names that can be in the top ``k`` after a batch. If a leader lost units, any name can, and this is None."""
+    if LEADERBOARD not in tables:
+        return None
+    holding = tables.read(LEADERBOARD).join(sold.where("units < 0"), "product_name", "left_anti").select("product_name")
+    return holding.union(sold.select("product_name")) if holding.count() >= k else None
+
+
+def leaderboard_job(warehouse: Warehouse, feed: DataFrame, products: Lookup, k: int = 100) -> StreamJob:
     """Keep the units of every product name, and replace the table of the top ``k`` with each batch."""
 
     def apply(change: Transaction, lines: DataFrame) -> None:
-        PRODUCT_UNITS.update(change, _units_by_name(lines, products))
-        change.replace(LEADERBOARD, leaderboard(PRODUCT_UNITS.read(change), k))
+        with materialized(change.spark, _units_by_name(lines, current(products))) as sold:
+            PRODUCT_UNITS.update(change, sold)
+            change.replace(LEADERBOARD, leaderboard(PRODUCT_UNITS.read(change, only=_contenders(change, sold, k)), k))
 
-    changes = counted_lines(feed, ("product_id", "quantity"), horizon).select("product_id", "quantity")
+    changes = counted_lines(feed, ("product_id", "quantity")).select("product_id", "quantity")
     return StreamJob(warehouse, LEADERBOARD, changes, apply, lambda tables: tables.read(LEADERBOARD))
 
 
-def region_revenue_job(
-    warehouse: Warehouse, feed: DataFrame, customers: DataFrame, horizon: str | None = None
-) -> StreamJob:
+def region_revenue_job(warehouse: Warehouse, feed: DataFrame, customers: Lookup) -> StreamJob:
     """Keep the revenue of each stored customer region current. Blank regions are skipped."""
 
     def apply(change: Transaction, lines: DataFrame) -> None:
-        REGION_REVENUE.update(change, _revenue_by_stored_region(lines, customers))
+        REGION_REVENUE.update(change, _revenue_by_stored_region(lines, current(customers)))
 
-    changes = counted_lines(feed, ("customer_id", *PRICED), horizon).select("customer_id", "revenue")
+    changes = counted_lines(feed, ("customer_id", *PRICED)).select("customer_id", "revenue")
     return StreamJob(warehouse, REGION_REVENUE.name, changes, apply, REGION_REVENUE.read)
 
 
@@ -160,21 +166,20 @@ def _metric_increments(batch: DataFrame, products: DataFrame, customers: DataFra
     return metrics.add_up(union_all(entries))
 
 
-def metrics_job(
-    warehouse: Warehouse, feed: DataFrame, products: DataFrame, customers: DataFrame, horizon: str | None = None
-) -> StreamJob:
+def metrics_job(warehouse: Warehouse, feed: DataFrame, products: Lookup, customers: Lookup) -> StreamJob:
     """Keep the metrics table current: each batch overwrites the keys it changes and renews their expiry.
 
     The stream's own totals are kept apart from that table, so they never add to numbers that a batch job published.
     """
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        with materialized(change.spark, _metric_increments(batch, products, customers)) as increments:
+        pending = _metric_increments(batch, current(products), current(customers))
+        with materialized(change.spark, pending) as increments:
             METRIC_TOTALS.update(change, increments)
             fresh = metrics.with_expiry(METRIC_TOTALS.read(change, only=increments), datetime.now(timezone.utc))
-            change.replace(METRICS, metrics.upsert_metrics(change.read(METRICS), fresh) if METRICS in change else fresh)
+            PUBLISHED_METRICS.update(change, fresh)
 
     usable = feed.dropna(subset=list(PRICED_AND_DATED))
-    lines = counted_lines(usable, (), horizon).select("sale_day", "customer_id", "product_id", "quantity", "revenue")
-    changes = lines.unionByName(_daily_newcomers(usable, horizon), allowMissingColumns=True)
-    return StreamJob(warehouse, METRIC_TOTALS.name, changes, apply, lambda tables: tables.read(METRICS))
+    lines = counted_lines(usable).select("sale_day", "customer_id", "product_id", "quantity", "revenue")
+    changes = lines.unionByName(_daily_newcomers(usable), allowMissingColumns=True)
+    return StreamJob(warehouse, METRIC_TOTALS.name, changes, apply, PUBLISHED_METRICS.read)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,10 @@ from tillwise.functions.measures import line_revenue
 from tillwise.schema import SCHEMAS
 from tillwise.sources.files import existing_table_path
 from tillwise.sources.filesystem import FileSystem
+from tillwise.sources.warehouse import load_tables
+
+# A table that a stream looks things up in: a fixed one, or a function that opens its newest version.
+Lookup = DataFrame | Callable[[], DataFrame]
 
 
 def read_stream(
@@ -26,19 +30,19 @@ def read_stream(
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
 
 
-def first_of(rows: DataFrame, key: Sequence[str], horizon: str | None = None) -> DataFrame:
-    """The first row with each ``key``.
+def counted_lines(feed: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """Each line that has all ``required`` values, once, with its UTC ``sale_day`` and its ``revenue``.
 
-    By default every key is remembered for good, which is the only way to catch a repeat however late it comes. With a
-    ``horizon`` such as ``"60 days"``, the state stops growing: keys are forgotten that long after their
-    ``published_at``, and rows that arrive later still are dropped.
+    Every id is remembered for good, which is the only way to catch a repeat however late it comes.
     """
-    if horizon is None:
-        return rows.dropDuplicates(list(key))
-    return rows.withWatermark("published_at", horizon).dropDuplicatesWithinWatermark(list(key))
+    lines = (feed.dropna(subset=list(required)) if required else feed).dropDuplicates(["item_id"])
+    return lines.withColumns({"sale_day": utc_day("sold_at"), "revenue": line_revenue()})
 
 
-def counted_lines(feed: DataFrame, required: Sequence[str], horizon: str | None = None) -> DataFrame:
-    """Each line that has all ``required`` values, once, with its UTC ``sale_day`` and its ``revenue``."""
-    lines = first_of(feed.dropna(subset=list(required)) if required else feed, ["item_id"], horizon)
-    return lines.withColumns({"sale_day": utc_day("sold_at"), "revenue": line_revenue()})
+def following(spark: SparkSession, location: str, table: str) -> Lookup:
+    """A stored table that every batch opens anew, from a warehouse or a folder of Parquet files."""
+    return lambda: load_tables(spark, location, [table])[0]
+
+
+def current(table: Lookup) -> DataFrame:
+    return table if isinstance(table, DataFrame) else table()

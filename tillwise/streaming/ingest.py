@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import money_or_zero
 from tillwise.functions.rules import first_match
-from tillwise.operators.skew import with_match_flag
 from tillwise.operators.validation import RANGES
 from tillwise.schema import LINE_FEED, SCHEMAS
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillwise.streaming.counters import PRICED_AND_DATED
-from tillwise.streaming.feeds import counted_lines
+from tillwise.streaming.feeds import Lookup, counted_lines, current
 from tillwise.streaming.job import RunningTable, StreamJob
 
 ACCEPTED_LINES = "accepted_lines"
@@ -23,42 +22,44 @@ QUARANTINED_LINES = "quarantined_lines"
 LATE_LINES = "late_lines"
 DAILY_PUNCTUALITY = RunningTable("live_daily_punctuality", ("sale_day",), additive=True)
 
+# What a line takes over from its product and its customer as they are when it arrives.
+DETAILS = ("product_name", "lifecycle", "suggested_price", "stored_region")
+
 
 def with_outcome(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add each feed line's ``outcome``: the first rule it breaks, or ``accepted``."""
-    checked = with_match_flag(lines, "product_id", products.select("id"), "has_product")
-    checked = with_match_flag(checked, "customer_id", customers.select("id"), "has_customer")
+    """Add each feed line's ``outcome``, which is the first rule it breaks or ``accepted``, and its ``DETAILS``."""
+    catalog = products.selectExpr(
+        "id AS product_id", "true AS has_product", "name AS product_name", "lifecycle", "suggested_price"
+    )
+    buyers = customers.selectExpr("id AS customer_id", "true AS has_customer", "region AS stored_region")
+    checked = lines.join(catalog, "product_id", "left").join(buyers, "customer_id", "left")
     columns = SCHEMAS[LINE_FEED].names
     rules = [
         (F.greatest(*map(F.isnull, columns)), "missing_value"),
         *((F.col(column) < lowest, rule) for column, (rule, lowest) in RANGES.items() if column in columns),
-        (~F.col("has_product"), "unknown_product"),
-        (~F.col("has_customer"), "unknown_customer"),
+        (F.isnull("has_product"), "unknown_product"),
+        (F.isnull("has_customer"), "unknown_customer"),
     ]
-    return checked.select(*lines.columns, first_match(rules, "accepted").alias("outcome"))
+    return checked.select(*lines.columns, first_match(rules, "accepted").alias("outcome"), *DETAILS)
 
 
-def ingest_job(
-    warehouse: Warehouse, feed: DataFrame, products: DataFrame, customers: DataFrame, horizon: str | None = None
-) -> StreamJob:
+def ingest_job(warehouse: Warehouse, feed: DataFrame, products: Lookup, customers: Lookup) -> StreamJob:
     """Append every line exactly once, to the accepted lines or to the quarantine. The result is both tables."""
 
     def apply(change: Transaction, lines: DataFrame) -> None:
         is_accepted = F.col("outcome") == "accepted"
-        with materialized(change.spark, with_outcome(lines, products, customers)) as judged:
+        with materialized(change.spark, with_outcome(lines, current(products), current(customers))) as judged:
             accepted, rejected = judged.where(is_accepted), judged.where(~is_accepted)
             change.append_all({ACCEPTED_LINES: accepted, QUARANTINED_LINES: rejected})
 
     def result(tables: Snapshot) -> DataFrame:
         return tables.read(ACCEPTED_LINES).unionByName(tables.read(QUARANTINED_LINES))
 
-    changes = counted_lines(feed, (), horizon).drop("revenue")
+    changes = counted_lines(feed).drop("revenue")
     return StreamJob(warehouse, ACCEPTED_LINES, changes, apply, result, appends_to=(ACCEPTED_LINES, QUARANTINED_LINES))
 
 
-def late_lines_job(
-    warehouse: Warehouse, feed: DataFrame, allowance: timedelta = timedelta(hours=24), horizon: str | None = None
-) -> StreamJob:
+def late_lines_job(warehouse: Warehouse, feed: DataFrame, allowance: timedelta = timedelta(hours=24)) -> StreamJob:
     """Split each day's lines and revenue by whether they were published within ``allowance`` of the sale.
 
     No late line is dropped: each is also kept, once, in a table of its own for correcting earlier figures.
@@ -73,5 +74,5 @@ def late_lines_job(
         change.append(LATE_LINES, lines.where(is_late))
         DAILY_PUNCTUALITY.update(change, lines.groupBy("sale_day").agg(*totals))
 
-    changes = counted_lines(feed, PRICED_AND_DATED, horizon)
+    changes = counted_lines(feed, PRICED_AND_DATED)
     return StreamJob(warehouse, LATE_LINES, changes, apply, DAILY_PUNCTUALITY.read, appends_to=(LATE_LINES,))

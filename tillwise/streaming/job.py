@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.functions.measures import sums
-from tillwise.operators.frames import latest_per_key
+from tillwise.session import borrowing, recommended_settings
 from tillwise.sources.files import TableError, empty_table
+from tillwise.sources.filesystem import FileSystem
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 
 FOLDERS_PER_COMPACTION = 32
 
-_BEFORE_FIRST_BATCH = -1
+_BEFORE_FIRST_BATCH = {"checkpoint": None, "batch": -1}
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of ``changes``, how to ``apply`` a batch of them to the warehouse, and how to read the ``result``.
 
-    A batch's writes are published together with its number, so a batch that Spark replays after a stop is recognised
-    and not applied twice. The checkpoint lies in the warehouse too, under the job's ``name``. ``appends_to`` names the
-    tables that gain a folder with every batch and so need compacting.
+    A batch's writes are published together with its number and the id of its checkpoint. So a batch that Spark replays
+    after a stop is not applied twice, and a lost checkpoint is an error. The checkpoint lies in the warehouse too,
+    under the job's ``name``. ``appends_to`` names the tables that gain a folder with every batch and need compacting.
     """
 
     warehouse: Warehouse
@@ -40,13 +40,9 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. Take a batch at the interval ``every``, or without it stop once the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.changes.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
-            .foreachBatch(self._publish_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.changes.writeStream.outputMode(self.output_mode).option("checkpointLocation", self._checkpoint)
+        with borrowing(self.changes.sparkSession, recommended_settings(self.changes.sparkSession)):
+            return writer.foreachBatch(self._publish_batch).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the result."""
@@ -58,19 +54,29 @@ class StreamJob:
                 change.marks[self.name] = _BEFORE_FIRST_BATCH
         return self.result(change)
 
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.warehouse.root}/_streams/{self.name}"
+
+    def _checkpoint_id(self) -> str:
+        files = FileSystem(self.warehouse.spark, self._checkpoint)
+        return json.loads(files.read_text(f"{self._checkpoint}/metadata"))["id"]
+
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch down runs its stateful steps exactly once, replay or not. It also hands the rows to the
         # warehouse's session, where adaptive execution is on and can split hot keys.
         with materialized(self.warehouse.spark, batch) as rows, self.warehouse.transaction() as change:
+            this = {"checkpoint": self._checkpoint_id(), "batch": batch_id}
+            previous = {**this, "batch": batch_id - 1} if batch_id else _BEFORE_FIRST_BATCH
             published = change.marks.get(self.name, _BEFORE_FIRST_BATCH)
-            if batch_id == published + 1:
+            if published == previous:
                 self.apply(change, rows)
                 self._compact(change, batches=batch_id + 1)
-                change.marks[self.name] = batch_id
-            elif batch_id != published:
+                change.marks[self.name] = this
+            elif published != this:
                 raise TableError(
-                    f"The checkpoint of {self.name} is at batch {batch_id}, but its tables are at batch {published}. "
-                    "One of them was replaced; start the stream in a new warehouse."
+                    f"The stream {self.name} is at {this}, but its tables are at {published}. "
+                    "The checkpoint or the tables were lost or replaced; start the stream in a new warehouse."
                 )
 
     def _compact(self, change: Transaction, batches: int) -> None:
@@ -96,21 +102,8 @@ class RunningTable:
 
     def update(self, change: Transaction, changes: DataFrame) -> None:
         """Take ``changes``, which must hold no key twice."""
-        if not self.additive:
-            changes = changes.withColumn("version", F.lit(change.version).cast("long"))
-        if self.name in change and len(change.folders(self.name)) > self.max_pending:
-            change.replace(self.name, self._merge(change.read(self.name).unionByName(changes)))
-        else:
-            change.append(self.name, changes)
+        change.upsert(self.name, changes, self.key, self.additive, self.max_pending)
 
     def read(self, tables: Snapshot, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key is in ``only``."""
-        rows = tables.read(self.name)
-        if only is not None:
-            rows = rows.join(only.select(*self.key).distinct(), list(self.key), "left_semi")
-        return (self._merge(rows) if len(tables.folders(self.name)) > 1 else rows).drop("version")
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        if self.additive:
-            return rows.groupBy(*self.key).agg(*sums(*(column for column in rows.columns if column not in self.key)))
-        return latest_per_key(rows, self.key, "version")
+        return tables.read(self.name, only)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.pairs import pairs_within
+from tillwise.operators.tiles import block_counts, pairs_within
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
+from tillwise.streaming.feeds import Lookup, current
 from tillwise.streaming.job import RunningTable, StreamJob
 
 BASKET_MEMBERS = "live_basket_members"
@@ -27,9 +28,9 @@ def _touched_baskets(tables: Snapshot, lines: DataFrame, products: DataFrame) ->
     return members.groupBy("order_id", "name").agg(F.max("was_known").alias("was_known"))
 
 
-def _new_pairs(baskets: DataFrame) -> DataFrame:
+def _new_pairs(baskets: DataFrame, blocks: DataFrame) -> DataFrame:
     """The pairs with a name that is new to its basket. New names sort first, so they are always the first item."""
-    pairs = pairs_within(baskets.select("order_id", F.struct("was_known", "name").alias("item")))
+    pairs = pairs_within(baskets.select("order_id", F.struct("was_known", "name").alias("item")), blocks)
     names = ("item_a.name", "item_b.name")
     return (
         pairs.where(~F.col("item_a.was_known"))
@@ -38,7 +39,7 @@ def _new_pairs(baskets: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs_job(warehouse: Warehouse, feed: DataFrame, products: DataFrame) -> StreamJob:
+def product_pairs_job(warehouse: Warehouse, feed: DataFrame, products: Lookup) -> StreamJob:
     """Keep the number of orders that hold each two product names.
 
     The baskets so far are the job's state. They live in a table instead of the state store, where a single huge
@@ -46,9 +47,10 @@ def product_pairs_job(warehouse: Warehouse, feed: DataFrame, products: DataFrame
     """
 
     def apply(change: Transaction, lines: DataFrame) -> None:
-        with materialized(change.spark, _touched_baskets(change, lines, products)) as baskets:
+        with materialized(change.spark, _touched_baskets(change, lines, current(products))) as baskets:
             change.append(BASKET_MEMBERS, baskets.where(~F.col("was_known")).drop("was_known"))
-            PAIR_COUNTS.update(change, _new_pairs(baskets))
+            with materialized(change.spark, block_counts(baskets)) as blocks:
+                PAIR_COUNTS.update(change, _new_pairs(baskets, blocks))
 
     changes = feed.select("order_id", "product_id").dropna()
     return StreamJob(warehouse, PAIR_COUNTS.name, changes, apply, PAIR_COUNTS.read, appends_to=(BASKET_MEMBERS,))

@@ -17,11 +17,7 @@ SCORED_LINES = "scored_lines"
 
 
 def scoring_job(
-    warehouse: Warehouse,
-    feed: DataFrame,
-    training_sales: DataFrame,
-    forest: IsolationForest = SALES_FOREST,
-    horizon: str | None = None,
+    warehouse: Warehouse, feed: DataFrame, training_sales: DataFrame, forest: IsolationForest = SALES_FOREST
 ) -> StreamJob:
     """Append each priced line once, with its anomaly score and label.
 
@@ -46,5 +42,5 @@ def scoring_job(
     def result(tables: Snapshot) -> DataFrame:
         return tables.read(SCORED_LINES)
 
-    changes = counted_lines(feed, PRICED, horizon).select("item_id", *forest.features)
+    changes = counted_lines(feed, PRICED).select("item_id", *forest.features)
     return StreamJob(warehouse, SCORED_LINES, changes, apply, result, appends_to=(SCORED_LINES,))
