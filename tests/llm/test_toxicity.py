@@ -9,6 +9,8 @@ from tests.llm.texts import ODD_TEXTS, frame_of, prose
 from tests.support import rows
 from tillwise.llm.toxicity.classifier import THRESHOLD, drop_toxic, train_toxicity, with_toxicity
 from tillwise.llm.toxicity.label_model import fit_label_model
+from tillwise.llm.toxicity.terms import Examples
+from tillwise.llm.toxicity.voters import induce_lexicons
 
 
 def labels_of(spark, labels):
@@ -18,7 +20,8 @@ def labels_of(spark, labels):
 def test_accuracies_and_a_copying_voter_are_learned_without_any_label():
     rng = np.random.default_rng(0)
     toxic = rng.random(100_000) < 0.2
-    votes = rng.random((len(toxic), 5)) < np.where(toxic[:, None], [0.8, 0.7, 0.6, 0.7, 0.3], [0.02, 0.05, 0.01, 0.03, 0.15])
+    rates = np.where(toxic[:, None], [0.8, 0.7, 0.6, 0.7, 0.3], [0.02, 0.05, 0.01, 0.03, 0.15])
+    votes = rng.random(rates.shape) < rates
     votes = np.column_stack([votes, votes[:, 4] & (rng.random(len(toxic)) < 0.95)])
     distinct, counts = np.unique(votes, axis=0, return_counts=True)
     model = fit_label_model(distinct, np.ones(6, bool), counts, 0 * counts, 0 * counts)
@@ -28,6 +31,13 @@ def test_accuracies_and_a_copying_voter_are_learned_without_any_label():
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1], [1, 0, 1, 0, 0, 0]], bool)).round().tolist() == [0, 1]
 
 
+def test_a_word_that_only_stands_next_to_abuse_in_copies_of_one_text_is_not_induced():
+    vocabulary = ["zorga", "zorgb", "zorgc", "bystander"]
+    present = np.array([[1, 0, 0, 1], [1, 0, 1, 0], [0, 1, 1, 0], [0, 1, 0, 0], [0, 0, 0, 0]], bool)
+    examples = Examples(vocabulary, present, np.array([60.0, 8, 8, 30, 0]), np.array([0.0, 0, 0, 0, 900]))
+    assert {voter.terms for voter in induce_lexicons(examples, [])} == {("zorga", "zorgb", "zorgc")}
+
+
 def test_unknown_abuse_is_learned_from_some_labels_and_found_in_held_out_texts(spark):
     rng, common = random.Random(7), prose("common", 400)
     abuse = [["Idiot!", "moron", "scum", "pathetic"], [f"zorg{ending}" for ending in prose("endings", 40)]]

@@ -33,7 +33,7 @@ _SPARSITY, _SHRINKAGE, _SWEEPS = 1.0, 0.01, 30
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model with a weight for each term of ``vocabulary``, then one for each voter's word list as a whole."""
+    """A logistic model with a weight for each term of ``vocabulary``, then one for each voter's word list."""
 
     voters: tuple[Voter, ...]
     label_model: LabelModel
@@ -87,7 +87,8 @@ def train_toxicity(
     targets = targets.select("id", "version", F.coalesce("toxicity", "posterior").alias("toxicity"))
     examples = collect_examples(texts, targets, max_terms, vocabulary_of(voters))
     features = _features(voters, examples.vocabulary, examples.present)
-    return ToxicityModel(voters, label_model, examples.vocabulary, *_fit_logistic(features, examples.toxic, examples.clean))
+    weights, intercept = _fit_logistic(features, examples.toxic, examples.clean)
+    return ToxicityModel(voters, label_model, examples.vocabulary, weights, intercept)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -98,7 +99,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
     return docs.withColumn("score", _score(model, text_col))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows whose score is below ``threshold``."""
     return docs.where(_score(model, text_col) < threshold)
 

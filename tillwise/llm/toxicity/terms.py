@@ -80,7 +80,8 @@ def collect_examples(texts: DataFrame, targets: DataFrame, max_terms: int, known
 
     bits = np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(len(found), (len(vocabulary) + 7) // 8)
     present = np.unpackbits(bits, axis=1, count=len(vocabulary)).view(bool)
-    return Examples(vocabulary, present, found["toxic"].to_numpy(), found["texts"].to_numpy() - found["toxic"].to_numpy())
+    toxic = found["toxic"].to_numpy()
+    return Examples(vocabulary, present, toxic, found["texts"].to_numpy() - toxic)
 
 
 def _telling_terms(sample: DataFrame, count: int) -> list[str]:

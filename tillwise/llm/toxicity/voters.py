@@ -14,7 +14,7 @@ from tillwise.llm.toxicity.terms import Examples, Terms
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes if a text holds one of ``terms`` or matches ``pattern`` (RE2 syntax). ``toxic`` is the side it votes for."""
+    """Votes if a text holds one of ``terms`` or matches ``pattern`` (RE2 syntax). ``toxic`` is its side."""
 
     name: str
     terms: tuple[str, ...] = ()
@@ -37,7 +37,7 @@ STANDARD_VOTERS = (
     _lexicon("spanish_abuse", "idiota imbécil estúpido gilipollas pendejo cabrón escoria mierda"),
     Voter("threats", pattern=r"(?i)kill yourself|go to hell|hope you die|(will|gonna) (kill|hurt|destroy) you"),
     Voter("hostility", pattern=r"(?i)shut up|i hate you|you suck|nobody (likes|wants) you|you('re| are) (such )?an? "),
-    Voter("masked_profanity", pattern=r"(?i)f[*#@]+ck|f\*\*+k|sh[*!1]t |b[*!1]tch|a[$*]{2}hole|[1!]d[1!i][0o]t|stup[1!]d"),
+    Voter("masked_profanity", pattern=r"(?i)f[*#@]+ck|f\*\*+k|sh[*!1]t |b[*!1]tch|a[$*]{2}hole|[1!]d[1!i][0o]t"),
     Voter("shouting", pattern=r"([A-Z]{3,}[!,.]* ){4}"),
     Voter("exclamations", pattern=r"[!?]{3}"),
     _lexicon("courtesy", "please thanks thank sincerely regards merci danke bitte gracias", toxic=False),
@@ -71,27 +71,43 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
 def induce_lexicons(
     examples: Examples, suspected: Sequence[str], precisions: Sequence[float] = (0.98, 0.9, 0.75)
 ) -> list[Voter]:
-    """Word lists, from strict to lenient, that explain the toxic examples. There are none without such examples.
-
-    A list starts with the ``suspected`` terms that the examples do not refute, and gains terms for what those miss.
-    """
-    if not examples.toxic.any():
+    """Word lists, from strict to lenient, that explain the toxic examples. It takes examples of both kinds."""
+    if not (examples.toxic.any() and examples.clean.any()):
         return []
-    return [Voter(f"induced_{precision:.0%}", _greedy_cover(examples, suspected, precision)) for precision in precisions]
+    lexicons = []
+    for precision in precisions:
+        surplus = examples.toxic - precision * (examples.toxic + examples.clean)
+        chosen = _covering_the_rest(examples, surplus, _credible_terms(examples, surplus, suspected))
+        lexicons.append(Voter(f"induced_{precision:.0%}", tuple(examples.vocabulary[term] for term in chosen)))
+    return lexicons
 
 
-def _greedy_cover(examples: Examples, suspected: Sequence[str], precision: float, min_texts: int = 3) -> tuple[str, ...]:
-    """New terms are judged on the texts not yet explained, so words that merely stand next to abuse are not taken."""
-    surplus = examples.toxic - precision * (examples.toxic + examples.clean)
-    holders = dict(zip(examples.vocabulary, examples.present.T))
-    chosen = [term for term in suspected if surplus[holders[term]].sum() >= 0]
-    explained = examples.present[:, np.isin(examples.vocabulary, chosen)].any(axis=1)
-    rows, terms = np.nonzero(examples.present & ~explained[:, None])
+def _credible_terms(examples: Examples, surplus: np.ndarray, suspected: Sequence[str]) -> list[int]:
+    """Of the precise terms, the ``suspected`` ones and those in more toxic texts than chance gives any term.
+
+    Those texts are counted without the ones that a single stronger term explains. So a word that merely stands next to
+    abuse, in many copies of one text, is not taken.
+    """
+    texts = examples.toxic.sum() + examples.clean.sum()
+    beyond_chance = np.log(texts) / np.log(texts / examples.toxic.sum())
+    holders = [np.flatnonzero(present) for present in examples.present.T]
+    precise = [term for term, rows in enumerate(holders) if surplus[rows].sum() >= 0]
+    chosen = [term for term in precise if examples.vocabulary[term] in suspected]
+    for term in sorted(precise, key=lambda term: -surplus[holders[term]].sum()):
+        toxic = examples.toxic[holders[term]]
+        if toxic.sum() - (toxic @ examples.present[holders[term]][:, chosen]).max(initial=0) > beyond_chance:
+            chosen.append(term)
+    return chosen
+
+
+def _covering_the_rest(examples: Examples, surplus: np.ndarray, chosen: list[int], min_texts: int = 3) -> list[int]:
+    """``chosen``, and greedily the terms that are right about ``min_texts`` texts which nothing explains yet."""
+    rows, terms = np.nonzero(examples.present & ~examples.present[:, chosen].any(axis=1, keepdims=True))
     while len(rows):
         gain = np.where(np.bincount(terms, examples.toxic[rows]) >= min_texts, np.bincount(terms, surplus[rows]), 0)
         if gain.max() <= 0:
             break
-        chosen.append(examples.vocabulary[gain.argmax()])
+        chosen = [*chosen, gain.argmax()]
         unexplained = ~examples.present[rows, gain.argmax()]
         rows, terms = rows[unexplained], terms[unexplained]
-    return tuple(chosen)
+    return chosen
