@@ -38,8 +38,8 @@ class LeakRule:
     ``few_words`` words; shorter items have to be verbatim. The points of ``many_words`` words are enough for any item.
 
     A seed is ``seed_words`` words. It is rare if drawing words by their frequency gives it with a probability of at
-    most ``max_chance``, and at most ``max_items`` different items hold it, which leaves out the wording of templates.
-    An item's ``min_seeds`` rarest n-grams are seeds in any case.
+    most ``max_chance``, or less than once in the whole corpus, and if at most ``max_items`` different items hold it,
+    which leaves out the wording of templates. An item's ``min_seeds`` rarest n-grams are seeds in any case.
     """
 
     min_score: float = 0.5
@@ -71,7 +71,7 @@ def find_leaks(
     """
     texts = texts_of(docs, id_col, text_col).where("id IS NOT NULL")
     items = materialize(_distinct_items(texts_of(items, "item_id", "text"), rule))
-    seeds = materialize(_rare_seeds(items, _word_shares(texts, items), rule))
+    seeds = materialize(_rare_seeds(items, _word_counts(texts, items), rule))
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
     passages = materialize(_passages(texts, BloomFilter(seeds.select("seed")), _reach(longest), rule))
 
@@ -122,16 +122,16 @@ def _distinct_items(items: DataFrame, rule: LeakRule) -> DataFrame:
         for batch in slices(batches):
             words = Words(batch["text"], plain=True)
             grams, offsets = words.shingles(rule.seed_words)
-            hashes = to_lists(words.hashes().view(np.int64), words.offsets)
-            yield pa.record_batch({"id": batch["id"], "words": hashes, "grams": to_lists(grams.view(np.int64), offsets)})
+            lists = [to_lists(words.hashes().view(np.int64), words.offsets), to_lists(grams.view(np.int64), offsets)]
+            yield pa.record_batch([batch["id"], *lists], names=["id", "words", "grams"])
 
     rows = items.mapInArrow(split, "id long, words array<long>, grams array<long>")
     copies = rows.where(F.size("words") >= rule.seed_words).groupBy(F.xxhash64("words").alias("item"))
-    return copies.agg(F.min("id").alias("item_id"), F.first("words").alias("item_words"), F.first("grams").alias("grams"))
+    return copies.agg(F.min("id"), F.first("words"), F.first("grams")).toDF("item", "item_id", "item_words", "grams")
 
 
-def _word_shares(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """``(word, share)``: how much of the corpus each of the items' words makes up, if it occurs at all."""
+def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """How many ``times`` each ``word`` of the items is in the corpus. All other words are counted under null."""
     wanted = BloomFilter(items.select(F.explode("item_words")))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,13 +142,13 @@ def _word_shares(texts: DataFrame, items: DataFrame) -> DataFrame:
             yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "times": [len(hashes) - int(counts.sum())]})
 
     counted = texts.select("text").mapInArrow(count, "word long, times long")
-    counts = materialize(counted.groupBy("word").agg(F.sum("times").alias("times")))
-    total = counts.agg(F.sum("times")).scalar()
-    return counts.where("word IS NOT NULL").select("word", (F.col("times") / total).alias("share"))
+    return materialize(counted.groupBy("word").agg(F.sum("times").alias("times")))
 
 
-def _rare_seeds(items: DataFrame, shares: DataFrame, rule: LeakRule) -> DataFrame:
+def _rare_seeds(items: DataFrame, counts: DataFrame, rule: LeakRule) -> DataFrame:
     """``(seed, item)``. An n-gram with a word that the corpus lacks cannot match, and is left out."""
+    total = counts.agg(F.sum("times")).first()[0] or 1
+    shares = counts.select("word", (F.col("times") / total).alias("share"))
     slots = items.select("item", F.posexplode("item_words").alias("at", "word")).join(shares, "word")
     ahead = Window.partitionBy("item").orderBy("at").rangeBetween(0, rule.seed_words - 1)
     chances = slots.select(
@@ -161,12 +161,12 @@ def _rare_seeds(items: DataFrame, shares: DataFrame, rule: LeakRule) -> DataFram
 
     is_template = F.col("count") > rule.max_items
     place = F.row_number().over(Window.partitionBy("item").orderBy("count", "chance", "seed"))
-    is_seed = (~is_template & (F.col("chance") <= rule.max_chance)) | (place <= rule.min_seeds)
+    is_seed = (~is_template & (F.col("chance") <= max(rule.max_chance, 1 / total))) | (place <= rule.min_seeds)
     return grams.withColumn("is_seed", is_seed).where("is_seed").select("seed", "item")
 
 
 def _passages(texts: DataFrame, seeds: BloomFilter, reach: int, rule: LeakRule) -> DataFrame:
-    """The word hashes within ``reach`` of possible seeds, merged where they overlap, with those seeds and their places."""
+    """The word hashes within ``reach`` of possible seeds, merged where they overlap, and where the seeds are."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
