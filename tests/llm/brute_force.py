@@ -81,11 +81,8 @@ def without_repeated_passages(docs: list[tuple], width: int) -> list[tuple]:
 
 
 def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    rules = (
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-        ("access", "AKIA[A-Z0-9]+", 0, 18),
-        ("hex", "[0-9a-f]+", 0, 16),
-    )
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [("assign", assignment, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in rules

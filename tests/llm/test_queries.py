@@ -52,7 +52,8 @@ def test_benchmark_leaks(spark, sample_dir, docs):
 
 
 def test_toxicity_on_held_out_labels(spark, sample_dir, docs):
-    labels, found = dict(stored_rows(sample_dir, "labels", "doc_id", "toxic")), rows(queries.toxicity_scores(spark, sample_dir))
+    labels = dict(stored_rows(sample_dir, "labels", "doc_id", "toxic"))
+    found = rows(queries.toxicity_scores(spark, sample_dir))
     assert [row[:2] for row in found] == [(key, zlib.crc32(b"%d" % key) % 4 == 2) for key, _ in docs]
     judged = [(labels[key], predicted) for key, held_out, _, predicted in found if held_out and key in labels]
     assert sum(label == predicted for label, predicted in judged) > 0.9 * len(judged)
@@ -67,7 +68,8 @@ def test_nearest_neighbours(spark, sample_dir):
 
 
 def write_corpus(spark, folder, docs, items):
-    frame_of(spark, docs).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    documents = frame_of(spark, docs).selectExpr("*", "bigint(length(text)) AS n_chars")
+    documents.write.parquet(f"{folder}/documents.parquet")
     frame_of(spark, items, "item_id").write.parquet(f"{folder}/benchmark.parquet")
     labels = [(key, int(key >= 900)) for key, _ in docs if key is not None]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")

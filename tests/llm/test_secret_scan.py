@@ -19,7 +19,8 @@ def spans_of(spark, texts, **options):
 
 
 def test_shapes_equal_python_patterns_in_code_points(spark):
-    pieces = ["token", "PassWord", "api_key", "ſecret", "=", " : ", "'", "AKIA", "ABCDEFG", "0a1b2c3d", "x.y", "🙂", "\n"]
+    pieces = ["token", "PassWord", "api_key", "ſecret", "=", " : ", "'"]
+    pieces += ["AKIA", "ABCDEFG", "0a1b2c3d", "x.y", "🙂", "\n"]
     rng = random.Random(5)
     texts = ["".join(rng.choices(pieces, [2, 1, 1, 1, 4, 1, 1, 2, 4, 6, 1, 1, 1], k=40)) for _ in range(200)]
     texts += [*ODD_TEXTS, "token=secret :abcdefghijklmnop", "é 0a1b2c3d4e5f6a7b" * 20_000]
@@ -32,11 +33,13 @@ def test_incremental_entropy_equals_recounting_every_window(spark):
     rng, alphabet = random.Random(6), "0123456789abcdef"
     runs = ["".join(rng.choices(alphabet[: rng.randint(1, 16)], k=rng.randint(8, 60))) for _ in range(100)]
     found = frame_of(spark, enumerate(runs)).select("doc_id", peak_entropy(F.col("text"), alphabet, 8))
-    assert [bits for _, bits in rows(found)] == pytest.approx([brute_force.peak_entropy(run, 8) for run in runs], abs=1e-8)
+    expected = [brute_force.peak_entropy(run, 8) for run in runs]
+    assert [bits for _, bits in rows(found)] == pytest.approx(expected, abs=1e-8)
 
 
 def test_each_class_has_its_own_limit_and_padding_does_not_hide_a_secret(spark):
-    texts = [f"é {RANDOM_BASE64}.", "key_9F3A7C1E5B08D2649AC7", "K7QX2MZ9RT4WB6NH3JD8", "a" * 90 + RANDOM_BASE64, "ab12" * 9]
+    texts = [f"é {RANDOM_BASE64}.", "key_9F3A7C1E5B08D2649AC7", "K7QX2MZ9RT4WB6NH3JD8"]
+    texts += ["a" * 90 + RANDOM_BASE64, "ab12" * 9]
     assert spans_of(spark, texts) == [
         [("entropy_base64", 2, 30)],
         [("entropy_base64", 0, 24), ("entropy_hex", 4, 24)],

@@ -57,7 +57,8 @@ def test_folded_and_repeated_fields():
 def test_written_pages_read_back_unchanged(spark, tmp_path, compress):
     htmls = [*ODD_TEXTS[1:], record(b"quoted").decode() * 3, "a" * 2**24]
     urls = [None, "http://example.com/\r\nInjected: 1", *(["http://example.com/é"] * (len(htmls) - 2))]
-    pages = spark.createDataFrame(zip(range(99), urls, htmls), PAGES).selectExpr("*", "1 AS id", "2 AS first", "3 AS payload")
+    pages = spark.createDataFrame(zip(range(99), urls, htmls), PAGES)
+    pages = pages.selectExpr("*", "1 AS id", "2 AS first", "3 AS payload")
     write_warc(pages, str(tmp_path / "archives"), compress=compress)
 
     found = read_warc(spark, str(tmp_path / "archives")).selectExpr("int(fields['page-id'])", "url", "payload")
@@ -84,7 +85,7 @@ def test_copies_revisit_the_page_with_the_smallest_id(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("htmls", "expected"),
-    [([], []), (["a", "a", "bb", "bb"], [("response", b"a"), ("response", b"a"), ("response", b"bb"), ("revisit", b"")])],
+    [([], []), (["a", "a", "bb", "bb"], [*[("response", b"a")] * 2, ("response", b"bb"), ("revisit", b"")])],
 )
 def test_small_payloads_are_stored_every_time(spark, tmp_path, htmls, expected):
     pages = spark.createDataFrame([(key, None, html) for key, html in enumerate(htmls)], PAGES)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 ODD_TEXTS = [
     *(None, "", " ", "\n\n", "  two  spaces  ", "trailing ", "\ttab\r\nand\vmore\f", "nul\0inside", "it's 12,345!"),
-    *("naïve café — “quoted” 日本語 🙂", "no break wide\x1c\x85", "▁marked▁ ▁word", "<s> <|endoftext|> </s>"),
+    *("naïve café — “quoted” 日本語 🙂", "no\xa0break\u3000wide\x1c\x85", "▁marked▁ ▁word", "<s> <|endoftext|> </s>"),
     "x" * 3000,
 ]
 

@@ -63,7 +63,8 @@ class Rewrite:
         text_at = [name.lower() for name in docs.columns].index(text_col.lower())
         self._names = {"text" if at == text_at else f"column_{at}": name for at, name in enumerate(docs.columns)}
         source = next(inner for inner, name in self._names.items() if name.lower() == id_col.lower())
-        self.rows = docs.toDF(*self._names).withColumns({"id": F.col(source).cast("long"), "version": F.xxhash64("text")})
+        identity = {"id": F.col(source).cast("long"), "version": F.xxhash64("text")}
+        self.rows = docs.toDF(*self._names).withColumns(identity)
 
     def finish(self, rows: DataFrame, *added: str) -> DataFrame:
         """The table's columns under their own names and in their own order, then ``added``."""

@@ -1,4 +1,4 @@
-"""DartMinHash: signatures of weighted sets that agree, coordinate by coordinate, with their weighted Jaccard similarity.
+"""DartMinHash: signatures whose coordinates agree as often as the sets' weighted Jaccard similarity says.
 
 See Christiani, "DartMinHash: Fast Sketching for Weighted Sets" (2020). Every element has a board with a weight axis
 and a rank axis, on which hashing fixes an endless scatter of darts, one per unit of area on average. A set is hit by
@@ -23,7 +23,7 @@ _POISSON_LIMITS = np.cumsum([math.exp(-1) / math.factorial(darts) for darts in r
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
-    """A row of ``size`` ranks for each set of 64-bit ``elements``. No set may be empty, and weights must be positive."""
+    """A row of ``size`` ranks for each set of 64-bit ``elements``. No set may be empty, nor any weight below 1."""
     set_of_element = owners(np.diff(offsets))
     totals = np.bincount(set_of_element, weights)
     regions = np.ceil(np.log2(weights + 1)).astype(np.int64)
@@ -54,7 +54,7 @@ def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
 def _throw(
     seeds: np.ndarray, widths: np.ndarray, covered: np.ndarray, max_ranks: np.ndarray, size: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The region, rank and coordinate of every dart below its region's rank and within the covered share of its width."""
+    """The region, rank and coordinate of every dart that is early enough and in the covered share of its region."""
     heights = max_ranks * widths
     areas = np.ceil(heights).astype(np.int64)
     region_of_area, floor = owners(areas), ranges(0, areas)

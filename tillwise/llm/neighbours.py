@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import groups, to_lists
@@ -51,7 +51,7 @@ class Pivots:
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``entries`` has ``id``, ``vector`` and ``pivots`` for all ``size`` vectors. ``sample`` is a bounded part of them."""
+    """``entries`` has ``id``, ``vector`` and ``pivots`` for all ``size`` vectors. ``sample`` holds a bounded few."""
 
     entries: DataFrame
     size: int
@@ -104,14 +104,12 @@ def search(
     share = rerank_share(index, _sampled(asked, PROBES, dimension), k, recall)
     shards, blocks = index.size // SHARD_ROWS + 1, asked.count() // BLOCK_ROWS + 1
 
-    def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(parts))
+    def spread(rows: DataFrame, own: str, parts: int, every: str, others: int) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)))
+        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    posted = index.entries.select("*", F.lit(False).alias("asks"), own(shards).alias("shard"), every(blocks).alias("block"))
-    asking = asked.select("*", F.lit(True).alias("asks"), every(shards).alias("shard"), own(blocks).alias("block"))
+    posted = spread(index.entries, "shard", shards, "block", blocks).withColumn("asks", F.lit(False))
+    asking = spread(asked, "block", blocks, "shard", shards).withColumn("asks", F.lit(True))
     tiles = posted.unionByName(asking).withColumn("tile", F.col("shard") * blocks + F.col("block"))
     tiles = tiles.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile", "id")
     found = tiles.mapInArrow(
@@ -156,7 +154,7 @@ def _inverted_files(orders: np.ndarray, pivots: int) -> Iterator[tuple[np.ndarra
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vectors = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).cast("array<double>").alias("vector"))
+    vectors = rows.select(column(id_col).cast("long"), column(vector_col).cast("array<double>")).toDF("id", "vector")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = vectors.where(F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))

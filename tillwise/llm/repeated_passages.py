@@ -90,7 +90,7 @@ class _Windows:
         return {"anchor": self.anchor[heads], "id": self.id[heads]}
 
     def occurrences(self) -> dict:
-        """Each window with a hash of the two words around it. It is ``needed`` if it ends a text or is a local minimum."""
+        """Each window with a hash of the words around it. It is ``needed`` at a text's edge or as a local minimum."""
         around = np.pad(self.word_hashes, 1)
         context = arrays.mix(around[self.first]) ^ around[self.first + self.width + 1]
         needed = self.first == self.words.offsets[self.text]
@@ -134,7 +134,7 @@ def _from_windows(texts: DataFrame, width: int, columns: Callable[[_Windows], di
 
 
 def _suspects(texts: DataFrame, width: int) -> DataFrame:
-    """The distinct texts that share anchors with another document, each with those anchors and their numbers of lanes."""
+    """The distinct texts that share anchors with another document, each with those anchors and their lanes."""
     found = _from_windows(texts, width, _Windows.anchors, "anchor long, id long")
     with materialized(texts.sparkSession, found) as anchors:
         lanes = F.ceil(F.count("*") / STRETCHES_PER_SHARD).alias("lanes")
@@ -161,7 +161,7 @@ def _locate(suspects: DataFrame, phrases: DataFrame, width: int) -> DataFrame:
     total = suspects.agg(F.sum(F.size("anchors.lanes"))).first()[0] or 0
     shards = max(total // STRETCHES_PER_SHARD, 4 * shuffle_partitions(suspects))
 
-    owners = suspects.join(phrases.groupBy(F.col("owner").alias("id")).agg(F.collect_list("phrase").alias("owned")), "id")
+    owners = suspects.join(phrases.groupBy("owner").agg(F.collect_list("phrase")).toDF("id", "owned"), "id")
     spelled = _from_windows(
         owners, width, lambda windows: windows.owned_phrases(shards), "shard long, id long, phrase long, letters string"
     )

@@ -17,7 +17,7 @@ _SCAN_BYTES, _INFLATE_BYTES = 2**22, 2**13
 
 
 class Record(NamedTuple):
-    """``fields`` are by lower-case name. An empty gzip member is a record without fields, which is there to be skipped."""
+    """``fields`` are by lower-case name. An empty gzip member is a record without fields, and is skipped."""
 
     fields: dict[str, str]
     block: bytes

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import string
 import zlib
 from datetime import datetime, timezone
+from string import ascii_uppercase, digits
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,7 +41,8 @@ def write_warc(
     leaves no second copy.
     """
     payload = F.coalesce(column(html_col), F.lit("")).cast("binary")
-    url = F.coalesce(F.regexp_replace(F.regexp_replace(column(url_col), "\r", "%0D"), "\n", "%0A"), F.lit("about:blank"))
+    url = F.coalesce(column(url_col), F.lit("about:blank"))
+    url = F.regexp_replace(F.regexp_replace(url, "\r", "%0D"), "\n", "%0A")
     rows = pages.select(column(id_col).cast("long").alias("id"), url.alias("url"), payload.alias("payload"))
     # Payloads are compared by SHA-256, since the web has files that were made to collide under SHA-1.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
@@ -65,7 +66,7 @@ def payload_digest(payload: Column) -> Column:
 
     def base32(digest: Column) -> Column:
         groups = (F.lpad(F.conv(digest.substr(start, 10), 16, 32), 8, "0") for start in range(1, 40, 10))
-        return F.translate(F.concat(*groups), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+        return F.translate(F.concat(*groups), digits + ascii_uppercase[:22], ascii_uppercase + "234567")
 
     return let(F.sha1(payload), base32)
 
