@@ -1,11 +1,11 @@
 """Grouping documents that are near copies, by DartMinHash signatures and an exact check.
 
 1. Exact copies are collapsed. Every other text is put into one bucket for each band of its signature.
-2. Each member of a bucket is compared with the bucket's most central member. That settles a group of copies of any
-   size with one comparison each.
-3. Buckets that still hold unconnected members are finished exactly. In crowded ones, which boilerplate causes, members
-   that share too few shingles with anyone else are ruled out first. The rest are compared in tiles of bounded size,
-   and a tile emits only the links that connect something new.
+2. The most central member of a bucket is its *leader*, and the others are compared with it. That settles a group of
+   copies of any size with one comparison each.
+3. The followers of one leader that are still unconnected are finished exactly. Those that share too few shingles with
+   the others are ruled out first, which clears the crowds that boilerplate causes. The rest are compared in tiles of
+   bounded size, and a tile emits only the links that connect something new.
 4. The classes are the connected components of the links.
 """
 
@@ -27,11 +27,9 @@ from tillwise.llm.corpus import column, text_of, texts_of, with_ids, without_ids
 from tillwise.llm.darts import band_keys, dart_signatures
 from tillwise.llm.words import Words
 from tillwise.operators.components import connected_components
-from tillwise.operators.skew import distinct_keys, splittable
-from tillwise.sources.scratch import materialize
+from tillwise.operators.skew import splittable
+from tillwise.sources.scratch import materialize, materialized
 
-# Buckets with more members than this are thinned out before their members are compared. Results do not depend on it.
-CROWD = 32
 # Shingles on each side of a tile. A text is charged a few hundred more than it has, to bound the number of texts too.
 TILE_LOAD = 250_000
 _TEXT_LOAD = 500
@@ -95,87 +93,88 @@ def drop_near_duplicates(
 
 def _duplicates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``(id, root)`` for every document that is not the first of its class."""
-    schema = "id long, digest binary, weight int, buckets array<long>"
+    schema = "id long, digest binary, buckets array<long>"
     sketches = materialize(texts.mapInArrow(lambda batches: _sketch(batches, likeness), schema))
     copied = sketches.groupBy("digest").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other < last")
-    copies = materialize(sketches.join(splittable(copied), "digest").where("id > other").select("id", "other", "digest"))
+    copies = materialize(sketches.join(splittable(copied), "digest").where("id > other").drop("buckets", "last"))
 
     members = materialize(_in_shared_buckets(sketches.join(copies, ["id", "digest"], "left_anti")))
     candidates = materialize(texts.join(materialize(members.select("id").distinct()), "id", "left_semi").distinct())
-    followers = materialize(_with_leaders(members))
-    stars = materialize(_links_to_leaders(followers, candidates, likeness))
-    unsettled = materialize(_unsettled(followers, stars))
-    rest = _links_in_tiles(_without_loners(unsettled, candidates, likeness), candidates, likeness)
+    followers = materialize(_compared_with_leaders(members, candidates, likeness))
+    hopeful = _without_loners(materialize(_unsettled(followers)), candidates, likeness)
+    rest = _links_in_tiles(hopeful, candidates, likeness)
 
-    links = copies.select("id", "other").union(stars.select("id", "leader.id")).union(rest)
+    links = copies.select("id", "other").union(followers.where("alike").select("id", "leader")).union(rest)
     return connected_components(links, "id", "other").toDF("id", "root")
 
 
 def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of buckets that have several. A text's ``centrality`` is the total size of its buckets."""
-    members = sketches.select(F.explode("buckets").alias("bucket"), "id", "weight")
+    """The members of buckets that have several. The larger a text's buckets are in all, the lower its ``order``."""
+    members = sketches.select(F.explode("buckets").alias("bucket"), "id")
     sizes = members.groupBy("bucket").count().where("count > 1")
-    centrality = F.sum("count").over(Window.partitionBy("id")).alias("centrality")
-    return members.join(splittable(sizes), "bucket").distinct().select("bucket", "id", "weight", centrality)
+    order = (-F.sum("count").over(Window.partitionBy("id"))).alias("order")
+    return members.join(splittable(sizes), "bucket").distinct().select("bucket", "id", order)
 
 
-def _with_leaders(members: DataFrame) -> DataFrame:
-    """All members but the leaders, each with its bucket's ``leader``. The most central leader sorts first."""
-    leader = F.min(F.struct((-F.col("centrality")).alias("order"), "id")).alias("leader")
-    led = members.join(splittable(members.groupBy("bucket").agg(leader)), "bucket")
-    return led.where("id != leader.id").drop("centrality")
+def _with_both_texts(followers: DataFrame, texts: DataFrame) -> DataFrame:
+    return followers.join(texts, "id").join(texts.toDF("leader", "leader_text"), "leader")
 
 
-def _links_to_leaders(followers: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    def keep_alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared_with_leaders(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each text with each ``leader`` of its buckets, the leader's ``order``, its ``weight`` and their ``overlap``."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             pairs = zip(_cells(batch["text"], likeness), _cells(batch["leader_text"], likeness))
-            alike = [_jaccard(*pair) >= likeness.threshold for pair in pairs]
-            yield batch.select(["id", "leader"]).filter(pa.array(alike))
+            sizes = [(*map(len, pair), len(np.intersect1d(*pair, assume_unique=True))) for pair in pairs]
+            weight, other, overlap = np.array(sizes).T.copy()
+            alike = overlap / (weight + other - overlap) >= likeness.threshold
+            kept = {name: batch[name] for name in ("id", "leader", "order")}
+            yield pa.record_batch({**kept, "weight": weight, "overlap": overlap, "alike": alike})
 
-    pairs = followers.select("id", "leader", F.col("leader.id").alias("leader_id")).distinct()
-    with_texts = pairs.join(texts, "id").join(texts.toDF("leader_id", "leader_text"), "leader_id")
-    return with_texts.mapInArrow(keep_alike, pairs.select("id", "leader").schema)
+    leaders = members.groupBy("bucket").agg(F.min(F.struct("order", F.col("id").alias("leader"))).alias("first"))
+    pairs = members.join(splittable(leaders), "bucket").select("id", "first.*").where("id != leader").distinct()
+    schema = "id long, leader long, order long, weight long, overlap long, alike boolean"
+    return _with_both_texts(pairs, texts).mapInArrow(compare, schema)
 
 
-def _unsettled(followers: DataFrame, stars: DataFrame) -> DataFrame:
-    """The followers in buckets where they are not all of one ``camp``: the best leader they are linked to, or themselves."""
-    best = stars.groupBy("id").agg(F.min("leader")["id"].alias("camp"))
-    members = followers.join(best, "id", "left").select("bucket", "id", "weight", F.coalesce("camp", "id").alias("camp"))
-    buckets = members.groupBy("bucket").agg(
-        (F.min("camp") < F.max("camp")).alias("mixed"), (F.count("*") > CROWD).alias("crowded")
-    )
-    return members.join(splittable(buckets.where("mixed").drop("mixed")), "bucket")
+def _unsettled(followers: DataFrame) -> DataFrame:
+    """A leader's followers, unless all are of one ``camp``: the first leader they are linked to, or themselves."""
+    best = followers.where("alike").groupBy("id").agg(F.min(F.struct("order", "leader"))["leader"].alias("camp"))
+    members = followers.join(best, "id", "left").withColumn("camp", F.coalesce("camp", "id"))
+    mixed = members.groupBy("leader").agg((F.min("camp") < F.max("camp")).alias("mixed")).where("mixed")
+    return members.join(splittable(mixed), "leader").select("leader", "id", "camp", "weight", "overlap")
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Rule out the members of crowded buckets that provably have no partner in another camp.
+    """Rule out the followers that provably have no partner in another camp of their leader's.
 
-    A text overlaps such a partner by at most ``shared``, its weight in shingles that other camps have too. The partner
-    weighs at least as much as the bucket's lightest member. Together these bound their similarity.
+    A text overlaps such a partner by at most ``shared``: what it has in common with the leader, plus those of its other
+    shingles that other camps have too. The partner weighs at least as much as the lightest follower. Together these
+    bound their similarity.
     """
 
-    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def beyond_leader(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            cells = _cells(batch["text"], likeness)
-            rows = batch.select(["id", "camp"]).take(owners(list(map(len, cells))))
+            pairs = zip(_cells(batch["text"], likeness), _cells(batch["leader_text"], likeness))
+            cells = [np.setdiff1d(*pair, assume_unique=True) for pair in pairs]
+            rows = batch.select(["leader", "id", "camp"]).take(owners(list(map(len, cells))))
             yield rows.append_column("cell", pa.array(np.concatenate(cells).view(np.int64)))
 
-    crowd = members.where("crowded")
-    if crowd.isEmpty():
-        return members
-    cells = texts.join(crowd.select("id", "camp").distinct(), "id").mapInArrow(explode, "id long, camp long, cell long")
-    mixed = cells.groupBy("cell").agg((F.min("camp") < F.max("camp")).alias("mixed")).where("mixed")
-    counts = cells.join(distinct_keys(mixed.select("cell")), "cell", "left_semi").groupBy("id").count()
-    bounded = crowd.join(counts, "id").withColumn("shared", F.least("count", "weight"))
-    hopeful = materialize(bounded.where(F.expr("shared / weight") >= likeness.threshold))
-    lightest = splittable(hopeful.groupBy("bucket").agg(F.min("weight").alias("lightest")))
-    left = hopeful.join(lightest, "bucket").where(F.expr("shared / (weight - shared + lightest)") >= likeness.threshold)
-    return materialize(members.where("NOT crowded").unionByName(left.select(*members.columns)))
+    exploded = _with_both_texts(members, texts).mapInArrow(beyond_leader, "leader long, id long, camp long, cell long")
+    with materialized(members.sparkSession, exploded) as cells:
+        mixed = cells.groupBy("leader", "cell").agg((F.min("camp") < F.max("camp")).alias("mixed")).where("mixed")
+        counts = cells.join(splittable(mixed), ["leader", "cell"], "left_semi").groupBy("leader", "id").count()
+        shared = F.least(F.col("overlap") + F.zeroifnull("count"), F.col("weight"))
+        bounded = members.join(counts, ["leader", "id"], "left").withColumn("shared", shared)
+        hopeful = materialize(bounded.where(F.expr("shared / weight") >= likeness.threshold))
+    lightest = splittable(hopeful.groupBy("leader").agg(F.min("weight").alias("lightest")))
+    best_case = F.expr("shared / (weight - shared + lightest)")
+    return materialize(hopeful.join(lightest, "leader").where(best_case >= likeness.threshold))
 
 
 def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between camps, from comparing the members outside a bucket's largest camp with all of its members."""
+    """Links between camps, from comparing a leader's followers outside their largest camp with all of them."""
 
     def parts(load: Column) -> Column:
         return F.ceil(load / TILE_LOAD)
@@ -183,16 +182,16 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     def placed(rows: DataFrame, own: str, every: str) -> DataFrame:
         spread = rows.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
         spread = spread.withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))
-        tile = F.xxhash64("bucket", "row", "column").alias("tile")
+        tile = F.xxhash64("leader", "row", "column").alias("tile")
         return spread.select(tile, F.lit(own == "row").alias("is_row"), "id", "camp")
 
-    camps = members.groupBy("bucket", "camp").agg(F.sum(F.col("weight") + _TEXT_LOAD).alias("load"))
-    grids = camps.groupBy("bucket").agg(
+    camps = members.groupBy("leader", "camp").agg(F.sum(F.col("weight") + _TEXT_LOAD).alias("load"))
+    grids = camps.groupBy("leader").agg(
         F.max(F.struct("load", "camp"))["camp"].alias("largest"),
         parts(F.sum("load") - F.max("load")).alias("rows"),
         parts(F.sum("load")).alias("columns"),
     )
-    gridded = members.join(materialize(grids.where("rows > 0")), "bucket")
+    gridded = members.join(materialize(grids.where("rows > 0")), "leader")
     tiles = placed(gridded.where("camp != largest"), "row", "column").union(placed(gridded, "column", "row"))
     filled = tiles.join(texts, "id").repartition("tile").sortWithinPartitions("tile")
     return filled.mapInArrow(
@@ -215,11 +214,6 @@ def _cells(texts: pa.Array, likeness: Likeness) -> list[np.ndarray]:
     return np.split(draw(np.repeat(shingles, weights), ranges(0, weights)), np.cumsum(weights)[offsets[1:-1] - 1])
 
 
-def _jaccard(cells: np.ndarray, others: np.ndarray) -> float:
-    overlap = len(np.intersect1d(cells, others, assume_unique=True))
-    return overlap / (len(cells) + len(others) - overlap)
-
-
 def _sketch(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, max_bytes=2**18, max_rows=64):
         shingles, weights, offsets = _weighted_shingles(batch["text"], likeness)
@@ -229,7 +223,6 @@ def _sketch(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[p
             {
                 "id": batch["id"],
                 "digest": [xxhash.xxh3_128_digest(text.as_buffer()) for text in batch["text"]],
-                "weight": np.add.reduceat(weights, offsets[:-1]).astype(np.int32),
                 "buckets": to_lists(keys.ravel(), np.arange(len(batch) + 1) * likeness.bands),
             }
         )
