@@ -5,8 +5,8 @@
 3. *Reassemble.* The ids are shuffled back to their block, joined to its positions, and cut into texts.
 
 A block asks for a word once however often it uses it, so frequent words are no hot keys. A row per pre-token would be
-several times the size of the corpus. A block therefore travels as compressed parcels: one with its positions, and one
-with its words for each hash bucket.
+several times the size of the corpus. A block therefore travels as compressed parcels: one with its words for each hash
+bucket, and as many as it takes for its positions.
 """
 
 from __future__ import annotations
@@ -38,9 +38,10 @@ from tillwise.operators.skew import shuffle_partitions
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 2**23
+BLOCK_BYTES = 2**24
+POSITIONS_PER_PARCEL = 2**17
 
-# A parcel of words is routed to their bucket. One of positions has a negative route of its own, and passes through.
+# A parcel of words is routed to their bucket. The others have negative routes, and just pass through.
 _PARCELS = "route long, block long, contents array<binary>"
 _PARCEL_SCHEMA = pa.schema({"route": pa.int64(), "block": pa.int64(), "contents": pa.list_(pa.binary())})
 _NEVER_IN_UTF8 = b"\xff"
@@ -148,7 +149,9 @@ def _explode(blocks: Iterable[pa.RecordBatch], splitter: _Splitter, buckets: int
         words, positions, sizes = _number_words(rows["text"], splitter)
         routes = np.fromiter(map(zlib.crc32, words), np.int64) % buckets
         ids = pa.record_batch({"id": rows["id"]}).serialize().to_pybytes()
-        parcels = [(~block, block, [ids, _pack(sizes), _pack(positions), _pack(routes)])]
+        parts = np.split(positions, range(POSITIONS_PER_PARCEL, len(positions), POSITIONS_PER_PARCEL))
+        layout = [[ids, _pack(sizes), _pack(routes)], *([_pack(part)] for part in parts)]
+        parcels = [(route, block, contents) for route, contents in enumerate(layout, -(2**40) - zlib.crc32(ids))]
         by_route = np.argsort(routes, kind="stable")
         for start, end in pairwise([*run_starts(routes[by_route]), len(words)]):
             wanted = _NEVER_IN_UTF8.join(map(words.__getitem__, by_route[start:end].tolist()))
@@ -186,8 +189,10 @@ def _encode_words(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int]) ->
 
 def _reassemble(parcels: pa.RecordBatch) -> pa.RecordBatch:
     """The texts of one block, from its parcels in order of route."""
-    (ids, *layout), *answers = parcels["contents"].to_pylist()
-    sizes, positions, routes = map(_unpack, layout)
+    is_answer = parcels["route"].to_numpy() >= 0
+    (ids, *header), *parts = parcels["contents"].filter(~is_answer).to_pylist()
+    answers = parcels["contents"].filter(is_answer).to_pylist()
+    (sizes, routes), positions = map(_unpack, header), np.concatenate([_unpack(part) for (part,) in parts])
     nothing = np.zeros(0, np.int32)
     lengths, tokens = (np.concatenate([nothing, *(_unpack(answer[part]) for answer in answers)]) for part in (0, 1))
     answer_of_word = np.argsort(np.argsort(routes, kind="stable")).astype(np.int32)
