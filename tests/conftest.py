@@ -24,14 +24,20 @@ def spark():
     return session
 
 
+def given_folder(variable: str, holding: str) -> Path:
+    if not os.environ.get(variable):
+        pytest.fail(f"Set the environment variable {variable} to the folder that holds {holding}.", pytrace=False)
+    return Path(os.environ[variable])
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(given_folder("TEST_DATA_DIR", "sf0.01") / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(given_folder("TEST_DATA_DIR", "sf0.001") / "sf0.001")
 
 
 @pytest.fixture(scope="session")

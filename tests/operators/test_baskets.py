@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from tillwise.operators import baskets, pairs
+from tillwise.operators import baskets, recommendations, tiles
 
 
 @pytest.fixture
 def tiny_tiles(monkeypatch):
-    monkeypatch.setattr(pairs, "TILE_WIDTH", 4)
+    monkeypatch.setattr(tiles, "TILE_WIDTH", 4)
 
 
 def sales_of(spark, contents):
@@ -101,6 +101,25 @@ def test_a_basket_with_five_billion_pairs_counts_without_being_paired(spark):
     }
 
 
+def test_top_pairs_do_not_pair_a_wide_basket_even_if_no_pair_occurs_twice(spark):
+    sales = spark.range(100_000).selectExpr("1L AS order_id", "format_string('%06d', id) AS product_name")
+    assert rows(baskets.top_pairs(sales, k=2), "label", "orders") == [("000000 + 000001", 1), ("000000 + 000002", 1)]
+
+
+@pytest.mark.parametrize("wide", [0, 4])
+def test_recommendations_equal_trying_every_owned_name_with_every_other(spark, tiny_tiles, wide):
+    contents = random_baskets(wide, wide)
+    together, expected = count_sets(contents, 2), []
+    for customer in range(7):
+        owned = {item for items in contents[customer::7] for item in items}
+        links = [(-n, new, old) for pair, n in together.items() for old, new in (pair, pair[::-1]) if old in owned]
+        best = {new: (orders, new, old) for orders, new, old in sorted(links, reverse=True) if new not in owned}
+        for place, (negated, new, old) in enumerate(sorted(best.values())[:2], start=1):
+            expected.append((customer, place, f"{new:03d}", f"{old:03d}", -negated))
+    sales = sales_of(spark, contents).withColumn("customer_id", F.col("order_id") % 7)
+    assert rows(recommendations.recommend(sales, k=2)) == expected
+
+
 @pytest.mark.parametrize(
     ("other_baskets", "expected"), [(10, [(1, 1, 3), (2, 1, 3), (3, 1, 3)]), (9, [(1, 1, 1), (2, 2, 1), (3, 3, 1)])]
 )

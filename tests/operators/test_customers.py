@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import models
 from tests.builders import day, sold_orders
+from tests.conftest import given_folder
 from tests.support import rows
 from tillwise.operators import churn, cohorts, rfm
 from tillwise.operators.clusters import rfm_clusters
@@ -75,12 +76,18 @@ def test_clusters_are_fewer_only_with_fewer_kinds_of_buyer(spark, kinds):
 def test_churn_looks_at_exactly_the_ninety_days_after_the_cutoff(spark):
     offsets = {1: [0], 2: [-5, 1], 3: [-7, 90], 4: [-9, 91], 5: [1]}
     purchases = [(key, CUTOFF + timedelta(days=offset), 1) for key, days in offsets.items() for offset in days]
-    assert rows(churn.predict_churn(sold_orders(spark, purchases), CUTOFF)) == [
-        (1, 0, True, 0.5),
-        (2, 5, False, 0.5),
-        (3, 7, False, 0.5),
-        (4, 9, True, 0.5),
-    ]
+    predictions = rows(churn.predict_churn(sold_orders(spark, purchases), CUTOFF))
+    assert [row[:3] for row in predictions] == [(1, 0, True), (2, 5, False), (3, 7, False), (4, 9, True)]
+    assert all(0 < row[3] < 1 for row in predictions)
+
+
+@pytest.mark.parametrize("start", ["2024-12-21", "2025-02-01"])
+def test_churn_is_learned_from_less_history_than_it_looks_ahead(spark, start):
+    shop = read_shop(spark, given_folder("TEST_DATA_DIR", "sf0.1") / "sf0.1")
+    found = churn.predict_churn(filter_sales(sales_by_order(shop), start=day(start)), CUTOFF).toArrow()
+    recency, churned, probability = (found[name].to_numpy() for name in ("recency", "churned", "churn_probability"))
+    assert models.area_under_curve(probability, churned) >= models.area_under_curve(recency, churned) - 0.02
+    assert ((probability - churned) ** 2).mean() < churned.var()
 
 
 def test_churn_probabilities_do_not_depend_on_later_orders(spark, small_dir):

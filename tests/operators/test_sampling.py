@@ -68,3 +68,11 @@ def test_orders_before_signup_use_up_nothing_of_the_cap(spark):
     assert rows(sampling.cap_purchases(shop.orders, shop.customers, 2), "order_id", "purchase_number") == [
         (3, 1), (4, 2)
     ]
+
+
+@pytest.mark.parametrize("scale", [1e-9, 1e15])
+def test_assignment_depends_only_on_the_ratio_of_the_weights(spark, scale):
+    choices = spark.createDataFrame([("a", scale), ("b", 3 * scale), ("c", 0.0)], "choice string, weight double")
+    assigned = sampling.weighted_assign(spark.range(4000), "id", choices, "choice", "weight")
+    assert assigned.count() == 4000
+    assert_frequencies(Counter(choice for (choice,) in rows(assigned, "choice")), 4000, {"a": 0.25, "b": 0.75})

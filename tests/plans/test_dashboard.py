@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 
 from tests import builders as build
@@ -8,7 +10,10 @@ from tillwise.plans.dashboard import DATASETS, refresh_dashboard
 from tillwise.plans.loading import bootstrap_if_empty
 from tillwise.plans.publishing import publish_sales_fact
 from tillwise.plans.risk import ANOMALY_REPORT
+from tillwise.queries.index import all_queries
+from tillwise.queries.requests import report
 from tillwise.queries.statements import statement
+from tillwise.session import run_together
 from tillwise.sources.files import read_shop
 from tillwise.sources.warehouse import Warehouse
 
@@ -56,3 +61,53 @@ def test_a_rerun_that_keeps_nothing_replaces_every_dataset_with_an_empty_one(spa
     assert {name: warehouse.read(name).dtypes for name in warehouse.snapshot().tables()} == columns
     assert {name for name, count, _ in rows(totals) if count} == {*UNFILTERED, "financial_kpis"}
     assert totals.count() == 13
+
+
+def selected(name: str, condition: str) -> str:
+    return statement(name, sales=f"FROM ({statement('sales')}) WHERE {condition}")
+
+
+def test_each_report_takes_the_selection_of_the_dashboard(spark, source, awkward_dir):
+    selection = {"start": day("2024-02-01"), "end": day("2025-03-31"), "regions": ["Sul", "Norte"]}
+    kept = "order_date BETWEEN '2024-02-01' AND '2025-03-31' AND coalesce(region IN ('Sul', 'Norte'), true)"
+
+    def check(name: str) -> None:
+        expected = run_sql(statement(name) if name in UNFILTERED else selected(name, kept), awkward_dir)
+        assert_same_rows(report(spark, source, name, **selection), expected)
+        if name not in UNFILTERED:
+            assert_same_rows(all_queries()[name](spark, source, **selection), expected)
+
+    run_together(spark, [partial(check, name) for name in DATASETS])
+
+
+def test_requests_do_not_affect_each_other(spark, sample_dir):
+    narrow = "order_date BETWEEN '2024-03-15' AND '2024-12-31' AND coalesce(region IN ('Sul', 'Norte'), true)"
+    answers = {
+        "cohort_retention": ("cohort || '|' || period_number", "retention", selected("cohort_retention", narrow)),
+        "rfm_segments": ("customer_id", "recency", selected("rfm_segments", narrow)),
+        "top_volume": ("product_name", "units", selected("top_volume", "coalesce(region = 'Sudeste', true)")),
+        "state_summary": ("state", "revenue", selected("state_summary", "order_date = '2024-11-29'")),
+        "monthly_trend": ("year_month", "revenue", selected("monthly_trend", "region IS NULL")),
+        "top_products": ("product_name", "units", f"FROM ({statement('top_products')}) WHERE place <= 25"),
+        "lifecycle_reasons": ("product_id", "units", f"{statement('lifecycle_reasons')} WHERE lifecycle = 'Obsolete'"),
+        "live_panel": ("as_of", "revenue", statement("live_panel").replace("2025-06-18", "2025-01-31")),
+    }
+    sql = " UNION ALL ".join(
+        f"SELECT '{name}' AS report, ({key})::VARCHAR AS row_key, {figure}::DOUBLE AS figure FROM ({answer})"
+        for name, (key, figure, answer) in answers.items()
+    )
+    assert_same_rows(all_queries()["reports_on_request"](spark, sample_dir), run_sql(sql, sample_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "parameters", "complaint"),
+    [
+        ("profits", {}, "no report 'profits'"),
+        ("top_products", {"k": 0}, "k must be a positive"),
+        ("monthly_trend", {"start": "2024-13-01"}, "start must be a date"),
+        ("monthly_trend", {"regions": "Sul"}, "regions must be a list"),
+    ],
+)
+def test_a_malformed_request_is_refused(spark, single_row_dir, name, parameters, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        report(spark, single_row_dir, name, **parameters)

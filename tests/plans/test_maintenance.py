@@ -105,3 +105,17 @@ def test_a_delete_is_all_or_nothing_and_leaves_exactly_the_other_rows(spark, war
     for table, stored in before.items():
         assert rows(warehouse.read(table)) == [row for row in stored if (table, row[0]) not in removed] != stored
     assert maintenance.cascade_delete(warehouse, requests).isEmpty()
+
+
+def test_a_log_in_pieces_out_of_order_and_twice_gives_the_same_history(spark, warehouse):
+    log = [update(1, 1), update(2, 1, status="Returned"), update(3, 1), update(4, 1), update(5, 9)]
+    for piece in ([log[2], log[3]], [log[4], log[1], log[1]], log):
+        maintenance.start_order_history(warehouse, build.frame(spark, schema.ORDERS, [order(1), order(2)]))
+        history = maintenance.extend_order_history(warehouse, build.frame(spark, schema.ORDER_UPDATES, piece))
+    assert rows(history, "order_id", "version", "update_id", "status", "is_current") == [
+        (1, 1, None, "Completed", False),
+        (1, 2, 2, "Returned", False),
+        (1, 3, 3, "Completed", True),
+        (2, 1, None, "Completed", True),
+        (9, 1, 5, "Completed", True),
+    ]

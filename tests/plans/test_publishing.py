@@ -11,6 +11,7 @@ from tillwise.operators import metrics
 from tillwise.operators.sales import filter_sales, sales_by_order, sales_fact
 from tillwise.plans import publishing, risk
 from tillwise.plans.loading import bootstrap_if_empty
+from tillwise.queries import metrics as readers
 from tillwise.queries.sales import financial_kpis
 from tillwise.schema import ORDER_ITEMS
 from tillwise.sources.files import read_shop
@@ -71,6 +72,21 @@ def test_readers_see_metrics_until_the_moment_they_expire(spark, warehouse):
     assert metrics.published_product_units(published, EXPIRY).isEmpty()
 
 
+def test_the_readers_answer_from_a_warehouse_that_holds_only_the_metrics(spark, warehouse):
+    def answers(read_at) -> list:
+        given = {"spark": spark, "data_dir": warehouse.root, "today": TODAY, "read_at": read_at}
+        return [
+            readers.live_panel(**given).first().revenue,
+            readers.revenue_by_stored_region(**given).where("region = 'Norte'").first().revenue,
+            readers.published_leaderboard(**given).count(),
+            readers.lookup_metrics(**given).where("found").count(),
+        ]
+
+    publishing.publish_metrics(warehouse, sales_fact(two_day_shop(spark)), TODAY, TONIGHT)
+    assert answers(None) == [Decimal("2500.75"), Decimal("3501.25"), 2, 5]
+    assert answers(EXPIRY) == [0, 0, 0, 0]
+
+
 def test_the_fact_replaces_its_predecessor_and_is_pruned_by_month(spark, warehouse):
     publishing.publish_sales_fact(warehouse, build.shop_of(spark, lines=[line(77)]))
     fact = publishing.publish_sales_fact(warehouse, two_day_shop(spark))

@@ -6,6 +6,7 @@ large ones. Its event log tells how many shuffled rows each task read.
 
 import json
 import random
+from collections import defaultdict
 from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
 from pathlib import Path
@@ -15,6 +16,7 @@ import pytest
 
 from tests import builders as build
 from tillwise import schema
+from tillwise.operators.baskets import cross_sell_suggestions
 from tillwise.queries.index import all_queries
 from tillwise.session import build_session
 
@@ -24,7 +26,10 @@ QUERIES = [
     *("append_order_batch", "bi_subtotals", "cap_purchases", "cascade_delete", "catalog_with_sales"),
     *("check_foreign_keys", "check_unique", "cohort_retention", "cross_sell_suggestions", "filtered_sales"),
     *("forecast_by_product", "purchase_cohorts", "republish_metrics", "stored_tables_audit"),
+    *("customer_recommendations", "frequent_bundles", "fulfilment_report", "lifecycle_evidence", "order_history"),
+    *("product_groups", "top_pairs", "stream_customer_rfm", "stream_ingest_lines", "stream_product_pairs"),
 ]
+WIDE_BASKETS = (4, 5, 50)
 
 SCALED_DOWN = {
     "spark.sql.shuffle.partitions": "24",
@@ -57,6 +62,8 @@ def write_lopsided_tables(folder: Path) -> None:
         schema.INTAKE_ORDERS: lambda n: build.raw_order(n, customer_id=key()),
         schema.INTAKE_ORDER_ITEMS: lambda n: build.raw_line(n, order_ref=f"ref-{key()}", product_id=key(hot=None)),
         schema.DELETE_REQUESTS: lambda n: build.delete_request(n, customer_id=1 + key() % 500),
+        schema.ORDER_UPDATES: lambda n: build.update(n, key(), customer_id=key()),
+        schema.LINE_FEED: lambda n: build.feed_line(n, order_id=key(), customer_id=key(), product_id=key() % 300),
     }
     for table, make in makers.items():
         (folder / f"{table}.parquet").mkdir(parents=True)
@@ -72,6 +79,10 @@ def run_with_event_log(tables: Path, log: Path) -> None:
     for name in QUERIES:
         spark.sparkContext.setJobGroup(name, name)
         all_queries()[name](spark, str(tables)).write.format("noop").mode("append").save()
+    for count in WIDE_BASKETS:
+        spark.sparkContext.setJobGroup(f"{count} wide baskets", "each holds a random 1,500 of 5,000 names")
+        sales = spark.range(count * 5000).where("pmod(xxhash64(id), 10) < 3")
+        cross_sell_suggestions(sales.selectExpr("id div 5000 AS order_id", "string(id % 5000) AS product_name")).count()
     spark.sparkContext.setJobGroup("plain window", "a window by customer, for comparison")
     orders = spark.read.parquet(str(tables / "shop_orders.parquet"))
     orders.selectExpr("count(*) OVER (PARTITION BY customer_id)").write.format("noop").mode("append").save()
@@ -79,27 +90,31 @@ def run_with_event_log(tables: Path, log: Path) -> None:
 
 
 @pytest.fixture(scope="module")
-def busiest_task(tmp_path_factory) -> dict[str, int]:
-    """By query, the most shuffled rows that any one of its tasks read."""
+def shuffled(tmp_path_factory) -> dict[str, list[int]]:
+    """By query, the shuffled rows that each of its tasks read. A stream's jobs count for the query that started it."""
     tables, log = tmp_path_factory.mktemp("lopsided"), tmp_path_factory.mktemp("events")
     write_lopsided_tables(tables)
     with ProcessPoolExecutor(1, get_context("spawn")) as process:
         process.submit(run_with_event_log, tables, log).result()
-    most, query_of_stage = {}, {}
+    reads, query = defaultdict(list), None
     with next(log.glob("local-*")).open() as events:
         for event in map(json.loads, events):
-            if event["Event"] == "SparkListenerJobStart":
-                query_of_stage.update(dict.fromkeys(event["Stage IDs"], event["Properties"]["spark.jobGroup.id"]))
+            if event["Event"] == "SparkListenerJobStart" and "sql.streaming.queryId" not in event["Properties"]:
+                query = event["Properties"]["spark.jobGroup.id"]
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-                query, read = query_of_stage[event["Stage ID"]], event["Task Metrics"]["Shuffle Read Metrics"]
-                most[query] = max(most.get(query, 0), read["Total Records Read"])
-    return most
+                reads[query].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+    return reads
 
 
-def test_a_plain_window_does_put_the_third_into_one_task(busiest_task):
-    assert busiest_task["plain window"] > ROWS * 0.3
+def test_a_plain_window_does_put_the_third_into_one_task(shuffled):
+    assert max(shuffled["plain window"]) > ROWS * 0.3
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_the_hot_key_is_spread_over_tasks(busiest_task, name):
-    assert 0 < busiest_task[name] < ROWS * 0.2
+def test_the_hot_key_is_spread_over_tasks(shuffled, name):
+    assert 0 < max(shuffled[name]) < ROWS * 0.2
+
+
+def test_shuffles_grow_no_faster_than_the_number_of_wide_baskets(shuffled):
+    per_basket = [sum(shuffled[f"{count} wide baskets"]) / count for count in WIDE_BASKETS]
+    assert max(per_basket) < 1.2 * per_basket[0] < 1500**2 / 20

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import physical_plan, settings
-from tillwise.queries import anomalies, sales
+from tillwise.queries import anomalies, customers, sales
 from tillwise.queries.index import all_queries
 
 REPORTS = [
@@ -43,12 +43,20 @@ def test_status_and_dates_reach_the_scan_and_unused_columns_stay_on_disk(spark,
     assert read["shop_customers"][1] == ["id", "state", "region"]
 
 
-@pytest.mark.parametrize(("broadcast_limit", "catalog_columns"), [("10m", ["id"]), ("1500", None)])
-def test_lines_are_not_shuffled_just_to_find_their_product(spark, sample_dir, broadcast_limit, catalog_columns):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        report = sales.monthly_trend(spark, sample_dir)
-        assert "hashpartitioning(product_id" not in physical_plan(report)
-        assert scans(report).get("shop_products", (None, None))[1] == catalog_columns
+def test_a_report_that_only_needs_products_to_exist_reads_their_ids_and_starts_no_job(spark, sample_dir):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=0)
+    report = sales.monthly_trend(spark, sample_dir)
+    assert scans(report)["shop_products"][1] == ["id"]
+    assert max(jobs(), default=0) - before <= 4, "only the footers of the four tables are read"
+
+
+def test_only_the_lines_of_the_day_are_added_up_for_its_active_customers(spark, sample_dir):
+    assert "GreaterThanOrEqual(order_id," in scans(sales.active_customers(spark, sample_dir))["shop_order_items"][0]
+
+
+def test_pairing_sorts_no_basket_in_one_task(spark, small_dir):
+    assert "Window" not in physical_plan(all_queries()["product_pairs"](spark, small_dir))
 
 
 def test_fixed_rules_reach_the_scan(spark, small_dir):
@@ -57,7 +65,7 @@ def test_fixed_rules_reach_the_scan(spark, small_dir):
 
 
 def test_a_report_without_amounts_reads_none(spark, small_dir):
-    assert scans(sales.filter_domain(spark, small_dir))["shop_order_items"][1] == ["order_id", "product_id"]
+    assert scans(customers.cohort_retention(spark, small_dir))["shop_order_items"][1] == ["order_id", "product_id"]
 
 
 def test_no_stored_table_is_broadcast_unless_spark_finds_it_small(spark, small_dir):

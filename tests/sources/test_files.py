@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from tests import builders as build
 from tests.support import assert_same_rows, rows
-from tillwise.schema import INTAKE_PRODUCTS, ORDERS, PRODUCTS, SCHEMAS
+from tillwise.schema import CUSTOMERS, INTAKE_PRODUCTS, LINE_FEED, ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS
 from tillwise.sources.files import TableError, export_table, read_shop, read_table, register_views, table_path
 
 HEADER = "id,customer_id,order_date,delivery_date,status,channel\n"
@@ -60,6 +60,26 @@ def test_a_missing_column_is_named(spark, tmp_path):
         read_table(spark, tmp_path, PRODUCTS)
 
 
+@pytest.mark.parametrize("incomplete", ["a", "b"])
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [(ORDER_ITEMS, "unit_price"), (ORDER_ITEMS, "order_id"), (CUSTOMERS, "region"), (LINE_FEED, "sold_at")],
+)
+def test_a_column_that_any_one_file_lacks_is_named(spark, single_row_dir, tmp_path, table, column, incomplete):
+    records, folder = pq.read_table(table_path(single_row_dir, table)), tmp_path / "with space"
+    (folder / f"{table}.parquet").mkdir(parents=True)
+    for file in "ab":
+        pq.write_table(records.drop([column] * (file == incomplete)), f"{table_path(folder, table)}/{file}.parquet")
+    with pytest.raises(TableError, match=f"Table {table} at .*{incomplete}.parquet lacks the columns {column}"):
+        read_table(spark, folder, table)
+
+
+def test_the_lowest_amount_is_not_mistaken_for_a_missing_column(spark, tmp_path):
+    lines = build.frame(spark, ORDER_ITEMS, [build.line(1, unit_price="-99999999.99")])
+    lines.write.parquet(table_path(tmp_path, ORDER_ITEMS))
+    assert read_table(spark, tmp_path, ORDER_ITEMS).count() == 1
+
+
 def test_older_files_may_lack_a_column_that_has_a_default(spark, tmp_path):
     folder = tmp_path / "intake_products.parquet"
     folder.mkdir()

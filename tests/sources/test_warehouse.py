@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests import builders as build
 from tests.builders import day
@@ -39,6 +40,15 @@ def test_a_snapshot_outlives_later_versions(spark, warehouse):
     assert warehouse.unused_folders() == snapshots[0].folders("a")
 
 
+def test_a_reader_that_ignores_the_manifest_cannot_add_versions_together(spark, warehouse):
+    for _ in range(2):
+        with warehouse.transaction() as change:
+            change.replace("a", spark.range(3))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(f"{warehouse.root}/a")
+    assert spark.read.parquet(*warehouse.snapshot().folders("a")).count() == 3
+
+
 def test_a_block_without_writes_creates_no_file(warehouse):
     with warehouse.transaction():
         pass

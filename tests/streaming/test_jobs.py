@@ -12,30 +12,27 @@ from tests import builders as build
 from tests.builders import day, feed_line, update
 from tests.support import assert_same_rows, rows, run_sql, settings, stopping_after
 from tillwise.operators.sales import sales_fact
+from tillwise.plans.loading import bootstrap_if_empty
+from tillwise.plans.maintenance import upsert_catalog
 from tillwise.plans.publishing import publish_metrics
 from tillwise.queries.statements import statement
-from tillwise.schema import LINE_FEED, ORDER_UPDATES
+from tillwise.schema import CUSTOMERS, INTAKE_PRODUCTS, LINE_FEED, ORDER_UPDATES, PRODUCTS
 from tillwise.sources.files import TableError, read_shop
+from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import counters, ingest, pairs, revisions, scoring
-from tillwise.streaming.feeds import read_stream
+from tillwise.streaming.feeds import following, read_stream
 from tillwise.streaming.job import RunningTable, StreamJob
 
 JOBS = {
-    "stream_daily_revenue": lambda warehouse, feed, shop: counters.daily_revenue_job(warehouse, feed),
-    "stream_daily_distinct": lambda warehouse, feed, shop: counters.daily_distinct_job(warehouse, feed),
-    "stream_customer_rfm": lambda warehouse, feed, shop: counters.customer_rfm_job(warehouse, feed),
-    "stream_product_leaderboard": lambda warehouse,
-    feed,
-    shop: counters.leaderboard_job(warehouse, feed, shop.products),
-    "stream_region_revenue": lambda warehouse, feed, shop: counters.region_revenue_job(warehouse, feed, shop.customers),
-    "streamed_metric_values": lambda warehouse,
-    feed,
-    shop: counters.metrics_job(warehouse, feed, shop.products, shop.customers),
-    "stream_ingest_lines": lambda warehouse,
-    feed,
-    shop: ingest.ingest_job(warehouse, feed, shop.products, shop.customers),
-    "stream_late_lines": lambda warehouse, feed, shop: ingest.late_lines_job(warehouse, feed),
-    "stream_product_pairs": lambda warehouse, feed, shop: pairs.product_pairs_job(warehouse, feed, shop.products),
+    "stream_daily_revenue": lambda to, feed, shop: counters.daily_revenue_job(to, feed),
+    "stream_daily_distinct": lambda to, feed, shop: counters.daily_distinct_job(to, feed),
+    "stream_customer_rfm": lambda to, feed, shop: counters.customer_rfm_job(to, feed),
+    "stream_product_leaderboard": lambda to, feed, shop: counters.leaderboard_job(to, feed, shop.products),
+    "stream_region_revenue": lambda to, feed, shop: counters.region_revenue_job(to, feed, shop.customers),
+    "streamed_metric_values": lambda to, feed, shop: counters.metrics_job(to, feed, shop.products, shop.customers),
+    "stream_ingest_lines": lambda to, feed, shop: ingest.ingest_job(to, feed, shop.products, shop.customers),
+    "stream_late_lines": lambda to, feed, shop: ingest.late_lines_job(to, feed),
+    "stream_product_pairs": lambda to, feed, shop: pairs.product_pairs_job(to, feed, shop.products),
     "stream_revised_revenue": revisions.revised_revenue_job,
 }
 
@@ -98,7 +95,7 @@ def test_a_shuffled_cut_stopped_and_replayed_stream_ends_like_the_batch(
     result = JOBS[name](warehouse, inbox.stream(), shop).catch_up()
 
     expected = run_sql(statement(name), awkward_dir)
-    assert list(warehouse.snapshot().marks.values()) == [3]
+    assert [mark["batch"] for mark in warehouse.snapshot().marks.values()] == [3]
     assert_same_rows(result.select(expected.column_names), expected)
 
 
@@ -143,12 +140,62 @@ def test_a_running_stream_shows_the_open_day_after_every_batch(warehouse, inbox)
         running.stop()
 
 
-@pytest.mark.parametrize(("horizon", "november_lines"), [(None, 2), ("30 days", 1)])
-def test_only_a_horizon_drops_very_late_lines(warehouse, inbox, horizon, november_lines):
-    for records in ([feed_line(1)], [feed_line(2, sold_at="2025-06-01")], [feed_line(1), feed_line(3)]):
+def test_lines_that_come_years_late_count_once(warehouse, inbox):
+    late = feed_line(3, published_at="2031-01-01")
+    for records in ([feed_line(1)], [feed_line(2, sold_at="2030-06-01")], [feed_line(1), feed_line(4), late]):
         inbox.deliver(records)
-        result = counters.daily_revenue_job(warehouse, inbox.stream(), horizon).catch_up()
-    assert rows(result, "sale_day", "line_count") == [(day("2024-11-01"), november_lines), (day("2025-06-01"), 1)]
+    days = [day("2024-11-01"), day("2030-06-01")]
+    revenue = counters.daily_revenue_job(warehouse, inbox.stream()).catch_up()
+    assert rows(revenue, "sale_day", "line_count") == list(zip(days, [3, 1]))
+    assert rows(counters.daily_distinct_job(warehouse, inbox.stream()).catch_up()) == [(when, 1, 1) for when in days]
+
+
+def test_a_stream_that_lost_its_checkpoint_after_one_batch_refuses_to_resume(warehouse, inbox, tmp_path, monkeypatch):
+    inbox.deliver([feed_line(1)])
+    counters.daily_revenue_job(warehouse, inbox.stream()).catch_up()
+    monkeypatch.setattr(StreamJob, "_checkpoint", str(tmp_path / "new checkpoint"))
+    inbox.deliver([feed_line(2)])
+    with pytest.raises(StreamingQueryException, match="start the stream in a new warehouse"):
+        counters.daily_revenue_job(warehouse, read_stream(inbox.spark, str(inbox.folder), LINE_FEED)).catch_up()
+
+
+@pytest.mark.parametrize("name", ["stream_product_leaderboard", "streamed_metric_values"])
+def test_a_batch_of_one_line_writes_few_rows_however_many_names_there_are(spark, warehouse, inbox, name):
+    shop = build.shop_of(spark)._replace(products=spark.range(100_000).selectExpr("id", "string(id) AS name"))
+    written = []
+    for records in ([feed_line(key, product_id=key) for key in range(100_000)], [feed_line(-1, product_id=5)]):
+        inbox.deliver(records)
+        result = JOBS[name](warehouse, inbox.stream(), shop).catch_up()
+        written.append(sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root).rglob("*.parquet")))
+    assert written[1] - written[0] <= 101
+    assert any("5" in row and 2 in row for row in map(tuple, result.collect()))
+
+
+def test_a_leader_that_loses_units_makes_room_for_a_name_outside_the_batch(spark, warehouse, inbox):
+    products = build.frame(spark, PRODUCTS, map(build.product, (1, 2)))
+    inbox.deliver([feed_line(1, quantity=5), feed_line(2, product_id=2, quantity=3)])
+    counters.leaderboard_job(warehouse, inbox.stream(), products, k=1).catch_up()
+    inbox.deliver([feed_line(3, quantity=-4)])
+    assert rows(counters.leaderboard_job(warehouse, inbox.stream(), products, k=1).catch_up()) == [("Product 2", 1, 3)]
+
+
+def test_a_running_stream_accepts_a_product_that_was_added_meanwhile(spark, warehouse, inbox, tmp_path):
+    stored = Warehouse(spark, tmp_path / "stored")
+    bootstrap_if_empty(stored, build.shop_of(spark))
+    lookups = (following(spark, stored.root, table) for table in (PRODUCTS, CUSTOMERS))
+    job = ingest.ingest_job(warehouse, inbox.stream(), *lookups)
+    inbox.deliver([feed_line(1, product_id=2)])
+    running = job.start(every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        upsert_catalog(stored, build.frame(spark, INTAKE_PRODUCTS, [build.raw_product(2)]))
+        inbox.deliver([feed_line(1, product_id=2), feed_line(2, product_id=2)])
+        while warehouse.snapshot().version < 2:
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    outcomes = rows(job.result(warehouse.snapshot()), "item_id", "outcome", "product_name")
+    assert outcomes == [(1, "unknown_product", None), (2, "accepted", "Product 2")]
 
 
 def test_the_metrics_stream_overwrites_and_renews_only_the_keys_it_changes(spark, warehouse, inbox):

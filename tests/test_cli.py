@@ -57,7 +57,7 @@ def test_publish(run, warehouse, single_row_dir, table):
 )
 def test_stream(run, warehouse, single_row_dir, job):
     run("bootstrap", single_row_dir, warehouse.root)
-    run("stream", job, single_row_dir, warehouse.root, "--horizon", "60 days")
+    run("stream", job, single_row_dir, warehouse.root)
     assert len(warehouse.snapshot().marks) == 1
 
 
@@ -67,6 +67,21 @@ def test_dashboard(run, single_row_dir, tmp_path):
     )
 
 
+def test_a_report_takes_the_parameters_that_apply_to_it(run, capsys, single_row_dir):
+    assert "200.00" in run("query", "monthly_trend", single_row_dir, "--end", "2024-01-01", "--regions", "Sudeste")
+    assert "200.00" not in run("query", "monthly_trend", single_row_dir, "--regions", "Sul")
+    assert "200.00" in run("query", "live_panel", single_row_dir, "--today", "2024-01-01", "--regions", "Sul")
+    assert "Product 1" in run("query", "lifecycle_stage_catalog", single_row_dir, "--stage", "Stable")
+    assert main(["query", "monthly_trend", single_row_dir, "--k", "3"]) == 1
+    assert "monthly_trend does not take k" in capsys.readouterr().err
+
+
+def test_history_and_sync(run, warehouse, single_row_dir):
+    run("bootstrap", single_row_dir, warehouse.root)
+    assert "true" in run("history", single_row_dir, warehouse.root)
+    assert "sales_fact" in run("sync", single_row_dir, warehouse.root)
+
+
 def test_a_report_can_be_exported(run, single_row_dir, tmp_path):
     run("query", "monthly_trend", single_row_dir, "--output", tmp_path / "trend", "--output-format", "csv")
     (file,) = (tmp_path / "trend").glob("*.csv")

@@ -3,7 +3,8 @@ import threading
 import pytest
 
 from tests.support import settings
-from tillwise.session import run_together, tune
+from tillwise.queries.index import all_queries
+from tillwise.session import borrowing, run_together, tune
 
 SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -14,6 +15,23 @@ def test_tuning_fills_in_settings_but_respects_those_given(spark):
         assert tune(spark).conf.get(SKEW_SETTING) == "false"
 
 
+@pytest.mark.parametrize("name", ["rfm_segments", "stream_daily_revenue"])
+def test_a_query_leaves_the_session_as_it_was(spark, single_row_dir, name):
+    session = spark.newSession()
+    before = session.conf.getAll
+    all_queries()[name](session, single_row_dir).collect()
+    assert session.conf.getAll == before
+
+
+def test_a_borrowed_setting_lasts_until_its_last_user_is_done(spark):
+    session = spark.newSession()
+    with borrowing(session, {SKEW_SETTING: "true"}):
+        with borrowing(session, {SKEW_SETTING: "true"}):
+            pass
+        assert session.conf.get(SKEW_SETTING) == "true"
+    assert session.conf.get(SKEW_SETTING, None) is None
+
+
 def test_actions_run_at_the_same_time_and_answer_in_order(spark):
     meeting = threading.Barrier(2, timeout=30)
     actions = [lambda size=size: (meeting.wait(), spark.range(size).count())[1] for size in (5, 3)]
