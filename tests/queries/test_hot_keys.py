@@ -99,8 +99,10 @@ def shuffled(tmp_path_factory) -> dict[str, list[int]]:
     reads, query = defaultdict(list), None
     with next(log.glob("local-*")).open() as events:
         for event in map(json.loads, events):
-            if event["Event"] == "SparkListenerJobStart" and "sql.streaming.queryId" not in event["Properties"]:
-                query = event["Properties"]["spark.jobGroup.id"]
+            if event["Event"] == "SparkListenerJobStart":
+                # A stream's jobs are grouped under the UUID of its run.
+                group = event["Properties"]["spark.jobGroup.id"]
+                query = query if "-" in group else group
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
                 reads[query].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
     return reads

@@ -125,7 +125,7 @@ def weekly_slopes(sales: DataFrame, min_weeks: int = 5) -> DataFrame:
 
 
 def lifecycle_evidence(products: DataFrame, sales: DataFrame) -> DataFrame:
-    """``lifecycle_reasons`` with the name's weekly ``slope``, and whether a claimed rise or decline is ``supported``."""
+    """``lifecycle_reasons`` with the name's weekly ``slope``, and whether a claimed trend is ``supported``."""
     sales = materialize(sales.select("product_id", "product_name", "order_date", "quantity", "unit_price", "unit_cost"))
     reasons = lifecycle_reasons(products, product_totals(with_line_measures(sales)))
     supported = lookup("reason", {RISING: F.col("slope") > 0, DECLINING: F.col("slope") < 0}).alias("supported")

@@ -28,7 +28,8 @@ def replay(history: DataFrame, updates: DataFrame) -> DataFrame:
     states = _numbered(stored.union(updates.withColumnRenamed("changed_at", "valid_from").select(*columns)))
     values = F.struct("order_id", *TRACKED)
     before = states.select((F.col("position") + 1).alias("position"), values.alias("before"))
-    versions = _numbered(states.join(before, "position", "left").where(~values.eqNullSafe(F.col("before"))).select(*columns))
+    changed = states.join(before, "position", "left").where(~values.eqNullSafe(F.col("before")))
+    versions = _numbered(changed.select(*columns))
 
     following = versions.selectExpr("order_id", "position - 1 AS position", "valid_from AS valid_to")
     bounds = F.min("position").alias("first"), F.max("position").alias("last")

@@ -89,7 +89,7 @@ class Baskets:
         return self.frequent_sets(min_orders, max_size=2)[0].toDF("item_a", "item_b", "orders")
 
     def contenders(self, k: int, min_orders: int = 1) -> DataFrame:
-        """``(item, partner, orders)`` with at least ``min_orders``, among which are each item's ``k`` best, ties by item."""
+        """``(item, partner, orders)`` from ``min_orders`` on, which include each item's ``k`` best, ties by item."""
         members, wide = self._by_width
         if min_orders > 1:
             members = members.join(self.items.where(F.col("baskets") >= min_orders), "item", "left_semi")
@@ -109,17 +109,18 @@ class Baskets:
         counts = self.count_pairs(members)
         return _both_ways(materialize(wide.add_to(counts, ["item_a", "item_b"]) if wide else counts))
 
-    def lists_for(self, holdings: DataFrame, holder: str) -> DataFrame:
-        """For distinct ``(holder, item)``, the lists that cover the items' partners, and the item that is the ``source``.
+    def lists_for(self, holder: str) -> DataFrame:
+        """For each value of a kept column, the lists that cover the partners of its items, each with that ``source``.
 
         An item's own list has its partners from ordinary baskets. Those from wide baskets are in the list of its kind,
-        which a holder needs only once.
+        which a holder needs only once, and not at all if those baskets are all their own.
         """
-        own, wide = holdings.selectExpr(holder, "item", "false AS of_kind", "item AS source"), self._by_width[1]
-        if not wide:
+        own = self.members.selectExpr(holder, "item", "false AS of_kind", "item AS source").distinct()
+        if not (wide := self._by_width[1]):
             return own
-        kinds = holdings.join(wide.items, "item").groupBy(holder, "kind").agg(F.lit(True), F.min("item"))
-        return own.union(kinds)
+        foreign = F.max(F.size("wide")) - F.count_if(F.array_contains("wide", F.col("order_id")))
+        held = self.members.join(wide.items, "item").groupBy(holder, "kind", "item").agg(foreign.alias("of_others"))
+        return own.union(held.where("of_others > 0").groupBy(holder, "kind").agg(F.lit(True), F.min("item")))
 
     def partner_lists(self, wanted: DataFrame, depth: int) -> DataFrame:
         """The first ``depth`` of ``(partner, orders, place)`` for each distinct ``LIST_KEY`` in ``wanted``.
@@ -131,7 +132,8 @@ class Baskets:
         lists, wide = lists.withColumn("of_kind", F.lit(False)), self._by_width[1]
         if not wide:
             return lists
-        return lists.union(wide.partners(depth, wanted.where("of_kind").select("item")).withColumn("of_kind", F.lit(True)))
+        of_kinds = wide.partners(depth, wanted.where("of_kind").select("item"))
+        return lists.union(of_kinds.withColumn("of_kind", F.lit(True)))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

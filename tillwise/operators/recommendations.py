@@ -23,14 +23,14 @@ def recommend(sales: DataFrame, k: int = 3) -> DataFrame:
     whom the rest of a list could still offer something better.
     """
     baskets = Baskets(sales, "product_name", keep=["customer_id"])
-    owned = materialize(baskets.members.select("customer_id", "item").distinct())
-    reading, depth, carried, settled = baskets.lists_for(owned, "customer_id"), 4 * k, [], []
+    reading = materialize(baskets.lists_for("customer_id"))
+    owned = reading.where("NOT of_kind").selectExpr("customer_id", "item AS partner")
+    depth, carried, settled = 4 * k, [], []
     standing = F.struct((-F.col("orders")).alias("orders"), "partner")
     while True:
         lists = materialize(baskets.partner_lists(materialize(reading.select(LIST_KEY).distinct()), depth))
         offers = reading.join(lists, LIST_KEY).select(*_OFFER)
-        offers = offers.join(owned.toDF("customer_id", "partner"), ["customer_id", "partner"], "left_anti")
-        best = materialize(_best_offers(union_all([offers, *carried]), k))
+        best = materialize(_best_offers(union_all([offers, *carried]), owned, k))
 
         ends = lists.where(F.col("place") == depth).select(*LIST_KEY, standing.alias("last_read"))
         bars = best.where(F.col("place") == k).select("customer_id", standing.alias("to_beat"))
@@ -45,8 +45,8 @@ def recommend(sales: DataFrame, k: int = 3) -> DataFrame:
     return found.selectExpr("customer_id", "place", "partner AS suggested_name", "source AS because_of", "orders")
 
 
-def _best_offers(offers: DataFrame, k: int) -> DataFrame:
+def _best_offers(offers: DataFrame, owned: DataFrame, k: int) -> DataFrame:
     strongest = F.min(F.struct(-F.col("orders"), "source", "orders")).alias("strongest")
-    merged = offers.groupBy("customer_id", "partner").agg(strongest)
+    merged = offers.groupBy("customer_id", "partner").agg(strongest).join(owned, owned.columns, "left_anti")
     merged = merged.select("customer_id", "partner", "strongest.source", "strongest.orders")
     return top_k_per_group(merged, ["customer_id"], k, F.desc("orders"), "partner")

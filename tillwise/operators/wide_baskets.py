@@ -55,9 +55,10 @@ class WideBaskets:
         return counts.select(*items, (F.col("orders") + F.zeroifnull(shared)).alias("orders"))
 
     def partners(self, k: int, kinds: DataFrame | None = None) -> DataFrame:
-        """``(kind, partner, orders, place)``: the ``k`` items that share most wide baskets with each kind, ties by item.
+        """``(kind, partner, orders, place)``: the ``k`` items that share most wide baskets with each kind.
 
-        A kind's own items are among them. The items of a kind tie, so only the ``k`` lowest of the ``k`` closest count.
+        A kind's own items are among them. Ties go to the lower item, so only the ``k`` lowest items of the ``k``
+        closest kinds can count.
         """
         overlaps = self._overlaps(keep=k)
         overlaps = overlaps if kinds is None else overlaps.join(kinds.toDF("kind"), "kind", "left_semi")
@@ -85,7 +86,7 @@ class WideBaskets:
             pairs = tiles.pairs_within(members, materialize(tiles.block_counts(members, prefix)), prefix)
 
     def _overlaps(self, min_orders: int = 1, keep: int | None = None) -> DataFrame:
-        """``(kind, other, orders)`` for kinds that share ``min_orders`` baskets, in both directions and with themselves.
+        """``(kind, other, orders)`` for kinds that share ``min_orders`` baskets, both ways and with themselves.
 
         With ``keep``, a tile gives only that many for each kind, the closest and then the lowest.
         """
@@ -99,7 +100,8 @@ class WideBaskets:
         def closest(kinds: pa.Array, others: pa.Array, shared: np.ndarray) -> pa.RecordBatch:
             merit, cut = shared * len(others) - np.arange(len(others)), max(len(others) - (keep or len(others)), 0)
             row, column = np.nonzero((shared >= min_orders) & (merit >= np.partition(merit, cut)[:, [cut]]))
-            return pa.record_batch([kinds.take(row), others.take(column), shared[row, column]], ["kind", "other", "orders"])
+            found = [kinds.take(row), others.take(column), shared[row, column]]
+            return pa.record_batch(found, names=["kind", "other", "orders"])
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for sides in (tile for batch in batches for tile in zip(batch["left"], batch["right"])):

@@ -80,7 +80,9 @@ def open_sold_orders(spark: SparkSession, data_dir: str, **selection: Selection)
     return _open_grain(spark, data_dir, sales.sales_by_order, sales.order_totals, **selection)
 
 
-def open_sold_products(spark: SparkSession, data_dir: str, lines: Column | None = None, **selection: Selection) -> DataFrame:
+def open_sold_products(
+    spark: SparkSession, data_dir: str, lines: Column | None = None, **selection: Selection
+) -> DataFrame:
     """The totals by product, of all sales or of those whose line meets the condition ``lines``."""
     lines = F.lit(True) if lines is None else lines
 

@@ -6,9 +6,8 @@ A table lives at ``<folder>/<table name>.<format>``, which may be one file or a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable
 from functools import partial
-from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -103,7 +102,7 @@ def _unlikely_value(dtype: DataType) -> str:
     return f"CAST('{text}' AS {dtype.simpleString()})"
 
 
-def _files_that_may_lack(spark: SparkSession, path: str, fields: list[StructField]) -> Iterator[str]:
+def _files_that_may_lack(spark: SparkSession, path: str, fields: list[StructField]) -> list[str]:
     """All Parquet files with rows that lack one of ``fields``, and hardly any other.
 
     The reader is told to fill in a missing column with an unlikely value, and is asked for rows that hold one. Their
@@ -113,12 +112,12 @@ def _files_that_may_lack(spark: SparkSession, path: str, fields: list[StructFiel
     marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": marks[field.name]}) for field in fields]
     suspect = " OR ".join(f"{name} = {mark}" for name, mark in marks.items())
     files = read_files(spark, [path], StructType(marked)).where(suspect).select("_metadata.file_path").distinct()
-    return (unquote(file) for (file,) in files.toLocalIterator())
+    return sorted(unquote(file) for (file,) in files.collect())
 
 
 def _require_columns(spark: SparkSession, table: str, path: str, fields: list[StructField]) -> None:
-    suspects = () if FileSystem(spark, path).is_file(path) else _files_that_may_lack(spark, path, fields)
-    for location in chain(suspects, [path]):
+    suspects = [] if FileSystem(spark, path).is_file(path) else _files_that_may_lack(spark, path, fields)
+    for location in [*suspects, path]:
         present = spark.read.parquet(location).columns
         if missing := [field.name for field in fields if field.name not in present]:
             raise TableError(f"Table {table} at {location} lacks the columns {', '.join(missing)}.")

@@ -2,5 +2,5 @@
 
 Each function named ``*_job`` returns a ``StreamJob``. Its result equals the batch computation over the same rows,
 however late or often a row comes, however the stream is cut into batches, and wherever the job was stopped.
-Give a job its catalog and customers through ``feeds.following``, and each batch looks things up in their newest version.
+Give a job its catalog and customers through ``feeds.following``, and each batch uses their newest version.
 """
