@@ -75,7 +75,7 @@ def test_a_full_refresh_converts_numbers_links_and_publishes(spark, source, stoc
 
 def test_no_table_from_before_a_full_refresh_stays_in_use(spark, source, stocked):
     publish_mart(stocked, stocked.snapshot().shop())
-    earlier_writes = sorted(map(str, Path(stocked.root).glob("*/write=*")))
+    earlier_writes = sorted(map(str, Path(stocked.root).glob("*/_writes/*")))
     loading.full_refresh(spark, source, stocked.root, TODAY)
     assert MART not in stocked.snapshot()
     assert sorted(stocked.unused_folders()) == earlier_writes

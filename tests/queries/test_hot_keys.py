@@ -78,6 +78,8 @@ def run_with_event_log(tables: Path, log: Path) -> None:
     spark.sparkContext.setLogLevel("ERROR")
     for name in QUERIES:
         spark.sparkContext.setJobGroup(name, name)
+        # This job marks the query's start in the log.
+        spark.range(1).collect()
         all_queries()[name](spark, str(tables)).write.format("noop").mode("append").save()
     for count in WIDE_BASKETS:
         spark.sparkContext.setJobGroup(f"{count} wide baskets", "each holds a random 1,500 of 5,000 names")

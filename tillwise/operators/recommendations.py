@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.frames import union_all
 from tillwise.operators.pairs import LIST_KEY, Baskets
 from tillwise.operators.ranking import top_k_per_group
-from tillwise.operators.skew import distinct_keys
+from tillwise.operators.skew import distinct_keys, with_group_totals
 from tillwise.sources.scratch import materialize
 
 _DEEPENING = 16
@@ -23,13 +23,15 @@ def recommend(sales: DataFrame, k: int = 3) -> DataFrame:
     whom the rest of a list could still offer something better.
     """
     baskets = Baskets(sales, "product_name", keep=["customer_id"])
-    reading = materialize(baskets.lists_for("customer_id"))
+    # Beyond this place a list has named k products that the buyer lacks.
+    reach = (F.count("*") + k).alias("reach")
+    reading = materialize(with_group_totals(baskets.lists_for("customer_id"), "customer_id", reach, spread_by="item"))
     owned = reading.where("NOT of_kind").selectExpr("customer_id", "item AS partner")
     depth, carried, settled = 4 * k, [], []
     standing = F.struct((-F.col("orders")).alias("orders"), "partner")
     while True:
         lists = materialize(baskets.partner_lists(materialize(reading.select(LIST_KEY).distinct()), depth))
-        offers = reading.join(lists, LIST_KEY).select(*_OFFER)
+        offers = reading.join(lists, LIST_KEY).where("place <= reach").select(*_OFFER)
         best = materialize(_best_offers(union_all([offers, *carried]), owned, k))
 
         ends = lists.where(F.col("place") == depth).select(*LIST_KEY, standing.alias("last_read"))
