@@ -100,6 +100,8 @@ def slices(
             part = batch.slice(start, min(max(fitting, 1), max_rows))
             yield part
             start += len(part)
+        # Workers outlive their tasks, and Arrow would keep its peak memory for as long.
+        pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, groupby, pairwise
+from itertools import chain, count, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -29,7 +29,7 @@ import regex
 import tiktoken
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import groups, offsets_of, run_starts, slices, to_lists
@@ -72,6 +72,20 @@ class _Splitter:
         return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
 
 
+class _TokenTable:
+    """The bytes of every id, broadcast. Ids are hash-joined to it inside their lists, which keeps them in order."""
+
+    def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
+        tokens = pa.record_batch({"id": pa.array(ranks.values(), pa.int64()), "bytes": pa.array(ranks, pa.binary())})
+        self._tokens = spark.sparkContext.broadcast(tokens)
+
+    def join(self, lists: pa.Array) -> pa.Array:
+        tokens = self._tokens.value
+        found = tokens["bytes"].take(pc.index_in(lists.flatten().cast(pa.int64()), tokens["id"]))
+        joined = pc.binary_join(to_lists(found, offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary in a ``.tiktoken`` file: a token in base64 and its rank, which is also its id, on each line."""
     lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
@@ -85,11 +99,13 @@ def encode(
     text_col: str = "text",
     pattern: str = SPLIT_PATTERN,
     block_bytes: int = BLOCK_BYTES,
+    decode_again: bool = False,
 ) -> DataFrame:
     """For every row of ``docs``, its id and ``token_ids``. There are no special tokens.
 
     Each match of ``pattern``, which must have no capturing group, is encoded by itself. There are as many buckets as
-    shuffle partitions, and a task holds the distinct words of one bucket at a time.
+    shuffle partitions, and a task holds the distinct words of one bucket at a time. ``decode_again`` also applies
+    ``decode`` to the result, in the same worker instead of a second one for each task.
 
     A null text counts as empty and has no tokens. Every row is returned, whether its id is null or repeats.
     """
@@ -99,29 +115,23 @@ def encode(
     texts = texts_of(docs, id_col, text_col).sortWithinPartitions("id", "text")
     asked = texts.mapInArrow(lambda batches: _explode(slices(batches, block_bytes, 2**20), splitter, buckets), _PARCELS)
     answered = _by(asked, "route").mapInArrow(lambda batches: _encode_words(batches, vocabulary.value), _PARCELS)
-    encoded = _by(answered, "block").mapInArrow(
-        lambda batches: map(_reassemble, groups(batches, "block")), "id long, token_ids array<int>"
-    )
-    return encoded.withColumnRenamed("id", id_col)
+    token_table = _TokenTable(docs.sparkSession, ranks) if decode_again else None
 
+    def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chain.from_iterable(map(_reassemble, groups(batches, "block"))):
+            yield rows.append_column("decoded", token_table.join(rows["token_ids"])) if token_table else rows
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids") -> DataFrame:
-    """Every row of ``encoded`` plus the bytes ``decoded``; null if the list is null or holds a null or unknown id.
+    schema = "id long, token_ids array<int>" + (", decoded binary" if decode_again else "")
+    return _by(answered, "block").mapInArrow(assemble, schema).withColumnRenamed("id", id_col)
 
-    The ids are hash-joined to the broadcast table of tokens inside their lists, which keeps them in order without a
-    shuffle.
-    """
-    tokens = pa.record_batch({"id": pa.array(ranks.values(), pa.int64()), "bytes": pa.array(ranks, pa.binary())})
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        found = shared.value["bytes"].take(pc.index_in(lists.flatten().cast(pa.int64()), shared.value["id"]))
-        joined = pc.binary_join(to_lists(found, offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids") -> DataFrame:
+    """Every row of ``encoded`` plus the bytes ``decoded``; null if the list is null or holds a null or unknown id."""
+    token_table = _TokenTable(encoded.sparkSession, ranks)
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        parts = [join_tokens(lists.slice(start, _DECODED_ROWS)) for start in range(0, len(lists), _DECODED_ROWS)]
+        parts = [token_table.join(lists.slice(start, _DECODED_ROWS)) for start in range(0, len(lists), _DECODED_ROWS)]
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
     return encoded.withColumn("decoded", decoded(column(ids_col)))
@@ -168,7 +178,8 @@ def _number_words(texts: pa.Array, splitter: _Splitter) -> tuple[list[bytes], np
         sizes.append(len(found))
     words, positions = list(map(str.encode, numbers)), np.asarray(positions)
     by_frequency = np.argsort(-np.bincount(positions), kind="stable")
-    return [words[number] for number in by_frequency.tolist()], np.argsort(by_frequency)[positions], sizes
+    renumbered = np.argsort(by_frequency).astype(np.int32)[positions]
+    return [words[number] for number in by_frequency.tolist()], renumbered, sizes
 
 
 def _encode_words(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
@@ -187,8 +198,8 @@ def _encode_words(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int]) ->
             yield _parcels([(route, block, contents)])
 
 
-def _reassemble(parcels: pa.RecordBatch) -> pa.RecordBatch:
-    """The texts of one block, from its parcels in order of route."""
+def _reassemble(parcels: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The texts of one block, a few at a time, from its parcels in order of route."""
     is_answer = parcels["route"].to_numpy() >= 0
     (ids, *header), *parts = parcels["contents"].filter(~is_answer).to_pylist()
     answers = parcels["contents"].filter(is_answer).to_pylist()
@@ -196,6 +207,9 @@ def _reassemble(parcels: pa.RecordBatch) -> pa.RecordBatch:
     nothing = np.zeros(0, np.int32)
     lengths, tokens = (np.concatenate([nothing, *(_unpack(answer[part]) for answer in answers)]) for part in (0, 1))
     answer_of_word = np.argsort(np.argsort(routes, kind="stable")).astype(np.int32)
-    placed = to_lists(tokens, offsets_of(lengths)).take(answer_of_word[positions])
-    token_ids = to_lists(placed.values, placed.offsets.to_numpy()[offsets_of(sizes)])
-    return pa.ipc.read_record_batch(ids, pa.schema({"id": pa.int64()})).append_column("token_ids", token_ids)
+    answered, rows = to_lists(tokens, offsets_of(lengths)), pa.ipc.read_record_batch(ids, pa.schema({"id": pa.int64()}))
+    offsets = offsets_of(sizes)
+    for first, end in pairwise([*run_starts(offsets[:-1] // POSITIONS_PER_PARCEL), len(sizes)]):
+        placed = answered.take(answer_of_word[positions[offsets[first] : offsets[end]]])
+        token_ids = to_lists(placed.values, placed.offsets.to_numpy()[offsets[first : end + 1] - offsets[first]])
+        yield rows.slice(first, end - first).append_column("token_ids", token_ids)

@@ -105,7 +105,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token ids with their number, a digest of them, and a digest of what they decode to."""
     ranks = byte_pairs.read_ranks(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir))
-    return byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).select(
+    return byte_pairs.encode(docs, ranks, decode_again=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
