@@ -161,7 +161,8 @@ def _explode(blocks: Iterable[pa.RecordBatch], splitter: _Splitter, buckets: int
         ids = pa.record_batch({"id": rows["id"]}).serialize().to_pybytes()
         parts = np.split(positions, range(POSITIONS_PER_PARCEL, len(positions), POSITIONS_PER_PARCEL))
         layout = [[ids, _pack(sizes), _pack(routes)], *([_pack(part)] for part in parts)]
-        parcels = [(route, block, contents) for route, contents in enumerate(layout, -(2**40) - zlib.crc32(ids))]
+        first_route = -(2**40) - zlib.crc32(b"%d" % block)
+        parcels = [(route, block, contents) for route, contents in enumerate(layout, first_route)]
         by_route = np.argsort(routes, kind="stable")
         for start, end in pairwise([*run_starts(routes[by_route]), len(words)]):
             wanted = _NEVER_IN_UTF8.join(map(words.__getitem__, by_route[start:end].tolist()))
@@ -206,6 +207,8 @@ def _reassemble(parcels: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     (sizes, routes), positions = map(_unpack, header), np.concatenate([_unpack(part) for (part,) in parts])
     nothing = np.zeros(0, np.int32)
     lengths, tokens = (np.concatenate([nothing, *(_unpack(answer[part]) for answer in answers)]) for part in (0, 1))
+    if (len(positions), len(lengths)) != (sizes.sum(), len(routes)):
+        raise RuntimeError("A block's parcels do not fit together; the input changed while a task was run again.")
     answer_of_word = np.argsort(np.argsort(routes, kind="stable")).astype(np.int32)
     answered, rows = to_lists(tokens, offsets_of(lengths)), pa.ipc.read_record_batch(ids, pa.schema({"id": pa.int64()}))
     offsets = offsets_of(sizes)

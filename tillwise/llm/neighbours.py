@@ -121,7 +121,7 @@ def search(
 
 
 def rerank_share(index: PermutationIndex, probes: np.ndarray, k: int, recall: float) -> float:
-    """The share of the index's sample, taken in footrule order, that holds ``recall`` of the probes' true neighbours."""
+    """The share of the index's sample, in footrule order, that holds ``recall`` of the probes' true neighbours."""
     if not len(probes):
         return 1.0
     distances = footrule(index.pivots.nearest(probes, lift=False), index.pivots.nearest(index.sample, lift=True))

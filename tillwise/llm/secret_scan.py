@@ -129,10 +129,10 @@ def _entropy_spans(text: Column, allow_list: Sequence[str]) -> Column:
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
         candidates = F.filter(candidates, lambda candidate: ~candidate["value"].rlike(allowed))
 
-    def judge(candidate: Column) -> Column:
+    def spans_in(candidate: Column) -> Column:
         return F.concat(*(_random_runs(candidate, kind) for kind in CHARACTER_CLASSES))
 
-    return F.flatten(F.transform(candidates, judge))
+    return F.flatten(F.transform(candidates, spans_in))
 
 
 def _random_runs(candidate: Column, kind: CharacterClass) -> Column:
