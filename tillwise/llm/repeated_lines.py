@@ -23,14 +23,14 @@ def remove_repeated_lines(
     Null and empty texts stay as they are. A row without an id takes no part and is unchanged.
     Repeated rows are one occurrence, and different texts under one id are ordered by their hashes.
 
-    Only hashes and positions are shuffled to find the repeats. The texts move once, and only if the list of removals
-    is too large to broadcast.
+    Only hashes and positions are shuffled to find the repeats. The list of removals grows with the corpus, so it is
+    never broadcast: the texts are shuffled to it once, unsorted, at every size.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     rewrite = Rewrite(docs, id_col, text_col)
     windows = materialize(rewrite.rows.where("id IS NOT NULL").select("id", "version", F.inline(_windows(window))))
-    rows = rewrite.rows.join(materialize(_covered_lines(windows)), ["id", "version"], "left")
+    rows = rewrite.rows.join(materialize(_covered_lines(windows)).hint("shuffle_hash"), ["id", "version"], "left")
     result = {
         "text": F.when(F.isnull("covered"), F.col("text")).otherwise(let(_lines(), _join_uncovered)),
         count_col: F.coalesce(F.array_size("covered"), F.lit(0)).cast("long"),
