@@ -44,10 +44,10 @@ class Inbox:
         self.spark, self.folder, self.table, self.files = spark, folder, table, 0
         (folder / f"{table}.parquet").mkdir(parents=True)
 
-    def deliver(self, records):
+    def deliver(self, records, without=()):
         self.files += 1
         draft = self.folder / f"{self.files}.parquet"
-        pq.write_table(build.arrow_table(self.table, records), draft)
+        pq.write_table(build.arrow_table(self.table, records).drop_columns(list(without)), draft)
         draft.rename(self.folder / f"{self.table}.parquet" / draft.name)
 
     def stream(self):
@@ -254,6 +254,23 @@ def test_a_feed_without_files_gives_an_empty_table_and_a_missing_one_an_error(sp
         read_stream(spark, str(tmp_path), LINE_FEED)
 
 
+@pytest.mark.parametrize("column", ["item_id", "quantity", "unit_price", "sold_at"])
+def test_a_later_file_without_a_column_stops_the_stream_and_publishes_nothing(warehouse, inbox, column):
+    inbox.deliver([feed_line(1)])
+    job = counters.daily_revenue_job(warehouse, inbox.stream())
+    before = rows(job.catch_up())
+    inbox.deliver([feed_line(2)], without=[column])
+    with pytest.raises(StreamingQueryException, match=f"order_line_feed at .*/2.parquet lacks the column {column}"):
+        job.catch_up()
+    assert rows(job.result(warehouse.snapshot())) == before
+
+
+def test_nulls_and_extreme_values_are_not_taken_for_a_missing_column(warehouse, inbox):
+    inbox.deliver([{**feed_line(1), "unit_price": None}])
+    inbox.deliver([{**feed_line(2), "item_id": -(2**63), "quantity": -(2**31)}])
+    assert rows(counters.daily_revenue_job(warehouse, inbox.stream()).catch_up(), "line_count") == [(1,)]
+
+
 @pytest.mark.parametrize(("additive", "expected"), [(True, [(0, 12), (1, 9)]), (False, [(0, 6), (1, 5)])])
 def test_a_running_table_is_compacted_without_changing_its_rows(spark, warehouse, additive, expected):
     table, folders = RunningTable("totals", ("key",), additive, max_pending=2), []

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Iterable
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -32,12 +33,13 @@ WRITE_OPTIONS = {
     "json": {**_KEEP_MICROSECONDS, "ignoreNullFields": False},
 }
 
+# Near the edge of each type's range, but not on it, where senders put placeholders of their own.
 _UNLIKELY_VALUES = {
-    "long": -(2**63),
-    "integer": -(2**31),
-    "string": chr(0x10FFFF),
-    "date": "9999-12-30",
-    "timestamp": "9999-12-30 00:00:00Z",
+    "long": -(2**63) + 7919,
+    "integer": -(2**31) + 7919,
+    "string": chr(0x10FFFF) + "absent",
+    "date": "9999-11-17",
+    "timestamp": "9999-11-17 00:00:00.007919Z",
 }
 
 
@@ -94,25 +96,32 @@ def _not_null(table: str, column: str) -> Column:
 
 
 def _unlikely_value(dtype: DataType) -> str:
-    """A SQL constant at the edge of a type's range."""
+    """A SQL constant near the edge of a type's range."""
     if isinstance(dtype, DecimalType):
-        text = f"-{'9' * (dtype.precision - dtype.scale)}.{'9' * dtype.scale}"
+        text = f"{7919 - 10**dtype.precision}E-{dtype.scale}"
     else:
         text = _UNLIKELY_VALUES[dtype.typeName()]
     return f"CAST('{text}' AS {dtype.simpleString()})"
 
 
+def _marking_absence(fields: Iterable[StructField]) -> StructType:
+    """A schema that tells the Parquet reader to fill in a missing column with an unlikely value instead of null."""
+    marks = ((field, {"EXISTS_DEFAULT": _unlikely_value(field.dataType)}) for field in fields)
+    return StructType([StructField(field.name, field.dataType, True, mark) for field, mark in marks])
+
+
+def _is_marked(field: StructField) -> Column:
+    return F.col(field.name) == F.expr(_unlikely_value(field.dataType))
+
+
 def _files_that_may_lack(spark: SparkSession, path: str, fields: list[StructField]) -> list[str]:
     """All Parquet files with rows that lack one of ``fields``, and hardly any other.
 
-    The reader is told to fill in a missing column with an unlikely value, and is asked for rows that hold one. Their
-    statistics rule out the complete files, so only footers are read.
+    The reader is asked for rows with a marked value. Their statistics rule out the complete files, so only footers are
+    read.
     """
-    marks = {field.name: _unlikely_value(field.dataType) for field in fields}
-    marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": marks[field.name]}) for field in fields]
-    suspect = " OR ".join(f"{name} = {mark}" for name, mark in marks.items())
-    files = read_files(spark, [path], StructType(marked)).where(suspect).select("_metadata.file_path").distinct()
-    return sorted(unquote(file) for (file,) in files.collect())
+    suspects = read_files(spark, [path], _marking_absence(fields)).where(reduce(or_, map(_is_marked, fields)))
+    return sorted(unquote(file) for (file,) in suspects.select("_metadata.file_path").distinct().collect())
 
 
 def _require_columns(spark: SparkSession, table: str, path: str, fields: list[StructField]) -> None:
@@ -143,6 +152,21 @@ def read_table(
     return frame.withColumns({field.name: _not_null(table, field.name) for field in needed if not field.nullable})
 
 
+def stream_files(spark: SparkSession, path: str, table: str, **options: object) -> DataFrame:
+    """Follow the Parquet files of one declared table.
+
+    Files keep arriving, so they are checked while they are read: one that lacks a column which the job uses fails its
+    batch, before anything is published.
+    """
+
+    def present(field: StructField) -> Column:
+        complaint = F.format_string(f"Table {table} at %s lacks the column {field.name}.", "_metadata.file_path")
+        return F.when(_is_marked(field), F.raise_error(complaint)).otherwise(F.col(field.name)).alias(field.name)
+
+    reader = spark.readStream.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, **options)
+    return reader.schema(_marking_absence(SCHEMAS[table])).parquet(path).select(*map(present, SCHEMAS[table]))
+
+
 def read_tables(
     spark: SparkSession,
     folder: str,

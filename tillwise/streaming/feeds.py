@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.dates import utc_day
 from tillwise.functions.measures import line_revenue
-from tillwise.schema import SCHEMAS
-from tillwise.sources.files import existing_table_path
+from tillwise.sources.files import existing_table_path, stream_files
 from tillwise.sources.filesystem import FileSystem
 from tillwise.sources.warehouse import load_tables
 
@@ -27,7 +26,7 @@ def read_stream(
         path = f"{path[:-1]}[{path[-1]}]"
     limits = {"maxFilesPerTrigger": max_files, "maxBytesPerTrigger": max_bytes}
     options = {option: limit for option, limit in limits.items() if limit is not None}
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
+    return stream_files(spark, path, table, **options)
 
 
 def counted_lines(feed: DataFrame, required: Sequence[str] = ()) -> DataFrame:
