@@ -73,6 +73,11 @@ def test_quantile_per_group_skips_nulls_and_lands_exactly_on_a_value(spark):
     assert rows(result) == [("a", 3, pytest.approx(9.209)), ("b", 21, 1e6 + 0.19)]
 
 
+def test_each_group_can_have_a_quantile_of_its_own(spark):
+    values = spark.range(202).selectExpr("if(id % 2 = 0, 'a', 'b') AS g", "id div 2 AS x")
+    assert rows(exact_quantile(values, "x", {"a": 0.5, "b": 0.995}, by=["g"])) == [("a", 101, 50), ("b", 101, 99.5)]
+
+
 def test_a_quantile_outside_the_unit_range_is_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         exact_quantile(spark.range(1), "id", 95)

@@ -11,7 +11,6 @@ from tillwise.functions.measures import line_revenue
 from tillwise.functions.rules import first_match
 from tillwise.operators.isolation import FittedForests, IsolationForest
 from tillwise.operators.thresholds import LINE_MEASURES, line_limits, price_points
-from tillwise.session import run_together
 from tillwise.sources.scratch import materialize
 
 BULK_QUANTITY = 20
@@ -120,7 +119,8 @@ def anomaly_report(sales: DataFrame, forest: IsolationForest = SALES_FOREST) ->
     ``sales`` is read twice, so it should be a written table.
     """
     features = anomaly_features(sales).drop("customer_id")
-    points = price_points(features)
-    unusual, limits = run_together(sales.sparkSession, [lambda: forest.outliers(points), lambda: line_limits(points)])
+    points = forest.fit_and_score(price_points(features))
+    limits = line_limits(points, score=forest.normal_share)
+    unusual = points.where(F.col("score") > limits.get("score"))
     flagged = features.join(unusual, _POINT_KEY, "left_semi").select(features.columns)
     return explain_anomalies(flagged, limits).orderBy(F.desc("revenue"), "item_id")

@@ -37,6 +37,11 @@ class IsolationForest:
     min_rows: int = 51
     seed: int = DEFAULT_SEED
 
+    @property
+    def normal_share(self) -> float:
+        """The quantile of the scores above which a point is an anomaly."""
+        return round(1 - self.contamination, 12)
+
     def fit(self, points: DataFrame) -> FittedForests:
         """Grow the forests and score the points they were fitted to. ``points`` is read three times."""
         sizes = points.groupBy("model").agg(
@@ -46,21 +51,19 @@ class IsolationForest:
         pools = self._pool(points.join(sizes, "model")).groupBy("model")
         forests = materialize(pools.applyInArrow(self._grower(), _FOREST_SCHEMA))
         scored = materialize(self._score(points, forests, sizes))
-        limits = exact_quantile(scored, "score", round(1 - self.contamination, 12), by=["model"], weight="weight")
+        limits = exact_quantile(scored, "score", self.normal_share, by=["model"], weight="weight")
         return FittedForests(forests, scored, materialize(limits.select("model", F.col("quantile").alias("threshold"))))
 
-    def outliers(self, points: DataFrame) -> DataFrame:
-        """The points that ``fit`` would score above the threshold, if all belong to one model.
+    def fit_and_score(self, points: DataFrame) -> DataFrame:
+        """The points with the ``score`` that ``fit`` would give them, if all belong to one model.
 
-        That model's size, sample, forest and threshold are small, so they are kept as values instead of tables.
+        That model's size, sample and forest are small, so they are kept as values instead of tables.
         """
         rows = points.agg(F.sum("weight")).first()[0] or 0
         if rows < max(self.min_rows, 2):
-            return points.limit(0)
+            return points.limit(0).withColumn("score", F.lit(0.0))
         forest = self._grower()(self._pool(points.withColumn("_rows", F.lit(rows))).toArrow()).to_pylist()[0]
-        scored = materialize(points.withColumn("score", self.score_with(forest)))
-        limit = exact_quantile(scored, "score", round(1 - self.contamination, 12), weight="weight").first().quantile
-        return scored.where(F.col("score") > limit).drop("score")
+        return materialize(points.withColumn("score", self.score_with(forest)))
 
     def _feature_columns(self) -> list[Column]:
         return [F.col(feature).cast("double").alias(name) for feature, name in zip(self.features, self._input_names())]

@@ -6,12 +6,14 @@ the wanted rank lies, and only the distinct values of those bins are put in orde
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.rules import lookup
+
 # Bins are logarithmic and about 0.1% wide. Amounts up to a trillion fill fewer than 30,000 of them, and the bin around
 # an amount of a million holds fewer than 100,000 different amounts. Neither number grows with the row count.
 _BINS_PER_E_FOLD = 1024
@@ -21,10 +23,17 @@ def _bin_of(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
 
 
+def _exact_fraction(q: float) -> Column:
+    """In decimals, 0.95 * 20 is exactly 19 and not a hair less."""
+    if not 0 <= q <= 1:
+        raise ValueError(f"A quantile must lie between 0 and 1, not {q}.")
+    return F.lit(Decimal(str(q)))
+
+
 def exact_quantile(
     frame: DataFrame,
     column: str,
-    q: float,
+    q: float | Mapping[str, float],
     by: Sequence[str] = (),
     weight: str | None = None,
     few_groups: bool = False,
@@ -35,16 +44,18 @@ def exact_quantile(
     ``weight`` names a column that says how often each row's value occurs. ``frame`` is read twice, so materialize it
     if it is costly. Two rows per group are looked up in the second reading: pass ``few_groups`` when the number of
     groups is bounded (months, measures) to broadcast them outright instead of leaving that to their measured size.
+    A mapping gives each value of the first ``by`` column a ``q`` of its own.
     """
-    if not 0 <= q <= 1:
-        raise ValueError(f"A quantile must lie between 0 and 1, not {q}.")
+    if isinstance(q, Mapping):
+        fraction = lookup(by[0], {key: _exact_fraction(own) for key, own in q.items()})
+    else:
+        fraction = _exact_fraction(q)
     value = F.col(column).cast("double")
     values = frame.where(value.isNotNull()).select(
         *by, value.alias("value"), _bin_of(value).alias("bin"), (F.col(weight) if weight else F.lit(1)).alias("n")
     )
     group = Window.partitionBy(*by)
-    # In decimals, 0.95 * 20 is exactly 19 and not a hair less.
-    position = (F.col("value_count") - 1) * F.lit(Decimal(str(q)))
+    position = (F.col("value_count") - 1) * fraction
     lower_rank, upper_rank = F.floor(position), F.ceil(position)
 
     histogram = values.groupBy(*by, "bin").agg(F.sum("n").alias("n"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,18 @@ def _weighted_values(frame: DataFrame, measures: tuple[str, ...]) -> DataFrame:
     return frame.select("weight", *doubles).unpivot("weight", list(measures), "measure", "value").dropna()
 
 
-def _exact_limits(values: DataFrame, q: float) -> DataFrame:
+def _exact_limits(values: DataFrame, q: float | Mapping[str, float]) -> DataFrame:
     return exact_quantile(values, "value", q, by=["measure"], weight="weight", few_groups=True)
 
 
-def line_limits(points: DataFrame, q: float = LIMIT_QUANTILE) -> dict[str, float]:
-    """The exact quantile of each of the three ``LINE_MEASURES``, from ``price_points``. Empty without sales."""
-    return {row.measure: row.quantile for row in _exact_limits(_weighted_values(points, LINE_MEASURES), q).collect()}
+def line_limits(points: DataFrame, q: float = LIMIT_QUANTILE, **others: float) -> dict[str, float]:
+    """The exact quantile of each of the three ``LINE_MEASURES``, from ``price_points``. Empty without sales.
+
+    ``others`` names more columns of the points, each with a ``q`` of its own, that the same search should cover.
+    """
+    wanted = {**dict.fromkeys(LINE_MEASURES, q), **others}
+    limits = _exact_limits(_weighted_values(points, tuple(wanted)), wanted)
+    return {row.measure: row.quantile for row in limits.collect()}
 
 
 def _points_and_buyers(sales: DataFrame, *apart_by: str) -> DataFrame:
