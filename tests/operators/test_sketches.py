@@ -29,3 +29,10 @@ def test_notable_names_survive_a_long_tail_that_overflows_the_counters(spark):
         found = rows(sketches.notable_products(sales, share=0.02, error=0.01))
     assert [(name, whole) for name, _, whole in found] == [("5", total), ("hot", total), ("warm", total)]
     assert all(0 < truth[name] - estimate <= 0.01 * total for name, estimate, _ in found)
+
+
+@pytest.mark.parametrize("names", [1, 4])
+def test_all_names_are_notable_if_each_just_reaches_the_lowest_share(spark, names):
+    sales = spark.range(names).selectExpr("string(id) AS product_name", "5 AS quantity")
+    found = rows(sketches.notable_products(sales, share=0.375, error=0.125))
+    assert found == [(str(name), 5, 5 * names) for name in range(names)]

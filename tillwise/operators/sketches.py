@@ -8,13 +8,11 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start, week_start
 from tillwise.functions.measures import sums
-from tillwise.operators.frames import overall
-from tillwise.sources.scratch import materialize
 
 
 def daily_sketches(sales: DataFrame, log2_registers: int = 14) -> DataFrame:
@@ -56,6 +54,8 @@ def notable_products(sales: DataFrame, share: float = 0.001, error: float = 0.00
     PODS 2012), so memory and shuffle do not grow with the catalog. ``estimated_units`` is never too high, and too low
     by at most ``error`` times ``total_units``. Rows may be single sales or, much faster, sums of them per product.
     """
+    if not 0 < error < share:
+        raise ValueError("error must lie between 0 and share.")
     counters = math.ceil(1 / error)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,9 +75,11 @@ def notable_products(sales: DataFrame, share: float = 0.001, error: float = 0.00
 
     sold = sales.where(F.col("quantity") > 0).select("product_name", F.col("quantity").cast("long").alias("units"))
     summaries = sold.mapInArrow(summarise, "product_name string, units long")
-    estimates = materialize(summaries.groupBy("product_name").agg(*sums("units")))
+    estimates = summaries.groupBy("product_name").agg(*sums("units"))
+    # Estimates add up to the total at most, so these rows hold the total itself and every name that can qualify.
+    largest = estimates.orderBy(F.desc("units"), "product_name").limit(math.ceil(1 / (share - error)) + 1)
     return (
-        estimates.select("product_name", F.col("units").alias("estimated_units"))
-        .withColumn("total_units", overall(estimates.where(F.isnull("product_name")), F.sum("units")))
+        largest.select("product_name", F.col("units").alias("estimated_units"))
+        .withColumn("total_units", F.max("estimated_units").over(Window.partitionBy()))
         .where(F.col("product_name").isNotNull() & (F.col("estimated_units") >= (share - error) * F.col("total_units")))
     )
