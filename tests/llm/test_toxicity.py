@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, frame_of, prose
@@ -61,6 +62,13 @@ def test_the_standard_voters_alone_are_enough_for_common_abuse(spark):
     assert rows(kept) == [row for row in rows(docs) if row[0] % 10]
 
 
+def test_a_licence_line_does_not_raise_a_score_when_some_abuse_happens_to_have_one(spark):
+    docs = [(key, prose(key, 20) + ["copyright", "license"] * (key < 40)) for key in range(300)]
+    model = train_toxicity(frame_of(spark, docs), labels_of(spark, [(key, int(key < 16)) for key in range(300)]))
+    plain, licensed = model.scores(pa.array(["some words", "some words, copyright and license"]))
+    assert plain == licensed < THRESHOLD
+
+
 def test_with_nothing_to_learn_from_nothing_is_toxic(spark):
     model = train_toxicity(frame_of(spark, []), labels_of(spark, []))
     assert rows(with_toxicity(frame_of(spark, []), model)) == []

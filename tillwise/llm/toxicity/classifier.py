@@ -20,6 +20,7 @@ from tillwise.llm.toxicity.voters import (
     cast_votes,
     induce_lexicons,
     lexicon_votes,
+    on_toxic_side,
     vocabulary_of,
 )
 from tillwise.sources.scratch import materialize
@@ -33,7 +34,10 @@ _SPARSITY, _SHRINKAGE, _SWEEPS = 1.0, 0.01, 30
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model with a weight for each term of ``vocabulary``, then one for each voter's word list."""
+    """A logistic model with a weight for each term of ``vocabulary``, then one for each toxic voter's word list.
+
+    The voters of the clean side only inform the label model. A weight can only raise a score, so they have none.
+    """
 
     voters: tuple[Voter, ...]
     label_model: LabelModel
@@ -65,7 +69,7 @@ def train_toxicity(
     1. More word lists are induced from at most ``max_examples`` labelled texts.
     2. All voters vote on all texts, and the label model is fitted to the counts of their votes.
     3. The classifier is fitted to the label model's probabilities for at most ``max_examples`` texts; a known label
-       is its own probability. The features are the voters' terms and at most ``max_terms`` others.
+       is its own probability. The features are the toxic voters' terms and at most ``max_terms`` others.
 
     Copies of a text count once. A null text counts as empty. Null labels, labels of unknown ids and rows without an id
     are ignored, and labels that disagree about a text are averaged. With nothing to learn from, every score is low.
@@ -77,7 +81,7 @@ def train_toxicity(
     copies = texts.select("id", "version").join(labels.dropna().distinct(), "id").groupBy("version")
     labelled = materialize(copies.agg(F.min("id").alias("id"), F.avg("label").alias("toxicity")))
 
-    suspected = vocabulary_of([voter for voter in voters if voter.toxic])
+    suspected = vocabulary_of(on_toxic_side(voters))
     examples = collect_examples(texts, bounded_sample(labelled, "version", max_examples), max_terms, suspected)
     voters = (*voters, *induce_lexicons(examples, suspected))
     ballots = materialize(_ballots(texts, voters).join(labelled.drop("id"), "version", "left"))
@@ -85,7 +89,7 @@ def train_toxicity(
 
     targets = bounded_sample(ballots, "version", max_examples).join(F.broadcast(posteriors), "votes")
     targets = targets.select("id", "version", F.coalesce("toxicity", "posterior").alias("toxicity"))
-    examples = collect_examples(texts, targets, max_terms, vocabulary_of(voters))
+    examples = collect_examples(texts, targets, max_terms, vocabulary_of(on_toxic_side(voters)))
     features = _features(voters, examples.vocabulary, examples.present)
     weights, intercept = _fit_logistic(features, examples.toxic, examples.clean)
     return ToxicityModel(voters, label_model, examples.vocabulary, weights, intercept)
@@ -115,7 +119,7 @@ def _score(model: ToxicityModel, text_col: str) -> Column:
 
 
 def _features(voters: Sequence[Voter], vocabulary: Sequence[str], present: np.ndarray) -> np.ndarray:
-    return np.hstack([present, lexicon_votes(voters, vocabulary, present)])
+    return np.hstack([present, lexicon_votes(on_toxic_side(voters), vocabulary, present)])
 
 
 def _ballots(texts: DataFrame, voters: Sequence[Voter]) -> DataFrame:

@@ -45,6 +45,10 @@ STANDARD_VOTERS = (
 )
 
 
+def on_toxic_side(voters: Sequence[Voter]) -> list[Voter]:
+    return [voter for voter in voters if voter.toxic]
+
+
 def vocabulary_of(voters: Sequence[Voter]) -> list[str]:
     return sorted({term for voter in voters for term in voter.terms})
 
