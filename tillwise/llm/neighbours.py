@@ -6,7 +6,7 @@ files of its own nearest pivots, ranks the vectors by the footrule distance betw
 inner products for the best.
 
 The index is sharded by id and not by pivot, so a dense cluster or a vector with many copies makes no hot partition.
-Queries visit the shards in blocks.
+Queries visit the shards in blocks of the same size, which shuffles least for the memory that a task needs.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from tillwise.operators.ranking import top_k_per_group
 from tillwise.operators.skew import shuffle_partitions
 from tillwise.sources.scratch import materialize
 
-SHARD_ROWS = 8192
-BLOCK_ROWS = 1024
+SHARD_ROWS = BLOCK_ROWS = 8192
+# A task holds the distances of this many vectors at a time.
+STEP_ROWS = 1024
 PROBES = 256
 
 
@@ -73,7 +75,7 @@ def build_index(
     or whose dimension is not the most common one. Of rows that share an id, the lowest vector stands for all.
     """
     usable = materialize(_usable(vectors, id_col, vector_col))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
     shapes = usable.groupBy(F.size("vector").alias("dimension")).agg(F.count("*").alias("size"), F.max(length))
     dimension, size, radius = shapes.orderBy(F.desc("size"), "dimension").first() or (1, 0, 1.0)
     usable = usable.where(F.size("vector") == dimension)
@@ -154,19 +156,30 @@ def _inverted_files(orders: np.ndarray, pivots: int) -> Iterator[tuple[np.ndarra
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vectors = rows.select(column(id_col).cast("long"), column(vector_col).cast("array<double>")).toDF("id", "vector")
+    """Single-precision vectors are stored and shuffled as they are, and widened in the task that multiplies them."""
+    vectors = rows.select(column(id_col).cast("long"), column(vector_col)).toDF("id", "vector")
+    if _vector_type(vectors) != "array<float>":
+        vectors = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = vectors.where(F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def _vector_type(vectors: DataFrame) -> str:
+    return vectors.schema["vector"].dataType.simpleString()
+
+
+def _matrix(lists: pa.ListArray, dtype: type = np.float64) -> np.ndarray:
+    return lists.flatten().to_numpy().astype(dtype, copy=False).reshape(len(lists), -1)
+
+
+def _steps(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (rows.slice(start, STEP_ROWS) for start in range(0, len(rows), STEP_ROWS))
 
 
 def _sampled(vectors: DataFrame, size: int, dimension: int) -> np.ndarray:
     lists = bounded_sample(vectors, "id", size).select("vector").toArrow()["vector"]
-    return lists.combine_chunks().flatten().to_numpy().reshape(-1, dimension)
+    return lists.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, dimension)
 
 
 def _lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
@@ -175,13 +188,11 @@ def _lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
 
 def _with_pivots(vectors: DataFrame, pivots: Pivots, lift: bool) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                rows = batch.slice(start, BLOCK_ROWS)
-                nearest = pivots.nearest(_matrix(rows["vector"]), lift)
-                yield rows.append_column("pivots", to_lists(nearest.ravel(), np.arange(len(rows) + 1) * pivots.prefix))
+        for rows in chain.from_iterable(map(_steps, batches)):
+            nearest = pivots.nearest(_matrix(rows["vector"]), lift)
+            yield rows.append_column("pivots", to_lists(nearest.ravel(), np.arange(len(rows) + 1) * pivots.prefix))
 
-    return vectors.mapInArrow(describe, "id long, vector array<double>, pivots array<short>")
+    return vectors.mapInArrow(describe, f"id long, vector {_vector_type(vectors)}, pivots array<short>")
 
 
 def _search_tile(tile: pa.RecordBatch, k: int, share: float) -> Iterator[pa.RecordBatch]:
@@ -192,7 +203,8 @@ def _search_tile(tile: pa.RecordBatch, k: int, share: float) -> Iterator[pa.Reco
         return
     ids, vectors, rows = entries["id"].to_numpy(), _matrix(entries["vector"]), np.arange(len(entries))
     depth = min(max(math.ceil(share * len(ids)), 4 * k), len(ids))
-    distances = footrule(_matrix(queries["pivots"]), _matrix(entries["pivots"]))
+    orders = _matrix(entries["pivots"], np.int16)
+    distances = chain.from_iterable(footrule(_matrix(step["pivots"], np.int16), orders) for step in _steps(queries))
 
     found = []
     for query_id, query, distance in zip(queries["id"].to_numpy(), _matrix(queries["vector"]), distances):
