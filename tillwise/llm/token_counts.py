@@ -1,26 +1,24 @@
-"""Exact token counts for a SentencePiece BPE model, mostly by looking words up instead of encoding them.
+"""Exact token counts, mostly by looking words up instead of encoding them.
 
-No token crosses the start of a word, so a text's count is the sum over its pre-tokens: runs of spaces with the word
-that follows. Each is looked up in a broadcast table of the corpus's frequent pre-tokens, then in a cache of the
-worker's own, and is encoded only if both miss. Texts are counted where they are read.
+A text's count is the sum over its ``pre_tokens``. Each is looked up in a broadcast table of the corpus's frequent
+pre-tokens, then in a cache of the worker's own, and is encoded only if both miss. Texts are counted where they are
+read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
 
-from tillwise.llm.arrays import offsets_of, slices, to_lists, to_strings
+from tillwise.llm.arrays import offsets_of, slices, to_lists
 from tillwise.llm.corpus import text_of, texts_of
+from tillwise.llm.pre_tokens import SharedVocabulary, Vocabulary
 from tillwise.llm.words import concatenated, hash_spans
 
-WORD_MARK = "▁"
 FREQUENT_PRE_TOKENS = 2**16
 CACHE_SLOTS = 2**21
 
@@ -62,44 +60,46 @@ def count_tokens(
 ) -> DataFrame:
     """For every row of ``docs``, its id, ``n_bytes`` in UTF-8, and ``n_tokens`` without begin and end tokens.
 
-    ``model_path`` is read where the job is submitted. ``frequent`` comes from ``frequent_pre_tokens``; pass that of a
-    similar corpus to save a pass. It and ``cache_slots`` only affect the speed.
+    ``model_path`` names a SentencePiece ``.model`` or a ``.json`` file of the tokenizers library, and is read where the
+    job is submitted. Special strings inside a text count as that library counts them, and nothing is truncated or
+    padded. ``frequent`` comes from ``frequent_pre_tokens``; pass that of a similar corpus to save a pass. It and
+    ``cache_slots`` only affect the speed.
 
     A null text counts as empty and has no tokens. Rows are counted one by one, whether their ids are null or repeat.
     Raises ``ValueError`` for a model whose counts are not sums over pre-tokens.
     """
-    model = Path(model_path).read_bytes()
-    processor = SentencePieceProcessor(model_proto=model)
-    _require_independent_words(processor)
+    vocabulary = SharedVocabulary(docs.sparkSession, model_path)
     if frequent is None:
-        frequent = frequent_pre_tokens(docs, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast({"model": model, "table": _table_of(frequent, processor).entries})
+        frequent = frequent_pre_tokens(docs, model_path, text_col)
+    shared = docs.sparkSession.sparkContext.broadcast({"table": _table_of(frequent, vocabulary.open()).entries})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker unpacks a broadcast once, so what is added to it here also serves the worker's later tasks.
         worker = shared.value
         if "cache" not in worker:
-            worker["processor"] = SentencePieceProcessor(model_proto=worker["model"])
             worker["cache"] = LengthTable.empty(cache_slots)
         for batch in slices(batches):
             sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-            counts = _count(batch["text"], LengthTable(worker["table"]), worker["cache"], worker["processor"])
+            counts = _count(batch["text"], LengthTable(worker["table"]), worker["cache"], vocabulary.open())
             yield pa.record_batch({"id": batch["id"], "n_bytes": sizes, "n_tokens": np.where(sizes > 0, counts, 0)})
 
     counted = texts_of(docs, id_col, text_col).mapInArrow(count, "id long, n_bytes long, n_tokens long")
     return counted.withColumnRenamed("id", id_col)
 
 
-def frequent_pre_tokens(docs: DataFrame, text_col: str = "text", size: int = FREQUENT_PRE_TOKENS) -> list[str]:
+def frequent_pre_tokens(
+    docs: DataFrame, model_path: str, text_col: str = "text", size: int = FREQUENT_PRE_TOKENS
+) -> list[str]:
     """About the ``size`` most frequent short pre-tokens of all texts, the most frequent first.
 
     Each task boils its texts down to one summary row of fixed size, and the summaries are merged in a tree.
     """
+    vocabulary = SharedVocabulary(docs.sparkSession, model_path)
     schema = "words array<string>, counts array<long>"
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = (pc.value_counts(to_strings(*_pre_tokens(batch["text"])[:2])) for batch in slices(batches, 2**22))
-        yield from _summary((counts.flatten() for counts in counted), size)
+        words = (vocabulary.open().split(batch["text"]).strings() for batch in slices(batches, 2**22))
+        yield from _summary((pc.value_counts(part).flatten() for part in words), size)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _summary(((batch["words"].flatten(), batch["counts"].flatten()) for batch in batches), size)
@@ -131,48 +131,23 @@ def _summary(parts: Iterable[tuple[pa.Array, pa.Array]], size: int) -> Iterator[
         yield pa.record_batch({"words": to_lists(words, [0, len(words)]), "counts": to_lists(counts, [0, len(counts)])})
 
 
-def _require_independent_words(processor: SentencePieceProcessor) -> None:
-    pieces = processor.id_to_piece(list(range(len(processor))))
-    probe = " A  ﬁ\t\n é "
-    if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in pieces):
-        raise ValueError("The model has tokens that span several words.")
-    if processor.normalize(probe) != f" {probe}".replace(" ", WORD_MARK):
-        raise ValueError("The model has to mark the start of a text as the start of a word, and change nothing else.")
-
-
-def _pre_tokens(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """The texts' bytes, the offsets of the pre-tokens in those, and the offsets of the texts in the pre-tokens."""
-    data, text_offsets = concatenated(pc.replace_substring(texts, WORD_MARK, " "))
-    spaces = np.frombuffer(data, np.uint8) == ord(" ")
-    spaces[1:] &= ~spaces[:-1]
-    spaces[text_offsets] = True
-    offsets = np.flatnonzero(spaces)
-    return data, offsets, np.searchsorted(offsets, text_offsets)
-
-
-def _encoded_lengths(pre_tokens: list[str], processor: SentencePieceProcessor) -> np.ndarray:
-    """The model adds the leading space itself, except to an empty text. A lone space is one token."""
-    encoded = processor.encode([pre_token[1:] for pre_token in pre_tokens], num_threads=1) if pre_tokens else []
-    return np.maximum(np.fromiter(map(len, encoded), np.int32), 1)
-
-
-def _table_of(frequent: list[str], processor: SentencePieceProcessor) -> LengthTable:
+def _table_of(frequent: list[str], vocabulary: Vocabulary) -> LengthTable:
     rarest_first = frequent[::-1]
     data, offsets = concatenated(pa.array(rarest_first, pa.string()))
     table = LengthTable.empty(4 * len(frequent))
-    table.put(hash_spans(data, offsets[:-1] + 1, offsets[1:]), _encoded_lengths(rarest_first, processor))
+    table.put(hash_spans(data, offsets[:-1] + 1, offsets[1:]), vocabulary.lengths(rarest_first))
     return table
 
 
-def _count(texts: pa.Array, table: LengthTable, cache: LengthTable, processor: SentencePieceProcessor) -> np.ndarray:
-    data, offsets, text_offsets = _pre_tokens(texts)
-    hashes = hash_spans(data, offsets[:-1], offsets[1:])
+def _count(texts: pa.Array, table: LengthTable, cache: LengthTable, vocabulary: Vocabulary) -> np.ndarray:
+    words = vocabulary.split(texts)
+    hashes = hash_spans(words.data, words.offsets[:-1], words.offsets[1:])
     lengths = table.get(hashes)
     missed = np.flatnonzero(lengths == 0)
     lengths[missed] = cache.get(hashes[missed])
     missed = missed[lengths[missed] == 0]
     new, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
-    encoded = _encoded_lengths(to_strings(data, offsets).take(missed[first]).to_pylist(), processor)
+    encoded = vocabulary.lengths(words.strings().take(missed[first]).to_pylist())
     cache.put(new, encoded)
     lengths[missed] = encoded[which]
-    return np.diff(offsets_of(lengths)[text_offsets])
+    return np.diff(offsets_of(lengths)[words.text_offsets])
