@@ -21,7 +21,7 @@ from tillwise.llm.arrays import offsets_of, ranges, slices, to_lists, window_has
 from tillwise.llm.bloom import BloomFilter
 from tillwise.llm.corpus import texts_of, without_ids
 from tillwise.llm.words import Words
-from tillwise.operators.skew import splittable
+from tillwise.operators.skew import salt_of
 from tillwise.sources.scratch import materialize
 
 # Points for an aligned word that is equal, for one that differs, and for a word that is skipped on either side.
@@ -38,8 +38,8 @@ class LeakRule:
     ``few_words`` words; shorter items have to be verbatim. The points of ``many_words`` words are enough for any item.
 
     A seed is ``seed_words`` words. It is rare if drawing words by their frequency gives it with a probability of at
-    most ``max_chance``, or less than once in the whole corpus, and if at most ``max_items`` different items hold it,
-    which leaves out the wording of templates. An item's ``min_seeds`` rarest n-grams are seeds in any case.
+    most ``max_chance``, or less than once in the whole corpus, however many items hold it. An item's ``min_seeds``
+    rarest n-grams are seeds in any case.
     """
 
     min_score: float = 0.5
@@ -47,7 +47,6 @@ class LeakRule:
     many_words: int = 13
     seed_words: int = 3
     max_chance: float = 1e-8
-    max_items: int = 16
     min_seeds: int = 4
 
     def points_needed(self, item_words: int) -> float:
@@ -75,9 +74,8 @@ def find_leaks(
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
     passages = materialize(_passages(texts, BloomFilter(seeds.select("seed")), _reach(longest), rule))
 
-    hits = passages.select(*_PASSAGE, F.inline(F.arrays_zip("seed", "at"))).join(seeds, "seed")
-    pairs = hits.groupBy(*_PASSAGE, "item").agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
-    pairs = pairs.join(passages.select(*_PASSAGE, "words"), _PASSAGE).join(items.drop("grams"), "item")
+    pairs = _pairs(passages, seeds).join(items.drop("grams"), "item")
+    pairs = pairs.join(passages.select(*_PASSAGE, "words"), _PASSAGE)
     schema = "id long, item_id long, score double, first_word long, end_word long"
     leaks = pairs.mapInArrow(lambda batches: (_align_pairs(batch, rule) for batch in batches), schema)
     best = F.min(F.struct(-F.col("score"), "first_word", "end_word", "score")).alias("best")
@@ -156,12 +154,10 @@ def _rare_seeds(items: DataFrame, counts: DataFrame, rule: LeakRule) -> DataFram
     )
     grams = items.select("item", F.posexplode("grams").alias("at", "seed"))
     grams = grams.join(chances.where(F.col("known") == rule.seed_words), ["item", "at"])
-    grams = materialize(grams.select("item", "seed", "chance").distinct())
-    grams = grams.join(splittable(grams.groupBy("seed").count()), "seed")
+    grams = grams.select("item", "seed", "chance").distinct()
 
-    is_template = F.col("count") > rule.max_items
-    place = F.row_number().over(Window.partitionBy("item").orderBy("count", "chance", "seed"))
-    is_seed = (~is_template & (F.col("chance") <= max(rule.max_chance, 1 / total))) | (place <= rule.min_seeds)
+    place = F.row_number().over(Window.partitionBy("item").orderBy("chance", "seed"))
+    is_seed = (F.col("chance") <= max(rule.max_chance, 1 / total)) | (place <= rule.min_seeds)
     return grams.withColumn("is_seed", is_seed).where("is_seed").select("seed", "item")
 
 
@@ -197,6 +193,17 @@ def _passages(texts: DataFrame, seeds: BloomFilter, reach: int, rule: LeakRule)
     return texts.withColumn("version", F.xxhash64("text")).mapInArrow(cut, schema)
 
 
+def _pairs(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each passage and ``item`` with a seed in common, and the ``first_hit`` and ``last_hit`` of those seeds.
+
+    The join is salted, so that no one task makes all the pairs of a seed that is in many texts and many items.
+    """
+    hits = passages.select(*_PASSAGE, salt_of(*_PASSAGE).alias("salt"), F.inline(F.arrays_zip("seed", "at")))
+    holders = hits.select("seed", "salt").distinct().join(seeds, "seed")
+    pairs = hits.join(holders, ["seed", "salt"]).groupBy(*_PASSAGE, "item")
+    return pairs.agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
+
+
 def _align_pairs(pairs: pa.RecordBatch, rule: LeakRule) -> pa.RecordBatch:
     scores, spans = np.zeros(len(pairs)), np.zeros((2, len(pairs)), np.int64)
     hits = zip(pairs["first_hit"].to_pylist(), pairs["last_hit"].to_pylist(), pairs["start"].to_pylist())
