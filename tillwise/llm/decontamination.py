@@ -1,7 +1,7 @@
 """Finding benchmark items in training texts, even if they were edited.
 
-1. *Seed.* An item's seeds are its rare n-grams. Rarity is judged from how common the single words are in the corpus.
-   Counting the n-grams themselves would make an item look common just because it has leaked a thousand times.
+1. *Seed.* Every n-gram of an item is a seed. Keeping only the rare ones would let an edit of just those hide a copy,
+   and would make a document's verdict depend on the rest of the corpus.
 2. *Join.* Tasks cut out the passages around n-grams that a Bloom filter takes for seeds, and a join on the seeds pairs
    them with items. Only those passages are shuffled, and the benchmark may have any size.
 3. *Align.* Smith-Waterman finds the best local alignment of each pair, word by word.
@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import offsets_of, ranges, slices, to_lists, window_hashes
+from tillwise.llm.arrays import from_lists, offsets_of, owners, ranges, slices, to_lists, window_hashes
 from tillwise.llm.bloom import BloomFilter
 from tillwise.llm.corpus import texts_of, without_ids
 from tillwise.llm.words import Words
@@ -26,8 +26,11 @@ from tillwise.sources.scratch import materialize
 
 # Points for an aligned word that is equal, for one that differs, and for a word that is skipped on either side.
 MATCH, MISMATCH, GAP = 2, -1, -1
+# How many words an alignment can span for each word of the item before its skips cost all that its matches earn.
+_REACH = (MATCH - GAP) // -GAP
 
 _PASSAGE = ["id", "version", "start"]
+_PAIRS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -37,17 +40,14 @@ class LeakRule:
     An alignment is a leak if it earns ``min_score`` of the points of a verbatim copy, but at least those of
     ``few_words`` words; shorter items have to be verbatim. The points of ``many_words`` words are enough for any item.
 
-    A seed is ``seed_words`` words. It is rare if drawing words by their frequency gives it with a probability of at
-    most ``max_chance``, or less than once in the whole corpus, however many items hold it. An item's ``min_seeds``
-    rarest n-grams are seeds in any case.
+    A seed is ``seed_words`` consecutive words. A text is aligned with an item around the seeds that they share, so a
+    copy has to keep at least one.
     """
 
     min_score: float = 0.5
     few_words: int = 8
     many_words: int = 13
     seed_words: int = 3
-    max_chance: float = 1e-8
-    min_seeds: int = 4
 
     def points_needed(self, item_words: int) -> float:
         return MATCH * min(item_words, self.many_words, max(self.few_words, self.min_score * item_words))
@@ -70,12 +70,16 @@ def find_leaks(
     """
     texts = texts_of(docs, id_col, text_col).where("id IS NOT NULL")
     items = materialize(_distinct_items(texts_of(items, "item_id", "text"), rule))
-    seeds = materialize(_rare_seeds(items, _word_counts(texts, items), rule))
+    seeds = materialize(items.select(F.explode(F.array_distinct("grams")).alias("seed"), "item"))
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
-    passages = materialize(_passages(texts, BloomFilter(seeds.select("seed")), _reach(longest), rule))
+    passages = materialize(_passages(texts, BloomFilter(seeds.select("seed")), longest * _REACH, rule))
 
     pairs = _pairs(passages, seeds).join(items.drop("grams"), "item")
     pairs = pairs.join(passages.select(*_PASSAGE, "words"), _PASSAGE)
+    reach = F.size("item_words") * _REACH
+    low = F.greatest(F.col("first_hit") - reach, F.lit(0))
+    near_hits = F.slice("words", (low + 1).cast("int"), (F.col("last_hit") + reach - low).cast("int"))
+    pairs = pairs.select("id", "item_id", "item_words", (F.col("start") + low).alias("start"), near_hits.alias("words"))
     schema = "id long, item_id long, score double, first_word long, end_word long"
     leaks = pairs.mapInArrow(lambda batches: (_align_pairs(batch, rule) for batch in batches), schema)
     best = F.min(F.struct(-F.col("score"), "first_word", "end_word", "score")).alias("best")
@@ -110,9 +114,27 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best, start, end
 
 
-def _reach(item_words: int) -> int:
-    """How many words an alignment can span before its skips cost all that its matches earn."""
-    return item_words * (MATCH - GAP) // -GAP
+def best_points(items: pa.ListArray, passages: pa.ListArray) -> np.ndarray:
+    """The points that ``align`` gives each item and its passage. Longer items come first, and no list is empty.
+
+    The matrices lie side by side, so one step fills a row of all that still have one. Between two of them the slope
+    falls by more than any alignment earns, which keeps the running maximum from carrying over.
+    """
+    (item_words, item_offsets), (words, offsets) = from_lists(items), from_lists(passages)
+    lengths, sizes = np.diff(item_offsets), np.diff(offsets)
+    slope = np.arange(len(words)) * GAP - owners(sizes) * (MATCH * lengths[0])
+    row, best = np.zeros(len(words), np.int64), np.zeros(len(sizes), np.int64)
+    for at in range(lengths[0]):
+        left = np.count_nonzero(lengths > at)
+        starts, end = offsets[:left], offsets[left]
+        equal = words[:end] == np.repeat(item_words[item_offsets[:left] + at], sizes[:left])
+        cells = np.roll(row[:end], 1)
+        cells[starts] = 0
+        cells += np.where(equal, MATCH, MISMATCH)
+        np.maximum(cells, np.maximum(row[:end] + GAP, 0), out=cells)
+        row = np.maximum.accumulate(cells - slope[:end]) + slope[:end]
+        best[:left] = np.maximum(best[:left], np.maximum.reduceat(row, starts))
+    return best
 
 
 def _distinct_items(items: DataFrame, rule: LeakRule) -> DataFrame:
@@ -128,39 +150,6 @@ def _distinct_items(items: DataFrame, rule: LeakRule) -> DataFrame:
     return copies.agg(F.min("id"), F.first("words"), F.first("grams")).toDF("item", "item_id", "item_words", "grams")
 
 
-def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """How many ``times`` each ``word`` of the items is in the corpus. All other words are counted under null."""
-    wanted = BloomFilter(items.select(F.explode("item_words")))
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes = Words(batch["text"], plain=True).hashes()
-            words, counts = np.unique(hashes[wanted.may_hold(hashes)].view(np.int64), return_counts=True)
-            yield pa.record_batch({"word": words, "times": counts})
-            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "times": [len(hashes) - int(counts.sum())]})
-
-    counted = texts.select("text").mapInArrow(count, "word long, times long")
-    return materialize(counted.groupBy("word").agg(F.sum("times").alias("times")))
-
-
-def _rare_seeds(items: DataFrame, counts: DataFrame, rule: LeakRule) -> DataFrame:
-    """``(seed, item)``. An n-gram with a word that the corpus lacks cannot match, and is left out."""
-    total = counts.agg(F.sum("times")).first()[0] or 1
-    shares = counts.select("word", (F.col("times") / total).alias("share"))
-    slots = items.select("item", F.posexplode("item_words").alias("at", "word")).join(shares, "word")
-    ahead = Window.partitionBy("item").orderBy("at").rangeBetween(0, rule.seed_words - 1)
-    chances = slots.select(
-        "item", "at", F.exp(F.sum(F.log("share")).over(ahead)).alias("chance"), F.count("*").over(ahead).alias("known")
-    )
-    grams = items.select("item", F.posexplode("grams").alias("at", "seed"))
-    grams = grams.join(chances.where(F.col("known") == rule.seed_words), ["item", "at"])
-    grams = grams.select("item", "seed", "chance").distinct()
-
-    place = F.row_number().over(Window.partitionBy("item").orderBy("chance", "seed"))
-    is_seed = (F.col("chance") <= max(rule.max_chance, 1 / total)) | (place <= rule.min_seeds)
-    return grams.withColumn("is_seed", is_seed).where("is_seed").select("seed", "item")
-
-
 def _passages(texts: DataFrame, seeds: BloomFilter, reach: int, rule: LeakRule) -> DataFrame:
     """The word hashes within ``reach`` of possible seeds, merged where they overlap, and where the seeds are."""
 
@@ -205,14 +194,16 @@ def _pairs(passages: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _align_pairs(pairs: pa.RecordBatch, rule: LeakRule) -> pa.RecordBatch:
-    scores, spans = np.zeros(len(pairs)), np.zeros((2, len(pairs)), np.int64)
-    hits = zip(pairs["first_hit"].to_pylist(), pairs["last_hit"].to_pylist(), pairs["start"].to_pylist())
-    for row, (first_hit, last_hit, start) in enumerate(hits):
-        item = pairs["item_words"][row].values.to_numpy()
-        low = max(first_hit - _reach(len(item)), 0)
-        passage = pairs["words"][row].values.to_numpy()[low : last_hit + _reach(len(item))]
-        points, first, end = align(item, passage)
-        if points >= rule.points_needed(len(item)):
-            scores[row], spans[:, row] = points / (MATCH * len(item)), (start + low + first, start + low + end)
+    """Most pairs share a common phrase and no more, so all are scored in bulk and only the leaks are located."""
+    lengths = pairs["item_words"].value_lengths().to_numpy()
+    order, points = np.argsort(-lengths), np.zeros(len(pairs), np.int64)
+    for at in range(0, len(pairs), _PAIRS_AT_ONCE):
+        some = order[at : at + _PAIRS_AT_ONCE]
+        points[some] = best_points(pairs["item_words"].take(some), pairs["words"].take(some))
+    leaked = points >= np.array([rule.points_needed(length) for length in lengths.tolist()])
+
+    scores, spans = points / (MATCH * lengths), np.tile(pairs["start"].to_numpy(), (2, 1))
+    for row in np.flatnonzero(leaked):
+        spans[:, row] += align(pairs["item_words"][row].values.to_numpy(), pairs["words"][row].values.to_numpy())[1:]
     ids = {"id": pairs["id"], "item_id": pairs["item_id"]}
-    return pa.record_batch({**ids, "score": scores, "first_word": spans[0], "end_word": spans[1]}).filter(scores > 0)
+    return pa.record_batch({**ids, "score": scores, "first_word": spans[0], "end_word": spans[1]}).filter(leaked)
