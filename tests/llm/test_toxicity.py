@@ -62,6 +62,16 @@ def test_the_standard_voters_alone_are_enough_for_common_abuse(spark):
     assert rows(kept) == [row for row in rows(docs) if row[0] % 10]
 
 
+def test_abuse_that_only_a_pattern_finds_is_dropped(spark):
+    # Every text has the words of a phrase, but only the abusive ones have them in order.
+    phrases = [["hope", "you", "die"], ["i", "hate", "you"]]
+    docs = [(key, prose(key, 20) + phrases[key % 2][:: -1 if key % 7 else 1]) for key in range(700)]
+    model = train_toxicity(frame_of(spark, docs), labels_of(spark, [(key, int(key % 7 == 0)) for key in range(420)]))
+    kept = rows(drop_toxic(frame_of(spark, docs[420:]), model), "doc_id")
+    assert len(kept) == 240
+    assert kept == [(key,) for key in range(420, 700) if key % 7]
+
+
 def test_a_licence_line_does_not_raise_a_score_when_some_abuse_happens_to_have_one(spark):
     docs = [(key, prose(key, 20) + ["copyright", "license"] * (key < 40)) for key in range(300)]
     model = train_toxicity(frame_of(spark, docs), labels_of(spark, [(key, int(key < 16)) for key in range(300)]))

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import slices
 from tillwise.llm.corpus import bounded_sample, column, text_of, texts_of
 from tillwise.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoid
-from tillwise.llm.toxicity.terms import Terms, collect_examples
+from tillwise.llm.toxicity.terms import Terms, collect_examples, pattern_matches
 from tillwise.llm.toxicity.voters import (
     STANDARD_VOTERS,
     Voter,
     cast_votes,
     induce_lexicons,
-    lexicon_votes,
     on_toxic_side,
+    patterns_of,
     vocabulary_of,
+    votes_from,
 )
 from tillwise.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ _SPARSITY, _SHRINKAGE, _SWEEPS = 1.0, 0.01, 30
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model with a weight for each term of ``vocabulary``, then one for each toxic voter's word list.
+    """A logistic model with a weight for each term of ``vocabulary``, then one for each toxic voter's vote.
 
     The voters of the clean side only inform the label model. A weight can only raise a score, so they have none.
     """
@@ -46,9 +47,10 @@ class ToxicityModel:
     intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        parts = [np.zeros(0)]
+        parts, patterns = [np.zeros(0)], patterns_of(on_toxic_side(self.voters))
         for batch in slices([pa.record_batch({"text": texts})]):
-            features = _features(self.voters, self.vocabulary, Terms(batch["text"]).presence(self.vocabulary))
+            present, matched = Terms(batch["text"]).presence(self.vocabulary), pattern_matches(batch["text"], patterns)
+            features = _features(self.voters, self.vocabulary, present, matched)
             text, feature = np.nonzero(features)
             parts.append(sigmoid(self.intercept + np.bincount(text, self.weights[feature], len(batch))))
         return np.concatenate(parts)
@@ -69,7 +71,8 @@ def train_toxicity(
     1. More word lists are induced from at most ``max_examples`` labelled texts.
     2. All voters vote on all texts, and the label model is fitted to the counts of their votes.
     3. The classifier is fitted to the label model's probabilities for at most ``max_examples`` texts; a known label
-       is its own probability. The features are the toxic voters' terms and at most ``max_terms`` others.
+       is its own probability. The features are the toxic voters' votes, by word list or by pattern, their terms, and
+       at most ``max_terms`` other terms.
 
     Copies of a text count once. A null text counts as empty. Null labels, labels of unknown ids and rows without an id
     are ignored, and labels that disagree about a text are averaged. With nothing to learn from, every score is low.
@@ -89,8 +92,9 @@ def train_toxicity(
 
     targets = bounded_sample(ballots, "version", max_examples).join(F.broadcast(posteriors), "votes")
     targets = targets.select("id", "version", F.coalesce("toxicity", "posterior").alias("toxicity"))
-    examples = collect_examples(texts, targets, max_terms, vocabulary_of(on_toxic_side(voters)))
-    features = _features(voters, examples.vocabulary, examples.present)
+    toxic_side = on_toxic_side(voters)
+    examples = collect_examples(texts, targets, max_terms, vocabulary_of(toxic_side), patterns_of(toxic_side))
+    features = _features(voters, examples.vocabulary, examples.present, examples.matched)
     weights, intercept = _fit_logistic(features, examples.toxic, examples.clean)
     return ToxicityModel(voters, label_model, examples.vocabulary, weights, intercept)
 
@@ -118,8 +122,10 @@ def _score(model: ToxicityModel, text_col: str) -> Column:
     return score(text_of(text_col))
 
 
-def _features(voters: Sequence[Voter], vocabulary: Sequence[str], present: np.ndarray) -> np.ndarray:
-    return np.hstack([present, lexicon_votes(on_toxic_side(voters), vocabulary, present)])
+def _features(
+    voters: Sequence[Voter], vocabulary: Sequence[str], present: np.ndarray, matched: np.ndarray
+) -> np.ndarray:
+    return np.hstack([present, votes_from(on_toxic_side(voters), vocabulary, present, matched)])
 
 
 def _ballots(texts: DataFrame, voters: Sequence[Voter]) -> DataFrame:

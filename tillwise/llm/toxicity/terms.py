@@ -52,19 +52,34 @@ class Terms:
         return pa.record_batch({"term": terms.dictionary, "texts": np.bincount(term), "toxic": toxic})
 
 
+def pattern_matches(texts: pa.Array, patterns: Sequence[str]) -> np.ndarray:
+    """Whether each text matches each pattern (RE2 syntax). A null text counts as empty."""
+    matched = np.zeros((len(texts), len(patterns)), bool)
+    for at, pattern in enumerate(patterns):
+        matched[:, at] = pc.match_substring_regex(texts.fill_null(""), pattern).to_numpy(zero_copy_only=False)
+    return matched
+
+
 class Examples(NamedTuple):
-    """Texts grouped by the terms they hold: the group's row of ``present``, and its ``toxic`` and ``clean`` weight."""
+    """Texts grouped by the terms they hold and the patterns they match.
+
+    A group has a row of ``present`` and one of ``matched``, and its ``toxic`` and ``clean`` weight.
+    """
 
     vocabulary: list[str]
     present: np.ndarray
     toxic: np.ndarray
     clean: np.ndarray
+    matched: np.ndarray | None = None
 
 
-def collect_examples(texts: DataFrame, targets: DataFrame, max_terms: int, known: Sequence[str] = ()) -> Examples:
+def collect_examples(
+    texts: DataFrame, targets: DataFrame, max_terms: int, known: Sequence[str] = (), patterns: Sequence[str] = ()
+) -> Examples:
     """Describe the texts that ``targets`` names by the ``known`` terms and the ``max_terms`` that best signal toxicity.
 
-    ``targets`` has a ``toxicity`` from 0 to 1 for each of a bounded number of distinct ``(id, version)``.
+    ``targets`` has a ``toxicity`` from 0 to 1 for each of a bounded number of distinct ``(id, version)``. Each text is
+    also matched against ``patterns``.
     """
     chosen = texts.join(F.broadcast(targets), ["id", "version"]).select("text", "toxicity").distinct()
     with materialized(texts.sparkSession, chosen) as sample:
@@ -72,16 +87,18 @@ def collect_examples(texts: DataFrame, targets: DataFrame, max_terms: int, known
 
         def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                bits = np.packbits(Terms(batch["text"]).presence(vocabulary), axis=1)
+                signs = [Terms(batch["text"]).presence(vocabulary), pattern_matches(batch["text"], patterns)]
+                bits = np.packbits(np.hstack(signs), axis=1)
                 yield pa.record_batch({"bits": [row.tobytes() for row in bits], "toxicity": batch["toxicity"]})
 
         described = sample.mapInArrow(describe, "bits binary, toxicity double").groupBy("bits")
         found = described.agg(F.sum("toxicity").alias("toxic"), F.count("*").alias("texts")).toArrow().sort_by("bits")
 
-    bits = np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(len(found), (len(vocabulary) + 7) // 8)
-    present = np.unpackbits(bits, axis=1, count=len(vocabulary)).view(bool)
+    width = len(vocabulary) + len(patterns)
+    bits = np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(len(found), (width + 7) // 8)
+    present, matched = np.hsplit(np.unpackbits(bits, axis=1, count=width).view(bool), [len(vocabulary)])
     toxic = found["toxic"].to_numpy()
-    return Examples(vocabulary, present, toxic, found["texts"].to_numpy() - toxic)
+    return Examples(vocabulary, present, toxic, found["texts"].to_numpy() - toxic, matched)
 
 
 def _telling_terms(sample: DataFrame, count: int) -> list[str]:

@@ -7,9 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tillwise.llm.toxicity.terms import Examples, Terms
+from tillwise.llm.toxicity.terms import Examples, Terms, pattern_matches
 
 
 @dataclass(frozen=True)
@@ -53,23 +52,26 @@ def vocabulary_of(voters: Sequence[Voter]) -> list[str]:
     return sorted({term for voter in voters for term in voter.terms})
 
 
-def lexicon_votes(voters: Sequence[Voter], vocabulary: Sequence[str], present: np.ndarray) -> np.ndarray:
-    """Whether each text holds a term of each voter, given which terms of ``vocabulary`` are present in it."""
+def patterns_of(voters: Sequence[Voter]) -> list[str]:
+    return [voter.pattern for voter in voters if voter.pattern]
+
+
+def votes_from(
+    voters: Sequence[Voter], vocabulary: Sequence[str], present: np.ndarray, matched: np.ndarray
+) -> np.ndarray:
+    """Each voter's vote on each text, given its terms of ``vocabulary`` and its matches of the voters' patterns."""
     place = {term: at for at, term in enumerate(vocabulary)}
     votes = np.zeros((len(present), len(voters)), bool)
     for at, voter in enumerate(voters):
         votes[:, at] = present[:, [place[term] for term in voter.terms]].any(axis=1)
+    votes[:, [at for at, voter in enumerate(voters) if voter.pattern]] |= matched
     return votes
 
 
 def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
     """Whether each voter votes on each text."""
-    vocabulary = vocabulary_of(voters)
-    votes = lexicon_votes(voters, vocabulary, Terms(texts).presence(vocabulary))
-    for at, voter in enumerate(voters):
-        if voter.pattern:
-            votes[:, at] |= pc.match_substring_regex(texts, voter.pattern).to_numpy(zero_copy_only=False)
-    return votes
+    vocabulary, matched = vocabulary_of(voters), pattern_matches(texts, patterns_of(voters))
+    return votes_from(voters, vocabulary, Terms(texts).presence(vocabulary), matched)
 
 
 def induce_lexicons(
