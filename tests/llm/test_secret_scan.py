@@ -1,6 +1,7 @@
 """Every credential here is made up for these tests."""
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,22 @@ def test_incremental_entropy_equals_recounting_every_window(spark):
     assert [bits for _, bits in rows(found)] == pytest.approx(expected, abs=1e-8)
 
 
+def test_a_run_shorter_than_the_window_is_one_window(spark):
+    runs = ["a", "abab", "0123abc", "00000001"]
+    found = frame_of(spark, enumerate(runs)).select("doc_id", peak_entropy(F.col("text"), "0123abc", 8))
+    expected = [brute_force.peak_entropy(run, len(run)) for run in runs]
+    assert [bits for _, bits in rows(found)] == pytest.approx(expected, abs=1e-8)
+
+
+def test_short_random_keys_are_found_and_repetitive_runs_are_not(spark):
+    rng, letters = random.Random(7), ["abcdef", string.ascii_uppercase, string.ascii_lowercase, string.ascii_letters]
+    kinds = [(string.digits + some, length) for some in letters for length in (20, 22, 23, 24, 32)]
+    keys = ["".join(rng.choices(alphabet, k=length)) for alphabet, length in kinds for _ in range(200)]
+    missed = spans_of(spark, keys, allow_list=()).count([])
+    assert missed <= 0.002 * len(keys)
+    assert not any(spans_of(spark, ["xy12" * 5, "Xy1" * 7, "test1test2test3test4t"]))
+
+
 def test_each_class_has_its_own_limit_and_padding_does_not_hide_a_secret(spark):
     texts = [f"é {RANDOM_BASE64}.", "key_9F3A7C1E5B08D2649AC7", "K7QX2MZ9RT4WB6NH3JD8"]
     texts += ["a" * 90 + RANDOM_BASE64, "ab12" * 9]

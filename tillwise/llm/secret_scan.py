@@ -8,7 +8,10 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,12 +30,15 @@ class Shape(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """A run of these characters is a secret if any ``window`` of them has an entropy of ``min_bits`` or more."""
+    """A run of these characters is a secret if any ``window`` of them looks as random as a key of ``symbols`` symbols.
+
+    A run shorter than ``window`` is judged as one window. ``entropy_limit`` gives the limit for each length.
+    """
 
     kind: str
     characters: str
     window: int
-    min_bits: float
+    symbols: int
 
     @property
     def alphabet(self) -> str:
@@ -45,12 +51,16 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{16,}"),
 )
 
-# From narrow to wide; the last holds all others. Each limit is a little below the entropy of a typical random window.
+SHORTEST_RUN = 20
+# The largest share of uniformly random keys that may stay under an entropy limit.
+MISS_RATE = 0.001
+
+# From narrow to wide; the last holds all others. Keys may use only part of a class: one case of hex, no punctuation.
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", "[a-f0-9A-F]", 20, 3.0),
-    CharacterClass("entropy_upper", "[A-Z0-9]", 20, 3.6),
-    CharacterClass("entropy_lower", "[a-z0-9]", 24, 3.9),
-    CharacterClass("entropy_base64", r"[\w+/-]", 24, 4.1),
+    CharacterClass("entropy_hex", "[a-f0-9A-F]", 20, 16),
+    CharacterClass("entropy_upper", "[A-Z0-9]", 20, 36),
+    CharacterClass("entropy_lower", "[a-z0-9]", 24, 36),
+    CharacterClass("entropy_base64", r"[\w+/-]", 24, 62),
 )
 
 # Strings that look random and are not secret.
@@ -84,13 +94,30 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allow_list: Sequence[s
     return docs.withColumn("secrets", spans)
 
 
+@cache
+def entropy_limit(symbols: int, length: int) -> float:
+    """The bits a character that all but at most ``MISS_RATE`` of the strings of this length over ``symbols`` reach.
+
+    Entropy depends only on the characters' counts, so the strings are counted exactly, by those counts.
+    """
+    strings = Counter()
+    for counts in _partitions(length, length):
+        orders = math.factorial(length) // math.prod(map(math.factorial, counts))
+        choices = math.perm(symbols, len(counts)) // math.prod(map(math.factorial, Counter(counts).values()))
+        strings[math.log2(length) - sum(count * math.log2(count) for count in counts) / length] += orders * choices
+    levels = sorted(strings)
+    missed = accumulate(strings[bits] / symbols**length for bits in levels)
+    # The margin covers the rounding in ``peak_entropy``.
+    return next(bits for bits, share in zip(levels, missed) if share > MISS_RATE) - 1e-8
+
+
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
-    """The highest Shannon entropy, in bits a character, of ``window`` consecutive characters of a long enough run.
+    """The highest Shannon entropy, in bits a character, of ``window`` consecutive characters, or of a shorter run.
 
     The entropy is ``log2(window) - mass / window``, where mass is the sum of ``c * log2(c)`` over the characters'
     counts. A step of the window changes two counts, and so two terms. The terms are fixed-point, so nothing drifts.
     """
-    unit = 2**32
+    unit, width = 2**32, F.least(F.length(run), F.lit(window))
     terms = [round(count * math.log2(max(count, 1)) * unit) for count in range(window + 1)]
     gains = F.array(*(F.lit(after - before).cast("long") for before, after in zip(terms, terms[1:])))
 
@@ -107,13 +134,22 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
         def move(symbol: Column, at: Column) -> Column:
             leaving = F.when(at >= window, symbols[at - window]).otherwise(-1)
-            return F.struct(symbol.alias("entering"), leaving.alias("leaving"), (at >= window - 1).alias("full"))
+            full = (at >= window - 1) | (at == F.size(symbols) - 1)
+            return F.struct(symbol.alias("entering"), leaving.alias("leaving"), full.alias("full"))
 
         empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0).cast("long"), F.lit(terms[-1]).cast("long"))
         return F.aggregate(F.transform(symbols, move), empty, step)["least"]
 
     least = let(F.transform(F.split(run, ""), lambda character: F.position(character, F.lit(alphabet)) - 1), slide)
-    return math.log2(window) - least / (unit * window)
+    return F.log2(width) - least / (unit * width)
+
+
+def _partitions(total: int, largest: int) -> Iterator[tuple[int, ...]]:
+    """Every way to write ``total`` as a sum of numbers up to ``largest``, in descending order."""
+    if not total:
+        yield ()
+    for first in range(1, min(total, largest) + 1):
+        yield from ((first, *rest) for rest in _partitions(total - first, first))
 
 
 def _shape_spans(text: Column, shape: Shape) -> Column:
@@ -123,8 +159,7 @@ def _shape_spans(text: Column, shape: Shape) -> Column:
 
 
 def _entropy_spans(text: Column, allow_list: Sequence[str]) -> Column:
-    shortest = min(kind.window for kind in CHARACTER_CLASSES)
-    candidates = _matches(text, f"{CHARACTER_CLASSES[-1].characters}{{{shortest},}}")
+    candidates = _matches(text, f"{CHARACTER_CLASSES[-1].characters}{{{SHORTEST_RUN},}}")
     if allow_list:
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
         candidates = F.filter(candidates, lambda candidate: ~candidate["value"].rlike(allowed))
@@ -136,13 +171,16 @@ def _entropy_spans(text: Column, allow_list: Sequence[str]) -> Column:
 
 
 def _random_runs(candidate: Column, kind: CharacterClass) -> Column:
+    limits = F.array(*(F.lit(entropy_limit(kind.symbols, width)) for width in range(SHORTEST_RUN, kind.window + 1)))
+
     def is_random(run: Column) -> Column:
-        test = peak_entropy(run["value"], kind.alphabet, kind.window) >= kind.min_bits
+        width = F.least(F.length(run["value"]), F.lit(kind.window))
+        test = peak_entropy(run["value"], kind.alphabet, kind.window) >= limits[width - SHORTEST_RUN]
         for narrower in CHARACTER_CLASSES[: CHARACTER_CLASSES.index(kind)]:
             test = ~run["value"].rlike(f"^{narrower.characters}*$") & test
         return test
 
-    runs = _matches(candidate["value"], f"{kind.characters}{{{kind.window},}}")
+    runs = _matches(candidate["value"], f"{kind.characters}{{{SHORTEST_RUN},}}")
     return _spans(F.filter(runs, is_random), kind, candidate["start"])
 
 
