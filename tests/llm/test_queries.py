@@ -47,8 +47,8 @@ def test_benchmark_leaks(spark, sample_dir, docs):
     items = [" ".join(text.split()) for (text,) in stored_rows(sample_dir, "benchmark", "text")]
     verbatim = {key for key, text in docs if any(map(" ".join(text.split()).__contains__, items))}
     found = rows(queries.benchmark_leaks(spark, sample_dir))
-    assert verbatim and verbatim <= {key for key, _, _, score in found if score == 1}
-    assert len(found) == len(docs) and sum(leaks for _, leaks, _, _ in found) <= 1.2 * len(verbatim)
+    assert verbatim and verbatim <= {key for key, _, _, score, _ in found if score == 1}
+    assert len(found) == len(docs) and sum(leaks for _, leaks, _, _, _ in found) <= 1.2 * len(verbatim)
 
 
 def test_toxicity_on_held_out_labels(spark, sample_dir, docs):
@@ -75,6 +75,14 @@ def write_corpus(spark, folder, docs, items):
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
 
 
+def test_benchmark_leaks_lists_every_item_in_a_document(spark, tmp_path):
+    first, second = prose("first", 20), prose("second", 20)
+    docs = [(1, first + prose("between", 200) + edited(second, [10])), (2, second), (3, prose("clean", 40))]
+    write_corpus(spark, tmp_path, docs, [(12, first), (9, first), (4, second), (5, prose("unseen", 20))])
+    expected = [(1, True, 9, 1.0, [4, 9, 12]), (2, True, 4, 1.0, [4]), (3, False, None, 0.0, [])]
+    assert rows(queries.benchmark_leaks(spark, str(tmp_path))) == expected
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     words, item, footer = prose("original", 150), prose("item", 25), "\nhome\nabout\ncontact"
     docs = [(1, words), (2, edited(words, [70])), (3, f"first{footer}"), (4, f"second{footer}"), (5, footer)]

@@ -59,14 +59,16 @@ def find_leaks(
     id_col: str = "doc_id",
     text_col: str = "text",
     rule: LeakRule = LeakRule(),
+    every_id: bool = False,
 ) -> DataFrame:
     """A row for each document and item that has leaked into it. ``items`` has ``item_id`` and ``text``.
 
     The columns are the two ids, ``score`` (1 for a verbatim copy), and the ``first_word`` and ``end_word`` (excluded)
     of the best alignment in the document. Of equally good ones, the earliest is given.
 
-    Items with the same words are reported once, under the lowest ``item_id``. Texts and items that are null or shorter
-    than a seed match nothing. Documents without an id are left out, and rows that share an id are one document.
+    Items with the same words are reported once, under the lowest ``item_id``, or with ``every_id`` under each of their
+    ids. Texts and items that are null or shorter than a seed match nothing. Documents without an id are left out, and
+    rows that share an id are one document.
     """
     texts = texts_of(docs, id_col, text_col).where("id IS NOT NULL")
     items = materialize(_distinct_items(texts_of(items, "item_id", "text"), rule))
@@ -74,7 +76,7 @@ def find_leaks(
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
     passages = materialize(_passages(texts, BloomFilter(seeds.select("seed")), longest * _REACH, rule))
 
-    pairs = _pairs(passages, seeds).join(items.drop("grams"), "item")
+    pairs = _pairs(passages, seeds).join(items.drop("grams", "item_ids"), "item")
     pairs = pairs.join(passages.select(*_PASSAGE, "words"), _PASSAGE)
     reach = F.size("item_words") * _REACH
     low = F.greatest(F.col("first_hit") - reach, F.lit(0))
@@ -84,6 +86,9 @@ def find_leaks(
     leaks = pairs.mapInArrow(lambda batches: (_align_pairs(batch, rule) for batch in batches), schema)
     best = F.min(F.struct(-F.col("score"), "first_word", "end_word", "score")).alias("best")
     found = leaks.groupBy("id", "item_id").agg(best)
+    if every_id:
+        found = found.join(items.select("item_id", "item_ids"), "item_id", "left")
+        found = found.withColumn("item_id", F.explode_outer("item_ids"))
     return found.select(F.col("id").alias(id_col), "item_id", "best.score", "best.first_word", "best.end_word")
 
 
@@ -147,7 +152,8 @@ def _distinct_items(items: DataFrame, rule: LeakRule) -> DataFrame:
 
     rows = items.mapInArrow(split, "id long, words array<long>, grams array<long>")
     copies = rows.where(F.size("words") >= rule.seed_words).groupBy(F.xxhash64("words").alias("item"))
-    return copies.agg(F.min("id"), F.first("words"), F.first("grams")).toDF("item", "item_id", "item_words", "grams")
+    distinct = copies.agg(F.min("id"), F.collect_set("id"), F.first("words"), F.first("grams"))
+    return distinct.toDF("item", "item_id", "item_ids", "item_words", "grams")
 
 
 def _passages(texts: DataFrame, seeds: BloomFilter, reach: int, rule: LeakRule) -> DataFrame:

@@ -93,13 +93,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether a benchmark item has leaked into it, and the item that aligns best."""
+    """For each document, whether benchmark items have leaked into it, the one that aligns best, and all ids."""
     docs = open_table(spark, data_dir, "documents")
-    leaks = find_leaks(docs, open_table(spark, data_dir, "benchmark"))
-    best = leaks.groupBy("doc_id").agg(F.min(F.struct(-F.col("score"), "item_id", "score")).alias("best"))
-    judged = docs.select("doc_id").dropna().distinct().join(best, "doc_id", "left")
+    leaks = find_leaks(docs, open_table(spark, data_dir, "benchmark"), every_id=True)
+    best = F.min(F.struct(-F.col("score"), "item_id", "score")).alias("best")
+    found = leaks.groupBy("doc_id").agg(best, F.sort_array(F.collect_list("item_id")).alias("item_ids"))
+    judged = docs.select("doc_id").dropna().distinct().join(found, "doc_id", "left")
     score = F.coalesce("best.score", F.lit(0.0)).alias("score")
-    return judged.select("doc_id", F.isnotnull("best").alias("contaminated"), "best.item_id", score)
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    return judged.select("doc_id", F.isnotnull("best").alias("contaminated"), "best.item_id", score, item_ids)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
