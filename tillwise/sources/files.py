@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 from tillwise.schema import DEFAULTS, INTAKE_TABLES, SCHEMAS, SHOP_TABLES, Delivery, Shop
 from tillwise.session import run_together, writing
 from tillwise.sources.filesystem import FileSystem
+from tillwise.sources.split_csv import read_split_csv
 
 FORMATS = ("parquet", "csv", "json")
 
@@ -138,12 +139,16 @@ def read_table(
     """Read one declared table, raising ``TableError`` if it is missing.
 
     A column that any of its files lacks is an error too, unless it is in ``may_lack`` and so reads as null. Parquet
-    files are checked at once; text files have no schema to check, so they fail while they are read.
+    files are checked at once; text files have no schema to check, so they fail while they are read. Files of
+    every format are split over many tasks.
     """
     schema, path = SCHEMAS[table], existing_table_path(spark, folder, table, file_format)
     needed = [field for field in schema if field.name not in may_lack]
     try:
-        frame = read_files(spark, [path], schema, file_format)
+        if file_format == "csv":
+            frame = read_split_csv(spark, path, schema, _read_options(file_format))
+        else:
+            frame = read_files(spark, [path], schema, file_format)
         if file_format == "parquet":
             _require_columns(spark, table, path, needed)
             return frame
