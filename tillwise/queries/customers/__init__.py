@@ -1,4 +1,4 @@
-"""Customers over time: cohorts, RFM segments, clusters and churn."""
+"""Customers over time: cohorts, RFM segments, clusters, churn and lifetimes."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import clusters, cohorts, rfm
+from tillwise.operators import clusters, cohorts, lifetimes, rfm
 from tillwise.plans.risk import publish_churn_predictions
-from tillwise.queries.inputs import TODAY, Selection, new_warehouse, open_sold_orders
+from tillwise.queries.inputs import TODAY, Selection, new_warehouse, open_sold_orders, open_table
+from tillwise.schema import CUSTOMERS
 
 
 def purchase_cohorts(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
@@ -50,3 +51,10 @@ def churn_prediction(spark: SparkSession, data_dir: str, today: date = TODAY) ->
     """Predict as of 90 days ago who would stay away until today, beside who really did."""
     cutoff = today - timedelta(days=rfm.SegmentRules.churn_days)
     return publish_churn_predictions(new_warehouse(spark), open_sold_orders(spark, data_dir), cutoff)
+
+
+def customer_lifetimes(spark: SparkSession, data_dir: str, **selection: Selection) -> DataFrame:
+    """For each customer segment, the share of buyers who are still active so many days after their first sale."""
+    segments = open_table(spark, data_dir, CUSTOMERS).selectExpr("id AS customer_id", "segment")
+    buyers = lifetimes.tenures(open_sold_orders(spark, data_dir, **selection))
+    return lifetimes.survival_curves(buyers.join(segments, "customer_id"), "segment")
