@@ -6,6 +6,7 @@ from tests.support import Stopped, assert_same_rows, contents, rows, stopping_af
 from tillwise import schema
 from tillwise.operators.mart import mart_lines, monthly_sales_mart
 from tillwise.plans import loading, maintenance, publishing
+from tillwise.plans.history import ORDER_HISTORY, extend_order_history, start_order_history
 from tillwise.sources.files import read_shop, read_table
 
 
@@ -110,8 +111,8 @@ def test_a_delete_is_all_or_nothing_and_leaves_exactly_the_other_rows(spark, war
 def test_a_log_in_pieces_out_of_order_and_twice_gives_the_same_history(spark, warehouse):
     log = [update(1, 1), update(2, 1, status="Returned"), update(3, 1), update(4, 1), update(5, 9)]
     for piece in ([log[2], log[3]], [log[4], log[1], log[1]], log):
-        maintenance.start_order_history(warehouse, build.frame(spark, schema.ORDERS, [order(1), order(2)]))
-        history = maintenance.extend_order_history(warehouse, build.frame(spark, schema.ORDER_UPDATES, piece))
+        start_order_history(warehouse, build.frame(spark, schema.ORDERS, [order(1), order(2)]))
+        history = extend_order_history(warehouse, build.frame(spark, schema.ORDER_UPDATES, piece))
     assert rows(history, "order_id", "version", "update_id", "status", "is_current") == [
         (1, 1, None, "Completed", False),
         (1, 2, 2, "Returned", False),
@@ -119,3 +120,18 @@ def test_a_log_in_pieces_out_of_order_and_twice_gives_the_same_history(spark, wa
         (2, 1, None, "Completed", True),
         (9, 1, 5, "Completed", True),
     ]
+
+
+def test_merges_and_deliveries_keep_a_started_history_current(spark, warehouse):
+    loading.bootstrap_if_empty(warehouse, build.shop_of(spark))
+    start_order_history(warehouse, warehouse.read(schema.ORDERS))
+    merge(warehouse, update(1, 1, status="Returned"))
+    extend_order_history(warehouse, build.frame(spark, schema.ORDER_UPDATES, [update(2, 3, status="Cancelled")]))
+    loading.append_delivery(warehouse, build.delivery_of(spark, orders=map(build.raw_order, (1, 2))))
+    assert rows(warehouse.read(ORDER_HISTORY), "order_id", "version", "status", "is_current") == [
+        (1, 1, "Completed", False),
+        (1, 2, "Returned", True),
+        (2, 1, "Completed", True),
+        (3, 1, "Completed", False),
+        (3, 2, "Cancelled", True),
+    ]

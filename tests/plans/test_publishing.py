@@ -83,8 +83,10 @@ def test_the_readers_answer_from_a_warehouse_that_holds_only_the_metrics(spark,
         ]
 
     publishing.publish_metrics(warehouse, sales_fact(two_day_shop(spark)), TODAY, TONIGHT)
+    assert answers(TONIGHT) == [Decimal("2500.75"), Decimal("3501.25"), 2, 5]
+    assert answers(EXPIRY) == answers(None) == [0, 0, 0, 0]
+    publishing.publish_metrics(warehouse, sales_fact(two_day_shop(spark)), TODAY)
     assert answers(None) == [Decimal("2500.75"), Decimal("3501.25"), 2, 5]
-    assert answers(EXPIRY) == [0, 0, 0, 0]
 
 
 def test_the_fact_replaces_its_predecessor_and_is_pruned_by_month(spark, warehouse):

@@ -6,11 +6,8 @@ import pytest
 
 from tests import builders as build
 from tests.builders import day, line, order
-from tests.support import Stopped, assert_same_rows, rows, stopping_after
+from tests.support import Stopped, assert_derived_tables_equal_a_fresh_build, assert_same_rows, rows, stopping_after
 from tillwise import schema
-from tillwise.operators.mart import mart_lines, monthly_sales_mart
-from tillwise.operators.metrics import compute_metrics
-from tillwise.operators.sales import FACT_COLUMNS, sales_fact
 from tillwise.plans import loading, maintenance, publishing
 from tillwise.plans.sync import SYNC_LOG, nightly_sync
 from tillwise.sources.files import read_delivery, read_shop, read_tables
@@ -19,13 +16,6 @@ from tillwise.sources.warehouse import Warehouse
 TODAY = day("2025-06-18")
 
 
-def assert_derived_tables_equal_a_fresh_build(warehouse: Warehouse) -> None:
-    shop = warehouse.snapshot().shop()
-    assert_same_rows(publishing.current_sales_fact(warehouse).select(*FACT_COLUMNS), sales_fact(shop))
-    assert_same_rows(warehouse.read(publishing.MART), monthly_sales_mart(mart_lines(shop)))
-    assert_same_rows(warehouse.read(publishing.METRICS).drop("expires_at"), compute_metrics(sales_fact(shop), TODAY))
-
-
 def test_parents_that_arrive_late_and_renamed_products_reach_the_derived_tables(spark, warehouse):
     orders = [order(1), order(2, customer_id=2, order_date="2024-02-01"), order(3, order_date="2024-03-01")]
     lines = [line(1), line(2, order_id=2), line(3, order_id=3, product_id=2)]
@@ -33,11 +23,11 @@ def test_parents_that_arrive_late_and_renamed_products_reach_the_derived_tables(
     with warehouse.transaction() as change:
         publishing.build_derived(change, TODAY)
     loading.append_delivery(warehouse, build.delivery_of(spark, [build.raw_customer(2)], [build.raw_product(2)]))
-    assert_derived_tables_equal_a_fresh_build(warehouse)
+    assert_derived_tables_equal_a_fresh_build(warehouse, TODAY)
     assert set(change.folders(publishing.SALES_FACT)) < set(warehouse.snapshot().folders(publishing.SALES_FACT))
     renamed = build.frame(spark, schema.INTAKE_PRODUCTS, [build.raw_product(2, name="New")])
     maintenance.upsert_catalog(warehouse, renamed)
-    assert_derived_tables_equal_a_fresh_build(warehouse)
+    assert_derived_tables_equal_a_fresh_build(warehouse, TODAY)
 
 
 def test_a_stopped_run_is_finished_and_ends_like_the_three_jobs_in_turn(spark, warehouse, awkward_dir, tmp_path):
@@ -52,10 +42,10 @@ def test_a_stopped_run_is_finished_and_ends_like_the_three_jobs_in_turn(spark, w
     with pytest.raises(Stopped), stopping_after(maintenance.REMOVALS):
         nightly_sync(warehouse, updates, delivery, requests, TODAY)
     assert rows(warehouse.read(SYNC_LOG).select("stage").distinct()) == [("appended",), ("initial",), ("merged",)]
-    assert_derived_tables_equal_a_fresh_build(warehouse)
+    assert_derived_tables_equal_a_fresh_build(warehouse, TODAY)
 
     totals = rows(nightly_sync(warehouse, updates, delivery, requests, TODAY))
-    assert_derived_tables_equal_a_fresh_build(warehouse)
+    assert_derived_tables_equal_a_fresh_build(warehouse, TODAY)
     for table in schema.SHOP_TABLES:
         assert_same_rows(warehouse.read(table), in_turn.read(table))
         ids = [key for (key,) in rows(in_turn.read(table), "id")]

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import builders as build
 from tests.builders import day, feed_line, update
+from tests.streaming.inbox import Inbox
 from tests.support import assert_same_rows, rows, run_sql, settings, stopping_after
 from tillwise.operators.sales import sales_fact
 from tillwise.plans.loading import bootstrap_if_empty
@@ -19,9 +20,10 @@ from tillwise.queries.statements import statement
 from tillwise.schema import CUSTOMERS, INTAKE_PRODUCTS, LINE_FEED, ORDER_UPDATES, PRODUCTS
 from tillwise.sources.files import TableError, read_shop
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming import counters, ingest, pairs, revisions, scoring
+from tillwise.streaming import counters, ingest, live_metrics, pairs, revisions, scoring
 from tillwise.streaming.feeds import following, read_stream
-from tillwise.streaming.job import RunningTable, StreamJob
+from tillwise.streaming.job import StreamJob
+from tillwise.streaming.totals import RunningTable
 
 JOBS = {
     "stream_daily_revenue": lambda to, feed, shop: counters.daily_revenue_job(to, feed),
@@ -29,7 +31,7 @@ JOBS = {
     "stream_customer_rfm": lambda to, feed, shop: counters.customer_rfm_job(to, feed),
     "stream_product_leaderboard": lambda to, feed, shop: counters.leaderboard_job(to, feed, shop.products),
     "stream_region_revenue": lambda to, feed, shop: counters.region_revenue_job(to, feed, shop.customers),
-    "streamed_metric_values": lambda to, feed, shop: counters.metrics_job(to, feed, shop.products, shop.customers),
+    "streamed_metric_values": lambda to, feed, shop: live_metrics.metrics_job(to, feed, shop.products, shop.customers),
     "stream_ingest_lines": lambda to, feed, shop: ingest.ingest_job(to, feed, shop.products, shop.customers),
     "stream_late_lines": lambda to, feed, shop: ingest.late_lines_job(to, feed),
     "stream_product_pairs": lambda to, feed, shop: pairs.product_pairs_job(to, feed, shop.products),
@@ -37,34 +39,6 @@ JOBS = {
 }
 
 
-class Inbox:
-    """A folder into which a test delivers the files of a feed, each appearing complete."""
-
-    def __init__(self, spark, folder: Path, table: str = LINE_FEED):
-        self.spark, self.folder, self.table, self.files = spark, folder, table, 0
-        (folder / f"{table}.parquet").mkdir(parents=True)
-
-    def deliver(self, records, without=()):
-        self.files += 1
-        draft = self.folder / f"{self.files}.parquet"
-        pq.write_table(build.arrow_table(self.table, records).drop_columns(list(without)), draft)
-        draft.rename(self.folder / f"{self.table}.parquet" / draft.name)
-
-    def stream(self):
-        return read_stream(self.spark, str(self.folder), self.table, max_files=1)
-
-
-@pytest.fixture(autouse=True, scope="module")
-def few_state_stores(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        yield
-
-
-@pytest.fixture
-def inbox(spark, tmp_path) -> Inbox:
-    return Inbox(spark, tmp_path / "inbox")
-
-
 def stop_between_publishing_and_checkpointing(job: StreamJob, monkeypatch) -> None:
     publish = StreamJob._publish_batch
 
@@ -198,17 +172,17 @@ def test_a_running_stream_accepts_a_product_that_was_added_meanwhile(spark, ware
     assert outcomes == [(1, "unknown_product", None), (2, "accepted", "Product 2")]
 
 
-def test_the_metrics_stream_overwrites_and_renews_only_the_keys_it_changes(spark, warehouse, inbox):
+def test_the_metrics_stream_adds_to_and_renews_only_the_keys_it_changes(spark, warehouse, inbox):
     shop = build.shop_of(spark)
     publish_metrics(warehouse, sales_fact(shop), day("2024-01-01"), build.instant("2024-01-01 23:00"))
     tables = []
     for key, sold_at in enumerate(["2024-11-01", "2024-11-02"]):
         inbox.deliver([feed_line(key, sold_at=sold_at, quantity=5)])
-        published = counters.metrics_job(warehouse, inbox.stream(), shop.products, shop.customers).catch_up()
+        published = live_metrics.metrics_job(warehouse, inbox.stream(), shop.products, shop.customers).catch_up()
         tables.append({(row.metric, row.metric_key): row for row in published.collect()})
     first, second = tables
     units = ("top_produtos", "Product 1")
-    assert (first[units].metric_value, second[units].metric_value) == (5, 10)
+    assert (first[units].metric_value, second[units].metric_value) == (6, 11)
     assert second[units].expires_at > first[units].expires_at
     for untouched in (("faturamento", "2024-01-01"), ("faturamento", "2024-11-01")):
         assert second[untouched] == first[untouched]
@@ -217,7 +191,7 @@ def test_the_metrics_stream_overwrites_and_renews_only_the_keys_it_changes(spark
 def test_a_day_with_only_anonymous_lines_has_zero_active_customers(spark, warehouse, inbox):
     shop = build.shop_of(spark)
     inbox.deliver([feed_line(1, customer_id=None, product_id=None)])
-    published = counters.metrics_job(warehouse, inbox.stream(), shop.products, shop.customers).catch_up()
+    published = live_metrics.metrics_job(warehouse, inbox.stream(), shop.products, shop.customers).catch_up()
     values = dict(rows(published, "metric", "metric_value"))
     assert values == {"faturamento": 200, "pedidos_count": 1, "clientes_ativos": 0}
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -13,8 +14,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.operators.mart import mart_lines, monthly_sales_mart
+from tillwise.operators.metrics import compute_metrics
+from tillwise.operators.sales import FACT_COLUMNS, sales_fact
+from tillwise.plans import publishing
 from tillwise.schema import SCHEMAS
-from tillwise.sources.warehouse import Transaction, Warehouse
+from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -76,6 +81,33 @@ def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
     return {table: rows(tables.read(table)) for table in tables.tables()}
 
 
+def assert_derived_tables_equal_a_fresh_build(warehouse: Warehouse, today: date) -> None:
+    shop = warehouse.snapshot().shop()
+    assert_same_rows(publishing.current_sales_fact(warehouse).select(*FACT_COLUMNS), sales_fact(shop))
+    assert_same_rows(warehouse.read(publishing.MART), monthly_sales_mart(mart_lines(shop)))
+    assert_same_rows(warehouse.read(publishing.METRICS).drop("expires_at"), compute_metrics(sales_fact(shop), today))
+
+
+def replaced_folders(before: Snapshot, after: Snapshot) -> dict[str, int]:
+    """By table, how many folders are no longer in use."""
+    counts = {table: len(set(before.folders(table)) - set(after.folders(table))) for table in before.tables()}
+    return {table: count for table, count in counts.items() if count}
+
+
+@contextmanager
+def unreadable(folders: Iterable[str]) -> Iterator[None]:
+    """Damage the Parquet files in ``folders`` for the length of a block, so that a job which reads one fails."""
+    saved = {file: file.read_bytes() for folder in folders for file in Path(folder).glob("*.parquet")}
+    assert saved
+    for file, content in saved.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in saved.items():
+            file.write_bytes(content)
+
+
 def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")

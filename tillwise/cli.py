@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.sales import sales_by_line, sales_by_order, sales_fact
-from tillwise.plans import dashboard, loading, maintenance, publishing, risk, sync, transfer
+from tillwise.operators.sales import sales_by_line, sales_by_order
+from tillwise.plans import dashboard, history, loading, maintenance, publishing, risk, sync, transfer
 from tillwise.queries.index import all_queries
 from tillwise.queries.inputs import TODAY
 from tillwise.schema import (
@@ -34,7 +34,7 @@ from tillwise.session import build_session
 from tillwise.sources.database import Database
 from tillwise.sources.files import FORMATS, TableError, export_table, read_delivery, read_shop, read_table, read_tables
 from tillwise.sources.warehouse import Warehouse, load_shop
-from tillwise.streaming import counters, ingest, pairs, revisions, scoring
+from tillwise.streaming import counters, ingest, live_metrics, pairs, revisions, scoring
 from tillwise.streaming.feeds import following, read_stream
 from tillwise.streaming.job import StreamJob
 
@@ -44,8 +44,8 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 # What `publish` can write, given a warehouse, its stored tables and today's date.
 _PUBLICATIONS = {
     "fact": lambda warehouse, shop, today: publishing.publish_sales_fact(warehouse),
-    "mart": lambda warehouse, shop, today: publishing.publish_mart(warehouse, shop),
-    "metrics": lambda warehouse, shop, today: publishing.publish_metrics(warehouse, sales_fact(shop), today),
+    "mart": lambda warehouse, shop, today: publishing.publish_mart(warehouse),
+    "metrics": lambda warehouse, shop, today: publishing.publish_metrics(warehouse, None, today),
     "audit": lambda warehouse, shop, today: publishing.publish_audit(warehouse, shop),
     "sketches": lambda warehouse, shop, today: publishing.publish_daily_sketches(warehouse, sales_by_line(shop)),
     "anomalies": lambda warehouse, shop, today: risk.export_anomaly_report(warehouse, sales_by_line(shop))[0],
@@ -68,7 +68,7 @@ _STREAMS = {
     "customer-rfm": _Stream(counters.customer_rfm_job),
     "leaderboard": _Stream(counters.leaderboard_job, (PRODUCTS,)),
     "region-revenue": _Stream(counters.region_revenue_job, (CUSTOMERS,)),
-    "metrics": _Stream(counters.metrics_job, (PRODUCTS, CUSTOMERS)),
+    "metrics": _Stream(live_metrics.metrics_job, (PRODUCTS, CUSTOMERS)),
     "ingest": _Stream(ingest.ingest_job, (PRODUCTS, CUSTOMERS)),
     "late-lines": _Stream(ingest.late_lines_job),
     "anomalies": _Stream(scoring.scoring_job, starts_from=sales_by_line),
@@ -114,11 +114,23 @@ def _merge_orders(spark: SparkSession, given: Arguments) -> DataFrame:
     return maintenance.merge_order_updates(warehouse, updates, given.today).groupBy("action").count()
 
 
+def _correct(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Merge order changes day by day, and log how each day corrects the sales."""
+    warehouse, updates = Warehouse(spark, given.warehouse), read_table(spark, given.source, ORDER_UPDATES, given.format)
+    log = maintenance.correct_sales(warehouse, updates, given.today)
+    return log.groupBy("change_day").sum("quantity", "revenue").orderBy("change_day")
+
+
+def _reorganize(spark: SparkSession, given: Arguments) -> None:
+    """Write the stored tables anew, in partitions that fit their size."""
+    loading.reorganize(Warehouse(spark, given.warehouse))
+
+
 def _history(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Merge a log of order changes into the orders' history. Run it before the log's first merge-orders."""
+    """Start the orders' history if need be, and merge a log of order changes into it. Later jobs keep it current."""
     warehouse, updates = Warehouse(spark, given.warehouse), read_table(spark, given.source, ORDER_UPDATES, given.format)
-    maintenance.start_order_history(warehouse, warehouse.read(ORDERS))
-    return maintenance.extend_order_history(warehouse, updates).groupBy("is_current").count()
+    history.start_order_history(warehouse, warehouse.read(ORDERS))
+    return history.extend_order_history(warehouse, updates).groupBy("is_current").count()
 
 
 def _sync(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -244,10 +256,12 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, *change)
     add("append", _append, *change).add_argument("--delivery-id", help="by default a delivery is known by its content")
     add("merge-orders", _merge_orders, *change)
+    add("correct", _correct, *change)
     add("history", _history, *load)
     add("upsert-catalog", _upsert_catalog, *change)
     add("delete", _delete, *change)
     add("sync", _sync, *change)
+    add("reorganize", _reorganize, "warehouse")
     add("publish", _publish, "warehouse", "--today", table={"choices": _PUBLICATIONS})
     add("dashboard", _dashboard, "source", "warehouse", "--today", *selection)
 
@@ -258,10 +272,10 @@ def _parser() -> argparse.ArgumentParser:
 
     queries = all_queries()
     command = add("query", _query, "source", *selection, *export, name={"choices": queries, "metavar": "NAME"})
-    command.add_argument("--today", **day, help=f"the day that the report is for; {TODAY} by default")
+    command.add_argument("--today", **day, help=f"the day that the report is for; {TODAY} unless it reads live metrics")
     command.add_argument("--k", type=_length, help="the length of a ranking")
     command.add_argument("--stage", help="a lifecycle stage, such as Viral")
-    command.add_argument("--read-at", type=_instant, help="when published metrics are read; UTC unless it says")
+    command.add_argument("--read-at", type=_instant, help="when published metrics are read, in UTC; by default now")
     summaries = (f"  {name:28}{inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
     command.epilog = "\n".join(["reports:", *summaries])
 

@@ -1,15 +1,12 @@
-"""Applying changes to the stored tables: order updates, catalog upserts and cascading deletes."""
+"""Applying changes to the stored tables: order updates and catalog upserts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.frames import latest_per_key, union_named
-from tillwise.operators.skew import splittable, with_match_flag
-from tillwise.schema import DEFAULTS, ORDERS, PRODUCTS, SCHEMAS, Shop
-from tillwise.session import run_together
-from tillwise.sources.scratch import materialize
+from tillwise.operators.frames import latest_per_key
+from tillwise.schema import DEFAULTS, ORDERS, PRODUCTS, SCHEMAS
 
 # What a merge did to a row.
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -68,64 +65,3 @@ def apply_changes(stored: DataFrame, changed: DataFrame) -> DataFrame:
 def with_actions(merged: DataFrame, changed: DataFrame) -> DataFrame:
     """Add to every row of a table the ``action`` that ``apply_changes`` took on it."""
     return merged.join(changed.select("id", "action"), "id", "left").fillna({"action": UNCHANGED})
-
-
-def _requested_ids(requests: DataFrame, column: str) -> DataFrame:
-    return requests.select(F.col(column).alias("id")).dropna().distinct()
-
-
-def without_requested(shop: Shop, requests: DataFrame) -> Shop:
-    """Drop only the rows that ``requests`` name. Sales need all their parents, so for them that equals a cascade."""
-
-    def remaining(table: DataFrame, column: str) -> DataFrame:
-        return table.join(_requested_ids(requests, column), "id", "left_anti")
-
-    return shop._replace(
-        customers=splittable(remaining(shop.customers, "customer_id")),
-        products=splittable(remaining(shop.products, "product_id")),
-        orders=remaining(shop.orders, "order_id"),
-    )
-
-
-def find_removals(shop: Shop, requests: DataFrame) -> Shop:
-    """Per table, the ``id`` of every row that ``requests`` remove, and whether it was ``requested`` itself.
-
-    A customer takes their orders along, and an order or a product its lines. An id that matches no stored row removes
-    nothing, not even rows that dangle from it.
-    """
-
-    def requested_rows(table: DataFrame, column: str) -> DataFrame:
-        named = table.join(_requested_ids(requests, column), "id", "left_semi")
-        return materialize(named.selectExpr("id", "true AS requested"))
-
-    customers, products = run_together(
-        requests.sparkSession,
-        [lambda: requested_rows(shop.customers, "customer_id"), lambda: requested_rows(shop.products, "product_id")],
-    )
-    orders = with_match_flag(shop.orders, "id", _requested_ids(requests, "order_id"), "requested")
-    orders = with_match_flag(orders, "customer_id", customers.select("id"), "lost_customer")
-    orders = materialize(orders.where("requested OR lost_customer").select("id", "requested"))
-    lines = with_match_flag(shop.order_items, "order_id", orders.select("id"), "lost_order")
-    lines = with_match_flag(lines, "product_id", products.select("id"), "lost_product")
-    lines = lines.where("lost_order OR lost_product").selectExpr("id", "false AS requested")
-    return Shop(customers, products, orders, lines)
-
-
-def survivors(shop: Shop, removals: Shop) -> Shop:
-    """The tables without the rows of ``find_removals``."""
-
-    def without(table: DataFrame, column: str, removed: DataFrame) -> DataFrame:
-        return table.join(removed.select(F.col("id").alias(column)), column, "left_anti").select(table.columns)
-
-    return Shop(
-        without(shop.customers, "id", removals.customers),
-        without(shop.products, "id", removals.products),
-        without(shop.orders, "id", removals.orders),
-        without(without(shop.order_items, "order_id", removals.orders), "product_id", removals.products),
-    )
-
-
-def removal_report(removals: Shop) -> DataFrame:
-    """``(table_name, id, cause)`` for the rows of ``find_removals``."""
-    cause = F.when(F.col("requested"), "requested").otherwise("cascade").alias("cause")
-    return union_named({table: rows.select("id", cause) for table, rows in removals.by_name().items()})

@@ -27,7 +27,7 @@ from tillwise.session import run_together
 from tillwise.sources.scratch import materialize
 
 # Why a row can be turned away.
-INVALID, KNOWN, EMAIL_TAKEN, ORPHAN = "invalid", "known", "email_taken", "orphan"
+INVALID, KNOWN, REMOVED, EMAIL_TAKEN, ORPHAN = "invalid", "known", "removed", "email_taken", "orphan"
 
 
 @dataclass(frozen=True)
@@ -87,19 +87,27 @@ def judge_rows(checked: DataFrame, objections: Sequence[tuple[Column, str, str]]
     return checked.withColumns(verdict).drop("problems")
 
 
-def admit(delivery: Delivery, stored: Shop) -> Admission:
+def judge_by_id(
+    checked: DataFrame, removed_ids: DataFrame, objections: Sequence[tuple[Column, str, str]] = ()
+) -> DataFrame:
+    """``judge_rows`` for customers and products, which bring their own ids. An id that was removed is never reused."""
+    checked = with_match_flag(checked, "id", removed_ids.select("id"), "was_removed")
+    return judge_rows(checked, [(F.col("was_removed"), REMOVED, "id: removed on request"), *objections])
+
+
+def admit(delivery: Delivery, stored: Shop, removed: Shop) -> Admission:
     """Judge a delivery as an addition to ``stored``, parents first, since a child falls with its parent.
 
-    Customers and products keep their ids. Orders and lines are numbered in order of arrival, continuing after the
-    greatest stored id.
+    ``removed`` has the ids that each table once held. Customers and products keep their ids. Orders and lines are
+    numbered in order of arrival, continuing after the greatest id that their table ever held.
     """
     customers, products, last_order, last_line = run_together(
         stored.orders.sparkSession,
         [
-            lambda: materialize(_judge_customers(delivery.customers, stored.customers)),
-            lambda: materialize(_judge_products(delivery.products, stored.products)),
-            lambda: _last_id(stored.orders),
-            lambda: _last_id(stored.order_items),
+            lambda: materialize(_judge_customers(delivery.customers, stored.customers, removed.customers)),
+            lambda: materialize(_judge_products(delivery.products, stored.products, removed.products)),
+            lambda: _last_id(stored.orders, removed.orders),
+            lambda: _last_id(stored.order_items, removed.order_items),
         ],
     )
     orders = _with_new_ids(_judge_orders(delivery.orders, _all_ids(customers, stored.customers)), last_order)
@@ -107,19 +115,19 @@ def admit(delivery: Delivery, stored: Shop) -> Admission:
     return Admission(Delivery(customers, products, orders, lines))
 
 
-def _judge_customers(raw: DataFrame, stored: DataFrame) -> DataFrame:
+def _judge_customers(raw: DataFrame, stored: DataFrame, removed: DataFrame) -> DataFrame:
     checked = with_match_flag(with_problems(raw, INTAKE_CUSTOMERS), "id", stored.select("id"), "is_stored")
     checked = with_match_flag(checked, "email", distinct_keys(stored.select("email")), "email_is_stored")
     objections = [
         (F.col("is_stored"), KNOWN, "id: already stored"),
         (F.col("email_is_stored"), EMAIL_TAKEN, "email: already stored"),
     ]
-    return judge_rows(checked, objections)
+    return judge_by_id(checked, removed, objections)
 
 
-def _judge_products(raw: DataFrame, stored: DataFrame) -> DataFrame:
+def _judge_products(raw: DataFrame, stored: DataFrame, removed: DataFrame) -> DataFrame:
     checked = with_match_flag(with_problems(raw, INTAKE_PRODUCTS), "id", stored.select("id"), "is_stored")
-    return judge_rows(checked, [(F.col("is_stored"), KNOWN, "id: already stored")])
+    return judge_by_id(checked, removed, [(F.col("is_stored"), KNOWN, "id: already stored")])
 
 
 def _judge_orders(raw: DataFrame, customer_ids: DataFrame) -> DataFrame:
@@ -141,8 +149,8 @@ def _all_ids(judged: DataFrame, stored: DataFrame) -> DataFrame:
     return judged.where(F.isnull("rejection")).select("id").union(stored.select("id"))
 
 
-def _last_id(stored: DataFrame) -> int:
-    return stored.agg(F.zeroifnull(F.max("id"))).first()[0]
+def _last_id(*tables: DataFrame) -> int:
+    return union_all(rows.select("id") for rows in tables).agg(F.zeroifnull(F.max("id"))).first()[0]
 
 
 def _with_new_ids(judged: DataFrame, last_id: int) -> DataFrame:

@@ -27,7 +27,12 @@ _PLACE = ("region", "state")
 
 def mart_lines(shop: Shop, statuses: Collection[str] | None = None) -> DataFrame:
     """The lines behind the mart, with its ``DIMENSIONS`` and amounts. By default no status is left out."""
-    return sales_fact(shop, statuses).select(
+    return as_mart_lines(sales_fact(shop, statuses))
+
+
+def as_mart_lines(fact: DataFrame, *kept: str) -> DataFrame:
+    """``mart_lines`` from rows with the columns of the sales fact, and any columns to be ``kept``."""
+    return fact.select(
         "order_id",
         "customer_id",
         month_start("order_date").alias("order_month"),
@@ -37,6 +42,7 @@ def mart_lines(shop: Shop, statuses: Collection[str] | None = None) -> DataFrame
         "channel",
         "revenue",
         F.col("profit").alias("gross_profit"),
+        *kept,
     )
 
 

@@ -47,19 +47,24 @@ def entries_of(frame: DataFrame, *entries: Column) -> DataFrame:
 
 
 def add_up(entries: DataFrame) -> DataFrame:
-    return entries.where(F.isnotnull("metric_key")).groupBy(*KEY).agg(*sums("metric_value"))
+    amounts = [column for column in entries.columns if column not in KEY]
+    return entries.where(F.isnotnull("metric_key")).groupBy(*KEY).agg(*sums(*amounts))
 
 
 def compute_metrics(sales: DataFrame, today: date) -> DataFrame:
     """All five metrics in one pass over the sales. Active customers are counted for ``today`` only, even if 0."""
+    return metric_totals(sales, today).drop("lines")
+
+
+def metric_totals(sales: DataFrame, today: date) -> DataFrame:
+    """``compute_metrics`` with the number of ``lines`` behind each key, which tells a sum of 0 from no sales at all."""
     sales = sales.withColumn("buyer_today", F.when(F.col("order_date") == today, F.col("customer_id")))
     groupings = [["order_date", "order_id"], ["buyer_today"], ["product_name"], ["stored_region"]]
     groups = sales.groupingSets(groupings, *(column for grouping in groupings for column in grouping)).agg(
-        *sums("revenue", "quantity")
+        *sums("revenue", "quantity"), F.count("*").alias("lines")
     )
     # The columns outside a row's grouping are null, so only the entries of that grouping get a key.
-    entries = entries_of(
-        groups,
+    entries = F.array(
         entry(REVENUE, "order_date", "revenue"),
         entry(ORDER_COUNT, "order_date", F.lit(1)),
         entry(ACTIVE_CUSTOMERS, F.when(F.isnotnull("buyer_today"), today), F.lit(1)),
@@ -67,7 +72,7 @@ def compute_metrics(sales: DataFrame, today: date) -> DataFrame:
         region_entry("stored_region", "revenue"),
     )
     nobody = entries_of(listed(sales.sparkSession, "today", [today]), entry(ACTIVE_CUSTOMERS, "today", F.lit(0)))
-    return add_up(entries.union(nobody))
+    return add_up(groups.select(F.inline(entries), "lines").union(nobody.withColumn("lines", F.lit(0))))
 
 
 def with_expiry(metrics: DataFrame, published_at: datetime, lifetime: timedelta = LIFETIME) -> DataFrame:

@@ -80,10 +80,16 @@ def _line_totals() -> list[Column]:
     ]
 
 
+def joined_lines(shop: Shop, statuses: Collection[str] | None = None) -> DataFrame:
+    """``FACT_COLUMNS`` and ``status`` for every line whose product, order and customer exist."""
+    lines = shop.order_items.withColumnRenamed("id", "item_id").join(_products(shop), "product_id")
+    lines = lines.join(_orders_with_customers(shop, statuses), "order_id")
+    return with_line_measures(lines).select(*FACT_COLUMNS, "status")
+
+
 def sales_fact(shop: Shop, statuses: Collection[str] | None = (COMPLETED,)) -> DataFrame:
     """One row per sale, with ``FACT_COLUMNS``. With ``statuses`` None, orders of every status count."""
-    lines = shop.order_items.withColumnRenamed("id", "item_id").join(_products(shop), "product_id")
-    return with_line_measures(lines.join(_orders_with_customers(shop, statuses), "order_id")).select(*FACT_COLUMNS)
+    return joined_lines(shop, statuses).drop("status")
 
 
 def sales_by_line(shop: Shop) -> DataFrame:

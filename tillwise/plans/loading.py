@@ -1,4 +1,4 @@
-"""Jobs that fill the stored tables: the start-up load, the full refresh and the append."""
+"""Jobs that fill the stored tables: the start-up load, the full refresh, the append, and laying them out anew."""
 
 from __future__ import annotations
 
@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.intake import Admission, admit, fingerprint
+from tillwise.operators.removals import without
 from tillwise.operators.validation import apply_defaults
-from tillwise.plans.publishing import months_involving, rebuild_metrics, refresh_derived
-from tillwise.schema import CUSTOMERS, SCHEMAS, SHOP_TABLES, Delivery, Shop
+from tillwise.plans import history, layout
+from tillwise.plans.propagation import Timing, refresh_derived
+from tillwise.plans.publishing import current_tables, rebuild_metrics
+from tillwise.plans.tombstones import removed_ids
+from tillwise.schema import CUSTOMERS, ORDERS, SCHEMAS, SHOP_TABLES, Delivery, Shop
 from tillwise.session import run_together
 from tillwise.sources.files import empty_table, read_delivery
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -24,16 +28,6 @@ LOAD_LOG = "load_log"
 QUARANTINE = "quarantine"
 
 
-def _create_missing_tables(change: Transaction) -> None:
-    for table in SHOP_TABLES:
-        change.create(table, SCHEMAS[table])
-
-
-def _append_shop(change: Transaction, additions: Shop) -> None:
-    for table, rows in additions.by_name().items():
-        change.append(table, rows)
-
-
 def _paper_trail(admission: Admission, accepted_as: str, delivery_id: str) -> dict[str, DataFrame]:
     trail = {LOAD_LOG: admission.outcomes(accepted_as), QUARANTINE: admission.quarantine()}
     return {table: rows.withColumn("delivery_id", F.lit(delivery_id)) for table, rows in trail.items()}
@@ -47,13 +41,15 @@ def bootstrap_if_empty(warehouse: Warehouse, seed: Shop) -> bool:
     """Create the stored tables, and fill them from ``seed`` only if there is no customer yet. Returns whether it did.
 
     The customers are published together with the other three tables, so a half-finished load never counts as done.
+    Rows that were removed on request are left out.
     """
     with warehouse.transaction() as change:
-        _create_missing_tables(change)
-        is_empty = change.read(CUSTOMERS).isEmpty()
+        layout.create_shop(change)
+        before, is_empty = change.so_far(), change.read(CUSTOMERS).isEmpty()
         if is_empty:
-            change.replace_all(seed.by_name())
-            refresh_derived(change, months=None)
+            remaining = Shop(*(without(rows, "id", removed) for rows, removed in zip(seed, removed_ids(change))))
+            layout.store_tables(change, remaining.by_name())
+            refresh_derived(change, before, lambda: before.read(ORDERS)[["id"]].union(change.read(ORDERS)[["id"]]))
     log.info("%s the start-up load of %s.", "Finished" if is_empty else "Skipped", warehouse.root)
     return is_empty
 
@@ -68,17 +64,18 @@ def full_refresh(
 ) -> DataFrame:
     """Make the raw delivery in folder ``source`` the whole content of the warehouse at ``target``.
 
-    The four tables, their metrics, the quarantine and the load log take the place of all earlier tables at once.
-    Returns the outcome of every delivered row.
+    The four tables, their metrics, the quarantine and the load log take the place of all earlier tables at once. Ids
+    start from 1 again, so the record of earlier deletions goes too. Returns the outcome of every delivered row.
     """
     delivery = read_delivery(spark, source, file_format)
     nothing = Shop(*(empty_table(spark, SCHEMAS[table]) for table in SHOP_TABLES))
     with Warehouse(spark, target).transaction() as change:
         change.clear()
         admission, delivery_id = run_together(
-            spark, [partial(admit, delivery, nothing), partial(fingerprint, delivery.by_name())]
+            spark, [partial(admit, delivery, nothing, nothing), partial(fingerprint, delivery.by_name())]
         )
-        change.replace_all({**admission.accepted().by_name(), **_paper_trail(admission, "loaded", delivery_id)})
+        trail = _paper_trail(admission, "loaded", delivery_id)
+        layout.store_tables(change, {**admission.accepted().by_name(), **trail})
         rebuild_metrics(change, today, published_at)
     return _logged_outcomes(change, delivery_id)
 
@@ -94,23 +91,35 @@ def append_delivery(
     """
     delivery_id = delivery_id or fingerprint(delivery.by_name())
     with warehouse.transaction() as change:
-        append_into(change, delivery, delivery_id, today)
+        append_into(change, delivery, delivery_id, Timing(today))
     return _logged_outcomes(change, delivery_id)
 
 
-def append_into(change: Transaction, delivery: Delivery, delivery_id: str, today: date | None = None) -> None:
+def append_into(change: Transaction, delivery: Delivery, delivery_id: str, timing: Timing = Timing()) -> None:
     """``append_delivery`` as part of a larger change."""
     if LOAD_LOG in change and not _logged_outcomes(change, delivery_id).isEmpty():
         log.info("Delivery %s is already in %s.", delivery_id, change.root)
         return
-    _create_missing_tables(change)
-    admission = admit(delivery, change.shop())
-    accepted, trail = admission.accepted(), _paper_trail(admission, "appended", delivery_id)
-    run_together(change.spark, [partial(_append_shop, change, accepted), partial(change.append_all, trail)])
-    refresh_derived(change, lambda: months_involving(change.shop(), accepted), today)
+    layout.create_shop(change)
+    before, admission = change.so_far(), admit(delivery, change.shop(), removed_ids(change))
+    accepted = admission.accepted()
+    steps = [
+        partial(layout.append_shop, change, accepted),
+        partial(change.append_all, _paper_trail(admission, "appended", delivery_id)),
+        partial(history.record_new_orders, change, accepted.orders),
+    ]
+    run_together(change.spark, steps)
+    refresh_derived(change, before, lambda: layout.orders_involving(before, accepted), timing)
+
+
+def reorganize(warehouse: Warehouse) -> None:
+    """Write the stored tables anew in ranges that fit their size now, with one folder each. No row changes."""
+    with warehouse.transaction() as change:
+        change.marks.update(dict.fromkeys(current_tables(change), change.version))
+        layout.store_tables(change, change.shop().by_name())
 
 
 def migrate_defaults(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
     """Write stored or intake tables, given by name, with their default values filled in."""
     with warehouse.transaction() as change:
-        change.replace_all({table: apply_defaults(records, table) for table, records in tables.items()})
+        layout.store_tables(change, {table: apply_defaults(records, table) for table, records in tables.items()})

@@ -1,104 +1,140 @@
 """Jobs that change stored rows: merging order updates, upserting the catalog and deleting on request.
 
-Each job also replaces a table that records what its latest run did, and refreshes the derived tables in the same step.
-``today`` is the day that refreshed metrics are for; see ``tillwise.plans.publishing.refresh_derived``.
+Each rewrites only the partitions that hold the rows concerned, and refreshes the derived tables in the same step.
+``today`` is the day that refreshed metrics are for; see ``tillwise.plans.propagation.Timing``.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwise.operators import changes, history
-from tillwise.operators.intake import judge_rows, quarantined
-from tillwise.operators.skew import distinct_keys
+from tillwise.functions.dates import utc_day
+from tillwise.operators import changes, corrections, removals
+from tillwise.operators.intake import judge_by_id, quarantined
 from tillwise.operators.validation import to_stored, with_problems
-from tillwise.plans.publishing import months_involving, refresh_derived, touched_months
-from tillwise.schema import INTAKE_PRODUCTS, ORDER_UPDATES, ORDERS, PRODUCTS, SCHEMAS, Shop
+from tillwise.plans import history
+from tillwise.plans.layout import rows_with
+from tillwise.plans.propagation import CORRECTIONS, Timing, refresh_derived
+from tillwise.plans.publishing import SALES_FACT, build_derived
+from tillwise.plans.tombstones import TOMBSTONES, admissible_updates, removed_ids
+from tillwise.schema import DELETE_REQUESTS, INTAKE_PRODUCTS, ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS
+from tillwise.session import run_together
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Transaction, Warehouse
 
+APPLIED_REQUESTS = "applied_delete_requests"
+
+# What the latest run of each job did.
 ORDER_CHANGES = "order_changes"
 CATALOG_CHANGES = "catalog_changes"
 CATALOG_QUARANTINE = "catalog_quarantine"
 REMOVALS = "removals"
-ORDER_HISTORY = "order_history"
-SEEN_UPDATES = "order_history_updates"
 
 
 def merge_order_updates(warehouse: Warehouse, updates: DataFrame, today: date | None = None) -> DataFrame:
     """Merge a log of order changes into the stored orders, and return all orders with the ``action`` taken.
 
-    Each order remembers its last update, so any part of the log can be replayed.
+    Each order remembers its last update, so any part of the log can be replayed. An update that names a removed order
+    or customer is quarantined, and the highest of the others wins.
     """
     with warehouse.transaction() as change:
-        merge_into(change, updates, today)
-    return changes.with_actions(change.read(ORDERS), change.read(ORDER_CHANGES))
+        changed = change.replace(ORDER_CHANGES, merge_into(change, updates, Timing(today)))
+    return changes.with_actions(change.read(ORDERS), changed)
 
 
-def merge_into(change: Transaction, updates: DataFrame, today: date | None = None) -> None:
-    """``merge_order_updates`` as part of a larger change."""
-    changed = change.replace(ORDER_CHANGES, changes.order_changes(change.read(ORDERS), updates))
-    change.replace(ORDERS, changes.apply_changes(change.read(ORDERS), changed))
-    refresh_derived(change, lambda: touched_months(changed), today)
+def merge_into(change: Transaction, updates: DataFrame, timing: Timing = Timing()) -> DataFrame:
+    """``merge_order_updates`` as part of a larger change. Returns its ``changes.order_changes``."""
+    before, updates = change.so_far(), admissible_updates(change, updates)
+    nearby = change.read(ORDERS, change.locate({ORDERS: updates.selectExpr("order_id AS id")})[ORDERS])
+    changed = materialize(changes.order_changes(nearby, updates))
+    merge = partial(change.rewrite, ORDERS, changed, partial(changes.apply_changes, changed=changed))
+    run_together(change.spark, [merge, partial(history.record_updates, change, updates)])
+    refresh_derived(change, before, lambda: _ids_that_differ(changed), timing)
+    return changed
 
 
-def start_order_history(warehouse: Warehouse, orders: DataFrame) -> None:
-    """Write the first version of every order, unless the warehouse has a history already."""
-    with warehouse.transaction() as change:
-        if ORDER_HISTORY not in change:
-            change.replace(ORDER_HISTORY, history.opening_history(orders))
-            change.create(SEEN_UPDATES, SCHEMAS[ORDER_UPDATES])
+def _ids_that_differ(changed: DataFrame) -> DataFrame:
+    return changed.where(F.col("action") != changes.UNCHANGED).select("id")
 
 
-def extend_order_history(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Merge a log of order changes into the written history, and return the history.
+def correct_sales(
+    warehouse: Warehouse, updates: DataFrame, today: date, published_at: datetime | None = None
+) -> DataFrame:
+    """Merge order changes one UTC day of ``changed_at`` at a time, and return the log of corrections to the sales.
 
-    The log may come in pieces, out of order or twice. A late piece can turn an update that changed nothing into a
-    version, so all updates are kept, and the orders that a piece has news about are replayed from them.
+    The first run builds the sales fact and the metrics and starts the log, to which every later change of the stored
+    tables adds. A sale that vanishes or differs is logged with sign -1 and its old values, and one that appears or
+    differs with sign 1 and its new ones. Amounts carry the sign.
+
+    A day's orders, fact, metrics and log are published together. Its updates are then no longer news to their orders,
+    so a day that is applied again writes nothing, and a stopped run is finished by running it again.
     """
     with warehouse.transaction() as change:
-        news = materialize(updates.distinct().join(change.read(SEEN_UPDATES), "update_id", "left_anti"))
-        change.append(SEEN_UPDATES, news)
-        written, touched = change.read(ORDER_HISTORY), distinct_keys(news.select("order_id"))
-        affected = (table.join(touched, "order_id", "left_semi") for table in (written, change.read(SEEN_UPDATES)))
-        untouched = written.join(touched, "order_id", "left_anti")
-        return change.replace(ORDER_HISTORY, untouched.unionByName(history.replay(*affected)))
+        build_derived(change, today, published_at, monthly=[SALES_FACT])
+        columns = corrections.correction_log(corrections.compare_lines(change.shop(), change.shop()), today).schema
+        change.create(CORRECTIONS, columns, partition_by="change_day")
+    dated = materialize(updates.withColumn("change_day", utc_day("changed_at")), partition_by=["change_day"])
+    for (day,) in sorted(dated.select("change_day").distinct().collect()):
+        of_that_day = dated.where(F.col("change_day") == day).drop("change_day")
+        with warehouse.transaction() as change:
+            merge_into(change, of_that_day, Timing(today, published_at, day))
+    return warehouse.read(CORRECTIONS)
 
 
 def upsert_catalog(warehouse: Warehouse, raw_products: DataFrame, today: date | None = None) -> DataFrame:
-    """Upsert the valid rows of a raw product delivery, quarantine the rest, and return the catalog with actions."""
-    judged = materialize(judge_rows(with_problems(raw_products, INTAKE_PRODUCTS)))
-    accepted = to_stored(judged.where("rejection IS NULL"), PRODUCTS)
+    """Upsert a raw product delivery and return the catalog with actions. Invalid and removed rows are quarantined."""
     with warehouse.transaction() as change:
+        before = change.so_far()
+        judged = materialize(judge_by_id(with_problems(raw_products, INTAKE_PRODUCTS), removed_ids(change).products))
+        accepted = to_stored(judged.where("rejection IS NULL"), PRODUCTS)
+        nearby = change.read(PRODUCTS, change.locate({PRODUCTS: accepted})[PRODUCTS])
         change.replace_all(
             {
-                CATALOG_CHANGES: changes.product_changes(change.read(PRODUCTS), accepted),
+                CATALOG_CHANGES: changes.product_changes(nearby, accepted),
                 CATALOG_QUARANTINE: quarantined(judged, INTAKE_PRODUCTS),
             }
         )
         changed = change.read(CATALOG_CHANGES)
-        catalog = change.replace(PRODUCTS, changes.apply_changes(change.read(PRODUCTS), changed))
-        nothing = changed.limit(0)
-        news = Shop(nothing, changed.where(changed.action != changes.UNCHANGED), nothing, nothing)
-        refresh_derived(change, lambda: months_involving(change.shop(), news), today)
-    return changes.with_actions(catalog, changed)
+        news = changed.where(F.col("action") != changes.UNCHANGED)
+        change.rewrite(PRODUCTS, news, partial(changes.apply_changes, changed=news))
+        lines = partial(rows_with, change, ORDER_ITEMS, "product_id", news.select("id"))
+        refresh_derived(change, before, lambda: lines().select("order_id"), Timing(today))
+    return changes.with_actions(change.read(PRODUCTS), changed)
 
 
 def cascade_delete(warehouse: Warehouse, requests: DataFrame, today: date | None = None) -> DataFrame:
     """Remove the requested rows and all that depend on them from the four tables, and return what was removed.
 
+    A removal lasts. Each removed row leaves a tombstone, by which later merges, deliveries and start-up loads refuse to
+    bring it back or to reuse its id. Each request is recorded and acts once, so sending it again spares a row that has
+    arrived meanwhile. The order history forgets removed orders.
+
     The files of earlier versions still hold those rows until ``Warehouse.unused_folders`` are expired.
     """
     with warehouse.transaction() as change:
-        delete_from(change, requests, today)
+        delete_from(change, requests, Timing(today))
     return change.read(REMOVALS)
 
 
-def delete_from(change: Transaction, requests: DataFrame, today: date | None = None) -> None:
+def delete_from(change: Transaction, requests: DataFrame, timing: Timing = Timing()) -> None:
     """``cascade_delete`` as part of a larger change."""
-    shop = change.shop()
-    removals = changes.find_removals(shop, requests)
-    change.replace_all({**changes.survivors(shop, removals).by_name(), REMOVALS: changes.removal_report(removals)})
-    refresh_derived(change, lambda: months_involving(shop, removals), today)
+    before = change.so_far()
+    change.create(APPLIED_REQUESTS, SCHEMAS[DELETE_REQUESTS])
+    requests = materialize(removals.unapplied(requests, change.read(APPLIED_REQUESTS)))
+    removed = removals.find_removals(partial(rows_with, before), requests)
+    steps = [
+        partial(change.rewrite, table, rows, partial(removals.without, column="id", removed=rows))
+        for table, rows in removed.by_name().items()
+    ]
+    steps += [
+        partial(history.forget_orders, change, removed.orders),
+        partial(change.append, TOMBSTONES, removals.tombstones(removed), partition_by="table_name"),
+        partial(change.append, APPLIED_REQUESTS, requests),
+        partial(change.replace, REMOVALS, removals.tombstones(removed)),
+    ]
+    run_together(change.spark, steps)
+    refresh_derived(change, before, lambda: removed.order_items.select("order_id"), timing)

@@ -1,12 +1,11 @@
 """Jobs that publish what others read: the metrics table, the sales fact, the BI mart and the audit.
 
-Once the first three are in a warehouse, every job that changes its stored tables calls ``refresh_derived``, so that
-they change in the same step.
+Once the first three are in a warehouse, ``tillwise.plans.propagation`` keeps them in step with its stored tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date, datetime, timezone
 from functools import partial
 
@@ -16,74 +15,140 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_start
 from tillwise.operators.audit import audit_scorecard, find_violations
 from tillwise.operators.changes import apply_changes, order_changes
-from tillwise.operators.mart import mart_lines, monthly_sales_mart
-from tillwise.operators.metrics import PRODUCT_UNITS, compute_metrics, upsert_metrics, with_expiry
-from tillwise.operators.sales import sales_fact, with_orders
+from tillwise.operators.corrections import MART_LINES, mart_totals
+from tillwise.operators.mart import mart_lines
+from tillwise.operators.metrics import ACTIVE_CUSTOMERS, PRODUCT_UNITS, metric_totals, upsert_metrics, with_expiry
+from tillwise.operators.sales import filter_sales, sales_fact, with_orders, within_dates
 from tillwise.operators.sketches import daily_sketches
 from tillwise.schema import SHOP_TABLES, Shop
 from tillwise.session import run_together
+from tillwise.sources.files import TableError
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 
 METRICS = "metrics"
+# What the last batch run computed, which corrections and streams build on, and which sales it counted.
+METRIC_TOTALS = "metric_totals"
+METRIC_SALES = "metric_sales"
 SALES_FACT = "sales_fact"
 MART = "monthly_sales_mart"
 VIOLATIONS = "violations"
 DAILY_SKETCHES = "daily_sketches"
 
+_SALE_IDENTITY = ("item_id", "order_id", "customer_id", "order_date")
 
-def fresh_metrics(sales: DataFrame, today: date, published_at: datetime | None = None) -> DataFrame:
-    """The rows that publishing at ``published_at``, by default now, would write."""
-    return with_expiry(compute_metrics(sales, today), published_at or datetime.now(timezone.utc))
+
+def is_current(tables: Snapshot, table: str) -> bool:
+    """Whether no stored table was written since the version that the derived ``table`` is marked with."""
+    built_in = tables.marks.get(table, 0)
+    return built_in > 0 and all(stored in tables and tables.written_in(stored) <= built_in for stored in SHOP_TABLES)
+
+
+def current_tables(tables: Snapshot) -> list[str]:
+    """Those of the fact, the mart and the metric totals that agree with the stored tables."""
+    return [table for table in (SALES_FACT, MART, METRIC_TOTALS) if is_current(tables, table)]
+
+
+def own_sales(tables: Snapshot, day: date | None = None) -> DataFrame:
+    """The sales of the stored tables, all or those of one ``day``. They come from the fact table if that is current."""
+    if is_current(tables, SALES_FACT):
+        return filter_sales(tables.read(SALES_FACT), day, day)
+    return sales_fact(within_dates(tables.shop(), day, day))
+
+
+def metrics_day(tables: Snapshot) -> date | None:
+    """The day that a batch job last published the metrics for, if any did."""
+    return date.fromisoformat(tables.marks[METRICS]) if METRICS in tables.marks else None
+
+
+def counted_sales(tables: Snapshot) -> DataFrame:
+    """The ``item_id``, order, customer and day of each sale behind ``METRIC_TOTALS``."""
+    if METRIC_SALES in tables:
+        return tables.read(METRIC_SALES)
+    if is_current(tables, METRIC_TOTALS):
+        return own_sales(tables).select(*_SALE_IDENTITY)
+    raise TableError(f"It is not known which sales the metrics at {tables.root} count. Publish them again.")
+
+
+def _expiring(totals: DataFrame, published_at: datetime | None) -> DataFrame:
+    return with_expiry(totals.drop("lines"), published_at or datetime.now(timezone.utc))
 
 
 def publish_metrics(
-    warehouse: Warehouse, sales: DataFrame, today: date, published_at: datetime | None = None
+    warehouse: Warehouse,
+    sales: DataFrame | None,
+    today: date,
+    published_at: datetime | None = None,
+    for_stream: bool = True,
 ) -> DataFrame:
     """Compute the metrics of ``sales``, upsert them into the metrics table and return that table.
 
     The leaderboard is replaced whole, so names that no longer sell vanish. Other old keys stay until they expire.
+
+    With ``sales`` None, the warehouse's own are taken, and later changes correct the metrics without another pass over
+    them. Of any other sales the ids are recorded, so that a stream can carry the metrics forward. Turn ``for_stream``
+    off to save that write where no stream will follow.
     """
-    metrics = fresh_metrics(sales, today, published_at)
     with warehouse.transaction() as change:
+        change.drop(METRIC_TOTALS, METRIC_SALES)
+        change.marks.pop(METRIC_TOTALS, None)
+        if sales is None:
+            totals = _keep_own_totals(change, metric_totals(own_sales(change), today))
+        elif for_stream:
+            counted = sales.select(*_SALE_IDENTITY)
+            change.replace_all({METRIC_TOTALS: metric_totals(sales, today), METRIC_SALES: counted})
+            totals = change.read(METRIC_TOTALS)
+        else:
+            totals = metric_totals(sales, today)
+        metrics = _expiring(totals, published_at)
         if METRICS in change:
             metrics = upsert_metrics(change.read(METRICS), metrics, replace_whole=[PRODUCT_UNITS])
         change.marks[METRICS] = today.isoformat()
         return change.replace(METRICS, metrics)
 
 
-def rebuild_metrics(change: Transaction, today: date, published_at: datetime | None = None) -> None:
-    """Replace the whole metrics table with the metrics of the warehouse's own sales."""
-    sales = change.read(SALES_FACT) if _is_current(change, SALES_FACT) else sales_fact(change.shop())
-    change.replace(METRICS, fresh_metrics(sales, today, published_at))
+def _keep_own_totals(change: Transaction, totals: DataFrame) -> DataFrame:
+    change.drop(METRIC_SALES)
+    change.marks[METRIC_TOTALS] = change.version
+    return change.replace(METRIC_TOTALS, totals)
+
+
+def replace_metrics(change: Transaction, totals: DataFrame, today: date, published_at: datetime | None = None) -> None:
+    """Replace the whole metrics table with ``totals``, which are those of the warehouse's own sales."""
+    change.replace(METRICS, _expiring(_keep_own_totals(change, totals), published_at))
     change.marks[METRICS] = today.isoformat()
 
 
-def _gathered_by_month(frame: DataFrame) -> DataFrame:
-    """Few and even files per month: small months share a task, and a large one is split over many."""
-    return frame.hint("rebalance", "order_month")
+def rebuild_metrics(change: Transaction, today: date, published_at: datetime | None = None) -> None:
+    """``replace_metrics`` from a pass over all the warehouse's sales."""
+    replace_metrics(change, metric_totals(own_sales(change), today), today, published_at)
+
+
+def with_active_customers(totals: DataFrame, tables: Snapshot, today: date) -> DataFrame:
+    """``totals`` with the active customers counted anew, from the sales of ``today`` alone."""
+    is_recounted = F.col("metric") == ACTIVE_CUSTOMERS
+    return totals.where(~is_recounted).unionByName(metric_totals(own_sales(tables, today), today).where(is_recounted))
 
 
 def _fact_rows(shop: Shop) -> DataFrame:
-    return _gathered_by_month(sales_fact(shop).withColumn("order_month", month_start("order_date")))
+    return sales_fact(shop).withColumn("order_month", month_start("order_date"))
 
 
 def _mart_rows(shop: Shop) -> DataFrame:
-    return _gathered_by_month(monthly_sales_mart(mart_lines(shop)))
+    return mart_totals(mart_lines(shop).withColumn(MART_LINES, F.lit(1)))
 
 
 _MONTHLY_TABLES = {SALES_FACT: _fact_rows, MART: _mart_rows}
 
 
-def _rebuild(change: Transaction, table: str, shop: Shop) -> DataFrame:
-    change.marks[table] = change.version
-    return change.replace(table, _MONTHLY_TABLES[table](shop), partition_by="order_month")
-
-
-def _is_current(tables: Snapshot, table: str) -> bool:
-    """Whether no stored table was written since the version that the derived ``table`` is marked with."""
-    built_in = tables.marks.get(table, 0)
-    return built_in > 0 and all(stored in tables and tables.written_in(stored) <= built_in for stored in SHOP_TABLES)
+def rebuild(change: Transaction, table: str, shop: Shop | None = None) -> DataFrame:
+    """Replace the fact or the mart with that of ``shop``, by default the warehouse's own stored tables."""
+    rows = change.replace(table, _MONTHLY_TABLES[table](shop or change.shop()), partition_by="order_month")
+    if shop is None:
+        change.marks[table] = change.version
+    else:
+        change.marks.pop(table, None)
+    return rows
 
 
 def publish_sales_fact(warehouse: Warehouse, shop: Shop | None = None) -> DataFrame:
@@ -93,43 +158,55 @@ def publish_sales_fact(warehouse: Warehouse, shop: Shop | None = None) -> DataFr
     joining those tables again.
     """
     with warehouse.transaction() as change:
-        fact = _rebuild(change, SALES_FACT, shop or change.shop())
-        if shop is not None:
-            del change.marks[SALES_FACT]
-        return fact
+        return rebuild(change, SALES_FACT, _unless_own(change, shop))
 
 
-def current_sales_fact(warehouse: Warehouse) -> DataFrame | None:
-    """The fact table, if it was built from the warehouse's stored tables as they are now."""
-    tables = warehouse.snapshot()
-    return tables.read(SALES_FACT) if _is_current(tables, SALES_FACT) else None
-
-
-def publish_mart(warehouse: Warehouse, shop: Shop) -> DataFrame:
-    """Replace the monthly sales mart, partitioned by month, and return it."""
+def publish_mart(warehouse: Warehouse, shop: Shop | None = None) -> DataFrame:
+    """Replace the monthly sales mart, by default with that of the warehouse's own stored tables, and return it."""
     with warehouse.transaction() as change:
-        return _rebuild(change, MART, shop)
+        return rebuild(change, MART, _unless_own(change, shop))
+
 
+def _unless_own(tables: Snapshot, shop: Shop | None) -> Shop | None:
+    """Only what was built from the warehouse's own tables may be corrected when they change."""
+    comparable = shop is not None and all(table in tables for table in SHOP_TABLES)
+    return None if comparable and all(map(DataFrame.sameSemantics, shop, tables.shop())) else shop
 
-def _months(days: DataFrame) -> list[date]:
-    """The months of a one-column table of days. The calendar bounds the list."""
-    return sorted(month for (month,) in days.toDF("day").dropna().select(month_start("day")).distinct().collect())
 
+def current_sales_fact(warehouse: Warehouse) -> DataFrame | None:
+    """The fact table, if it was built from the warehouse's stored tables as they are now."""
+    tables = warehouse.snapshot()
+    return tables.read(SALES_FACT) if is_current(tables, SALES_FACT) else None
 
-def touched_months(changed_orders: DataFrame) -> list[date]:
-    """The months that the orders of ``order_changes`` lay in before or lie in now."""
-    return _months(changed_orders.select(F.explode(F.array("previous_date", "order_date"))))
 
+def build_derived(
+    change: Transaction,
+    today: date,
+    published_at: datetime | None = None,
+    monthly: Collection[str] = tuple(_MONTHLY_TABLES),
+) -> None:
+    """Build those of the ``monthly`` tables, and the metrics for ``today``, that are missing or out of date."""
+    run_together(change.spark, [partial(rebuild, change, table) for table in monthly if not is_current(change, table)])
+    if not is_current(change, METRIC_TOTALS):
+        rebuild_metrics(change, today, published_at)
+    elif metrics_day(change) != today:
+        replace_metrics(change, with_active_customers(change.read(METRIC_TOTALS), change, today), today, published_at)
 
-def months_involving(shop: Shop, rows: Shop) -> list[date]:
-    """The months of the orders in ``shop`` that have to do with any of ``rows``, of which only the ids matter."""
 
-    def among(table: DataFrame, column: str, named: DataFrame) -> DataFrame:
-        return table.join(named.select(F.col("id").alias(column)), column, "left_semi")
+def refresh_mart(warehouse: Warehouse, shop: Shop, updates: DataFrame) -> list[date]:
+    """Bring a mart up to date with a log of order changes, where the stored tables lie outside its warehouse.
 
-    with_product = among(shop.order_items, "product_id", rows.products).selectExpr("order_id AS id").distinct()
-    orders = among(shop.orders, "id", with_product.union(rows.orders.select("id"))).select("order_date")
-    return _months(orders.union(among(shop.orders, "customer_id", rows.customers).select("order_date")))
+    The months that the changed orders lay in or lie in are computed anew, and returned. The calendar bounds that list.
+    """
+    changed = materialize(order_changes(shop.orders, updates))
+    days = changed.select(F.explode(F.array("previous_date", "order_date")).alias("day")).dropna()
+    months = sorted(month for (month,) in days.select(month_start("day")).distinct().collect())
+    if months:
+        merged = _within_months(shop._replace(orders=apply_changes(shop.orders, changed)), months)
+        with warehouse.transaction() as change:
+            change.marks.pop(MART, None)
+            change.replace_partitions(MART, _mart_rows(merged), months)
+    return months
 
 
 def _within_months(shop: Shop, months: Collection[date]) -> Shop:
@@ -138,47 +215,6 @@ def _within_months(shop: Shop, months: Collection[date]) -> Shop:
     return with_orders(shop, in_range & month_start("order_date").isin(*months))
 
 
-def _refresh_months(change: Transaction, table: str, shop: Shop, months: Collection[date]) -> None:
-    """Recompute ``months`` of a written table from ``shop``. The files of all other months stay as they are."""
-    change.marks[table] = change.version
-    if months:
-        change.replace_partitions(table, _MONTHLY_TABLES[table](_within_months(shop, months)), months)
-
-
-def refresh_derived(change: Transaction, months: Callable[[], list[date]] | None, today: date | None = None) -> None:
-    """Make whichever of the fact, the mart and the metrics the warehouse holds agree with its changed stored tables.
-
-    ``months`` finds the months that the change touches. Only those are redone, unless it is None or a table was already
-    out of date. The metrics are for ``today``, by default the day they were last published for.
-    """
-    if not all(table in change for table in SHOP_TABLES):
-        return
-    held = [table for table in _MONTHLY_TABLES if table in change]
-    in_part = [table for table in held if months and _is_current(change.base, table)]
-    touched = months() if in_part else []
-    refreshes = [partial(_refresh_months, change, table, change.shop(), touched) for table in in_part]
-    rebuilds = [partial(_rebuild, change, table, change.shop()) for table in held if table not in in_part]
-    run_together(change.spark, refreshes + rebuilds)
-    if METRICS in change.marks:
-        rebuild_metrics(change, today or date.fromisoformat(change.marks[METRICS]))
-
-
-def build_derived(change: Transaction, today: date) -> None:
-    """Build the fact and the mart if they are missing or out of date, and the metrics for ``today``."""
-    outdated = [table for table in _MONTHLY_TABLES if not _is_current(change, table)]
-    run_together(change.spark, [partial(_rebuild, change, table, change.shop()) for table in outdated])
-    rebuild_metrics(change, today)
-
-
-def refresh_mart(warehouse: Warehouse, shop: Shop, updates: DataFrame) -> list[date]:
-    """Bring the mart that was built from ``shop`` up to date with a log of order changes. Returns the months redone."""
-    changed = materialize(order_changes(shop.orders, updates))
-    months = touched_months(changed)
-    with warehouse.transaction() as change:
-        _refresh_months(change, MART, shop._replace(orders=apply_changes(shop.orders, changed)), months)
-    return months
-
-
 def publish_audit(warehouse: Warehouse, shop: Shop) -> DataFrame:
     """Replace the table of violations in the stored tables, and return the scorecard of all rules."""
     with warehouse.transaction() as change:

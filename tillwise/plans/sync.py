@@ -12,6 +12,7 @@ from tillwise.operators import metrics
 from tillwise.operators.frames import listed, union_named
 from tillwise.operators.intake import fingerprint
 from tillwise.plans import loading, maintenance, publishing
+from tillwise.plans.propagation import Timing
 from tillwise.schema import DELETE_REQUESTS, ORDER_UPDATES, SHOP_TABLES, Delivery
 from tillwise.sources.warehouse import Snapshot, Warehouse
 
@@ -27,16 +28,17 @@ def nightly_sync(
     """Apply a night's changes to the stored tables, and return the control totals that each stage left.
 
     The first stage builds the sales fact, the mart and the metrics unless they are current, and the others keep them
-    so. A stage publishes its tables together with its lines in the sync log. A run is known there by its day and the
-    content of its changes, so running it again only does the stages that are still missing.
+    so. A stage publishes its tables together with its lines in the sync log. A run is known there by the content of
+    its changes, so running it again only does the stages that are still missing. On a later day, that also publishes
+    the metrics for that day.
     """
     delivery_id = fingerprint(delivery.by_name())
-    run_id = f"{today}/{delivery_id}/{fingerprint({ORDER_UPDATES: updates, DELETE_REQUESTS: requests})}"
+    run_id = f"{delivery_id}/{fingerprint({ORDER_UPDATES: updates, DELETE_REQUESTS: requests})}"
     stages = {
         "initial": lambda change: publishing.build_derived(change, today),
-        "merged": lambda change: maintenance.merge_into(change, updates, today),
-        "appended": lambda change: loading.append_into(change, delivery, delivery_id, today),
-        "deleted": lambda change: maintenance.delete_from(change, requests, today),
+        "merged": lambda change: maintenance.merge_into(change, updates, Timing(today)),
+        "appended": lambda change: loading.append_into(change, delivery, delivery_id, Timing(today)),
+        "deleted": lambda change: maintenance.delete_from(change, requests, Timing(today)),
     }
 
     def logged() -> DataFrame:
@@ -49,6 +51,8 @@ def nightly_sync(
                 apply(change)
                 labels = F.lit(run_id).alias("run_id"), F.lit(stage).alias("stage")
                 change.append(SYNC_LOG, control_totals(change).select(*labels, "*"))
+    with warehouse.transaction() as change:
+        publishing.build_derived(change, today)
     return logged()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import sales
+from tillwise.plans.layout import store_tables
 from tillwise.plans.publishing import current_sales_fact
 from tillwise.schema import DEFAULTS, Delivery, Shop
 from tillwise.sources.files import read_delivery, read_tables
@@ -101,5 +102,5 @@ def new_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame] | None =
     """A warehouse of this run's own in the shared folder, holding a copy of ``tables``."""
     warehouse = Warehouse(spark, unused_path(spark, "warehouse"))
     with warehouse.transaction() as change:
-        change.replace_all(tables or {})
+        store_tables(change, tables or {})
     return warehouse

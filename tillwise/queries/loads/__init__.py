@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from contextlib import nullcontext
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.frames import union_named
 from tillwise.operators.profiles import profile_tables
+from tillwise.operators.removals import row_fates
 from tillwise.operators.validation import default_report
-from tillwise.plans import loading, maintenance, publishing, sync, transfer
+from tillwise.plans import history, loading, maintenance, publishing, sync, transfer
+from tillwise.plans.tombstones import removed_ids
 from tillwise.queries.inputs import (
     TODAY,
     new_warehouse,
@@ -55,8 +57,8 @@ def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each order with the time during which it held."""
     warehouse, (orders, updates) = new_warehouse(spark), open_tables(spark, data_dir, ORDERS, ORDER_UPDATES)
-    maintenance.start_order_history(warehouse, orders)
-    return maintenance.extend_order_history(warehouse, updates)
+    history.start_order_history(warehouse, orders)
+    return history.extend_order_history(warehouse, updates)
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +73,26 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.cascade_delete(warehouse, open_table(spark, data_dir, DELETE_REQUESTS))
 
 
+def lasting_deletes(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Delete, merge and append, do it all again a day later, and tell what became of every id."""
+    shop, delivery = open_shop(spark, data_dir), open_delivery(spark, data_dir)
+    updates, requests = open_tables(spark, data_dir, ORDER_UPDATES, DELETE_REQUESTS)
+    warehouse = new_warehouse(spark, shop.by_name())
+    history.start_order_history(warehouse, shop.orders)
+    for day in (today, today + timedelta(days=1)):
+        maintenance.cascade_delete(warehouse, requests, day)
+        maintenance.merge_order_updates(warehouse, updates, day)
+        loading.append_delivery(warehouse, delivery, today=day)
+    tables = warehouse.snapshot()
+    return row_fates(shop, tables.shop(), removed_ids(tables))
+
+
+def sales_corrections(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Apply the order changes day by day, and list what each day took from the sales and added to them."""
+    warehouse = new_warehouse(spark, open_shop(spark, data_dir).by_name())
+    return maintenance.correct_sales(warehouse, open_table(spark, data_dir, ORDER_UPDATES), today, nightly_run(today))
+
+
 def nightly_sync(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Merge, append and delete with the fact, mart and metrics following, and give each stage's control totals."""
     warehouse = new_warehouse(spark, open_shop(spark, data_dir).by_name())

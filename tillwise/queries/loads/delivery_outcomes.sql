@@ -1,16 +1,18 @@
--- The fate of each delivered row, given stored_customers, stored_products, stored_orders and stored_lines.
+-- The fate of each delivered row, given stored_customers, stored_products, stored_orders, stored_lines and removed.
 WITH invalid AS MATERIALIZED $invalid_rows,
 new_customers AS (
     SELECT row_id, id,
            CASE WHEN row_id IN (SELECT row_id FROM invalid WHERE table_name = 'intake_customers') THEN 'invalid'
                 WHEN id IN (SELECT id FROM stored_customers) THEN 'known'
+                WHEN id IN (SELECT id FROM removed WHERE table_name = 'shop_customers') THEN 'removed'
                 WHEN email IN (SELECT email FROM stored_customers) THEN 'email_taken' END AS rejection
     FROM intake_customers
 ),
 new_products AS (
     SELECT row_id, id,
            CASE WHEN row_id IN (SELECT row_id FROM invalid WHERE table_name = 'intake_products') THEN 'invalid'
-                WHEN id IN (SELECT id FROM stored_products) THEN 'known' END AS rejection
+                WHEN id IN (SELECT id FROM stored_products) THEN 'known'
+                WHEN id IN (SELECT id FROM removed WHERE table_name = 'shop_products') THEN 'removed' END AS rejection
     FROM intake_products
 ),
 judged_orders AS (
@@ -21,8 +23,10 @@ judged_orders AS (
                 ) THEN 'orphan' END AS rejection
     FROM intake_orders
 ),
+order_ids AS (SELECT id FROM stored_orders UNION SELECT id FROM removed WHERE table_name = 'shop_orders'),
+line_ids AS (SELECT id FROM stored_lines UNION SELECT id FROM removed WHERE table_name = 'shop_order_items'),
 new_orders AS (
-    SELECT *, (SELECT coalesce(max(id), 0) FROM stored_orders)
+    SELECT *, (SELECT coalesce(max(id), 0) FROM order_ids)
               + row_number() OVER (PARTITION BY rejection ORDER BY row_id) AS id
     FROM judged_orders
 ),
@@ -36,7 +40,7 @@ judged_lines AS (
     LEFT JOIN new_orders o ON o.order_ref = i.order_ref AND o.rejection IS NULL
 ),
 new_lines AS (
-    SELECT *, (SELECT coalesce(max(id), 0) FROM stored_lines)
+    SELECT *, (SELECT coalesce(max(id), 0) FROM line_ids)
               + row_number() OVER (PARTITION BY rejection ORDER BY row_id) AS id
     FROM judged_lines
 )

@@ -1,16 +1,19 @@
 """Publishing the metrics table, and the answers that come from it alone.
 
-The readers take the ``metrics`` table of the warehouse at ``data_dir``, and publish one first only if there is none.
-They see what has not expired at ``read_at``, by default the time of ``today``'s nightly run.
+The readers take the ``metrics`` table of the warehouse at ``data_dir``, and see what has not expired at ``read_at``. By
+default that is now, and ``today`` is its day in UTC. Only where there is no such table do they publish one first, as
+``today``'s nightly run would, and by default read it at that moment.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import catalog, changes, metrics
+from tillwise.operators.removals import without_requested
 from tillwise.operators.sales import sales_fact
 from tillwise.plans import publishing
 from tillwise.queries.inputs import (
@@ -30,57 +33,81 @@ from tillwise.streaming.counters import PRICED_AND_DATED
 from tillwise.streaming.feeds import counted_lines
 
 
+def _publish(warehouse: Warehouse, sales: DataFrame, published_at: datetime) -> DataFrame:
+    return publishing.publish_metrics(warehouse, sales, published_at.date(), published_at, for_stream=False)
+
+
 def publish_metrics(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Publish the daily counters, the leaderboard and regional revenue for 24 hours, and return the table."""
-    return publishing.publish_metrics(new_warehouse(spark), open_sales(spark, data_dir), today, nightly_run(today))
+    return _publish(new_warehouse(spark), open_sales(spark, data_dir), nightly_run(today))
 
 
 def republish_metrics(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The metrics table after tonight's run and another twelve hours later, with the delete requests in between."""
     shop, warehouse = open_shop(spark, data_dir), new_warehouse(spark)
-    publishing.publish_metrics(warehouse, sales_fact(shop), today, nightly_run(today))
-    remaining = changes.without_requested(shop, open_table(spark, data_dir, DELETE_REQUESTS))
-    later = nightly_run(today) + timedelta(hours=12)
-    return publishing.publish_metrics(warehouse, sales_fact(remaining), later.date(), later)
+    _publish(warehouse, sales_fact(shop), nightly_run(today))
+    remaining = without_requested(shop, open_table(spark, data_dir, DELETE_REQUESTS))
+    return _publish(warehouse, sales_fact(remaining), nightly_run(today) + timedelta(hours=12))
+
 
+class _Reading(NamedTuple):
+    table: DataFrame
+    today: date
+    read_at: datetime
+    just_published: bool
 
-def _published(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
+
+def _reading(spark: SparkSession, data_dir: str, today: date | None, read_at: datetime | None) -> _Reading:
     tables = Warehouse(spark, data_dir).snapshot()
-    return tables.read(publishing.METRICS) if publishing.METRICS in tables else publish_metrics(spark, data_dir, today)
+    if publishing.METRICS in tables:
+        read_at = (read_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
+        return _Reading(tables.read(publishing.METRICS), today or read_at.date(), read_at, just_published=False)
+    today = today or TODAY
+    return _Reading(publish_metrics(spark, data_dir, today), today, read_at or nightly_run(today), just_published=True)
 
 
-def live_panel(spark: SparkSession, data_dir: str, today: date = TODAY, read_at: datetime | None = None) -> DataFrame:
+def live_panel(
+    spark: SparkSession, data_dir: str, today: date | None = None, read_at: datetime | None = None
+) -> DataFrame:
     """Today's revenue, orders, active customers and average order value, with the all-time top product."""
-    return metrics.live_panel(_published(spark, data_dir, today), today, read_at or nightly_run(today))
+    reading = _reading(spark, data_dir, today, read_at)
+    return metrics.live_panel(reading.table, reading.today, reading.read_at)
 
 
 def revenue_by_stored_region(
-    spark: SparkSession, data_dir: str, today: date = TODAY, read_at: datetime | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, read_at: datetime | None = None
 ) -> DataFrame:
     """All-time revenue of the five regions as the metrics table books it."""
-    return metrics.published_region_revenue(_published(spark, data_dir, today), read_at or nightly_run(today))
+    reading = _reading(spark, data_dir, today, read_at)
+    return metrics.published_region_revenue(reading.table, reading.read_at)
 
 
 def published_leaderboard(
-    spark: SparkSession, data_dir: str, k: int = 10, today: date = TODAY, read_at: datetime | None = None
+    spark: SparkSession, data_dir: str, k: int = 10, today: date | None = None, read_at: datetime | None = None
 ) -> DataFrame:
     """The best-selling product names as the metrics table books them."""
-    units = metrics.published_product_units(_published(spark, data_dir, today), read_at or nightly_run(today))
-    return catalog.leaderboard(units, k)
+    reading = _reading(spark, data_dir, today, read_at)
+    return catalog.leaderboard(metrics.published_product_units(reading.table, reading.read_at), k)
 
 
 def lookup_metrics(
     spark: SparkSession,
     data_dir: str,
     since: date = HISTORY_START,
-    today: date = TODAY,
+    today: date | None = None,
     read_at: datetime | None = None,
 ) -> DataFrame:
-    """Read each day's metrics; by default in the last second before tonight's expire, and again as they do."""
-    expiry = nightly_run(today) + metrics.LIFETIME
-    times = [read_at] if read_at else [expiry - timedelta(seconds=1), expiry]
-    requests = metrics.daily_requests(spark, since, expiry.date(), times)
-    return metrics.lookup_metrics(_published(spark, data_dir, today), requests)
+    """Read each day's metrics, where a missing or expired number is 0.
+
+    Metrics that were published for this call are by default read twice: in their last second, and as they expire.
+    """
+    reading = _reading(spark, data_dir, today, read_at)
+    times = [reading.read_at]
+    if reading.just_published and not read_at:
+        expiry = reading.read_at + metrics.LIFETIME
+        times = [expiry - timedelta(seconds=1), expiry]
+    requests = metrics.daily_requests(spark, since, reading.today + timedelta(days=1), times)
+    return metrics.lookup_metrics(reading.table, requests)
 
 
 def reconcile_metrics(spark: SparkSession, data_dir: str, since: date = FEED_START) -> DataFrame:
@@ -92,6 +119,6 @@ def reconcile_metrics(spark: SparkSession, data_dir: str, since: date = FEED_STA
 def stale_metrics(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The published metrics that the order changes since then have made wrong, and by how much."""
     shop, updates = open_shop(spark, data_dir), open_table(spark, data_dir, ORDER_UPDATES)
-    published = publishing.publish_metrics(new_warehouse(spark), sales_fact(shop), today, nightly_run(today))
+    published = _publish(new_warehouse(spark), sales_fact(shop), nightly_run(today))
     orders = changes.apply_changes(shop.orders, changes.order_changes(shop.orders, updates))
     return metrics.reconcile(published, metrics.compute_metrics(sales_fact(shop._replace(orders=orders)), today))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators.sales import filter_sales
 from tillwise.queries.inputs import FEED_START, new_warehouse, open_shop, open_sold_lines, open_table, open_tables
 from tillwise.schema import CUSTOMERS, LINE_FEED, ORDER_UPDATES, PRODUCTS
-from tillwise.streaming import counters, ingest, pairs, revisions, scoring
+from tillwise.streaming import counters, ingest, live_metrics, pairs, revisions, scoring
 from tillwise.streaming.feeds import read_stream
 
 
@@ -43,7 +43,7 @@ def stream_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole metrics table as the stream keeps it."""
     feed, stored = read_stream(spark, data_dir, LINE_FEED), open_tables(spark, data_dir, PRODUCTS, CUSTOMERS)
-    return counters.metrics_job(new_warehouse(spark), feed, *stored).catch_up()
+    return live_metrics.metrics_job(new_warehouse(spark), feed, *stored).catch_up()
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:

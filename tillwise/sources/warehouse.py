@@ -5,6 +5,9 @@ Spark commits one folder at a time, but a load must swap four tables at once. So
 names the folders of each table. Readers follow the newest such file. A job that stops earlier has changed nothing for
 them. Other tools skip folders that start with an underscore, so they cannot add versions together by mistake.
 
+A table can be partitioned by a column or by a SQL expression over its columns. Spark's writer then makes a folder per
+partition, and a job reads and swaps only those that it concerns.
+
 Only one job should write to a warehouse at a time; one that finds itself overtaken fails with ``FileExistsError``.
 Nothing is ever deleted, so running readers stay valid. ``Warehouse.unused_folders`` tells what can be expired.
 """
@@ -13,9 +16,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
@@ -29,6 +32,9 @@ from tillwise.sources.files import WRITE_OPTIONS, TableError, read_files, read_t
 from tillwise.sources.filesystem import FileSystem
 
 _WRITES = "_writes"
+# The column that holds the value of a partition expression while Spark writes, and Spark's folder name for a null.
+_COMPUTED_PARTITION = "part"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _Table(NamedTuple):
@@ -36,9 +42,27 @@ class _Table(NamedTuple):
     folders: list[str]
     file_format: str = "parquet"
     partition_by: str | None = None
+    merge_by: dict[str, str] | None = None
     written_in: int = 0
-    key: list[str] | None = None
-    additive: bool = False
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    def folders_of(self, partitions: Collection[object]) -> list[str]:
+        wanted = set(map(str, partitions))
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+
+
+def _partition_of(folder: str) -> str:
+    """The value in ``_writes/write=<id>/<name>=<value>``. A table without partitions has one, named by empty text."""
+    return "".join(folder.split("=", 2)[2:])
+
+
+def merged(rows: DataFrame, merge_by: Mapping[str, str]) -> DataFrame:
+    """One row per key. ``merge_by`` gives a SQL aggregate for each column that is no part of the key."""
+    key = [column for column in rows.columns if column not in merge_by]
+    return rows.groupBy(key).agg(*(F.expr(how).alias(column) for column, how in merge_by.items())).select(rows.columns)
 
 
 class Snapshot:
@@ -57,16 +81,43 @@ class Snapshot:
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the rows of ``table``, for tools that read files directly."""
-        return self._paths(table, self._entry(table))
+        return self._paths(table, self._entry(table).folders)
 
     def written_in(self, table: str) -> int:
         """The version that last wrote to ``table``."""
         return self._entry(table).written_in
 
-    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
-        """The rows of ``table``. Of a table that is kept by ``upsert``, ``only`` can name the keys that are wanted."""
+    def partitions(self, table: str) -> Counter[str]:
+        """The partitions of ``table``, and how many folders each has."""
+        return Counter(map(_partition_of, self._entry(table).folders))
+
+    def locate(self, rows: Mapping[str, DataFrame]) -> dict[str, set[str]]:
+        """For each named table, the partitions in which the rows given for it lie or would lie, found in one job.
+
+        The rows need only the columns that their table is partitioned by.
+        """
+        found: dict[str, set[str]] = {table: set() if self._entry(table).partition_by else {""} for table in rows}
+        values = [
+            some.select(F.lit(table), F.expr(partition_by).cast("string"))
+            for table, some in rows.items()
+            if (partition_by := self._entry(table).partition_by)
+        ]
+        with writing(self.spark):
+            for table, value in reduce(DataFrame.union, values).distinct().collect() if values else []:
+                found[table].add(value or _NULL_PARTITION)
+        return found
+
+    def read(self, table: str, partitions: Collection[object] | None = None, bookkeeping: bool = False) -> DataFrame:
+        """The rows of ``table`` or of some of its ``partitions``.
+
+        Columns whose names start with an underscore serve the job that keeps the table. ``bookkeeping`` shows them.
+        """
         entry = self._entry(table)
-        return _merge(self._layers(table), entry, only) if entry.key else self._open(table, entry)
+        folders = entry.folders if partitions is None else entry.folders_of(partitions)
+        rows = self._open(table, folders)
+        if entry.merge_by and len(set(map(_partition_of, folders))) < len(folders):
+            rows = merged(rows, entry.merge_by)
+        return rows.select([column for column in entry.columns.names if bookkeeping or not column.startswith("_")])
 
     def shop(self) -> Shop:
         """The four stored tables, all from this one version."""
@@ -77,29 +128,14 @@ class Snapshot:
             raise TableError(f"The warehouse at {self.root} has no table {table}.")
         return self._tables[table]
 
-    def _paths(self, table: str, entry: _Table) -> list[str]:
-        return [f"{self.root}/{table}/{folder}" for folder in entry.folders]
+    def _paths(self, table: str, folders: list[str]) -> list[str]:
+        return [f"{self.root}/{table}/{folder}" for folder in folders]
 
-    def _open(self, table: str, entry: _Table) -> DataFrame:
-        schema, paths = StructType.fromJson(entry.schema), self._paths(table, entry)
-        options = {"basePath": f"{self.root}/{table}"} if entry.partition_by else {}
-        return read_files(self.spark, paths, schema, entry.file_format, **options).select(schema.names)
-
-    def _layers(self, table: str) -> list[DataFrame]:
+    def _open(self, table: str, folders: list[str]) -> DataFrame:
         entry = self._entry(table)
-        return [self._open(table, entry._replace(folders=[folder])) for folder in entry.folders]
-
-
-def _merge(layers: list[DataFrame], entry: _Table, only: DataFrame | None = None) -> DataFrame:
-    """One row per key from layers of changes, of which the last is the newest."""
-    rows = reduce(DataFrame.unionByName, (layer.withColumn("_layer", F.lit(at)) for at, layer in enumerate(layers)))
-    if only is not None:
-        rows = rows.join(only.select(entry.key).distinct(), entry.key, "left_semi")
-    if len(layers) > 1:
-        values = [column for column in layers[0].columns if column not in entry.key]
-        merged = [(F.sum(column) if entry.additive else F.max_by(column, "_layer")).alias(column) for column in values]
-        rows = rows.groupBy(entry.key).agg(*merged)
-    return rows.select(layers[0].columns)
+        schema, paths = entry.columns, self._paths(table, folders)
+        options = {"basePath": f"{self.root}/{table}"} if entry.partition_by in schema.names else {}
+        return read_files(self.spark, paths, schema, entry.file_format, **options).select(schema.names)
 
 
 class Transaction(Snapshot):
@@ -107,16 +143,29 @@ class Transaction(Snapshot):
 
     def __init__(self, base: Snapshot):
         super().__init__(base.spark, base.root, base.version + 1, dict(base._tables), dict(base.marks))
-        self.base = base
+
+    def so_far(self) -> Snapshot:
+        """The tables as they are now, whatever is written next."""
+        return Snapshot(self.spark, self.root, self.version, dict(self._tables), dict(self.marks))
 
     def clear(self) -> None:
         """Start over without any table or mark."""
         self._tables.clear()
         self.marks.clear()
 
-    def create(self, table: str, schema: StructType) -> None:
-        """Add an empty table, unless there is one of that name."""
-        self._tables.setdefault(table, _Table(schema.jsonValue(), []))
+    def drop(self, *tables: str) -> None:
+        """Leave ``tables`` out of this version, if they exist."""
+        for table in tables:
+            self._tables.pop(table, None)
+
+    def create(
+        self, table: str, schema: StructType, partition_by: str | None = None, merge_by: dict[str, str] | None = None
+    ) -> None:
+        """Add an empty table, unless there is one of that name.
+
+        With ``merge_by``, no single write may hold a key twice, and readers see the writes ``merged``.
+        """
+        self._tables.setdefault(table, _Table(schema.jsonValue(), [], "parquet", partition_by, merge_by))
 
     def replace(
         self, table: str, frame: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
@@ -125,40 +174,30 @@ class Transaction(Snapshot):
         self._write(table, _Table(frame.schema.jsonValue(), [], file_format, partition_by), frame)
         return self.read(table)
 
-    def append(self, table: str, frame: DataFrame) -> None:
-        """Add rows to ``table``, creating it if need be. Columns that ``frame`` lacks read as null."""
-        self.create(table, frame.schema)
+    def append(self, table: str, frame: DataFrame, partition_by: str | None = None) -> None:
+        """Add rows to ``table``, which ``partition_by`` creates if need be. Columns that ``frame`` lacks are null."""
+        self.create(table, frame.schema, partition_by)
         self._write(table, self._entry(table), frame)
 
-    def upsert(
-        self, table: str, changes: DataFrame, key: Sequence[str], additive: bool = False, max_pending: int = 0
-    ) -> None:
-        """Give some keys new values, or if ``additive`` add to their values. ``changes`` must hold no key twice.
-
-        Up to ``max_pending`` times in a row, only the changes are written and ``read`` merges them.
-        """
-        merged = _Table(changes.schema.jsonValue(), [], key=list(key), additive=additive)
-        pending = self._entry(table).folders if table in self else []
-        if len(pending) > max_pending:
-            self._write(table, merged, _merge([*self._layers(table), changes], merged))
-        else:
-            self._write(table, merged._replace(folders=pending), changes)
-
-    def replace_partitions(self, table: str, frame: DataFrame, days: Collection[date]) -> None:
-        """In a table partitioned by a date, swap the partitions ``days`` for the rows of ``frame``.
-
-        A listed partition for which ``frame`` has no rows vanishes. The files of all other partitions stay in place.
-        """
+    def replace_partitions(self, table: str, frame: DataFrame, partitions: Collection[object]) -> None:
+        """Take ``partitions`` out of ``table`` and add the rows of ``frame``. All other files stay in place."""
         entry = self._entry(table)
-        replaced = tuple(f"/{entry.partition_by}={day.isoformat()}" for day in days)
-        kept = [folder for folder in entry.folders if not folder.endswith(replaced)]
-        self._write(table, entry._replace(folders=kept), frame)
+        replaced = set(entry.folders_of(partitions))
+        self._write(table, entry._replace(folders=[kept for kept in entry.folders if kept not in replaced]), frame)
+
+    def rewrite(self, table: str, around: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the partitions in which the rows ``around`` lie through ``edit``, which may also add columns."""
+        entry, partitions = self._entry(table), self.locate({table: around})[table]
+        edited = edit(self.read(table, partitions, bookkeeping=True))
+        added = [field for field in edited.schema.toNullable() if field.name not in entry.columns.names]
+        self._tables[table] = entry._replace(schema=StructType([*entry.columns, *added]).jsonValue())
+        if partitions:
+            self.replace_partitions(table, edited, partitions)
 
     def compact(self, table: str, newest: int) -> None:
         """Rewrite the ``newest`` folders of ``table`` as one. Its rows stay the same."""
         entry = self._entry(table)
-        rows = self._open(table, entry._replace(folders=entry.folders[-newest:]))
-        self._write(table, entry._replace(folders=entry.folders[:-newest]), rows)
+        self._write(table, entry._replace(folders=entry.folders[:-newest]), self._open(table, entry.folders[-newest:]))
 
     def replace_all(self, frames: Mapping[str, DataFrame]) -> None:
         run_together(self.spark, [partial(self.replace, table, frame) for table, frame in frames.items()])
@@ -168,18 +207,20 @@ class Transaction(Snapshot):
 
     def _write(self, table: str, entry: _Table, frame: DataFrame) -> None:
         """Write ``frame`` to a new folder and record ``table`` as that folder plus those of ``entry``."""
-        declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(entry.schema)}
+        declared = {(field.name, field.dataType.simpleString()) for field in entry.columns}
         if unknown := sorted(set(frame.dtypes) - declared):
             raise TableError(f"Table {table} has no columns {unknown}.")
+        if (column := entry.partition_by) and column not in frame.columns:
+            frame, column = frame.withColumn(_COMPUTED_PARTITION, F.expr(column)), _COMPUTED_PARTITION
         folder = f"{_WRITES}/write=v{self.version}-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{folder}"
         with writing(frame.sparkSession):
-            writer = frame.write.options(**WRITE_OPTIONS[entry.file_format])
-            writer.save(path, entry.file_format, partitionBy=entry.partition_by)
-        written = [folder]
-        if entry.partition_by:
-            written = [f"{folder}/{partition}" for partition in FileSystem(self.spark, path).subfolders(path)]
-        self._tables[table] = entry._replace(folders=entry.folders + written, written_in=self.version)
+            # Few and even files: small partitions share a task, and a large one is split over many.
+            writer = (frame.hint("rebalance", column) if column else frame).write
+            writer.options(**WRITE_OPTIONS[entry.file_format]).save(path, entry.file_format, partitionBy=column)
+        written = [f"{folder}/{name}" for name in FileSystem(self.spark, path).subfolders(path)] if column else [folder]
+        if written or entry != self._tables.get(table):
+            self._tables[table] = entry._replace(folders=entry.folders + written, written_in=self.version)
 
 
 class Warehouse:

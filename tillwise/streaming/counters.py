@@ -6,139 +6,125 @@ or customer is a single row in that join.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import utc_day
 from tillwise.functions.measures import sums
-from tillwise.operators import metrics
 from tillwise.operators.catalog import leaderboard
-from tillwise.operators.frames import union_all
+from tillwise.operators.frames import overall
 from tillwise.operators.rfm import with_recency
-from tillwise.plans.publishing import METRICS
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillwise.streaming.feeds import Lookup, counted_lines, current
-from tillwise.streaming.job import RunningTable, StreamJob
+from tillwise.streaming.job import StreamJob
+from tillwise.streaming.members import daily_members, member_counts, members_table
+from tillwise.streaming.totals import RunningTable
 
 PRICED = ("quantity", "unit_price")
 PRICED_AND_DATED = (*PRICED, "sold_at")
 
-DAILY_REVENUE = RunningTable("live_daily_revenue", ("sale_day",))
+DAILY_REVENUE = RunningTable("live_daily_revenue", ("sale_day",), additive=True)
 DAILY_DISTINCT = RunningTable("live_daily_distinct", ("sale_day",))
-CUSTOMER_TOTALS = RunningTable("live_customer_totals", ("customer_id",), max_pending=16)
-PRODUCT_UNITS = RunningTable("live_product_units", ("product_name",), additive=True, max_pending=16)
+DAILY_MEMBERS = members_table("live_daily_members")
+CUSTOMER_TOTALS = RunningTable(
+    "live_customer_totals",
+    ("customer_id",),
+    additive=True,
+    max_pending=8,
+    merge_by={"last_sale_day": "max(last_sale_day)"},
+)
+PRODUCT_UNITS = RunningTable("live_product_units", ("product_name",), additive=True, max_pending=8)
 REGION_REVENUE = RunningTable("live_region_revenue", ("region",), additive=True)
-METRIC_TOTALS = RunningTable("live_metric_totals", metrics.KEY, additive=True, max_pending=16)
-PUBLISHED_METRICS = RunningTable(METRICS, metrics.KEY, max_pending=16)
 LEADERBOARD = "live_leaderboard"
 
 
-def daily_revenue(feed: DataFrame) -> DataFrame:
-    """Revenue and line count per UTC day of sale."""
-    lines = counted_lines(feed, PRICED_AND_DATED)
-    return lines.groupBy("sale_day").agg(*sums("revenue"), F.count("*").alias("line_count"))
-
-
-def _daily_newcomers(feed: DataFrame) -> DataFrame:
-    """A ``(sale_day, metric)`` row the first time that an order or a customer shows up on a day."""
-    members = feed.dropna(subset="sold_at").select(
-        "published_at",
-        utc_day("sold_at").alias("sale_day"),
-        F.col("order_id").alias(metrics.ORDER_COUNT),
-        F.col("customer_id").alias(metrics.ACTIVE_CUSTOMERS),
-    )
-    sightings = members.unpivot(["published_at", "sale_day"], None, "metric", "member").dropna(subset="member")
-    return sightings.dropDuplicates(["sale_day", "metric", "member"]).select("sale_day", "metric")
-
-
-def daily_distinct(feed: DataFrame) -> DataFrame:
-    """The exact numbers of distinct orders and customers per UTC day of sale."""
-    return (
-        _daily_newcomers(feed)
-        .groupBy("sale_day")
-        .agg(
-            F.count_if(F.col("metric") == metrics.ORDER_COUNT).alias("orders"),
-            F.count_if(F.col("metric") == metrics.ACTIVE_CUSTOMERS).alias("active_customers"),
-        )
-    )
-
-
-def customer_totals(feed: DataFrame) -> DataFrame:
-    """Each customer's last day of sale, distinct orders and revenue.
-
-    Orders are told apart in a state of their own, so no customer's state grows with the number of their orders.
-    """
-    usable = feed.dropna(subset=["customer_id", *PRICED_AND_DATED])
-    lines = counted_lines(usable).select("customer_id", "sale_day", "revenue")
-    new_orders = usable.dropDuplicates(["customer_id", "order_id"]).select("customer_id", "order_id")
-    return (
-        lines.unionByName(new_orders, allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(
-            F.max("sale_day").alias("last_sale_day"),
-            F.count("order_id").alias("frequency"),
-            F.sum("revenue").alias("monetary"),
-        )
-    )
-
-
-def _units_by_name(lines: DataFrame, products: DataFrame) -> DataFrame:
+def units_by_name(lines: DataFrame, products: DataFrame) -> DataFrame:
     units = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     named = units.join(products.selectExpr("id AS product_id", "name AS product_name"), "product_id")
     return named.groupBy("product_name").agg(*sums("units"))
 
 
-def _revenue_by_stored_region(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def revenue_by_stored_region(lines: DataFrame, customers: DataFrame) -> DataFrame:
     regions = customers.where(F.col("region") != "").selectExpr("id AS customer_id", "region")
     placed = lines.groupBy("customer_id").agg(*sums("revenue")).join(regions, "customer_id")
     return placed.groupBy("region").agg(*sums("revenue"))
 
 
-def _keep_current(warehouse: Warehouse, table: RunningTable, totals: DataFrame) -> StreamJob:
-    return StreamJob(warehouse, table.name, totals, table.update, table.read, output_mode="update")
+def daily_revenue_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
+    """Keep the revenue and the line count of each UTC day of sale current, the days that are still open included."""
 
+    def apply(change: Transaction, lines: DataFrame) -> None:
+        DAILY_REVENUE.update(change, lines.groupBy("sale_day").agg(*sums("revenue"), F.count("*").alias("line_count")))
 
-def daily_revenue_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
-    """Keep ``daily_revenue`` current, the days that are still open included."""
-    return _keep_current(warehouse, DAILY_REVENUE, daily_revenue(feed))
+    changes = counted_lines(feed.select("item_id", *PRICED_AND_DATED).dropna()).select("sale_day", "revenue")
+    return StreamJob(warehouse, DAILY_REVENUE.name, changes, apply, DAILY_REVENUE.read)
 
 
 def daily_distinct_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
-    """Keep ``daily_distinct`` current."""
-    return _keep_current(warehouse, DAILY_DISTINCT, daily_distinct(feed))
+    """Keep the exact numbers of distinct orders and customers of each UTC day of sale current.
+
+    A batch's members are merged into the bitmaps of its days. Repeats do not change those, so the stream has no state.
+    """
+
+    def apply(change: Transaction, lines: DataFrame) -> None:
+        DAILY_MEMBERS.update(change, daily_members(lines))
+        DAILY_DISTINCT.update(change, member_counts(change, DAILY_MEMBERS, lines))
+
+    changes = feed.dropna(subset="sold_at").select(utc_day("sold_at").alias("sale_day"), "order_id", "customer_id")
+    return StreamJob(warehouse, DAILY_DISTINCT.name, changes, apply, DAILY_DISTINCT.read)
 
 
 def customer_rfm_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
-    """Keep ``customer_totals`` current. Recency changes for everyone each day, so it is worked out on reading."""
+    """Keep each customer's last day of sale, distinct orders and revenue current.
+
+    Orders are told apart in a state of their own, so no customer's state grows with the number of their orders.
+    Recency changes for everyone each day, so it is worked out on reading.
+    """
+    totals = [
+        F.max("sale_day").alias("last_sale_day"),
+        F.count("order_id").alias("frequency"),
+        F.sum("revenue").alias("monetary"),
+    ]
+
+    def apply(change: Transaction, news: DataFrame) -> None:
+        CUSTOMER_TOTALS.update(change, news.groupBy("customer_id").agg(*totals))
 
     def result(tables: Snapshot) -> DataFrame:
         buyers = with_recency(CUSTOMER_TOTALS.read(tables))
         return buyers.select("customer_id", "last_sale_day", "recency", "frequency", "monetary")
 
-    totals = customer_totals(feed)
-    return StreamJob(warehouse, CUSTOMER_TOTALS.name, totals, CUSTOMER_TOTALS.update, result, output_mode="update")
+    usable = feed.select("item_id", "order_id", "customer_id", *PRICED_AND_DATED).dropna()
+    lines = counted_lines(usable.drop("order_id")).select("customer_id", "sale_day", "revenue")
+    changes = lines.unionByName(usable.select("customer_id", "order_id").dropDuplicates(), allowMissingColumns=True)
+    return StreamJob(warehouse, CUSTOMER_TOTALS.name, changes, apply, result)
 
 
-def _contenders(tables: Snapshot, sold: DataFrame, k: int) -> DataFrame | None:
-    """The names that can be in the top ``k`` after a batch. If a leader lost units, any name can, and this is None."""
-    if LEADERBOARD not in tables:
-        return None
-    holding = tables.read(LEADERBOARD).join(sold.where("units < 0"), "product_name", "left_anti").select("product_name")
-    return holding.union(sold.select("product_name")) if holding.count() >= k else None
+def _contenders(tables: Snapshot, sold: DataFrame, k: int) -> DataFrame:
+    """The names that can be in the top ``k`` after a batch, with their units.
+
+    Those are the old leaders and the names just ``sold``, as long as ``k`` of them rank no lower than the last leader
+    did. Only if returns have pushed leaders below that mark, or there were too few, are all totals read.
+    """
+    if LEADERBOARD in tables:
+        leaders = tables.read(LEADERBOARD)
+        unchanged = leaders.join(sold, "product_name", "left_anti").drop("place")
+        known = unchanged.unionByName(PRODUCT_UNITS.read(tables, only=sold))
+        rank = F.struct("units", "product_name")
+        if known.where(rank >= overall(leaders, F.min(rank))).count() >= k:
+            return known
+    return PRODUCT_UNITS.read(tables)
 
 
 def leaderboard_job(warehouse: Warehouse, feed: DataFrame, products: Lookup, k: int = 100) -> StreamJob:
     """Keep the units of every product name, and replace the table of the top ``k`` with each batch."""
 
     def apply(change: Transaction, lines: DataFrame) -> None:
-        with materialized(change.spark, _units_by_name(lines, current(products))) as sold:
+        with materialized(change.spark, units_by_name(lines, current(products))) as sold:
             PRODUCT_UNITS.update(change, sold)
-            change.replace(LEADERBOARD, leaderboard(PRODUCT_UNITS.read(change, only=_contenders(change, sold, k)), k))
+            change.replace(LEADERBOARD, leaderboard(_contenders(change, sold, k), k))
 
-    changes = counted_lines(feed, ("product_id", "quantity")).select("product_id", "quantity")
+    changes = counted_lines(feed.select("item_id", "product_id", "quantity").dropna()).drop("item_id")
     return StreamJob(warehouse, LEADERBOARD, changes, apply, lambda tables: tables.read(LEADERBOARD))
 
 
@@ -146,40 +132,7 @@ def region_revenue_job(warehouse: Warehouse, feed: DataFrame, customers: Lookup)
     """Keep the revenue of each stored customer region current. Blank regions are skipped."""
 
     def apply(change: Transaction, lines: DataFrame) -> None:
-        REGION_REVENUE.update(change, _revenue_by_stored_region(lines, current(customers)))
+        REGION_REVENUE.update(change, revenue_by_stored_region(lines, current(customers)))
 
-    changes = counted_lines(feed, ("customer_id", *PRICED)).select("customer_id", "revenue")
+    changes = counted_lines(feed.select("item_id", "customer_id", *PRICED).dropna()).select("customer_id", "revenue")
     return StreamJob(warehouse, REGION_REVENUE.name, changes, apply, REGION_REVENUE.read)
-
-
-def _metric_increments(batch: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    lines, newcomers = batch.where(F.isnull("metric")), batch.where(F.isnotnull("metric"))
-    names, regions = _units_by_name(lines, products), _revenue_by_stored_region(lines, customers)
-    even_without_customers = metrics.entry(metrics.ACTIVE_CUSTOMERS, "sale_day", F.lit(0))
-    days = lines.groupBy("sale_day").agg(*sums("revenue"))
-    entries = [
-        metrics.entries_of(days, metrics.entry(metrics.REVENUE, "sale_day", "revenue"), even_without_customers),
-        metrics.entries_of(newcomers, metrics.entry(F.col("metric"), "sale_day", F.lit(1))),
-        metrics.entries_of(names, metrics.entry(metrics.PRODUCT_UNITS, "product_name", "units")),
-        metrics.entries_of(regions, metrics.region_entry("region", "revenue")),
-    ]
-    return metrics.add_up(union_all(entries))
-
-
-def metrics_job(warehouse: Warehouse, feed: DataFrame, products: Lookup, customers: Lookup) -> StreamJob:
-    """Keep the metrics table current: each batch overwrites the keys it changes and renews their expiry.
-
-    The stream's own totals are kept apart from that table, so they never add to numbers that a batch job published.
-    """
-
-    def apply(change: Transaction, batch: DataFrame) -> None:
-        pending = _metric_increments(batch, current(products), current(customers))
-        with materialized(change.spark, pending) as increments:
-            METRIC_TOTALS.update(change, increments)
-            fresh = metrics.with_expiry(METRIC_TOTALS.read(change, only=increments), datetime.now(timezone.utc))
-            PUBLISHED_METRICS.update(change, fresh)
-
-    usable = feed.dropna(subset=list(PRICED_AND_DATED))
-    lines = counted_lines(usable).select("sale_day", "customer_id", "product_id", "quantity", "revenue")
-    changes = lines.unionByName(_daily_newcomers(usable), allowMissingColumns=True)
-    return StreamJob(warehouse, METRIC_TOTALS.name, changes, apply, PUBLISHED_METRICS.read)

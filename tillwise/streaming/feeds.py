@@ -11,6 +11,7 @@ from tillwise.functions.measures import line_revenue
 from tillwise.sources.files import existing_table_path, stream_files
 from tillwise.sources.filesystem import FileSystem
 from tillwise.sources.warehouse import load_tables
+from tillwise.streaming.seen import first_arrivals
 
 # A table that a stream looks things up in: a fixed one, or a function that opens its newest version.
 Lookup = DataFrame | Callable[[], DataFrame]
@@ -30,12 +31,14 @@ def read_stream(
 
 
 def counted_lines(feed: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """Each line that has all ``required`` values, once, with its UTC ``sale_day`` and its ``revenue``.
+    """Each line that has all ``required`` values, once, however late its repeats come.
 
-    Every id is remembered for good, which is the only way to catch a repeat however late it comes.
+    It gets its UTC ``sale_day`` and its ``revenue``, as far as ``feed`` has the columns for them. Select only the
+    columns that you need first, since all of them pass through the state.
     """
-    lines = (feed.dropna(subset=list(required)) if required else feed).dropDuplicates(["item_id"])
-    return lines.withColumns({"sale_day": utc_day("sold_at"), "revenue": line_revenue()})
+    lines = first_arrivals(feed.dropna(subset=list(required)) if required else feed, "item_id")
+    derived = {"sold_at": utc_day("sold_at").alias("sale_day"), "unit_price": line_revenue().alias("revenue")}
+    return lines.select("*", *(column for source, column in derived.items() if source in feed.columns))
 
 
 def following(spark: SparkSession, location: str, table: str) -> Lookup:

@@ -15,7 +15,8 @@ from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillwise.streaming.counters import PRICED_AND_DATED
 from tillwise.streaming.feeds import Lookup, counted_lines, current
-from tillwise.streaming.job import RunningTable, StreamJob
+from tillwise.streaming.job import StreamJob
+from tillwise.streaming.totals import RunningTable
 
 ACCEPTED_LINES = "accepted_lines"
 QUARANTINED_LINES = "quarantined_lines"

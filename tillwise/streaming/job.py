@@ -27,6 +27,7 @@ class StreamJob:
     A batch's writes are published together with its number and the id of its checkpoint. So a batch that Spark replays
     after a stop is not applied twice, and a lost checkpoint is an error. The checkpoint lies in the warehouse too,
     under the job's ``name``. ``appends_to`` names the tables that gain a folder with every batch and need compacting.
+    ``prepare`` runs before each batch, in a step of its own, to take up what other jobs have published meanwhile.
     """
 
     warehouse: Warehouse
@@ -34,13 +35,14 @@ class StreamJob:
     changes: DataFrame
     apply: Callable[[Transaction, DataFrame], None]
     result: Callable[[Snapshot], DataFrame]
-    output_mode: str = "append"
     appends_to: tuple[str, ...] = ()
+    prepare: Callable[[Transaction], None] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. Take a batch at the interval ``every``, or without it stop once the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.changes.writeStream.outputMode(self.output_mode).option("checkpointLocation", self._checkpoint)
+        writer = self.changes.writeStream.option("checkpointLocation", self._checkpoint)
+        self._prepare()
         with borrowing(self.changes.sparkSession, recommended_settings(self.changes.sparkSession)):
             return writer.foreachBatch(self._publish_batch).trigger(**trigger).start()
 
@@ -62,22 +64,32 @@ class StreamJob:
         files = FileSystem(self.warehouse.spark, self._checkpoint)
         return json.loads(files.read_text(f"{self._checkpoint}/metadata"))["id"]
 
+    def _prepare(self) -> None:
+        if self.prepare:
+            with self.warehouse.transaction() as change:
+                self.prepare(change)
+
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch down runs its stateful steps exactly once, replay or not. It also hands the rows to the
         # warehouse's session, where adaptive execution is on and can split hot keys.
-        with materialized(self.warehouse.spark, batch) as rows, self.warehouse.transaction() as change:
-            this = {"checkpoint": self._checkpoint_id(), "batch": batch_id}
-            previous = {**this, "batch": batch_id - 1} if batch_id else _BEFORE_FIRST_BATCH
-            published = change.marks.get(self.name, _BEFORE_FIRST_BATCH)
-            if published == previous:
-                self.apply(change, rows)
-                self._compact(change, batches=batch_id + 1)
-                change.marks[self.name] = this
-            elif published != this:
-                raise TableError(
-                    f"The stream {self.name} is at {this}, but its tables are at {published}. "
-                    "The checkpoint or the tables were lost or replaced; start the stream in a new warehouse."
-                )
+        with materialized(self.warehouse.spark, batch) as rows:
+            self._prepare()
+            with self.warehouse.transaction() as change:
+                self._apply_once(change, rows, batch_id)
+
+    def _apply_once(self, change: Transaction, rows: DataFrame, batch_id: int) -> None:
+        this = {"checkpoint": self._checkpoint_id(), "batch": batch_id}
+        previous = {**this, "batch": batch_id - 1} if batch_id else _BEFORE_FIRST_BATCH
+        published = change.marks.get(self.name, _BEFORE_FIRST_BATCH)
+        if published == previous:
+            self.apply(change, rows)
+            self._compact(change, batches=batch_id + 1)
+            change.marks[self.name] = this
+        elif published != this:
+            raise TableError(
+                f"The stream {self.name} is at {this}, but its tables are at {published}. "
+                "The checkpoint or the tables were lost or replaced; start the stream in a new warehouse."
+            )
 
     def _compact(self, change: Transaction, batches: int) -> None:
         """Merge folders the way a counter carries digits, so that folders and rewrites both grow like a logarithm."""
@@ -85,25 +97,3 @@ class StreamJob:
             batches //= FOLDERS_PER_COMPACTION
             for table in self.appends_to:
                 change.compact(table, FOLDERS_PER_COMPACTION)
-
-
-@dataclass(frozen=True)
-class RunningTable:
-    """A warehouse table with one row per ``key`` that takes a batch of changed keys at a time.
-
-    A change is a key's new values, or if ``additive`` what to add to them. A small table is rewritten with each batch.
-    A large one takes up to ``max_pending`` batches as appended files, which ``read`` merges, before it is rewritten.
-    """
-
-    name: str
-    key: tuple[str, ...]
-    additive: bool = False
-    max_pending: int = 0
-
-    def update(self, change: Transaction, changes: DataFrame) -> None:
-        """Take ``changes``, which must hold no key twice."""
-        change.upsert(self.name, changes, self.key, self.additive, self.max_pending)
-
-    def read(self, tables: Snapshot, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key is in ``only``."""
-        return tables.read(self.name, only)

@@ -9,10 +9,11 @@ from tillwise.operators.tiles import block_counts, pairs_within
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillwise.streaming.feeds import Lookup, current
-from tillwise.streaming.job import RunningTable, StreamJob
+from tillwise.streaming.job import StreamJob
+from tillwise.streaming.totals import RunningTable
 
 BASKET_MEMBERS = "live_basket_members"
-PAIR_COUNTS = RunningTable("live_pair_counts", ("name_a", "name_b"), additive=True, max_pending=16)
+PAIR_COUNTS = RunningTable("live_pair_counts", ("name_a", "name_b"), additive=True, max_pending=8)
 
 
 def _touched_baskets(tables: Snapshot, lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from tillwise.operators.skew import with_match_flag
 from tillwise.schema import Shop
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
-from tillwise.streaming.job import RunningTable, StreamJob
+from tillwise.streaming.job import StreamJob
+from tillwise.streaming.totals import RunningTable
 
 # Per order with lines: its value, its last update, and the day it is booked on, which is null while it is no sale.
-BOOKINGS = RunningTable("live_order_bookings", ("order_id",), max_pending=16)
+BOOKINGS = RunningTable("live_order_bookings", ("order_id",), max_pending=8)
 REVISED_REVENUE = RunningTable("live_revised_revenue", ("order_date",), additive=True)
 
 
