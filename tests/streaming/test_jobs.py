@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests import builders as build
 from tests.builders import day, feed_line, update
 from tests.streaming.inbox import Inbox
-from tests.support import assert_same_rows, rows, run_sql, settings, stopping_after
+from tests.support import assert_same_rows, rows, run_sql, stopping_after
 from tillwise.operators.sales import sales_fact
 from tillwise.plans.loading import bootstrap_if_empty
 from tillwise.plans.maintenance import upsert_catalog

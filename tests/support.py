@@ -18,17 +18,14 @@ from tillwise.operators.mart import mart_lines, monthly_sales_mart
 from tillwise.operators.metrics import compute_metrics
 from tillwise.operators.sales import FACT_COLUMNS, sales_fact
 from tillwise.plans import publishing
-from tillwise.schema import SCHEMAS
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
