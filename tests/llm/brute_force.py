@@ -110,3 +110,40 @@ def alignment_points(item: list, passage: list) -> int:
 def nearest(vectors: dict[int, list[float]], query_id: int, k: int) -> list[int]:
     scores = {other: np.dot(vector, vectors[query_id]) for other, vector in vectors.items() if other != query_id}
     return sorted(scores, key=lambda other: (-scores[other], other))[:k]
+
+
+def hard_negatives(vectors: list[tuple], anchor_ids: list[int], positives: int = 5, negatives: int = 10) -> list[tuple]:
+    """From usable ``(id, vector, label)``, each anchor and positive with its ranked negatives and the two scores."""
+    rows = {key: ([math.floor(256 * value) for value in vector], label) for key, vector, label in vectors}
+    triplets = []
+    for anchor in anchor_ids:
+        point, label = rows[anchor]
+        scores = {key: sum(a * b for a, b in zip(point, other)) for key, (other, _) in rows.items() if key != anchor}
+        ranked = sorted(scores, key=lambda key: (-scores[key], key))
+        for positive in [key for key in ranked if rows[key][1] == label][:positives]:
+            best = scores[positive]
+            hard = [key for key in ranked if rows[key][1] != label and 30 * best <= 100 * scores[key] <= 90 * best]
+            triplets += [(anchor, positive, at, key, best, scores[key]) for at, key in enumerate(hard[:negatives], 1)]
+    return sorted(triplets)
+
+
+def terms(text: str | None) -> Counter:
+    return Counter(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))
+
+
+def ranked_documents(docs: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
+    """``(query, rank, document, score)`` by scoring every document for every query."""
+    bags = [(key, bag) for key, text in docs if key is not None and (bag := terms(text))]
+    size, total = len(bags), sum(bag.total() for _, bag in bags)
+    holders = Counter(term for _, bag in bags for term in bag)
+
+    def score(query: Counter, bag: Counter) -> int:
+        norm = 75 + 25 * bag.total() * size // total
+        weights = {term: math.floor(1000 * math.log((2 * size + 2) / (2 * holders[term] + 1))) for term in query}
+        return sum(weights[term] * (10**9 * bag[term] // (1000 * bag[term] + 12 * norm)) for term in query.elements())
+
+    found = []
+    for query, text in queries:
+        best = sorted((-points, key) for key, bag in bags if (points := score(terms(text), bag)))[:k]
+        found += [(query, rank, key, -points) for rank, (points, key) in enumerate(best, 1)]
+    return sorted(found)

@@ -1,5 +1,7 @@
 """The ready-made corpus queries and the pipeline on the sample tables."""
 
+import html
+import re
 import zlib
 
 import pytest
@@ -8,10 +10,12 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 from tests.llm.texts import ODD_TEXTS, edited, frame_of, prose, stored_rows
-from tests.support import physical_plan, rows
+from tests.support import assert_same_rows, physical_plan, rows, run_sql
 from tillwise.llm import queries
 from tillwise.sources.scratch import materialize
 
+PAGE_COLUMNS = ("page_id", "url", "html")
+
 
 @pytest.fixture(scope="module")
 def docs(sample_dir) -> list[tuple]:
@@ -67,6 +71,21 @@ def test_nearest_neighbours(spark, sample_dir):
     assert len(found) == len(true) and len(true.intersection(found)) >= 0.9 * len(true)
 
 
+def test_page_texts(spark, sample_dir):
+    def article(markup):
+        blocks = re.split("</?(?:h1|p|b|br)>", re.search("(?s)<article>(.*)</article>", markup)[1])
+        return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+
+    pages = sorted((key, url, article(page)) for key, url, page in stored_rows(sample_dir, "pages", *PAGE_COLUMNS))
+    found = queries.page_texts(spark, sample_dir)
+    assert rows(found) == [(*page, len(page[2])) for page in pages]
+    assert "Exchange" not in physical_plan(found)
+
+
+def test_benchmark_search(spark, sample_dir):
+    assert_same_rows(queries.benchmark_search(spark, sample_dir), run_sql(queries.BENCHMARK_SEARCH_SQL, sample_dir))
+
+
 def write_corpus(spark, folder, docs, items):
     documents = frame_of(spark, docs).selectExpr("*", "bigint(length(text)) AS n_chars")
     documents.write.parquet(f"{folder}/documents.parquet")

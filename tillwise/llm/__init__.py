@@ -1,9 +1,9 @@
 """Preparing text corpora for language-model training. Nothing else in the library depends on this package.
 
-* Cleaning: ``toxicity``, ``secret_scan``, ``decontamination``.
+* Cleaning: ``main_text``, ``toxicity``, ``secret_scan``, ``decontamination``.
 * Removing repeats: ``near_duplicates``, ``repeated_lines``, ``repeated_passages``.
 * Tokens: ``token_counts``, ``byte_pairs``.
-* Archives and search: ``warc``, ``neighbours``.
+* Archives and search: ``warc``, ``neighbours``, ``lexical``, ``hard_negatives``.
 * ``queries`` applies each of them to the standard tables.
 
 Text operators take a DataFrame and the names of its integer id and its text column. Other columns may have any names.

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.skew import shuffle_partitions
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
@@ -52,6 +55,18 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(lot < share).orderBy(lot).limit(size)
 
 
+def in_tiles(
+    indexed: DataFrame, asking: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``work`` on the rows that two tables have for each ``shard`` of an index and ``block`` of queries.
+
+    Such tiles take long for their size, so Spark is not left to merge them into few tasks.
+    """
+    tile, tasks = ["shard", "block"], shuffle_partitions(indexed)
+    left, right = (side.toDF(*side.columns).repartition(tasks, *tile).groupBy(tile) for side in (indexed, asking))
+    return left.cogroup(right).applyInArrow(lambda shard, block: work(shard, block), schema)
+
+
 class Rewrite:
     """Carries a table's other columns through an operator that changes its texts.
 

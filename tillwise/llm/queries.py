@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import byte_pairs, neighbours
 from tillwise.llm.decontamination import find_leaks
+from tillwise.llm.lexical.index import build_lexical_index
+from tillwise.llm.lexical.search import search
+from tillwise.llm.main_text.extraction import extract_main_text
 from tillwise.llm.near_duplicates import near_duplicate_classes
 from tillwise.llm.repeated_lines import remove_repeated_lines
 from tillwise.llm.repeated_passages import remove_repeated_passages
@@ -28,6 +31,46 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 
+# What ``benchmark_search`` returns, in DuckDB's dialect: every item scored against every document.
+BENCHMARK_SEARCH_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT DISTINCT false, item_id, text FROM benchmark
+),
+terms AS (
+    SELECT is_document, id, translate(term, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term,
+           count(*) AS tf
+    FROM (SELECT *, unnest(regexp_extract_all(text, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts)
+    WHERE id IS NOT NULL
+    GROUP BY ALL
+),
+lengths AS (
+    SELECT id, count(*) OVER () AS documents, 75 + 25 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m
+    FROM terms
+    WHERE is_document
+    GROUP BY id
+),
+postings AS (
+    SELECT id, term, 1000000000 * tf // (1000 * tf + 12 * m) AS impact,
+           floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight
+    FROM terms
+    JOIN lengths USING (id)
+    WHERE is_document
+),
+scores AS (
+    SELECT q.id AS item_id, p.id AS doc_id, sum(q.tf * weight * impact)::BIGINT AS score
+    FROM terms q
+    JOIN postings p USING (term)
+    WHERE NOT q.is_document
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 20
+"""
+
 
 def open_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -150,3 +193,15 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product."""
     embeddings = open_table(spark, data_dir, "embeddings")
     return neighbours.search(neighbours.build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, and its length in code points."""
+    pages = extract_main_text(open_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents that match its words best."""
+    index = build_lexical_index(open_table(spark, data_dir, "documents"))
+    return search(index, open_table(spark, data_dir, "benchmark"), k=20)

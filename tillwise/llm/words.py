@@ -12,7 +12,7 @@ from tillwise.llm.arrays import draw, mix, offsets_of, owners, ranges, to_string
 WHITESPACE = b" \t\n\v\f\r"
 
 _NOT_WHITESPACE = bytes(byte not in WHITESPACE for byte in range(256))
-_ALPHANUMERIC = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
+ALPHANUMERIC = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_SPAN = 64
 
@@ -42,12 +42,13 @@ def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 class Words:
     """The words of several texts in one sequence. Text ``i`` has the words from ``offsets[i]`` to ``offsets[i + 1]``.
 
-    Words end at ASCII white space. ``plain`` words are lower-cased and also end at punctuation.
+    Words end at ASCII white space, unless ``word_bytes`` has other flags for the 256 bytes. ``plain`` words are
+    lower-cased and also end at punctuation.
     """
 
-    def __init__(self, texts: pa.Array, plain: bool = False):
+    def __init__(self, texts: pa.Array, plain: bool = False, word_bytes: bytes = _NOT_WHITESPACE):
         self.data, self.text_offsets = concatenated(pc.utf8_lower(texts) if plain else texts)
-        self._inside = np.frombuffer(bytearray(self.data).translate(_ALPHANUMERIC if plain else _NOT_WHITESPACE), bool)
+        self._inside = np.frombuffer(bytearray(self.data).translate(ALPHANUMERIC if plain else word_bytes), bool)
         if plain:
             self._exclude_wide_punctuation()
         edges = np.flatnonzero(self._inside[1:] != self._inside[:-1]) + 1
