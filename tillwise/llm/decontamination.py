@@ -1,7 +1,6 @@
 """Finding benchmark items in training texts, even if they were edited.
 
-1. *Seed.* Every n-gram of an item is a seed. Keeping only the rare ones would let an edit of just those hide a copy,
-   and would make a document's verdict depend on the rest of the corpus.
+1. *Seed.* One pass over the corpus finds out which of the items' n-grams are rare; see ``seeds``.
 2. *Join.* Tasks cut out the passages around n-grams that a Bloom filter takes for seeds, and a join on the seeds pairs
    them with items. Only those passages are shuffled, and the benchmark may have any size.
 3. *Align.* Smith-Waterman finds the best local alignment of each pair, word by word.
@@ -14,13 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import from_lists, offsets_of, owners, ranges, slices, to_lists, window_hashes
-from tillwise.llm.bloom import BloomFilter
+from tillwise.llm.arrays import from_lists, offsets_of, owners, ranges, slices, to_lists
 from tillwise.llm.corpus import texts_of, without_ids
-from tillwise.llm.words import Words
+from tillwise.llm.seeds import GramFinder, choose_seeds, item_positions, plain_words
 from tillwise.operators.skew import salt_of
 from tillwise.sources.scratch import materialize
 
@@ -37,21 +35,31 @@ _PAIRS_AT_ONCE = 64
 class LeakRule:
     """What counts as a leak. Words are compared in lower case and without punctuation.
 
-    An alignment is a leak if it earns ``min_score`` of the points of a verbatim copy, but at least those of
-    ``few_words`` words; shorter items have to be verbatim. The points of ``many_words`` words are enough for any item.
+    An alignment must earn ``min_score`` of the points of a verbatim copy, but at least those of ``few_words`` words;
+    shorter items have to be verbatim. An excerpt with the points of ``many_words`` words is enough for any item.
 
-    A seed is ``seed_words`` consecutive words. A text is aligned with an item around the seeds that they share, so a
-    copy has to keep at least one.
+    Stock wording, which many items share, is weaker evidence. So the item's own words must reach ``min_score`` or
+    ``many_words`` by themselves, unless the alignment earns the points of ``passage_words`` words or ``nearly_whole``
+    of a verbatim copy's.
     """
 
     min_score: float = 0.5
     few_words: int = 8
     many_words: int = 13
-    seed_words: int = 3
+    passage_words: int = 32
+    nearly_whole: float = 0.8
 
     def points_needed(self, item_words: int) -> float:
         return MATCH * min(item_words, self.many_words, max(self.few_words, self.min_score * item_words))
 
+    def own_points_needed(self, points: int, item_words: int, own_words: int) -> float:
+        if points >= MATCH * min(self.passage_words, self.nearly_whole * item_words):
+            return 0
+        return MATCH * min(self.many_words, self.min_score * own_words)
+
+    def stock_suffices(self, stock_words: Column, item_words: Column) -> Column:
+        return stock_words >= F.least(F.lit(self.passage_words), self.nearly_whole * item_words)
+
 
 def find_leaks(
     docs: DataFrame,
@@ -67,21 +75,26 @@ def find_leaks(
     of the best alignment in the document. Of equally good ones, the earliest is given.
 
     Items with the same words are reported once, under the lowest ``item_id``, or with ``every_id`` under each of their
-    ids. Texts and items that are null or shorter than a seed match nothing. Documents without an id are left out, and
-    rows that share an id are one document.
+    ids. Texts and items that are null or have no word match nothing, and an item of one or two words only if it is
+    rare. Documents without an id are left out, and rows that share an id are one document. Other columns are ignored.
+    If either table is empty there are no leaks. A text of any length is searched whole, with about forty times its
+    size in memory.
     """
     texts = texts_of(docs, id_col, text_col).where("id IS NOT NULL")
-    items = materialize(_distinct_items(texts_of(items, "item_id", "text"), rule))
-    seeds = materialize(items.select(F.explode(F.array_distinct("grams")).alias("seed"), "item"))
+    items = materialize(_distinct_items(texts_of(items, "item_id", "text")))
+    positions = materialize(item_positions(items))
+    seeds = materialize(choose_seeds(texts, positions, rule.stock_suffices))
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
-    passages = materialize(_passages(texts, BloomFilter(seeds.select("seed")), longest * _REACH, rule))
+    passages = materialize(_passages(texts, GramFinder(seeds), longest * _REACH))
 
-    pairs = _pairs(passages, seeds).join(items.drop("grams", "item_ids"), "item")
+    stock = positions.groupBy("item").agg(F.collect_list(F.when(F.col("is_stock"), F.col("at"))).alias("stock"))
+    pairs = _pairs(passages, seeds).join(materialize(items.drop("item_ids").join(stock, "item")), "item")
     pairs = pairs.join(passages.select(*_PASSAGE, "words"), _PASSAGE)
     reach = F.size("item_words") * _REACH
     low = F.greatest(F.col("first_hit") - reach, F.lit(0))
     near_hits = F.slice("words", (low + 1).cast("int"), (F.col("last_hit") + reach - low).cast("int"))
-    pairs = pairs.select("id", "item_id", "item_words", (F.col("start") + low).alias("start"), near_hits.alias("words"))
+    start = (F.col("start") + low).alias("start")
+    pairs = pairs.select("id", "item_id", "item_words", "stock", start, near_hits.alias("words"))
     schema = "id long, item_id long, score double, first_word long, end_word long"
     leaks = pairs.mapInArrow(lambda batches: (_align_pairs(batch, rule) for batch in batches), schema)
     best = F.min(F.struct(-F.col("score"), "first_word", "end_word", "score")).alias("best")
@@ -142,32 +155,25 @@ def best_points(items: pa.ListArray, passages: pa.ListArray) -> np.ndarray:
     return best
 
 
-def _distinct_items(items: DataFrame, rule: LeakRule) -> DataFrame:
+def _distinct_items(items: DataFrame) -> DataFrame:
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words = Words(batch["text"], plain=True)
-            grams, offsets = words.shingles(rule.seed_words)
-            lists = [to_lists(words.hashes().view(np.int64), words.offsets), to_lists(grams.view(np.int64), offsets)]
-            yield pa.record_batch([batch["id"], *lists], names=["id", "words", "grams"])
+            words = plain_words(batch["text"])
+            yield pa.record_batch({"id": batch["id"], "words": to_lists(words.hashes().view(np.int64), words.offsets)})
 
-    rows = items.mapInArrow(split, "id long, words array<long>, grams array<long>")
-    copies = rows.where(F.size("words") >= rule.seed_words).groupBy(F.xxhash64("words").alias("item"))
-    distinct = copies.agg(F.min("id"), F.collect_set("id"), F.first("words"), F.first("grams"))
-    return distinct.toDF("item", "item_id", "item_ids", "item_words", "grams")
+    rows = items.mapInArrow(split, "id long, words array<long>").where(F.size("words") > 0)
+    distinct = rows.groupBy(F.xxhash64("words")).agg(F.min("id"), F.collect_set("id"), F.first("words"))
+    return distinct.toDF("item", "item_id", "item_ids", "item_words")
 
 
-def _passages(texts: DataFrame, seeds: BloomFilter, reach: int, rule: LeakRule) -> DataFrame:
+def _passages(texts: DataFrame, seeds: GramFinder, reach: int) -> DataFrame:
     """The word hashes within ``reach`` of possible seeds, merged where they overlap, and where the seeds are."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words = Words(batch["text"], plain=True)
+            words = plain_words(batch["text"])
             hashes = words.hashes()
-            grams = window_hashes(hashes, rule.seed_words)
-            hits = seeds.may_hold(grams)
-            text = np.searchsorted(words.offsets, hits, "right") - 1
-            whole = hits + rule.seed_words <= words.offsets[text + 1]
-            hits, text = hits[whole], text[whole]
+            grams, _, hits, text = seeds.find(words, hashes)
             if not len(hits):
                 continue
             low, high = np.maximum(hits - reach, words.offsets[text]), np.minimum(hits + reach, words.offsets[text + 1])
@@ -179,12 +185,12 @@ def _passages(texts: DataFrame, seeds: BloomFilter, reach: int, rule: LeakRule)
                     "version": batch["version"].take(text),
                     "start": low - words.offsets[text],
                     "words": to_lists(hashes[ranges(low, high - low)].view(np.int64), offsets_of(high - low)),
-                    "seed": to_lists(grams[hits].view(np.int64), bounds),
+                    "gram": to_lists(grams, bounds),
                     "at": to_lists(hits - np.repeat(low, np.diff(bounds)), bounds),
                 }
             )
 
-    schema = "id long, version long, start long, words array<long>, seed array<long>, at array<long>"
+    schema = "id long, version long, start long, words array<long>, gram array<long>, at array<long>"
     return texts.withColumn("version", F.xxhash64("text")).mapInArrow(cut, schema)
 
 
@@ -193,14 +199,14 @@ def _pairs(passages: DataFrame, seeds: DataFrame) -> DataFrame:
 
     The join is salted, so that no one task makes all the pairs of a seed that is in many texts and many items.
     """
-    hits = passages.select(*_PASSAGE, salt_of(*_PASSAGE).alias("salt"), F.inline(F.arrays_zip("seed", "at")))
-    holders = hits.select("seed", "salt").distinct().join(seeds, "seed")
-    pairs = hits.join(holders, ["seed", "salt"]).groupBy(*_PASSAGE, "item")
+    hits = passages.select(*_PASSAGE, salt_of(*_PASSAGE).alias("salt"), F.inline(F.arrays_zip("gram", "at")))
+    holders = hits.select("gram", "salt").distinct().join(seeds, "gram")
+    pairs = hits.join(holders, ["gram", "salt"]).groupBy(*_PASSAGE, "item")
     return pairs.agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
 
 
 def _align_pairs(pairs: pa.RecordBatch, rule: LeakRule) -> pa.RecordBatch:
-    """Most pairs share a common phrase and no more, so all are scored in bulk and only the leaks are located."""
+    """Most pairs share a seed and no more, so all are scored in bulk and only the leaks are located."""
     lengths = pairs["item_words"].value_lengths().to_numpy()
     order, points = np.argsort(-lengths), np.zeros(len(pairs), np.int64)
     for at in range(0, len(pairs), _PAIRS_AT_ONCE):
@@ -210,6 +216,10 @@ def _align_pairs(pairs: pa.RecordBatch, rule: LeakRule) -> pa.RecordBatch:
 
     scores, spans = points / (MATCH * lengths), np.tile(pairs["start"].to_numpy(), (2, 1))
     for row in np.flatnonzero(leaked):
-        spans[:, row] += align(pairs["item_words"][row].values.to_numpy(), pairs["words"][row].values.to_numpy())[1:]
+        item, stock, passage = (pairs[name][row].values.to_numpy() for name in ("item_words", "stock", "words"))
+        spans[:, row] += align(item, passage)[1:]
+        if len(stock) and (needed := rule.own_points_needed(points[row], len(item), len(item) - len(stock))):
+            own_words = np.where(np.isin(np.arange(len(item)), stock), 0, item)
+            leaked[row] = align(own_words, passage)[0] >= needed
     ids = {"id": pairs["id"], "item_id": pairs["item_id"]}
     return pa.record_batch({**ids, "score": scores, "first_word": spans[0], "end_word": spans[1]}).filter(leaked)
