@@ -28,7 +28,7 @@ from tillwise.llm.words import Words
 from tillwise.operators.skew import splittable
 from tillwise.sources.scratch import materialize
 
-RARE_COST = 32
+RARE_COST, RARE_OCCURRENCES = 8, 32
 # Stock wording is covered by phrases of this many words that more than this many different items have.
 PHRASE_WORDS, FEW_ITEMS = 5, 4
 
@@ -99,7 +99,7 @@ def choose_seeds(
     """``(gram, width, item)`` for the seeds of ``item_positions`` that occur in ``texts``.
 
     ``stock_suffices`` tells from an item's numbers of stock words and of all words whether the former could be a leak.
-    An item of one or two words is its own seed, if the corpus has it at most ``RARE_COST`` times in all.
+    An item of one or two words is its own seed, if the corpus has it at most ``RARE_OCCURRENCES`` times in all.
     """
     in_item = Window.partitionBy("item")
     placed = positions.withColumn("suffices", stock_suffices(F.count_if("is_stock").over(in_item), F.col("size")))
@@ -107,14 +107,14 @@ def choose_seeds(
     grams = placed.selectExpr("item", "at", "size", "starts_stock", "is_stock", "suffices", listed)
     grams = materialize(grams.dropna(subset="gram"))
 
-    spread = F.when(F.col("size") < 3, F.col("occurrences")).otherwise(F.col("contexts"))
     # Items that share a passage all leak with it, so none of their alignments is needless.
-    cost = F.zeroifnull(spread) * F.expr("if(is_stock AND suffices, 1, holders)")
+    cost = F.expr("zeroifnull(contexts) * if(is_stock AND suffices, 1, holders)")
+    is_rare = F.when(F.col("size") < 3, F.col("occurrences") <= RARE_OCCURRENCES).otherwise(cost <= RARE_COST)
     known = grams.join(_holders(grams, "gram"), "gram").join(_corpus_counts(texts, GramFinder(grams)), "gram", "left")
     phrase = Window.partitionBy("item", "width").orderBy("at").rowsBetween(0, PHRASE_WORDS - 3)
     own = F.struct(cost.alias("cost"), "gram")
     needs_seed = F.expr(f"width = 3 AND (at = 0 OR at + {PHRASE_WORDS} <= size) AND (suffices OR NOT starts_stock)")
-    chosen = F.array(F.when(cost <= RARE_COST, own), F.when(needs_seed, F.min(own).over(phrase))).alias("chosen")
+    chosen = F.array(F.when(is_rare, own), F.when(needs_seed, F.min(own).over(phrase))).alias("chosen")
     seeds = known.select("width", "item", chosen).select(F.inline("chosen"), "width", "item")
     return seeds.where("cost > 0").drop("cost").distinct()
 
