@@ -84,6 +84,14 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def to_matrix(lists: pa.ListArray | pa.ChunkedArray, dtype: type, width: int | None = None) -> np.ndarray:
+    """Lists as rows of ``width`` numbers, by default as many as the longest has. Missing ones are 0."""
+    values, sizes = pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()
+    matrix = np.zeros((len(sizes), sizes.max(initial=width or 1)), dtype)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
+    return matrix[:, :width]
+
+
 def to_strings(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.StringArray:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 

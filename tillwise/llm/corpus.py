@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.ranking import with_row_numbers
 from tillwise.operators.skew import shuffle_partitions
 
 
@@ -55,6 +56,11 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(lot < share).orderBy(lot).limit(size)
 
 
+def cut_in_order(rows: DataFrame, part: str, size: int, *order: Column | str) -> DataFrame:
+    """The rows, written down in a total ``order``, with the number of their ``part`` of ``size`` rows."""
+    return with_row_numbers(rows, part, *order).withColumn(part, F.expr(f"({part} - 1) div {size}"))
+
+
 def in_tiles(
     indexed: DataFrame, asking: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import from_lists, offsets_of, owners, ranges, to_lists
+from tillwise.llm.arrays import offsets_of, to_lists, to_matrix
 from tillwise.llm.box_tree import Branch, Leaf, WindowSearch, pack, tiles
-from tillwise.llm.corpus import column, in_tiles
-from tillwise.operators.ranking import top_k_per_group, with_row_numbers
+from tillwise.llm.corpus import column, cut_in_order, in_tiles
+from tillwise.operators.ranking import top_k_per_group
 from tillwise.sources.scratch import materialize
 
 # A task holds one shard and one block of anchors.
@@ -77,7 +77,7 @@ def build_box_index(
     point = F.transform("vector", lambda value: F.floor(value * scale)).alias("point")
     rows = rows.where(F.forall("vector", lambda value: F.abs(value) < math.inf))
     distinct = rows.groupBy("id").agg(F.min(F.struct("label", point)).alias("row")).select("id", "row.*")
-    rows = _cut(distinct, "shard", SHARD_ROWS, "label", F.get("point", 0), "id")
+    rows = cut_in_order(distinct, "shard", SHARD_ROWS, "label", F.get("point", 0), "id")
     schema = "shard long, ids array<long>, labels array<long>, points array<long>, low array<long>, high array<long>"
     leaves = rows.groupBy("shard").applyInArrow(_pack_leaves, schema)
     return BoxIndex(rows, materialize(leaves), math.ceil(rows.count() / SHARD_ROWS))
@@ -108,14 +108,10 @@ def mine_hard_negatives(index: BoxIndex, anchor_ids: DataFrame, hardness: Hardne
     )
 
 
-def _cut(rows: DataFrame, part: str, size: int, *order: Column | str) -> DataFrame:
-    return with_row_numbers(rows, part, *order).withColumn(part, F.expr(f"({part} - 1) div {size}"))
-
-
 def _anchors(index: BoxIndex, anchor_ids: DataFrame) -> DataFrame:
     """Blocks follow the labels, so that a block's positives lie in few shards."""
     anchors = index.rows.join(anchor_ids.toDF("id").distinct(), "id", "left_semi").drop("shard")
-    return _cut(anchors, "block", BLOCK_ANCHORS, "label", "id").withColumnRenamed("id", "anchor_id")
+    return cut_in_order(anchors, "block", BLOCK_ANCHORS, "label", "id").withColumnRenamed("id", "anchor_id")
 
 
 def _window(name: Column, low: Column, high: Column) -> Column:
@@ -139,18 +135,9 @@ def _search(index: BoxIndex, visits: DataFrame, k: int, same_label: bool) -> Dat
     return top_k_per_group(found, ["anchor_id", "window"], k, F.desc("score"), "id")
 
 
-def _matrix(lists: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Lists as rows of ``width`` numbers, by default as many as the longest has. Missing ones are 0."""
-    values, offsets = from_lists(lists.combine_chunks())
-    sizes = np.diff(offsets)
-    matrix = np.zeros((len(sizes), max(sizes.max(), width or 1)), np.int64)
-    matrix[owners(sizes), ranges(0, sizes)] = values
-    return matrix[:, :width]
-
-
 def _pack_leaves(shard: pa.Table) -> pa.Table:
     shard = shard.sort_by("id")
-    points = _matrix(shard["point"])
+    points = to_matrix(shard["point"], np.int64)
     leaves = list(tiles(points, LEAF_ROWS))
     order, offsets = np.concatenate(leaves), offsets_of([len(rows) for rows in leaves])
     points, corners = points[order], np.arange(len(leaves) + 1) * points.shape[1]
@@ -167,8 +154,8 @@ def _pack_leaves(shard: pa.Table) -> pa.Table:
 
 
 def _search_tile(leaves: pa.Table, anchors: pa.Table, k: int, same_label: bool) -> pa.Table:
-    lows, highs = _matrix(leaves["low"]), _matrix(leaves["high"])
-    queries = _matrix(anchors["point"], lows.shape[1])
+    lows, highs = to_matrix(leaves["low"], np.int64), to_matrix(leaves["high"], np.int64)
+    queries = to_matrix(anchors["point"], np.int64, lows.shape[1])
     extent = np.abs(np.vstack([lows, highs]).astype(float)).max(axis=0)
     if (np.abs(queries.astype(float)) @ extent).max() >= _LONGEST / 2:
         raise OverflowError("The scores of these vectors may not fit into 64 bits; use a smaller scale.")

@@ -1,12 +1,13 @@
 """Approximate search for the largest inner products, with a permutation index.
 
 See Amato, Gennaro and Savino, "MI-File: using inverted files for scalable approximate similarity search" (2014). A
-vector is represented by its nearest pivots in order, and is posted in the inverted file of each. A query reads the
-files of its own nearest pivots, ranks the vectors by the footrule distance between the two orders, and computes exact
-inner products for the best.
+vector is represented by its nearest pivots in order, and is posted in the inverted files of the first few. A query
+reads only the files of its own nearest pivots, ranks their vectors by the footrule distance between the two orders, and
+computes exact inner products for the best.
 
-The index is sharded by id and not by pivot, so a dense cluster or a vector with many copies makes no hot partition.
-Queries visit the shards in blocks of the same size, which shuffles least for the memory that a task needs.
+The postings are stored in order of pivot and cut into shards of equal size, so a dense cluster or a vector with many
+copies makes no hot partition. A query is sent only to the shards that hold its files. How many files it has to read is
+measured against brute force: a few on clustered vectors, but a good share of all on a high-dimensional sphere.
 """
 
 from __future__ import annotations
@@ -14,76 +15,92 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import groups, to_lists
-from tillwise.llm.corpus import bounded_sample, column
+from tillwise.llm.arrays import offsets_of, ranges, to_lists, to_matrix
+from tillwise.llm.corpus import bounded_sample, column, cut_in_order, in_tiles
 from tillwise.operators.ranking import top_k_per_group
-from tillwise.operators.skew import shuffle_partitions
 from tillwise.sources.scratch import materialize
 
 SHARD_ROWS = BLOCK_ROWS = 8192
-# A task holds the distances of this many vectors at a time.
+# A task holds the distances to all pivots of this many vectors at a time.
 STEP_ROWS = 1024
 PROBES = 256
 
 
 @dataclass(frozen=True)
 class Pivots:
-    """Reference points on a sphere with one more dimension than the vectors, and how many of them describe a vector.
+    """Reference points on a sphere with one more dimension than the vectors.
 
     That dimension lifts every indexed vector to the length ``radius`` and is 0 for a query. The nearest lifted vector
-    is then the one with the largest inner product, whatever the vectors' lengths.
+    is then the one with the largest inner product, whatever the vectors' lengths. A vector is described by its
+    ``prefix`` nearest pivots, and posted under the first ``postings`` of them.
     """
 
     points: np.ndarray
     radius: float
     prefix: int
+    postings: int
 
-    def nearest(self, vectors: np.ndarray, lift: bool) -> np.ndarray:
-        """For each vector, the numbers of its nearest pivots, the nearest first."""
-        products = _lifted(vectors, self.radius) @ self.points.T if lift else vectors @ self.points[:, :-1].T
-        return np.argsort(-products, axis=1, kind="stable")[:, : self.prefix].astype(np.int16)
+    def nearest(self, vectors: pa.ListArray | pa.ChunkedArray, lift: bool) -> np.ndarray:
+        """For each vector, the numbers of all pivots, the nearest first."""
+        matrix = to_matrix(vectors, np.float64, self.points.shape[1] - 1)
+        products = _lifted(matrix, self.radius) @ self.points.T if lift else matrix @ self.points[:, :-1].T
+        return np.argsort(-products, axis=1, kind="stable").astype(np.int32)
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``entries`` has ``id``, ``vector`` and ``pivots`` for all ``size`` vectors. ``sample`` holds a bounded few."""
+    """``entries`` has each ``id``, ``vector`` and its ``pivots``, and ``files`` has them by ``pivot`` and ``shard``."""
 
     entries: DataFrame
-    size: int
+    files: DataFrame
+    file_sizes: np.ndarray
     pivots: Pivots
-    sample: np.ndarray
+
+
+class Effort(NamedTuple):
+    """How many ``files`` a query reads, and the ``share`` of their vectors that it reranks."""
+
+    files: int
+    share: float
 
 
 def build_index(
     vectors: DataFrame,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    pivots: int = 512,
     prefix: int = 64,
-    sample_size: int = SHARD_ROWS,
+    postings: int = 2,
+    sample_size: int = 8192,
 ) -> PermutationIndex:
-    """Index every usable vector by its ``prefix`` nearest pivots, which are drawn from at most ``sample_size`` vectors.
+    """Index all n usable vectors by ``4 * sqrt(n)`` pivots, which are drawn from at most ``sample_size`` vectors.
 
-    Rows without an id take no part. Nor do vectors that are null, empty or zero, that hold a null or non-finite value,
-    or whose dimension is not the most common one. Of rows that share an id, the lowest vector stands for all.
+    Rows without an id take no part. Nor do vectors that are null, empty or zero, or that hold a null or non-finite
+    value. A vector that is shorter than another counts as if it went on with zeros. Of rows that share an id, the
+    lowest vector stands for all. Other columns are ignored, and an empty table gives an empty index.
     """
     usable = materialize(_usable(vectors, id_col, vector_col))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
-    shapes = usable.groupBy(F.size("vector").alias("dimension")).agg(F.count("*").alias("size"), F.max(length))
-    dimension, size, radius = shapes.orderBy(F.desc("size"), "dimension").first() or (1, 0, 1.0)
-    usable = usable.where(F.size("vector") == dimension)
+    size, dimension, radius = usable.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
+    points = np.ones((1, 2))
+    if size:
+        sample = to_matrix(bounded_sample(usable, "id", sample_size).toArrow()["vector"], np.float64, dimension)
+        distinct = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+        points = _lifted(distinct[: math.ceil(4 * math.sqrt(size))], radius)
+    pivots = Pivots(points, radius or 1.0, min(prefix, len(points)), min(postings, prefix, len(points)))
 
-    sample = _sampled(usable, sample_size, dimension)
-    distinct = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-    chosen = Pivots(_lifted(distinct[:pivots], radius), radius, min(prefix, pivots, len(distinct)))
-    return PermutationIndex(materialize(_with_pivots(usable, chosen, lift=True)), size, chosen, sample)
+    entries = materialize(_with_pivots(usable, pivots))
+    posted = entries.withColumn("pivot", F.explode(F.slice("pivots", 1, pivots.postings)))
+    files = cut_in_order(posted, "shard", SHARD_ROWS, "pivot", "id")
+    sizes = dict(files.groupBy("pivot").count().collect())
+    return PermutationIndex(entries, files, np.array([sizes.get(pivot, 0) for pivot in range(len(points))]), pivots)
 
 
 def search(
@@ -97,62 +114,49 @@ def search(
     """The ``k`` nearest found for each usable query: ``query_id``, ``rank`` from 1, the vector's id and ``score``.
 
     The score is the exact inner product in double precision, and ties go to the smaller id. A query never finds its own
-    id. How much of a shard is reranked is measured: as much as it takes to reach ``recall`` against brute force, for
-    at most ``PROBES`` queries on the index's sample.
-    """
-    dimension = index.sample.shape[1]
-    usable = _usable(queries, id_col, vector_col).where((F.size("vector") == dimension) & F.lit(index.size > 0))
-    asked = materialize(_with_pivots(usable, index.pivots, lift=False))
-    share = rerank_share(index, _sampled(asked, PROBES, dimension), k, recall)
-    shards, blocks = index.size // SHARD_ROWS + 1, asked.count() // BLOCK_ROWS + 1
-
-    def spread(rows: DataFrame, own: str, parts: int, every: str, others: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)))
-        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-
-    posted = spread(index.entries, "shard", shards, "block", blocks).withColumn("asks", F.lit(False))
-    asking = spread(asked, "block", blocks, "shard", shards).withColumn("asks", F.lit(True))
-    tiles = posted.unionByName(asking).withColumn("tile", F.col("shard") * blocks + F.col("block"))
-    tiles = tiles.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile", "id")
-    found = tiles.mapInArrow(
-        lambda batches: (best for tile in groups(batches, "tile") for best in _search_tile(tile, k, share)),
-        "query_id long, id long, score double",
-    )
-    ranked = top_k_per_group(found, ["query_id"], k, F.desc("score"), "id")
-    return ranked.select("query_id", F.col("place").alias("rank"), F.col("id").alias(id_col), "score")
-
-
-def rerank_share(index: PermutationIndex, probes: np.ndarray, k: int, recall: float) -> float:
-    """The share of the index's sample, in footrule order, that holds ``recall`` of the probes' true neighbours."""
-    if not len(probes):
-        return 1.0
-    distances = footrule(index.pivots.nearest(probes, lift=False), index.pivots.nearest(index.sample, lift=True))
-    places = np.argsort(np.argsort(distances, axis=1, kind="stable"), axis=1)
-    nearest = np.argsort(-(probes @ index.sample.T), axis=1, kind="stable")[:, : k + 1]
-    return float(np.quantile(np.take_along_axis(places, nearest, axis=1), recall) + 1) / len(index.sample)
-
-
-def footrule(queries: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """The footrule distance of each query's order of pivots to each entry's. An absent pivot counts as next in order.
-
-    Orders without a common pivot are farthest apart, and each common pivot takes something off that. So only the pairs
-    that meet in a pivot's inverted file are touched.
+    id, and gets fewer than ``k`` rows only if there are no more vectors. The search takes the ``needed_effort`` for
+    ``recall``; with a recall of 1 it is exact.
     """
-    prefix = queries.shape[1]
-    distances = np.full((len(queries), len(entries)), prefix * (prefix + 1), np.min_scalar_type(prefix * (prefix + 1)))
-    count = int(max(queries.max(), entries.max())) + 1
-    for (asking, weights), (posted, others) in zip(_inverted_files(queries, count), _inverted_files(entries, count)):
-        cells = (asking[:, None] * len(entries) + posted).ravel()
-        distances.reshape(-1)[cells] -= 2 * np.minimum.outer(weights, others).ravel().astype(distances.dtype)
-    return distances
+    asked = materialize(_usable(queries, id_col, vector_col))
+    best = _search(index, asked, k, needed_effort(index, asked, k, recall))
+    return best.select("query_id", F.col("place").alias("rank"), F.col("id").alias(id_col), "score")
 
 
-def _inverted_files(orders: np.ndarray, pivots: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each pivot, the rows that list it, and how far from the end of their lists."""
-    by_pivot = np.argsort(orders.ravel(), kind="stable")
-    rows, positions = np.divmod(by_pivot, orders.shape[1])
-    cuts = np.searchsorted(orders.ravel()[by_pivot], np.arange(1, pivots))
-    return zip(np.split(rows, cuts), np.split((orders.shape[1] - positions).astype(np.uint16), cuts))
+def needed_effort(index: PermutationIndex, queries: DataFrame, k: int, recall: float) -> Effort:
+    """What it takes to find ``recall`` of the true neighbours of at most ``PROBES`` of the ``(id, vector)`` queries.
+
+    Those neighbours come from an exact search of the whole index. Reading and reranking may each lose half the rest.
+    """
+    pivots, everything = index.pivots, Effort(len(index.file_sizes), 1.0)
+    if recall >= 1:
+        return everything
+    probes = materialize(bounded_sample(queries, "id", PROBES))
+    neighbours = materialize(_search(index, probes, k, everything)).join(index.entries.drop("vector"), "id").toArrow()
+    if not len(neighbours):
+        return everything
+    probes, level = probes.toArrow().sort_by("id"), (1 + recall) / 2
+    orders, asker = pivots.nearest(probes["vector"], lift=False), np.searchsorted(probes["id"], neighbours["query_id"])
+    places, wanted = np.argsort(orders, axis=1), to_matrix(neighbours["pivots"], np.int32)
+    files = int(np.quantile(places[asker[:, None], wanted[:, : pivots.postings]].min(axis=1), level)) + 1
+
+    others, shares = to_matrix(bounded_sample(index.entries, "id", SHARD_ROWS).toArrow()["pivots"], np.int32), []
+    for probe, order in enumerate(orders):
+        rivals = np.sort(footrule(order, others[places[probe, others[:, : pivots.postings]].min(axis=1) < files]))
+        shares.append((rivals.searchsorted(footrule(order, wanted[asker == probe]), "right") + 1) / (len(rivals) + 1))
+    return Effort(files, float(np.quantile(np.concatenate(shares), level)))
+
+
+def footrule(order: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """The footrule distance of a query's order of pivots to each entry's. An absent pivot counts as next in order.
+
+    Orders without a common pivot are farthest apart, and each common pivot takes something off that.
+    """
+    prefix = entries.shape[1]
+    from_end = np.arange(prefix, 0, -1, dtype=np.min_scalar_type(prefix))
+    by_pivot = np.zeros(order[:prefix].max() + 2, from_end.dtype)
+    by_pivot[order[:prefix]] = from_end
+    common = np.minimum(by_pivot.take(entries, mode="clip"), from_end).sum(axis=1, dtype=np.int32)
+    return prefix * (prefix + 1) - 2 * common
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -169,49 +173,76 @@ def _vector_type(vectors: DataFrame) -> str:
     return vectors.schema["vector"].dataType.simpleString()
 
 
-def _matrix(lists: pa.ListArray, dtype: type = np.float64) -> np.ndarray:
-    return lists.flatten().to_numpy().astype(dtype, copy=False).reshape(len(lists), -1)
-
-
-def _steps(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (rows.slice(start, STEP_ROWS) for start in range(0, len(rows), STEP_ROWS))
-
-
-def _sampled(vectors: DataFrame, size: int, dimension: int) -> np.ndarray:
-    lists = bounded_sample(vectors, "id", size).select("vector").toArrow()["vector"]
-    return lists.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, dimension)
+def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (rows.slice(start, STEP_ROWS) for rows in batches for start in range(0, len(rows), STEP_ROWS))
 
 
 def _lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(np.maximum(radius**2 - np.square(vectors).sum(axis=1), 0))])
 
 
-def _with_pivots(vectors: DataFrame, pivots: Pivots, lift: bool) -> DataFrame:
+def _with_pivots(vectors: DataFrame, pivots: Pivots) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chain.from_iterable(map(_steps, batches)):
-            nearest = pivots.nearest(_matrix(rows["vector"]), lift)
+        for rows in _steps(batches):
+            nearest = pivots.nearest(rows["vector"], lift=True)[:, : pivots.prefix]
             yield rows.append_column("pivots", to_lists(nearest.ravel(), np.arange(len(rows) + 1) * pivots.prefix))
 
-    return vectors.mapInArrow(describe, f"id long, vector {_vector_type(vectors)}, pivots array<short>")
+    return vectors.mapInArrow(describe, f"id long, vector {_vector_type(vectors)}, pivots array<int>")
 
 
-def _search_tile(tile: pa.RecordBatch, k: int, share: float) -> Iterator[pa.RecordBatch]:
-    """The best ``k`` of one shard for each query of one block. Rows come in order of id, which breaks all ties."""
-    asks = tile["asks"].to_numpy(zero_copy_only=False)
-    queries, entries = tile.filter(asks), tile.filter(~asks)
-    if not len(queries) or not len(entries):
-        return
-    ids, vectors, rows = entries["id"].to_numpy(), _matrix(entries["vector"]), np.arange(len(entries))
-    depth = min(max(math.ceil(share * len(ids)), 4 * k), len(ids))
-    orders = _matrix(entries["pivots"], np.int16)
-    distances = chain.from_iterable(footrule(_matrix(step["pivots"], np.int16), orders) for step in _steps(queries))
+def _routed(index: PermutationIndex, queries: DataFrame, k: int, files: int) -> DataFrame:
+    """Each query with its nearest ``pivots``, how many of their ``files`` it reads, and the ``shards`` that hold those.
 
-    found = []
-    for query_id, query, distance in zip(queries["id"].to_numpy(), _matrix(queries["vector"]), distances):
-        near = np.sort(np.partition(distance.astype(np.int64) * len(ids) + rows, depth - 1)[:depth] % len(ids))
-        near = near[ids[near] != query_id]
+    A query reads further where it would not have ``k`` other vectors to choose from.
+    """
+    pivots, sizes, offsets = index.pivots, index.file_sizes, offsets_of(index.file_sizes)
+
+    def route(order: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
+        read = order[: max(files, sizes[order].cumsum().searchsorted(pivots.postings * (k + 1)) + 1)]
+        filled = read[sizes[read] > 0]
+        first, last = offsets[filled] // SHARD_ROWS, (offsets[filled + 1] - 1) // SHARD_ROWS
+        return order[: max(len(read), pivots.prefix)], len(read), np.unique(ranges(first, last - first + 1))
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _steps(batches):
+            routes = map(pa.array, zip(*map(route, pivots.nearest(rows["vector"], lift=False))))
+            yield pa.record_batch([*rows.columns, *routes], ["id", "vector", "pivots", "files", "shards"])
+
+    schema = f"id long, vector {_vector_type(queries)}, pivots array<int>, files long, shards array<long>"
+    return queries.mapInArrow(describe, schema)
+
+
+def _search(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+    """A shard that many queries visit is copied for each block of them."""
+    visits = materialize(_routed(index, queries, k, effort.files)).withColumn("shard", F.explode("shards"))
+    demand = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")))
+    visits = visits.drop("shards").join(demand, "shard").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    copies = index.files.join(demand, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    work = partial(_search_tile, k=k, share=effort.share)
+    found = in_tiles(copies, visits, work, "query_id long, id long, score double")
+    return top_k_per_group(found, ["query_id"], k, F.desc("score"), "id")
+
+
+def _search_tile(postings: pa.Table, queries: pa.Table, k: int, share: float) -> pa.Table:
+    """The best ``k`` of one shard for each query of one block."""
+    postings = postings.sort_by([("pivot", "ascending"), ("id", "ascending")])
+    ids, filed_under = postings["id"].to_numpy(), postings["pivot"].to_numpy()
+    vectors, orders = to_matrix(postings["vector"], np.float64), to_matrix(postings["pivots"], np.int32)
+    position = (orders == filed_under[:, None]).argmax(axis=1)
+    homes = orders[:, : position.max() + 1]
+
+    found, asked = [], to_matrix(queries["vector"], np.float64, vectors.shape[1])
+    for query_id, query, pivots, files in zip(queries["id"].to_numpy(), asked, queries["pivots"], queries["files"]):
+        order = pivots.values.to_numpy()
+        read = order[: files.as_py()]
+        starts, ends = filed_under.searchsorted(read), filed_under.searchsorted(read, "right")
+        rows = ranges(starts, ends - starts)
+        # A vector in several of the query's files counts only in the first of its own, whichever shards hold them.
+        rows = rows[(np.isin(homes[rows], read).argmax(axis=1) == position[rows]) & (ids[rows] != query_id)]
+        depth = max(math.ceil(share * len(rows)), 4 * k)
+        rows = rows[np.argsort(footrule(order, orders[rows]), kind="stable")[:depth]]
         # Unlike a matrix product, this adds up every row in the same order, so that copies tie exactly.
-        scores = (vectors[near] * query).sum(axis=1)
-        best = np.argsort(-scores, kind="stable")[:k]
-        found.append((np.full(len(best), query_id), ids[near[best]], scores[best]))
-    yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "id", "score"])
+        scores = (vectors[rows] * query).sum(axis=1)
+        best = np.lexsort((ids[rows], -scores))[:k]
+        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+    return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "id", "score"])
