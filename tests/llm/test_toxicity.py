@@ -1,6 +1,8 @@
 """The abusive texts here are made up for these tests, and so are the words that start with "zorg"."""
 
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +10,10 @@ import pytest
 
 from tests.llm.texts import ODD_TEXTS, frame_of, prose
 from tests.support import rows
-from tillwise.llm.toxicity.classifier import THRESHOLD, drop_toxic, train_toxicity, with_toxicity
+from tillwise.llm.toxicity.classifier import THRESHOLD, ToxicityModel, drop_toxic, train_toxicity, with_toxicity
 from tillwise.llm.toxicity.label_model import fit_label_model
 from tillwise.llm.toxicity.terms import Examples
-from tillwise.llm.toxicity.voters import induce_lexicons
+from tillwise.llm.toxicity.voters import Voter, induce_lexicons
 
 
 def labels_of(spark, labels):
@@ -83,3 +85,26 @@ def test_with_nothing_to_learn_from_nothing_is_toxic(spark):
     model = train_toxicity(frame_of(spark, []), labels_of(spark, []))
     assert rows(with_toxicity(frame_of(spark, []), model)) == []
     assert drop_toxic(frame_of(spark, enumerate(ODD_TEXTS)), model).count() == len(ODD_TEXTS)
+
+
+def test_a_large_corpus_does_not_crowd_the_labels_out_of_the_sample(spark):
+    docs = [(key, prose(key, 8) + ["zorgle"] * (key < 20)) for key in range(20_000)]
+    labels = labels_of(spark, [(key, int(key < 20)) for key in range(50)])
+    model = train_toxicity(frame_of(spark, docs), labels, max_examples=100)
+    plain, abusive = model.scores(pa.array(["some words", "some zorgle"]))
+    assert plain < THRESHOLD <= abusive
+
+
+def test_scores_equal_the_logistic_model_worked_out_text_by_text():
+    rng, voters = random.Random(9), (Voter("words", ("zorg*", "blat")), Voter("phrase", pattern="go away"))
+    vocabulary, weights = ["zorg*", "blat", "quindl*"], [0.5, 1.0, 2.0, 0.25, 3.0]
+    texts = [" ".join(rng.choices("Zorg zorgle! BLAT, blatt quindle go away fine".split(), k=3)) for _ in range(200)]
+
+    def score(text: str) -> float:
+        words = re.findall("[a-z]+", text.lower())
+        terms = {*words, *(f"{word[:size]}*" for word in words for size in range(4, min(len(word), 8)))}
+        features = [*(term in terms for term in vocabulary), bool(terms & {"zorg*", "blat"}), "go away" in text]
+        return 1 / (1 + math.exp(2 - sum(weight for weight, holds in zip(weights, features) if holds)))
+
+    model = ToxicityModel(voters, None, vocabulary, np.array(weights), -2.0)
+    assert model.scores(pa.array(texts)) == pytest.approx(list(map(score, texts)))

@@ -70,9 +70,9 @@ def train_toxicity(
 
     1. More word lists are induced from at most ``max_examples`` labelled texts.
     2. All voters vote on all texts, and the label model is fitted to the counts of their votes.
-    3. The classifier is fitted to the label model's probabilities for at most ``max_examples`` texts; a known label
-       is its own probability. The features are the toxic voters' votes, by word list or by pattern, their terms, and
-       at most ``max_terms`` other terms.
+    3. The classifier is fitted to the label model's probabilities for at most ``max_examples`` texts. Up to half
+       of them are drawn from the labelled ones first, and a known label is its own probability. The features are the
+       toxic voters' votes, by word list or by pattern, their terms, and at most ``max_terms`` other terms.
 
     Copies of a text count once. A null text counts as empty. Null labels, labels of unknown ids and rows without an id
     are ignored, and labels that disagree about a text are averaged. With nothing to learn from, every score is low.
@@ -90,7 +90,9 @@ def train_toxicity(
     ballots = materialize(_ballots(texts, voters).join(labelled.drop("id"), "version", "left"))
     label_model, posteriors = _fit_to_ballots(ballots, voters)
 
-    targets = bounded_sample(ballots, "version", max_examples).join(F.broadcast(posteriors), "votes")
+    known = materialize(bounded_sample(ballots.where("toxicity IS NOT NULL"), "version", max_examples // 2))
+    guessed = bounded_sample(ballots.where("toxicity IS NULL"), "version", max_examples - known.count())
+    targets = known.union(guessed).join(F.broadcast(posteriors), "votes")
     targets = targets.select("id", "version", F.coalesce("toxicity", "posterior").alias("toxicity"))
     toxic_side = on_toxic_side(voters)
     examples = collect_examples(texts, targets, max_terms, vocabulary_of(toxic_side), patterns_of(toxic_side))
@@ -102,7 +104,8 @@ def train_toxicity(
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` plus ``score``, from 0 to 1, which depends on its whole text and on nothing else.
 
-    A null or empty text gets the lowest score that the model has. Nothing is shuffled.
+    A null or empty text gets the lowest score that the model has. Repeated rows all stay, an empty table gives an
+    empty one, and an earlier column ``score`` is replaced. Nothing is shuffled.
     """
     return docs.withColumn("score", _score(model, text_col))
 

@@ -46,11 +46,12 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit to distinct rows of ``votes``, given how many texts of each are unlabelled, known toxic and known clean.
 
-    ``sides`` says which voters vote for toxic. No label is needed. Where there are some of both kinds, they together
-    weigh at least as much as all other texts, which keeps the hidden label from drifting off to mean something else.
+    ``sides`` says which voters vote for toxic. No label is needed. Where there are some of both kinds, an unlabelled
+    text weighs as much as the share of texts that are labelled, whatever their number. The labels then outweigh all
+    other texts, which keeps the hidden label from drifting off to mean something else.
     """
     if toxic.any() and clean.any():
-        unlabelled = unlabelled * min(1.0, (toxic.sum() + clean.sum()) / max(unlabelled.sum(), 1))
+        unlabelled = unlabelled * (toxic + clean).sum() / (toxic + clean + unlabelled).sum()
     lead = votes[:, sides].sum(axis=1) - votes[:, ~sides].sum(axis=1)
     belief = (toxic + sigmoid(4.0 * lead - 4)) / (toxic + clean + 1)
     for _ in range(_PASSES):
