@@ -76,3 +76,18 @@ def test_rows_are_kept_as_they_are(spark):
     docs = frame_of(spark, [(None, None), (1, "a"), (1, "a")])
     assert rows(find_secrets(docs)) == [(*row, []) for row in rows(docs)]
     assert rows(find_secrets(frame_of(spark, []))) == []
+
+
+def test_names_and_paths_made_of_words_are_left_alone_at_little_cost_in_keys(spark):
+    names = ["convertUtf8StringToBase64Buffer", "src/main/java/org/project/api/v2/handlers", "MAX_UINT32_BLOCK_VALUE"]
+    names += ["build-linux-x86_64-release-20240101", "parseISO8601TimestampWithZone", "load_float32_weights_by_index"]
+    assert not any(spans_of(spark, names)) and all(spans_of(spark, names, allow_list=()))
+    rng, letters = random.Random(8), [string.ascii_uppercase, string.ascii_lowercase, string.ascii_letters + "_-"]
+    kinds = [(prefix, string.digits + some) for prefix in ("7", "live_key_7") for some in letters]
+    keys = [prefix + "".join(rng.choices(alphabet, k=31)) for prefix, alphabet in kinds for _ in range(500)]
+    assert spans_of(spark, keys).count([]) <= 0.005 * len(keys)
+
+
+def test_one_very_long_candidate_is_judged_whole(spark):
+    run = "Word_" * 20_000 + RANDOM_BASE64
+    assert spans_of(spark, [run, "Word_" * 20_000 + "1"]) == [[("entropy_base64", 0, len(run))], []]

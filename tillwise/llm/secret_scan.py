@@ -63,9 +63,19 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", r"[\w+/-]", 24, 62),
 )
 
+# A name or a path: words and at most three short numbers, joined by changes of case or by separators. Five consonants
+# in a row are not taken for a word.
+_MADE_OF_WORDS = (
+    r"^(?=.*(?:[_/-]|[a-z]\d*[A-Z]))(?!(?:\D*+\d++){4})(?!.*(?:[b-df-hj-np-tv-xz]{5}|[B-DF-HJ-NP-TV-XZ]{6}))"
+    r"(?:[_/-]|\d{1,8}+(?!\d)|[A-Z][a-z]{2,15}+|(?:As|At|By|Id|If|In|Is|Of|On|Or|To)(?![a-z])|V(?=\d)"
+    r"|(?<![^_/-])(?:[a-z]{1,15}+|[A-Z]{1,15}(?![a-z]))|[A-Z]{2,5}(?=[A-Z][a-z]{3}|\d{2})"
+    r"|(?<=\d)[a-z]{1,3}(?![^_/-]))++$"
+)
+
 # Strings that look random and are not secret.
 ALLOW_LIST = (
     r"^\D*$",  # words, identifiers and paths
+    _MADE_OF_WORDS,  # the same with digits
     r"^[^A-Za-z]*$",  # numbers and dates
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"(?i)example|placeholder|changeme|redacted",
@@ -83,7 +93,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allow_list: Sequence[s
     ``allow_list`` is found in them. Each run within a candidate is judged by the narrowest class that holds it. The
     allow-list never suppresses a shape, and spans of different kinds may overlap.
 
-    A null or empty text has no secrets. Rows are scanned one by one, so ids and repeated rows do not matter.
+    A null or empty text has no secrets. Rows are scanned one by one, so ids and repeated rows do not matter, and an
+    empty table gives an empty one. A text of any length is scanned whole. An earlier column ``secrets`` is replaced.
     """
 
     def all_spans(text: Column) -> Column:
