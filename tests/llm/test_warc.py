@@ -3,14 +3,16 @@
 import base64
 import gzip
 import hashlib
+import http.client
 import io
 
 import pytest
 from pyspark.errors import PythonException
 
-from tests.llm.texts import ODD_TEXTS
+from tests.llm.texts import ODD_TEXTS, stored_rows
 from tests.support import rows
 from tillwise.llm import queries
+from tillwise.llm.warc.locations import arrow_uri
 from tillwise.llm.warc.reading import read_warc
 from tillwise.llm.warc.records import Archive
 from tillwise.llm.warc.writing import write_warc
@@ -91,3 +93,28 @@ def test_small_payloads_are_stored_every_time(spark, tmp_path, htmls, expected):
     pages = spark.createDataFrame([(key, None, html) for key, html in enumerate(htmls)], PAGES)
     write_warc(pages, str(tmp_path / "archives"), min_revisit_bytes=2)
     assert rows(read_warc(spark, str(tmp_path / "archives")), "record_type", "payload") == expected
+
+
+def test_hadoop_schemes_are_translated():
+    assert arrow_uri("s3a://bucket/with space/a.warc") == "s3://bucket/with%20space/a.warc"
+    assert arrow_uri("hdfs://host:8020/a.warc") == "hdfs://host:8020/a.warc"
+
+
+def test_the_sample_pages_equal_a_plain_pass_and_a_sequential_reader_finds_them(spark, sample_dir, tmp_path):
+    pages = sorted(stored_rows(sample_dir, "pages", "page_id", "html"))
+    first = {html: key for key, html in reversed(pages)}
+    kinds = [("response", None) if first[html] == key else ("revisit", first[html]) for key, html in pages]
+    expected = [(key, len(html.encode()), digest(html), *kind) for (key, html), kind in zip(pages, kinds)]
+    assert rows(queries.warc_round_trip(spark, sample_dir, split_bytes=20_000)) == expected
+
+    write_warc(queries.open_table(spark, sample_dir, "pages"), str(tmp_path / "archives"))
+    stored = {}
+    for file in (tmp_path / "archives").glob("*.warc.gz"):
+        with gzip.open(file) as archive:
+            while archive.readline() == b"WARC/1.1\r\n":
+                fields = http.client.parse_headers(archive)
+                block = archive.read(int(fields["Content-Length"]))
+                assert archive.read(4) == b"\r\n\r\n"
+                if fields["WARC-Type"] == "response":
+                    stored[block.partition(b"\r\n\r\n")[2].decode()] = int(fields["Page-ID"])
+    assert stored == first

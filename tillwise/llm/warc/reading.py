@@ -11,15 +11,14 @@ from __future__ import annotations
 import io
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillwise.llm.warc.locations import file_system_of
 from tillwise.llm.warc.records import Archive, Record
 from tillwise.sources.scratch import materialize
 
@@ -49,7 +48,7 @@ def read_warc(spark: SparkSession, location: str, split_bytes: int = SPLIT_BYTES
 
     Compressed files must have a gzip member per record. An empty file has no records. A damaged or truncated file
     fails the job with its path and the offset, so no record is lost unnoticed. Tasks read through PyArrow, which
-    supports mounted folders, HDFS, S3, GCS and Azure.
+    supports mounted folders, HDFS, S3 (also as ``s3a://``), GCS and Azure.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(location)
     files = materialize(files.select("path", F.col("length").alias("size")).where("size > 0"))
@@ -85,7 +84,7 @@ def _entry_points(files: DataFrame, candidates: DataFrame, max_splits: int) -> D
 
 @contextmanager
 def _opened(split: dict) -> Iterator[Archive]:
-    system, path = fs.FileSystem.from_uri(quote(split["path"], safe="/:@"))
+    system, path = file_system_of(split["path"])
     with system.open_input_file(path) as file:
         yield Archive(io.BufferedReader(file, 2**18), split["size"])
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from string import ascii_uppercase, digits
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import column, let
+from tillwise.llm.warc.locations import file_system_of
 from tillwise.llm.warc.records import RECORD_END
-from tillwise.sources.filesystem import FileSystem
 from tillwise.sources.scratch import materialize
 
 PAGE_ID_FIELD = "Page-ID"
@@ -38,7 +39,8 @@ def write_warc(
     Null html is an empty payload, a null url is ``about:blank``, and line breaks in a url are percent-encoded. A page
     without an id has no ``Page-ID`` and comes after all others. Pages that tie for the smallest id are all responses,
     and repeated rows give identical records. Files appear through Spark's commit protocol, so a task that is run again
-    leaves no second copy.
+    leaves no second copy. A page of any length is one record, other columns are ignored, and an empty table gives a
+    folder without archives.
     """
     payload = F.coalesce(column(html_col), F.lit("")).cast("binary")
     url = F.coalesce(column(url_col), F.lit("about:blank"))
@@ -54,11 +56,22 @@ def write_warc(
         records = F.arrow_udf(_open_ended_members, "binary")(records)
     writer = rows.select(records.cast("string")).write.option("compression", "none")
     writer.text(folder, lineSep="\0" if compress else RECORD_END.decode())
+    _name_archives(pages.sparkSession, folder, ".warc.gz" if compress else ".warc")
 
-    files, suffix = FileSystem(pages.sparkSession, folder), ".warc.gz" if compress else ".warc"
-    for name in files.files(folder):
-        if name.endswith(".txt"):
-            files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
+
+def _name_archives(spark: SparkSession, folder: str, suffix: str) -> None:
+    """Replace the suffix that Spark gave the files. Tasks do it, since an object store copies a file to rename it."""
+
+    def rename(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for system, path in map(file_system_of, batch["path"].to_pylist()):
+                # An earlier attempt of this task may have got this far.
+                if system.get_file_info(path).is_file:
+                    system.move(path, path.removesuffix(".txt") + suffix)
+            yield batch
+
+    written = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder).select("path")
+    materialize(written).mapInArrow(rename, "path string").count()
 
 
 def payload_digest(payload: Column) -> Column:
