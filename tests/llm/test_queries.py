@@ -42,6 +42,15 @@ def test_token_counts_and_byte_pairs(spark, sample_dir, docs, pieces, encoding):
     assert rows(queries.byte_pair_round_trip(spark, sample_dir)) == expected
 
 
+def test_near_duplicates(spark, sample_dir, docs):
+    expected = [(key, root, root != key) for key, root in brute_force.near_duplicate_classes(docs).items()]
+    assert rows(queries.near_duplicates(spark, sample_dir)) == expected
+
+
+def test_line_dedup(spark, sample_dir, docs):
+    assert rows(queries.line_dedup(spark, sample_dir)) == brute_force.without_repeated_lines(docs)
+
+
 def test_passage_dedup(spark, sample_dir, docs):
     expected = [(*counts, sha256(" ".join(kept))) for *counts, kept in brute_force.without_repeated_passages(docs, 50)]
     assert rows(queries.passage_dedup(spark, sample_dir)) == expected

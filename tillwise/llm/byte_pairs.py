@@ -107,7 +107,8 @@ def encode(
     shuffle partitions, and a task holds the distinct words of one bucket at a time. ``decode_again`` also applies
     ``decode`` to the result, in the same worker instead of a second one for each task.
 
-    A null text counts as empty and has no tokens. Every row is returned, whether its id is null or repeats.
+    A null text counts as empty and has no tokens. Every row is returned, whether its id is null or repeats. A text of
+    any length is encoded whole. Other columns are ignored, and an empty table gives an empty one.
     """
     splitter, buckets = _Splitter(pattern), shuffle_partitions(docs)
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)

@@ -65,7 +65,8 @@ def near_duplicate_classes(
     """For each distinct id, ``class_id``, the lowest id that a chain of alike texts leads to, and ``is_duplicate``.
 
     A text with fewer words than a shingle is one shingle. Null, empty and blank texts are thus all alike. Rows that
-    share an id are one document, which any of its texts can link. Rows without an id are left out.
+    share an id are one document, which any of its texts can link. Rows without an id are left out. Other columns are
+    ignored, and an empty table gives an empty one. A text of any length is compared whole.
     """
     texts = texts_of(docs, id_col, text_col).where("id IS NOT NULL")
     classes = texts.select("id").distinct().join(_duplicates(texts, likeness), "id", "left")
@@ -79,7 +80,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row for each class of ``near_duplicate_classes``, the one with the lowest id, and all rows without an id.
 
-    Of several rows with that id, the one whose text sorts first stays.
+    Of several rows with that id, the one whose text sorts first stays, and of those the first by its other columns.
     """
     texts = texts_of(docs, id_col, text_col).where("id IS NOT NULL")
     kept = without_ids(docs, id_col, _duplicates(texts, likeness).select("id"))
@@ -87,7 +88,8 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return kept
     rivals = with_ids(kept, id_col, repeated).groupBy(column(id_col).alias("id"))
-    winners = rivals.agg(F.min_by(F.struct("*"), text_of(text_col)).alias("row")).select("row.*")
+    order = F.struct(text_of(text_col), F.struct("*").cast("string"))
+    winners = rivals.agg(F.min_by(F.struct("*"), order).alias("row")).select("row.*")
     return without_ids(kept, id_col, repeated).union(winners)
 
 

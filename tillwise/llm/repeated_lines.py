@@ -21,7 +21,8 @@ def remove_repeated_lines(
     with the blank lines inside it. Windows are judged on the input, and the rest of a text is unchanged.
 
     Null and empty texts stay as they are. A row without an id takes no part and is unchanged.
-    Repeated rows are one occurrence, and different texts under one id are ordered by their hashes.
+    Repeated rows are one occurrence, and different texts under one id are ordered by their hashes. A text of any length
+    is processed whole. Other columns pass through whatever their names, and an empty table gives an empty one.
 
     Only hashes and positions are shuffled to find the repeats. The list of removals grows with the corpus, so it is
     never broadcast: the texts are shuffled to it once, unsorted, at every size.

@@ -43,7 +43,8 @@ def remove_repeated_passages(
     if it lies in ``window`` consecutive words that a document with a smaller id has too. Windows are judged on the
     input, and repeats within one document, or among rows that share an id, do not count.
 
-    A null text stays null and has no words. A row without an id takes no part and is unchanged.
+    A null text stays null and has no words. A row without an id takes no part and is unchanged. A text of any length is
+    processed whole. Other columns pass through whatever their names, and an empty table gives an empty one.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

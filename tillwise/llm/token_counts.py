@@ -66,6 +66,7 @@ def count_tokens(
     ``cache_slots`` only affect the speed.
 
     A null text counts as empty and has no tokens. Rows are counted one by one, whether their ids are null or repeat.
+    A text of any length is counted whole. Other columns are ignored, and an empty table gives an empty one.
     Raises ``ValueError`` for a model whose counts are not sums over pre-tokens.
     """
     vocabulary = SharedVocabulary(docs.sparkSession, model_path)
