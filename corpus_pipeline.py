@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns of ``documents``. A null text is treated as an empty one, and a row without a ``doc_id`` passes the
-stages that compare documents unchanged.
+stages that compare documents unchanged. In every stage, texts of any length count whole, extra columns may have any
+names, and an empty table gives an empty one. A stage judges the texts as the stage before it left them.
 """
 
 from __future__ import annotations
@@ -23,12 +24,18 @@ from tillwise.sources.scratch import materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on these documents and the ``labels`` table finds toxic."""
+    """Drop the documents that a model trained on these documents and the ``labels`` table finds toxic.
+
+    A score right at the threshold is toxic. Repeated rows all stay or all go.
+    """
     return drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated runs of lines and bring ``n_chars`` up to date. A document that had nothing else is dropped."""
+    """Remove repeated runs of lines and bring ``n_chars`` up to date. A document that had nothing else is dropped.
+
+    A run stays in the document with the lowest id. Repeated rows are one occurrence, and all stay.
+    """
     removed = unused_name(docs)
     cut = remove_repeated_lines(docs, count_col=removed)
     changed = F.col(removed) > 0
@@ -39,17 +46,26 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of near copies."""
+    """Keep one row, with the lowest id, of each group of near copies.
+
+    Of rows that share that id, the first by text and then by the other columns stays. Empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents into which an item of the ``benchmark`` table has leaked."""
+    """Drop the documents into which an item of the ``benchmark`` table has leaked.
+
+    Rows that share an id are one document, so all of them go if one holds a leak.
+    """
     return drop_contaminated(docs, queries.open_table(spark, sf_dir, "benchmark"))
 
 
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into token ids, with digests of the ids and of what they decode to."""
+    """Turn each document into token ids, with digests of the ids and of what they decode to.
+
+    Every row gives one row, also if it is repeated. Of its other columns, only ``doc_id`` is kept.
+    """
     return queries.encode_and_decode(docs)
 
 
