@@ -87,11 +87,20 @@ def test_removing_a_customer_and_a_product_rewrites_only_their_ranges(spark, lar
     assert_derived_tables_equal_a_fresh_build(large, TODAY)
 
 
+def range_sizes(ids, ranges: layout.IdRanges) -> list[int]:
+    return [size for _, size in rows(ids.groupBy(F.expr(ranges.of("id"))).count())]
+
+
 @pytest.mark.parametrize("key", ["id", "-id", "id * 1000003", "xxhash64(id)", "if(id < 50, xxhash64(id), id)"])
-def test_ranges_are_few_and_even_however_the_ids_are_spread(spark, key):
+def test_ranges_are_few_and_small_however_the_ids_are_spread(spark, key):
     ids = spark.range(100_000).selectExpr(f"{key} AS id")
-    sizes = [size for _, size in rows(ids.groupBy(F.expr(layout.IdRanges.fitting(ids, "id").of("id"))).count())]
-    assert 12 <= len(sizes) <= 32 and max(sizes) < 9000
+    sizes = range_sizes(ids, layout.IdRanges.fitting(ids, "id"))
+    assert 18 <= len(sizes) <= 22 and max(sizes) < 11_000
+
+
+def test_ranges_that_were_fitted_to_one_row_also_suit_a_million(spark):
+    sizes = range_sizes(spark.range(1_000_000), layout.IdRanges.fitting(spark.range(1), "id"))
+    assert len(sizes) == 63 and max(sizes) < 32_000
 
 
 def test_keys_and_groups_vanish_with_their_last_line_but_not_at_a_sum_of_zero(spark, warehouse):

@@ -28,6 +28,7 @@ QUERIES = [
     *("forecast_by_product", "purchase_cohorts", "republish_metrics", "stored_tables_audit"),
     *("customer_recommendations", "frequent_bundles", "fulfilment_report", "lifecycle_evidence", "order_history"),
     *("product_groups", "top_pairs", "stream_customer_rfm", "stream_ingest_lines", "stream_product_pairs"),
+    *("customer_lifetimes", "lasting_deletes", "sales_corrections", "stream_daily_distinct", "stream_metrics"),
 ]
 WIDE_BASKETS = (4, 5, 50)
 

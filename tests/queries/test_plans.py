@@ -13,6 +13,7 @@ REPORTS = [
     *("cohort_matrix", "cross_sell_suggestions", "demand_vs_baseline", "event_impact", "forecast_backtest"),
     *("forecast_by_product", "lookup_metrics", "product_pairs", "quantile_thresholds", "reconcile_metrics"),
     *("revenue_forecast", "rfm_segment_moves", "top_products", "weighted_audience", "weighted_offers"),
+    "customer_lifetimes",
 ]
 
 

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests import builders as build
 from tests.builders import day, feed_line, update
 from tests.streaming.inbox import Inbox
-from tests.support import assert_same_rows, rows, run_sql, stopping_after
+from tests.support import assert_same_rows, rows, run_sql, settings, stopping_after
 from tillwise.operators.sales import sales_fact
 from tillwise.plans.loading import bootstrap_if_empty
 from tillwise.plans.maintenance import upsert_catalog
@@ -23,7 +23,7 @@ from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import counters, ingest, live_metrics, pairs, revisions, scoring
 from tillwise.streaming.feeds import following, read_stream
 from tillwise.streaming.job import StreamJob
-from tillwise.streaming.totals import RunningTable
+from tillwise.streaming.totals import BUCKETS_SETTING, RunningTable
 
 JOBS = {
     "stream_daily_revenue": lambda to, feed, shop: counters.daily_revenue_job(to, feed),
@@ -176,7 +176,7 @@ def test_the_metrics_stream_adds_to_and_renews_only_the_keys_it_changes(spark, w
     shop = build.shop_of(spark)
     publish_metrics(warehouse, sales_fact(shop), day("2024-01-01"), build.instant("2024-01-01 23:00"))
     tables = []
-    for key, sold_at in enumerate(["2024-11-01", "2024-11-02"]):
+    for key, sold_at in enumerate(["2024-11-01", "2024-11-02"], start=2):
         inbox.deliver([feed_line(key, sold_at=sold_at, quantity=5)])
         published = live_metrics.metrics_job(warehouse, inbox.stream(), shop.products, shop.customers).catch_up()
         tables.append({(row.metric, row.metric_key): row for row in published.collect()})
@@ -249,7 +249,7 @@ def test_nulls_and_extreme_values_are_not_taken_for_a_missing_column(warehouse,
 def test_a_running_table_is_compacted_without_changing_its_rows(spark, warehouse, additive, expected):
     table, folders = RunningTable("totals", ("key",), additive, max_pending=2), []
     for value in range(7):
-        with warehouse.transaction() as change:
+        with settings(spark, {BUCKETS_SETTING: "1"}), warehouse.transaction() as change:
             table.update(change, spark.sql(f"SELECT {value % 2} AS key, {value}L AS value"))
         folders.append(len(change.folders("totals")))
     assert folders == [1, 2, 3, 1, 2, 3, 1]

@@ -8,8 +8,10 @@ import pytest
 from tests import builders as build
 from tests.builders import day, feed_line
 from tests.support import assert_same_rows, replaced_folders, rows, settings, unreadable
-from tillwise.schema import LINE_FEED, SCHEMAS
+from tillwise.plans.loading import bootstrap_if_empty
+from tillwise.schema import CUSTOMERS, LINE_FEED, SCHEMAS
 from tillwise.streaming import counters, ingest
+from tillwise.streaming.feeds import following
 from tillwise.streaming.seen import RANGE_IDS
 from tillwise.streaming.totals import BUCKETS_SETTING, RunningTable
 
@@ -56,6 +58,14 @@ def test_a_one_line_batch_reads_one_partition_of_the_totals(spark, warehouse, in
     assert rows(leaders) == [("397", 3, 397), ("398", 2, 398), ("399", 1, 399 + quantity)]
 
 
+def test_a_one_line_batch_reads_one_range_of_the_customers(spark, warehouse, inbox):
+    bootstrap_if_empty(warehouse, build.shop_of(spark, map(build.customer, range(3000))))
+    inbox.deliver([feed_line(1)])
+    job = counters.region_revenue_job(warehouse, inbox.stream(), following(spark, warehouse.root, CUSTOMERS))
+    with unreadable(warehouse.snapshot().folders(CUSTOMERS)[1:]):
+        assert rows(job.catch_up()) == [("Sudeste", 200)]
+
+
 def test_no_batch_rewrites_all_totals_and_folders_stay_few(spark, warehouse):
     table, rng, expected = RunningTable("totals", ("key",), additive=True, max_pending=2), random.Random(3), Counter()
     rewrites = 0

@@ -122,7 +122,7 @@ def _correct(spark: SparkSession, given: Arguments) -> DataFrame:
 
 
 def _reorganize(spark: SparkSession, given: Arguments) -> None:
-    """Write the stored tables anew, in partitions that fit their size."""
+    """Write the stored tables anew, to merge the folders that many deliveries have left."""
     loading.reorganize(Warehouse(spark, given.warehouse))
 
 

@@ -46,7 +46,8 @@ def record_updates(change: Transaction, updates: DataFrame) -> None:
     is news about are replayed from them.
     """
     if ORDER_HISTORY in change:
-        news = materialize(updates.distinct().join(_seen_around(change, updates), "update_id", "left_anti"))
+        seen = change.read_around(SEEN_UPDATES, updates)
+        news = materialize(updates.distinct().join(seen, "update_id", "left_anti"))
         change.append(SEEN_UPDATES, news)
         _replay(change, news)
 
@@ -56,7 +57,7 @@ def record_new_orders(change: Transaction, orders: DataFrame) -> None:
     if ORDER_HISTORY in change:
         opened = history.opening_history(orders)
         change.append(ORDER_HISTORY, opened)
-        _replay(change, materialize(_seen_around(change, opened).join(opened, "order_id", "left_semi")))
+        _replay(change, materialize(change.read_around(SEEN_UPDATES, opened).join(opened, "order_id", "left_semi")))
 
 
 def forget_orders(change: Transaction, removed: DataFrame) -> None:
@@ -67,15 +68,11 @@ def forget_orders(change: Transaction, removed: DataFrame) -> None:
             change.rewrite(table, removed.selectExpr("id AS order_id"), forget)
 
 
-def _seen_around(change: Transaction, rows: DataFrame) -> DataFrame:
-    return change.read(SEEN_UPDATES, change.locate({SEEN_UPDATES: rows})[SEEN_UPDATES])
-
-
 def _replay(change: Transaction, rows: DataFrame) -> None:
     """Work out the versions of the orders of ``rows`` anew."""
     if rows.isEmpty():
         return
-    touched, seen = distinct_keys(rows.select("order_id")), _seen_around(change, rows)
+    touched, seen = distinct_keys(rows.select("order_id")), change.read_around(SEEN_UPDATES, rows)
 
     def replayed(written: DataFrame) -> DataFrame:
         affected = (table.join(touched, "order_id", "left_semi") for table in (written, seen))

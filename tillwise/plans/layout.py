@@ -7,7 +7,6 @@ changes gather there too.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
@@ -21,30 +20,30 @@ from tillwise.sources.warehouse import Snapshot, Transaction
 
 RANGE_KEYS = {CUSTOMERS: "id", PRODUCTS: "id", ORDERS: "id", ORDER_ITEMS: "order_id"}
 
-# A table of n rows starts with about sqrt(n / SMALLEST_RANGE) ranges. So the rows that one change rewrites and the
-# folders that a full scan lists grow alike: 20 ranges for 100,000 orders, and 2,000 for a billion.
-SMALLEST_RANGE = 256
+FIRST_RANGE_ROWS = 256
 MAX_RANGES = 2**17
 
 
 class IdRanges(NamedTuple):
-    """Ranges of ``2**bits`` ids from number ``first`` on. Ids beyond either end join the first or the last range."""
+    """Ranges that widen as ids grow: number ``k`` starts at ``first + k**2 * unit``. Stray ids join the outer ranges.
 
-    first: int
-    bits: int
+    A table of n rows thus has about ``sqrt(n / FIRST_RANGE_ROWS)`` of them, also if it started small: 20 for 100,000
+    orders, and 2,000 for a billion. The rows that one change rewrites and the folders that a scan lists grow alike.
+    """
+
+    first: float
+    unit: float
 
     @classmethod
     def fitting(cls, rows: DataFrame, column: str) -> IdRanges:
-        """Ranges for the bulk of the values of ``column``, so that a few stray ids do not stretch them."""
+        """Ranges for where the bulk of the values of ``column`` starts and how densely it lies."""
         count, bulk = rows.agg(F.count(column), F.percentile_approx(column, [0.01, 0.99], 1000)).first()
         low, high = bulk or (0, 0)
-        width = max((high - low) / math.sqrt(max(count / SMALLEST_RANGE, 1)), SMALLEST_RANGE)
-        bits = min(round(math.log2(width)), 63)
-        return cls((low - (high - low) // 32) >> bits, bits)
+        return cls(low - (high - low) / 98, FIRST_RANGE_ROWS * max((high - low) / (count or 1), 1.0))
 
     def of(self, column: str) -> str:
         """SQL for the number of the range that holds ``column``."""
-        return f"least(greatest(shiftright({column}, {self.bits}), {self.first}L), {self.first + MAX_RANGES}L)"
+        return f"least(floor(sqrt(greatest({column} - ({self.first}D), 0) / {self.unit}D)), {MAX_RANGES})"
 
 
 def store_tables(change: Transaction, tables: Mapping[str, DataFrame]) -> None:
@@ -80,10 +79,10 @@ def rows_with(tables: Snapshot, table: str, column: str, keys: DataFrame) -> Dat
     """
     keys = keys.toDF(column)
     if column == RANGE_KEYS[table]:
-        partitions = tables.locate({table: keys})[table]
+        rows = tables.read_around(table, keys)
     else:
-        partitions = () if keys.isEmpty() else None
-    return tables.read(table, partitions).join(keys, column, "left_semi")
+        rows = tables.read(table, () if keys.isEmpty() else None)
+    return rows.join(keys, column, "left_semi")
 
 
 def around_orders(tables: Snapshot, order_ids: DataFrame) -> Shop:

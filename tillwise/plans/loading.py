@@ -113,7 +113,7 @@ def append_into(change: Transaction, delivery: Delivery, delivery_id: str, timin
 
 
 def reorganize(warehouse: Warehouse) -> None:
-    """Write the stored tables anew in ranges that fit their size now, with one folder each. No row changes."""
+    """Write the stored tables anew with one folder per range, after many deliveries. No row changes."""
     with warehouse.transaction() as change:
         change.marks.update(dict.fromkeys(current_tables(change), change.version))
         layout.store_tables(change, change.shop().by_name())

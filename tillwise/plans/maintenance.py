@@ -49,7 +49,7 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame, today: date |
 def merge_into(change: Transaction, updates: DataFrame, timing: Timing = Timing()) -> DataFrame:
     """``merge_order_updates`` as part of a larger change. Returns its ``changes.order_changes``."""
     before, updates = change.so_far(), admissible_updates(change, updates)
-    nearby = change.read(ORDERS, change.locate({ORDERS: updates.selectExpr("order_id AS id")})[ORDERS])
+    nearby = change.read_around(ORDERS, updates.selectExpr("order_id AS id"))
     changed = materialize(changes.order_changes(nearby, updates))
     merge = partial(change.rewrite, ORDERS, changed, partial(changes.apply_changes, changed=changed))
     run_together(change.spark, [merge, partial(history.record_updates, change, updates)])
@@ -91,10 +91,9 @@ def upsert_catalog(warehouse: Warehouse, raw_products: DataFrame, today: date |
         before = change.so_far()
         judged = materialize(judge_by_id(with_problems(raw_products, INTAKE_PRODUCTS), removed_ids(change).products))
         accepted = to_stored(judged.where("rejection IS NULL"), PRODUCTS)
-        nearby = change.read(PRODUCTS, change.locate({PRODUCTS: accepted})[PRODUCTS])
         change.replace_all(
             {
-                CATALOG_CHANGES: changes.product_changes(nearby, accepted),
+                CATALOG_CHANGES: changes.product_changes(change.read_around(PRODUCTS, accepted), accepted),
                 CATALOG_QUARANTINE: quarantined(judged, INTAKE_PRODUCTS),
             }
         )

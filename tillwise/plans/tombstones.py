@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.removals import with_refusal
-from tillwise.schema import SHOP_TABLES, Shop
+from tillwise.schema import SCHEMAS, SHOP_TABLES, Shop
+from tillwise.sources.files import empty_table
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Snapshot, Transaction
 
@@ -17,7 +18,7 @@ REFUSED_UPDATES = "refused_updates"
 def removed_ids(tables: Snapshot) -> Shop:
     """For each stored table, the ``id`` of every row that was ever removed from it, once."""
     if TOMBSTONES not in tables:
-        return Shop(*(tables.spark.range(0).limit(0) for _ in SHOP_TABLES))
+        return Shop(*(empty_table(tables.spark, SCHEMAS[table]).select("id") for table in SHOP_TABLES))
     return Shop(*(tables.read(TOMBSTONES, [table]).select("id") for table in SHOP_TABLES))
 
 

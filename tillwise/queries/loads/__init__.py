@@ -13,7 +13,7 @@ from tillwise.operators.profiles import profile_tables
 from tillwise.operators.removals import row_fates
 from tillwise.operators.validation import default_report
 from tillwise.plans import history, loading, maintenance, publishing, sync, transfer
-from tillwise.plans.tombstones import removed_ids
+from tillwise.plans.tombstones import REFUSED_UPDATES, removed_ids
 from tillwise.queries.inputs import (
     TODAY,
     new_warehouse,
@@ -87,6 +87,15 @@ def lasting_deletes(spark: SparkSession, data_dir: str, today: date = TODAY) ->
     return row_fates(shop, tables.shop(), removed_ids(tables))
 
 
+def refused_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order changes that a merge quarantines because they name an order or a customer removed on request."""
+    updates, requests = open_tables(spark, data_dir, ORDER_UPDATES, DELETE_REQUESTS)
+    warehouse = new_warehouse(spark, open_shop(spark, data_dir).by_name())
+    maintenance.cascade_delete(warehouse, requests)
+    maintenance.merge_order_updates(warehouse, updates)
+    return warehouse.read(REFUSED_UPDATES)
+
+
 def sales_corrections(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Apply the order changes day by day, and list what each day took from the sales and added to them."""
     warehouse = new_warehouse(spark, open_shop(spark, data_dir).by_name())

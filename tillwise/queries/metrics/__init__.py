@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import catalog, changes, metrics
 from tillwise.operators.removals import without_requested
 from tillwise.operators.sales import sales_fact
-from tillwise.plans import publishing
+from tillwise.plans import maintenance, publishing
 from tillwise.queries.inputs import (
     FEED_START,
     HISTORY_START,
@@ -122,3 +122,13 @@ def stale_metrics(spark: SparkSession, data_dir: str, today: date = TODAY) -> Da
     published = _publish(new_warehouse(spark), sales_fact(shop), nightly_run(today))
     orders = changes.apply_changes(shop.orders, changes.order_changes(shop.orders, updates))
     return metrics.reconcile(published, metrics.compute_metrics(sales_fact(shop._replace(orders=orders)), today))
+
+
+def corrected_metrics(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The published metrics after the order changes and the delete requests have each corrected them."""
+    updates, requests = open_tables(spark, data_dir, ORDER_UPDATES, DELETE_REQUESTS)
+    warehouse = new_warehouse(spark, open_shop(spark, data_dir).by_name())
+    publishing.publish_metrics(warehouse, None, today)
+    maintenance.merge_order_updates(warehouse, updates)
+    maintenance.cascade_delete(warehouse, requests)
+    return warehouse.read(publishing.METRICS).drop("expires_at")

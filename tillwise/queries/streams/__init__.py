@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators.sales import filter_sales
 from tillwise.queries.inputs import FEED_START, new_warehouse, open_shop, open_sold_lines, open_table, open_tables
 from tillwise.schema import CUSTOMERS, LINE_FEED, ORDER_UPDATES, PRODUCTS
-from tillwise.streaming import counters, ingest, live_metrics, pairs, revisions, scoring
+from tillwise.streaming import counters, ingest, live_metrics, members, pairs, revisions, scoring
 from tillwise.streaming.feeds import read_stream
 
 
@@ -23,6 +23,13 @@ def stream_daily_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.daily_distinct_job(new_warehouse(spark), read_stream(spark, data_dir, LINE_FEED)).catch_up()
 
 
+def stream_period_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's and month's exact distinct orders and customers, from the stream's daily sets."""
+    warehouse = new_warehouse(spark)
+    counters.daily_distinct_job(warehouse, read_stream(spark, data_dir, LINE_FEED)).catch_up()
+    return members.period_counts(warehouse.read(counters.DAILY_MEMBERS.name))
+
+
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recency, frequency and monetary value from the stream."""
     return counters.customer_rfm_job(new_warehouse(spark), read_stream(spark, data_dir, LINE_FEED)).catch_up()

@@ -6,8 +6,9 @@ A table lives at ``<folder>/<table name>.<format>``, which may be one file or a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial, reduce
+from itertools import chain
 from operator import or_
 from urllib.parse import unquote
 
@@ -115,19 +116,21 @@ def _is_marked(field: StructField) -> Column:
     return F.col(field.name) == F.expr(_unlikely_value(field.dataType))
 
 
-def _files_that_may_lack(spark: SparkSession, path: str, fields: list[StructField]) -> list[str]:
-    """All Parquet files with rows that lack one of ``fields``, and hardly any other.
+def _files_that_may_lack(spark: SparkSession, path: str, fields: list[StructField]) -> Iterator[str]:
+    """All Parquet files with rows that lack one of ``fields``, and hardly any other, fetched one at a time.
 
     The reader is asked for rows with a marked value. Their statistics rule out the complete files, so only footers are
     read.
     """
     suspects = read_files(spark, [path], _marking_absence(fields)).where(reduce(or_, map(_is_marked, fields)))
-    return sorted(unquote(file) for (file,) in suspects.select("_metadata.file_path").distinct().collect())
+    last = ""
+    while last := suspects.where(F.col("_metadata.file_path") > last).agg(F.min("_metadata.file_path")).first()[0]:
+        yield unquote(last)
 
 
 def _require_columns(spark: SparkSession, table: str, path: str, fields: list[StructField]) -> None:
     suspects = [] if FileSystem(spark, path).is_file(path) else _files_that_may_lack(spark, path, fields)
-    for location in [*suspects, path]:
+    for location in chain(suspects, [path]):
         present = spark.read.parquet(location).columns
         if missing := [field.name for field in fields if field.name not in present]:
             raise TableError(f"Table {table} at {location} lacks the columns {', '.join(missing)}.")

@@ -119,6 +119,10 @@ class Snapshot:
             rows = merged(rows, entry.merge_by)
         return rows.select([column for column in entry.columns.names if bookkeeping or not column.startswith("_")])
 
+    def read_around(self, table: str, rows: DataFrame) -> DataFrame:
+        """The partitions of ``table`` in which ``rows`` lie or would lie."""
+        return self.read(table, self.locate({table: rows})[table])
+
     def shop(self) -> Shop:
         """The four stored tables, all from this one version."""
         return Shop(*(self.read(table) for table in SHOP_TABLES))

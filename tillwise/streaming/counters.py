@@ -39,14 +39,14 @@ REGION_REVENUE = RunningTable("live_region_revenue", ("region",), additive=True)
 LEADERBOARD = "live_leaderboard"
 
 
-def units_by_name(lines: DataFrame, products: DataFrame) -> DataFrame:
+def units_by_name(lines: DataFrame, products: Lookup) -> DataFrame:
     units = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
-    named = units.join(products.selectExpr("id AS product_id", "name AS product_name"), "product_id")
-    return named.groupBy("product_name").agg(*sums("units"))
+    names = current(products, lines, "product_id").selectExpr("id AS product_id", "name AS product_name")
+    return units.join(names, "product_id").groupBy("product_name").agg(*sums("units"))
 
 
-def revenue_by_stored_region(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    regions = customers.where(F.col("region") != "").selectExpr("id AS customer_id", "region")
+def revenue_by_stored_region(lines: DataFrame, customers: Lookup) -> DataFrame:
+    regions = current(customers, lines, "customer_id").where("region != ''").selectExpr("id AS customer_id", "region")
     placed = lines.groupBy("customer_id").agg(*sums("revenue")).join(regions, "customer_id")
     return placed.groupBy("region").agg(*sums("revenue"))
 
@@ -120,7 +120,7 @@ def leaderboard_job(warehouse: Warehouse, feed: DataFrame, products: Lookup, k:
     """Keep the units of every product name, and replace the table of the top ``k`` with each batch."""
 
     def apply(change: Transaction, lines: DataFrame) -> None:
-        with materialized(change.spark, units_by_name(lines, current(products))) as sold:
+        with materialized(change.spark, units_by_name(lines, products)) as sold:
             PRODUCT_UNITS.update(change, sold)
             change.replace(LEADERBOARD, leaderboard(_contenders(change, sold, k), k))
 
@@ -132,7 +132,7 @@ def region_revenue_job(warehouse: Warehouse, feed: DataFrame, customers: Lookup)
     """Keep the revenue of each stored customer region current. Blank regions are skipped."""
 
     def apply(change: Transaction, lines: DataFrame) -> None:
-        REGION_REVENUE.update(change, revenue_by_stored_region(lines, current(customers)))
+        REGION_REVENUE.update(change, revenue_by_stored_region(lines, customers))
 
     changes = counted_lines(feed.select("item_id", "customer_id", *PRICED).dropna()).select("customer_id", "revenue")
     return StreamJob(warehouse, REGION_REVENUE.name, changes, apply, REGION_REVENUE.read)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.dates import utc_day
 from tillwise.functions.measures import line_revenue
-from tillwise.sources.files import existing_table_path, stream_files
+from tillwise.sources.files import existing_table_path, read_table, stream_files
 from tillwise.sources.filesystem import FileSystem
-from tillwise.sources.warehouse import load_tables
+from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.seen import first_arrivals
 
-# A table that a stream looks things up in: a fixed one, or a function that opens its newest version.
-Lookup = DataFrame | Callable[[], DataFrame]
+# A table that a stream looks things up in: a fixed one, or a function that opens its newest version for some ids.
+Lookup = DataFrame | Callable[[DataFrame], DataFrame]
 
 
 def read_stream(
@@ -42,9 +42,18 @@ def counted_lines(feed: DataFrame, required: Sequence[str] = ()) -> DataFrame:
 
 
 def following(spark: SparkSession, location: str, table: str) -> Lookup:
-    """A stored table that every batch opens anew, from a warehouse or a folder of Parquet files."""
-    return lambda: load_tables(spark, location, [table])[0]
+    """A stored table that every batch opens anew, from a folder of Parquet files or from a warehouse.
+
+    Of a warehouse's table, a batch reads only the ranges that hold its ids.
+    """
+
+    def open_for(ids: DataFrame) -> DataFrame:
+        tables = Warehouse(spark, location).snapshot()
+        return tables.read_around(table, ids) if table in tables else read_table(spark, location, table)
+
+    return open_for
 
 
-def current(table: Lookup) -> DataFrame:
-    return table if isinstance(table, DataFrame) else table()
+def current(table: Lookup, rows: DataFrame, column: str) -> DataFrame:
+    """A lookup table as it is now, with at least the ids that ``rows`` have in ``column``."""
+    return table if isinstance(table, DataFrame) else table(rows.select(column).toDF("id").dropna())

@@ -49,7 +49,8 @@ def ingest_job(warehouse: Warehouse, feed: DataFrame, products: Lookup, customer
 
     def apply(change: Transaction, lines: DataFrame) -> None:
         is_accepted = F.col("outcome") == "accepted"
-        with materialized(change.spark, with_outcome(lines, current(products), current(customers))) as judged:
+        parents = current(products, lines, "product_id"), current(customers, lines, "customer_id")
+        with materialized(change.spark, with_outcome(lines, *parents)) as judged:
             accepted, rejected = judged.where(is_accepted), judged.where(~is_accepted)
             change.append_all({ACCEPTED_LINES: accepted, QUARANTINED_LINES: rejected})
 

@@ -25,7 +25,7 @@ from tillwise.sources.files import empty_table
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillwise.streaming.counters import PRICED_AND_DATED, revenue_by_stored_region, units_by_name
-from tillwise.streaming.feeds import Lookup, counted_lines, current
+from tillwise.streaming.feeds import Lookup, counted_lines
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.members import daily_members, member_counts, members_table
 from tillwise.streaming.totals import RunningTable
@@ -49,10 +49,10 @@ def metrics_job(warehouse: Warehouse, feed: DataFrame, products: Lookup, custome
     def take_over(change: Transaction) -> None:
         if _batch_job_has_published(change):
             earlier = change.read(ADDED_LINES) if ADDED_LINES in change else empty_table(change.spark, changes.schema)
-            _add(change, earlier, current(products), current(customers), opening=_open(change))
+            _add(change, earlier, products, customers, opening=_open(change))
 
     def apply(change: Transaction, lines: DataFrame) -> None:
-        _add(change, lines, current(products), current(customers))
+        _add(change, lines, products, customers)
 
     changes = counted_lines(feed.drop("published_at"), PRICED_AND_DATED).drop("unit_price", "sold_at")
     return StreamJob(warehouse, "live_metrics", changes, apply, PUBLISHED.read, (ADDED_LINES,), prepare=take_over)
@@ -82,11 +82,11 @@ def _open(change: Transaction) -> DataFrame:
 def _unsettled(tables: Snapshot, lines: DataFrame) -> DataFrame:
     if SETTLED_LINES not in tables:
         return lines
-    ranges = tables.locate({SETTLED_LINES: lines.select(bitmaps.id_block("item_id"))})[SETTLED_LINES]
-    return bitmaps.not_among(lines, "item_id", tables.read(SETTLED_LINES, ranges))
+    settled = tables.read_around(SETTLED_LINES, lines.select(bitmaps.id_block("item_id")))
+    return bitmaps.not_among(lines, "item_id", settled)
 
 
-def _increments(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def _increments(lines: DataFrame, products: Lookup, customers: Lookup) -> DataFrame:
     """What ``lines`` add to the metrics that are sums."""
     sources = [
         (lines.groupBy("sale_day").agg(*sums("revenue")), metrics.entry(metrics.REVENUE, "sale_day", "revenue")),
@@ -97,7 +97,7 @@ def _increments(lines: DataFrame, products: DataFrame, customers: DataFrame) ->
 
 
 def _add(
-    change: Transaction, lines: DataFrame, products: DataFrame, customers: DataFrame, opening: DataFrame | None = None
+    change: Transaction, lines: DataFrame, products: Lookup, customers: Lookup, opening: DataFrame | None = None
 ) -> None:
     """Add distinct lines that the stream has not added before, to the published rows or to ``opening``."""
     with (

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import month_start, week_start
 from tillwise.operators import bitmaps
+from tillwise.operators.frames import union_named
 from tillwise.operators.metrics import ACTIVE_CUSTOMERS, ORDER_COUNT
-from tillwise.sources.warehouse import Snapshot
+from tillwise.sources.warehouse import Snapshot, merged
 from tillwise.streaming.totals import RunningTable
 
 
@@ -23,11 +25,18 @@ def daily_members(lines: DataFrame) -> DataFrame:
     return bitmaps.to_bitmaps(ids.unpivot("sale_day", None, "metric", "member"), "member", "sale_day", "metric")
 
 
+def _set_sizes() -> list[Column]:
+    names, size = {ORDER_COUNT: "orders", ACTIVE_CUSTOMERS: "active_customers"}, F.bitmap_count("bitmap")
+    return [F.sum(F.when(F.col("metric") == metric, size).otherwise(0)).alias(name) for metric, name in names.items()]
+
+
 def member_counts(tables: Snapshot, members: RunningTable, lines: DataFrame) -> DataFrame:
     """The numbers of ``orders`` and ``active_customers`` so far, on each ``sale_day`` that ``lines`` has."""
-    sizes = {
-        name: F.sum(F.when(F.col("metric") == metric, F.bitmap_count("bitmap")).otherwise(0))
-        for name, metric in (("orders", ORDER_COUNT), ("active_customers", ACTIVE_CUSTOMERS))
-    }
-    days = members.read(tables, only=lines.select("sale_day")).groupBy("sale_day")
-    return days.agg(*(size.alias(name) for name, size in sizes.items()))
+    return members.read(tables, only=lines.select("sale_day")).groupBy("sale_day").agg(*_set_sizes())
+
+
+def period_counts(members: DataFrame) -> DataFrame:
+    """The same numbers for each week and month. Daily counts do not add up to them, but the daily sets merge."""
+    starts = {"week": week_start("sale_day"), "month": month_start("sale_day")}
+    placed = union_named({name: members.withColumn("period_start", day) for name, day in starts.items()}, "period")
+    return merged(placed.drop("sale_day"), bitmaps.UNION).groupBy("period", "period_start").agg(*_set_sizes())

@@ -48,7 +48,8 @@ def product_pairs_job(warehouse: Warehouse, feed: DataFrame, products: Lookup) -
     """
 
     def apply(change: Transaction, lines: DataFrame) -> None:
-        with materialized(change.spark, _touched_baskets(change, lines, current(products))) as baskets:
+        catalog = current(products, lines, "product_id")
+        with materialized(change.spark, _touched_baskets(change, lines, catalog)) as baskets:
             change.append(BASKET_MEMBERS, baskets.where(~F.col("was_known")).drop("was_known"))
             with materialized(change.spark, block_counts(baskets)) as blocks:
                 PAIR_COUNTS.update(change, _new_pairs(baskets, blocks))

@@ -53,7 +53,7 @@ class RunningTable:
         if only is None:
             return tables.read(self.name)
         shared = [column for column in self.key if column in only.columns]
-        nearby = tables.read(self.name, tables.locate({self.name: only})[self.name])
+        nearby = tables.read_around(self.name, only)
         return nearby.join(only.select(shared).distinct(), shared, "left_semi").select(nearby.columns)
 
     def _partitioning(self, tables: Snapshot) -> str | None:
