@@ -45,6 +45,9 @@ LAYOUTS = {
         </main><form><label>{NOTICE}</label><textarea></form></textarea></form><footer>{LEGAL}</footer>""",
     "class names": f"""<div class="cookieBar"><p>{NOTICE}</p></div><div class="page has-sidebar"><div class="post">{H1}
         {START}<div class="ad-slot">{LEGAL}</div>{REST}</div><div id="sidebar"><p>{NOTICE}</p></div></div>""",
+    "run-together names": f"""<div id="mainmenu">{NOTICE}</div><div class="story tag-cookies"><header>{H1}</header>
+        {BODY}<ol class="commentlist">{COMMENTS}</ol></div><div id="sitefooter">{COMMENTS}</div>""",
+    "nested articles": f"<article>{H1}{BODY}<section><article>{COMMENTS}</article></section></article>",
     "no hints": f"""<div>{MENU}</div><div>{NOTICE}</div><div><div>{H1}{BODY}<div>{links(4)}</div></div>
         <div>{COMMENTS}</div></div><div><p>{LEGAL}</p></div>""",
     "layout table": f"<table><tr><td colspan=2>{NOTICE}<tr><td>{MENU}<td>{H1}{BODY}<tr><td>{LEGAL}</table>",

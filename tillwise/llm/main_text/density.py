@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from tillwise.llm.main_text.tree import BLOCKS, HEADINGS, UNSEEN, Element, Page
@@ -17,13 +19,16 @@ from tillwise.llm.main_text.tree import BLOCKS, HEADINGS, UNSEEN, Element, Page
 FURNITURE_TAGS = frozenset("aside footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads aside banner consent copyright disqus gdpr header login masthead modal nav navbar navigation notice pager
+    pagination popup promo recommended related replies reply respond share sharing signup social subscribe toolbar
+    topbar topnav""".split()
 )
+# These count also as part of a longer word, as in "commentlist".
+FURNITURE_STEMS = re.compile("advert|breadcrumb|comment(?!ar)|cookie|footer|menu|newsletter|sidebar|sponsor")
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# Names such as "has-sidebar" and "tag-cookies" do not say what an element is.
+_SIDE_NOTE = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -63,10 +68,10 @@ def composite_density(counts: Measures, page_link_share: float) -> float:
 
 def measure(page: Page) -> dict[Element, Measures]:
     """The measures of every element that is neither unseen nor furniture, nor inside either. They are in page order."""
-    seen = _count(_without(page.elements, set(filter(_is_unseen, page.elements))))
+    seen = _count(_without(page.elements, _is_unseen))
     whole = seen[page.elements[0]]
     link_share = whole.link_chars / (whole.chars or 1)
-    measures = _count(_without(list(seen), _furniture(seen, whole)))
+    measures = _count(_without(seen, _furniture(seen, whole).__contains__))
     for element, own in reversed(measures.items()):
         # Loose text and inline elements together count as one more child, a paragraph without tags of its own.
         loose = Measures(element.own_chars)
@@ -80,11 +85,17 @@ def measure(page: Page) -> dict[Element, Measures]:
     return measures
 
 
-def _without(elements: list[Element], dropped: set[Element]) -> list[Element]:
-    """Parents come before their children, so one pass drops whole subtrees."""
+def subtrees(elements: Iterable[Element], is_root: Callable[[Element], object]) -> set[Element]:
+    """The elements for which ``is_root`` holds, and all inside them. Parents must come before their children."""
+    found = set()
     for element in elements:
-        if element.parent in dropped:
-            dropped.add(element)
+        if element.parent in found or is_root(element):
+            found.add(element)
+    return found
+
+
+def _without(elements: Collection[Element], is_dropped: Callable[[Element], bool]) -> list[Element]:
+    dropped = subtrees(elements, is_dropped)
     return [element for element in elements if element not in dropped]
 
 
@@ -104,6 +115,10 @@ def is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
 
+def is_declared(element: Element) -> bool:
+    return element.tag == "article" or is_main(element)
+
+
 def _is_link(element: Element) -> bool:
     return element.tag == "a" and "href" in element.attributes
 
@@ -114,23 +129,33 @@ def _is_unseen(element: Element) -> bool:
     return element.tag in UNSEEN or bool(hidden)
 
 
+def _name_words(element: Element) -> set[str]:
+    names = _SIDE_NOTE.sub("", f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}")
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _furniture(counts: dict[Element, Measures], whole: Measures) -> set[Element]:
-    """What the markup names as furniture, but for an article's own header and for wrappers such as ``has-sidebar``."""
-    found, in_article, in_code = set(), set(), set()
-    for element, own in counts.items():
-        tag, given = element.tag, element.attributes
-        if tag == "article" or is_main(element) or element.parent in in_article:
-            in_article.add(element)
-        if tag in ("pre", "code") or element.parent in in_code:
-            in_code.add(element)
-        # The ids of headings repeat their words, and the classes in a listing colour its syntax.
-        names = "" if tag in HEADINGS or element in in_code else f"{given.get('class', '')} {given.get('id', '')}"
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS) | ({given.get("role")} & FURNITURE_ROLES)
-        if element in in_article or words & ARTICLE_WORDS:
-            marks.discard("header")
+    """What the markup names as furniture, but for an article's own header and for what wraps the article.
+
+    An untitled ``article`` within a titled one is a comment on it.
+    """
+    in_code = subtrees(counts, lambda element: element.tag in ("pre", "code"))
+    # The ids of headings repeat their words, and the classes in a listing colour its syntax.
+    named = (element for element in counts if element.attributes and element.tag not in HEADINGS)
+    words = defaultdict(set, {element: _name_words(element) for element in named if element not in in_code})
+    in_article = subtrees(counts, lambda element: is_declared(element) or words[element] & ARTICLE_WORDS)
+    in_titled = subtrees(counts, lambda element: element.tag == "article" and counts[element].has_title)
+
+    def is_marked(element: Element) -> bool:
+        marks = {word for word in words[element] if word in FURNITURE_WORDS or FURNITURE_STEMS.search(word)}
+        marks |= ({element.tag} & FURNITURE_TAGS) | ({element.attributes.get("role")} & FURNITURE_ROLES)
+        is_comment = element.tag == "article" and element in in_titled and not counts[element].has_title
+        return is_comment or bool(marks - {"header"} if element in in_article else marks)
+
+    def wraps_article(element: Element, own: Measures) -> bool:
         holds_most = 2 * (own.chars - own.link_chars) > whole.chars - whole.link_chars
-        may_wrap = own.links > 0 if tag == "form" else own.has_title and tag not in FURNITURE_TAGS
-        if marks and not (own.has_main if whole.has_main else holds_most and may_wrap):
-            found.add(element)
-    return found
+        is_whole_page_form = element.tag == "form" and (own.has_title or own.links > 1)
+        may_wrap = is_whole_page_form or (own.has_title and element.tag not in FURNITURE_TAGS)
+        return own.has_main or (holds_most and may_wrap and (element in in_article or not whole.has_main))
+
+    return {element for element, own in counts.items() if is_marked(element) and not wraps_article(element, own)}

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import text_of
-from tillwise.llm.main_text.density import Measures, is_main, measure
+from tillwise.llm.main_text.density import Measures, is_declared, is_main, measure, subtrees
 from tillwise.llm.main_text.tree import BLOCKS, CONTAINERS, PARAGRAPHS, Element, Page
 
 # A density sum counts this many times in a declared article or main part, and again beside the page's headline.
@@ -68,10 +68,8 @@ def main_text(markup: str) -> str:
 
 
 def _peak(measures: Measured) -> Element:
-    declared, weighted = set(), {}
+    declared, weighted = subtrees(measures, is_declared), {}
     for element, own in measures.items():
-        if element.tag == "article" or is_main(element) or element.parent in declared:
-            declared.add(element)
         if element.tag in CONTAINERS or (own.has_blocks and element.tag not in BLOCKS):
             hints = (element in declared) + any(child.tag == "h1" for child in element.children)
             weighted[element] = own.density_sum * HINT_WEIGHT**hints
