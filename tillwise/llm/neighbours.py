@@ -32,6 +32,8 @@ SHARD_ROWS = BLOCK_ROWS = 8192
 # A task holds the distances to all pivots of this many vectors at a time.
 STEP_ROWS = 1024
 PROBES = 256
+# Pivots are numbered in 16 bits.
+MAX_PIVOTS = 32_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class Pivots:
         """For each vector, the numbers of all pivots, the nearest first."""
         matrix = to_matrix(vectors, np.float64, self.points.shape[1] - 1)
         products = _lifted(matrix, self.radius) @ self.points.T if lift else matrix @ self.points[:, :-1].T
-        return np.argsort(-products, axis=1, kind="stable").astype(np.int32)
+        return np.argsort(-products, axis=1, kind="stable").astype(np.int16)
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ def build_index(
     if size:
         sample = to_matrix(bounded_sample(usable, "id", sample_size).toArrow()["vector"], np.float64, dimension)
         distinct = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-        points = _lifted(distinct[: math.ceil(4 * math.sqrt(size))], radius)
+        points = _lifted(distinct[: min(math.ceil(4 * math.sqrt(size)), MAX_PIVOTS)], radius)
     pivots = Pivots(points, radius or 1.0, min(prefix, len(points)), min(postings, prefix, len(points)))
 
     entries = materialize(_with_pivots(usable, pivots))
@@ -153,10 +155,10 @@ def footrule(order: np.ndarray, entries: np.ndarray) -> np.ndarray:
     """
     prefix = entries.shape[1]
     from_end = np.arange(prefix, 0, -1, dtype=np.min_scalar_type(prefix))
-    by_pivot = np.zeros(order[:prefix].max() + 2, from_end.dtype)
+    by_pivot = np.zeros(MAX_PIVOTS, from_end.dtype)
     by_pivot[order[:prefix]] = from_end
-    common = np.minimum(by_pivot.take(entries, mode="clip"), from_end).sum(axis=1, dtype=np.int32)
-    return prefix * (prefix + 1) - 2 * common
+    common = np.minimum(by_pivot.take(entries), from_end).sum(axis=1, dtype=np.min_scalar_type(prefix**2))
+    return prefix * (prefix + 1) - 2 * common.astype(np.int64)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -187,7 +189,7 @@ def _with_pivots(vectors: DataFrame, pivots: Pivots) -> DataFrame:
             nearest = pivots.nearest(rows["vector"], lift=True)[:, : pivots.prefix]
             yield rows.append_column("pivots", to_lists(nearest.ravel(), np.arange(len(rows) + 1) * pivots.prefix))
 
-    return vectors.mapInArrow(describe, f"id long, vector {_vector_type(vectors)}, pivots array<int>")
+    return vectors.mapInArrow(describe, f"id long, vector {_vector_type(vectors)}, pivots array<short>")
 
 
 def _routed(index: PermutationIndex, queries: DataFrame, k: int, files: int) -> DataFrame:
@@ -208,7 +210,7 @@ def _routed(index: PermutationIndex, queries: DataFrame, k: int, files: int) ->
             routes = map(pa.array, zip(*map(route, pivots.nearest(rows["vector"], lift=False))))
             yield pa.record_batch([*rows.columns, *routes], ["id", "vector", "pivots", "files", "shards"])
 
-    schema = f"id long, vector {_vector_type(queries)}, pivots array<int>, files long, shards array<long>"
+    schema = f"id long, vector {_vector_type(queries)}, pivots array<short>, files long, shards array<long>"
     return queries.mapInArrow(describe, schema)
 
 
@@ -227,7 +229,7 @@ def _search_tile(postings: pa.Table, queries: pa.Table, k: int, share: float) ->
     """The best ``k`` of one shard for each query of one block."""
     postings = postings.sort_by([("pivot", "ascending"), ("id", "ascending")])
     ids, filed_under = postings["id"].to_numpy(), postings["pivot"].to_numpy()
-    vectors, orders = to_matrix(postings["vector"], np.float64), to_matrix(postings["pivots"], np.int32)
+    vectors, orders = to_matrix(postings["vector"], np.float64), to_matrix(postings["pivots"], np.intp)
     position = (orders == filed_under[:, None]).argmax(axis=1)
     homes = orders[:, : position.max() + 1]
 
@@ -239,10 +241,11 @@ def _search_tile(postings: pa.Table, queries: pa.Table, k: int, share: float) ->
         rows = ranges(starts, ends - starts)
         # A vector in several of the query's files counts only in the first of its own, whichever shards hold them.
         rows = rows[(np.isin(homes[rows], read).argmax(axis=1) == position[rows]) & (ids[rows] != query_id)]
-        depth = max(math.ceil(share * len(rows)), 4 * k)
-        rows = rows[np.argsort(footrule(order, orders[rows]), kind="stable")[:depth]]
+        if (depth := max(math.ceil(share * len(rows)), 4 * k)) < len(rows):
+            rows = rows[np.argpartition(footrule(order, orders.take(rows, axis=0)) * len(ids) + rows, depth)[:depth]]
         # Unlike a matrix product, this adds up every row in the same order, so that copies tie exactly.
-        scores = (vectors[rows] * query).sum(axis=1)
-        best = np.lexsort((ids[rows], -scores))[:k]
+        scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
+        best = np.flatnonzero(scores >= np.sort(scores)[-k:].min(initial=np.inf))
+        best = best[np.lexsort((ids[rows[best]], -scores[best]))[:k]]
         found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "id", "score"])
