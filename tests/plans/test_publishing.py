@@ -114,6 +114,14 @@ def test_reports_use_the_fact_only_while_it_matches_the_stored_tables(spark, war
     assert reported() == (400, True)
 
 
+def test_only_what_is_built_from_the_warehouse_itself_counts_as_current(spark, warehouse):
+    bootstrap_if_empty(warehouse, build.shop_of(spark))
+    for shop, current in ((warehouse.snapshot().shop(), 2), (two_day_shop(spark), 0)):
+        publishing.publish_mart(warehouse, shop)
+        publishing.publish_metrics(warehouse, sales_fact(shop), TODAY)
+        assert len(publishing.current_tables(warehouse.snapshot())) == current
+
+
 def test_an_unreadable_metrics_table_is_an_error_and_not_zeros(spark, warehouse):
     publishing.publish_metrics(warehouse, sales_fact(two_day_shop(spark)), TODAY, TONIGHT)
     for file in Path(*warehouse.snapshot().folders(publishing.METRICS)).glob("*.parquet"):

@@ -95,6 +95,15 @@ def test_replacing_partitions_leaves_the_others_and_drops_emptied_ones(spark, tm
     assert warehouse.unused_folders() == before[1:]
 
 
+def test_a_rewrite_swaps_only_the_partitions_of_its_rows_and_may_add_a_column(spark, warehouse):
+    with warehouse.transaction() as change:
+        table = spark.createDataFrame([("a:b",), ("A:B",), ("c",), (None,)], "name string")
+        change.replace("a", table, partition_by="lower(name)")
+        assert rows(change.read_around("a", table.where("name IS NULL"))) == [(None,)]
+        change.rewrite("a", table.where("name = 'a:b'"), lambda found: found.selectExpr("*", "1 AS n"))
+    assert rows(warehouse.read("a")) == [(None, None), ("A:B", 1), ("a:b", 1), ("c", None)]
+
+
 def test_a_created_table_is_empty_and_an_unknown_one_an_error(warehouse):
     with warehouse.transaction() as change:
         change.create(ORDERS, SCHEMAS[ORDERS])

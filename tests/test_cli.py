@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from tests import builders as build
 from tests.support import assert_same_rows
 from tillwise.cli import main
 from tillwise.sources.database import embedded_database
@@ -29,6 +30,17 @@ def test_a_warehouse_from_first_load_to_deletion(run, single_row_dir, tmp_path):
     assert set(run("folders", tmp_path).split()).isdisjoint(run("folders", tmp_path, "--unused").split())
 
 
+def test_a_correction_reaches_the_live_panel_of_a_reorganized_warehouse(run, warehouse, single_row_dir, tmp_path):
+    changes = build.write_tables(tmp_path / "changes", {"order_updates": [build.update(1, 1, status="Returned")]})
+    today = ("--today", "2024-01-01")
+    run("bootstrap", single_row_dir, warehouse.root)
+    run("publish", "metrics", warehouse.root, *today)
+    run("reorganize", warehouse.root)
+    assert "200.00" in run("query", "live_panel", warehouse.root, *today)
+    assert "-200.00" in run("correct", changes, warehouse.root, *today)
+    assert "200.00" not in run("query", "live_panel", warehouse.root, *today)
+
+
 def test_a_database_with_its_own_table_names_is_imported_whole(spark, run, warehouse, awkward_dir, tmp_path):
     tables = read_shop(spark, awkward_dir).by_name()
     names = {table: table.replace("shop", "sales") for table in tables}

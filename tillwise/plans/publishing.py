@@ -92,7 +92,7 @@ def publish_metrics(
     with warehouse.transaction() as change:
         change.drop(METRIC_TOTALS, METRIC_SALES)
         change.marks.pop(METRIC_TOTALS, None)
-        if sales is None:
+        if sales is None or (_has_shop(change) and sales.sameSemantics(sales_fact(change.shop()))):
             totals = _keep_own_totals(change, metric_totals(own_sales(change), today))
         elif for_stream:
             counted = sales.select(*_SALE_IDENTITY)
@@ -169,8 +169,12 @@ def publish_mart(warehouse: Warehouse, shop: Shop | None = None) -> DataFrame:
 
 def _unless_own(tables: Snapshot, shop: Shop | None) -> Shop | None:
     """Only what was built from the warehouse's own tables may be corrected when they change."""
-    comparable = shop is not None and all(table in tables for table in SHOP_TABLES)
-    return None if comparable and all(map(DataFrame.sameSemantics, shop, tables.shop())) else shop
+    is_own = shop is not None and _has_shop(tables) and all(map(DataFrame.sameSemantics, shop, tables.shop()))
+    return None if is_own else shop
+
+
+def _has_shop(tables: Snapshot) -> bool:
+    return all(table in tables for table in SHOP_TABLES)
 
 
 def current_sales_fact(warehouse: Warehouse) -> DataFrame | None:

@@ -21,6 +21,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ class _Table(NamedTuple):
 
 def _partition_of(folder: str) -> str:
     """The value in ``_writes/write=<id>/<name>=<value>``. A table without partitions has one, named by empty text."""
-    return "".join(folder.split("=", 2)[2:])
+    return unquote("".join(folder.split("=", 2)[2:]))
 
 
 def merged(rows: DataFrame, merge_by: Mapping[str, str]) -> DataFrame:

@@ -42,8 +42,8 @@ _DISTINCT_COUNTS = (metrics.ORDER_COUNT, metrics.ACTIVE_CUSTOMERS)
 def metrics_job(warehouse: Warehouse, feed: DataFrame, products: Lookup, customers: Lookup) -> StreamJob:
     """Keep the metrics table current: each batch adds to the keys that it concerns and renews their expiry.
 
-    A line that the published metrics already count is not added, and its stored values stand. Nor is a line that was
-    removed on request. An order or a customer counts once per day, on whichever side it was seen.
+    A line that the published metrics already count is not added, and its stored values stand. Nor is a line that a
+    deletion took out of them. An order or a customer counts once per day, whichever side saw it.
     """
 
     def take_over(change: Transaction) -> None:
