@@ -118,3 +118,10 @@ def test_the_sample_pages_equal_a_plain_pass_and_a_sequential_reader_finds_them(
                 if fields["WARC-Type"] == "response":
                     stored[block.partition(b"\r\n\r\n")[2].decode()] = int(fields["Page-ID"])
     assert stored == first
+
+
+def test_a_folder_name_is_never_taken_for_a_pattern(spark, tmp_path):
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives" / "notes.txt").write_text("not written by the job")
+    write_warc(spark.createDataFrame([(1, None, "a")], PAGES), str(tmp_path / "arch*"))
+    assert (tmp_path / "archives" / "notes.txt").exists() and list((tmp_path / "arch*").glob("*.warc.gz"))

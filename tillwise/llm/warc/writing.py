@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -70,7 +71,8 @@ def _name_archives(spark: SparkSession, folder: str, suffix: str) -> None:
                     system.move(path, path.removesuffix(".txt") + suffix)
             yield batch
 
-    written = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder).select("path")
+    literally = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    written = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(literally).select("path")
     materialize(written).mapInArrow(rename, "path string").count()
 
 
