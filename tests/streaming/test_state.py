@@ -7,10 +7,11 @@ import pytest
 
 from tests import builders as build
 from tests.builders import day, feed_line
+from tests.streaming.inbox import Inbox
 from tests.support import assert_same_rows, replaced_folders, rows, settings, unreadable
 from tillwise.plans.loading import bootstrap_if_empty
-from tillwise.schema import CUSTOMERS, LINE_FEED, SCHEMAS
-from tillwise.streaming import counters, ingest
+from tillwise.schema import CUSTOMERS, LINE_FEED, ORDER_UPDATES, PRODUCTS, SCHEMAS
+from tillwise.streaming import counters, ingest, pairs, revisions
 from tillwise.streaming.feeds import following
 from tillwise.streaming.seen import RANGE_IDS
 from tillwise.streaming.totals import BUCKETS_SETTING, RunningTable
@@ -81,3 +82,51 @@ def test_no_batch_rewrites_all_totals_and_folders_stay_few(spark, warehouse):
             rewrites += len(replaced_folders(before, change))
     assert rewrites and rows(table.read(change)) == sorted(expected.items())
     assert rows(table.read(change, only=spark.sql("SELECT 7L AS key"))) == [(7, expected[7])]
+
+
+def folders_between_the_first_and_last_range(warehouse, table: RunningTable) -> list[str]:
+    by_range = sorted(warehouse.snapshot().folders(table.name), key=lambda folder: int(folder.rpartition("=")[2]))
+    return by_range[1:-1]
+
+
+def test_frequency_needs_no_state_per_order_and_only_the_ranges_of_the_batch(warehouse, inbox):
+    orders = 4 * RANGE_IDS
+    inbox.deliver([feed_line(key, order_id=key) for key in range(orders)])
+    assert state_rows(counters.customer_rfm_job(warehouse, inbox.stream())) == 4
+
+    late = [feed_line(-1, order_id=0), feed_line(-2, order_id=0, customer_id=2)]
+    inbox.deliver([*late, *(feed_line(orders + at, order_id=orders - 100 + at) for at in range(300))])
+    with unreadable(folders_between_the_first_and_last_range(warehouse, counters.COUNTED_ORDERS)):
+        buyers = counters.customer_rfm_job(warehouse, inbox.stream()).catch_up()
+    assert rows(buyers, "customer_id", "frequency") == [(1, orders + 200), (2, 1)]
+
+
+def test_a_late_line_reopens_only_the_baskets_of_its_own_range(spark, warehouse, inbox):
+    products = build.frame(spark, PRODUCTS, map(build.product, (1, 2)))
+    inbox.deliver([feed_line(key, order_id=key) for key in range(8000)])
+    pairs.product_pairs_job(warehouse, inbox.stream(), products).catch_up()
+    inbox.deliver([feed_line(8000 + key, order_id=key, product_id=2) for key in (0, *range(7800, 8100))])
+    with unreadable(folders_between_the_first_and_last_range(warehouse, pairs.BASKET_MEMBERS)):
+        counts = pairs.product_pairs_job(warehouse, inbox.stream(), products).catch_up()
+    assert rows(counts) == [("Product 1", "Product 2", 201)]
+
+
+def test_many_changes_of_recent_orders_leave_the_older_bookings_unread(spark, warehouse, tmp_path):
+    lines = [build.line(key, order_id=key) for key in range(8000)]
+    shop = build.shop_of(spark, orders=map(build.order, range(8000)), lines=lines)
+    inbox = Inbox(spark, tmp_path / "updates", ORDER_UPDATES)
+    inbox.deliver([build.update(key, key, status="Returned") for key in (0, *range(7801, 8000))])
+    job = revisions.revised_revenue_job(warehouse, inbox.stream(), shop)
+    with unreadable(folders_between_the_first_and_last_range(warehouse, revisions.BOOKINGS)):
+        assert rows(job.catch_up()) == [(day("2024-01-01"), 7800 * 200, 7800)]
+
+
+def test_ranges_wait_for_the_first_rows_and_then_take_any_id(spark, warehouse):
+    table = RunningTable("known", ("id",), max_pending=1, ranged_by="id")
+    usual, edges = spark.range(10**15, 10**15 + 8000), spark.createDataFrame([(key,) for key in EDGE_IDS], "id long")
+    for batch in (usual.limit(0), usual, edges, edges.union(usual).union(usual)):
+        with warehouse.transaction() as change:
+            news = table.new_keys(change, batch)
+            table.update(change, news)
+    assert news.isEmpty() and len(change.partitions("known")) == 7
+    assert rows(table.read(change)) == rows(usual.union(edges))

@@ -6,6 +6,8 @@ or customer is a single row in that join.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillwise.functions.measures import sums
 from tillwise.operators.catalog import leaderboard
 from tillwise.operators.frames import overall
 from tillwise.operators.rfm import with_recency
+from tillwise.session import run_together
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillwise.streaming.feeds import Lookup, counted_lines, current
@@ -34,6 +37,7 @@ CUSTOMER_TOTALS = RunningTable(
     max_pending=8,
     merge_by={"last_sale_day": "max(last_sale_day)"},
 )
+COUNTED_ORDERS = RunningTable("live_customer_orders", ("order_id", "customer_id"), max_pending=8, ranged_by="order_id")
 PRODUCT_UNITS = RunningTable("live_product_units", ("product_name",), additive=True, max_pending=8)
 REGION_REVENUE = RunningTable("live_region_revenue", ("region",), additive=True)
 LEADERBOARD = "live_leaderboard"
@@ -78,7 +82,7 @@ def daily_distinct_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
 def customer_rfm_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Keep each customer's last day of sale, distinct orders and revenue current.
 
-    Orders are told apart in a state of their own, so no customer's state grows with the number of their orders.
+    The orders counted so far lie in a table instead of the stream's state, and a batch reads only its own ranges.
     Recency changes for everyone each day, so it is worked out on reading.
     """
     totals = [
@@ -87,16 +91,18 @@ def customer_rfm_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
         F.sum("revenue").alias("monetary"),
     ]
 
-    def apply(change: Transaction, news: DataFrame) -> None:
-        CUSTOMER_TOTALS.update(change, news.groupBy("customer_id").agg(*totals))
+    def apply(change: Transaction, lines: DataFrame) -> None:
+        with materialized(change.spark, COUNTED_ORDERS.new_keys(change, lines)) as orders:
+            news = lines.drop("order_id").unionByName(orders, allowMissingColumns=True)
+            updates = [(COUNTED_ORDERS, orders), (CUSTOMER_TOTALS, news.groupBy("customer_id").agg(*totals))]
+            run_together(change.spark, [partial(table.update, change, rows) for table, rows in updates])
 
     def result(tables: Snapshot) -> DataFrame:
         buyers = with_recency(CUSTOMER_TOTALS.read(tables))
         return buyers.select("customer_id", "last_sale_day", "recency", "frequency", "monetary")
 
     usable = feed.select("item_id", "order_id", "customer_id", *PRICED_AND_DATED).dropna()
-    lines = counted_lines(usable.drop("order_id")).select("customer_id", "sale_day", "revenue")
-    changes = lines.unionByName(usable.select("customer_id", "order_id").dropDuplicates(), allowMissingColumns=True)
+    changes = counted_lines(usable).select("order_id", "customer_id", "sale_day", "revenue")
     return StreamJob(warehouse, CUSTOMER_TOTALS.name, changes, apply, result)
 
 

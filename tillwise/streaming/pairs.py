@@ -12,7 +12,7 @@ from tillwise.streaming.feeds import Lookup, current
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.totals import RunningTable
 
-BASKET_MEMBERS = "live_basket_members"
+BASKET_MEMBERS = RunningTable("live_basket_members", ("order_id", "name"), max_pending=8, ranged_by="order_id")
 PAIR_COUNTS = RunningTable("live_pair_counts", ("name_a", "name_b"), additive=True, max_pending=8)
 
 
@@ -20,12 +20,8 @@ def _touched_baskets(tables: Snapshot, lines: DataFrame, products: DataFrame) ->
     """The whole basket of every order in ``lines``, as ``(order_id, name, was_known)``."""
     named = lines.join(products.selectExpr("id AS product_id", "name"), "product_id")
     members = named.selectExpr("order_id", "name", "false AS was_known")
-    if BASKET_MEMBERS in tables:
-        # Order ids grow over time, so their range lets the scan skip most of the older files.
-        lowest, highest = lines.agg(F.min("order_id"), F.max("order_id")).first()
-        recent = tables.read(BASKET_MEMBERS).where(F.col("order_id").between(lowest, highest))
-        known = recent.join(lines.select("order_id").distinct(), "order_id", "left_semi")
-        members = members.unionByName(known.withColumn("was_known", F.lit(True)))
+    if BASKET_MEMBERS.name in tables:
+        members = members.unionByName(BASKET_MEMBERS.read(tables, only=lines).withColumn("was_known", F.lit(True)))
     return members.groupBy("order_id", "name").agg(F.max("was_known").alias("was_known"))
 
 
@@ -50,9 +46,9 @@ def product_pairs_job(warehouse: Warehouse, feed: DataFrame, products: Lookup) -
     def apply(change: Transaction, lines: DataFrame) -> None:
         catalog = current(products, lines, "product_id")
         with materialized(change.spark, _touched_baskets(change, lines, catalog)) as baskets:
-            change.append(BASKET_MEMBERS, baskets.where(~F.col("was_known")).drop("was_known"))
+            BASKET_MEMBERS.update(change, baskets.where(~F.col("was_known")).drop("was_known"))
             with materialized(change.spark, block_counts(baskets)) as blocks:
                 PAIR_COUNTS.update(change, _new_pairs(baskets, blocks))
 
     changes = feed.select("order_id", "product_id").dropna()
-    return StreamJob(warehouse, PAIR_COUNTS.name, changes, apply, PAIR_COUNTS.read, appends_to=(BASKET_MEMBERS,))
+    return StreamJob(warehouse, PAIR_COUNTS.name, changes, apply, PAIR_COUNTS.read)

@@ -16,7 +16,7 @@ from tillwise.streaming.job import StreamJob
 from tillwise.streaming.totals import RunningTable
 
 # Per order with lines: its value, its last update, and the day it is booked on, which is null while it is no sale.
-BOOKINGS = RunningTable("live_order_bookings", ("order_id",), max_pending=8)
+BOOKINGS = RunningTable("live_order_bookings", ("order_id",), max_pending=8, ranged_by="order_id")
 REVISED_REVENUE = RunningTable("live_revised_revenue", ("order_date",), additive=True)
 
 
@@ -37,9 +37,9 @@ def _post(change: Transaction, rows: DataFrame, *postings: Column) -> None:
 
 def _open_books(change: Transaction, shop: Shop) -> None:
     stored = _with_booked_day(shop.orders, shop.customers).selectExpr("id AS order_id", "booked_on")
-    bookings = order_values(shop).join(stored, "order_id", "left")
-    BOOKINGS.update(change, bookings.selectExpr("order_id", "revenue", "booked_on", "bigint(NULL) AS update_id"))
-    _post(change, BOOKINGS.read(change), _posting("booked_on", F.col("revenue"), 1))
+    with materialized(change.spark, order_values(shop).join(stored, "order_id", "left")) as bookings:
+        BOOKINGS.update(change, bookings.selectExpr("order_id", "revenue", "booked_on", "bigint(NULL) AS update_id"))
+        _post(change, bookings, _posting("booked_on", F.col("revenue"), 1))
 
 
 def _revisions(tables: Snapshot, updates: DataFrame, customers: DataFrame) -> DataFrame:

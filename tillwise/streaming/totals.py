@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.plans.layout import IdRanges
 from tillwise.sources.warehouse import Snapshot, Transaction, merged
 
 # The number of hash partitions that a large table gets when it is created.
@@ -28,6 +29,10 @@ class RunningTable:
     a hash of the key. A batch then appends its changes to their partitions, and ``read`` merges them. A partition that
     has taken ``max_pending`` batches is due to be rewritten, but one batch rewrites at most one in ``max_pending`` of
     all partitions. So the cost is spread evenly, and no partition has more than about twice that many folders.
+
+    A batch of many keys meets every hash partition. So where the key holds an id that grows over time, name that in
+    ``ranged_by``. The table is then cut into ranges of it, fitted to its first rows, and a batch of any size meets only
+    the newest ranges and those of its late rows.
     """
 
     name: str
@@ -36,6 +41,7 @@ class RunningTable:
     max_pending: int = 0
     merge_by: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    ranged_by: str | None = None
 
     def update(self, change: Transaction, changes: DataFrame) -> None:
         """Take ``changes``, which must hold no key twice."""
@@ -43,7 +49,9 @@ class RunningTable:
         usual = "sum({0})" if self.additive else f"max_by({{0}}, {_VERSION})"
         merge_by = {column: usual.format(column) for column in values} | {**self.merge_by, _VERSION: f"max({_VERSION})"}
         rows = changes.withColumn(_VERSION, F.lit(change.version).cast("long"))
-        change.create(self.name, rows.schema, self._partitioning(change), merge_by)
+        if self.name not in change or not change.folders(self.name):
+            change.drop(self.name)
+            change.create(self.name, rows.schema, self._partitioning(change, changes), merge_by)
         if due := self._due(change):
             rows = merged(change.read(self.name, due, bookkeeping=True).unionByName(rows), merge_by)
         change.replace_partitions(self.name, rows, due)
@@ -56,7 +64,16 @@ class RunningTable:
         nearby = tables.read_around(self.name, only)
         return nearby.join(only.select(shared).distinct(), shared, "left_semi").select(nearby.columns)
 
-    def _partitioning(self, tables: Snapshot) -> str | None:
+    def new_keys(self, tables: Snapshot, rows: DataFrame) -> DataFrame:
+        """The distinct keys of ``rows`` that the table does not hold yet."""
+        keys = rows.select(*self.key).distinct()
+        if self.name not in tables:
+            return keys
+        return keys.join(tables.read_around(self.name, rows), list(self.key), "left_anti")
+
+    def _partitioning(self, tables: Snapshot, first_rows: DataFrame) -> str | None:
+        if self.ranged_by:
+            return IdRanges.fitting(first_rows, self.ranged_by).of(self.ranged_by)
         buckets = int(tables.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         return self.partition_by or (f"pmod(xxhash64({', '.join(self.key)}), {buckets})" if self.max_pending else None)
 
