@@ -25,6 +25,7 @@ def test_a_warehouse_from_first_load_to_deletion(run, single_row_dir, tmp_path):
     assert "400.00" in run("query", "financial_kpis", tmp_path)
     assert "unchanged" in run("merge-orders", single_row_dir, tmp_path)
     assert "unchanged" in run("upsert-catalog", single_row_dir, tmp_path)
+    assert "200.00" in run("preview-delete", single_row_dir, tmp_path)
     assert "cascade" in run("delete", single_row_dir, tmp_path)
     assert "order 2" in run("sql", tmp_path, "SELECT concat('order ', min(id)) FROM shop_orders")
     assert set(run("folders", tmp_path).split()).isdisjoint(run("folders", tmp_path, "--unused").split())
@@ -53,7 +54,7 @@ def test_a_database_with_its_own_table_names_is_imported_whole(spark, run, wareh
         assert_same_rows(warehouse.read(table), stored)
 
 
-@pytest.mark.parametrize("table", ["fact", "mart", "metrics", "audit", "sketches", "anomalies", "churn"])
+@pytest.mark.parametrize("table", ["fact", "mart", "metrics", "links", "audit", "sketches", "anomalies", "churn"])
 def test_publish(run, warehouse, single_row_dir, table):
     run("bootstrap", single_row_dir, warehouse.root)
     run("publish", table, warehouse.root, "--today", "2024-06-01")

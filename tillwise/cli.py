@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.sales import sales_by_line, sales_by_order
-from tillwise.plans import dashboard, history, loading, maintenance, publishing, risk, sync, transfer
+from tillwise.plans import dashboard, history, links, loading, maintenance, publishing, risk, sync, transfer
 from tillwise.queries.index import all_queries
 from tillwise.queries.inputs import TODAY
 from tillwise.schema import (
@@ -46,6 +46,7 @@ _PUBLICATIONS = {
     "fact": lambda warehouse, shop, today: publishing.publish_sales_fact(warehouse),
     "mart": lambda warehouse, shop, today: publishing.publish_mart(warehouse),
     "metrics": lambda warehouse, shop, today: publishing.publish_metrics(warehouse, None, today),
+    "links": lambda warehouse, shop, today: links.publish_links(warehouse),
     "audit": lambda warehouse, shop, today: publishing.publish_audit(warehouse, shop),
     "sketches": lambda warehouse, shop, today: publishing.publish_daily_sketches(warehouse, sales_by_line(shop)),
     "anomalies": lambda warehouse, shop, today: risk.export_anomaly_report(warehouse, sales_by_line(shop))[0],
@@ -155,6 +156,13 @@ def _delete(spark: SparkSession, given: Arguments) -> DataFrame:
     return removed.groupBy("table_name", "cause").count()
 
 
+def _preview_delete(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Show what delete requests would remove, the costliest first, and change nothing."""
+    requests = read_table(spark, given.source, DELETE_REQUESTS, given.format)
+    costs = maintenance.preview_delete(Warehouse(spark, given.warehouse), requests)
+    return costs.orderBy(costs["revenue"].desc(), "table_name", "id")
+
+
 def _publish(spark: SparkSession, given: Arguments) -> DataFrame:
     """Compute a derived table from a warehouse's stored tables and publish it there."""
     warehouse = Warehouse(spark, given.warehouse)
@@ -260,6 +268,7 @@ def _parser() -> argparse.ArgumentParser:
     add("history", _history, *load)
     add("upsert-catalog", _upsert_catalog, *change)
     add("delete", _delete, *change)
+    add("preview-delete", _preview_delete, *load, *export)
     add("sync", _sync, *change)
     add("reorganize", _reorganize, "warehouse")
     add("publish", _publish, "warehouse", "--today", table={"choices": _PUBLICATIONS})

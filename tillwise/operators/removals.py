@@ -5,14 +5,16 @@ A tombstone is the ``(table_name, id, cause)`` of a removed row. It holds nothin
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.measures import money_or_zero
 from tillwise.functions.rules import first_match
 from tillwise.operators.frames import union_named
+from tillwise.operators.sales import sales_by_line
 from tillwise.operators.skew import distinct_keys, splittable, with_match_flag
 from tillwise.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Shop
 from tillwise.session import run_together
@@ -30,6 +32,13 @@ def without(rows: DataFrame, column: str, removed: DataFrame) -> DataFrame:
     return rows.join(removed.select(F.col("id").alias(column)), column, "left_anti").select(rows.columns)
 
 
+def surviving_lines(lines: DataFrame, removed: Shop) -> DataFrame:
+    """The streamed lines that name no ``removed`` order, customer or product. They need never have been stored."""
+    for table, column in TARGETS.items():
+        lines = without(lines, column, removed.by_name()[table])
+    return lines
+
+
 def without_requested(shop: Shop, requests: DataFrame) -> Shop:
     """Drop only the rows that ``requests`` name. Sales need all their parents, so for them that equals a cascade."""
 
@@ -52,18 +61,23 @@ def unapplied(requests: DataFrame, applied: DataFrame) -> DataFrame:
     return requests.join(applied.select(identity.alias("known")), identity == F.col("known"), "left_anti")
 
 
+def find_named(find: RowFinder, requests: DataFrame) -> dict[str, DataFrame]:
+    """For each table of ``TARGETS``, the ``id`` of every stored row that ``requests`` name, marked ``requested``."""
+
+    def named(table: str) -> DataFrame:
+        stored = find(table, "id", distinct_keys(requests.select(TARGETS[table])))
+        return materialize(stored.selectExpr("id", "true AS requested"))
+
+    return dict(zip(TARGETS, run_together(requests.sparkSession, [partial(named, table) for table in TARGETS])))
+
+
 def find_removals(find: RowFinder, requests: DataFrame) -> Shop:
     """Per table, the ``id`` of every row that ``requests`` remove, and whether it was ``requested`` itself.
 
     A customer takes their orders along, and an order or a product its lines, which also come with their ``order_id``.
     An id that matches no stored row removes nothing, not even rows that dangle from it.
     """
-
-    def named(table: str) -> DataFrame:
-        stored = find(table, "id", distinct_keys(requests.select(TARGETS[table])))
-        return materialize(stored.selectExpr("id", "true AS requested"))
-
-    customers, products, orders = run_together(requests.sparkSession, [partial(named, table) for table in TARGETS])
+    customers, products, orders = find_named(find, requests).values()
     lost_orders = find(ORDERS, "customer_id", customers.select("id")).selectExpr("id", "false AS requested")
     orders = materialize(orders.union(without(lost_orders, "id", orders)))
     of_orders = find(ORDER_ITEMS, "order_id", orders.select("id"))
@@ -72,6 +86,28 @@ def find_removals(find: RowFinder, requests: DataFrame) -> Shop:
     return Shop(customers, products, orders, lines)
 
 
+def removal_costs(named: Mapping[str, DataFrame], shop: Shop) -> DataFrame:
+    """The ``orders``, ``order_lines`` and sales ``revenue`` that go with each row of ``find_named``.
+
+    Each is costed as if it alone were removed, so a line that goes with two of them counts for both. ``shop`` must hold
+    at least the orders concerned, with their lines, customers and products.
+    """
+    orders = shop.orders.selectExpr("id AS order_id", "customer_id")
+    lines = shop.order_items.select("order_id", "product_id").join(orders, "order_id", "left")
+    losses = (
+        sales_by_line(shop)
+        .select(*TARGETS.values(), "revenue")
+        .unionByName(lines.withColumn("order_lines", F.lit(1)), allowMissingColumns=True)
+        .unionByName(orders.withColumn("orders", F.lit(1)), allowMissingColumns=True)
+    )
+    owners = (F.struct(F.lit(table).alias("table_name"), F.col(key).alias("id")) for table, key in TARGETS.items())
+    counts = ["orders", "order_lines"]
+    by_owner = losses.select(F.inline(F.array(*owners)), *counts, "revenue").groupBy("table_name", "id")
+    totals = by_owner.agg(*(F.count(column).alias(column) for column in counts), F.sum("revenue").alias("revenue"))
+    costs = union_named(named).drop("requested").join(totals, ["table_name", "id"], "left")
+    return costs.fillna(0, counts).withColumn("revenue", money_or_zero("revenue"))
+
+
 def tombstones(removals: Shop) -> DataFrame:
     """``(table_name, id, cause)`` for the rows of ``find_removals``."""
     cause = F.when(F.col("requested"), "requested").otherwise("cascade").alias("cause")

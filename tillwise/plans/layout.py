@@ -72,19 +72,6 @@ def append_shop(change: Transaction, additions: Shop) -> None:
             change.append(table, rows)
 
 
-def rows_with(tables: Snapshot, table: str, column: str, keys: DataFrame) -> DataFrame:
-    """The rows of a stored table whose ``column`` is in a one-column table of distinct ``keys``.
-
-    By the table's range key, only the ranges of those keys are read. Any other column takes a scan, if there are keys.
-    """
-    keys = keys.toDF(column)
-    if column == RANGE_KEYS[table]:
-        rows = tables.read_around(table, keys)
-    else:
-        rows = tables.read(table, () if keys.isEmpty() else None)
-    return rows.join(keys, column, "left_semi")
-
-
 def around_orders(tables: Snapshot, order_ids: DataFrame) -> Shop:
     """The orders with these distinct ids, all their lines, and the ranges that hold their customers and products."""
     keys = {ORDERS: order_ids.toDF("id"), ORDER_ITEMS: order_ids.toDF("order_id")}
@@ -95,10 +82,3 @@ def around_orders(tables: Snapshot, order_ids: DataFrame) -> Shop:
     parents = {CUSTOMERS: orders.selectExpr("customer_id AS id"), PRODUCTS: lines.selectExpr("product_id AS id")}
     customers, products = (tables.read(table, partitions) for table, partitions in tables.locate(parents).items())
     return Shop(customers, products, orders, lines)
-
-
-def orders_involving(tables: Snapshot, rows: Shop) -> DataFrame:
-    """The ids of the orders among ``rows`` and of the stored orders of its customers and products, with repeats."""
-    of_customers = rows_with(tables, ORDERS, "customer_id", rows.customers.select("id")).select("id")
-    of_products = rows_with(tables, ORDER_ITEMS, "product_id", rows.products.select("id")).select("order_id")
-    return rows.orders.select("id").union(of_customers).union(of_products)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.intake import Admission, admit, fingerprint
 from tillwise.operators.removals import without
 from tillwise.operators.validation import apply_defaults
-from tillwise.plans import history, layout
+from tillwise.plans import history, layout, links
 from tillwise.plans.propagation import Timing, refresh_derived
 from tillwise.plans.publishing import current_tables, rebuild_metrics
 from tillwise.plans.tombstones import removed_ids
@@ -109,14 +109,17 @@ def append_into(change: Transaction, delivery: Delivery, delivery_id: str, timin
         partial(history.record_new_orders, change, accepted.orders),
     ]
     run_together(change.spark, steps)
-    refresh_derived(change, before, lambda: layout.orders_involving(before, accepted), timing)
+    links.follow_links(change, before, accepted.by_name())
+    touched = partial(links.orders_involving, before, accepted.customers, accepted.products, accepted.orders)
+    refresh_derived(change, before, touched, timing)
 
 
 def reorganize(warehouse: Warehouse) -> None:
-    """Write the stored tables anew with one folder per range, after many deliveries. No row changes."""
+    """Write the stored tables and their links anew with one folder per range, after many deliveries. No row changes."""
     with warehouse.transaction() as change:
         change.marks.update(dict.fromkeys(current_tables(change), change.version))
         layout.store_tables(change, change.shop().by_name())
+        links.rebuild_links(change, links.linked_tables(change))
 
 
 def migrate_defaults(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:

@@ -17,7 +17,8 @@ from tillwise.operators import changes, corrections, removals
 from tillwise.operators.intake import judge_by_id, quarantined
 from tillwise.operators.validation import to_stored, with_problems
 from tillwise.plans import history
-from tillwise.plans.layout import rows_with
+from tillwise.plans.layout import around_orders
+from tillwise.plans.links import follow_links, orders_involving, rows_with
 from tillwise.plans.propagation import CORRECTIONS, Timing, refresh_derived
 from tillwise.plans.publishing import SALES_FACT, build_derived
 from tillwise.plans.tombstones import TOMBSTONES, admissible_updates, removed_ids
@@ -53,6 +54,7 @@ def merge_into(change: Transaction, updates: DataFrame, timing: Timing = Timing(
     changed = materialize(changes.order_changes(nearby, updates))
     merge = partial(change.rewrite, ORDERS, changed, partial(changes.apply_changes, changed=changed))
     run_together(change.spark, [merge, partial(history.record_updates, change, updates)])
+    follow_links(change, before, {ORDERS: changed.join(nearby, ["id", "customer_id"], "left_anti")})
     refresh_derived(change, before, lambda: _ids_that_differ(changed), timing)
     return changed
 
@@ -136,4 +138,19 @@ def delete_from(change: Transaction, requests: DataFrame, timing: Timing = Timin
         partial(change.replace, REMOVALS, removals.tombstones(removed)),
     ]
     run_together(change.spark, steps)
+    follow_links(change, before, added={})
     refresh_derived(change, before, lambda: removed.order_items.select("order_id"), timing)
+
+
+def preview_delete(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """What ``cascade_delete`` would cost, as ``removals.removal_costs``. The warehouse stays as it is.
+
+    A deletion cannot be undone, so this is the place to catch a request that names a best seller by mistake. Requests
+    that have already acted, and ids that match no stored row, give no rows.
+    """
+    tables = warehouse.snapshot()
+    if APPLIED_REQUESTS in tables:
+        requests = materialize(removals.unapplied(requests, tables.read(APPLIED_REQUESTS)))
+    named = removals.find_named(partial(rows_with, tables), requests)
+    touched = materialize(orders_involving(tables, *named.values()).distinct())
+    return removals.removal_costs(named, around_orders(tables, touched))

@@ -12,7 +12,7 @@ from tillwise.operators.frames import union_named
 from tillwise.operators.profiles import profile_tables
 from tillwise.operators.removals import row_fates
 from tillwise.operators.validation import default_report
-from tillwise.plans import history, loading, maintenance, publishing, sync, transfer
+from tillwise.plans import history, links, loading, maintenance, publishing, sync, transfer
 from tillwise.plans.tombstones import REFUSED_UPDATES, removed_ids
 from tillwise.queries.inputs import (
     TODAY,
@@ -73,6 +73,13 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.cascade_delete(warehouse, open_table(spark, data_dir, DELETE_REQUESTS))
 
 
+def deletion_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, lines and revenue that would go with each row that the delete requests name."""
+    warehouse = new_warehouse(spark, open_shop(spark, data_dir).by_name())
+    links.publish_links(warehouse)
+    return maintenance.preview_delete(warehouse, open_table(spark, data_dir, DELETE_REQUESTS))
+
+
 def lasting_deletes(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Delete, merge and append, do it all again a day later, and tell what became of every id."""
     shop, delivery = open_shop(spark, data_dir), open_delivery(spark, data_dir)

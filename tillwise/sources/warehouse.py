@@ -14,6 +14,7 @@ Nothing is ever deleted, so running readers stay valid. ``Warehouse.unused_folde
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections import Counter
@@ -88,6 +89,15 @@ class Snapshot:
         """The version that last wrote to ``table``."""
         return self._entry(table).written_in
 
+    def stamp(self, table: str) -> str:
+        """A digest that changes with the files of ``table``, also between two writes of one version."""
+        return hashlib.sha256("\n".join(self._entry(table).folders).encode()).hexdigest()
+
+    def partition_sql(self, table: str) -> str:
+        """SQL for the name of the partition in which a row of ``table`` lies."""
+        partition_by = self._entry(table).partition_by
+        return f"string({partition_by})" if partition_by else "''"
+
     def partitions(self, table: str) -> Counter[str]:
         """The partitions of ``table``, and how many folders each has."""
         return Counter(map(_partition_of, self._entry(table).folders))
@@ -99,9 +109,9 @@ class Snapshot:
         """
         found: dict[str, set[str]] = {table: set() if self._entry(table).partition_by else {""} for table in rows}
         values = [
-            some.select(F.lit(table), F.expr(partition_by).cast("string"))
+            some.select(F.lit(table), F.expr(self.partition_sql(table)))
             for table, some in rows.items()
-            if (partition_by := self._entry(table).partition_by)
+            if self._entry(table).partition_by
         ]
         with writing(self.spark):
             for table, value in reduce(DataFrame.union, values).distinct().collect() if values else []:
