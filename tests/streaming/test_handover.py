@@ -60,6 +60,19 @@ def test_batch_jobs_and_the_stream_can_take_turns(spark, warehouse, inbox, shop)
     assert stream(warehouse, inbox, shop, feed_line(1, quantity=51))[UNITS] == 12
 
 
+def test_lines_that_were_only_streamed_go_with_their_removed_order_customer_or_product(spark, warehouse, inbox):
+    parents = ([make(1), make(2)] for make in (build.customer, build.product, build.order))
+    shop = build.shop_of(spark, *parents)
+    loading.bootstrap_if_empty(warehouse, shop)
+    published = {(metric, key): value for metric, key, value, _ in publish_metrics(warehouse, None, TODAY).collect()}
+    targets = {"order_id": 2, "customer_id": 2, "product_id": 2}
+    earlier, later = ([feed_line(key, **{column: 2}) for key, column in enumerate(targets, start)] for start in (2, 5))
+    assert stream(warehouse, inbox, shop, *earlier)["faturamento", "2024-11-01"] == 600
+
+    maintenance.cascade_delete(warehouse, build.frame(spark, DELETE_REQUESTS, [build.delete_request(1, **targets)]))
+    assert stream(warehouse, inbox, shop, *later) == published
+
+
 def test_a_sum_left_over_from_an_older_publication_is_not_built_on(warehouse, inbox, shop):
     for sales in (sales_fact(shop), sales_fact(shop).limit(0)):
         publish_metrics(warehouse, sales, TODAY)

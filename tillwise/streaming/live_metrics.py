@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import sums
 from tillwise.operators import bitmaps, metrics
 from tillwise.operators.frames import union_all
+from tillwise.operators.removals import surviving_lines
 from tillwise.plans.layout import IdRanges
 from tillwise.plans.publishing import METRIC_TOTALS, METRICS, counted_sales, metrics_day
-from tillwise.plans.tombstones import removed_ids
+from tillwise.plans.tombstones import TOMBSTONES, removed_ids
 from tillwise.session import run_together
 from tillwise.sources.files import empty_table
 from tillwise.sources.scratch import materialized
@@ -43,7 +44,8 @@ def metrics_job(warehouse: Warehouse, feed: DataFrame, products: Lookup, custome
     """Keep the metrics table current: each batch adds to the keys that it concerns and renews their expiry.
 
     A line that the published metrics already count is not added, and its stored values stand. Nor is a line that a
-    deletion took out of them. An order or a customer counts once per day, whichever side saw it.
+    deletion took out of them, or whose order, customer or product was removed. An order or a customer counts once per
+    day, whichever side saw it.
     """
 
     def take_over(change: Transaction) -> None:
@@ -80,6 +82,8 @@ def _open(change: Transaction) -> DataFrame:
 
 
 def _unsettled(tables: Snapshot, lines: DataFrame) -> DataFrame:
+    if TOMBSTONES in tables:
+        lines = surviving_lines(lines, removed_ids(tables))
     if SETTLED_LINES not in tables:
         return lines
     settled = tables.read_around(SETTLED_LINES, lines.select(bitmaps.id_block("item_id")))
