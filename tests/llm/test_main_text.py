@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import CLASHING, frame_of, prose, stored_rows
 from tests.support import rows
-from tillwise.llm.main_text.density import Measures, composite_density, measure
+from tillwise.llm.main_text.counts import Measures
+from tillwise.llm.main_text.density import composite_density, measure
 from tillwise.llm.main_text.extraction import extract_main_text, main_text
 from tillwise.llm.main_text.tree import Page
 
@@ -38,6 +39,10 @@ H1, BODY, MENU = f"<h1>{TITLE}</h1>", paragraphs(TEXTS), links(8)
 START, REST = paragraphs(TEXTS[:3]), paragraphs(TEXTS[3:])
 NOTICE, LEGAL = words("notice", 25), words("legal", 15)
 COMMENTS = "".join(f'<div><a href="/u">{words(at, 1)}</a><p>{words(-at, 80)}</p></div>' for at in range(1, 9))
+H2, SUBHEADING = f"<h2>{TITLE}</h2>", f"<h3>{words('box', 6)}</h3>"
+DATED = "".join(f"<div><div>{words(at, 2)} <time>2024</time></div><p>{words(-at, 120)}</p></div>" for at in range(11))
+SIGNED = "".join(f"<li><cite>{words(at, 2)}</cite><p>{words(-at, 120)}" for at in range(3))
+TEASERS = "".join(f'<article><h3><a href="/">{words(at, 5)}</a></h3><p>{words(at, 90)}</article>' for at in range(5))
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article><header>{H1}</header>{START}
@@ -58,6 +63,23 @@ LAYOUTS = {
     "sections": f"<main>{H1}<section>{START}</section><section>{REST}</section></main><p>{LEGAL}</p>",
     "one big form": f"<form>{MENU}<div>{H1}{BODY}</div><button>{LEGAL}</button></form>",
     "bare body": f"<title>{LEGAL}</title>{MENU}{H1}{BODY}<div hidden>{NOTICE}</div><p style='display: none'>{LEGAL}",
+    "long thread": f"{MENU}<div><div><div>{H1}</div><div>{BODY}</div></div><div>{COMMENTS * 6}</div></div>",
+    "dated thread": f'<h1><a href="/">Site</a></h1>{MENU}<div>{H2}{BODY}</div><div>{DATED * 8}</div>',
+    "thread in the article": f"<article>{H1}{BODY}<section>{SUBHEADING}{DATED}</section><ol>{SIGNED}</ol></article>",
+    "announced comment": f"<main>{H1}{BODY}<h3>Kommentare</h3><div>{NOTICE}</div></main>",
+    "counted comments": f"<main>{H1}{BODY}<h3>Comments <span>(2)</span></h3><p>{NOTICE}<p>{LEGAL}</main>",
+    "microdata": f'<div><div>{H2}{BODY}</div><div itemprop="comment"><p>{words("long", 900)}</div></div>',
+    "teasers": f"<div>{H2}{BODY}</div><div>{TEASERS}</div>",
+    "headed links": f"<article>{H1}{START}<div>{SUBHEADING}{links(3)}</div>{REST}{SUBHEADING}{links(4)}</article>",
+    "labelled adverts": f"""<article>{H1}{START}<div><span>Advertisement</span><p>{LEGAL}</div><p>ANZEIGE</p>
+        <div id="adbox">{LEGAL}</div>{REST}</article>""",
+    "headline beside the article": f"<main><header>{H1}</header><article>{BODY}</article></main>",
+    "headline in a page header": f'{MENU}<div><div class="page-header">{H1}</div><div>{BODY}</div></div>',
+    "site name in a page header": f"{MENU}<div><header><h1>Site</h1></header><div>{H2}{BODY}</div></div>",
+    "lesser headline apart": f"<div>{MENU}</div><div>{H2}<div>{BODY}</div></div><div>{LEGAL}</div>",
+    "bare halves": f'{MENU}<div>{H1}<div><div>{START}</div><div class="ad">{LEGAL}</div><div>{REST}</div></div></div>',
+    "names of states": f"""<div class="content-sidebar-wrap"><div class="post comments-open">{H2}{BODY}</div>
+        <div class="sidebar">{NOTICE}</div></div>""",
 }
 
 
@@ -70,6 +92,31 @@ def test_unmarked_text_without_links_in_the_midst_of_an_article_is_taken_for_par
     assert LEGAL in main_text(f"{MENU}<div>{H1}{START}<div>{LEGAL}</div>{REST}</div>").split("\n")
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<h2>Comments</h2><p>{LEGAL}</p>",
+        f"<h2>3 Comments</h2><div><pre>{LEGAL}</pre></div><h2>4 Names</h2><p>{NOTICE}</p>",
+        f"<section><h2>Advertisement</h2><p>{LEGAL}</p></section>",
+        f"<div><b>Advertisement</b> {LEGAL}</div>",
+        f'<div><h2><a href="/">{TITLE}</a></h2><p>{LEGAL}</p></div>' * 4,
+        f"<div><b>{TITLE}</b><p>{LEGAL}</p></div>" * 4,
+        "<ul>" + f'<li><a href="/">{TITLE}</a><p>{NOTICE}</p></li>' * 4 + "</ul>",
+        "<ul>" + f"<li><time>1990</time> {LEGAL} <b>{TITLE}</b></li>" * 4 + "</ul>",
+        f'{SUBHEADING}<div class="ad"></div>',
+    ],
+    ids=range(9),
+)
+def test_parts_of_an_article_that_resemble_furniture_stay(part):
+    page = f"<article>{H1}{BODY}{part}</article>"
+    assert main_text(MENU + page).split() == re.sub("<[^>]*>", " ", page).split()
+
+
+def test_posts_that_no_prose_precedes_are_the_content_of_their_page():
+    text = main_text(f'<div class="cookies"><p>{NOTICE}</p></div>{MENU}<div>{H1}{DATED}</div>')
+    assert all(words(-at, 120) in text for at in range(11))
+
+
 def test_density_alone_finds_the_articles_of_the_sample_pages(sample_dir):
     pages = [page for (page,) in stored_rows(sample_dir, "pages", "html")]
     assert sum(main_text(anonymous(page)) == main_text(page) for page in pages) >= 0.98 * len(pages)
@@ -103,13 +150,22 @@ def test_markup_and_white_space(markup, text):
     assert main_text(markup) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/!-=\"' \n&#x", *"<p> </p> <a <div> </div> <b> </b> <h1> <script>".split()])))
+TAGS = "<p> </p> <a <div> </div> <b> </b> <h1> </h1> <h2> <script> <article> <header> <li> <time>".split()
+
+
+@given(st.lists(st.sampled_from([*"<>/!-=\"' \n&#x", *TAGS, "Comments", "Advertisement", "<a href=/>x</a>"])))
 def test_any_input_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
 
 
-@pytest.mark.parametrize("unit", ["<div>word ", "<b>word </i>", "<p>word", '<a href="', "<!--", "<script>", "<x a=b "])
+@pytest.mark.parametrize(
+    "unit",
+    [
+        *("<div>word ", "<b>word </i>", "<p>word", '<a href="', "<!--", "<script>", "<x a=b "),
+        *("<p>Advertisement<p>word", "<div><p>word", "<div>"),
+    ],
+)
 def test_deep_and_unclosed_markup_takes_linear_time(unit):
     started = time.process_time()
     assert main_text(unit * 50_000).count("word") == 50_000 * unit.count("word")

@@ -1,4 +1,5 @@
 """The article of a web page without the furniture around it.
 
-``tree`` turns a page into elements, ``density`` measures them, and ``extraction`` chooses among them on Spark.
+``tree`` turns a page into elements, ``counts`` and ``density`` measure them, ``furniture`` rules some out, and
+``extraction`` chooses among the others on Spark.
 """

@@ -1,62 +1,22 @@
-"""Composite text density, and the page furniture that is left out of it.
+"""Composite text density.
 
 See Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (SIGIR 2011). An article has many characters
 per tag and few of them in links. Reader comments and cookie notices do too, so density alone cannot tell them from it.
-Where the markup names such parts, they count for nothing.
+Where ``furniture`` recognizes such parts, they count for nothing.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
 
-from tillwise.llm.main_text.tree import BLOCKS, HEADINGS, UNSEEN, Element, Page
+from tillwise.llm.main_text.counts import Measured, Measures, count, is_link, subtrees
+from tillwise.llm.main_text.furniture import find_furniture
+from tillwise.llm.main_text.tree import UNSEEN, Element, Page
 
-# The tags, ARIA roles and words in class names and ids by which pages mark what is not their article.
-FURNITURE_TAGS = frozenset("aside footer form header menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads aside banner consent copyright disqus gdpr header login masthead modal nav navbar navigation notice pager
-    pagination popup promo recommended related replies reply respond share sharing signup social subscribe toolbar
-    topbar topnav""".split()
-)
-# These count also as part of a longer word, as in "commentlist".
-FURNITURE_STEMS = re.compile("advert|breadcrumb|comment(?!ar)|cookie|footer|menu|newsletter|sidebar|sponsor")
-ARTICLE_WORDS = frozenset("article entry post story".split())
-
-# Names such as "has-sidebar" and "tag-cookies" do not say what an element is.
-_SIDE_NOTE = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|with|without)[-_]\S*")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass
-class Measures:
-    """The counts of an element's subtree, its ``density``, and ``density_sum``, that of its children together."""
-
-    chars: int = 0
-    link_chars: int = 0
-    tags: int = 0
-    links: int = 0
-    has_blocks: bool = False
-    has_title: bool = False
-    has_main: bool = False
-    density: float = 0.0
-    density_sum: float = 0.0
-
-    def add(self, child: Measures, is_link: bool) -> None:
-        self.chars += child.chars
-        self.link_chars += child.link_chars
-        self.tags += child.tags + 1
-        self.links += child.links + is_link
-        self.has_blocks |= child.has_blocks
-        self.has_title |= child.has_title
-        self.has_main |= child.has_main
-
-
 def composite_density(counts: Measures, page_link_share: float) -> float:
     """Characters per tag, times a logarithm that is 0 where all text and tags are links. Zero counts are taken as 1."""
     chars, link_chars, tags, links = counts.chars, counts.link_chars or 1, counts.tags or 1, counts.links or 1
@@ -66,12 +26,14 @@ def composite_density(counts: Measures, page_link_share: float) -> float:
     return chars / tags * math.log(chars / link_chars * tags / links, base)
 
 
-def measure(page: Page) -> dict[Element, Measures]:
+def measure(page: Page) -> Measured:
     """The measures of every element that is neither unseen nor furniture, nor inside either. They are in page order."""
-    seen = _count(_without(page.elements, _is_unseen))
+    unseen = subtrees(page.elements, _is_unseen)
+    seen = count(element for element in page.elements if element not in unseen)
     whole = seen[page.elements[0]]
     link_share = whole.link_chars / (whole.chars or 1)
-    measures = _count(_without(seen, _furniture(seen, whole).__contains__))
+    furniture = find_furniture(page, seen)
+    measures = count(element for element in seen if element not in furniture)
     for element, own in reversed(measures.items()):
         # Loose text and inline elements together count as one more child, a paragraph without tags of its own.
         loose = Measures(element.own_chars)
@@ -79,83 +41,13 @@ def measure(page: Page) -> dict[Element, Measures]:
             if measures[child].has_blocks:
                 own.density_sum += measures[child].density
             else:
-                loose.add(measures[child], _is_link(child))
+                loose.add(measures[child], is_link(child))
         own.density = composite_density(own, link_share)
         own.density_sum += composite_density(loose, link_share)
     return measures
 
 
-def subtrees(elements: Iterable[Element], is_root: Callable[[Element], object]) -> set[Element]:
-    """The elements for which ``is_root`` holds, and all inside them. Parents must come before their children."""
-    found = set()
-    for element in elements:
-        if element.parent in found or is_root(element):
-            found.add(element)
-    return found
-
-
-def _without(elements: Collection[Element], is_dropped: Callable[[Element], bool]) -> list[Element]:
-    dropped = subtrees(elements, is_dropped)
-    return [element for element in elements if element not in dropped]
-
-
-def _count(elements: list[Element]) -> dict[Element, Measures]:
-    counts = {element: Measures(element.own_chars, has_blocks=element.tag in BLOCKS) for element in elements}
-    for element, own in reversed(counts.items()):
-        own.has_title |= element.tag == "h1"
-        own.has_main |= is_main(element) or (element.tag == "article" and own.has_title)
-        if _is_link(element):
-            own.link_chars = own.chars
-        if element.parent:
-            counts[element.parent].add(own, _is_link(element))
-    return counts
-
-
-def is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
-
-
-def is_declared(element: Element) -> bool:
-    return element.tag == "article" or is_main(element)
-
-
-def _is_link(element: Element) -> bool:
-    return element.tag == "a" and "href" in element.attributes
-
-
 def _is_unseen(element: Element) -> bool:
     given = element.attributes
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", ""))
     return element.tag in UNSEEN or bool(hidden)
-
-
-def _name_words(element: Element) -> set[str]:
-    names = _SIDE_NOTE.sub("", f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}")
-    return {word.lower() for word in _NAME_WORD.findall(names)}
-
-
-def _furniture(counts: dict[Element, Measures], whole: Measures) -> set[Element]:
-    """What the markup names as furniture, but for an article's own header and for what wraps the article.
-
-    An untitled ``article`` within a titled one is a comment on it.
-    """
-    in_code = subtrees(counts, lambda element: element.tag in ("pre", "code"))
-    # The ids of headings repeat their words, and the classes in a listing colour its syntax.
-    named = (element for element in counts if element.attributes and element.tag not in HEADINGS)
-    words = defaultdict(set, {element: _name_words(element) for element in named if element not in in_code})
-    in_article = subtrees(counts, lambda element: is_declared(element) or words[element] & ARTICLE_WORDS)
-    in_titled = subtrees(counts, lambda element: element.tag == "article" and counts[element].has_title)
-
-    def is_marked(element: Element) -> bool:
-        marks = {word for word in words[element] if word in FURNITURE_WORDS or FURNITURE_STEMS.search(word)}
-        marks |= ({element.tag} & FURNITURE_TAGS) | ({element.attributes.get("role")} & FURNITURE_ROLES)
-        is_comment = element.tag == "article" and element in in_titled and not counts[element].has_title
-        return is_comment or bool(marks - {"header"} if element in in_article else marks)
-
-    def wraps_article(element: Element, own: Measures) -> bool:
-        holds_most = 2 * (own.chars - own.link_chars) > whole.chars - whole.link_chars
-        is_whole_page_form = element.tag == "form" and (own.has_title or own.links > 1)
-        may_wrap = is_whole_page_form or (own.has_title and element.tag not in FURNITURE_TAGS)
-        return own.has_main or (holds_most and may_wrap and (element in in_article or not whole.has_main))
-
-    return {element for element, own in counts.items() if is_marked(element) and not wraps_article(element, own)}

@@ -5,12 +5,13 @@
 3. The choice is widened along that path, to siblings that continue the article if enough of them reach the threshold,
    and back to its headline. Lists of links inside it that stay under the threshold are taken out.
 
-An advert in the midst of an article stays if it has neither links nor a telling name, since nothing tells it from a
+An advert in the midst of an article stays if it has no links, telling name or label, since nothing tells it from a
 caption. Pages are independent, so there is no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import groupby
 
 import pyarrow as pa
@@ -18,8 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import text_of
-from tillwise.llm.main_text.density import Measures, is_declared, is_main, measure, subtrees
-from tillwise.llm.main_text.tree import BLOCKS, CONTAINERS, PARAGRAPHS, Element, Page
+from tillwise.llm.main_text.counts import (
+    Measured,
+    Measures,
+    is_declared,
+    is_main,
+    opens_with_heading,
+    parts_of,
+    subtrees,
+)
+from tillwise.llm.main_text.density import measure
+from tillwise.llm.main_text.tree import BLOCKS, CONTAINERS, HEADINGS, PARAGRAPHS, Element, Page
 
 # A density sum counts this many times in a declared article or main part, and again beside the page's headline.
 HINT_WEIGHT = 4
@@ -28,8 +38,6 @@ SIBLING_SHARE = 0.2
 # A block is a list of links if this share of its characters is in links.
 LINK_SHARE = 0.7
 
-Measured = dict[Element, Measures]
-
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """Every row of ``pages`` plus ``text_col``, the page's article as plain text. A column of that name is replaced.
@@ -79,13 +87,15 @@ def _peak(measures: Measured) -> Element:
 def _widened(path: list[Element], measures: Measured, threshold: float) -> set[Element]:
     """The subtrees that make up the article. A declared article around the peak is taken whole."""
     if article := next((element for element in path if element.tag == "article"), None):
-        return {article}
+        is_headed = measures[article].has_title or opens_with_heading(article, measures)
+        return {article, *(_lead(article, measures) if article.parent.parent and not is_headed else ())}
     chosen, enough = {path[0]}, SIBLING_SHARE * measures[path[0]].density_sum
     for element in path[:-1]:
         if is_main(element):
             break
         siblings = [child for child in element.parent.children if child is not element and child in measures]
-        prose = [sibling for sibling in siblings if sibling.tag in PARAGRAPHS or _are_alike(sibling, element)]
+        kind = _series(element, measures)
+        prose = [other for other in siblings if other.tag in PARAGRAPHS or (kind and _series(other, measures) == kind)]
         if sum(measures[sibling].density_sum for sibling in prose if measures[sibling].density >= threshold) >= enough:
             chosen.update(prose)
         if not measures[element].has_title:
@@ -93,14 +103,21 @@ def _widened(path: list[Element], measures: Measured, threshold: float) -> set[E
     return chosen
 
 
-def _are_alike(one: Element, other: Element) -> bool:
-    """Whether two siblings are parts of one series. Bare ``div`` elements could be anything."""
-    kind = one.attributes.get("class")
-    return one.tag == other.tag and (one.tag == "section" or (bool(kind) and kind == other.attributes.get("class")))
+def _series(element: Element, measures: Measured) -> tuple[str, ...] | None:
+    """What siblings share if they are parts of one text. A bare ``div`` could be anything, unless it is all prose."""
+    if element.tag == "section":
+        return (element.tag,)
+    if name := element.attributes.get("class"):
+        return element.tag, name
+    tags = [part.tag for part in parts_of(element, measures)]
+    return (element.tag,) if tags.count("p") > 1 and PARAGRAPHS.issuperset(tags) and "h1" not in tags else None
 
 
 def _lead(element: Element, measures: Measured) -> list[Element]:
-    """The siblings from a headline up to ``element``. A heading with a menu after it is the site's name instead."""
+    """The siblings from a headline up to ``element``, or else a lesser heading right before it.
+
+    A heading with a menu after it is the site's name instead.
+    """
     siblings, lead = element.parent.children, []
     for sibling in reversed(siblings[: siblings.index(element)]):
         if sibling.tag == "nav" or (sibling in measures and _is_link_list(sibling, measures[sibling])):
@@ -109,7 +126,8 @@ def _lead(element: Element, measures: Measured) -> list[Element]:
             lead.append(sibling)
             if measures[sibling].has_title:
                 return lead
-    return []
+    is_heading = lead and lead[0].tag in HEADINGS and element.parent.parent
+    return lead[:1] if is_heading and not opens_with_heading(element, measures) else []
 
 
 def _is_link_list(element: Element, own: Measures) -> bool:
@@ -119,12 +137,29 @@ def _is_link_list(element: Element, own: Measures) -> bool:
 
 def _gaps(root: Element, measures: Measured, threshold: float) -> list[Element]:
     """The outermost elements to leave out of a chosen subtree, in page order."""
-    gaps, waiting = [], [root]
+
+    def is_gap(element: Element) -> bool:
+        own = measures.get(element)
+        return own is None or (_is_link_list(element, own) and (element is root or own.density < threshold))
+
+    gaps, waiting, orphans, has_begun = [], [root], set(), False
     while waiting:
         element = waiting.pop()
-        own = measures.get(element)
-        if own is None or (_is_link_list(element, own) and (element is root or own.density < threshold)):
+        if is_gap(element) or (has_begun and element in orphans):
             gaps.append(element)
-        else:
-            waiting += reversed(element.children)
+            continue
+        has_begun |= element.own_chars > 0
+        waiting += reversed(element.children)
+        if element.tag in CONTAINERS and not element.own_chars:
+            orphans.add(_orphaned_heading(element, measures, is_gap))
     return gaps
+
+
+def _orphaned_heading(container: Element, measures: Measured, is_gap: Callable[[Element], bool]) -> Element | None:
+    """The container's last heading, if it heads only a list of links, or is all that is left of a box of furniture."""
+    parts = parts_of(container, measures)
+    kept = [part for part in parts if not is_gap(part)]
+    if not kept or kept[-1].tag not in HEADINGS - {"h1"}:
+        return None
+    furniture = [child for child in container.children if child not in measures and child.tag in BLOCKS]
+    return kept[-1] if parts[-1] is not kept[-1] or (len(kept) == 1 and len(furniture) > 1) else None
