@@ -7,7 +7,7 @@ from pyspark.errors import PythonException
 from tests.llm import brute_force
 from tests.support import rows
 from tillwise.llm import hard_negatives
-from tillwise.llm.box_tree import Branch, Leaf, WindowSearch, pack, tiles
+from tillwise.llm.box_tree import UNTAKEN, Branch, Leaf, WindowSearch, pack, tiles
 from tillwise.llm.hard_negatives import Hardness, build_box_index, mine_hard_negatives
 
 
@@ -24,17 +24,21 @@ def test_tiles_are_full_and_cut_a_grid_into_squares():
     assert list(map(len, cut)) == [16] * 62 + [8] and sorted(np.concatenate(cut)) == list(range(1000))
 
 
+@pytest.mark.parametrize("company", [0, 15])
 @pytest.mark.parametrize(("low", "high"), [(-(10**9), 10**9), (0, 200_000), (10**8, 10**9)])
-def test_boxes_outside_the_window_or_under_the_kth_score_stay_closed(low, high):
-    points, query = np.random.default_rng(2).integers(-1000, 1000, (40_000, 3)), np.array([700, -300, 100])
+def test_boxes_outside_the_window_or_under_the_kth_score_stay_closed(low, high, company):
+    rng = np.random.default_rng(2)
+    points = rng.integers(-1000, 1000, (40_000, 3))
+    queries = np.array([[700, -300, 100], [-700, 300, -100], *rng.integers(-1000, 1000, (company, 3))])[: 1 + company]
     leaves = [Leaf(tile, tile % 2, points[tile]) for tile in tiles(points, 16)]
     corners = (np.array([corner(leaf.points, axis=0) for leaf in leaves]) for corner in (np.min, np.max))
-    search = WindowSearch(query, np.array([low]), np.array([high]), k=10)
-    search.run(pack(Branch(*corners, leaves)), label=0, same_label=False)
+    search = WindowSearch(queries, np.full((len(queries), 1), low), np.full((len(queries), 1), high), k=10)
+    search.run(pack(Branch(*corners, leaves)), np.zeros(len(queries), int), same_label=False)
 
-    inside = [(-score, key) for key, score in enumerate(points @ query) if key % 2 and low <= score <= high]
-    assert search.ids[0].tolist() == [key for _, key in sorted(inside)[:10]]
-    assert search.leaves_opened < 0.15 * len(leaves)
+    for query, ids, scores in zip(queries, search.ids, search.scores):
+        inside = [(-score, key) for key, score in enumerate(points @ query) if key % 2 and low <= score <= high]
+        assert ids[scores != UNTAKEN].tolist() == [key for _, key in sorted(inside)[:10]]
+    assert search.leaves_opened.mean() < 0.15 * len(leaves)
 
 
 @pytest.mark.parametrize(("dimension", "spread"), [(3, 0.01), (24, 1)])
@@ -55,6 +59,11 @@ def test_both_ends_of_the_window_are_included(spark):
     assert mine(spark, vectors, [0]) == [(0, 1, 1, 90, 100, 90), (0, 1, 2, 30, 100, 30)]
 
 
+def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
+    vectors = [(0, [2.0**21, 1 / 256], 0), (1, [2.0**21], 0), *((key, [2.0**20, key / 256], 1) for key in (2, 3))]
+    assert mine(spark, vectors, [0]) == [(0, 1, 1, 3, 2**58, 2**57 + 3), (0, 1, 2, 2, 2**58, 2**57 + 2)]
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 1.0], 0), (1, [1.0, 1.0, 5.0], 0), (2, [1.0], 1), (3, [], 1), (4, [0.0], 0), (5, [-1.0], 0)]
     unusable = [(key, vector, 1) for key, vector in enumerate([None, [1.0, None], [1.0, math.nan], [math.inf]], 10)]

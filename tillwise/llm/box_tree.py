@@ -11,12 +11,13 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import count, repeat
 from typing import NamedTuple
 
 import numpy as np
 
 FANOUT = 16
+UNTAKEN = np.iinfo(np.int64).min
 
 
 class Leaf(NamedTuple):
@@ -33,6 +34,15 @@ class Branch(NamedTuple):
     children: Sequence[Leaf | Branch]
 
 
+class _Visit(NamedTuple):
+    """A box, the queries that may need it, and for each the ``least`` and ``most`` that a point inside can score."""
+
+    node: Leaf | Branch
+    askers: np.ndarray
+    least: np.ndarray
+    most: np.ndarray
+
+
 def tiles(points: np.ndarray, capacity: int) -> Iterator[np.ndarray]:
     """The rows of each tile. Points are sorted by one coordinate and cut into slabs, each slab by the next, and so on.
 
@@ -65,49 +75,72 @@ def pack(level: Branch) -> Branch:
 
 
 class WindowSearch:
-    """For each window of scores, both ends included, the ``k`` best points so far. Ties go to the smaller id.
+    """For many queries at once, the ``k`` best points in each of their windows of scores. Ties go to the smaller id.
+
+    ``lows`` and ``highs`` have a row per query and a column per window, and both ends are included. ``floors`` start as
+    the lower ends and rise to the ``k``-th scores. A place in ``scores`` that no point has taken holds ``UNTAKEN``.
 
-    ``floors`` start as the windows' lower ends, and rise to their ``k``-th scores.
+    The queries share one queue, so a box is bounded and a leaf scored in one matrix product for all that still need
+    it. The products are taken in the type of ``queries``, which must hold every score exactly.
     """
 
-    def __init__(self, query: np.ndarray, lows: np.ndarray, highs: np.ndarray, k: int):
-        self.query, self.floors, self.ceilings, self.k = query, lows.copy(), highs, k
-        self.ids = [np.empty(0, np.int64)] * len(lows)
-        self.scores = self.ids[:]
-        self.leaves_opened = 0
+    def __init__(self, queries: np.ndarray, lows: np.ndarray, highs: np.ndarray, k: int):
+        self.queries, self.floors, self.ceilings, self.k = queries, lows.copy(), highs, k
+        self.ids, self.scores = np.zeros((*lows.shape, k), np.int64), np.full((*lows.shape, k), UNTAKEN)
+        self.leaves_opened = np.zeros(len(queries), np.int64)
 
-    def run(self, root: Branch, label: int, same_label: bool) -> None:
-        """Search the points with ``label``, or those without it. The box that allows the best score is opened first."""
-        gains, losses = np.maximum(self.query, 0), np.minimum(self.query, 0)
+    def run(self, root: Branch, labels: np.ndarray, same_label: bool) -> None:
+        """Search the points with each query's label, or those without it. The box with the best bound goes first."""
         queue, turn = [], count()
 
-        def enqueue(branch: Branch) -> None:
-            least, most = branch.lows @ gains + branch.highs @ losses, branch.highs @ gains + branch.lows @ losses
-            for at in np.flatnonzero(self._meets(least[:, None], most[:, None]).any(axis=1)):
-                heapq.heappush(queue, (-int(most[at]), next(turn), least[at], branch.children[at]))
+        def enqueue(visit: _Visit) -> None:
+            heapq.heappush(queue, (-int(visit.most.max()), next(turn), visit))
 
-        enqueue(root)
-        while queue and -queue[0][0] >= self.floors.min():
-            negated_most, _, least, node = heapq.heappop(queue)
-            if not self._meets(least, -negated_most).any():
+        for visit in self._children(root, np.arange(len(self.queries))):
+            enqueue(visit)
+        while queue:
+            visit = self._narrowed(heapq.heappop(queue)[-1])
+            if not len(visit.askers):
                 continue
-            if isinstance(node, Branch):
-                enqueue(node)
+            if queue and visit.most.max() < -queue[0][0]:
+                # The query that put this box in front no longer needs it.
+                enqueue(visit)
+            elif isinstance(visit.node, Branch):
+                for child in self._children(visit.node, visit.askers):
+                    enqueue(child)
             else:
-                self._open(node, (node.labels == label) == same_label)
-
-    def _meets(self, least: np.ndarray, most: np.ndarray) -> np.ndarray:
-        """Which windows an interval of scores can still add to. One that ties with a floor may hold a smaller id."""
-        return (most >= self.floors) & (least <= self.ceilings)
-
-    def _open(self, leaf: Leaf, eligible: np.ndarray) -> None:
-        self.leaves_opened += 1
-        scores = leaf.points @ self.query
-        hits = self._meets(scores[:, None], scores[:, None]) & eligible[:, None]
-        for window in np.flatnonzero(hits.any(axis=0)):
-            ids = np.concatenate([self.ids[window], leaf.ids[hits[:, window]]])
-            values = np.concatenate([self.scores[window], scores[hits[:, window]]])
-            best = np.lexsort((ids, -values))[: self.k]
-            self.ids[window], self.scores[window] = ids[best], values[best]
-            if len(best) == self.k:
-                self.floors[window] = values[best[-1]]
+                self._open(visit.node, visit.askers, (labels[visit.askers, None] == visit.node.labels) == same_label)
+
+    def _children(self, branch: Branch, askers: np.ndarray) -> Iterator[_Visit]:
+        gains, losses = np.maximum(self.queries[askers], 0).T, np.minimum(self.queries[askers], 0).T
+        least, most = branch.lows @ gains + branch.highs @ losses, branch.highs @ gains + branch.lows @ losses
+        return map(_Visit, branch.children, repeat(askers), least.astype(np.int64), most.astype(np.int64))
+
+    def _narrowed(self, visit: _Visit) -> _Visit:
+        node, askers, least, most = visit
+        needed = self._meets(askers, least, most).any(axis=1)
+        return _Visit(node, askers[needed], least[needed], most[needed])
+
+    def _meets(self, askers: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """Which windows each interval of scores can still add to. One that ties with a floor may hold a smaller id."""
+        return (most[:, None] >= self.floors[askers]) & (least[:, None] <= self.ceilings[askers])
+
+    def _open(self, leaf: Leaf, askers: np.ndarray, eligible: np.ndarray) -> None:
+        self.leaves_opened[askers] += 1
+        products = (self.queries[askers] @ leaf.points.T).astype(np.int64)
+        rows, points = np.nonzero(eligible & (products >= self.floors[askers].min(axis=1, keepdims=True)))
+        scores = products[rows, points]
+        hits, windows = np.nonzero(self._meets(askers[rows], scores, scores))
+        if len(hits):
+            self._merge(askers[rows[hits]] * self.floors.shape[1] + windows, leaf.ids[points[hits]], scores[hits])
+
+    def _merge(self, windows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take new points into their ``windows``, which are numbered through all queries."""
+        touched = np.unique(windows)
+        at = np.unravel_index(touched, self.floors.shape)
+        windows = np.append(touched.repeat(self.k), windows)
+        ids, scores = np.append(self.ids[at], ids), np.append(self.scores[at], scores)
+        order = np.lexsort((ids, ~scores, windows))
+        best = order[windows[order].searchsorted(touched)[:, None] + np.arange(self.k)]
+        self.ids[at], self.scores[at] = ids[best], scores[best]
+        self.floors[at] = np.maximum(self.floors[at], scores[best[:, -1]])

@@ -12,6 +12,7 @@ window, and those are merged.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import offsets_of, to_lists, to_matrix
-from tillwise.llm.box_tree import Branch, Leaf, WindowSearch, pack, tiles
+from tillwise.llm.box_tree import UNTAKEN, Branch, Leaf, WindowSearch, pack, tiles
 from tillwise.llm.corpus import column, cut_in_order, in_tiles
 from tillwise.operators.ranking import top_k_per_group
 from tillwise.sources.scratch import materialize
@@ -155,18 +156,31 @@ def _pack_leaves(shard: pa.Table) -> pa.Table:
 
 def _search_tile(leaves: pa.Table, anchors: pa.Table, k: int, same_label: bool) -> pa.Table:
     lows, highs = to_matrix(leaves["low"], np.int64), to_matrix(leaves["high"], np.int64)
-    queries = to_matrix(anchors["point"], np.int64, lows.shape[1])
-    extent = np.abs(np.vstack([lows, highs]).astype(float)).max(axis=0)
-    if (np.abs(queries.astype(float)) @ extent).max() >= _LONGEST / 2:
-        raise OverflowError("The scores of these vectors may not fit into 64 bits; use a smaller scale.")
+    queries = _in_exact_type(to_matrix(anchors["point"], np.int64, lows.shape[1]), np.vstack([lows, highs]))
     contents = zip(*([cell.values.to_numpy() for cell in leaves[name]] for name in ("ids", "labels", "points")))
     root = pack(Branch(lows, highs, [Leaf(ids, labels, flat.reshape(len(ids), -1)) for ids, labels, flat in contents]))
 
-    found = []
-    for query, anchor in zip(queries, anchors.select(["anchor_id", "label", "windows"]).to_pylist()):
-        names, *ends = np.array([list(window.values()) for window in anchor["windows"]], np.int64).T
-        search = WindowSearch(query, *ends, k)
-        search.run(root, anchor["label"], same_label)
-        for name, ids, scores in zip(names, search.ids, search.scores):
-            found.append((np.full(len(ids), anchor["anchor_id"]), np.full(len(ids), name), ids, scores))
-    return pa.table(list(map(np.concatenate, zip(*found))), names=["anchor_id", "window", "id", "score"])
+    names, *ends = _padded(anchors["windows"].combine_chunks())
+    search = WindowSearch(queries, *ends, k)
+    search.run(root, anchors["label"].to_numpy(), same_label)
+    anchor, window, _ = taken = np.nonzero(search.scores != UNTAKEN)
+    found = [anchors["anchor_id"].to_numpy()[anchor], names[anchor, window], search.ids[taken], search.scores[taken]]
+    return pa.table(found, names=["anchor_id", "window", "id", "score"])
+
+
+def _in_exact_type(queries: np.ndarray, corners: np.ndarray) -> np.ndarray:
+    """Doubles multiply much faster than integers, and are as exact while no sum reaches 2**53."""
+    greatest = (np.abs(queries.astype(float)) @ np.abs(corners.astype(float)).max(axis=0)).max()
+    if greatest >= _LONGEST / 2:
+        raise OverflowError("The scores of these vectors may not fit into 64 bits; use a smaller scale.")
+    return queries.astype(float) if greatest < 2**52 else queries
+
+
+def _padded(windows: pa.ListArray) -> Iterator[np.ndarray]:
+    """The names, lower ends and upper ends with a row per anchor. Rows are filled up with windows that hold nothing."""
+    sizes = windows.value_lengths().to_numpy()
+    is_given = np.arange(sizes.max()) < sizes[:, None]
+    for values, filling in zip(windows.flatten().flatten(), (0, _LONGEST, -_LONGEST)):
+        matrix = np.full(is_given.shape, filling)
+        matrix[is_given] = values.to_numpy()
+        yield matrix
