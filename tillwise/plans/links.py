@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.operators.frames import union_named
 from tillwise.plans.layout import RANGE_KEYS, IdRanges
-from tillwise.schema import ORDER_ITEMS, ORDERS, Shop
+from tillwise.schema import ORDER_ITEMS, ORDERS
 from tillwise.session import run_together
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -87,7 +87,8 @@ def orders_involving(tables: Snapshot, customers: DataFrame, products: DataFrame
 
 
 def _links_of(tables: Snapshot, table: str, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(PARENT_COLUMNS[table], tables.partition_sql(table)).toDF("id", "order_range").distinct()
+    placed = rows.selectExpr(PARENT_COLUMNS[table], tables.partition_sql(table))
+    return placed.toDF("id", "order_range").distinct()
 
 
 def _are_valid(tables: Snapshot, table: str) -> bool:
