@@ -29,6 +29,7 @@ QUERIES = [
     *("customer_recommendations", "frequent_bundles", "fulfilment_report", "lifecycle_evidence", "order_history"),
     *("product_groups", "top_pairs", "stream_customer_rfm", "stream_ingest_lines", "stream_product_pairs"),
     *("customer_lifetimes", "lasting_deletes", "sales_corrections", "stream_daily_distinct", "stream_metrics"),
+    "deletion_preview",
 ]
 WIDE_BASKETS = (4, 5, 50)
 
