@@ -35,6 +35,19 @@ def test_splits_may_start_anywhere_even_deep_inside_a_field(spark, tmp_path, lin
     assert_same_rows(loaded, build.arrow_table(ORDERS, records))
 
 
+@pytest.mark.parametrize("split_bytes", [97, 4096])
+def test_quotes_in_unquoted_fields_are_text_as_they_are_to_a_sequential_reader(spark, tmp_path, split_bytes):
+    rng, path = random.Random(split_bytes), tmp_path / "shop_orders.csv"
+    fields = ['5" disk', 'a 2"x4" board', '3"', "plain", '"\n"', '",\n,"', '"a\n""b"",\n"', '"' + "wide\n" * 60 + '"']
+    path.write_text(HEADER + "".join(START + ",".join(rng.choices(fields, k=2)) + "\n" for _ in range(90)))
+    with path.open(newline="") as file:
+        expected = sorted((record["status"], record["channel"]) for record in csv.DictReader(file, strict=True))
+    tiny = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, tiny):
+        loaded = read_table(spark, tmp_path, ORDERS, "csv")
+    assert rows(loaded, "status", "channel") == expected
+
+
 def test_files_that_share_a_task_are_told_apart_and_may_be_compressed_or_empty(spark, tmp_path):
     folder = tmp_path / "shop_orders.csv"
     folder.mkdir()
@@ -51,7 +64,7 @@ def test_files_that_share_a_task_are_told_apart_and_may_be_compressed_or_empty(s
     ("endings", "complaint"),
     [
         (['"never closed,App', "a,App"], "stray or unclosed quote"),
-        (['5" disk,App', "a,App", '3" disk,App'], "stray quote"),
+        (['"never closed,App', "a,App", '3" disk,App'], "stray quote"),
         (['"a\nb"c,App'], "stray quote"),
     ],
 )

@@ -1,31 +1,45 @@
 """Reading CSV whose fields may hold line breaks, with many tasks to a file.
 
 Spark gives such a file to one task, since a task that starts in the middle cannot tell whether it is inside quotes.
-Under RFC 4180 that depends only on whether an odd number of quotes came before. So the files are split into lines as
-plain text, and each task counts its *odd* lines, those that open or close a field which spans lines. The counts are
-carried across the splits of a file. A line outside such a field is a record and is parsed where it lies. Only the lines
-of the other records are shuffled, to be put together.
+So the files are split into lines as plain text, and each task finds its *odd* lines, those that start outside a quoted
+field and end inside one, or the other way round. Counting quotes would not do, since one in an unquoted field, as in
+``5" disk``, is plain text. A task therefore follows its lines twice, once for each way in which its split may start,
+and the earlier splits of the file then decide between the two.
+
+A line that starts and ends outside is a record and is parsed where it lies. Only the lines of the other records are
+shuffled, to be put together.
 """
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise.sources.scratch import materialize
 
+# Tasks get this module's code with them, so the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SPLIT = ["file", "split"]
-_FIELD = '(?:(?:"[^"]*+")++|[^",]*+)'
+_FIELD = '(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 _MALFORMED = "malformed record"
 
+# The lines that end inside a quoted field if they start outside one, and if they start inside one (RE2 syntax).
+_CONTENT, _UNQUOTED = '(?:[^"]|"")*', '(?:[^",][^,]*)?'
+_UP_TO_OPEN_FIELD = f'(?:(?:"{_CONTENT}")?{_UNQUOTED},)*"{_CONTENT}'
+_ENDS_INSIDE = (f"^{_UP_TO_OPEN_FIELD}$", f'^{_CONTENT}(?:"{_UNQUOTED},{_UP_TO_OPEN_FIELD})?$')
+
 
 def read_split_csv(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object]) -> DataFrame:
     """The rows of the CSV files at ``path``, each of which starts with a header. ``options`` go to ``from_csv``.
@@ -46,46 +60,88 @@ def _failure(problem: str) -> Column:
     return F.raise_error(F.concat(F.lit("The CSV file "), "file", F.lit(f" {problem}.")))
 
 
+def _ends_inside(lines: pa.Array) -> np.ndarray:
+    """Whether each line ends inside a quoted field: in row 0 if it starts outside one, in row 1 if inside."""
+    lines = lines.cast(pa.large_binary())
+    ends = np.repeat([[False], [True]], len(lines), axis=1)
+    has_quote = pc.match_substring(lines, '"').to_numpy(zero_copy_only=False)
+    for end, pattern in zip(ends, _ENDS_INSIDE):
+        end[has_quote] = pc.match_substring_regex(lines.filter(has_quote), pattern).to_numpy(zero_copy_only=False)
+    return ends
+
+
+def _odd_lines(ends: np.ndarray, starts_inside: bool) -> np.ndarray:
+    """Which of some consecutive lines are odd, given ``_ends_inside`` and how the first one starts.
+
+    A line keeps the state, swaps it, or ends the same way however it started. So the state after a line is that which
+    the last line of the third kind left, changed by the swaps since.
+    """
+    swapped = np.cumsum(np.append(False, ends[0] & ~ends[1])) % 2 == 1
+    settles = np.append(True, ends[0] == ends[1])
+    last_settled = np.maximum.accumulate(np.arange(len(settles)) * settles)
+    return np.diff((np.append(starts_inside, ends[0]) ^ swapped)[last_settled] ^ swapped)
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Add each line's ``number`` within its split, whether it ``is_odd``, and the split's ``odd_before`` it.
 
-    A task reads each of its splits in order, so this needs no shuffle, as a window would.
+    The last two come twice: ending in 0 if the split starts outside a field, and in 1 if inside. A task reads each of
+    its splits in order, so this needs no shuffle, as a window would.
     """
+    added = {"number": "long"}
+    for start in (0, 1):
+        added |= {f"is_odd_{start}": "boolean", f"odd_before_{start}": "long"}
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_split, done, odd_so_far = None, 0, 0
-        for batch in filter(len, batches):
-            moves_on = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "split")]
-            starts = [0, *(pc.indices_nonzero(pc.or_(*moves_on)).to_numpy().astype(np.int64) + 1)]
-            for start, end in zip(starts, [*starts[1:], len(batch)]):
-                run = batch.slice(start, end - start)
-                if (split := (run["file"][0].as_py(), run["split"][0].as_py())) != last_split:
-                    last_split, done, odd_so_far = split, 0, 0
-                odd = pc.count_substring(run["line"], '"').to_numpy().astype(np.int64) % 2
-                added = [np.arange(len(run)) + done, odd == 1, np.cumsum(odd) - odd + odd_so_far]
-                yield pa.record_batch([*run.columns, *added], [*run.schema.names, "number", "is_odd", "odd_before"])
-                done, odd_so_far = done + len(run), odd_so_far + odd.sum()
-
-    schema = "file string, split long, line string, number long, is_odd boolean, odd_before long"
-    return lines.mapInArrow(number, schema)
+        last_split, done, odd_so_far = None, 0, [0, 0]
+        for run in _runs(batches):
+            if (split := (run["file"][0].as_py(), run["split"][0].as_py())) != last_split:
+                last_split, done, odd_so_far = split, 0, [0, 0]
+            ends, columns = _ends_inside(run["line"]), [np.arange(len(run)) + done]
+            for start in (0, 1):
+                odd = _odd_lines(ends, (start + odd_so_far[start]) % 2 == 1)
+                columns += [odd, np.cumsum(odd) - odd + odd_so_far[start]]
+                odd_so_far[start] += odd.sum()
+            done += len(run)
+            yield pa.record_batch([*run.columns, *columns], [*run.schema.names, *added])
+
+    return lines.mapInArrow(number, ", ".join(map(" ".join, [*lines.dtypes, *added.items()])))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever another split begins."""
+    for batch in filter(len, batches):
+        moves_on = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _SPLIT]
+        starts = pc.indices_nonzero(pc.or_(*moves_on)).to_numpy().astype(np.int64) + 1
+        yield from (batch.slice(start, end - start) for start, end in pairwise([0, *starts, len(batch)]))
 
 
 def _carries(lines: DataFrame) -> DataFrame:
-    """For each split, the odd lines in the earlier splits of its file. The windows have one row per split."""
-    splits = lines.groupBy(_SPLIT).agg(F.count_if("is_odd").alias("odd"))
+    """For each split, the odd lines in the earlier splits of its file. The windows have one row per split.
+
+    Splits are chained as ``_odd_lines`` chains lines.
+    """
+    splits = lines.groupBy(_SPLIT).agg(*(F.count_if(f"is_odd_{start}").alias(f"odd_{start}") for start in (0, 1)))
     in_file = Window.partitionBy("file")
-    carry = F.sum("odd").over(in_file.orderBy("split")) - F.col("odd")
+    earlier = in_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("swaps", F.count_if(F.expr("odd_0 % 2 = 1 AND odd_1 % 2 = 1")).over(earlier))
+    settled = F.last(F.expr("if((odd_0 + odd_1) % 2 = 1, odd_0 + swaps, NULL)"), ignorenulls=True).over(earlier)
+    starts_inside = (F.zeroifnull(settled) + F.col("swaps")) % 2 == 1
+    splits = splits.withColumn("odd", F.when(starts_inside, F.col("odd_1")).otherwise(F.col("odd_0")))
+    carry = F.zeroifnull(F.sum("odd").over(earlier))
     checked = F.when(F.sum("odd").over(in_file) % 2 == 0, carry).otherwise(_failure("has a stray or unclosed quote"))
     return splits.select(*_SPLIT, checked.alias("carry"))
 
 
 def _records(lines: DataFrame) -> DataFrame:
     """``(file, is_header, record)``. Odd lines pair up within a file, and each pair encloses one record."""
-    lines = lines.join(materialize(_carries(lines)), _SPLIT).withColumn("odd_before", F.expr("carry + odd_before"))
+    is_odd, odd_before = (F.expr(f"if(carry % 2 = 0, {name}_0, {name}_1)") for name in ("is_odd", "odd_before"))
+    lines = lines.join(materialize(_carries(lines)), _SPLIT)
+    lines = lines.withColumns({"is_odd": is_odd, "odd_before": F.col("carry") + odd_before})
     stands_alone = F.expr("NOT is_odd AND odd_before % 2 = 0")
     single = lines.where(stands_alone).selectExpr("file", "split = 0 AND number = 0 AS is_header", "line AS record")
 
-    # A quote in an unquoted field would pair up with some other one, and swallow all the records between them.
+    # A quote that is never closed would pair up with some other one, and swallow all the records between them.
     closed = F.expr("""concat(if(odd_before % 2 = 1, '"', ''), line, if((odd_before % 2 = 1) = is_odd, '', '"'))""")
     line = F.when(closed.rlike(_WELL_QUOTED), F.col("line")).otherwise(_failure("has a stray quote")).alias("line")
     in_order = F.sort_array(F.collect_list(F.struct("split", "number", line)))["line"]
