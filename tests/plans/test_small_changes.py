@@ -20,6 +20,7 @@ from tillwise.operators.sales import sales_fact
 from tillwise.plans import layout, loading, maintenance, publishing
 from tillwise.plans.propagation import CORRECTIONS
 from tillwise.plans.publishing import MART, METRIC_TOTALS, METRICS, SALES_FACT
+from tillwise.plans.tombstones import REFUSED_UPDATES, TOMBSTONES
 from tillwise.schema import CUSTOMERS, DELETE_REQUESTS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS, SHOP_TABLES
 
 TODAY = day("2024-06-01")
@@ -47,7 +48,8 @@ def folders_without_the_chosen_order(tables) -> list[str]:
     chosen = tables.spark.sql(f"SELECT {CHOSEN}L AS id, {CHOSEN}L AS order_id, DATE '2024-02-01' AS order_month")
     needed = tables.locate(dict.fromkeys([*SHOP_TABLES, SALES_FACT, MART], chosen))
     assert all(len(tables.partitions(table)) >= 4 for table in needed)
-    return [path for table, (own,) in needed.items() for path in tables.folders(table) if not path.endswith(f"={own}")]
+    endings = {table: "=" + own.replace("/", "/slice=") for table, (own,) in needed.items()}
+    return [path for table, ending in endings.items() for path in tables.folders(table) if not path.endswith(ending)]
 
 
 def updates_of(spark, *records):
@@ -61,7 +63,7 @@ def test_an_order_and_its_lines_lie_in_partitions_of_the_same_number(large):
         assert rows(orders, "id") == rows(lines.select("order_id").distinct())
 
 
-def test_a_one_order_merge_reads_and_rewrites_one_range_and_one_month(spark, large):
+def test_a_one_order_merge_reads_and_rewrites_one_range_and_one_slice_of_a_month(spark, large):
     before = large.snapshot()
     returned = update(1, CHOSEN, customer_id=CHOSEN, order_date="2024-02-01", status="Returned")
     with unreadable(folders_without_the_chosen_order(before)):
@@ -70,7 +72,7 @@ def test_a_one_order_merge_reads_and_rewrites_one_range_and_one_month(spark, lar
     assert_derived_tables_equal_a_fresh_build(large, TODAY)
 
 
-def test_a_one_order_delete_reads_and_rewrites_one_range_and_one_month(spark, large):
+def test_a_one_order_delete_reads_and_rewrites_one_range_and_one_slice_of_a_month(spark, large):
     before = large.snapshot()
     with unreadable(folders_without_the_chosen_order(before)):
         maintenance.cascade_delete(large, build.frame(spark, DELETE_REQUESTS, [delete_request(1, order_id=CHOSEN)]))
@@ -87,6 +89,45 @@ def test_removing_a_customer_and_a_product_rewrites_only_their_ranges(spark, lar
     assert_derived_tables_equal_a_fresh_build(large, TODAY)
 
 
+def test_a_month_of_the_fact_has_a_slice_for_each_range_of_orders(large):
+    tables = large.snapshot()
+    expected = {f"2024-0{month}-01/{number}" for month in range(1, 7) for number in tables.partitions(ORDERS)}
+    assert set(tables.partitions(SALES_FACT)) == expected
+
+
+def test_an_order_that_moves_to_another_month_is_only_appended_there(spark, large):
+    before, moved = large.snapshot(), update(1, CHOSEN, customer_id=CHOSEN, order_date="2024-03-01")
+    with unreadable(path for path in before.folders(SALES_FACT) if "2024-02-01" not in path):
+        maintenance.merge_order_updates(large, updates_of(spark, moved))
+    assert replaced_folders(before, large.snapshot())[SALES_FACT] == 1
+    assert_derived_tables_equal_a_fresh_build(large, TODAY)
+
+
+def test_a_backdated_delivery_reads_no_sale_and_reorganizing_merges_its_folders(spark, large):
+    orders = [build.raw_order(1, order_date="2024-02-01")]
+    before, delivery = large.snapshot(), build.delivery_of(spark, orders=orders, lines=[build.raw_line(1)])
+    with unreadable(before.folders(SALES_FACT)):
+        loading.append_delivery(large, delivery)
+    assert max(large.snapshot().partitions(SALES_FACT).values()) == 2
+    loading.reorganize(large)
+    assert max(large.snapshot().partitions(SALES_FACT).values()) == 1
+    assert_derived_tables_equal_a_fresh_build(large, TODAY)
+
+
+@pytest.mark.parametrize("reorganized", [False, True])
+def test_an_update_is_refused_on_the_tombstones_of_its_own_ranges_alone(spark, large, reorganized):
+    requests = [delete_request(key, customer_id=key) for key in range(3, ROWS, 100)]
+    maintenance.cascade_delete(large, build.frame(spark, DELETE_REQUESTS, requests))
+    if reorganized:
+        loading.reorganize(large)
+    tables = large.snapshot()
+    log = [update(1, CHOSEN, customer_id=CHOSEN + 1), update(2, CHOSEN + 1, customer_id=CHOSEN)]
+    (own,) = tables.locate({ORDERS: spark.range(CHOSEN, CHOSEN + 2)})[ORDERS]
+    with unreadable(path for path in tables.folders(TOMBSTONES) if not path.endswith(f"={own}")):
+        maintenance.merge_order_updates(large, updates_of(spark, *log))
+    assert rows(large.read(REFUSED_UPDATES), "update_id", "reason") == [(1, "order_removed"), (2, "customer_removed")]
+
+
 def range_sizes(ids, ranges: layout.IdRanges) -> list[int]:
     return [size for _, size in rows(ids.groupBy(F.expr(ranges.of("id"))).count())]
 

@@ -95,6 +95,22 @@ def test_replacing_partitions_leaves_the_others_and_drops_emptied_ones(spark, tm
     assert warehouse.unused_folders() == before[1:]
 
 
+def test_a_slice_is_swapped_alone_and_a_partition_stands_for_all_its_slices(spark, warehouse):
+    table = spark.createDataFrame([("a/b", 1), ("a/b", 2), ("c", 2), ("c", None), (None, 3)], "name string, n int")
+    with warehouse.transaction() as first:
+        first.replace("a", table, partition_by="name", slice_by="n % 2")
+    assert rows(first.read("a")) == rows(table) and rows(first.read("a", ["a/b"])) == [("a/b", 1), ("a/b", 2)]
+    with_nulls = table.where("name IS NULL OR n IS NULL")
+    assert rows(first.read_around("a", with_nulls)) == rows(with_nulls)
+
+    with warehouse.transaction() as second:
+        second.rewrite("a", table.where("n = 1"), lambda found: found.selectExpr("name", "n + 10 AS n"))
+    assert rows(second.read("a", ["a/b"])) == [("a/b", 2), ("a/b", 11)]
+    (replaced,) = set(first.folders("a")) - set(second.folders("a"))
+    assert warehouse.unused_folders() == [replaced]
+    assert {name for name, _ in first.partition_stamps("a").items() ^ second.partition_stamps("a").items()} == {"a/b"}
+
+
 def test_a_rewrite_swaps_only_the_partitions_of_its_rows_and_may_add_a_column(spark, warehouse):
     with warehouse.transaction() as change:
         table = spark.createDataFrame([("a:b",), ("A:B",), ("c",), (None,)], "name string")

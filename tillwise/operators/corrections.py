@@ -55,7 +55,7 @@ def correction_log(compared: DataFrame, change_day: date) -> DataFrame:
 
 
 def corrected_fact(fact: DataFrame, changed: DataFrame) -> DataFrame:
-    """``fact``, which may be just the months concerned, after the ``changed_sales``."""
+    """``fact``, which may be just the part that loses rows, after the ``changed_sales``."""
     kept = fact.join(changed.where("sign < 0").select("item_id"), "item_id", "left_anti")
     return kept.unionByName(changed.where("sign > 0").drop("sign"))
 

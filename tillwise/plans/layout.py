@@ -2,7 +2,7 @@
 
 Customers, products and orders are cut into ranges of their ids. Lines are cut by the ranges of their *orders*, so an
 order and its lines lie in partitions of the same number. Ids grow over time: new rows go to the last ranges, and
-changes gather there too.
+changes gather there too. The months of the sales fact, and the tombstones, are sliced along the same ranges.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ RANGE_KEYS = {CUSTOMERS: "id", PRODUCTS: "id", ORDERS: "id", ORDER_ITEMS: "order
 
 FIRST_RANGE_ROWS = 256
 MAX_RANGES = 2**17
+MAX_SLICES = 1024
 
 
 class IdRanges(NamedTuple):
@@ -46,6 +47,14 @@ class IdRanges(NamedTuple):
         return f"least(floor(sqrt(greatest({column} - ({self.first}D), 0) / {self.unit}D)), {MAX_RANGES})"
 
 
+def slice_sql(tables: Snapshot, table: str) -> str:
+    """SQL over the range key of a stored ``table`` that slices another table along its ranges.
+
+    Ranges that lie ``MAX_SLICES`` apart share a slice, which bounds the folders of a partition whatever its ids.
+    """
+    return f"pmod(nvl(try_cast({tables.partition_sql(table)} AS int), 0), {MAX_SLICES})"
+
+
 def store_tables(change: Transaction, tables: Mapping[str, DataFrame]) -> None:
     """Make ``tables`` the whole content of the tables of their names. Stored tables get ranges that fit their ids."""
     fitted = [table for table in RANGE_KEYS if table in tables and not (table == ORDER_ITEMS and ORDERS in tables)]

@@ -15,8 +15,8 @@ from tillwise.operators.removals import without
 from tillwise.operators.validation import apply_defaults
 from tillwise.plans import history, layout, links
 from tillwise.plans.propagation import Timing, refresh_derived
-from tillwise.plans.publishing import current_tables, rebuild_metrics
-from tillwise.plans.tombstones import removed_ids
+from tillwise.plans.publishing import SALES_FACT, current_tables, is_current, rebuild_metrics, store_own
+from tillwise.plans.tombstones import removed_ids, reorganize_tombstones
 from tillwise.schema import CUSTOMERS, ORDERS, SCHEMAS, SHOP_TABLES, Delivery, Shop
 from tillwise.session import run_together
 from tillwise.sources.files import empty_table, read_delivery
@@ -115,11 +115,14 @@ def append_into(change: Transaction, delivery: Delivery, delivery_id: str, timin
 
 
 def reorganize(warehouse: Warehouse) -> None:
-    """Write the stored tables and their links anew with one folder per range, after many deliveries. No row changes."""
+    """Write the stored tables and their links, fact and tombstones anew, one folder per range. No row changes."""
     with warehouse.transaction() as change:
         change.marks.update(dict.fromkeys(current_tables(change), change.version))
         layout.store_tables(change, change.shop().by_name())
         links.rebuild_links(change, links.linked_tables(change))
+        if is_current(change, SALES_FACT):
+            store_own(change, SALES_FACT, change.read(SALES_FACT))
+        reorganize_tombstones(change)
 
 
 def migrate_defaults(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:

@@ -21,7 +21,7 @@ from tillwise.plans.layout import around_orders
 from tillwise.plans.links import follow_links, orders_involving, rows_with
 from tillwise.plans.propagation import CORRECTIONS, Timing, refresh_derived
 from tillwise.plans.publishing import SALES_FACT, build_derived
-from tillwise.plans.tombstones import TOMBSTONES, admissible_updates, removed_ids
+from tillwise.plans.tombstones import add_tombstones, admissible_updates, removed_ids
 from tillwise.schema import DELETE_REQUESTS, INTAKE_PRODUCTS, ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS
 from tillwise.session import run_together
 from tillwise.sources.scratch import materialize
@@ -133,7 +133,7 @@ def delete_from(change: Transaction, requests: DataFrame, timing: Timing = Timin
     ]
     steps += [
         partial(history.forget_orders, change, removed.orders),
-        partial(change.append, TOMBSTONES, removals.tombstones(removed), partition_by="table_name"),
+        partial(add_tombstones, change, removals.tombstones(removed)),
         partial(change.append, APPLIED_REQUESTS, requests),
         partial(change.replace, REMOVALS, removals.tombstones(removed)),
     ]

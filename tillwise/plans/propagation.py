@@ -66,7 +66,7 @@ def _correct(change: Transaction, tables: list[str], compared: DataFrame, timing
     sales, deltas = corrections.changed_sales(compared), corrections.mart_deltas(compared)
     change_day = timing.change_day or timing.today or datetime.now(timezone.utc).date()
     steps = {
-        SALES_FACT: partial(change.rewrite, SALES_FACT, sales, partial(corrections.corrected_fact, changed=sales)),
+        SALES_FACT: partial(_correct_fact, change, sales),
         MART: partial(change.rewrite, MART, deltas, partial(corrections.corrected_mart, deltas=deltas)),
         CORRECTIONS: partial(change.append, CORRECTIONS, corrections.correction_log(compared, change_day)),
     }
@@ -76,6 +76,12 @@ def _correct(change: Transaction, tables: list[str], compared: DataFrame, timing
         _correct_metrics(change, compared, timing)
 
 
+def _correct_fact(change: Transaction, sales: DataFrame) -> None:
+    """Only the slices that lose a row are read and rewritten. New sales of the others are appended."""
+    losing = change.locate({SALES_FACT: sales.where("sign < 0")})[SALES_FACT]
+    change.replace_partitions(SALES_FACT, corrections.corrected_fact(change.read(SALES_FACT, losing), sales), losing)
+
+
 def _correct_metrics(change: Transaction, compared: DataFrame, timing: Timing) -> None:
     """No sale outside ``compared`` is read, except today's if the active customers may have changed."""
     stored, today = change.read(METRIC_TOTALS), timing.today

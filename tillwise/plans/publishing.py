@@ -20,7 +20,8 @@ from tillwise.operators.mart import mart_lines
 from tillwise.operators.metrics import ACTIVE_CUSTOMERS, PRODUCT_UNITS, metric_totals, upsert_metrics, with_expiry
 from tillwise.operators.sales import filter_sales, sales_fact, with_orders, within_dates
 from tillwise.operators.sketches import daily_sketches
-from tillwise.schema import SHOP_TABLES, Shop
+from tillwise.plans.layout import slice_sql
+from tillwise.schema import ORDER_ITEMS, SHOP_TABLES, Shop
 from tillwise.session import run_together
 from tillwise.sources.files import TableError
 from tillwise.sources.scratch import materialize
@@ -70,6 +71,12 @@ def counted_sales(tables: Snapshot) -> DataFrame:
     raise TableError(f"It is not known which sales the metrics at {tables.root} count. Publish them again.")
 
 
+def counted_months(tables: Snapshot) -> dict[str, str] | None:
+    """If the fact table holds just the ``counted_sales``, a stamp for each of its months that changes with them."""
+    in_fact = METRIC_SALES not in tables and is_current(tables, METRIC_TOTALS) and is_current(tables, SALES_FACT)
+    return tables.partition_stamps(SALES_FACT) if in_fact else None
+
+
 def _expiring(totals: DataFrame, published_at: datetime | None) -> DataFrame:
     return with_expiry(totals.drop("lines"), published_at or datetime.now(timezone.utc))
 
@@ -143,12 +150,20 @@ _MONTHLY_TABLES = {SALES_FACT: _fact_rows, MART: _mart_rows}
 
 def rebuild(change: Transaction, table: str, shop: Shop | None = None) -> DataFrame:
     """Replace the fact or the mart with that of ``shop``, by default the warehouse's own stored tables."""
-    rows = change.replace(table, _MONTHLY_TABLES[table](shop or change.shop()), partition_by="order_month")
     if shop is None:
-        change.marks[table] = change.version
-    else:
-        change.marks.pop(table, None)
-    return rows
+        return store_own(change, table, _MONTHLY_TABLES[table](change.shop()))
+    change.marks.pop(table, None)
+    return change.replace(table, _MONTHLY_TABLES[table](shop), partition_by="order_month")
+
+
+def store_own(change: Transaction, table: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as the fact or the mart of the warehouse's own stored tables, for later changes to correct.
+
+    A month of the fact grows with the sales, so it is sliced by the ranges of the orders.
+    """
+    change.marks[table] = change.version
+    slice_by = slice_sql(change, ORDER_ITEMS) if table == SALES_FACT else None
+    return change.replace(table, rows, partition_by="order_month", slice_by=slice_by)
 
 
 def publish_sales_fact(warehouse: Warehouse, shop: Shop | None = None) -> DataFrame:

@@ -1,11 +1,17 @@
-"""What a warehouse remembers of its deletions, for every job that could otherwise undo one."""
+"""What a warehouse remembers of its deletions, for every job that could otherwise undo one.
+
+Tombstones are never dropped. So those of each table are sliced along that table's id ranges, and a batch of updates or
+of streamed lines reads only the slices of the ids that it names.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.removals import with_refusal
+from tillwise.operators.frames import union_named
+from tillwise.operators.removals import TARGETS, with_refusal
+from tillwise.plans.layout import slice_sql
 from tillwise.schema import SCHEMAS, SHOP_TABLES, Shop
 from tillwise.sources.files import empty_table
 from tillwise.sources.scratch import materialize
@@ -15,6 +21,21 @@ TOMBSTONES = "tombstones"
 REFUSED_UPDATES = "refused_updates"
 
 
+def add_tombstones(change: Transaction, tombstones: DataFrame) -> None:
+    """Remember more removed rows. Those of lines, which nothing looks up by id, share one slice."""
+    cases = " ".join(f"WHEN '{table}' THEN {slice_sql(change, table)}" for table in TARGETS)
+    change.create(TOMBSTONES, tombstones.schema, "table_name", slice_by=f"CASE table_name {cases} ELSE 0 END")
+    change.append(TOMBSTONES, tombstones)
+
+
+def reorganize_tombstones(change: Transaction) -> None:
+    """Write the tombstones, if there are any, anew along the present ranges."""
+    if TOMBSTONES in change:
+        tombstones = change.read(TOMBSTONES)
+        change.drop(TOMBSTONES)
+        add_tombstones(change, tombstones)
+
+
 def removed_ids(tables: Snapshot) -> Shop:
     """For each stored table, the ``id`` of every row that was ever removed from it, once."""
     if TOMBSTONES not in tables:
@@ -22,11 +43,18 @@ def removed_ids(tables: Snapshot) -> Shop:
     return Shop(*(tables.read(TOMBSTONES, [table]).select("id") for table in SHOP_TABLES))
 
 
+def removed_around(tables: Snapshot, rows: DataFrame) -> Shop:
+    """The ``removed_ids`` in the slices of the customers, products and orders that ``rows`` name."""
+    named = {table: rows.select(F.col(key).alias("id")) for table, key in TARGETS.items() if key in rows.columns}
+    nearby = tables.read_around(TOMBSTONES, union_named(named).dropna())
+    return Shop(*(nearby.where(F.col("table_name") == table).select("id") for table in SHOP_TABLES))
+
+
 def admissible_updates(change: Transaction, updates: DataFrame) -> DataFrame:
     """The order updates that name no removed order or customer. The others are quarantined, each once."""
     if TOMBSTONES not in change:
         return updates
-    judged = materialize(with_refusal(updates, removed_ids(change)))
+    judged = materialize(with_refusal(updates, removed_around(change, updates)))
     change.create(REFUSED_UPDATES, judged.schema, partition_by="reason")
     refused = judged.where(F.isnotnull("reason")).distinct()
     change.append(REFUSED_UPDATES, refused.join(change.read(REFUSED_UPDATES), "update_id", "left_anti"))

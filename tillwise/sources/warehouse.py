@@ -6,7 +6,8 @@ names the folders of each table. Readers follow the newest such file. A job that
 them. Other tools skip folders that start with an underscore, so they cannot add versions together by mistake.
 
 A table can be partitioned by a column or by a SQL expression over its columns. Spark's writer then makes a folder per
-partition, and a job reads and swaps only those that it concerns.
+partition, and a job reads and swaps only those that it concerns. A second expression can cut each partition into
+slices. A slice is addressed as ``<partition>/<slice>``, and the name of a partition stands for all its slices.
 
 Only one job should write to a warehouse at a time; one that finds itself overtaken fails with ``FileExistsError``.
 Nothing is ever deleted, so running readers stay valid. ``Warehouse.unused_folders`` tells what can be expired.
@@ -17,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
@@ -34,8 +35,8 @@ from tillwise.sources.files import WRITE_OPTIONS, TableError, read_files, read_t
 from tillwise.sources.filesystem import FileSystem
 
 _WRITES = "_writes"
-# The column that holds the value of a partition expression while Spark writes, and Spark's folder name for a null.
-_COMPUTED_PARTITION = "part"
+# The columns that hold the values of the two expressions while Spark writes, and Spark's folder name for a null.
+_COMPUTED_LEVELS = ("part", "slice")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -46,6 +47,7 @@ class _Table(NamedTuple):
     partition_by: str | None = None
     merge_by: dict[str, str] | None = None
     written_in: int = 0
+    slice_by: str | None = None
 
     @property
     def columns(self) -> StructType:
@@ -53,12 +55,16 @@ class _Table(NamedTuple):
 
     def folders_of(self, partitions: Collection[object]) -> list[str]:
         wanted = set(map(str, partitions))
-        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+        return [folder for folder in self.folders if wanted & {_partition_of(folder), _partition_of(folder, levels=1)}]
 
 
-def _partition_of(folder: str) -> str:
-    """The value in ``_writes/write=<id>/<name>=<value>``. A table without partitions has one, named by empty text."""
-    return unquote("".join(folder.split("=", 2)[2:]))
+def _partition_of(folder: str, levels: int = 2) -> str:
+    """The values in ``_writes/write=<id>/<name>=<value>/...``. A table without partitions has one, of an empty name."""
+    return "/".join(unquote(level.partition("=")[2]) for level in folder.split("/")[2 : 2 + levels])
+
+
+def _digest(folders: list[str]) -> str:
+    return hashlib.sha256("\n".join(folders).encode()).hexdigest()
 
 
 def merged(rows: DataFrame, merge_by: Mapping[str, str]) -> DataFrame:
@@ -91,12 +97,22 @@ class Snapshot:
 
     def stamp(self, table: str) -> str:
         """A digest that changes with the files of ``table``, also between two writes of one version."""
-        return hashlib.sha256("\n".join(self._entry(table).folders).encode()).hexdigest()
+        return _digest(self._entry(table).folders)
+
+    def partition_stamps(self, table: str) -> dict[str, str]:
+        """A ``stamp`` for each partition of ``table``, over all its slices."""
+        folders = defaultdict(list)
+        for folder in self._entry(table).folders:
+            folders[_partition_of(folder, levels=1)].append(folder)
+        return {partition: _digest(own) for partition, own in folders.items()}
 
     def partition_sql(self, table: str) -> str:
-        """SQL for the name of the partition in which a row of ``table`` lies."""
-        partition_by = self._entry(table).partition_by
-        return f"string({partition_by})" if partition_by else "''"
+        """SQL for the name of the partition, or of the slice, in which a row of ``table`` lies."""
+        entry = self._entry(table)
+        if entry.slice_by:
+            levels = (entry.partition_by, entry.slice_by)
+            return " || '/' || ".join(f"nvl(string({level}), '{_NULL_PARTITION}')" for level in levels)
+        return f"string({entry.partition_by})" if entry.partition_by else "''"
 
     def partitions(self, table: str) -> Counter[str]:
         """The partitions of ``table``, and how many folders each has."""
@@ -174,19 +190,30 @@ class Transaction(Snapshot):
             self._tables.pop(table, None)
 
     def create(
-        self, table: str, schema: StructType, partition_by: str | None = None, merge_by: dict[str, str] | None = None
+        self,
+        table: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        merge_by: dict[str, str] | None = None,
+        slice_by: str | None = None,
     ) -> None:
         """Add an empty table, unless there is one of that name.
 
         With ``merge_by``, no single write may hold a key twice, and readers see the writes ``merged``.
         """
-        self._tables.setdefault(table, _Table(schema.jsonValue(), [], "parquet", partition_by, merge_by))
+        entry = _Table(schema.jsonValue(), [], "parquet", partition_by, merge_by, slice_by=slice_by)
+        self._tables.setdefault(table, entry)
 
     def replace(
-        self, table: str, frame: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
+        self,
+        table: str,
+        frame: DataFrame,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        slice_by: str | None = None,
     ) -> DataFrame:
         """Make ``frame`` the whole content of ``table`` and return the written rows."""
-        self._write(table, _Table(frame.schema.jsonValue(), [], file_format, partition_by), frame)
+        self._write(table, _Table(frame.schema.jsonValue(), [], file_format, partition_by, slice_by=slice_by), frame)
         return self.read(table)
 
     def append(self, table: str, frame: DataFrame, partition_by: str | None = None) -> None:
@@ -225,15 +252,20 @@ class Transaction(Snapshot):
         declared = {(field.name, field.dataType.simpleString()) for field in entry.columns}
         if unknown := sorted(set(frame.dtypes) - declared):
             raise TableError(f"Table {table} has no columns {unknown}.")
-        if (column := entry.partition_by) and column not in frame.columns:
-            frame, column = frame.withColumn(_COMPUTED_PARTITION, F.expr(column)), _COMPUTED_PARTITION
+        levels = []
+        for column, computed in zip(filter(None, (entry.partition_by, entry.slice_by)), _COMPUTED_LEVELS):
+            if column not in frame.columns:
+                frame, column = frame.withColumn(computed, F.expr(column)), computed
+            levels.append(column)
         folder = f"{_WRITES}/write=v{self.version}-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{folder}"
         with writing(frame.sparkSession):
             # Few and even files: small partitions share a task, and a large one is split over many.
-            writer = (frame.hint("rebalance", column) if column else frame).write
-            writer.options(**WRITE_OPTIONS[entry.file_format]).save(path, entry.file_format, partitionBy=column)
-        written = [f"{folder}/{name}" for name in FileSystem(self.spark, path).subfolders(path)] if column else [folder]
+            writer = frame.hint("rebalance", *levels).write.partitionBy(levels) if levels else frame.write
+            writer.options(**WRITE_OPTIONS[entry.file_format]).save(path, entry.file_format)
+        written, below = [folder], FileSystem(self.spark, path).subfolders
+        for _ in levels:
+            written = [f"{parent}/{name}" for parent in written for name in below(f"{self.root}/{table}/{parent}")]
         if written or entry != self._tables.get(table):
             self._tables[table] = entry._replace(folders=entry.folders + written, written_in=self.version)
 
@@ -272,13 +304,14 @@ class Warehouse:
         """Folders of earlier versions and stopped jobs. They can be expired once no job or reader is running."""
         current = self.snapshot()
         in_use = {folder for table in current.tables() for folder in current.folders(table)}
-        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+        partly_in_use = {folder.rsplit("/", up)[0] for folder in in_use for up in (1, 2)}
 
         def below(parent: str) -> list[str]:
             return [f"{parent}/{name}" for name in self._files.subfolders(parent)] if self._files.exists(parent) else []
 
-        writes = [write for table in below(self.root) for write in below(f"{table}/{_WRITES}")]
-        folders = [folder for write in writes for folder in (below(write) if write in partly_in_use else [write])]
+        folders = [write for table in below(self.root) for write in below(f"{table}/{_WRITES}")]
+        for _ in _COMPUTED_LEVELS:
+            folders = [part for folder in folders for part in (below(folder) if folder in partly_in_use else [folder])]
         return [folder for folder in folders if folder not in in_use]
 
     def _manifest_path(self, version: int) -> str:
