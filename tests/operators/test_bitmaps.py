@@ -22,3 +22,4 @@ def test_merged_bitmaps_behave_like_the_union_of_sets(spark):
     assert both.agg(F.sum(F.bitmap_count("bitmap"))).first()[0] == len(members)
     strangers = sorted((value,) for value in everything if value not in members)
     assert rows(bitmaps.not_among(ids(spark, everything), "id", both)) == strangers
+    assert rows(bitmaps.among(ids(spark, {*everything, None}), "id", both)) == [(value,) for value in sorted(members)]

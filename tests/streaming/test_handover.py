@@ -4,12 +4,12 @@ import pytest
 
 from tests import builders as build
 from tests.builders import day, feed_line, line
-from tests.support import rows
+from tests.support import rows, unreadable
 from tillwise.operators.metrics import DAILY_METRICS
 from tillwise.operators.sales import sales_fact
 from tillwise.plans import loading, maintenance
-from tillwise.plans.publishing import publish_metrics
-from tillwise.schema import DELETE_REQUESTS
+from tillwise.plans.publishing import SALES_FACT, publish_metrics, publish_sales_fact
+from tillwise.schema import DELETE_REQUESTS, ORDER_UPDATES
 from tillwise.sources.files import TableError
 from tillwise.streaming.live_metrics import ADDED_LINES, metrics_job
 
@@ -44,8 +44,11 @@ def test_an_order_or_customer_of_both_sides_counts_once_even_on_a_day_without_an
     assert values["clientes_ativos", "2024-01-02"] == 0
 
 
-def test_batch_jobs_and_the_stream_can_take_turns(spark, warehouse, inbox, shop):
+@pytest.mark.parametrize("with_fact", [False, True])
+def test_batch_jobs_and_the_stream_can_take_turns(spark, warehouse, inbox, shop, with_fact):
     loading.bootstrap_if_empty(warehouse, shop)
+    if with_fact:
+        publish_sales_fact(warehouse)
     assert stream(warehouse, inbox, shop, feed_line(2, order_id=2), feed_line(3, order_id=3, quantity=10))[UNITS] == 11
     publish_metrics(warehouse, None, TODAY)
     assert stream(warehouse, inbox, shop)[UNITS] == 62
@@ -60,6 +63,30 @@ def test_batch_jobs_and_the_stream_can_take_turns(spark, warehouse, inbox, shop)
     assert stream(warehouse, inbox, shop, feed_line(1, quantity=51))[UNITS] == 12
 
 
+def test_a_later_takeover_reads_only_the_changed_months_and_those_with_streamed_lines(spark, warehouse, inbox):
+    # Order n lies in month n, with line n of 10**n units.
+    orders = [build.order(key, order_date=f"2024-0{key}-01") for key in range(1, 6)]
+    lines = [line(key, order_id=key, quantity=10**key) for key in range(1, 6)]
+    shop = build.shop_of(spark, map(build.customer, (1, 2)), None, orders, lines)
+    loading.bootstrap_if_empty(warehouse, shop)
+    publish_sales_fact(warehouse)
+    publish_metrics(warehouse, None, day("2024-06-01"))
+    march, april = {"sold_at": "2024-03-01"}, {"sold_at": "2024-04-01"}
+    assert stream(warehouse, inbox, shop, feed_line(6, order_id=6, customer_id=2, **march))[UNITS] == 111_111
+
+    returned = build.update(1, 1, order_date="2024-01-01", status="Returned")
+    maintenance.merge_order_updates(warehouse, build.frame(spark, ORDER_UPDATES, [returned]))
+    request = build.delete_request(1, order_id=2, customer_id=2)
+    maintenance.cascade_delete(warehouse, build.frame(spark, DELETE_REQUESTS, [request]))
+    again = [feed_line(key, order_id=key, sold_at=f"2024-0{key}-01") for key in range(1, 6)]
+    news = [feed_line(7, order_id=3, **march), feed_line(8, order_id=8, **april)]
+    with unreadable(path for path in warehouse.snapshot().folders(SALES_FACT) if "2024-03-01" not in path):
+        values = stream(warehouse, inbox, shop, *again, *news)
+    assert rows(warehouse.read(ADDED_LINES), "item_id") == [(1,), (7,), (8,)] and values[UNITS] == 111_003
+    assert [values[metric, "2024-03-01"] for metric in DAILY_METRICS] == [1001 * 200, 1, 1]
+    assert [values[metric, "2024-04-01"] for metric in DAILY_METRICS] == [10_001 * 200, 2, 1]
+
+
 def test_lines_that_were_only_streamed_go_with_their_removed_order_customer_or_product(spark, warehouse, inbox):
     parents = ([make(1), make(2)] for make in (build.customer, build.product, build.order))
     shop = build.shop_of(spark, *parents)

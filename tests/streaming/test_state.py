@@ -121,6 +121,16 @@ def test_many_changes_of_recent_orders_leave_the_older_bookings_unread(spark, wa
         assert rows(job.catch_up()) == [(day("2024-01-01"), 7800 * 200, 7800)]
 
 
+def test_order_changes_are_booked_without_reading_the_customers_again(spark, warehouse, tmp_path):
+    orders, lines = map(build.order, (1, 2)), [build.line(key, order_id=key) for key in (1, 2)]
+    bootstrap_if_empty(warehouse, build.shop_of(spark, map(build.customer, (1, 2**40)), None, orders, lines))
+    inbox = Inbox(spark, tmp_path / "updates", ORDER_UPDATES)
+    inbox.deliver([build.update(1, 1, customer_id=2**40), build.update(2, 2, customer_id=2)])
+    job = revisions.revised_revenue_job(warehouse, inbox.stream(), warehouse.snapshot().shop())
+    with unreadable(warehouse.snapshot().folders(CUSTOMERS)):
+        assert rows(job.catch_up()) == [(day("2024-01-01"), 200, 1)]
+
+
 def test_ranges_wait_for_the_first_rows_and_then_take_any_id(spark, warehouse):
     table = RunningTable("known", ("id",), max_pending=1, ranged_by="id")
     usual, edges = spark.range(10**15, 10**15 + 8000), spark.createDataFrame([(key,) for key in EDGE_IDS], "id long")

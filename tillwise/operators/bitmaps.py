@@ -28,9 +28,18 @@ def to_bitmaps(rows: DataFrame, column: str, *by: str) -> DataFrame:
     return groups.agg(F.bitmap_construct_agg(_position(column)).alias("bitmap"))
 
 
+def among(rows: DataFrame, column: str, bitmaps: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is in the set ``bitmaps``, which has one row per block."""
+    return _with_bit(rows, column, bitmaps, 1)
+
+
 def not_among(rows: DataFrame, column: str, bitmaps: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is not in the set ``bitmaps``, which has one row per block."""
+    """The rows that are not ``among`` the set, which includes those without an id."""
+    return _with_bit(rows, column, bitmaps, 0)
+
+
+def _with_bit(rows: DataFrame, column: str, bitmaps: DataFrame, bit: int) -> DataFrame:
     position = _position(column).cast("int")
     byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(position, 3) + 1, 1)), 16, 10).cast("int")
     beside = rows.select("*", id_block(column)).join(bitmaps, "id_block", "left")
-    return beside.where(F.zeroifnull(F.bit_get(byte, position % 8)) == 0).select(rows.columns)
+    return beside.where(F.zeroifnull(F.bit_get(byte, position % 8)) == bit).select(rows.columns)

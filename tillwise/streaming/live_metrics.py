@@ -4,6 +4,9 @@ The table always shows the last batch publication plus every streamed line that
 published, the stream *takes over*: it notes the ids of that job's sales and their orders and customers per day, as
 bitmaps, and adds again those of its own earlier lines that are not among them. This happens before the stream's first
 batch and after every later batch job in the same warehouse, so the two can take turns for good.
+
+Those notes are kept by month. Where the warehouse has a sales fact, a later takeover reads only the months whose files
+have changed since the last one, and those in which the stream has lines of its own.
 """
 
 from __future__ import annotations
@@ -14,17 +17,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import month_start
 from tillwise.functions.measures import sums
 from tillwise.operators import bitmaps, metrics
 from tillwise.operators.frames import union_all
 from tillwise.operators.removals import surviving_lines
 from tillwise.plans.layout import IdRanges
-from tillwise.plans.publishing import METRIC_TOTALS, METRICS, counted_sales, metrics_day
-from tillwise.plans.tombstones import TOMBSTONES, removed_ids
+from tillwise.plans.publishing import METRIC_TOTALS, METRICS, SALES_FACT, counted_months, counted_sales, metrics_day
+from tillwise.plans.tombstones import TOMBSTONES, removed_around, removed_ids
 from tillwise.session import run_together
 from tillwise.sources.files import empty_table
 from tillwise.sources.scratch import materialized
-from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
+from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse, merged
 from tillwise.streaming.counters import PRICED_AND_DATED, revenue_by_stored_region, units_by_name
 from tillwise.streaming.feeds import Lookup, counted_lines
 from tillwise.streaming.job import StreamJob
@@ -51,6 +55,7 @@ def metrics_job(warehouse: Warehouse, feed: DataFrame, products: Lookup, custome
     def take_over(change: Transaction) -> None:
         if _batch_job_has_published(change):
             earlier = change.read(ADDED_LINES) if ADDED_LINES in change else empty_table(change.spark, changes.schema)
+            _note_batch_sales(change, earlier)
             _add(change, earlier, products, customers, opening=_open(change))
 
     def apply(change: Transaction, lines: DataFrame) -> None:
@@ -66,28 +71,45 @@ def _batch_job_has_published(tables: Snapshot) -> bool:
     return metrics_day(tables) is not None and tables.written_in(METRICS) > last_batch
 
 
+def _note_batch_sales(change: Transaction, own_lines: DataFrame) -> None:
+    """Make the members and the settled lines those of the batch job's sales, without the stream's ``own_lines``."""
+    stamps, noted = counted_months(change), change.marks.get(SETTLED_LINES)
+    if stamps is None or noted is None:
+        sales, kept = counted_sales(change), []
+        change.drop(MEMBERS.name)
+    else:
+        months = {month for month, _ in stamps.items() ^ noted.items()}
+        months |= change.locate({MEMBERS.name: own_lines})[MEMBERS.name]
+        sales, is_unchanged = change.read(SALES_FACT, months), F.col("month").isin(sorted(stamps.keys() - months))
+        kept = [change.read(SETTLED_LINES).where(is_unchanged)]
+        change.replace_partitions(MEMBERS.name, change.read(MEMBERS.name, ()), months)
+    MEMBERS.update(change, daily_members(sales.withColumnRenamed("order_date", "sale_day")))
+
+    counted = sales.select("item_id", month_start("order_date").cast("string").alias("month"))
+    settled = counted.union(removed_ids(change).order_items.withColumn("month", F.lit(None)))
+    with materialized(change.spark, union_all([bitmaps.to_bitmaps(settled, "item_id", "month"), *kept])) as blocks:
+        change.replace(SETTLED_LINES, blocks, IdRanges.fitting(blocks, "id_block").of("id_block"))
+    change.marks[SETTLED_LINES] = stamps
+
+
 def _open(change: Transaction) -> DataFrame:
-    """Start the stream's tables anew from the batch job's sales, and return the published rows to start from.
+    """Start the metrics and the stream's own lines anew, and return the published rows to start from.
 
     Sums that were left over from an older publication are dropped, since their sales are gone.
     """
-    sales, published = counted_sales(change), change.read(METRICS)
-    change.drop(METRICS, MEMBERS.name, ADDED_LINES)
-    MEMBERS.update(change, daily_members(sales.withColumnRenamed("order_date", "sale_day")))
-    settled = bitmaps.to_bitmaps(sales.select("item_id").union(removed_ids(change).order_items), "item_id")
-    with materialized(change.spark, settled) as blocks:
-        change.replace(SETTLED_LINES, blocks, IdRanges.fitting(blocks, "id_block").of("id_block"))
+    published = change.read(METRICS)
+    change.drop(METRICS, ADDED_LINES)
     backed = published.join(change.read(METRIC_TOTALS).select(*metrics.KEY, "lines"), list(metrics.KEY), "left")
     return backed.where(F.isnotnull("lines") | F.col("metric").isin(*_DISTINCT_COUNTS)).drop("lines")
 
 
 def _unsettled(tables: Snapshot, lines: DataFrame) -> DataFrame:
     if TOMBSTONES in tables:
-        lines = surviving_lines(lines, removed_ids(tables))
+        lines = surviving_lines(lines, removed_around(tables, lines))
     if SETTLED_LINES not in tables:
         return lines
     settled = tables.read_around(SETTLED_LINES, lines.select(bitmaps.id_block("item_id")))
-    return bitmaps.not_among(lines, "item_id", settled)
+    return bitmaps.not_among(lines, "item_id", merged(settled.drop("month"), bitmaps.UNION))
 
 
 def _increments(lines: DataFrame, products: Lookup, customers: Lookup) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import sums
+from tillwise.operators import bitmaps
 from tillwise.operators.changes import latest_updates
 from tillwise.operators.sales import COMPLETED, order_values
 from tillwise.operators.skew import with_match_flag
+from tillwise.plans.layout import IdRanges
 from tillwise.schema import Shop
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -18,6 +20,8 @@ from tillwise.streaming.totals import RunningTable
 # Per order with lines: its value, its last update, and the day it is booked on, which is null while it is no sale.
 BOOKINGS = RunningTable("live_order_bookings", ("order_id",), max_pending=8, ranged_by="order_id")
 REVISED_REVENUE = RunningTable("live_revised_revenue", ("order_date",), additive=True)
+# The ids of the stored customers, as bitmaps.
+KNOWN_CUSTOMERS = "live_known_customers"
 
 
 def _with_booked_day(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -42,8 +46,15 @@ def _open_books(change: Transaction, shop: Shop) -> None:
         _post(change, bookings, _posting("booked_on", F.col("revenue"), 1))
 
 
-def _revisions(tables: Snapshot, updates: DataFrame, customers: DataFrame) -> DataFrame:
+def _note_customers(change: Transaction, customers: DataFrame) -> None:
+    with materialized(change.spark, bitmaps.to_bitmaps(customers, "id")) as blocks:
+        change.replace(KNOWN_CUSTOMERS, blocks, IdRanges.fitting(blocks, "id_block").of("id_block"))
+
+
+def _revisions(tables: Snapshot, updates: DataFrame) -> DataFrame:
     """The bookings that ``updates`` supersede, each with its new day and the day it ``was_booked_on``."""
+    named = updates.selectExpr("customer_id AS id").distinct()
+    customers = bitmaps.among(named, "id", tables.read_around(KNOWN_CUSTOMERS, named.select(bitmaps.id_block("id"))))
     latest = _with_booked_day(latest_updates(updates), customers).select("order_id", "update_id", "booked_on")
     current = BOOKINGS.read(tables, only=updates).selectExpr(
         "order_id", "revenue", "update_id AS applied_id", "booked_on AS was_booked_on"
@@ -55,15 +66,17 @@ def revised_revenue_job(warehouse: Warehouse, updates: DataFrame, shop: Shop) ->
     """Keep revenue and orders per day, starting from ``shop`` and following a stream of order updates.
 
     An update that is newer than the order's booking takes the order out of its old day and puts it into its new one,
-    so a batch costs no new pass over the lines. Copies and older updates change nothing.
+    so a batch costs no new pass over the lines or the customers. Copies and older updates change nothing.
     """
     with warehouse.transaction() as opening:
         if BOOKINGS.name not in opening:
             _open_books(opening, shop)
+        if KNOWN_CUSTOMERS not in opening:
+            _note_customers(opening, shop.customers)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         revenue = F.col("revenue")
-        with materialized(change.spark, _revisions(change, batch, shop.customers)) as revisions:
+        with materialized(change.spark, _revisions(change, batch)) as revisions:
             BOOKINGS.update(change, revisions.select("order_id", "revenue", "booked_on", "update_id"))
             _post(change, revisions, _posting("was_booked_on", -revenue, -1), _posting("booked_on", revenue, 1))
 
