@@ -78,6 +78,13 @@ LAYOUTS = {
     "site name in a page header": f"{MENU}<div><header><h1>Site</h1></header><div>{H2}{BODY}</div></div>",
     "lesser headline apart": f"<div>{MENU}</div><div>{H2}<div>{BODY}</div></div><div>{LEGAL}</div>",
     "bare halves": f'{MENU}<div>{H1}<div><div>{START}</div><div class="ad">{LEGAL}</div><div>{REST}</div></div></div>',
+    "adverts declared to machines": f"""<article>{H1}{START}<div aria-label="Advertisement">{LEGAL}</div>
+        <div data-ad-slot="7">{LEGAL}</div><p><b><a rel="nofollow sponsored" href="/">{LEGAL}</a></b></p>{REST}""",
+    "declared body": f'<div itemprop="articleBody">{H2}{BODY}</div><div><p>{words("aside", 500)}</p></div>',
+    "minified": f"""<article>{H1}{START}<form action=/search/><label>{NOTICE}</label></form>
+        <div class=ad data-to=/buy/>{LEGAL}</div><div class="ad"/>{REST}</article>""",
+    "fallbacks": f"""<article>{H1}{START}<noembed><p>{LEGAL}</noembed><datalist><option>{LEGAL}</datalist>
+        <div class="ad" class="x">{LEGAL}</div>{REST}</article>""",
     "names of states": f"""<div class="content-sidebar-wrap"><div class="post comments-open">{H2}{BODY}</div>
         <div class="sidebar">{NOTICE}</div></div>""",
 }
@@ -104,8 +111,10 @@ def test_unmarked_text_without_links_in_the_midst_of_an_article_is_taken_for_par
         "<ul>" + f'<li><a href="/">{TITLE}</a><p>{NOTICE}</p></li>' * 4 + "</ul>",
         "<ul>" + f"<li><time>1990</time> {LEGAL} <b>{TITLE}</b></li>" * 4 + "</ul>",
         f'{SUBHEADING}<div class="ad"></div>',
+        f'<p>{LEGAL} <a rel="sponsored" href="/">{TITLE}</a></p><p data-address="x">{NOTICE}</p>',
+        f'<div itemprop="liveBlogUpdate"><time>10:30</time><p>{NOTICE}</p></div>' * 4,
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_parts_of_an_article_that_resemble_furniture_stay(part):
     page = f"<article>{H1}{BODY}{part}</article>"

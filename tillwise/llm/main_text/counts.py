@@ -76,7 +76,12 @@ def is_main(element: Element) -> bool:
 
 
 def is_declared(element: Element) -> bool:
-    return element.tag == "article" or is_main(element)
+    return element.tag == "article" or is_main(element) or has_property(element, "articleBody")
+
+
+def has_property(element: Element, name: str) -> bool:
+    """Whether the page's schema.org microdata gives the element this role."""
+    return name in element.attributes.get("itemprop", "").split()
 
 
 def is_link(element: Element) -> bool:

@@ -2,7 +2,7 @@
 
 They give themselves away in one of three ways: the markup *names* them, a short label *announces* them to the reader,
 or they are a series of *posts* that each open with a byline. Dated entries after an introduction, as in a live blog,
-look just like such a series and are lost with it.
+look just like such a series, and are lost with it unless their microdata says what they are.
 """
 
 from __future__ import annotations
@@ -11,7 +11,15 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-from tillwise.llm.main_text.counts import Measured, Measures, is_declared, opens_with_heading, parts_of, subtrees
+from tillwise.llm.main_text.counts import (
+    Measured,
+    Measures,
+    has_property,
+    is_declared,
+    opens_with_heading,
+    parts_of,
+    subtrees,
+)
 from tillwise.llm.main_text.tree import CONTAINERS, HEADINGS, Element, Page
 
 # The tags, ARIA roles and words in class names and ids by which pages mark what is not their article.
@@ -41,13 +49,14 @@ LABEL_CHARS, BYLINE_CHARS, SERIES_POSTS = 24, 80, 3
 _SIDE_NOTE = re.compile(
     r"(?<![A-Za-z])(?:(?:category|has|no|tag|with|without)[-_]|comments[-_](?:closed|open)|content[-_]sidebar[-_])\S*"
 )
+_ADVERT_ATTRIBUTE = re.compile("data-ad(?:-?(?:client|slot|unit))?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GROUPS = CONTAINERS | {"ol", "ul"}
 
 
 def find_furniture(page: Page, counts: Measured) -> set[Element]:
     """The furniture among the elements of ``counts``, with everything inside it."""
-    found = subtrees(counts, {*_named(counts), *_announced(page, counts)}.__contains__)
+    found = subtrees(counts, {*_named(counts), *_paid(counts), *_announced(page, counts)}.__contains__)
     posts = set(_posts(counts, found))
     return found | subtrees(counts, posts.__contains__) if posts else found
 
@@ -85,6 +94,25 @@ def _named(counts: Measured) -> Iterator[Element]:
     return (element for element, own in counts.items() if is_marked(element) and not wraps_article(element, own))
 
 
+def _paid(counts: Measured) -> Iterator[Element]:
+    """Adverts that are declared to machines: to screen readers, to an advert server, or to search engines.
+
+    A sponsored link within a sentence is part of the article. Only a block that is nothing but that link goes.
+    """
+    whole = next(iter(counts.values()))
+    for element, own in counts.items():
+        given = element.attributes
+        if not given or own.has_title or 2 * own.chars > whole.chars:
+            continue
+        if ADVERT_LABEL.fullmatch(given.get("aria-label", "").lower()) or any(map(_ADVERT_ATTRIBUTE.fullmatch, given)):
+            yield element
+        elif own.chars and "sponsored" in given.get("rel", "").lower().split() and element.tag == "a":
+            while not counts[element].has_blocks and counts[element.parent].chars == own.chars:
+                element = element.parent
+            if counts[element].has_blocks:
+                yield element
+
+
 def _headline_wrappers(counts: Measured) -> set[Element]:
     """What holds nothing but the page's last ``h1``, if a menu lies before it and untitled prose follows.
 
@@ -168,6 +196,8 @@ def _is_post(element: Element, counts: Measured) -> bool:
     """A comment opens with a short line that is dated, signed or links to its author, and a teaser with a link."""
     if element.tag not in ("article", "div", "li") or counts[element].has_title:
         return False
+    if has_property(element, "liveBlogUpdate"):
+        return False
     parts = parts_of(element, counts)
     if len(parts) < 2 or element.own_chars or not any(counts[part].has_blocks for part in parts):
         return False

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 
 # Kinds of HTML elements: those without content, those that show no text of the page, and those that start a new line.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas dialog iframe noscript object select svg template video".split())
+UNSEEN = frozenset("audio button canvas datalist dialog iframe noscript object rp select svg template video".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | set("address blockquote details dl figure hgroup ol p pre table ul".split())
 PARTS = frozenset("caption dd dt figcaption legend li summary tbody tfoot th thead tr".split())
@@ -29,7 +29,7 @@ _ENDED_BY = {
 # A comment, an element whose content is not markup, a tag, or a declaration. The page's end closes each of them.
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
-    r"|<(script|style|textarea|title)(?=[\s>]).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)"
+    r"|<(noembed|noframes|script|style|textarea|title)(?=[\s>]).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
     r"|<[!?/][^>]*>?",
     re.ASCII | re.DOTALL | re.IGNORECASE,
@@ -89,9 +89,13 @@ class Page:
             self._end_tag(tag)
         if tag in BLOCKS or tag in ("br", "hr"):
             self.pieces.append(None)
-        if tag in VOID or (attributes.endswith("/") and tag != "a"):
+        if tag in VOID:
             return
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        given = _ATTRIBUTE.findall(attributes)
+        # The last slash of <form action=/search/> belongs to the unquoted value, and does not close the element.
+        if attributes.endswith("/") and tag != "a" and not (given and given[-1][-1].endswith("/")):
+            return
+        values = {name.lower(): "".join(value) for name, *value in reversed(given)}
         element = Element(tag, values, self._open[-1], len(self.pieces))
         for held in (self._open[-1].children, self.elements, self._open, self._open_by_tag[tag]):
             held.append(element)
