@@ -1,4 +1,5 @@
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -54,6 +55,17 @@ def test_equals_brute_force_over_many_tiles_with_ties_and_a_hot_vector(spark, mo
     assert len(expected) > 1500 and mine(spark, vectors, anchors) == expected
 
 
+def test_an_anchor_is_sent_only_to_shards_whose_box_meets_a_narrowed_window(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "SHARD_ROWS", 40)
+    rng, labels, anchors = np.random.default_rng(5), np.arange(1440) // 40, range(0, 1440, 100)
+    centres = np.column_stack([np.cos(labels * np.pi / 18), np.sin(labels * np.pi / 18)])
+    vectors = list(zip(range(1440), rng.normal(centres, 0.01).tolist(), labels.tolist()))
+    with mock.patch.object(hard_negatives, "in_tiles", wraps=hard_negatives.in_tiles) as tiled:
+        assert mine(spark, vectors, anchors) == brute_force.hard_negatives(vectors, anchors) != []
+    _, pilot, rest = (call.args[1] for call in tiled.call_args_list)
+    assert pilot.count() + rest.count() < 8 * len(anchors), "of 36 clusters on a circle, ten lie in the whole window"
+
+
 def test_both_ends_of_the_window_are_included(spark):
     vectors = [(0, [1 / 256], 0), (1, [100 / 256], 0), *((score, [score / 256], 1) for score in (29, 30, 90, 91))]
     assert mine(spark, vectors, [0]) == [(0, 1, 1, 90, 100, 90), (0, 1, 2, 30, 100, 30)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -73,6 +74,16 @@ def in_tiles(
     return left.cogroup(right).applyInArrow(lambda shard, block: work(shard, block), schema)
 
 
+def waves(number: Column, shards: int) -> list[Column]:
+    """Conditions on a shard's ``number`` for a pilot wave of about ``sqrt(shards)`` shards, and for the rest if any.
+
+    The pilot's ``k``-th score is a lower bound of the final one. Shards that start from it prune at once, and together
+    return about ``k * sqrt(shards)`` rows for a query instead of ``k * shards``.
+    """
+    in_pilot = F.pmod(number, math.isqrt(shards) or 1) == 0
+    return [in_pilot, ~in_pilot] if math.isqrt(shards) > 1 else [in_pilot]
+
+
 class Rewrite:
     """Carries a table's other columns through an operator that changes its texts.
 

@@ -5,14 +5,15 @@ Sort-Tile-Recursive packing: it sorts all rows by label and first coordinate and
 a huge label or a vector with many copies makes no hot partition. Each shard becomes an R-tree of ``box_tree``.
 
 Anchors visit the shards in blocks, twice. For positives they visit only the shards of their own label. The positives'
-scores then give the windows in which all shards are searched for negatives. A task returns only its best few per
-window, and those are merged.
+scores then give the windows in which negatives are searched, first in a few pilot shards, whose ``k``-th scores narrow
+the windows for the others. The shards' boxes are the top level of the tree: an anchor is not sent to a shard whose box
+misses all its windows. A task returns only its best few per window, and those are merged.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import offsets_of, to_lists, to_matrix
 from tillwise.llm.box_tree import UNTAKEN, Branch, Leaf, WindowSearch, pack, tiles
-from tillwise.llm.corpus import column, cut_in_order, in_tiles
+from tillwise.llm.corpus import column, cut_in_order, in_tiles, waves
 from tillwise.operators.ranking import top_k_per_group
 from tillwise.sources.scratch import materialize
 
@@ -31,6 +32,7 @@ from tillwise.sources.scratch import materialize
 SHARD_ROWS, BLOCK_ANCHORS, LEAF_ROWS = 16384, 1024, 256
 
 _LONGEST = 2**63 - 1
+_WINDOW = ["anchor_id", "window"]
 
 
 @dataclass(frozen=True)
@@ -53,10 +55,14 @@ class Hardness:
 
 @dataclass(frozen=True)
 class BoxIndex:
-    """``rows`` has the ``id``, ``label``, ``point`` and ``shard`` of each vector, and ``leaves`` a row per leaf."""
+    """``rows`` has the ``id``, ``label``, ``point`` and ``shard`` of each vector, and ``leaves`` a row per leaf.
+
+    ``boxes`` has the corners ``low`` and ``high`` of each shard, and its ``sole_label`` if it holds only one.
+    """
 
     rows: DataFrame
     leaves: DataFrame
+    boxes: DataFrame
     shards: int
 
 
@@ -80,8 +86,8 @@ def build_box_index(
     distinct = rows.groupBy("id").agg(F.min(F.struct("label", point)).alias("row")).select("id", "row.*")
     rows = cut_in_order(distinct, "shard", SHARD_ROWS, "label", F.get("point", 0), "id")
     schema = "shard long, ids array<long>, labels array<long>, points array<long>, low array<long>, high array<long>"
-    leaves = rows.groupBy("shard").applyInArrow(_pack_leaves, schema)
-    return BoxIndex(rows, materialize(leaves), math.ceil(rows.count() / SHARD_ROWS))
+    leaves = materialize(rows.groupBy("shard").applyInArrow(_pack_leaves, schema))
+    return BoxIndex(rows, leaves, materialize(_shard_boxes(leaves)), math.ceil(rows.count() / SHARD_ROWS))
 
 
 def mine_hard_negatives(index: BoxIndex, anchor_ids: DataFrame, hardness: Hardness = Hardness()) -> DataFrame:
@@ -99,11 +105,8 @@ def mine_hard_negatives(index: BoxIndex, anchor_ids: DataFrame, hardness: Hardne
         return F.col("positive_score").cast("decimal(19,0)") * percent / 100
 
     low, high = F.ceil(share(hardness.low_percent)), F.floor(share(hardness.high_percent))
-    window = _window(F.col("positive_id"), low, high)
-    windows = positives.where(low <= high).groupBy("anchor_id").agg(F.collect_list(window).alias("windows"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(index.shards - 1).cast("long")))
-    visits = anchors.join(windows, "anchor_id").withColumn("shard", every_shard)
-    found = _search(index, visits, hardness.negatives, same_label=False).withColumnRenamed("window", "positive_id")
+    windows = positives.where(low <= high).select("anchor_id", "positive_id", low, high).toDF(*_WINDOW, "low", "high")
+    found = _negatives(index, anchors, windows, hardness.negatives).withColumnRenamed("window", "positive_id")
     return found.join(positives, ["anchor_id", "positive_id"]).selectExpr(
         "anchor_id", "positive_id", "place AS rank", "id AS negative_id", "positive_score", "score AS negative_score"
     )
@@ -124,16 +127,47 @@ def _positives(index: BoxIndex, anchors: DataFrame, k: int) -> DataFrame:
     any_score = F.array(_window(F.lit(0), F.lit(-_LONGEST), F.lit(_LONGEST)))
     visits = anchors.join(index.rows.select("label", "shard").distinct(), "label").withColumn("windows", any_score)
     others = _search(index, visits, k + 1, same_label=True).where("id != anchor_id")
-    best = top_k_per_group(others, ["anchor_id", "window"], k, F.desc("score"), "id")
+    best = top_k_per_group(others, _WINDOW, k, F.desc("score"), "id")
     return best.selectExpr("anchor_id", "id AS positive_id", "score AS positive_score")
 
 
+def _negatives(index: BoxIndex, anchors: DataFrame, windows: DataFrame, k: int) -> DataFrame:
+    pilot, *others = waves(F.col("shard"), index.shards)
+    best = _search(index, _visits(index, anchors, windows, pilot), k, same_label=False)
+    for wave in others:
+        best = materialize(best)
+        floors = best.where(F.col("place") == k).select(*_WINDOW, "score")
+        narrowed = windows.join(floors, _WINDOW, "left").withColumn("low", F.greatest("low", "score"))
+        more = _search(index, _visits(index, anchors, narrowed, wave), k, same_label=False)
+        best = top_k_per_group(best.union(more), _WINDOW, k, F.desc("score"), "id")
+    return best
+
+
+def _visits(index: BoxIndex, anchors: DataFrame, windows: DataFrame, wave: Column) -> DataFrame:
+    """Each anchor with the shards of a ``wave`` that may hold negatives for it, and the ``windows`` that they meet."""
+
+    def bound(pick: Callable[[Column, Column], Column]) -> Column:
+        at_corners = (F.zip_with("point", corner, lambda a, b: a * b) for corner in ("low", "high"))
+        terms = F.zip_with(*at_corners, lambda a, b: pick(a, b))
+        return F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total + F.coalesce(term, F.lit(0)))
+
+    listed = F.collect_list(_window(F.col("window"), F.col("low"), F.col("high"))).alias("windows")
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(index.shards - 1).cast("long")))
+    offers = anchors.join(windows.groupBy("anchor_id").agg(listed), "anchor_id").withColumn("shard", every_shard)
+    offers = offers.where(wave).join(index.boxes, "shard").where(~F.col("label").eqNullSafe(F.col("sole_label")))
+    # A generator makes Spark compute the bounds once, and not again for each window and filter.
+    ends = F.struct(bound(F.least).alias("least"), bound(F.greatest).alias("most"))
+    met = F.filter("windows", lambda window: (window["low"] <= F.col("most")) & (window["high"] >= F.col("least")))
+    bounded = offers.select("*", F.inline(F.array(ends)))
+    return bounded.select(*anchors.columns, "shard", met.alias("windows")).where(F.size("windows") > 0)
+
+
 def _search(index: BoxIndex, visits: DataFrame, k: int, same_label: bool) -> DataFrame:
     """The best ``k`` rows, by ``id``, ``score`` and ``place``, for each ``anchor_id`` and ``window`` of ``visits``."""
     leaves = index.leaves.join(visits.select("shard", "block").distinct(), "shard")
     work = partial(_search_tile, k=k, same_label=same_label)
     found = in_tiles(leaves, visits, work, "anchor_id long, window long, id long, score long")
-    return top_k_per_group(found, ["anchor_id", "window"], k, F.desc("score"), "id")
+    return top_k_per_group(found, _WINDOW, k, F.desc("score"), "id")
 
 
 def _pack_leaves(shard: pa.Table) -> pa.Table:
@@ -154,6 +188,16 @@ def _pack_leaves(shard: pa.Table) -> pa.Table:
     )
 
 
+def _shard_boxes(leaves: DataFrame) -> DataFrame:
+    def corner(name: str, pick: str) -> Column:
+        widen = f"(box, leaf) -> zip_with(box, leaf, (a, b) -> {pick}(a, b))"
+        return F.expr(f"aggregate(collect_list({name}), cast(array() AS array<long>), {widen})").alias(name)
+
+    lowest, highest = F.min(F.array_min("labels")), F.max(F.array_max("labels"))
+    sole_label = F.when(lowest == highest, lowest).alias("sole_label")
+    return leaves.groupBy("shard").agg(corner("low", "least"), corner("high", "greatest"), sole_label)
+
+
 def _search_tile(leaves: pa.Table, anchors: pa.Table, k: int, same_label: bool) -> pa.Table:
     lows, highs = to_matrix(leaves["low"], np.int64), to_matrix(leaves["high"], np.int64)
     queries = _in_exact_type(to_matrix(anchors["point"], np.int64, lows.shape[1]), np.vstack([lows, highs]))
