@@ -80,11 +80,11 @@ def without_repeated_passages(docs: list[tuple], width: int) -> list[tuple]:
     return result
 
 
-def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def shaped_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

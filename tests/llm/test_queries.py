@@ -24,7 +24,7 @@ def docs(sample_dir) -> list[tuple]:
 
 def test_secret_spans(spark, sample_dir, docs):
     def expected(text):
-        spans = brute_force.shaped_secrets(text)
+        spans = brute_force.shaped_secrets(text, whole_matches=True)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         return *counts, sha256(",".join(":".join(map(str, span)) for span in spans))
 

@@ -1,5 +1,6 @@
 """Every credential here is made up for these tests."""
 
+import hashlib
 import random
 import string
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, frame_of
 from tests.support import rows
+from tillwise.llm.queries import secret_spans
 from tillwise.llm.secret_scan import find_secrets, peak_entropy
 
 RANDOM_BASE64 = "q7Zr2LxP9vKd4TbW8mYc1HsN6gJf"
@@ -91,3 +93,10 @@ def test_names_and_paths_made_of_words_are_left_alone_at_little_cost_in_keys(spa
 def test_one_very_long_candidate_is_judged_whole(spark):
     run = "Word_" * 20_000 + RANDOM_BASE64
     assert spans_of(spark, [run, "Word_" * 20_000 + "1"]) == [[("entropy_base64", 0, len(run))], []]
+
+
+def test_the_report_spans_an_assignment_from_its_name_and_judges_it_by_its_value(spark, tmp_path):
+    text = "🙂 Token = 'aaaabbbbccccdddd' password=elevenchars"
+    frame_of(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:27,hex:11:27"
+    assert rows(secret_spans(spark, str(tmp_path))) == [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]

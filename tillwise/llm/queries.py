@@ -119,7 +119,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, its secrets of each known shape, a digest of where they are, and all spans as text."""
+    """For each document, its matches of each known shape, a digest of where they are, and all spans as text."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -127,7 +127,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
-    return find_secrets(open_table(spark, data_dir, "documents")).select(
+    return find_secrets(open_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(shape.kind)).cast("long").alias(f"n_{shape.kind}") for shape in SHAPES),
         F.sha2(listed(of_kinds(*(shape.kind for shape in SHAPES))), 256).alias("base_sha256"),

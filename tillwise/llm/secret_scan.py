@@ -85,20 +85,24 @@ ALLOW_LIST = (
 )
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, text_col: str = "text", allow_list: Sequence[str] = ALLOW_LIST, whole_matches: bool = False
+) -> DataFrame:
     """Every row of ``docs`` plus ``secrets``, a list of ``(kind, start, end)`` ordered by start and then by kind.
 
     Positions count code points from 0, and the end is excluded. Each of ``SHAPES`` gives its leftmost matches that do
     not overlap each other. Long unbroken strings are then candidates for the entropy test, unless a pattern of
     ``allow_list`` is found in them. Each run within a candidate is judged by the narrowest class that holds it. The
-    allow-list never suppresses a shape, and spans of different kinds may overlap.
+    allow-list never suppresses a shape, and spans of different kinds may overlap. The span of an assignment is its
+    value, or with ``whole_matches`` all from its name on.
 
     A null or empty text has no secrets. Rows are scanned one by one, so ids and repeated rows do not matter, and an
     empty table gives an empty one. A text of any length is scanned whole. An earlier column ``secrets`` is replaced.
     """
 
     def all_spans(text: Column) -> Column:
-        return F.concat(*(_shape_spans(text, shape) for shape in SHAPES), _entropy_spans(text, allow_list))
+        shaped = (_shape_spans(text, shape, whole_matches) for shape in SHAPES)
+        return F.concat(*shaped, _entropy_spans(text, allow_list))
 
     ordered = F.sort_array(let(text_of(text_col), all_spans))
     spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
@@ -163,9 +167,9 @@ def _partitions(total: int, largest: int) -> Iterator[tuple[int, ...]]:
         yield from ((first, *rest) for rest in _partitions(total - first, first))
 
 
-def _shape_spans(text: Column, shape: Shape) -> Column:
-    found = _matches(text, shape.pattern, shape.group)
-    long_enough = F.filter(found, lambda match: match["end"] - match["start"] >= shape.min_length)
+def _shape_spans(text: Column, shape: Shape, whole_matches: bool) -> Column:
+    found = _matches(text, shape.pattern, shape.group, whole_matches)
+    long_enough = F.filter(found, lambda match: F.length(match["value"]) >= shape.min_length)
     return _spans(long_enough, shape, F.lit(0))
 
 
@@ -206,17 +210,25 @@ def _spans(matches: Column, rule: Shape | CharacterClass, shift: Column) -> Colu
     return F.transform(matches, span)
 
 
-def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """``(value, start, end)`` of a group in every match. Positions are sums of the matches and the gaps before them."""
+def _matches(text: Column, pattern: str, group: int = 0, whole_matches: bool = False) -> Column:
+    """``(value, start, end)`` of a group in every match. With ``whole_matches``, ``start`` is that of the match.
+
+    Positions are sums of the matches and the gaps before them.
+    """
 
     def located(value: Column, end: Column) -> Column:
         return F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end"))
 
+    def widened(found: Column, match: Column) -> Column:
+        return found.withField("start", found["end"] - F.length(match))
+
     def locate(whole: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(whole))
         ends = _running_totals(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else whole
-        return F.when(F.size(whole) > 0, F.zip_with(values, ends, located)).otherwise(F.array())
+        found = F.zip_with(values, ends, located)
+        found = F.zip_with(found, whole, widened) if group and whole_matches else found
+        return F.when(F.size(whole) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
