@@ -7,8 +7,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests import builders as build
+from tests.support import planned_writes, rows, shuffles_of
 from tillwise.operators import baskets, recommendations, tiles
+from tillwise.queries.products import customer_recommendations
+from tillwise.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
 
 @pytest.fixture
@@ -120,6 +123,21 @@ def test_recommendations_equal_trying_every_owned_name_with_every_other(spark, t
     assert rows(recommendations.recommend(sales, k=2)) == expected
 
 
+def test_recommendations_merge_namesakes_and_shuffle_no_name_with_a_purchase(spark, tmp_path):
+    bought = [(1, 0), (1, 1), (1, 2), (2, 3)]
+    tables = {
+        CUSTOMERS: map(build.customer, (1, 2)),
+        PRODUCTS: [build.product(key, name=name) for key, name in enumerate(["Tea", "Émail", "Zinc", "Tea"])],
+        ORDERS: [build.order(key, customer_id=key) for key in (1, 2)],
+        ORDER_ITEMS: [build.line(key, order_id=order, product_id=item) for key, (order, item) in enumerate(bought)],
+    }
+    with planned_writes(spark) as plans:
+        found = customer_recommendations(spark, build.write_tables(tmp_path, tables))
+    assert rows(found) == [(2, 1, "Zinc", "Tea", 1), (2, 2, "Émail", "Tea", 1)]
+    assert shuffles_of(plans, "order_id", "product_name") == 0
+    assert shuffles_of(plans, "customer_id", "block", "partner") == 1
+
+
 @pytest.mark.parametrize(
     ("other_baskets", "expected"), [(10, [(1, 1, 3), (2, 1, 3), (3, 1, 3)]), (9, [(1, 1, 1), (2, 2, 1), (3, 3, 1)])]
 )

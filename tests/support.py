@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import date
@@ -12,7 +13,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillwise.operators.mart import mart_lines, monthly_sales_mart
 from tillwise.operators.metrics import compute_metrics
@@ -111,6 +112,33 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def planned_writes(spark: SparkSession) -> Iterator[dict[str, str]]:
+    """By path, the physical plan of each write in a block, during which Spark takes no table for small."""
+    plans = {}
+
+    def recording(method: str):
+        write = getattr(DataFrameWriter, method)
+
+        def record(writer: DataFrameWriter, path: str, *arguments: object) -> None:
+            plans[path] = writer._df._jdf.queryExecution().explainString(formatted)
+            write(writer, path, *arguments)
+
+        return mock.patch.object(DataFrameWriter, method, record)
+
+    # Writes run in several threads, whose printed plans would mix.
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recording("save"), recording("parquet"):
+        yield plans
+
+
+def shuffles_of(plans: dict[str, str], *columns: str, table: str = "") -> int:
+    """How many shuffles carry all of ``columns``, in the ``planned_writes`` of one warehouse ``table`` or in all."""
+    text = "".join(plan for path, plan in plans.items() if not table or f"/{table}/_writes/" in path)
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    return sum(set(columns) <= set(re.findall(r"(\w+)#", carried)) for carried in inputs)
+
+
 class Stopped(Exception):
     """Stands in for a crash."""
 
