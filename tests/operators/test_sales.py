@@ -1,11 +1,13 @@
 """Sales and their financial, regional and BI summaries, on cases worked by hand."""
 
+import re
+
 import pytest
 
 from tests import builders as build
 from tests.builders import customer, day, line, order, shop_of
-from tests.support import assert_same_rows, rows, settings
-from tillwise.operators import finance, geography, mart, sales
+from tests.support import assert_same_rows, planned_writes, rows, settings
+from tillwise.operators import finance, geography, mart, sales, skew
 from tillwise.operators.labels import display_labels
 from tillwise.schema import CUSTOMERS
 from tillwise.sources.files import read_shop
@@ -112,3 +114,14 @@ def test_display_labels(spark):
         ("Order 1 - Completed",),
         ("Order 1 - Notebook",),
     ]
+
+
+@pytest.mark.parametrize("count", [200, 400])
+def test_subtotals_take_more_tasks_for_more_lines(spark, monkeypatch, count):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    shop = shop_of(spark, orders=map(order, range(count)), lines=[line(key, order_id=key) for key in range(count)])
+    with planned_writes(spark) as plans:
+        subtotals = mart.bi_subtotals(mart.mart_lines(shop))
+    tasks = re.findall(r"hashpartitioning\((?:order|customer)_id.*?, (\d+)\)", "".join(plans.values()))
+    assert set(map(int, tasks)) == {count // 10}
+    assert rows(subtotals.where("grouped_by = ''"), "revenue", "orders", "customers") == [(200 * count, count, 1)]
