@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tests import builders as build
 from tests.support import assert_derived_tables_equal_a_fresh_build, planned_writes, rows, shuffles_of
+from tillwise.operators.metrics import ORDER_COUNT, compute_metrics
 from tillwise.operators.placement import Placement
+from tillwise.operators.sales import sales_fact
 from tillwise.plans import loading, maintenance, publishing
 from tillwise.plans.publishing import SALES_FACT
-from tillwise.schema import ORDER_UPDATES, ORDERS
+from tillwise.schema import DELETE_REQUESTS, ORDER_ITEMS, ORDER_UPDATES, ORDERS
 
 TODAY = build.day("2024-01-01")
 
@@ -40,3 +42,20 @@ def test_a_placement_splits_large_slices_keeps_small_ones_whole_and_refuses_a_gi
     assert max(size for _, size in rows(placed.groupBy("task").count())) < 10_000
     assert placed.where("id < 10000").select(F.expr(slice_sql), "task").distinct().count() == 20
     assert Placement.fitting(keys.selectExpr("least(id, 20000) AS id"), "id", slice_sql) is None
+
+
+def test_a_deletion_shuffles_no_row_that_stays(spark, warehouse):
+    stock(spark, warehouse)
+    requests = build.frame(spark, DELETE_REQUESTS, [build.delete_request(1, order_id=1, product_id=2)])
+    with planned_writes(spark) as plans:
+        maintenance.cascade_delete(warehouse, requests)
+    assert shuffles_of(plans, "quantity", table=ORDER_ITEMS) == shuffles_of(plans, "channel", table=ORDERS) == 0
+    assert rows(warehouse.read(ORDER_ITEMS), "id") == [(key,) for key in range(200) if key % 3 != 2 and key != 3]
+    assert_derived_tables_equal_a_fresh_build(warehouse, TODAY)
+
+
+def test_orders_that_are_shuffled_as_bits_each_count_once(spark):
+    ids = [-(2**63), *range(-70, 70), 2**63 - 1]
+    lines = [build.line(key, order_id=order) for key, order in enumerate(ids * 2)]
+    metrics = compute_metrics(sales_fact(build.shop_of(spark, orders=map(build.order, ids), lines=lines)), TODAY)
+    assert rows(metrics.where(F.col("metric") == ORDER_COUNT), "metric_value") == [(len(ids),)]
