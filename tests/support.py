@@ -139,6 +139,11 @@ def shuffles_of(plans: dict[str, str], *columns: str, table: str = "") -> int:
     return sum(set(columns) <= set(re.findall(r"(\w+)#", carried)) for carried in inputs)
 
 
+def scans_of(plans: dict[str, str], table: str) -> int:
+    """How often the ``planned_writes`` scan one warehouse ``table``."""
+    return len(re.findall(rf"Location: \w+ \[[^,\]]*/{table}/_writes/", "".join(plans.values())))
+
+
 class Stopped(Exception):
     """Stands in for a crash."""
 

sales_corrections: read the order lines once for all days

Symptom: Each day's merge scanned its ranges of orders ten times, of order lines three times and of customers twice.
Evidence: On sf0.01 with three executors it had read 1,278,490 rows in 582 scans and 1,009 stages when it passed 1,500 MB of driver memory on the last of twelve days.
Fix: A merge keeps the old and new orders it has already compared and joins both to the other tables in one pass. The lines of all days are picked in one scan, and finding a range also counts its ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4479 -> 3105 s, shuffle 4.99 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 16.70 -> 8.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 18017 -> 14378 s, shuffle 32.36 -> 32.75 GB, spill 0.00 -> 0.00 GB, read 101.56 -> 49.28 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 3368 -> 1733 s, shuffle 8.23 -> 8.13 GB, spill 0.22 -> 0.22 GB, read 15.25 -> 6.46 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -13,12 +13,12 @@ from tillwise.schema import DEFAULTS, ORDERS, PRODUCTS, SCHEMAS
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
-def _beside_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def _beside_stored(incoming: DataFrame, stored: DataFrame, ids: IdSet | None = None) -> DataFrame:
     """Add to each incoming row the stored row of its ``id`` as the struct ``old``, which is null for a new id.
 
-    The stored rows are narrowed to those ids first, so that a few changes do not cause a shuffle of the whole table.
+    The stored rows are narrowed to those ``ids`` first, so that a few changes do not shuffle the whole table.
     """
-    affected = stored.join(incoming.select("id"), "id", "left_semi")
+    affected = (ids or IdSet(incoming.select("id"))).among(stored, "id")
     return incoming.join(affected.select("id", F.struct("*").alias("old")), "id", "left")
 
 
@@ -34,17 +34,24 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(updates, ["order_id"], "update_id")
 
 
-def order_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:
+def order_changes(orders: DataFrame, updates: DataFrame, ids: IdSet | None = None, keep_old: bool = False) -> DataFrame:
     """The new row of every updated order, with its ``last_update_id``, the ``action`` and its ``previous_date``.
 
     If ``orders`` has a ``last_update_id`` from an earlier merge, updates that are not newer than it are left out.
+    ``ids`` are those that the updates name. ``keep_old`` adds the replaced row as ``old``, for ``old_and_new``.
     """
     incoming = latest_updates(updates).withColumnsRenamed({"order_id": "id", "update_id": "last_update_id"})
-    compared = _beside_stored(incoming, orders)
+    compared = _beside_stored(incoming, orders, ids)
     if "last_update_id" in orders.columns:
         compared = compared.where("old.last_update_id IS NULL OR old.last_update_id < last_update_id")
-    previous_date = F.col("old.order_date").alias("previous_date")
-    return compared.select(*SCHEMAS[ORDERS].names, "last_update_id", _action(ORDERS), previous_date)
+    previous = [F.col("old.order_date").alias("previous_date"), *(["old"] if keep_old else [])]
+    return compared.select(*SCHEMAS[ORDERS].names, "last_update_id", _action(ORDERS), *previous)
+
+
+def old_and_new(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The orders of ``order_changes`` as they were stored, and as they are now."""
+    columns = SCHEMAS[ORDERS].names
+    return changed.where(F.isnotnull("old")).select("old.*").select(columns), changed.select(columns)
 
 
 def product_changes(products: DataFrame, incoming: DataFrame) -> DataFrame:

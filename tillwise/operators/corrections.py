@@ -33,12 +33,19 @@ def compare_lines(before: Shop, after: Shop) -> DataFrame:
     """Each row that ``joined_lines`` gives for either shop, with a ``sign``: -1 if it went, 1 if it came, else 0.
 
     Rows are compared in all columns, so a line that changed is there twice. Both shops must hold all the lines of
-    their orders.
+    their orders. If they share all tables but the orders, those tables are joined once for both.
     """
-    signed = joined_lines(before).withColumn("sign", F.lit(-1)).union(joined_lines(after).withColumn("sign", F.lit(1)))
+    if before._replace(orders=after.orders) == after:
+        signed = joined_lines(after._replace(orders=_signed(before.orders, after.orders)), kept=["sign"])
+    else:
+        signed = _signed(joined_lines(before), joined_lines(after))
     return signed.groupBy(*FACT_COLUMNS, "status").agg(F.sum("sign").cast("int").alias("sign"))
 
 
+def _signed(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)), allowMissingColumns=True)
+
+
 def _times_sign(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({column: F.expr(f"if(sign < 0, -{column}, {column})") for column in columns})
 

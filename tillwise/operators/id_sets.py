@@ -21,11 +21,15 @@ class IdSet(NamedTuple):
     words: DataFrame | None = None
 
     @classmethod
-    def packed(cls, ids: DataFrame) -> IdSet:
-        """Count the words now, and use them if they are few. ``ids`` is read again for each use."""
+    def packed(cls, ids: DataFrame, at_most: int | None = None) -> IdSet:
+        """Count the words now, and use them if they are few. ``ids`` is read again for each use.
+
+        The count is spared if the ids are known to be ``at_most`` so many that their words must be few.
+        """
         bits = ids.toDF("id").dropna().selectExpr("shiftright(id, 6) AS _word", f"{_bit('id')} AS _bits")
         words = bits.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
-        return cls(ids, words if words.count() <= MAX_WORDS else None)
+        are_few = (at_most is not None and at_most <= MAX_WORDS) or words.count() <= MAX_WORDS
+        return cls(ids, words if are_few else None)
 
     @property
     def is_broadcast(self) -> bool:

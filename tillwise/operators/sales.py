@@ -81,8 +81,10 @@ def _line_totals() -> list[Column]:
     ]
 
 
-def joined_lines(shop: Shop, statuses: Collection[str] | None = None, placement: Placement | None = None) -> DataFrame:
-    """``FACT_COLUMNS`` and ``status`` for every line whose product, order and customer exist.
+def joined_lines(
+    shop: Shop, statuses: Collection[str] | None = None, placement: Placement | None = None, kept: Sequence[str] = ()
+) -> DataFrame:
+    """``FACT_COLUMNS``, ``status`` and the ``kept`` columns for every line whose product, order and customer exist.
 
     With a ``placement`` by ``order_id``, each line is shuffled only to its task, and its product and order come to it.
     """
@@ -92,7 +94,7 @@ def joined_lines(shop: Shop, statuses: Collection[str] | None = None, placement:
         products = placement.supply(products, lines, "product_id")
         lines, orders, within = placement.place(lines), placement.place(orders), [TASK]
     lines = lines.join(products, [*within, "product_id"]).join(orders, [*within, "order_id"])
-    return with_line_measures(lines).select(*FACT_COLUMNS, "status")
+    return with_line_measures(lines).select(*FACT_COLUMNS, "status", *kept)
 
 
 def sales_fact(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.id_sets import IdSet
 from tillwise.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS, SHOP_TABLES, Shop
 from tillwise.session import SMALL_SPLITS, borrowing, run_together
+from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Snapshot, Transaction
 
 RANGE_KEYS = {CUSTOMERS: "id", PRODUCTS: "id", ORDERS: "id", ORDER_ITEMS: "order_id"}
@@ -94,13 +95,25 @@ def append_shop(change: Transaction, additions: Shop) -> None:
             change.append(table, rows)
 
 
-def around_orders(tables: Snapshot, order_ids: IdSet) -> Shop:
-    """The orders with these ids, all their lines, their customers, and the ranges that hold their products."""
-    keys = {ORDERS: order_ids.ids.toDF("id"), ORDER_ITEMS: order_ids.ids.toDF("order_id")}
-    orders, lines = (
-        order_ids.among(tables.read(table, partitions), RANGE_KEYS[table])
-        for table, partitions in tables.locate(keys).items()
-    )
-    parents = {CUSTOMERS: orders.selectExpr("customer_id AS id"), PRODUCTS: lines.selectExpr("product_id AS id")}
-    customers, products = (tables.read(table, partitions) for table, partitions in tables.locate(parents).items())
-    return Shop(IdSet.packed(parents[CUSTOMERS]).among(customers, "id"), products, orders, lines)
+def pick_rows(tables: Snapshot, table: str, keys: DataFrame) -> DataFrame:
+    """The rows of a stored table whose range key is in a one-column table of ``keys``, read from their ranges alone."""
+    keys = keys.toDF(RANGE_KEYS[table])
+    ranges = tables.tally(table, keys)
+    return IdSet.packed(keys, ranges.total()).among(tables.read(table, ranges), RANGE_KEYS[table])
+
+
+def around_orders(
+    tables: Snapshot, order_ids: DataFrame, orders: DataFrame | None = None, lines: DataFrame | None = None
+) -> Shop:
+    """The orders with these ids, all their lines, their customers, and the ranges that hold their products.
+
+    The orders and lines are needed both to find their parents and to join them. So they are written down, and their
+    ranges are scanned only once. ``orders`` or ``lines`` that the caller has at hand are taken instead.
+    """
+
+    def own(table: str, at_hand: DataFrame | None) -> DataFrame:
+        return materialize(pick_rows(tables, table, order_ids)) if at_hand is None else at_hand
+
+    orders, lines = run_together(tables.spark, [partial(own, ORDERS, orders), partial(own, ORDER_ITEMS, lines)])
+    customers = pick_rows(tables, CUSTOMERS, orders.select("customer_id"))
+    return Shop(customers, tables.read_around(PRODUCTS, lines.selectExpr("product_id AS id")), orders, lines)

@@ -14,7 +14,7 @@ from tillwise.operators.intake import Admission, admit, fingerprint
 from tillwise.operators.removals import without
 from tillwise.operators.validation import apply_defaults
 from tillwise.plans import history, layout, links
-from tillwise.plans.propagation import Timing, refresh_derived
+from tillwise.plans.propagation import Timing, refresh_derived, stored_sides
 from tillwise.plans.publishing import SALES_FACT, current_tables, is_current, rebuild_metrics, store_own
 from tillwise.plans.tombstones import removed_ids, reorganize_tombstones
 from tillwise.schema import CUSTOMERS, ORDERS, SCHEMAS, SHOP_TABLES, Delivery, Shop
@@ -49,7 +49,8 @@ def bootstrap_if_empty(warehouse: Warehouse, seed: Shop) -> bool:
         if is_empty:
             remaining = Shop(*(without(rows, "id", removed) for rows, removed in zip(seed, removed_ids(change))))
             layout.store_tables(change, remaining.by_name())
-            refresh_derived(change, before, lambda: before.read(ORDERS)[["id"]].union(change.read(ORDERS)[["id"]]))
+            touched = before.read(ORDERS)[["id"]].union(change.read(ORDERS)[["id"]])
+            refresh_derived(change, before, partial(stored_sides, before, change, touched))
     log.info("%s the start-up load of %s.", "Finished" if is_empty else "Skipped", warehouse.root)
     return is_empty
 
@@ -111,7 +112,7 @@ def append_into(change: Transaction, delivery: Delivery, delivery_id: str, timin
     run_together(change.spark, steps)
     links.follow_links(change, before, accepted.by_name())
     touched = partial(links.orders_involving, before, accepted.customers, accepted.products, accepted.orders)
-    refresh_derived(change, before, touched, timing)
+    refresh_derived(change, before, lambda: stored_sides(before, change, touched()), timing)
 
 
 def reorganize(warehouse: Warehouse) -> None:

@@ -18,15 +18,15 @@ from tillwise.operators.id_sets import IdSet
 from tillwise.operators.intake import judge_by_id, quarantined
 from tillwise.operators.validation import to_stored, with_problems
 from tillwise.plans import history
-from tillwise.plans.layout import around_orders
+from tillwise.plans.layout import around_orders, pick_rows
 from tillwise.plans.links import follow_links, orders_involving, rows_with
-from tillwise.plans.propagation import CORRECTIONS, Timing, refresh_derived
+from tillwise.plans.propagation import CORRECTIONS, Timing, refresh_derived, stored_sides
 from tillwise.plans.publishing import SALES_FACT, build_derived
 from tillwise.plans.tombstones import add_tombstones, admissible_updates, removed_ids
-from tillwise.schema import DELETE_REQUESTS, INTAKE_PRODUCTS, ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS
+from tillwise.schema import DELETE_REQUESTS, INTAKE_PRODUCTS, ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS, Shop
 from tillwise.session import run_together
 from tillwise.sources.scratch import materialize
-from tillwise.sources.warehouse import Transaction, Warehouse
+from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 
 APPLIED_REQUESTS = "applied_delete_requests"
 
@@ -48,21 +48,35 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame, today: date |
     return changes.with_actions(change.read(ORDERS), changed)
 
 
-def merge_into(change: Transaction, updates: DataFrame, timing: Timing = Timing()) -> DataFrame:
-    """``merge_order_updates`` as part of a larger change. Returns its ``changes.order_changes``."""
+def merge_into(
+    change: Transaction, updates: DataFrame, timing: Timing = Timing(), lines: DataFrame | None = None
+) -> DataFrame:
+    """``merge_order_updates`` as part of a larger change. Returns its ``changes.order_changes``.
+
+    ``lines`` are all stored lines of the updated orders, if the caller has them at hand.
+    """
     before, updates = change.so_far(), admissible_updates(change, updates)
     named = updates.selectExpr("order_id AS id")
-    nearby = IdSet.packed(named).among(change.read_around(ORDERS, named), "id")
-    changed = materialize(changes.order_changes(nearby, updates))
-    ids = IdSet.packed(changed.select("id"))
+    ranges = change.tally(ORDERS, named)
+    nearby, named_ids = change.read(ORDERS, ranges), IdSet.packed(named, ranges.total())
+    compared = materialize(changes.order_changes(nearby, updates, named_ids, keep_old=True))
+    changed, (old, new) = compared.drop("old"), changes.old_and_new(compared)
+    ids = IdSet.packed(changed.select("id"), ranges.total())
     edit = partial(changes.apply_changes, changed=change.cluster(ORDERS, changed), ids=ids)
     merge = partial(change.rewrite, ORDERS, changed, edit, clustered=ids.is_broadcast)
     run_together(change.spark, [merge, partial(history.record_updates, change, updates)])
-    follow_links(change, before, {ORDERS: changed.join(nearby, ["id", "customer_id"], "left_anti")})
-    refresh_derived(change, before, lambda: _ids_that_differ(changed), timing)
+    follow_links(change, before, {ORDERS: new.join(old, ["id", "customer_id"], "left_anti")})
+    refresh_derived(change, before, partial(_sides_of_merge, before, compared, lines), timing)
     return changed
 
 
+def _sides_of_merge(tables: Snapshot, compared: DataFrame, lines: DataFrame | None) -> list[Shop]:
+    """A merge knows its orders before and after, and leaves the other tables alone. So both sides share those."""
+    old, new = changes.old_and_new(compared.where(F.col("action") != changes.UNCHANGED))
+    shop = around_orders(tables, _ids_that_differ(compared), old.union(new), lines)
+    return [shop._replace(orders=old), shop._replace(orders=new)]
+
+
 def _ids_that_differ(changed: DataFrame) -> DataFrame:
     return changed.where(F.col("action") != changes.UNCHANGED).select("id")
 
@@ -84,13 +98,24 @@ def correct_sales(
         columns = corrections.correction_log(corrections.compare_lines(change.shop(), change.shop()), today).schema
         change.create(CORRECTIONS, columns, partition_by="change_day")
     dated = materialize(updates.withColumn("change_day", utc_day("changed_at")), partition_by=["change_day"])
+    start = warehouse.snapshot()
+    dated_lines = _lines_by_day(start, dated)
     for (day,) in sorted(dated.select("change_day").distinct().collect()):
-        of_that_day = dated.where(F.col("change_day") == day).drop("change_day")
+        due, lines = (rows.where(F.col("change_day") == day).drop("change_day") for rows in (dated, dated_lines))
         with warehouse.transaction() as change:
-            merge_into(change, of_that_day, Timing(today, published_at, day))
+            # Another job may have written lines between two days.
+            still_valid = change.stamp(ORDER_ITEMS) == start.stamp(ORDER_ITEMS)
+            merge_into(change, due, Timing(today, published_at, day), lines if still_valid else None)
     return warehouse.read(CORRECTIONS)
 
 
+def _lines_by_day(tables: Snapshot, dated: DataFrame) -> DataFrame:
+    """The lines of the orders that each ``change_day`` names. Merges change no line, so one scan serves all days."""
+    lines = pick_rows(tables, ORDER_ITEMS, dated.select("order_id"))
+    named = dated.select("order_id", "change_day").distinct()
+    return materialize(lines.join(named, "order_id"), partition_by=["change_day"])
+
+
 def upsert_catalog(warehouse: Warehouse, raw_products: DataFrame, today: date | None = None) -> DataFrame:
     """Upsert a raw product delivery and return the catalog with actions. Invalid and removed rows are quarantined."""
     with warehouse.transaction() as change:
@@ -107,7 +132,7 @@ def upsert_catalog(warehouse: Warehouse, raw_products: DataFrame, today: date |
         news = changed.where(F.col("action") != changes.UNCHANGED)
         change.rewrite(PRODUCTS, news, partial(changes.apply_changes, changed=news))
         lines = partial(rows_with, change, ORDER_ITEMS, "product_id", news.select("id"))
-        refresh_derived(change, before, lambda: lines().select("order_id"), Timing(today))
+        refresh_derived(change, before, lambda: stored_sides(before, change, lines().select("order_id")), Timing(today))
     return changes.with_actions(change.read(PRODUCTS), changed)
 
 
@@ -140,7 +165,8 @@ def delete_from(change: Transaction, requests: DataFrame, timing: Timing = Timin
     ]
     run_together(change.spark, steps)
     follow_links(change, before, added={})
-    refresh_derived(change, before, lambda: removed.order_items.select("order_id"), timing)
+    touched = removed.order_items.select("order_id")
+    refresh_derived(change, before, partial(stored_sides, before, change, touched), timing)
 
 
 def _remove_rows(change: Transaction, table: str, rows: DataFrame) -> None:
@@ -159,4 +185,4 @@ def preview_delete(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         requests = materialize(removals.unapplied(requests, tables.read(APPLIED_REQUESTS)))
     named = removals.find_named(partial(rows_with, tables), requests)
     touched = materialize(orders_involving(tables, *named.values()).distinct())
-    return removals.removal_costs(named, around_orders(tables, IdSet.packed(touched)))
+    return removals.removal_costs(named, around_orders(tables, touched))

@@ -6,7 +6,7 @@ touched are compared before and after, and the difference is applied to whicheve
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
 from typing import NamedTuple
@@ -20,9 +20,9 @@ from tillwise.operators.metrics import ACTIVE_CUSTOMERS
 from tillwise.plans import publishing
 from tillwise.plans.layout import around_orders
 from tillwise.plans.publishing import MART, METRIC_TOTALS, SALES_FACT, is_current, metrics_day
-from tillwise.schema import SHOP_TABLES
+from tillwise.schema import SHOP_TABLES, Shop
 from tillwise.session import run_together
-from tillwise.sources.scratch import materialized
+from tillwise.sources.scratch import materialize, materialized
 from tillwise.sources.warehouse import Snapshot, Transaction
 
 CORRECTIONS = "sales_corrections"
@@ -41,28 +41,31 @@ class Timing(NamedTuple):
 
 
 def refresh_derived(
-    change: Transaction, before: Snapshot, touched_orders: Callable[[], DataFrame], timing: Timing = Timing()
+    change: Transaction, before: Snapshot, sides: Callable[[], Sequence[Shop]], timing: Timing = Timing()
 ) -> None:
     """Make the derived tables agree with the stored tables, which have changed since ``before``.
 
-    ``touched_orders`` gives the id of every order that changed, or whose lines, customer or products did. It may give
-    others and repeats too. A derived table that was already out of date is built anew instead.
+    ``sides`` gives two shops, before and after, ``around_orders`` that changed or whose lines, customer or products
+    did. They may hold others too. A derived table that was already out of date is built anew instead.
     """
     if not all(table in before for table in SHOP_TABLES):
         return
     timing = timing._replace(today=timing.today or metrics_day(before))
     followers = publishing.current_tables(before) + ([CORRECTIONS] if CORRECTIONS in before else [])
     if followers and any(change.folders(table) != before.folders(table) for table in SHOP_TABLES):
-        with materialized(change.spark, touched_orders().distinct()) as touched:
-            ids = IdSet.packed(touched)
-            shops = run_together(change.spark, [partial(around_orders, tables, ids) for tables in (before, change)])
-            with materialized(change.spark, corrections.compare_lines(*shops)) as compared:
-                _correct(change, followers, compared, timing)
+        with materialized(change.spark, corrections.compare_lines(*sides())) as compared:
+            _correct(change, followers, compared, timing)
     publishing.rebuild_outdated(change, [table for table in (SALES_FACT, MART) if table in change])
     if metrics_day(before):
         publishing.build_derived(change, timing.today, timing.published_at, monthly=())
 
 
+def stored_sides(before: Snapshot, after: Snapshot, touched_orders: DataFrame) -> list[Shop]:
+    """The sides of any change, read from both versions. The ids of the ``touched_orders`` may repeat."""
+    touched = materialize(touched_orders.distinct())
+    return run_together(after.spark, [partial(around_orders, tables, touched) for tables in (before, after)])
+
+
 def _correct(change: Transaction, tables: list[str], compared: DataFrame, timing: Timing) -> None:
     change_day = timing.change_day or timing.today or datetime.now(timezone.utc).date()
     steps = {
@@ -79,7 +82,8 @@ def _correct(change: Transaction, tables: list[str], compared: DataFrame, timing
 def _correct_fact(change: Transaction, sales: DataFrame) -> None:
     """Only the slices that lose a row are read and rewritten. New sales of the others are appended."""
     lost = sales.where("sign < 0")
-    losing, gone = change.locate({SALES_FACT: lost})[SALES_FACT], IdSet.packed(lost.select("item_id"))
+    losing = change.tally(SALES_FACT, lost)
+    gone = IdSet.packed(lost.select("item_id"), losing.total())
     corrected = corrections.corrected_fact(change.read(SALES_FACT, losing), change.cluster(SALES_FACT, sales), gone)
     change.replace_partitions(SALES_FACT, corrected, losing, clustered=gone.is_broadcast)
 

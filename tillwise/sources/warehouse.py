@@ -137,6 +137,14 @@ class Snapshot:
                 found[table].add(value or _NULL_PARTITION)
         return found
 
+    def tally(self, table: str, rows: DataFrame) -> Counter[str]:
+        """How many of ``rows`` lie or would lie in each partition of ``table``. It costs no more than ``locate``."""
+        found, unnamed = Counter(), _NULL_PARTITION if self._entry(table).partition_by else ""
+        with writing(self.spark):
+            for value, count in rows.groupBy(F.expr(self.partition_sql(table))).count().collect():
+                found[value or unnamed] += count
+        return found
+
     def read(self, table: str, partitions: Collection[object] | None = None, bookkeeping: bool = False) -> DataFrame:
         """The rows of ``table`` or of some of its ``partitions``.
 
