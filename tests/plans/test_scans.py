@@ -5,11 +5,11 @@ from unittest import mock
 import pytest
 
 from tests import builders as build
-from tests.builders import customer, day, line, order, product, update
-from tests.support import assert_derived_tables_equal_a_fresh_build, planned_writes, rows, scans_of
+from tests.builders import customer, day, delete_request, line, order, product, update
+from tests.support import assert_derived_tables_equal_a_fresh_build, planned_writes, rows, scans_of, unreadable
 from tillwise.operators.corrections import compare_lines
-from tillwise.plans import loading, maintenance, publishing
-from tillwise.schema import CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS
+from tillwise.plans import loading, maintenance, publishing, sync
+from tillwise.schema import CUSTOMERS, DELETE_REQUESTS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS, SHOP_TABLES
 
 TODAY = day("2024-01-01")
 
@@ -62,3 +62,35 @@ def test_shops_that_share_tables_compare_like_separate_ones_despite_nulls_and_re
     compared = compare_lines(before, before._replace(orders=separate.orders))
     assert rows(compared) == rows(compare_lines(before, separate))
     assert rows(compared, "item_id", "sign") == [(1, -4), (1, 2), (2, -1), (4, 0)]
+
+
+def test_a_deletion_reaches_the_derived_tables_without_reading_what_it_wrote(spark, stocked):
+    before = stocked.snapshot()
+    requests = build.frame(spark, DELETE_REQUESTS, [delete_request(1, customer_id=2, product_id=2)])
+    with planned_writes(spark) as plans:
+        maintenance.cascade_delete(stocked, requests)
+    tables, text = stocked.snapshot(), "".join(plans.values())
+    assert not [folder for table in SHOP_TABLES for folder in tables.folders(table) if folder in text]
+    assert any(folder in text for folder in before.folders(ORDER_ITEMS))
+    assert_derived_tables_equal_a_fresh_build(stocked, TODAY)
+
+
+def test_shops_that_differ_in_their_lines_compare_like_separate_ones_despite_nulls_and_repeats(spark):
+    kept = [line(1), line(None), line(3, product_id=None)]
+    before = build.shop_of(spark, lines=[*kept, line(2), line(2), line(None, quantity=None)])
+    separate = build.shop_of(spark, lines=kept)
+    compared = compare_lines(before, before._replace(order_items=separate.order_items))
+    assert rows(compared) == rows(compare_lines(before, separate))
+    assert rows(compared, "item_id", "sign") == [(None, -1), (None, 0), (1, 0), (2, -2)]
+
+
+def test_control_totals_read_back_only_the_new_files_of_a_table_that_kept_its_old_ones(spark, stocked):
+    before = stocked.snapshot()
+    earlier = sync.Counted(before, sync.control_totals(before).localCheckpoint())
+    with stocked.transaction() as change:
+        change.append(ORDER_ITEMS, build.frame(spark, ORDER_ITEMS, [line(3), line(None)]))
+        change.replace(ORDERS, change.read(ORDERS).where("id = 2"))
+    with unreadable(folder for table in SHOP_TABLES for folder in before.folders(table)):
+        totals = rows(sync.control_totals(change, earlier))
+    assert totals == rows(sync.control_totals(change))
+    assert {(ORDER_ITEMS, 5, 9), (ORDERS, 1, 2), (CUSTOMERS, 2, 3)} <= set(totals)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ _CONTROL_COLUMNS = {**dict.fromkeys(SHOP_TABLES, "id"), publishing.SALES_FACT: "
 _METRICS = (*metrics.DAILY_METRICS, metrics.PRODUCT_UNITS, metrics.REGION_REVENUE)
 
 
+class Counted(NamedTuple):
+    """A version of the warehouse and its ``control_totals``."""
+
+    tables: Snapshot
+    totals: DataFrame
+
+
 def nightly_sync(
     warehouse: Warehouse, updates: DataFrame, delivery: Delivery, requests: DataFrame, today: date
 ) -> DataFrame:
@@ -45,22 +53,34 @@ def nightly_sync(
         return warehouse.read(SYNC_LOG).where(F.col("run_id") == run_id).drop("run_id")
 
     done = {row.stage for row in logged().collect()} if SYNC_LOG in warehouse.snapshot() else set()
+    earlier = None
     for stage, apply in stages.items():
         if stage not in done:
             with warehouse.transaction() as change:
                 apply(change)
                 labels = F.lit(run_id).alias("run_id"), F.lit(stage).alias("stage")
-                change.append(SYNC_LOG, control_totals(change).select(*labels, "*"))
+                change.append(SYNC_LOG, control_totals(change, earlier).select(*labels, "*"))
+            earlier = Counted(change, logged().where(F.col("stage") == stage))
     with warehouse.transaction() as change:
         publishing.build_derived(change, today)
     return logged()
 
 
-def control_totals(tables: Snapshot) -> DataFrame:
-    """The row count and the exact sum of one column for each stored table, the fact, the mart and each metric."""
-    values = {name: tables.read(name).select(money(column).alias("value")) for name, column in _CONTROL_COLUMNS.items()}
+def control_totals(tables: Snapshot, earlier: Counted | None = None) -> DataFrame:
+    """The row count and the exact sum of one column for each stored table, the fact, the mart and each metric.
+
+    Files never change. So of a table that has kept all its ``earlier`` files, only the new ones are read back.
+    """
+    added = {name: tables.read_added(name, earlier.tables) for name in _CONTROL_COLUMNS} if earlier else {}
+    grown = {name: rows for name, rows in added.items() if rows is not None}
+    unread = {name: grown[name] if name in grown else tables.read(name) for name in _CONTROL_COLUMNS}
+    values = {name: unread[name].select(money(column).alias("value")) for name, column in _CONTROL_COLUMNS.items()}
     rows = union_named(values, "dataset").union(tables.read(publishing.METRICS).select("metric", "metric_value"))
-    totals = rows.groupBy("dataset").agg(F.count("*").alias("rows"), F.sum("value").alias("total"))
+    rows = rows.withColumn("rows", F.lit(1))
+    if grown:
+        carried = earlier.totals.where(F.col("dataset").isin(*grown))
+        rows = rows.union(carried.select("dataset", "control_total", "row_count"))
+    totals = rows.groupBy("dataset").agg(F.sum("rows").alias("rows"), F.sum("value").alias("total"))
     return (
         listed(tables.spark, "dataset", [*_CONTROL_COLUMNS, *_METRICS])
         .join(totals, "dataset", "left")
