@@ -7,6 +7,7 @@ import pytest
 from tests import builders as build
 from tests.builders import customer, day, delete_request, line, order, product, update
 from tests.support import assert_derived_tables_equal_a_fresh_build, planned_writes, rows, scans_of, unreadable
+from tillwise.operators import id_sets
 from tillwise.operators.corrections import compare_lines
 from tillwise.plans import loading, maintenance, publishing, sync
 from tillwise.schema import CUSTOMERS, DELETE_REQUESTS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS, SHOP_TABLES
@@ -94,3 +95,34 @@ def test_control_totals_read_back_only_the_new_files_of_a_table_that_kept_its_ol
         totals = rows(sync.control_totals(change, earlier))
     assert totals == rows(sync.control_totals(change))
     assert {(ORDER_ITEMS, 5, 9), (ORDERS, 1, 2), (CUSTOMERS, 2, 3)} <= set(totals)
+
+
+@pytest.mark.parametrize("max_words", [id_sets.MAX_WORDS, 0])
+def test_a_deletion_finds_its_rows_in_one_scan_of_each_table_despite_nulls_and_repeats(spark, warehouse, max_words):
+    orders = [order(1), order(2, customer_id=2), order(3, customer_id=2), *[order(4, customer_id=None)] * 2]
+    lines = [line(1), line(2, order_id=2, product_id=2), line(3, order_id=None, product_id=2), line(4, order_id=9)]
+    lines += [line(5, order_id=4, product_id=None), line(6, order_id=None, product_id=None)]
+    shop = build.shop_of(spark, map(customer, (1, 2)), map(product, (1, 2)), orders, lines)
+    loading.bootstrap_if_empty(warehouse, shop)
+    log = [delete_request(1, customer_id=2, product_id=2), *(delete_request(key, order_id=key) for key in (2, 4, 4, 9))]
+    requests = build.frame(spark, DELETE_REQUESTS, [*log, delete_request(5)])
+    with mock.patch.object(id_sets, "MAX_WORDS", max_words), planned_writes(spark) as plans:
+        removed = maintenance.cascade_delete(warehouse, requests)
+    searches = {path: plan for path, plan in plans.items() if "/_writes/" not in path}
+    assert [scans_of(searches, table) for table in SHOP_TABLES] == [1, 1, 1, 1]
+    assert rows(removed) == [
+        (CUSTOMERS, 2, "requested"),
+        *((ORDER_ITEMS, key, "cascade") for key in (2, 3, 5)),
+        *((ORDERS, key, "cascade" if key == 3 else "requested") for key in (2, 3, 4, 4)),
+        (PRODUCTS, 2, "requested"),
+    ]
+
+
+def test_requests_that_have_all_acted_start_no_search(spark, warehouse):
+    loading.bootstrap_if_empty(warehouse, build.shop_of(spark))
+    requests = build.frame(spark, DELETE_REQUESTS, [delete_request(1, order_id=1)])
+    first = maintenance.cascade_delete(warehouse, requests)
+    with planned_writes(spark) as plans:
+        again = maintenance.cascade_delete(warehouse, requests)
+    assert again.isEmpty() and again.schema == first.schema
+    assert len([path for path in plans if "/_writes/" not in path]) == 1
